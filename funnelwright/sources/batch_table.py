@@ -1,0 +1,87 @@
+"""A Parquet table that incremental jobs and streams update batch by batch."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from funnelwright.sources.ledger import Ledger
+
+
+class BatchTable:
+    """One Parquet folder per batch, and a ledger of the folders that make up the table after each batch.
+
+    A batch writes only its own rows and touches no earlier file, so a stop within it leaves the previous table
+    readable, and committing it a second time changes nothing.
+
+    Without `merge`, batches are appended. With it, reading applies `merge` to the rows of all batches, for instance to
+    keep the newest row per key or to add up counts; it must give the same result when applied in stages. Once there
+    would be more than `max_folders` folders, a batch stores the merged table instead, which keeps reads cheap.
+    Superseded folders stay, as readers may still be using them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        max_folders: int = 32,
+    ):
+        self._spark = spark
+        self._folder = folder
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge = merge
+        self._max_folders = max_folders
+        self._ledger = Ledger(spark, f"{folder}/_batches")
+
+    def batches(self) -> list[int]:
+        """The numbers of the committed batches, rising."""
+        return sorted(int(name) for name in self._ledger.names())
+
+    def notes(self, batch: int) -> dict[str, Any]:
+        """What the writer recorded with a batch, such as how far it had read its source."""
+        return self._ledger.read(str(batch))["notes"]
+
+    def commit(self, batch: int, rows: DataFrame, **notes: Any) -> None:
+        """Add `rows` as batch number `batch`, unless that batch is there already. Numbers must rise."""
+        committed = self.batches()
+        if batch in committed:
+            return
+        if committed and batch < committed[-1]:
+            raise ValueError(f"Batch {batch} comes after batch {committed[-1]} in {self._folder}")
+        rows = rows.to(self._schema)
+        live = self._live(committed)
+        if self._merge and (not live or len(live) >= self._max_folders):
+            rows, live = self._merge(self._scan(live).unionByName(rows)), []
+        rows.write.mode("overwrite").parquet(self._batch_folder(batch))
+        self._ledger.record(str(batch), starts_at=live[0] if live else batch, notes=notes)
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was before batch number `before`.
+
+        `among` holds key values. It narrows the table to those keys ahead of the merge, which then shuffles little.
+        """
+        live = self._live([batch for batch in self.batches() if before is None or batch < before])
+        rows = self._scan(live)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(self._schema.names)
+        return self._merge(rows) if self._merge and len(live) > 1 else rows
+
+    def read_stream(self) -> DataFrame:
+        """The appended rows as a file stream. Run it between commits: it can't tell a half-written batch from a whole."""
+        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder}/batch-*")
+
+    def _live(self, committed: list[int]) -> list[int]:
+        """The batches whose folders make up the table after the last of `committed`."""
+        starts_at = self._ledger.read(str(committed[-1]))["starts_at"] if committed else 0
+        return [batch for batch in committed if batch >= starts_at]
+
+    def _scan(self, batches: list[int]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._batch_folder, batches))
+
+    def _batch_folder(self, batch: int) -> str:
+        return f"{self._folder}/batch-{batch:08d}"
