@@ -46,11 +46,11 @@ class BatchTable:
         """What the writer recorded with a batch, such as how far it had read its source."""
         return self._ledger.read(str(batch))["notes"]
 
-    def commit(self, batch: int, rows: DataFrame, **notes: Any) -> None:
-        """Add `rows` as batch number `batch`, unless that batch is there already. Numbers must rise."""
+    def commit(self, batch: int, rows: DataFrame, **notes: Any) -> bool:
+        """Add `rows` as batch number `batch`; return False if that batch is there already. Numbers must rise."""
         committed = self.batches()
         if batch in committed:
-            return
+            return False
         if committed and batch < committed[-1]:
             raise ValueError(f"Batch {batch} comes after batch {committed[-1]} in {self._folder}")
         rows = rows.to(self._schema)
@@ -59,6 +59,7 @@ class BatchTable:
             rows, live = self._merge(self._scan(live).unionByName(rows)), []
         rows.write.mode("overwrite").parquet(self._batch_folder(batch))
         self._ledger.record(str(batch), starts_at=live[0] if live else batch, notes=notes)
+        return True
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch number `before`.

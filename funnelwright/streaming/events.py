@@ -87,6 +87,8 @@ class WeeklyStageCounts(StreamJob):
 class CandidateStatus(StreamJob):
     """Keep each candidate's latest stage and outcome, from events that arrive in any order."""
 
+    _REUSES_BATCH = False
+
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         # A candidate's count rises with every update, so the row with the highest is the current one.
@@ -113,7 +115,9 @@ class CandidateStatus(StreamJob):
         )
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._status.commit(number, batch)
+        if not self._status.commit(number, batch):
+            # Spark saves a batch's state only when all of it is computed, also if the table holds it already.
+            batch.count()
 
 
 class UncontactedAlerts(StreamJob):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from funnelwright.session import session_settings
 from funnelwright.sources.batch_table import BatchTable
+from funnelwright.workspace import cached
 
 # State grows with the ids seen, so it lives on disk, and each batch uploads only its changes.
 _STATE_DEFAULTS = {
@@ -30,6 +32,9 @@ class StreamJob(ABC):
     already, so every input row takes effect exactly once.
     """
 
+    # Whether `_apply` reads its batch more than once.
+    _REUSES_BATCH = True
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -40,8 +45,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on streaming DataFrames from any source. Without a `trigger`, stop once all waiting input is done."""
-        writer = self._prepare(*streams).writeStream.outputMode("update").foreachBatch(self._run_batch)
-        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
+        writer = (
+            self._prepare(*streams)
+            .writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: self._run_batch(batch, batch_id + 1))
+            .option("checkpointLocation", f"{self.output}/checkpoint")
+        )
         unset = {name: value for name, value in _STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
         with session_settings(self.spark, unset):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -57,7 +66,6 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType | str, **options: Any) -> BatchTable:
         return BatchTable(self.spark, f"{self.output}/{name}", schema, **options)
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark saves a batch's state only if all of it is computed, also when every table then ignores it.
-        with cached(batch) as rows:
-            self._apply(rows, batch_id + 1)
+    def _run_batch(self, batch: DataFrame, number: int) -> None:
+        with cached(batch) if self._REUSES_BATCH else nullcontext():
+            self._apply(batch, number)
