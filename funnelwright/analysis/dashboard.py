@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.analysis.events import engagements, recruiter_names, timelines
 from funnelwright.analysis.offers import activity
-from funnelwright.analysis.vocabulary import FAIL, PASS, WITHDRAWN
+from funnelwright.analysis.vocabulary import OUTCOME_COUNTS
 from funnelwright.functions.numbers import percent, total
 from funnelwright.functions.periods import period_start
 from funnelwright.operators.cleaning import first_per_key
@@ -59,8 +59,8 @@ def _rolled_up(outcomes: DataFrame, *by: Column | str) -> DataFrame:
 def _funnel_page(events: DataFrame) -> DataFrame:
     """Dated events per recruiter and stage, each counted once, by outcome and with the waits that followed."""
     steps = timelines(events, "recruiter_id", "stage_name", "outcome").scan(next_date=following("event_date")).rows()
-    outcomes = {"passed": PASS, "failed": FAIL, "withdrawn": WITHDRAWN}
-    counts = {"events": F.lit(1), **{name: (F.col("outcome") == value).cast("int") for name, value in outcomes.items()}}
+    outcomes = {name: (F.col("outcome") == outcome).cast("int") for name, outcome in OUTCOME_COUNTS.items()}
+    counts = {"events": F.lit(1), **outcomes}
     wait = F.datediff("next_date", "event_date")
     stages = describe(steps.withColumns(counts), ["recruiter_id", "stage_name"], wait, sums=list(counts), median=MEDIAN)
     waits = named(waits=F.col("n"), days_waited=F.col("total"), median_wait_days=F.col("median"))

@@ -132,12 +132,12 @@ def channel_spelling_clusters(candidates: DataFrame, min_length: int = 5) -> Dat
     typed = candidates.groupBy("source_channel").count()
     folded = typed.groupBy(fold("source_channel").alias("spelling")).agg(F.sum("count").alias("uses"))
     spellings = materialize(folded.where(F.col("spelling") != ""), "spellings")
-    components = connected_components(one_edit_links(spellings.where(F.length("spelling") >= min_length), "spelling"))
-    members = spellings.join(components.toDF("spelling", "cluster"), "spelling", "left").withColumn(
-        "cluster", F.coalesce("cluster", "spelling")
-    )
-    most_used = F.min_by("spelling", F.struct(-F.col("uses"), "spelling"))
-    clusters = members.groupBy("cluster").agg(*named(suggested=most_used, cluster_size=F.count("*")))
+    # In this order the most used spelling comes first.
+    node = F.struct((-F.col("uses")).alias("rarity"), "spelling")
+    links = one_edit_links(spellings.where(F.length("spelling") >= min_length), "spelling", node)
+    components = connected_components(links).select("node.spelling", F.col("component.spelling").alias("cluster"))
+    members = spellings.join(components, "spelling", "left").withColumn("cluster", F.coalesce("cluster", "spelling"))
+    clusters = members.groupBy("cluster").agg(*named(suggested=F.min(node)["spelling"], cluster_size=F.count("*")))
     return members.join(clusters, "cluster").drop("cluster")
 
 
@@ -161,18 +161,27 @@ def repeat_applicants(applicants: DataFrame, max_days_apart: int = 3) -> DataFra
 
     Chains are found on one row per name and day, so a placeholder name shared by millions stays within the calendar.
     """
-    people = applicants.select("candidate_id", "application_date", fold_spacing("name").alias("name"))
-    people = people.where((F.col("name") != "") & F.col("application_date").isNotNull())
-    days = people.groupBy("name", "application_date").agg(*named(first_id=F.min("candidate_id"), people=F.count("*")))
-
-    in_order = Window.partitionBy("name").orderBy("application_date")
-    pause = F.datediff("application_date", F.lag("application_date").over(in_order))
-    chained = days.withColumn("pause", pause).withColumn("chain", F.count_if(F.col("pause") > max_days_apart).over(in_order))
-    chain = Window.partitionBy("name", "chain")
-    groups = chained.withColumns(
-        {"original": F.min(F.struct("application_date", "first_id")).over(chain), "group_size": F.sum("people").over(chain)}
+    named_people = applicants.select("candidate_id", "application_date", fold_spacing("name").alias("name"))
+    people = materialize(named_people, "applicant-names").where(F.col("name") != "").dropna()
+    # Names often begin alike, so sorting is much faster behind their hash.
+    person = ["name_hash", "name"]
+    people = people.withColumn("name_hash", F.xxhash64("name"))
+    days = people.groupBy(*person, "application_date").agg(*named(first_id=F.min("candidate_id"), people=F.count("*")))
+
+    in_order = Window.partitionBy(*person).orderBy("application_date")
+    links = {
+        name: F.coalesce(F.abs(F.datediff(neighbour.over(in_order), "application_date")) <= max_days_apart, F.lit(False))
+        for name, neighbour in {"follows": F.lag("application_date"), "precedes": F.lead("application_date")}.items()
+    }
+    chain = Window.partitionBy(*person, "chain")
+    groups = (
+        days.withColumns(links)
+        .where(F.col("follows") | F.col("precedes") | (F.col("people") > 1))
+        .withColumn("chain", F.count_if(~F.col("follows")).over(in_order))
+        .withColumn("original", F.min(F.struct("application_date", "first_id")).over(chain))
+        .withColumn("group_size", F.sum("people").over(chain))
     )
-    return people.join(groups.where(F.col("group_size") > 1), ["name", "application_date"]).select(
+    return people.join(groups, [*person, "application_date"]).select(
         "candidate_id",
         F.col("original.first_id").alias("original_id"),
         "group_size",

@@ -10,6 +10,9 @@ FAIL = "fail"
 WITHDRAWN = "withdrawn"
 LOSSES = (FAIL, WITHDRAWN)
 
+# The columns in which reports count those outcomes.
+OUTCOME_COUNTS = {"passed": PASS, "failed": FAIL, "withdrawn": WITHDRAWN}
+
 # The stage whose pass earns an offer, and the stage under a service level.
 FINAL_STAGE = "Offer Extended"
 TECHNICAL_STAGE = "Technical Assessment"

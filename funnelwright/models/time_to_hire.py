@@ -12,6 +12,7 @@ from funnelwright.analysis.hires import with_days_to_first_hire
 from funnelwright.functions.numbers import at_least
 from funnelwright.models.learning import fit_regressor
 from funnelwright.operators.reshape import named
+from funnelwright.operators.skew import lookup
 from funnelwright.workspace import materialize
 
 TRAINED_BEFORE = date(2024, 1, 1)
@@ -50,7 +51,8 @@ def predict_days_to_hire(cases: DataFrame, cutoff: date = TRAINED_BEFORE) -> Dat
 
     Delays multiply, so the model is linear in the logarithm of the days, and predicts a median rather than a mean.
     """
-    paced = cases.join(_recruiter_pace(cases.where(F.col("application_date") < cutoff)), "recruiter_id", "left")
+    paces = materialize(_recruiter_pace(cases.where(F.col("application_date") < cutoff)), "recruiter-pace")
+    paced = lookup(cases, paces, "recruiter_id")
     hires = paced.where(_hired_before(cutoff)).withColumn("log_days", F.log1p("actual_days"))
     score = fit_regressor(hires, "log_days", _FEATURES)
     scored = score(paced.where(F.col("application_date") >= cutoff), "log_days")

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.operators.reshape import named
 from funnelwright.workspace import materialize
 
+_ORDERED_PASSES = 3
 
-def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
+
+def one_edit_links(texts: DataFrame, column: str, node: Column) -> DataFrame:
     """Links `(node, other)` that connect distinct texts which differ by one inserted, deleted or replaced code point.
 
+    `node` identifies a text in the links. They point at the lowest nodes, so let likely hubs sort first.
+
     Two such texts are equal once a gap is put at the place of the edit, either instead of a code point or between two.
     All texts that share a gapped form are within one edit of each other, so linking each to the first of them connects
     the same texts as all pairs would. A form is shared by at most one text per code point, which bounds its window.
@@ -21,33 +25,38 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     text, place = F.col(column), F.col("place")
     shortened = F.when(place < F.length(text), F.overlay(text, F.lit(""), place + 1, 1))
     forms = (
-        texts.select(text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("place"))
-        .select(text, place, F.explode(F.array(text, shortened)).alias("rest"))
+        texts.select(text, node.alias("node"), F.explode(F.sequence(F.lit(0), F.length(text))).alias("place"))
+        .select("node", place, F.explode(F.array(text, shortened)).alias("rest"))
         .where(F.col("rest").isNotNull())
     )
-    links = forms.select(named(node=text, other=F.min(text).over(Window.partitionBy("place", "rest"))))
+    links = forms.select("node", F.min("node").over(Window.partitionBy("place", "rest")).alias("other"))
     return links.where(F.col("node") != F.col("other"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that occurs in the undirected links `(node, other)`, with a `component` that its whole group shares.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the member of its neighbourhood
-    with the lowest hash. The graph shrinks by a constant share per pass, so even long chains take few passes.
+    In each pass, every node merges into the first member of its neighbourhood. The opening passes go by the nodes' own
+    order, which dissolves hubs that sort first. Later ones go by a new hash each time, which shrinks any graph by a
+    constant share, so even long chains take few passes (randomised contraction; Boegeholz, Brand and Todor, 2020).
     """
     merges = []
     links = materialize(links, "links")
     while not merges or not links.isEmpty():
-        leaders = materialize(_leaders(links, salt=len(merges)), "leaders")
+        leaders = materialize(_leaders(links, len(merges)), "leaders")
         merges.append(leaders)
         links = materialize(_contract(links, leaders), "links")
     return reduce(_follow, reversed(merges))
 
 
-def _leaders(links: DataFrame, salt: int) -> DataFrame:
-    ranked = [F.struct(*named(rank=F.xxhash64(end, F.lit(salt)), node=F.col(end))) for end in ("node", "other")]
-    offers = links.select(F.explode(F.array("node", "other")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
+def _leaders(links: DataFrame, passes_done: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.lit(0) if passes_done < _ORDERED_PASSES else F.xxhash64(end, F.lit(passes_done))
+        return F.struct(*named(rank=rank, node=F.col(end)))
+
+    first = F.least(ranked("node"), ranked("other")).alias("first")
+    ends = links.select(F.explode(F.array("node", "other")).alias("node"), first)
+    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:

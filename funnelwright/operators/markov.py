@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.functions.numbers import at_least
 from funnelwright.operators.reshape import named
 from funnelwright.workspace import materialize
 
-# The largest chain that one task solves as a dense system.
-MAX_DENSE_STATES = 1_000
+# The largest chain that is solved as one matrix in one row.
+MAX_DENSE_STATES = 200
 
 
 def success_probability(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
@@ -21,10 +19,12 @@ def success_probability(moves: DataFrame, max_dense_states: int = MAX_DENSE_STAT
     A row of `moves` counts `weight` moves of a `chain` from `state` to `target`. Where the target is null they end the
     process, and `gain` of them in success. A target without moves of its own is a dead end.
 
-    Each chain is solved in one task. Chains that are too large for that first have their least connected states
-    substituted away by joins, and those states get their answer from their targets afterwards.
+    States are eliminated one by one: whatever moves into a state is spread over that state's exits. As Grassmann,
+    Taksar and Heyman (1985) noted, this needs no subtraction, so tiny chances stay accurate and impossible ones are
+    exactly 0. A small chain is solved within one row. A larger one first loses its least connected states by joins,
+    and those get their answer from their targets afterwards.
     """
-    edges = materialize(_combine(moves), "chain-edges")
+    edges = _combine(moves)
     eliminated = []
     while not (oversized := _oversized(edges, max_dense_states)).isEmpty():
         pivots = materialize(_pivots(edges.join(oversized, "chain", "left_semi")), "chain-pivots")
@@ -88,24 +88,39 @@ def _bypass(edges: DataFrame, pivots: DataFrame, exits: DataFrame) -> DataFrame:
 
 
 def _solve_each(edges: DataFrame) -> DataFrame:
-    def solve(chain: pa.Table) -> pa.Table:
-        states = pc.unique(chain["state"])
-        size = len(states)
-        source = pc.index_in(chain["state"], states).to_numpy()
-        target = pc.index_in(chain["target"], states).fill_null(size).to_numpy()
-        flow = np.zeros((size, size + 1))
-        np.add.at(flow, (source, target), chain["weight"].to_numpy())
-        gain = np.bincount(source, chain["gain"].to_numpy(), size)
-
-        # States that can't reach success stay at exactly 0. Leaving them out also keeps the system regular.
-        hopeful = frontier = gain > 0
-        while frontier.any():
-            frontier = flow[:, :size][:, frontier].any(axis=1) & ~hopeful
-            hopeful = hopeful | frontier
-        system = np.diag(flow.sum(axis=1)) - flow[:, :size]
-        probability = np.zeros(size)
-        probability[hopeful] = np.linalg.solve(system[np.ix_(hopeful, hopeful)], gain[hopeful])
-        return pa.table({"chain": chain["chain"][:size], "state": states, "probability": probability.clip(0, 1)})
-
-    schema = edges.select("chain", "state", F.col("gain").alias("probability")).schema
-    return edges.groupBy("chain").applyInArrow(solve, schema)
+    """Lay each chain out as a matrix with a row per state: its weights to every state, then to success and to loss."""
+    onward = F.map_from_entries(F.collect_list(F.when(F.col("target").isNotNull(), F.struct("target", "weight"))))
+    states = edges.groupBy("chain", "state").agg(*named(onward=onward, weight=F.sum("weight"), gain=F.sum("gain")))
+    chains = states.groupBy("chain").agg(F.collect_list(F.struct("state", "onward", "weight", "gain")).alias("states"))
+
+    def matrix_row(state: Column) -> Column:
+        inner = F.transform("states.state", lambda target: F.coalesce(state["onward"][target], F.lit(0.0)))
+        return F.concat(inner, F.array(state["gain"], at_least(state["weight"] - state["gain"] - _sum(inner), 0)))
+
+    def chance(state: Column, row: Column) -> Column:
+        probability = F.coalesce(F.try_divide(F.element_at(row, -2), _sum(row)), F.lit(0.0))
+        return F.struct(*named(state=state["state"], probability=probability))
+
+    solved = F.aggregate(F.sequence(F.lit(0), F.size("states") - 1), F.transform("states", matrix_row), _eliminate)
+    return chains.select("chain", F.inline(F.zip_with("states", solved, chance)))
+
+
+def _eliminate(matrix: Column, pivot: Column) -> Column:
+    exits = F.transform(matrix[pivot], lambda weight, target: F.when(target == pivot, 0.0).otherwise(weight))
+
+    def spread(row: Column, all_exits: Column) -> Column:
+        def new_weight(weight: Column, target: Column) -> Column:
+            # A pivot without exits is a trap, so whatever enters it goes to the last column, loss.
+            share = F.coalesce(F.try_divide(matrix[pivot][target], all_exits), (target == F.size(row) - 1).cast("double"))
+            return F.when(target == pivot, 0.0).otherwise(weight + row[pivot] * share)
+
+        return F.when(row[pivot] == 0, row).otherwise(F.transform(row, new_weight))
+
+    def new_matrix(all_exits: Column) -> Column:
+        return F.transform(matrix, lambda row, state: F.when(state == pivot, exits).otherwise(spread(row, all_exits)))
+
+    return F.aggregate(exits, F.lit(0.0), lambda so_far, weight: so_far + weight, new_matrix)
+
+
+def _sum(weights: Column) -> Column:
+    return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)

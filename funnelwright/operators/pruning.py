@@ -1,0 +1,37 @@
+"""Finding a batch's keys in a large stored table without reading all of it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Ids that agree in all but their last 24 bits share a range.
+_RANGE_BITS = 24
+_MAX_RANGES = 64
+
+
+def covering_ranges(batch: DataFrame, key: str) -> Column:
+    """A condition that every value of the integer `key` in `batch` meets, and by which Parquet can skip row groups.
+
+    Ids rise with time, so those of one batch lie in a few narrow ranges. Where they don't, the condition is true.
+    """
+    blocks = batch.where(F.col(key).isNotNull()).groupBy(F.shiftright(key, _RANGE_BITS))
+    ranges = blocks.agg(F.min(key), F.max(key)).take(_MAX_RANGES + 1)
+    if len(ranges) > _MAX_RANGES:
+        return F.lit(True)
+    return reduce(or_, [F.col(key).between(low, high) for _, low, high in ranges], F.lit(False))
+
+
+def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A transform that keeps the rows whose `key` occurs in `batch`."""
+    nearby, keys = covering_ranges(batch, key), batch.select(key).distinct()
+    return lambda rows: rows.where(nearby).join(keys, key, "left_semi")
+
+
+def not_yet_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """One row of `batch` for each `key` that `stored` lacks. Rows with one key must be copies."""
+    return batch.distinct().join(stored.where(covering_ranges(batch, key)), key, "left_anti")

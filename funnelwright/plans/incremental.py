@@ -22,10 +22,11 @@ def merge_candidate_imports(spark: SparkSession, data_dir: str, output: str | No
     table = BatchTable(spark, folder, RAW_SCHEMAS["candidate_imports"], merge=changes.earliest_applications)
     table.commit(0, applicants(raw.candidates).withColumn("batch_date", F.lit(None).cast(DATE)))
 
-    merged = {table.notes(number).get("batch_date") for number in table.batches()}
+    last = table.last_batch()
+    merged = {table.notes(number)["batch_date"] for number in range(1, last + 1)}
     arrived = sorted(row.batch_date for row in raw.candidate_imports.select("batch_date").distinct().collect())
     pending = [day for day in arrived if day.isoformat() not in merged]
-    for number, day in enumerate(pending, start=table.batches()[-1] + 1):
+    for number, day in enumerate(pending, start=last + 1):
         batch = raw.candidate_imports.where(F.col("batch_date") == day)
         table.commit(number, applicants(batch), batch_date=day.isoformat())
     return table.read()
@@ -38,10 +39,10 @@ def upsert_offer_changes(spark: SparkSession, data_dir: str, output: str | None
     table = BatchTable(spark, folder, RAW_SCHEMAS["offer_changes"], merge=changes.latest_changes)
     table.commit(0, changes.as_initial_changes(raw.offers))
 
-    arrival, last = F.col("change_id"), table.batches()[-1]
+    arrival, last = F.col("change_id"), table.last_batch()
     pending = raw.offer_changes.where(arrival > table.notes(last)["last_change_id"]) if last else raw.offer_changes
     for number, (low, high) in enumerate(even_ranges(pending, arrival, batches), start=last + 1):
-        table.commit(number, changes.latest_changes(pending.where(arrival.between(low, high))), last_change_id=high)
+        table.commit(number, pending.where(arrival.between(low, high)), last_change_id=high)
     return changes.current_offers(table.read())
 
 

@@ -71,13 +71,13 @@ def full_refresh(
 
     steps = _Steps(spark, raw_folder, output, database or database_for(output))
     for name in wanted:
-        if name not in finished.names():
+        if not finished.has(name):
             logger.info("Run %d: starting step %s", run, name)
             finished.record(name, finished_in_run=run, row_count=getattr(steps, name)())
 
     entries = []
     for number, name in enumerate(STEPS, start=1):
-        if name in finished.names():
+        if finished.has(name):
             facts = finished.read(name)
             outcome = named(finished_in_run=F.lit(facts["finished_in_run"]), row_count=F.lit(facts["row_count"]).cast("long"))
             entries.append(F.struct(*named(step_name=F.lit(name), step_no=F.lit(number)), *outcome))

@@ -12,7 +12,13 @@ from funnelwright.operators.reshape import split_by_hash, split_in_order
 from funnelwright.sources.tables import Tables
 from funnelwright.streaming.backfill import backfill
 from funnelwright.streaming.candidates import CandidateFiles
-from funnelwright.streaming.events import CandidateStatus, CleanEvents, UncontactedAlerts, WeeklyStageCounts
+from funnelwright.streaming.events import (
+    CandidateStatus,
+    CleanEvents,
+    MissingReasons,
+    UncontactedAlerts,
+    WeeklyStageCounts,
+)
 from funnelwright.streaming.offers import AcceptanceTrend, TimeToHire
 from funnelwright.workspace import new_folder
 
@@ -57,6 +63,14 @@ def stream_candidate_status(
     return backfill(job, _as_entered(Tables.from_parquet(spark, data_dir).stage_events, deliveries))
 
 
+def stream_missing_reason_rate(
+    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+) -> DataFrame:
+    """Keep each day's share of rejections entered without a reason current, so that lapses show at once."""
+    job = MissingReasons(spark, output or new_folder(spark, "missing-reasons"))
+    return backfill(job, _as_entered(Tables.from_parquet(spark, data_dir).stage_events, deliveries))
+
+
 def stream_uncontacted_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

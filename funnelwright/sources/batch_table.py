@@ -8,19 +8,24 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from funnelwright.operators.reshape import no_rows
 from funnelwright.sources.ledger import Ledger
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class BatchTable:
     """One Parquet folder per batch, and a ledger of the folders that make up the table after each batch.
 
-    A batch writes only its own rows and touches no earlier file, so a stop within it leaves the previous table
-    readable, and committing it a second time changes nothing.
+    A batch touches no earlier file, so a stop within it leaves the previous table readable, and committing it a second
+    time changes nothing. Superseded folders stay, as readers may still be using them.
+
+    Without `merge`, batches are appended. With it, reading applies `merge` to the rows of all folders, for instance to
+    keep the newest row per key or to add up counts. It must give the same result when applied in stages.
 
-    Without `merge`, batches are appended. With it, reading applies `merge` to the rows of all batches, for instance to
-    keep the newest row per key or to add up counts; it must give the same result when applied in stages. Once there
-    would be more than `max_folders` folders, a batch stores the merged table instead, which keeps reads cheap.
-    Superseded folders stay, as readers may still be using them.
+    Every `fan_in`-th batch takes in the folders since the last such batch, every `fan_in` squared-th batch those in
+    turn, and so on, which keeps both the folders to read and the rewriting logarithmic. With `fan_in=1` each batch
+    stores the whole table, which suits small reports.
     """
 
     def __init__(
@@ -28,60 +33,71 @@ class BatchTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
-        max_folders: int = 32,
+        merge: Transform | None = None,
+        fan_in: int = 16,
     ):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge = merge
-        self._max_folders = max_folders
+        self._merge = merge or (lambda rows: rows)
+        self._fan_in = fan_in
         self._ledger = Ledger(spark, f"{folder}/_batches")
+        self._seen: int | None = None
 
-    def batches(self) -> list[int]:
-        """The numbers of the committed batches, rising."""
-        return sorted(int(name) for name in self._ledger.names())
+    def last_batch(self) -> int | None:
+        """The number of the latest committed batch, if there is one."""
+        if self._seen is None:
+            self._seen = max(map(int, self._ledger.names()), default=None)
+        while self._seen is not None and self._ledger.has(str(self._seen + 1)):
+            self._seen += 1
+        return self._seen
 
     def notes(self, batch: int) -> dict[str, Any]:
         """What the writer recorded with a batch, such as how far it had read its source."""
         return self._ledger.read(str(batch))["notes"]
 
-    def commit(self, batch: int, rows: DataFrame, **notes: Any) -> bool:
-        """Add `rows` as batch number `batch`; return False if that batch is there already. Numbers must rise."""
-        committed = self.batches()
-        if batch in committed:
-            return False
-        if committed and batch < committed[-1]:
-            raise ValueError(f"Batch {batch} comes after batch {committed[-1]} in {self._folder}")
+    def commit(self, batch: int, rows: DataFrame, **notes: Any) -> None:
+        """Add `rows` as batch number `batch`, unless that batch is there already. Numbers must be consecutive."""
+        last = self.last_batch()
+        if last is not None and batch <= last:
+            return
+        if last is not None and batch > last + 1:
+            raise ValueError(f"Batch {batch} can't follow batch {last} in {self._folder}")
+        live = self._live(last)
+        absorbed = [earlier for earlier in live if self._absorbs(batch, earlier)]
         rows = rows.to(self._schema)
-        live = self._live(committed)
-        if self._merge and (not live or len(live) >= self._max_folders):
-            rows, live = self._merge(self._scan(live).unionByName(rows)), []
-        rows.write.mode("overwrite").parquet(self._batch_folder(batch))
-        self._ledger.record(str(batch), starts_at=live[0] if live else batch, notes=notes)
-        return True
-
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        if absorbed:
+            rows = self._scan(absorbed).unionByName(rows)
+        self._merge(rows).write.mode("overwrite").parquet(self._batch_folder(batch))
+        kept = [earlier for earlier in live if earlier not in absorbed]
+        self._ledger.record(str(batch), folders=[*kept, batch], notes=notes)
+
+    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
         """The table as it is now, or as it was before batch number `before`.
 
-        `among` holds key values. It narrows the table to those keys ahead of the merge, which then shuffles little.
+        `narrow` picks the rows of some keys. It runs ahead of the merge, which then shuffles only those.
         """
-        live = self._live([batch for batch in self.batches() if before is None or batch < before])
-        rows = self._scan(live)
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(self._schema.names)
-        return self._merge(rows) if self._merge and len(live) > 1 else rows
-
-    def read_stream(self) -> DataFrame:
-        """The appended rows as a file stream. Run it between commits: it can't tell a half-written batch from a whole."""
-        return self._spark.readStream.schema(self._schema).parquet(f"{self._folder}/batch-*")
-
-    def _live(self, committed: list[int]) -> list[int]:
-        """The batches whose folders make up the table after the last of `committed`."""
-        starts_at = self._ledger.read(str(committed[-1]))["starts_at"] if committed else 0
-        return [batch for batch in committed if batch >= starts_at]
+        last = self.last_batch()
+        live = self._live(last if before is None or last is None else min(last, before - 1))
+        rows = narrow(self._scan(live)) if narrow else self._scan(live)
+        return self._merge(rows) if len(live) > 1 else rows
+
+    def _absorbs(self, batch: int, earlier: int) -> bool:
+        if self._fan_in == 1:
+            return True
+        reach = 1
+        while batch % (reach * self._fan_in) == 0:
+            reach *= self._fan_in
+        return earlier > batch - reach
+
+    def _live(self, batch: int | None) -> list[int]:
+        """The batches whose folders make up the table after `batch`."""
+        known = batch is not None and self._ledger.has(str(batch))
+        return self._ledger.read(str(batch))["folders"] if known else []
 
     def _scan(self, batches: list[int]) -> DataFrame:
+        if not batches:
+            return no_rows(self._spark, self._schema)
         return self._spark.read.schema(self._schema).parquet(*map(self._batch_folder, batches))
 
     def _batch_folder(self, batch: int) -> str:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelwright.operators.reshape import no_rows
+
 
 def reset_tables(spark: SparkSession, schemas: Mapping[str, StructType], database: str, location: str) -> None:
     """Drop the tables, children first, and create them typed and empty under `location`.
@@ -19,7 +20,7 @@ def reset_tables(spark: SparkSession, schemas: Mapping[str, StructType], databas
     for name in reversed(list(schemas)):
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": f"{database}.{name}"})
     for name, schema in schemas.items():
-        empty = spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+        empty = no_rows(spark, schema)
         empty.write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=f"{location}/{name}")
 
 

@@ -30,6 +30,9 @@ class Ledger:
         files = [status.getPath().getName() for status in self._files.listStatus(self._folder)]
         return sorted(file.removesuffix(_SUFFIX) for file in files if file.endswith(_SUFFIX))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path(self._folder, name + _SUFFIX))
+
     def read(self, name: str) -> dict[str, Any]:
         stream = self._files.open(self._path(self._folder, name + _SUFFIX))
         try:

@@ -1,4 +1,4 @@
-"""Bringing a streaming job up to date from stored history, a bounded part at a time."""
+"""Bringing a streaming job up to date from stored history, one part at a time."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from funnelwright.sources.batch_table import BatchTable
+from funnelwright.sources.ledger import Ledger
 from funnelwright.streaming.job import StreamJob
 
 
@@ -16,11 +16,18 @@ def backfill(job: StreamJob, *inputs: Sequence[DataFrame]) -> DataFrame:
     A delivery is written to the job's inbox, and the job then resumes from its checkpoint until that delivery is done.
     This keeps their order, which the file source alone doesn't promise. A second call goes on where the first stopped.
     """
-    inboxes = [BatchTable(job.spark, f"{job.output}/inbox-{place}", parts[0].schema) for place, parts in enumerate(inputs)]
-    delivered = min(len(inbox.batches()) for inbox in inboxes)
-    # The last delivery is always run: it may have been written just before a stop.
-    for number in range(min(delivered, len(inputs[0]) - 1), len(inputs[0])):
-        for inbox, parts in zip(inboxes, inputs):
-            inbox.commit(number, parts[number])
-        job.start(*[inbox.read_stream() for inbox in inboxes]).awaitTermination()
+    inbox = f"{job.output}/inbox"
+    progress = Ledger(job.spark, f"{inbox}/_progress")
+    for number, parts in enumerate(zip(*inputs, strict=True)):
+        if not progress.has(f"written-{number}"):
+            for place, rows in enumerate(parts):
+                rows.write.mode("overwrite").parquet(f"{inbox}/input-{place}/delivery-{number}")
+            progress.record(f"written-{number}")
+        if not progress.has(f"processed-{number}"):
+            streams = [
+                job.spark.readStream.schema(rows.schema).parquet(f"{inbox}/input-{place}/delivery-*")
+                for place, rows in enumerate(parts)
+            ]
+            job.start(*streams).awaitTermination()
+            progress.record(f"processed-{number}")
     return job.result()

@@ -1,7 +1,14 @@
-"""Jobs on the stream of stage events."""
+"""Jobs on the stream of stage events.
+
+A repeat may arrive any time after its original, so no watermark could expire the ids that a streaming `dropDuplicates`
+holds. The jobs that count an event once look its id up in a stored table instead. That keeps no state on the executors,
+and folds the copies within a batch before they are shuffled.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,20 +16,28 @@ from pyspark.sql import functions as F
 
 from funnelwright.analysis.cleaning import application_dates, clean_stage_events
 from funnelwright.analysis.events import recruiter_names
-from funnelwright.analysis.vocabulary import FAIL, PASS, WITHDRAWN
+from funnelwright.analysis.vocabulary import FAIL, OUTCOME_COUNTS
+from funnelwright.functions.numbers import percent
 from funnelwright.functions.periods import period_start
 from funnelwright.operators.cleaning import first_per_key
+from funnelwright.operators.pruning import not_yet_in
 from funnelwright.operators.reshape import add_up, named
-from funnelwright.operators.skew import lookup
+from funnelwright.sources.batch_table import BatchTable
 from funnelwright.sources.schemas import RAW_SCHEMAS
 from funnelwright.streaming.job import StreamJob
+from funnelwright.workspace import cached
 
 
-class CleanEvents(StreamJob):
-    """Append each event once, with missing reasons labelled and the recruiter's name added.
+@contextmanager
+def _first_deliveries(seen: BatchTable, batch: DataFrame, number: int) -> Iterator[DataFrame]:
+    """The events that no earlier batch held, each once. Their ids are added to `seen`."""
+    with cached(not_yet_in(seen.read(before=number), batch, "event_id")) as events:
+        seen.commit(number, events.select("event_id").sortWithinPartitions("event_id"))
+        yield events
 
-    A repeat may come any time after the original, so no watermark can expire the state. It holds only the ids.
-    """
+
+class CleanEvents(StreamJob):
+    """Append each event once, with missing reasons labelled and the recruiter's name added."""
 
     def __init__(self, spark: SparkSession, output: str, recruiters: DataFrame):
         super().__init__(spark, output)
@@ -37,31 +52,31 @@ class CleanEvents(StreamJob):
         return self._events.read()
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return clean_stage_events(events.drop("recorded_at").dropDuplicates(["event_id"]))
+        return clean_stage_events(events.drop("recorded_at"))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._events.commit(number, lookup(batch, self._names, "recruiter_id"))
+        events = not_yet_in(self._events.read(before=number), batch, "event_id")
+        self._events.commit(number, events.join(self._names, "recruiter_id", "left"))
 
 
 class WeeklyStageCounts(StreamJob):
     """Count outcomes per week and stage. Events entered more than `late_days` after their date are set aside.
 
-    The stream must come in order of `recorded_at`, give or take `disorder`. Repeats share that time with their
-    original, so a watermark on it bounds the state without dropping anything that is merely late by its event date.
+    Lateness is judged on each event's own two dates, not on a watermark, so it doesn't depend on the batches.
     """
 
     _KEYS = ("week_start", "stage_name")
 
-    def __init__(self, spark: SparkSession, output: str, late_days: int = 7, disorder: str = "7 days"):
+    def __init__(self, spark: SparkSession, output: str, late_days: int = 7):
         super().__init__(spark, output)
         self._late_days = late_days
-        self._disorder = disorder
+        self._seen = self._table("seen_events", "event_id bigint")
         self._late = self._table("late_events", RAW_SCHEMAS["stage_events"])
         self._counts = self._table(
             "weekly_counts",
             "week_start date, stage_name string, events bigint, passed bigint, failed bigint, withdrawn bigint",
             merge=lambda rows: add_up(rows, self._KEYS),
-            max_folders=1,
+            fan_in=1,
         )
 
     def result(self) -> DataFrame:
@@ -72,52 +87,93 @@ class WeeklyStageCounts(StreamJob):
         return self._late.read()
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        dated = events.where(F.col("event_date").isNotNull()).withColumn("entered", F.col("recorded_at").cast("timestamp"))
-        return dated.withWatermark("entered", self._disorder).dropDuplicates(["event_id", "entered"])
+        is_late = F.datediff(F.col("recorded_at").cast("date"), "event_date") > self._late_days
+        return events.where(F.col("event_date").isNotNull()).withColumn("is_late", is_late)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        is_late = F.datediff(F.col("recorded_at").cast("date"), "event_date") > self._late_days
-        self._late.commit(number, batch.where(is_late))
-        outcomes = {"passed": PASS, "failed": FAIL, "withdrawn": WITHDRAWN}
-        counts = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in outcomes.items()]
-        timely = batch.where(~is_late).withColumn("week_start", period_start("event_date", "week"))
-        self._counts.commit(number, timely.groupBy(*self._KEYS).agg(F.count("*").alias("events"), *counts))
+        counts = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in OUTCOME_COUNTS.items()]
+        with _first_deliveries(self._seen, batch, number) as events:
+            self._late.commit(number, events.where("is_late"))
+            timely = events.where("NOT is_late").withColumn("week_start", period_start("event_date", "week"))
+            self._counts.commit(number, timely.groupBy(*self._KEYS).agg(F.count("*").alias("events"), *counts))
 
 
 class CandidateStatus(StreamJob):
     """Keep each candidate's latest stage and outcome, from events that arrive in any order."""
 
-    _REUSES_BATCH = False
+    _LATEST = ("event_date", "event_id", "stage_name", "outcome", "recruiter_id")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        # A candidate's count rises with every update, so the row with the highest is the current one.
+        self._seen = self._table("seen_events", "event_id bigint")
         self._status = self._table(
             "status",
-            "candidate_id bigint, stage_name string, outcome string, recruiter_id bigint, last_event_date date,"
-            " events bigint, days_in_process int",
-            merge=lambda rows: first_per_key(rows, ["candidate_id"], [F.desc("events")]),
+            "candidate_id bigint, events bigint, first_date date,"
+            " event_date date, event_id bigint, stage_name string, outcome string, recruiter_id bigint",
+            merge=self._combine,
+        )
+
+    def result(self) -> DataFrame:
+        return self._status.read().select(
+            "candidate_id",
+            "stage_name",
+            "outcome",
+            "recruiter_id",
+            F.col("event_date").alias("last_event_date"),
+            "events",
+            F.datediff("event_date", "first_date").alias("days_in_process"),
+        )
+
+    def _prepare(self, events: DataFrame) -> DataFrame:
+        return events.select("candidate_id", *self._LATEST).dropna(subset=["candidate_id", "event_date"])
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        with _first_deliveries(self._seen, batch, number) as events:
+            self._status.commit(number, events.withColumns({"events": F.lit(1), "first_date": F.col("event_date")}))
+
+    def _combine(self, statuses: DataFrame) -> DataFrame:
+        combined = named(events=F.sum("events"), first_date=F.min("first_date"), latest=F.max(F.struct(*self._LATEST)))
+        return statuses.groupBy("candidate_id").agg(*combined).select("*", "latest.*").drop("latest")
+
+
+class MissingReasons(StreamJob):
+    """Watch record keeping: the share of rejections that were entered without a reason, per day of entry.
+
+    Every delivery counts, repeats too. The stream must come in order of `recorded_at`, give or take `disorder`; the
+    watermark then closes each day, so Spark holds state for the last few days only.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, disorder: str = "7 days"):
+        super().__init__(spark, output)
+        self._disorder = disorder
+        # A day's count rises with every update, so the row with the highest is the current one.
+        self._days = self._table(
+            "daily_missing_reasons",
+            "entry_date date, failures bigint, failures_without_reason bigint, missing_pct double",
+            merge=lambda rows: first_per_key(rows, ["entry_date"], [F.desc("failures")]),
+            fan_in=1,
         )
 
     def result(self) -> DataFrame:
-        return self._status.read()
+        return self._days.read()
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        status = ("event_date", "event_id", "stage_name", "outcome", "recruiter_id")
+        # Windows follow UTC, so the wall-clock day is placed there whatever the session's zone is.
+        entered = F.timestamp_seconds(F.unix_date(F.col("recorded_at").cast("date")).cast("long") * 86_400)
         return (
-            events.select("candidate_id", *status)
-            .dropna(subset=["candidate_id", "event_date"])
-            .dropDuplicates(["event_id"])
-            .groupBy("candidate_id")
-            .agg(*named(latest=F.max(F.struct(*status)), events=F.count("*"), first_date=F.min("event_date")))
-            .select("candidate_id", "events", "first_date", "latest.*")
-            .withColumns({"last_event_date": F.col("event_date"), "days_in_process": F.datediff("event_date", "first_date")})
+            events.where(F.col("outcome") == FAIL)
+            .withColumn("entered", entered)
+            .withWatermark("entered", self._disorder)
+            .groupBy(F.window("entered", "1 day"))
+            .agg(*named(failures=F.count("*"), failures_without_reason=F.count_if(F.col("reject_reason").isNull())))
+            .withColumn("entry_date", F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int")))
+            .withColumn("missing_pct", percent("failures_without_reason", "failures"))
         )
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        if not self._status.commit(number, batch):
-            # Spark saves a batch's state only when all of it is computed, also if the table holds it already.
-            batch.count()
+        # Spark saves a batch's state only when all of it is computed, also if the table holds that batch already.
+        with cached(batch) as days:
+            self._days.commit(number, days)
 
 
 class UncontactedAlerts(StreamJob):
@@ -146,14 +202,13 @@ class UncontactedAlerts(StreamJob):
         return events.select("candidate_id", F.col("recorded_at").cast("date").alias("entered"))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        previous = date.fromisoformat(self._alerts.notes(number - 1)["clock"]) if number > 1 else date.min
-        clock = max(previous, batch.agg(F.max("entered")).first()[0] or previous)
-        unsettled = F.col("due_date") >= F.lit(previous.isoformat()).cast("date")
-        overdue = unsettled & (F.col("due_date") < F.lit(clock.isoformat()).cast("date"))
-
-        deadlines = self._deadlines.read()
-        first_contact = batch.groupBy("candidate_id").agg(F.min("entered").alias("entered"))
-        in_time = deadlines.where(unsettled).join(first_contact, "candidate_id").where("entered <= due_date")
-        self._contacted.commit(number, in_time)
-        missed = deadlines.where(overdue).join(self._contacted.read().where(overdue), "candidate_id", "left_anti")
+        dates = named(first_entry=F.min("entered"), last_entry=F.max("entered"))
+        with cached(batch.groupBy("candidate_id").agg(*dates)) as entries:
+            previous = date.fromisoformat(self._alerts.notes(number - 1)["clock"]) if number > 1 else date.min
+            clock = max(previous, entries.agg(F.max("last_entry")).first()[0] or previous)
+            due = F.col("due_date")
+            unsettled = self._deadlines.read().where(due >= previous.isoformat())
+            self._contacted.commit(number, unsettled.join(entries, "candidate_id").where(F.col("first_entry") <= due))
+        contacted = self._contacted.read().where(due >= previous.isoformat())
+        missed = unsettled.where(due < clock.isoformat()).join(contacted, "candidate_id", "left_anti")
         self._alerts.commit(number, missed, clock=clock.isoformat())

@@ -3,26 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from contextlib import nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from funnelwright.session import session_settings
 from funnelwright.sources.batch_table import BatchTable
-from funnelwright.workspace import cached
-
-# State grows with the ids seen, so it lives on disk, and each batch uploads only its changes.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
 
 
 class StreamJob(ABC):
@@ -32,9 +19,6 @@ class StreamJob(ABC):
     already, so every input row takes effect exactly once.
     """
 
-    # Whether `_apply` reads its batch more than once.
-    _REUSES_BATCH = True
-
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
@@ -45,15 +29,14 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on streaming DataFrames from any source. Without a `trigger`, stop once all waiting input is done."""
-        writer = (
+        return (
             self._prepare(*streams)
             .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self._run_batch(batch, batch_id + 1))
+            .foreachBatch(lambda batch, batch_id: self._apply(batch, batch_id + 1))
             .option("checkpointLocation", f"{self.output}/checkpoint")
+            .trigger(**(trigger or {"availableNow": True}))
+            .start()
         )
-        unset = {name: value for name, value in _STATE_DEFAULTS.items() if self.spark.conf.get(name, None) is None}
-        with session_settings(self.spark, unset):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
@@ -65,7 +48,3 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: StructType | str, **options: Any) -> BatchTable:
         return BatchTable(self.spark, f"{self.output}/{name}", schema, **options)
-
-    def _run_batch(self, batch: DataFrame, number: int) -> None:
-        with cached(batch) if self._REUSES_BATCH else nullcontext():
-            self._apply(batch, number)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from funnelwright.analysis.acceptance import acceptance_trend
 from funnelwright.analysis.changes import as_initial_changes, current_offers, latest_changes
 from funnelwright.analysis.cleaning import first_applications
-from funnelwright.analysis.offers import days_to_offer, offer_counts
+from funnelwright.analysis.offers import days_to_offer
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.periods import period_start
+from funnelwright.operators.pruning import touched_by
 from funnelwright.operators.reshape import add_up, named, stack
+from funnelwright.sources.batch_table import Transform
 from funnelwright.sources.schemas import RAW_SCHEMAS
 from funnelwright.streaming.job import StreamJob
 
@@ -36,7 +38,7 @@ class AcceptanceTrend(StreamJob):
             "monthly_acceptance",
             "month date, offers_extended bigint, accepted bigint, acceptance_rate_pct double",
             merge=self._totals,
-            max_folders=1,
+            fan_in=1,
         )
         self._offers.commit(0, as_initial_changes(offers))
         self._report.commit(0, self._figures(self._offers.read(before=1)))
@@ -45,8 +47,8 @@ class AcceptanceTrend(StreamJob):
         return self._report.read()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._offers.commit(number, latest_changes(batch))
-        before = self._offers.read(before=number, among=batch.select("offer_id").distinct())
+        self._offers.commit(number, batch)
+        before = self._offers.read(before=number, narrow=touched_by(batch, "offer_id"))
         now = latest_changes(before.unionByName(batch))
         self._report.commit(number, _difference(self._figures(now), self._figures(before), ["offers_extended", "accepted"]))
 
@@ -78,25 +80,25 @@ class TimeToHire(StreamJob):
             "time_to_hire",
             "department string, month date, hires bigint, days bigint",
             merge=lambda rows: add_up(rows, ["department", "month"]).where(F.col("hires") > 0),
-            max_folders=1,
+            fan_in=1,
         )
 
     def result(self) -> DataFrame:
         return self._report.read().withColumn("mean_tth_days", F.col("days") / F.col("hires")).drop("days")
 
     def _prepare(self, candidates: DataFrame, offers: DataFrame) -> DataFrame:
-        hires = offers.where("accepted").select("candidate_id", "offer_date", "accepted").dropna()
+        hires = offers.where("accepted").select("candidate_id", "offer_date", F.lit(1).alias("accepted")).dropna()
         return stack([candidates, hires])
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         is_hire = F.col("accepted").isNotNull()
-        self._applications.commit(number, first_applications(batch.where(~is_hire)))
-        self._hires.commit(number, offer_counts(batch.where(is_hire), "offer_date"))
-        touched = batch.select("candidate_id").distinct()
+        self._applications.commit(number, batch.where(~is_hire))
+        self._hires.commit(number, batch.where(is_hire))
+        touched = touched_by(batch, "candidate_id")
         now, before = self._figures(touched, before=number + 1), self._figures(touched, before=number)
         self._report.commit(number, _difference(now, before, ["hires", "days"]))
 
-    def _figures(self, touched: DataFrame, before: int) -> DataFrame:
+    def _figures(self, touched: Transform, before: int) -> DataFrame:
         dated = self._applications.read(before, touched).where(F.col("application_date").isNotNull())
         return (
             dated.join(self._hires.read(before, touched), "candidate_id")

@@ -21,7 +21,6 @@ SKEW_AWARE = [
     "stage_sla_flags",
     "stage_time_by_quarter",
     "stage_transitions",
-    "stream_clean_events",
     "time_in_stage",
 ]
 
