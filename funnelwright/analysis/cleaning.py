@@ -22,7 +22,7 @@ from funnelwright.operators.cleaning import (
     label_missing,
     standardise_labels,
 )
-from funnelwright.sources.schemas import CONFORMED_REQUEST, DATE, INT
+from funnelwright.sources.schemas import CONFORMED_REQUEST
 from funnelwright.sources.tables import Tables
 
 # The columns, in order, that decide which of a candidate's rows is kept. They compare raw, with nulls last.
@@ -80,9 +80,9 @@ def conform_role_requests(requests: DataFrame, first_role_id: int) -> DataFrame:
     text = {name: F.nullif(F.trim(name), F.lit("")) for name in requests.columns if name != "request_id"}
     headcount = F.coalesce(text["headcount_target"], F.lit(str(DEFAULT_HEADCOUNT)))
     typed = {
-        "headcount_target": F.when(~headcount.startswith("-"), read_as(headcount, INT)),
-        "open_date": read_as(text["open_date"], DATE),
-        "closed_date": read_as(text["closed_date"], DATE),
+        "headcount_target": F.when(~headcount.startswith("-"), read_as(headcount, "int")),
+        "open_date": read_as(text["open_date"], "date"),
+        "closed_date": read_as(text["closed_date"], "date"),
     }
     unreadable = sum((text[name].isNotNull() & value.isNull()).cast("int") for name, value in typed.items())
     readable = requests.withColumns({**text, **typed, "unreadable_fields": unreadable})

@@ -88,6 +88,11 @@ def hiring_forecast(velocity: DataFrame, target: float = QUARTER_TARGET, horizon
     )
 
 
+def leading_indicator_trend(velocity: DataFrame) -> DataFrame:
+    """The line through monthly applications, which move before hires do. It doesn't feed the forecast."""
+    return monthly_trend_fit(velocity).where(F.col("series") == "applications").drop("series")
+
+
 def monthly_trend_fit(velocity: DataFrame) -> DataFrame:
     """The lines through hires and through applications, their leading indicator, with each month's residual."""
     series = velocity.unpivot(["month", "month_num"], list(_COUNTS), "series", "actual")

@@ -19,6 +19,9 @@ from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import following, joined, last, summed
 from funnelwright.workspace import materialize
 
+# A channel with fewer applicants than this has rates that are too noisy to report.
+MIN_APPLICATIONS = 10
+
 
 def stage_conversion(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """The share of distinct candidates who passed, per known recruiter and stage. One pass is enough."""
@@ -32,7 +35,7 @@ def stage_conversion(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     return named_counts.withColumn("conversion_pct", percent("passed", "total_candidates"))
 
 
-def source_quality(applicants: DataFrame, offers: DataFrame, min_applications: int = 10) -> DataFrame:
+def source_quality(applicants: DataFrame, offers: DataFrame, min_applications: int = MIN_APPLICATIONS) -> DataFrame:
     """Applications, offers and acceptances per channel, counted in people. The index is hires per 100 applicants."""
     channels = (
         applicants.join(offer_counts(offers), "candidate_id", "left")

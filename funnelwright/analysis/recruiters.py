@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,11 +13,12 @@ from funnelwright.functions.numbers import percent, rounded_ratio
 from funnelwright.operators.intervals import occupancy
 from funnelwright.operators.quantiles import MEDIAN, describe
 from funnelwright.operators.reshape import named
+from funnelwright.workspace import materialize
 
 
 def recruiter_cycle_time(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """Median and mean days from a recruiter's first to their last event with a candidate, hired or not."""
-    namesakes = Window.partitionBy("recruiter_name", "candidate_id").orderBy("recruiter_id")
+    namesakes = Window.partitionBy("candidate_id", "recruiter_name").orderBy("recruiter_id")
     spans = (
         engagements(events)
         .join(recruiter_names(recruiters), "recruiter_id")
@@ -37,23 +40,46 @@ def rejection_mix(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     return counts.withColumn("pct_of_recruiter_rejections", percent("rejections", whole))
 
 
-def recruiter_scorecard(events: DataFrame, recruiters: DataFrame, offers: DataFrame, *by: str) -> DataFrame:
-    """Per recruiter name and recruiter attributes `by`, the median span beside the acceptance of decided offers.
+def recruiter_median_span(events: DataFrame, recruiters: DataFrame, *by: str) -> DataFrame:
+    """Per recruiter name and recruiter attributes `by`, the unrounded median span, as `median_tth`."""
+    label = [*by, "recruiter_name"]
+    cases = _pooled(_named_engagements(events, recruiters, by), label)
+    return describe(cases, label, "span", median_tth=MEDIAN).where(F.col("n") > 0).select(*label, "median_tth")
+
+
+def recruiter_acceptance_rate(events: DataFrame, recruiters: DataFrame, offers: DataFrame, *by: str) -> DataFrame:
+    """Per recruiter name and recruiter attributes `by`, the accepted share of their candidates' decided offers.
 
     `acceptance_rate` weighs an offer by the recruiter's events with its candidate; `offer_acceptance_rate` counts it
-    once. Names that lack either a span or a decided offer are left out.
+    once.
     """
+    return _speed_and_acceptance(events, recruiters, offers, by).drop("median_tth")
+
+
+def recruiter_scorecard(events: DataFrame, recruiters: DataFrame, offers: DataFrame, *by: str) -> DataFrame:
+    """`recruiter_median_span` beside `recruiter_acceptance_rate`, from one pass, for the names that have both."""
+    return _speed_and_acceptance(events, recruiters, offers, by).where(F.col("median_tth").isNotNull())
+
+
+def _named_engagements(events: DataFrame, recruiters: DataFrame, by: Sequence[str]) -> DataFrame:
+    names = recruiter_names(recruiters, *by).where(F.col("recruiter_name").isNotNull())
+    return engagements(events).join(names, "recruiter_id")
+
+
+def _pooled(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join up the engagements that namesakes had with one candidate."""
+    span = F.datediff(F.max("last_date"), F.min("first_date"))
+    return cases.groupBy("candidate_id", *keys).agg(*named(span=span, events=F.sum("events").cast("double")))
+
+
+def _speed_and_acceptance(events: DataFrame, recruiters: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
     label = [*by, "recruiter_name"]
-    cases = (
-        engagements(events)
-        .join(recruiter_names(recruiters, *by).where(F.col("recruiter_name").isNotNull()), "recruiter_id")
-        .join(offer_counts(offers.where(F.col("accepted").isNotNull())), "candidate_id", "left")
-        .groupBy(*label, "candidate_id", "offers", "accepted")
-        .agg(*named(span=F.datediff(F.max("last_date"), F.min("first_date")), events=F.sum("events").cast("double")))
-        .withColumns({"pairs": F.col("events") * F.col("offers"), "pairs_accepted": F.col("events") * F.col("accepted")})
-    )
-    names = describe(cases, label, "span", sums=["offers", "accepted", "pairs", "pairs_accepted"], median_tth=MEDIAN)
-    return names.where((F.col("n") > 0) & (F.col("offers") > 0)).select(
+    decided = offer_counts(offers.where(F.col("accepted").isNotNull()))
+    cases = _named_engagements(events, recruiters, by).join(decided, "candidate_id", "left")
+    pairs = {"pairs": F.col("events") * F.col("offers"), "pairs_accepted": F.col("events") * F.col("accepted")}
+    weighted = _pooled(cases, [*label, "offers", "accepted"]).withColumns(pairs)
+    names = describe(weighted, label, "span", sums=["offers", "accepted", *pairs], median_tth=MEDIAN)
+    return names.where(F.col("offers") > 0).select(
         *label,
         "median_tth",
         F.try_divide("pairs_accepted", "pairs").alias("acceptance_rate"),
@@ -61,6 +87,27 @@ def recruiter_scorecard(events: DataFrame, recruiters: DataFrame, offers: DataFr
     )
 
 
+def recruiter_vs_team(events: DataFrame, recruiters: DataFrame) -> DataFrame:
+    """Each recruiter's median span and caseload as multiples of their team's: slow, or just busy?"""
+    counts = engagements(events.where(F.col("event_date").isNotNull())).groupBy("recruiter_id", "span").count()
+    spans = materialize(counts.join(recruiter_names(recruiters, "team"), "recruiter_id"), "span-histograms")
+    person = ["recruiter_id", "recruiter_name", "team"]
+    own = describe(spans, person, "span", "count", median_days=MEDIAN).withColumnRenamed("n", "candidates")
+    shortest = F.col("span") == F.min("span").over(Window.partitionBy("recruiter_id"))
+    members = spans.withColumn("members", shortest.cast("int"))
+    teams = describe(members, ["team"], "span", "count", sums=["members"], team_median_days=MEDIAN).select(
+        F.col("team").alias("peers"), "team_median_days", (F.col("n") / F.col("members")).alias("team_caseload")
+    )
+    return own.join(teams, F.col("team").eqNullSafe(F.col("peers"))).select(
+        *person,
+        "candidates",
+        "median_days",
+        "team_median_days",
+        F.try_divide("median_days", "team_median_days").alias("slowness_ratio"),
+        (F.col("candidates") / F.col("team_caseload")).alias("caseload_ratio"),
+    )
+
+
 def recruiter_weekly_workload(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """How many candidates each recruiter holds in each week, counted from their first to their last shared event."""
     spans = engagements(events.where(F.col("event_date").isNotNull()))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.analysis.acceptance import acceptance_by_segment
 from funnelwright.analysis.events import engagements, explained_rejections
+from funnelwright.analysis.funnel import MIN_APPLICATIONS, source_quality
 from funnelwright.analysis.offers import applicant_hires
 from funnelwright.analysis.vocabulary import LINKEDIN
 from funnelwright.functions.distributions import chi_square_p_value
@@ -22,6 +23,22 @@ def channel_ttest(applicants: DataFrame, offers: DataFrame, *by: str, channel: s
     return statistics.classify_results(tested)
 
 
+def channel_hire_lift(applicants: DataFrame, offers: DataFrame, min_applications: int = MIN_APPLICATIONS) -> DataFrame:
+    """Each channel's hires per applicant as a multiple of all other channels', and whether that is more than chance."""
+    counts = named(applications=F.col("applications"), hired=F.col("offers_accepted"))
+    channels = materialize(source_quality(applicants, offers, 1).select("source_channel", *counts), "channel-hires")
+    overall = channels.select(F.struct(*named(applications=F.sum("applications"), hired=F.sum("hired")))).scalar()
+    applications, hired = F.col("applications"), F.col("hired")
+    others, others_hired = F.col("overall.applications") - applications, F.col("overall.hired") - hired
+    compared = channels.where(applications >= min_applications).withColumn("overall", overall)
+    tested = compared.select(
+        *channels.columns,
+        F.try_divide(hired / applications, F.try_divide(others_hired, others)).alias("lift"),
+        statistics.two_proportion_chi_square(hired, applications, others_hired, others).alias("chi_square"),
+    )
+    return statistics.classify_results(tested.withColumn("p_value", chi_square_p_value(F.col("chi_square"), F.lit(1))))
+
+
 def department_vs_rest_ttest(applicants: DataFrame, offers: DataFrame) -> DataFrame:
     """Does each department's time to hire differ from everyone else's?"""
     tested = statistics.segment_vs_rest_ttest(applicant_hires(applicants, offers), "days", "department", "hires")

@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DateType, DoubleType, IntegerType, LongType, StringType
 
 # One RFC 4180 field. The possessive quantifiers keep matching linear and off the stack, however long the line.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
 
-_SPELLINGS = {
-    IntegerType(): r"-?[0-9]+",
-    LongType(): r"-?[0-9]+",
-    DoubleType(): r"-?[0-9]+(?:\.[0-9]+)?",
-    DateType(): r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    BooleanType(): r"(?i:true|false)",
+# The one accepted spelling of each SQL type.
+SPELLINGS = {
+    "bigint": r"-?[0-9]+",
+    "int": r"-?[0-9]+",
+    "double": r"-?[0-9]+(?:\.[0-9]+)?",
+    "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "boolean": r"(?i:true|false)",
 }
 
 
@@ -27,11 +27,9 @@ def is_spelled(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def read_as(text: Column, data_type: DataType) -> Column:
-    """`text` as a value of `data_type`, or null if it is misspelled, out of range or no real date."""
-    if isinstance(data_type, StringType):
-        return text
-    return F.when(is_spelled(text, _SPELLINGS[data_type]), text.try_cast(data_type))
+def read_as(text: Column, type_name: str) -> Column:
+    """`text` as a value of one of the `SPELLINGS` types, or null if it is misspelled, out of range or no real date."""
+    return F.when(is_spelled(text, SPELLINGS[type_name]), text.try_cast(type_name))
 
 
 def csv_fields(line: Column) -> Column:

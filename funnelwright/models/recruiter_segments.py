@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
@@ -12,10 +14,14 @@ from funnelwright.analysis.vocabulary import FAIL, PASS, SEED
 from funnelwright.operators.quantiles import MEDIAN, describe
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import following
-from funnelwright.workspace import materialize
+from funnelwright.session import run_together
+from funnelwright.workspace import cached, materialize
 
 _MEASURES = ["median_gap_days", "pass_rate", "missing_reason_rate"]
 
+# k-means can settle in a poor optimum, so the best of several starts is kept.
+_STARTS = 3
+
 
 def recruiter_profiles(events: DataFrame, recruiters: DataFrame, min_cases: int = 10) -> DataFrame:
     """Speed, strictness and record keeping of the recruiters with enough waits and failures. Needs the raw events."""
@@ -42,7 +48,10 @@ def segment_recruiters(profiles: DataFrame, segments: int = 4, seed: int = SEED)
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=_MEASURES, outputCol="measures").transform(profiles)
     scaled = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3).fit(scaled)
+    with cached(scaled):
+        starts = {start: KMeans(k=segments, seed=seed + start, maxIter=100, tol=5e-3) for start in range(_STARTS)}
+        fitted = run_together(profiles.sparkSession, {start: partial(kmeans.fit, scaled) for start, kmeans in starts.items()})
+    model = min(fitted.values(), key=lambda candidate: candidate.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     by_speed = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(scaled).select(*profiles.columns, by_speed[F.col("prediction")].alias("segment"))

@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.text import LabelRule, standard_label
-from funnelwright.operators.skew import hot_keys, is_among
+from funnelwright.operators.skew import hot_keys, is_among, spread_width
+
+_COPIES_PER_RUN = 10_000
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -25,25 +27,37 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 def dedup_earliest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each key by `order_by`, nulls last. The other columns break ties, so the choice is stable."""
-    others = [name for name in rows.columns if name not in (*keys, *order_by)]
-    return first_per_key(rows, keys, [F.asc_nulls_last(name) for name in (*order_by, *others)])
+    return first_per_key(rows, keys, _earliest_first(rows, order_by))
 
 
 def flag_duplicates(rows: DataFrame, key: str, order_by: Sequence[str], flag: str) -> DataFrame:
-    """All rows, with `flag` true on every row but the first of its key by `order_by`, nulls last."""
-    order = [F.asc_nulls_last(name) for name in (*order_by, key)]
-
-    def is_repeat(*partition: Column | str) -> Column:
-        return F.row_number().over(Window.partitionBy(key, *partition).orderBy(*order)) > 1
-
+    """All rows, with `flag` true on every row but the one that `dedup_earliest` keeps."""
+    is_repeat = F.row_number().over(Window.partitionBy(key).orderBy(*_earliest_first(rows, order_by))) > 1
     hot = hot_keys(rows, key)
     if not hot:
-        return rows.withColumn(flag, is_repeat())
+        return rows.withColumn(flag, is_repeat)
     is_hot = is_among(key, hot)
-    # A hot key's rows compete within their input split first. Only the winners meet; the others stay spread out.
-    heats = rows.where(is_hot).withColumn("_split", F.spark_partition_id()).withColumn("_lost", is_repeat("_split"))
-    final = heats.withColumn(flag, F.col("_lost") | is_repeat(F.when(F.col("_lost"), F.col("_split"))))
-    return rows.where(~is_hot).withColumn(flag, is_repeat()).unionByName(final.drop("_split", "_lost"))
+    ordinary = rows.where(~is_hot).withColumn(flag, is_repeat)
+    return ordinary.unionByName(_flag_hot_duplicates(rows.where(is_hot), key, order_by, flag))
+
+
+def _flag_hot_duplicates(rows: DataFrame, key: str, order_by: Sequence[str], flag: str) -> DataFrame:
+    """Compare each distinct row with the first of its key. Equal rows cross the shuffle as counts, in even runs."""
+    whole_row, copies, start = F.struct(*rows.columns), F.col("_copies"), F.col("_start")
+    firsts = F.broadcast(dedup_earliest(rows, [key], order_by).select(whole_row.alias("_first")))
+    return (
+        rows.groupBy(rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN))))
+        .repartition(spread_width(rows), *rows.columns, start)
+        .join(firsts, F.col(key).eqNullSafe(F.col("_first")[key]))
+        .withColumn("_copy", F.explode(F.sequence(start, F.least(start + _COPIES_PER_RUN, copies) - 1)))
+        .select(*rows.columns, ((F.col("_copy") > 0) | (whole_row != F.col("_first"))).alias(flag))
+    )
+
+
+def _earliest_first(rows: DataFrame, order_by: Sequence[str]) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in dict.fromkeys([*order_by, *rows.columns])]
 
 
 def standardise_labels(

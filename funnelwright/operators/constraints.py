@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.numbers import total
 from funnelwright.operators.cleaning import flag_duplicates
 from funnelwright.operators.reshape import named, stack
+from funnelwright.operators.skew import hot_keys, lookup
 
 LOADED = "loaded"
 
@@ -72,7 +73,8 @@ def with_verdict(rows: DataFrame, constraints: Constraints, loaded: Mapping[str,
     marked = flag_duplicates(rows, constraints.primary_key, constraints.keep_first_by, "_duplicate")
     dangling = []
     for column, parent in constraints.parents.items():
-        marked = marked.join(loaded[parent].select(column, F.lit(True).alias(f"_has_{column}")), column, "left")
+        parent_keys = loaded[parent].select(column, F.lit(True).alias(f"_has_{column}"))
+        marked = lookup(marked, parent_keys, column, hot=hot_keys(rows, column))
         dangling.append(F.col(column).isNotNull() & F.col(f"_has_{column}").isNull())
     verdict = (
         F.when(F.col("_duplicate"), "duplicate")

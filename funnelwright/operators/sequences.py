@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import as_column
-from funnelwright.operators.skew import hot_keys, is_among
+from funnelwright.operators.skew import hot_keys, is_among, spread_width
 from funnelwright.workspace import materialize
 
 COPIES = "copies"
@@ -186,7 +186,9 @@ class Sequences:
             name: scan.finish(scan.over(scan.summary.value, within), F.col("_carry")[name])
             for name, scan in scans.items()
         }
-        return rows.join(carried, [self.key, _SLICE]).withColumns(columns).drop("_carry")
+        # Sorted rows compress so well that adaptive execution would put the slices back into a few tasks.
+        spread = rows.repartition(spread_width(rows), self.key, _SLICE)
+        return spread.join(carried, [self.key, _SLICE]).withColumns(columns).drop("_carry")
 
 
 def _fold_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -207,8 +209,6 @@ def _cut(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
     The bounds of the ranges come from a sample, so the result is stored: every later reader must see the same slices.
     """
-    spark = rows.sparkSession
-    slices = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
     folded = rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
-    ranges = folded.repartitionByRange(slices, key, *order).withColumn(_SLICE, F.spark_partition_id())
+    ranges = folded.repartitionByRange(spread_width(rows), key, *order).withColumn(_SLICE, F.spark_partition_id())
     return materialize(ranges, "hot-sequences")

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task, and joining without shuffling them."""
+"""Finding the keys that hold too many rows for one task, and spreading them in joins."""
 
 from __future__ import annotations
 
@@ -35,19 +35,26 @@ def is_among(key: str, values: Sequence[Any]) -> Column:
     return known | F.col(key).isNull() if None in values else known
 
 
+def spread_width(rows: DataFrame) -> int:
+    """Into how many parts a hot key is split: enough to occupy every shuffle partition and every core."""
+    spark = rows.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: Sequence[Any] | None = None
 ) -> DataFrame:
     """An inner or left join of `facts` to a `dimension` that has at most one row per key.
 
     Adaptive execution can't split a skewed join whose other side comes straight from an aggregation or a window, as
-    most dimensions here do. So the facts of hot keys stay where they are, and their dimension rows, `MAX_HOT_KEYS` at
-    most, are broadcast to them. Pass `hot` when those keys are known already.
+    most dimensions here do. So the facts of hot keys are salted by their content and the partition they come from, and
+    only their dimension rows are repeated for each salt. Pass `hot` when those keys are known already.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(dimension, key, how)
-    is_hot = is_among(key, hot)
-    shuffled = facts.where(~is_hot).join(dimension, key, how)
-    in_place = facts.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
-    return shuffled.unionByName(in_place)
+    is_hot, width = is_among(key, hot), spread_width(facts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(width))
+    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")

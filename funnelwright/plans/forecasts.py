@@ -32,6 +32,18 @@ def hiring_forecast(
     return write_forecast(Tables.from_parquet(spark, data_dir), output or new_folder(spark, "forecast"), target)
 
 
+def hiring_target_check(spark: SparkSession, data_dir: str, target: float = QUARTER_TARGET) -> DataFrame:
+    """The forecast in one row: mean and trend of monthly hires, and the next quarter's projection against its target."""
+    raw = Tables.from_parquet(spark, data_dir)
+    return forecasts.forecast_summary(forecasts.monthly_velocity(raw.candidates, raw.offers), target)
+
+
+def monthly_hiring_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications and hires in every calendar month, including the months that the forecast's history leaves out."""
+    raw = Tables.from_parquet(spark, data_dir)
+    return forecasts.monthly_velocity(raw.candidates, raw.offers, spine="calendar")
+
+
 def monthly_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly applications and hires with their linear trends, fit quality and residuals."""
     raw = Tables.from_parquet(spark, data_dir)

@@ -80,6 +80,12 @@ def recruiter_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return recruiters.recruiter_scorecard(raw.stage_events, raw.recruiters, raw.offers)
 
 
+def recruiter_vs_team(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each recruiter's speed and caseload relative to their team: who is slower despite an equal workload?"""
+    raw = Tables.from_parquet(spark, data_dir)
+    return recruiters.recruiter_vs_team(raw.stage_events, raw.recruiters)
+
+
 def recruiter_weekly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many candidates each recruiter holds each week, to tell overload from slowness."""
     raw = Tables.from_parquet(spark, data_dir)

@@ -38,7 +38,7 @@ class _Steps:
         return summary.where(F.col("metric").isin(*LOAD_ORDER)).agg(F.sum("value")).first()[0]
 
     def load(self) -> int:
-        clean = Tables.from_csv(self._spark, f"{self._output}/clean", CLEAN_SCHEMAS)
+        clean = Tables.from_csv(self._spark, f"{self._output}/clean")
         loaded = load_catalog(self._spark, clean, self._database, f"{self._output}/tables")
         return loaded.agg(F.sum("row_count")).first()[0]
 

@@ -56,6 +56,12 @@ def channel_ttest_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.channel_ttest(applicants(raw.candidates), raw.offers, "role_level").drop("dof")
 
 
+def channel_hire_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many times as often each channel's applicants are hired as everyone else's: where should the budget go?"""
+    raw = Tables.from_parquet(spark, data_dir)
+    return significance.channel_hire_lift(applicants(raw.candidates), raw.offers)
+
+
 def department_vs_rest_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's time to hire against all others': is a problem local or company-wide?"""
     raw = Tables.from_parquet(spark, data_dir)

@@ -37,6 +37,11 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, null_valu
     )
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line."""
+    return spark.read.options(**_DIALECT).csv(path).columns
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown layout, at the price of an extra pass that infers the types."""
     return spark.read.options(**_DIALECT, multiLine=True, inferSchema=True).csv(path)

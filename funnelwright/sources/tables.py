@@ -6,12 +6,11 @@ from collections.abc import Callable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from funnelwright.session import run_together
-from funnelwright.sources.csv_files import read_csv_typed
+from funnelwright.sources.csv_files import csv_header, read_csv_typed
 from funnelwright.sources.parquet import read_parquet
-from funnelwright.sources.schemas import LOAD_ORDER, RAW_SCHEMAS
+from funnelwright.sources.schemas import CLEAN_SCHEMAS, LOAD_ORDER, RAW_SCHEMAS
 
 
 def _table(name: str) -> property:
@@ -47,14 +46,21 @@ class Tables:
         return cls(frames.__getitem__)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = RAW_SCHEMAS) -> Tables:
-        """Tables stored as `<folder>/<name>.parquet`."""
-        return cls(lambda name: read_parquet(spark, f"{folder}/{name}.parquet", schemas[name]))
+    def from_parquet(cls, spark: SparkSession, folder: str) -> Tables:
+        """Raw tables stored as `<folder>/<name>.parquet`."""
+        return cls(lambda name: read_parquet(spark, f"{folder}/{name}.parquet", RAW_SCHEMAS[name]))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, schemas: Mapping[str, StructType] = RAW_SCHEMAS) -> Tables:
-        """Tables stored as headered CSV under `<folder>/<name>`."""
-        return cls(lambda name: read_csv_typed(spark, f"{folder}/{name}", schemas[name]))
+    def from_csv(cls, spark: SparkSession, folder: str) -> Tables:
+        """Tables stored as headered CSV under `<folder>/<name>`. The header tells a clean table from a raw one."""
+
+        def open_table(name: str) -> DataFrame:
+            path, raw = f"{folder}/{name}", RAW_SCHEMAS[name]
+            clean = CLEAN_SCHEMAS.get(name, raw)
+            is_clean = clean != raw and csv_header(spark, path) == clean.names
+            return read_csv_typed(spark, path, clean if is_clean else raw)
+
+        return cls(open_table)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
