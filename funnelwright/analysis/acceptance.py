@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.cleaning import application_dates
@@ -43,9 +43,8 @@ def rolling_acceptance_rate(offers: DataFrame, days: int = 90) -> DataFrame:
         .agg(*named(offers=F.count("*"), accepted=F.count_if("accepted")))
     )
     trailing = Window.partitionBy("salary_band").orderBy(F.unix_date("offer_date")).rangeBetween(1 - days, 0)
-    extended, accepted = F.sum("offers").over(trailing), F.sum("accepted").over(trailing)
-    sums = daily.select("salary_band", "offer_date", extended.alias(f"offers_{days}d"), accepted.alias(f"accepted_{days}d"))
-    return sums.withColumn("acceptance_pct", percent(f"accepted_{days}d", f"offers_{days}d"))
+    sums = {f"{name}_{days}d": F.sum(name).over(trailing) for name in ("offers", "accepted")}
+    return daily.select("salary_band", "offer_date", *named(**sums)).withColumn("acceptance_pct", percent(*sums))
 
 
 def quarterly_change(applicants: DataFrame, offers: DataFrame) -> DataFrame:
@@ -60,10 +59,12 @@ def quarterly_change(applicants: DataFrame, offers: DataFrame) -> DataFrame:
         sums=["offers", "accepted"],
         median_tth_days=MEDIAN,
     )
-    series = quarters.withColumn("acceptance_pct", 100 * F.col("accepted") / F.col("offers")).unpivot(
-        by, ["acceptance_pct", "median_tth_days"], "metric", "value"
+    series = (
+        quarters.withColumn("acceptance_pct", 100 * F.col("accepted") / F.col("offers"))
+        .unpivot(by, ["acceptance_pct", "median_tth_days"], "metric", "value")
+        .select("department", "metric", "quarter", "value")
     )
-    return period_change(series.select("department", "metric", "quarter", "value"), "quarter", "value", ["department", "metric"])
+    return period_change(series, "quarter", "value", ["department", "metric"])
 
 
 def acceptance_change_breakdown(applicants: DataFrame, offers: DataFrame) -> DataFrame:
@@ -85,7 +86,8 @@ def acceptance_change_breakdown(applicants: DataFrame, offers: DataFrame) -> Dat
 
     shares = {}
     for side in ("now", "before"):
-        shares[f"weight_{side}"] = F.try_divide(f"offers_{side}", F.sum(f"offers_{side}").over(Window.partitionBy("quarter")))
+        all_offers = F.sum(f"offers_{side}").over(Window.partitionBy("quarter"))
+        shares[f"weight_{side}"] = F.try_divide(f"offers_{side}", all_offers)
         shares[f"rate_{side}"] = F.try_divide(f"accepted_{side}", f"offers_{side}")
     weight, old_weight = F.col("weight_now"), F.col("weight_before")
     rate, old_rate = F.coalesce("rate_now", "rate_before"), F.coalesce("rate_before", "rate_now")
@@ -109,27 +111,29 @@ def decline_survey_list(candidates: DataFrame, offers: DataFrame, events: DataFr
         .where(F.col("declined") == F.col("offers"))
         .select("candidate_id", "last_offer.*")
     )
-    log = events.where(F.col("candidate_id").isNotNull()).select("candidate_id", "event_date", "event_id", "recruiter_id")
-    handled = F.when(F.col("recruiter_id").isNotNull(), F.col("event_id"))
-    # One row per day keeps the window below within the calendar, however long a candidate's log is.
-    days = (
-        lookup(log, decliners, "candidate_id", "inner")
-        .where(F.col("event_date") <= F.col("offer_date"))
-        .groupBy("candidate_id", "event_date")
-        .agg(*named(recruiter_id=F.max_by("recruiter_id", handled), several=F.min("event_id") < F.max("event_id")))
-    )
-    since_previous = F.datediff("event_date", F.lag("event_date").over(Window.partitionBy("candidate_id").orderBy("event_date")))
-    experience = (
-        days.withColumn("wait", F.coalesce(since_previous, F.when(F.col("several"), 0)))
-        .groupBy("candidate_id")
-        .agg(
-            F.max_by("recruiter_id", F.when(F.col("recruiter_id").isNotNull(), F.col("event_date"))).alias("recruiter_id"),
-            F.max("wait").alias("longest_wait_days"),
-        )
-    )
+    log = events.select("candidate_id", "event_date", "event_id", "recruiter_id").dropna(subset=["candidate_id"])
+    before_offer = lookup(log, decliners, "candidate_id", "inner").where(F.col("event_date") <= F.col("offer_date"))
     return (
         decliners.join(application_dates(candidates), "candidate_id")
-        .join(experience, "candidate_id", "left")
+        .join(_experience(before_offer), "candidate_id", "left")
         .withColumn("days_to_offer", days_to_offer())
         .select("candidate_id", "offer_id", "salary_band", "days_to_offer", "recruiter_id", "longest_wait_days")
     )
+
+
+def _experience(events: DataFrame) -> DataFrame:
+    """Each candidate's last recruiter and longest wait. One row per day keeps the window within the calendar."""
+
+    def last_recruiter(order: str) -> Column:
+        return F.max_by("recruiter_id", F.when(F.col("recruiter_id").isNotNull(), F.col(order)))
+
+    days = events.groupBy("candidate_id", "event_date").agg(
+        *named(recruiter_id=last_recruiter("event_id"), several_events=F.min("event_id") < F.max("event_id"))
+    )
+    previous_day = F.lag("event_date").over(Window.partitionBy("candidate_id").orderBy("event_date"))
+    wait = F.coalesce(F.datediff("event_date", previous_day), F.when(F.col("several_events"), 0))
+    return (
+        days.withColumn("wait", wait)
+        .groupBy("candidate_id")
+        .agg(*named(recruiter_id=last_recruiter("event_date"), longest_wait_days=F.max("wait")))
+    )

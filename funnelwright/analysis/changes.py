@@ -19,7 +19,8 @@ _OFFER_COLUMNS = RAW_SCHEMAS["offers"].names
 
 def earliest_applications(rows: DataFrame) -> DataFrame:
     """Per candidate, the row with the earliest application; on a tie, the one that was there first."""
-    return first_per_key(rows, ["candidate_id"], [F.asc_nulls_last("application_date"), F.asc_nulls_first("batch_date")])
+    precedence = [F.asc_nulls_last("application_date"), F.asc_nulls_first("batch_date")]
+    return first_per_key(rows, ["candidate_id"], precedence)
 
 
 def as_initial_changes(offers: DataFrame) -> DataFrame:
@@ -39,10 +40,11 @@ def current_offers(latest: DataFrame) -> DataFrame:
 
 
 def offer_version_history(offers: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every state that an offer has had, with the period in which it held. Changes that alter nothing add no version."""
+    """Every state that an offer has had, with the period in which it held. A change to the same state adds none."""
     deleted = F.col("is_deleted")
     state = F.struct(deleted, *[F.when(~deleted, F.col(name)).alias(name) for name in _OFFER_COLUMNS[1:]])
-    states = as_initial_changes(offers).unionByName(changes).select("offer_id", "changed_at", "change_id", state.alias("state"))
+    log = as_initial_changes(offers).unionByName(changes)
+    states = log.select("offer_id", "changed_at", "change_id", state.alias("state"))
     versions = (
         Sequences.of(states, "offer_id", ["changed_at", "change_id"])
         .scan(previous=preceding("state"))
@@ -51,4 +53,4 @@ def offer_version_history(offers: DataFrame, changes: DataFrame) -> DataFrame:
         .rows()
     )
     version_no = (F.col("earlier_versions") + 1).cast("int")
-    return versions.select("offer_id", *named(version_no=version_no, valid_from=F.col("changed_at")), "valid_to", "state.*")
+    return versions.select("offer_id", *named(version_no=version_no, valid_from="changed_at"), "valid_to", "state.*")

@@ -1,18 +1,19 @@
 """The data behind the four dashboard pages.
 
 Every extract carries `recruiter_id` and `recruiter_name`, and its counts and day totals add up. A dashboard can
-therefore filter on any set of recruiters and still derive exact rates and means. Medians hold for their own row only.
+therefore filter on any set of recruiters and still derive exact rates and means. Rates and medians hold for their
+own row only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.events import engagements, recruiter_names, timelines
 from funnelwright.analysis.offers import activity
 from funnelwright.analysis.vocabulary import OUTCOME_COUNTS
-from funnelwright.functions.numbers import percent, total
+from funnelwright.functions.numbers import percent, rounded_ratio, total
 from funnelwright.functions.periods import period_start
 from funnelwright.operators.cleaning import first_per_key
 from funnelwright.operators.quantiles import MEDIAN, describe
@@ -29,8 +30,8 @@ def dashboard_pages(
     """The extracts `summary`, `channels`, `funnel` and `recruiters`. Rows of no or unknown recruiters stay in."""
     outcomes = materialize(_outcomes_by_owner(applicants, events, offers), "dashboard-outcomes")
     pages = {
-        "summary": _rolled_up(outcomes, "department", "month").withColumn("acceptance_pct", percent("hired", "offered")),
-        "channels": _rolled_up(outcomes, "source_channel").withColumn("quality_index", percent("hired", "applications", 2)),
+        "summary": _with_rates(_rolled_up(outcomes, "department", "month")),
+        "channels": _with_rates(_rolled_up(outcomes, "source_channel")),
         "funnel": _funnel_page(events),
         "recruiters": _recruiter_page(events),
     }
@@ -46,13 +47,28 @@ def _outcomes_by_owner(applicants: DataFrame, events: DataFrame, offers: DataFra
     handled = events.where(F.col("recruiter_id").isNotNull())
     owners = first_per_key(handled, ["candidate_id"], [F.desc_nulls_last("event_date"), F.desc("event_id")])
     owned = applicants.join(owners.select("candidate_id", "recruiter_id"), "candidate_id", "left")
+    days, hires = F.col("days"), F.col("hires")
     facts = activity(owned, offers).withColumns(
-        {"timed_hires": F.when(F.col("days").isNotNull(), F.col("hires")), "days_to_hire": F.col("days") * F.col("hires")}
+        {
+            "month": period_start("application_date", "month"),
+            "timed_hires": F.when(days.isNotNull(), hires),
+            "days_to_hire": days * hires,
+        }
     )
-    return _rolled_up(facts, "department", "source_channel", period_start("application_date", "month").alias("month"))
+    return _rolled_up(facts, "department", "source_channel", "month")
 
 
-def _rolled_up(outcomes: DataFrame, *by: Column | str) -> DataFrame:
+def _with_rates(outcomes: DataFrame) -> DataFrame:
+    return outcomes.withColumns(
+        {
+            "acceptance_pct": percent("hired", "offered"),
+            "hired_pct": percent("hired", "applications", 2),
+            "mean_days_to_hire": rounded_ratio("days_to_hire", "timed_hires", 1),
+        }
+    )
+
+
+def _rolled_up(outcomes: DataFrame, *by: str) -> DataFrame:
     return outcomes.groupBy("recruiter_id", *by).agg(*[total(name).alias(name) for name in _OUTCOMES])
 
 
@@ -63,12 +79,12 @@ def _funnel_page(events: DataFrame) -> DataFrame:
     counts = {"events": F.lit(1), **outcomes}
     wait = F.datediff("next_date", "event_date")
     stages = describe(steps.withColumns(counts), ["recruiter_id", "stage_name"], wait, sums=list(counts), median=MEDIAN)
-    waits = named(waits=F.col("n"), days_waited=F.col("total"), median_wait_days=F.col("median"))
+    waits = named(waits="n", days_waited="total", median_wait_days="median")
     return stages.select("recruiter_id", "stage_name", *counts, *waits)
 
 
 def _recruiter_page(events: DataFrame) -> DataFrame:
     cases = engagements(events).withColumn("candidates_handled", F.lit(1))
     held = describe(cases, ["recruiter_id"], "span", sums=["candidates_handled"], median=MEDIAN)
-    spans = named(spans=F.col("n"), days_held=F.col("total"), median_days_held=F.col("median"))
+    spans = named(spans="n", days_held="total", median_days_held="median")
     return held.select("recruiter_id", "candidates_handled", *spans)

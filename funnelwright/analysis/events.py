@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from funnelwright.analysis.vocabulary import FAIL, FINAL_STAGE, LOSSES, NO_REASON, PASS
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import COPIES, Sequences, following
+from funnelwright.operators.skew import hot_keys, lookup
 
 
 def is_final_pass() -> Column:
@@ -35,11 +36,10 @@ def stage_gaps(events: DataFrame, *columns: str, count_repeats: bool = False) ->
     A row stands for `gaps` equal gaps. With `count_repeats`, each repeated delivery adds a gap of 0 days.
     """
     steps = timelines(events, *columns).scan(next_date=following("event_date")).rows()
-    wait = named(days=F.datediff("next_date", "event_date"), gaps=F.lit(1).cast("long"))
-    if count_repeats:
-        repeats = F.struct(*named(days=F.lit(0), gaps=F.col(COPIES) - 1))
-        wait = [F.inline(F.when(F.col(COPIES) > 1, F.array(F.struct(*wait), repeats)).otherwise(F.array(F.struct(*wait))))]
-    return steps.select("event_date", *columns, *wait).where(F.col("days").isNotNull())
+    wait = F.array(F.struct(*named(days=F.datediff("next_date", "event_date"), gaps=F.lit(1).cast("long"))))
+    repeats = F.struct(*named(days=F.lit(0), gaps=F.col(COPIES) - 1))
+    gaps = F.when(F.col(COPIES) > 1, F.array_append(wait, repeats)).otherwise(wait) if count_repeats else wait
+    return steps.select("event_date", *columns, F.inline(gaps)).where(F.col("days").isNotNull())
 
 
 def engagements(events: DataFrame) -> DataFrame:
@@ -55,11 +55,18 @@ def engagements(events: DataFrame) -> DataFrame:
 def recruiter_names(recruiters: DataFrame, *columns: str) -> DataFrame:
     """`recruiter_id`, `recruiter_name` and `columns`, ready to join.
 
-    The table grows with the company, so joins to it carry no broadcast hint; Spark decides by its size.
+    The table grows with the company, so joins to it carry no broadcast hint; Spark decides by its size. Aggregate per
+    recruiter before such a join where possible, and use `join_recruiters` where not.
     """
     return recruiters.select("recruiter_id", F.col("name").alias("recruiter_name"), *columns)
 
 
+def join_recruiters(rows: DataFrame, recruiters: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows derived from `events` to their recruiters, spreading those of a busy one, such as an intake desk."""
+    hot = hot_keys(events, "recruiter_id")
+    return lookup(rows, recruiters, "recruiter_id", how, hot=[*hot, None] if how == "left" else hot)
+
+
 def explained_rejections(events: DataFrame, recruiters: DataFrame, *columns: str) -> DataFrame:
     """The number of `rejections` that came with a reason, per known recruiter, reason and `columns`."""
     explained = events.where((F.col("outcome") == FAIL) & (F.col("reject_reason") != NO_REASON))

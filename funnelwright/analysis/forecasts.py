@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.cleaning import DEFAULT_HEADCOUNT, application_dates
@@ -53,21 +53,23 @@ def _department_velocity(applicants: DataFrame, offers: DataFrame) -> DataFrame:
     return _on_spine(_segment_counts(applicants, offers, ["department"], "month").dropna(), "observed", ["department"])
 
 
-def _application_span(counts: DataFrame, grain: str) -> DataFrame:
-    """One row with the `first` and `last` period that holds applications."""
-    return counts.where(F.col("applications") > 0).agg(*named(first=F.min(grain), last=F.max(grain)))
+def _application_span(counts: DataFrame, grain: str) -> tuple[Column, Column, int]:
+    """The first and the last period that hold applications, as literals, and the number of periods that they span."""
+    first, last = F.min(grain), F.max(grain)
+    span = counts.where(F.col("applications") > 0).agg(first, last, periods_between(first, last, grain) + 1).first()
+    return F.lit(span[0]).cast("date"), F.lit(span[1]).cast("date"), span[2] or 0
 
 
 def forecast_summary(velocity: DataFrame, target: float = QUARTER_TARGET) -> DataFrame:
     """The trend of monthly hires in one row, held against the target for the next three months."""
     line = trends.target_attainment(trends.fit_trend(velocity, "month_num", "hires"), target)
     return line.select(
-        *named(months=F.col("periods"), mean_hires=F.col("mean")),
+        *named(months="periods", mean_hires="mean"),
         "slope",
         "intercept",
         "r_squared",
         "residual_sd",
-        *named(target=F.lit(float(target)), projected_hires=F.col("projected")),
+        *named(target=F.lit(float(target)), projected_hires="projected"),
         "shortfall",
         "at_risk",
         "required_pace",
@@ -79,7 +81,7 @@ def hiring_forecast(velocity: DataFrame, target: float = QUARTER_TARGET, horizon
     past = trends.trend_residuals(velocity, "month_num", "hires")
     line = trends.target_attainment(trends.fit_trend(velocity, "month_num", "hires"), target)
     future = trends.forecast_band(trends.cumulative_forecast(trends.forecast_trend(line, horizon)))
-    projection = named(predicted_hires=F.col("predicted"), cumulative_hires=F.col("cumulative"))
+    projection = named(predicted_hires="predicted", cumulative_hires="cumulative")
     return stack(
         [
             past.select("month", *_COUNTS, F.col("fitted").alias("predicted_hires")),
@@ -98,7 +100,8 @@ def monthly_trend_fit(velocity: DataFrame) -> DataFrame:
     series = velocity.unpivot(["month", "month_num"], list(_COUNTS), "series", "actual")
     fitted = trends.trend_residuals(series, "month_num", "actual", ["series"]).withColumnRenamed("mean", "mean_actual")
     estimates = ("fitted", "residual", "mean_actual", "slope", "intercept", "r_squared")
-    return fitted.select("series", "month", "month_num", "actual", *[snap_to_zero(name).alias(name) for name in estimates])
+    exact = fitted.withColumns({name: snap_to_zero(name) for name in estimates})
+    return exact.select("series", "month", "month_num", "actual", *estimates)
 
 
 def segment_forecasts(
@@ -109,13 +112,12 @@ def segment_forecasts(
 ) -> DataFrame:
     """A forecast for every segment with hires. All share one history: each month from first to last application."""
     counts = materialize(_segment_counts(applicants, offers, by, "month"), "segment-months")
-    span = _application_span(counts, "month").withColumn("months", periods_between("first", "last", "month") + 1).first()
-    first, last = F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date")
+    first, last, months = _application_span(counts, "month")
     hires = counts.where((F.col("hires") > 0) & F.col("month").between(first, last))
     numbered = hires.withColumn("month_num", periods_between(first, "month", "month"))
-    lines = trends.fit_sparse_trend(numbered, "month_num", "hires", by, span["months"] or 0)
+    lines = trends.fit_sparse_trend(numbered, "month_num", "hires", by, months)
     forecast = trends.cumulative_forecast(trends.forecast_trend(lines.withColumn("last_period", last), horizon))
-    projection = named(predicted_hires=F.col("predicted"), cumulative_hires=F.col("cumulative"))
+    projection = named(predicted_hires="predicted", cumulative_hires="cumulative")
     return forecast.select(*by, "month", *projection, snap_to_zero("residual_sd").alias("residual_sd"))
 
 
@@ -126,7 +128,7 @@ def forecast_backtest(applicants: DataFrame, offers: DataFrame, horizon: int = H
         "department",
         F.col("month").alias("origin_month"),
         "horizon",
-        *named(predicted_hires=F.col("predicted"), actual_hires=F.col("actual")),
+        *named(predicted_hires="predicted", actual_hires="actual"),
         snap_to_zero(F.col("predicted") - F.col("actual")).alias("error"),
     )
 
@@ -141,18 +143,19 @@ def open_headcount_gap(roles: DataFrame, applicants: DataFrame, offers: DataFram
     )
     lines = trends.fit_trend(_department_velocity(applicants, offers), "month_num", "hires", ["department"])
     gaps = trends.target_attainment(demand.join(lines, "department", "left"), F.col("open_headcount"))
-    return gaps.select(*demand.columns, F.col("projected").alias("projected_hires"), "shortfall", "at_risk", "required_pace")
+    return gaps.select(*demand.columns, *named(projected_hires="projected"), "shortfall", "at_risk", "required_pace")
 
 
 def application_lead_correlation(applicants: DataFrame, offers: DataFrame, max_lag_weeks: int = 12) -> DataFrame:
     """Per department, how well weekly applications correlate with the hires 0 to `max_lag_weeks` weeks later."""
     counts = materialize(_segment_counts(applicants, offers, ["department"], "week"), "department-weeks")
-    first, last = (F.lit(week).cast("date") for week in _application_span(counts, "week").first())
+    first, last, _ = _application_span(counts, "week")
     weeks = trends.fill_periods(counts.where(F.col("department").isNotNull()), "week", ["department"], (first, last))
     in_order = Window.partitionBy("department").orderBy("week")
     later = F.array(*[F.lead("hires", lag).over(in_order) for lag in range(max_lag_weeks + 1)])
-    pairs = weeks.withColumn("later", later).select("department", "applications", F.posexplode("later").alias("lag_weeks", "hires"))
-    return correlation(pairs, "applications", "hires", ["department", "lag_weeks"]).withColumnRenamed("n", "weeks")
+    pairs = weeks.withColumn("later", later).select("*", F.posexplode("later").alias("lag_weeks", "later_hires"))
+    lags = correlation(pairs, "applications", "later_hires", ["department", "lag_weeks"])
+    return lags.withColumnRenamed("n", "weeks")
 
 
 def role_applicant_pool(roles: DataFrame, applicants: DataFrame, offers: DataFrame) -> DataFrame:

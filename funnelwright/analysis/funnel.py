@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.cleaning import application_dates
-from funnelwright.analysis.events import is_final_pass, is_loss, recruiter_names, timelines
+from funnelwright.analysis.events import is_final_pass, is_loss, join_recruiters, recruiter_names, timelines
 from funnelwright.analysis.offers import offer_counts
 from funnelwright.analysis.vocabulary import AS_OF, FAIL, FINAL_STAGE, PASS, WITHDRAWN
 from funnelwright.functions.numbers import percent, total
@@ -17,6 +17,7 @@ from funnelwright.operators.durations import survival_curve
 from funnelwright.operators.markov import success_probability
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import following, joined, last, summed
+from funnelwright.operators.skew import broadcast_if_small
 from funnelwright.workspace import materialize
 
 # A channel with fewer applicants than this has rates that are too noisy to report.
@@ -67,12 +68,12 @@ def stage_losses(applicants: DataFrame, events: DataFrame, stages: DataFrame) ->
 
     A candidate's fate is their last event at the furthest stage, so a skipped stage counts as reached.
     """
-    staged = events.select("candidate_id", "stage_name", "event_date", "event_id", "outcome").join(stages, "stage_name")
+    staged = events.join(broadcast_if_small(stages), "stage_name")
     furthest = [F.desc("stage_order"), F.desc_nulls_last("event_date"), F.desc("event_id")]
     fates = (
         first_per_key(staged, ["candidate_id"], furthest)
         .join(applicants, "candidate_id")
-        .groupBy("department", "outcome", *named(last_stage=F.col("stage_name"), last_order=F.col("stage_order")))
+        .groupBy("department", "outcome", *named(last_stage="stage_name", last_order="stage_order"))
         .count()
     )
     funnel = stages.select(F.collect_list(F.struct("stage_name", "stage_order"))).scalar()
@@ -98,7 +99,7 @@ def stage_transitions(events: DataFrame) -> DataFrame:
     per_candidate = (
         steps.rows()
         .where(F.col("next").isNotNull())
-        .groupBy("candidate_id", *named(from_stage=F.col("stage_name"), to_stage=F.col("next.stage_name")))
+        .groupBy("candidate_id", *named(from_stage="stage_name", to_stage="next.stage_name"))
         .agg(
             F.count("*").alias("moves"),
             F.count_if(F.col("recruiter_id") != F.col("next.recruiter_id")).alias("handovers"),
@@ -151,26 +152,25 @@ def candidate_journeys(candidates: DataFrame, events: DataFrame, offers: DataFra
         .when(F.col("outcome") == WITHDRAWN, "withdrawn")
         .otherwise("in_progress")
     )
-    return (
+    people = (
         application_dates(candidates)
         .join(logs.select("candidate_id", "events", "path", "latest.*"), "candidate_id", "left")
         .join(offer_counts(offers), "candidate_id", "left")
-        .join(recruiter_names(recruiters), "recruiter_id", "left")
-        .select(
-            "candidate_id",
-            "application_date",
-            F.coalesce("events", F.lit(0)).alias("events"),
-            F.coalesce("path", F.lit("")).alias("path"),
-            F.col("event_date").alias("last_event_date"),
-            F.col("recruiter_name").alias("last_recruiter_name"),
-            F.coalesce("offers", F.lit(0)).alias("offers"),
-            status.alias("status"),
-        )
+    )
+    return join_recruiters(people, recruiter_names(recruiters), events, "left").select(
+        "candidate_id",
+        "application_date",
+        F.coalesce("events", F.lit(0)).alias("events"),
+        F.coalesce("path", F.lit("")).alias("path"),
+        F.col("event_date").alias("last_event_date"),
+        F.col("recruiter_name").alias("last_recruiter_name"),
+        F.coalesce("offers", F.lit(0)).alias("offers"),
+        status.alias("status"),
     )
 
 
 def expected_hires_in_flight(applicants: DataFrame, events: DataFrame, offers: DataFrame) -> DataFrame:
-    """Hires to expect from open candidates, at the rate of their department's finished cases that saw the same stage."""
+    """Hires to expect from open candidates, at the rate of their department's finished cases at the same stage."""
     visits = (
         events.where(F.col("event_date").isNotNull())
         .groupBy("candidate_id", "stage_name")

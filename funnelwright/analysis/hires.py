@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +21,13 @@ from funnelwright.operators.reshape import named
 def time_to_hire(applicants: DataFrame, offers: DataFrame, by: str = "department") -> DataFrame:
     """Hires per group, with their median and mean duration in whole days."""
     groups = describe(applicant_hires(applicants, offers), [by], "days", "hires", sums=["hires"], median=MEDIAN)
-    return groups.select(by, "hires", *named(median_tth_days=F.round("median"), mean_tth_days=rounded_ratio("total", "n", 0)))
+    averages = named(median_tth_days=F.round("median"), mean_tth_days=rounded_ratio("total", "n", 0))
+    return groups.select(by, "hires", *averages)
 
 
-def time_to_hire_interval(applicants: DataFrame, offers: DataFrame, by: str = "department", seed: int = SEED) -> DataFrame:
+def time_to_hire_interval(
+    applicants: DataFrame, offers: DataFrame, by: str = "department", seed: int = SEED
+) -> DataFrame:
     """The mean duration per group, with a 95% bootstrap interval."""
     intervals = bootstrap_mean(applicant_hires(applicants, offers), "days", [by], "hires", seed)
     return intervals.withColumnsRenamed({"n": "hires", "mean": "mean_days"})
@@ -49,7 +53,8 @@ def cohort_hire_curve(
         .groupBy(period_start("application_date", "month").alias("cohort_month"))
         .agg(*named(applicants=F.count("*"), curve=F.array(*curve)))
         .select("cohort_month", "applicants", F.inline("curve"))
-        .select("cohort_month", "within_days", "applicants", "hired", percent("hired", "applicants", 2).alias("hired_pct"))
+        .select("cohort_month", "within_days", "applicants", "hired")
+        .withColumn("hired_pct", percent("hired", "applicants", 2))
     )
 
 
@@ -63,7 +68,7 @@ def kpi_cube(applicants: DataFrame, offers: DataFrame) -> DataFrame:
     facts = activity(applicants, offers).withColumn("quarter", period_start("application_date", "quarter"))
     finest = facts.groupBy(*dimensions, "days").agg(*sums)
 
-    subsets = [[name for place, name in enumerate(dimensions) if bits >> place & 1] for bits in range(2 ** len(dimensions))]
+    subsets = [subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size)]
     grouped_by = F.concat_ws(",", *[F.when(F.grouping(name) == 0, name) for name in dimensions])
     rolled_up = finest.groupingSets([[*subset, "days"] for subset in subsets], *dimensions, "days").agg(
         F.when(grouped_by == "", "all").otherwise(grouped_by).alias("grouped_by"), *sums

@@ -46,17 +46,18 @@ def activity(applicants: DataFrame, offers: DataFrame) -> DataFrame:
     Each applicant has a row dated `day` of the application, on which `applications`, `offered` and `hired` count the
     person. Each day with accepted offers adds a row on which `hires` counts those, with the `days` to hire.
     """
-
-    def entry(day: str, **counts: Column) -> Column:
-        measures = {name: counts.get(name, F.lit(0)).cast("long") for name in ("applications", "offered", "hired", "hires")}
-        return F.struct(*named(day=F.col(day), **measures))
-
-    hire_day = F.when(F.col("accepted") > 0, entry("offer_date", hires=F.col("accepted")))
-    per_candidate = offer_counts(offers, "offer_date").groupBy("candidate_id").agg(F.collect_list(hire_day).alias("won"))
-    won = F.col("won")
-    application = entry(
-        "application_date", applications=F.lit(1), offered=won.isNotNull(), hired=won.isNotNull() & (F.size(won) > 0)
+    zero, hire_days = F.lit(0).cast("long"), F.col("hire_days")
+    hire = F.struct(*named(day="offer_date", applications=zero, offered=zero, hired=zero, hires="accepted"))
+    per_candidate = (
+        offer_counts(offers, "offer_date")
+        .groupBy("candidate_id")
+        .agg(F.collect_list(F.when(F.col("accepted") > 0, hire)).alias("hire_days"))
+    )
+    flags = {"applications": F.lit(True), "offered": hire_days.isNotNull(), "hired": F.get(hire_days, 0).isNotNull()}
+    counts = {name: flag.cast("long") for name, flag in flags.items()}
+    application = F.array(F.struct(*named(day="application_date", **counts, hires=zero)))
+    return (
+        applicants.join(per_candidate, "candidate_id", "left")
+        .select(*applicants.columns, F.inline(F.coalesce(F.concat(application, hire_days), application)))
+        .withColumn("days", F.when(F.col("hires") > 0, F.datediff("day", "application_date")))
     )
-    entries = F.coalesce(F.concat(F.array(application), won), F.array(application))
-    long = applicants.join(per_candidate, "candidate_id", "left").select(*applicants.columns, F.inline(entries))
-    return long.withColumn("days", F.when(F.col("hires") > 0, F.datediff("day", "application_date")))

@@ -23,6 +23,7 @@ from funnelwright.operators.constraints import Constraints
 from funnelwright.operators.graphs import connected_components, one_edit_links
 from funnelwright.operators.reshape import metrics, named, stack
 from funnelwright.operators.sequences import largest_before
+from funnelwright.operators.skew import broadcast_if_small, lookup
 from funnelwright.sources.tables import Tables
 from funnelwright.workspace import materialize
 
@@ -71,10 +72,14 @@ _ISSUE_OF = {
 }
 
 
+def _people_per_channel(flagged: DataFrame) -> DataFrame:
+    return flagged.groupBy("source_channel").agg(*named(people=F.count("*"), orphans=F.count_if(~F.col("has_events"))))
+
+
 def validation_summary(clean: Tables) -> DataFrame:
     """Row counts and remaining flags of the clean tables, as `(metric, value)`."""
     rows = F.count("*")
-    channels = clean.candidates.groupBy("source_channel").agg(*named(people=rows, orphans=F.count_if(~F.col("has_events"))))
+    channels = _people_per_channel(clean.candidates)
     return stack(
         [
             metrics(
@@ -94,7 +99,7 @@ def validation_summary(clean: Tables) -> DataFrame:
 def cleaning_audit(raw: Tables) -> DataFrame:
     """How much each of the five cleaning rules changes, as `(issue, metric, value)`."""
     kept = flag_has_children(first_applications(raw.candidates), raw.stage_events, "candidate_id")
-    spellings = kept.groupBy("source_channel").agg(*named(people=F.count("*"), orphans=F.count_if(~F.col("has_events"))))
+    spellings = _people_per_channel(kept)
     figures = [
         metrics(
             with_standard_channel(spellings.withColumn("spelling", F.col("source_channel"))),
@@ -119,7 +124,7 @@ def channel_spelling_map(candidates: DataFrame) -> DataFrame:
     mapped = materialize(mapped.withColumnRenamed("source_channel", "channel"), "channel-spellings")
     channels = mapped.groupBy("channel").agg(F.sum("candidates").alias("channel_candidates"))
     changed = ~F.col("channel").eqNullSafe(F.col("raw_channel"))
-    return mapped.join(channels, "channel").select(
+    return lookup(mapped, channels, "channel").select(
         "raw_channel", "channel", "candidates", "channel_candidates", changed.alias("changed")
     )
 
@@ -137,8 +142,9 @@ def channel_spelling_clusters(candidates: DataFrame, min_length: int = 5) -> Dat
     links = one_edit_links(spellings.where(F.length("spelling") >= min_length), "spelling", node)
     components = connected_components(links).select("node.spelling", F.col("component.spelling").alias("cluster"))
     members = spellings.join(components, "spelling", "left").withColumn("cluster", F.coalesce("cluster", "spelling"))
+    members = materialize(members, "spelling-clusters")
     clusters = members.groupBy("cluster").agg(*named(suggested=F.min(node)["spelling"], cluster_size=F.count("*")))
-    return members.join(clusters, "cluster").drop("cluster")
+    return lookup(members, clusters, "cluster").drop("cluster")
 
 
 def duplicate_candidate_log(candidates: DataFrame) -> DataFrame:
@@ -169,10 +175,12 @@ def repeat_applicants(applicants: DataFrame, max_days_apart: int = 3) -> DataFra
     days = people.groupBy(*person, "application_date").agg(*named(first_id=F.min("candidate_id"), people=F.count("*")))
 
     in_order = Window.partitionBy(*person).orderBy("application_date")
-    links = {
-        name: F.coalesce(F.abs(F.datediff(neighbour.over(in_order), "application_date")) <= max_days_apart, F.lit(False))
-        for name, neighbour in {"follows": F.lag("application_date"), "precedes": F.lead("application_date")}.items()
+    day = F.col("application_date")
+    pauses = {
+        "follows": F.datediff(day, F.lag(day).over(in_order)),
+        "precedes": F.datediff(F.lead(day).over(in_order), day),
     }
+    links = {name: F.coalesce(pause <= max_days_apart, F.lit(False)) for name, pause in pauses.items()}
     chain = Window.partitionBy(*person, "chain")
     groups = (
         days.withColumns(links)
@@ -201,7 +209,7 @@ def missing_reason_rate(events: DataFrame) -> DataFrame:
         F.col("breakdown").alias("scope"),
         "month",
         "recruiter_id",
-        *named(null_reasons=F.col("nulls"), failures=F.col("in_scope"), failures_without_reason=F.col("missing")),
+        *named(null_reasons="nulls", failures="in_scope", failures_without_reason="missing"),
         "missing_pct",
     )
 
@@ -209,7 +217,7 @@ def missing_reason_rate(events: DataFrame) -> DataFrame:
 def event_log_anomalies(events: DataFrame, candidates: DataFrame, stages: DataFrame) -> DataFrame:
     """The events that contradict the hiring process, with one flag per kind of contradiction."""
     earlier_stages = Window.orderBy("stage_order").rangeBetween(Window.unboundedPreceding, -1)
-    funnel = stages.withColumn("prerequisite", F.max("stage_order").over(earlier_stages))
+    funnel = broadcast_if_small(stages.withColumn("prerequisite", F.max("stage_order").over(earlier_stages)))
     steps = (
         timelines(events.join(funnel, "stage_name", "left"), "stage_order", "prerequisite", is_loss().alias("lost"))
         .scan(furthest=largest_before("stage_order"), lost_before=largest_before("lost"))

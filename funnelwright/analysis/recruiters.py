@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelwright.analysis.events import engagements, explained_rejections, recruiter_names
+from funnelwright.analysis.events import engagements, explained_rejections, join_recruiters, recruiter_names
 from funnelwright.analysis.offers import offer_counts
 from funnelwright.functions.numbers import percent, rounded_ratio
 from funnelwright.operators.intervals import occupancy
@@ -19,11 +19,8 @@ from funnelwright.workspace import materialize
 def recruiter_cycle_time(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """Median and mean days from a recruiter's first to their last event with a candidate, hired or not."""
     namesakes = Window.partitionBy("candidate_id", "recruiter_name").orderBy("recruiter_id")
-    spans = (
-        engagements(events)
-        .join(recruiter_names(recruiters), "recruiter_id")
-        .withColumn("candidates_handled", (F.row_number().over(namesakes) == 1).cast("int"))
-    )
+    cases = join_recruiters(engagements(events), recruiter_names(recruiters), events)
+    spans = cases.withColumn("candidates_handled", (F.row_number().over(namesakes) == 1).cast("int"))
     names = describe(spans, ["recruiter_name"], "span", sums=["candidates_handled"], median_tth_days=MEDIAN)
     average = rounded_ratio("total", "n", 1).alias("avg_tth_days")
     return names.select("recruiter_name", "candidates_handled", "median_tth_days", average)
@@ -63,7 +60,7 @@ def recruiter_scorecard(events: DataFrame, recruiters: DataFrame, offers: DataFr
 
 def _named_engagements(events: DataFrame, recruiters: DataFrame, by: Sequence[str]) -> DataFrame:
     names = recruiter_names(recruiters, *by).where(F.col("recruiter_name").isNotNull())
-    return engagements(events).join(names, "recruiter_id")
+    return join_recruiters(engagements(events), names, events)
 
 
 def _pooled(cases: DataFrame, keys: Sequence[str]) -> DataFrame:

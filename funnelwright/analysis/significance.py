@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.acceptance import acceptance_by_segment
-from funnelwright.analysis.events import engagements, explained_rejections
+from funnelwright.analysis.events import engagements
 from funnelwright.analysis.funnel import MIN_APPLICATIONS, source_quality
 from funnelwright.analysis.offers import applicant_hires
 from funnelwright.analysis.vocabulary import LINKEDIN
@@ -14,6 +14,7 @@ from funnelwright.functions.distributions import chi_square_p_value
 from funnelwright.operators import statistics
 from funnelwright.operators.reshape import named, stack
 from funnelwright.operators.trends import in_previous_period
+from funnelwright.workspace import materialize
 
 
 def channel_ttest(applicants: DataFrame, offers: DataFrame, *by: str, channel: str = LINKEDIN) -> DataFrame:
@@ -25,7 +26,7 @@ def channel_ttest(applicants: DataFrame, offers: DataFrame, *by: str, channel: s
 
 def channel_hire_lift(applicants: DataFrame, offers: DataFrame, min_applications: int = MIN_APPLICATIONS) -> DataFrame:
     """Each channel's hires per applicant as a multiple of all other channels', and whether that is more than chance."""
-    counts = named(applications=F.col("applications"), hired=F.col("offers_accepted"))
+    counts = named(applications="applications", hired="offers_accepted")
     channels = materialize(source_quality(applicants, offers, 1).select("source_channel", *counts), "channel-hires")
     overall = channels.select(F.struct(*named(applications=F.sum("applications"), hired=F.sum("hired")))).scalar()
     applications, hired = F.col("applications"), F.col("hired")
@@ -46,15 +47,13 @@ def department_vs_rest_ttest(applicants: DataFrame, offers: DataFrame) -> DataFr
     return statistics.classify_results(tested).withColumnsRenamed(names).drop("dof")
 
 
-def rejection_contingency(events: DataFrame, recruiters: DataFrame) -> DataFrame:
-    """Observed and expected rejections for every recruiter name and reason."""
-    rejections = explained_rejections(events, recruiters)
+def rejection_contingency(rejections: DataFrame) -> DataFrame:
+    """Observed and expected `events.explained_rejections` for every recruiter name and reason."""
     return statistics.expected_frequencies(rejections, "recruiter_name", "reject_reason", "rejections")
 
 
-def rejection_chi_square(events: DataFrame, recruiters: DataFrame, *by: str) -> DataFrame:
-    """Do rejection reasons depend on the recruiter?"""
-    rejections = explained_rejections(events, recruiters, *by)
+def rejection_chi_square(rejections: DataFrame, *by: str) -> DataFrame:
+    """Do the reasons in `events.explained_rejections` depend on the recruiter?"""
     tested = statistics.chi_square_test(rejections, "recruiter_name", "reject_reason", by, "rejections")
     return statistics.classify_results(tested).withColumnRenamed("n", "rejections")
 
@@ -69,7 +68,7 @@ def summarise_tests(ttest: DataFrame, chi_square: DataFrame, pearson: DataFrame)
     """The three company-wide tests as one row each. A test that is undefined has no numbers."""
     tests = {"ttest": (ttest, "t_statistic"), "chi_square": (chi_square, "chi_square"), "pearson": (pearson, "r")}
     rows = stack(
-        result.select(*named(test=F.lit(name), statistic=F.col(statistic)), "dof", "p_value", "significant")
+        result.select(*named(test=F.lit(name), statistic=statistic), "dof", "p_value", "significant")
         for name, (result, statistic) in tests.items()
     )
     return rows.withColumn("dof", F.when(F.col("statistic").isNotNull(), F.col("dof")))
@@ -82,7 +81,7 @@ def slow_recruiter_tests(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     tested = statistics.segment_vs_rest_ttest(known, "span", "recruiter_id", "count").where(F.col("n") >= 2)
     return statistics.with_q_values(tested).select(
         "recruiter_id",
-        *named(spans=F.col("n"), mean_days=F.col("mean")),
+        *named(spans="n", mean_days="mean"),
         "t_statistic",
         *named(p_value=F.round("p_value", 6), q_value=F.round("q_value", 6)),
         (statistics.is_significant("q_value") & (F.col("t_statistic") > 0)).alias("is_slow"),
@@ -92,15 +91,16 @@ def slow_recruiter_tests(events: DataFrame, recruiters: DataFrame) -> DataFrame:
 def acceptance_drop_test(applicants: DataFrame, offers: DataFrame) -> DataFrame:
     """Test each level's acceptance against that of the quarter before."""
     quarters = acceptance_by_segment(applicants, offers.where(F.col("offer_date").isNotNull())).drop("acceptance_pct")
-    previous = {f"previous_{name}": in_previous_period(name, "quarter", ["role_level"]) for name in ("offers", "accepted")}
-    accepted, extended, accepted_before, extended_before = map(
-        F.col, ("accepted", "offers", "previous_accepted", "previous_offers")
-    )
-    fell = accepted / extended < accepted_before / extended_before
+    previous = {
+        "previous_offers": in_previous_period("offers", "quarter", ["role_level"]),
+        "previous_accepted": in_previous_period("accepted", "quarter", ["role_level"]),
+    }
+    counts = map(F.col, ("accepted", "offers", "previous_accepted", "previous_offers"))
+    fell = F.col("accepted") / F.col("offers") < F.col("previous_accepted") / F.col("previous_offers")
     return (
         quarters.withColumns(previous)
-        .where(extended_before.isNotNull())
-        .withColumn("chi_square", statistics.two_proportion_chi_square(accepted, extended, accepted_before, extended_before))
+        .where(F.col("previous_offers").isNotNull())
+        .withColumn("chi_square", statistics.two_proportion_chi_square(*counts))
         .withColumn("p_value", chi_square_p_value(F.col("chi_square"), F.lit(1)))
         .withColumns({"dropped": fell & statistics.is_significant("p_value"), "p_value": F.round("p_value", 6)})
     )

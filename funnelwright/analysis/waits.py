@@ -22,7 +22,7 @@ def time_in_stage(events: DataFrame) -> DataFrame:
     gaps = stage_gaps(events, "stage_name", count_repeats=True)
     stages = describe(gaps, ["stage_name"], "days", "gaps", median=MEDIAN, p90=interpolated(0.9))
     return stages.select(
-        "stage_name", *named(median_days=F.round("median", 1), p90_days=F.round("p90", 1), n_candidates=F.col("n"))
+        "stage_name", *named(median_days=F.round("median", 1), p90_days=F.round("p90", 1), n_candidates="n")
     )
 
 
@@ -68,7 +68,9 @@ def stage_sla_flags(
     )
 
 
-def stage_bottleneck_recruiters(events: DataFrame, recruiters: DataFrame, top: int = 10, min_gaps: int = 10) -> DataFrame:
+def stage_bottleneck_recruiters(
+    events: DataFrame, recruiters: DataFrame, top: int = 10, min_gaps: int = 10
+) -> DataFrame:
     """The `top` slowest recruiters at each stage by median wait, beside the stage's own median."""
     gaps = stage_gaps(events, "stage_name", "recruiter_id").where(F.col("stage_name").isNotNull())
     counts = materialize(gaps.groupBy("stage_name", "recruiter_id", "days").count(), "wait-histograms")
@@ -95,5 +97,5 @@ def recruiter_stage_effects(events: DataFrame, penalty: float = 10.0) -> DataFra
     cell = F.struct("stage_name", period_start("event_date", "quarter").alias("quarter"))
     return unit_effects(gaps, "recruiter_id", cell, "days", penalty).select(
         "recruiter_id",
-        *named(gaps=F.col("n"), mean_days=F.col("mean"), adjusted_days=F.col("overall_mean") + F.col("effect")),
+        *named(gaps="n", mean_days="mean", adjusted_days=F.col("overall_mean") + F.col("effect")),
     )

@@ -26,13 +26,13 @@ _STARTS = 3
 def recruiter_profiles(events: DataFrame, recruiters: DataFrame, min_cases: int = 10) -> DataFrame:
     """Speed, strictness and record keeping of the recruiters with enough waits and failures. Needs the raw events."""
     failed = F.col("outcome") == FAIL
-    flags = {"passes": F.col("outcome") == PASS, "failures": failed, "unexplained": failed & F.col("reject_reason").isNull()}
+    unexplained = failed & F.col("reject_reason").isNull()
+    flags = {"events": F.lit(True), "passes": F.col("outcome") == PASS, "failures": failed, "unexplained": unexplained}
     counts = [flag.cast("int").alias(name) for name, flag in flags.items()]
     steps = timelines(events, "recruiter_id", *counts).scan(next_date=following("event_date")).rows()
-    wait = F.datediff("next_date", "event_date")
-    totals = describe(steps.withColumn("events", F.lit(1)), ["recruiter_id"], wait, sums=["events", *flags], median=MEDIAN)
+    totals = describe(steps, ["recruiter_id"], F.datediff("next_date", "event_date"), sums=list(flags), median=MEDIAN)
     measures = named(
-        median_gap_days=F.col("median"),
+        median_gap_days="median",
         pass_rate=F.try_divide("passes", "events"),
         missing_reason_rate=F.try_divide("unexplained", "failures"),
     )
@@ -48,9 +48,9 @@ def segment_recruiters(profiles: DataFrame, segments: int = 4, seed: int = SEED)
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=_MEASURES, outputCol="measures").transform(profiles)
     scaled = StandardScaler(inputCol="measures", outputCol="features", withMean=True).fit(points).transform(points)
+    starts = [KMeans(k=segments, seed=seed + start, maxIter=100, tol=5e-3) for start in range(_STARTS)]
     with cached(scaled):
-        starts = {start: KMeans(k=segments, seed=seed + start, maxIter=100, tol=5e-3) for start in range(_STARTS)}
-        fitted = run_together(profiles.sparkSession, {start: partial(kmeans.fit, scaled) for start, kmeans in starts.items()})
+        fitted = run_together(profiles.sparkSession, {start.uid: partial(start.fit, scaled) for start in starts})
     model = min(fitted.values(), key=lambda candidate: candidate.summary.trainingCost)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     by_speed = F.lit([sorted(centres).index(centre) for centre in centres])

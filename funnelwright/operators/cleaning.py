@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.text import LabelRule, standard_label
+from funnelwright.operators.reshape import named
 from funnelwright.operators.skew import hot_keys, is_among, spread_width
 
 _COPIES_PER_RUN = 10_000
@@ -97,16 +98,20 @@ def missing_rate(
 
     def is_grouped_by(group: Sequence[str]) -> Column:
         rolled_up = sum(1 << place for place, key in enumerate(reversed(keys)) if key not in group)
-        return F.grouping_id() == rolled_up if keys else F.lit(True)
+        return F.grouping_id() == rolled_up
 
     is_null = F.col(column).isNull()
-    groups = rows.groupingSets([list(group) for group in breakdowns.values()], *keys) if keys else rows.groupBy()
-    return groups.agg(
-        F.coalesce(*[F.when(is_grouped_by(group), name) for name, group in breakdowns.items()]).alias("breakdown"),
-        F.count_if(is_null).alias("nulls"),
-        F.count_if(scope).alias("in_scope"),
-        F.count_if(scope & is_null).alias("missing"),
-    ).withColumn("missing_pct", percent("missing", "in_scope"))
+    counts = named(nulls=F.count_if(is_null), in_scope=F.count_if(scope), missing=F.count_if(scope & is_null))
+    if keys and not rows.isEmpty():
+        label = F.coalesce(*[F.when(is_grouped_by(group), name) for name, group in breakdowns.items()])
+        groups = rows.groupingSets(list(map(list, breakdowns.values())), *keys).agg(label.alias("breakdown"), *counts)
+    else:
+        # Unlike a grouping set, a plain aggregate gives its row of zeros even without input.
+        overall = F.lit([name for name, group in breakdowns.items() if not group]).cast("array<string>")
+        whole = rows.agg(*[F.first(key).alias(key) for key in keys], *counts)
+        groups = whole.withColumn("breakdown", F.explode(overall))
+    rate = percent("missing", "in_scope").alias("missing_pct")
+    return groups.select("breakdown", *keys, "nulls", "in_scope", "missing", rate)
 
 
 def conform_to_schema(

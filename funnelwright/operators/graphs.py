@@ -52,7 +52,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _leaders(links: DataFrame, passes_done: int) -> DataFrame:
     def ranked(end: str) -> Column:
         rank = F.lit(0) if passes_done < _ORDERED_PASSES else F.xxhash64(end, F.lit(passes_done))
-        return F.struct(*named(rank=rank, node=F.col(end)))
+        return F.struct(*named(rank=rank, node=end))
 
     first = F.least(ranked("node"), ranked("other")).alias("first")
     ends = links.select(F.explode(F.array("node", "other")).alias("node"), first)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ def totals_in_range(
     A null end is open. A null start, day or key matches nothing. No point is ever paired with a range: the sum is the
     running total at the range's end less that on the eve of its start.
     """
-    ranges = ranges.withColumns({"_eve": F.date_sub(start, 1), "_end": F.coalesce(end, F.lit("9999-12-31").cast("date"))})
+    ranges = ranges.withColumns({"_eve": F.date_sub(start, 1), "_end": F.coalesce(end, F.lit(date.max))})
     stops = ranges.select(*on, F.explode(F.array("_eve", "_end")).alias(day))
     daily = (
         stack([points.select(*on, day, *measures), stops])
@@ -57,5 +58,6 @@ def occupancy(intervals: DataFrame, start: str, end: str, by: Sequence[str], gra
     periods = changes.withColumns({"open": still_open, "until": F.coalesce(quiet_until, "changed")}).withColumn(
         grain, F.explode(period_range("changed", "until", grain))
     )
-    started, ended = (F.when(F.col(grain) == F.col("changed"), F.col(name)).otherwise(0) for name in ("started", "ended"))
+    is_quiet = F.col(grain) != F.col("changed")
+    started, ended = (F.when(is_quiet, 0).otherwise(F.col(name)) for name in ("started", "ended"))
     return periods.select(*by, grain, *named(held=F.col("open") + ended, started=started, ended=ended))

@@ -76,7 +76,8 @@ def _bypass(edges: DataFrame, pivots: DataFrame, exits: DataFrame) -> DataFrame:
     kept = edges.join(pivots, ["chain", "state"], "left_anti")
     pivot_targets = pivots.toDF("chain", "target")
     entering = kept.join(pivot_targets, ["chain", "target"], "left_semi")
-    through = entering.join(exits.toDF("chain", "target", "onward", "share", "share_gained"), ["chain", "target"], "left")
+    onward = exits.toDF("chain", "target", "onward", "share", "share_gained")
+    through = entering.join(onward, ["chain", "target"], "left")
     spread = through.select(
         "chain",
         "state",
@@ -111,7 +112,8 @@ def _eliminate(matrix: Column, pivot: Column) -> Column:
     def spread(row: Column, all_exits: Column) -> Column:
         def new_weight(weight: Column, target: Column) -> Column:
             # A pivot without exits is a trap, so whatever enters it goes to the last column, loss.
-            share = F.coalesce(F.try_divide(matrix[pivot][target], all_exits), (target == F.size(row) - 1).cast("double"))
+            trapped = (target == F.size(row) - 1).cast("double")
+            share = F.coalesce(F.try_divide(matrix[pivot][target], all_exits), trapped)
             return F.when(target == pivot, 0.0).otherwise(weight + row[pivot] * share)
 
         return F.when(row[pivot] == 0, row).otherwise(F.transform(row, new_weight))

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelwright.functions.numbers import as_column
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that it can drop the joins to it."""
@@ -56,6 +58,6 @@ def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in frames.items())
 
 
-def named(**columns: Column) -> list[Column]:
+def named(**columns: Column | str) -> list[Column]:
     """The columns under the names of their keywords, for `select`, `agg` and `struct`."""
-    return [column.alias(name) for name, column in columns.items()]
+    return [as_column(column).alias(name) for name, column in columns.items()]

@@ -14,6 +14,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # Any key outside the heaviest 10,000 holds at most a ten-thousandth of the table, and takes the ordinary path.
 MAX_HOT_KEYS = 10_000
 
+MAX_BROADCAST_ROWS = 10_000
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -41,6 +43,15 @@ def spread_width(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark `rows` for broadcast if there are at most `MAX_BROADCAST_ROWS`; otherwise leave the join to Spark.
+
+    Meant for joins on a key with few values, which a shuffle would squeeze into as few tasks.
+    """
+    is_small = len(rows.select(F.lit(1)).take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS
+    return F.broadcast(rows) if is_small else rows
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: Sequence[Any] | None = None
 ) -> DataFrame:

@@ -16,12 +16,13 @@ from funnelwright.functions.distributions import chi_square_p_value, student_t_p
 from funnelwright.functions.numbers import as_column, at_least, snap_to_zero, total
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import COPIES, Sequences, largest_before, sum_before
+from funnelwright.operators.skew import MAX_BROADCAST_ROWS
 from funnelwright.workspace import materialize
 
 ALPHA = 0.05
 WEAK_CORRELATION = 0.3
 
-_LABELS_PER_BLOCK = 1_000
+_LABELS_PER_BLOCK = 100
 
 
 class _Moments(NamedTuple):
@@ -127,7 +128,7 @@ def expected_frequencies(rows: DataFrame, row: str, column: str, weight: str | N
     row_totals = cells.groupBy(row).agg(F.sum("observed").cast("double").alias("row_total"))
     grid = (
         row_totals.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-        .join(blocks, "block")
+        .join(F.broadcast(blocks) if labels <= MAX_BROADCAST_ROWS else blocks, "block")
         .select(row, "row_total", F.inline("labels"))
     )
     return grid.join(cells, [row, column], "left").select(

@@ -173,9 +173,8 @@ def backtest_trend(
     """
     in_order = Window.partitionBy(*by).orderBy(x)
     known = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ahead = F.array(
-        *[F.struct(*named(horizon=F.lit(step), actual=F.lead(y, step).over(in_order))) for step in range(1, horizon + 1)]
-    )
+    later = {step: F.lead(y, step).over(in_order) for step in range(1, horizon + 1)}
+    ahead = F.array(*[F.struct(*named(horizon=F.lit(step), actual=actual)) for step, actual in later.items()])
     sums = _Sums.of(x, y, lambda term: F.sum(term).over(known))
     origins = _with_line(series.select("*", sums.packed(), ahead.alias("ahead")))
     return (
@@ -195,7 +194,9 @@ def in_previous_period(value: Column | str, grain: str, by: Sequence[str] = ())
 
 def period_change(series: DataFrame, grain: str, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the `change` of `value` since the previous calendar period, and `change_pct` relative to that period."""
-    previous = F.col("_previous")
-    change = F.col(value) - previous
-    compared = series.withColumn("_previous", in_previous_period(value, grain, by))
-    return compared.withColumns({"change": change, "change_pct": F.try_divide(100 * change, previous)}).drop("_previous")
+    return (
+        series.withColumn("_previous", in_previous_period(value, grain, by))
+        .withColumn("change", F.col(value) - F.col("_previous"))
+        .withColumn("change_pct", F.try_divide(100 * F.col("change"), "_previous"))
+        .drop("_previous")
+    )

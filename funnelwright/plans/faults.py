@@ -96,7 +96,8 @@ def inject_date_swaps(
     offers = Tables.from_parquet(spark, data_dir).offers
     originals = {"original_offer_date": F.col("offer_date"), "original_join_date": F.col("join_date")}
     eligible = F.col("accepted") & (F.col("join_date") > F.col("offer_date"))
-    changed = perturb.inject_swaps(offers.withColumns(originals), "offer_id", "offer_date", "join_date", rate, eligible, seed)
+    traced = offers.withColumns(originals)
+    changed = perturb.inject_swaps(traced, "offer_id", "offer_date", "join_date", rate, eligible, seed)
     _write_copy(changed.select(offers.columns), "offers", output)
     swapped = ~F.col("offer_date").eqNullSafe(F.col("original_offer_date"))
     return changed.select("offer_id", *originals, "offer_date", "join_date", swapped.alias("swapped"))

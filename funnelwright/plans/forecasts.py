@@ -33,7 +33,7 @@ def hiring_forecast(
 
 
 def hiring_target_check(spark: SparkSession, data_dir: str, target: float = QUARTER_TARGET) -> DataFrame:
-    """The forecast in one row: mean and trend of monthly hires, and the next quarter's projection against its target."""
+    """The forecast in one row: mean and trend of monthly hires, and the next quarter against its target."""
     raw = Tables.from_parquet(spark, data_dir)
     return forecasts.forecast_summary(forecasts.monthly_velocity(raw.candidates, raw.offers), target)
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.operators.reshape import named
 from funnelwright.plans.cleaning import clean_csv_folders, export_csv_folders
 from funnelwright.plans.forecasts import write_forecast
 from funnelwright.plans.loading import database_for, load_catalog
@@ -75,15 +74,19 @@ def full_refresh(
             logger.info("Run %d: starting step %s", run, name)
             finished.record(name, finished_in_run=run, row_count=getattr(steps, name)())
 
-    entries = []
-    for number, name in enumerate(STEPS, start=1):
-        if finished.has(name):
-            facts = finished.read(name)
-            outcome = named(finished_in_run=F.lit(facts["finished_in_run"]), row_count=F.lit(facts["row_count"]).cast("long"))
-            entries.append(F.struct(*named(step_name=F.lit(name), step_no=F.lit(number)), *outcome))
+    entries = [_entry(name, **finished.read(name)) for name in STEPS if finished.has(name)]
     return spark.tvf.inline(F.array(*entries))
 
 
+def _entry(step: str, finished_in_run: int, row_count: int) -> Column:
+    return F.struct(
+        F.lit(step).alias("step_name"),
+        F.lit(STEPS.index(step) + 1).alias("step_no"),
+        F.lit(finished_in_run).alias("finished_in_run"),
+        F.lit(row_count).cast("long").alias("row_count"),
+    )
+
+
 def full_refresh_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The full refresh in two runs: the first stops once the tables are loaded, and the second does the rest."""
     output = output or new_folder(spark, "refresh")

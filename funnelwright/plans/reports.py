@@ -47,7 +47,8 @@ def recruiter_cycle_time(spark: SparkSession, data_dir: str, output: str | None
     """Median and mean days for which each recruiter holds a candidate. Written as CSV, slowest first."""
     raw = Tables.from_parquet(spark, data_dir)
     report = recruiters.recruiter_cycle_time(raw.stage_events, raw.recruiters)
-    return _write_in_order({"recruiter_cycle_time": report}, output or new_folder(spark, "reports"))["recruiter_cycle_time"]
+    (written,) = _write_in_order({"recruiter_cycle_time": report}, output or new_folder(spark, "reports")).values()
+    return written
 
 
 def acceptance_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +99,8 @@ def funnel_report_pack(spark: SparkSession, data_dir: str, output: str | None =
     raw = Tables.from_parquet(spark, data_dir)
     # Three reports need the clean candidates, so they are worked out once.
     candidates = materialize(applicants(raw.candidates).drop("name"), "clean-candidates")
-    return write_reports(clean_funnel_tables(raw).replacing(candidates=candidates), output or new_folder(spark, "reports"))
+    clean = clean_funnel_tables(raw).replacing(candidates=candidates)
+    return write_reports(clean, output or new_folder(spark, "reports"))
 
 
 def dashboard_page_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.analysis import hires, significance
 from funnelwright.analysis.cleaning import applicants, clean_funnel_tables
+from funnelwright.analysis.events import explained_rejections
 from funnelwright.analysis.recruiters import recruiter_scorecard
 from funnelwright.analysis.vocabulary import SEED
 from funnelwright.operators.reshape import row_counts
@@ -27,6 +28,11 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
     def report(name: str, rows: DataFrame) -> DataFrame:
         return write_csv(rows, f"{output}/{name}")
 
+    def cross_tabulate() -> DataFrame:
+        table = report("rejection_table", significance.rejection_contingency(explained_rejections(events, recruiters)))
+        rejections = table.withColumnRenamed("observed", "rejections").where("rejections > 0")
+        return report("rejection_test", significance.rejection_chi_square(rejections))
+
     def correlate() -> DataFrame:
         scorecard = report("recruiter_summary", recruiter_scorecard(events, recruiters, offers))
         return report("speed_correlation", significance.speed_acceptance_test(scorecard))
@@ -35,9 +41,8 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
         spark,
         {
             "rows": lambda: report("row_counts", row_counts(inputs, "table_name")),
-            "table": lambda: report("rejection_table", significance.rejection_contingency(events, recruiters)),
             "ttest": lambda: report("channel_groups", significance.channel_ttest(clean.candidates, offers)),
-            "chi_square": lambda: report("rejection_test", significance.rejection_chi_square(events, recruiters)),
+            "chi_square": cross_tabulate,
             "pearson": correlate,
         },
     )
@@ -77,13 +82,14 @@ def bootstrap_time_to_hire(spark: SparkSession, data_dir: str, seed: int = SEED)
 def rejection_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full recruiter-by-reason table of observed and expected rejections."""
     raw = Tables.from_parquet(spark, data_dir)
-    return significance.rejection_contingency(raw.stage_events, raw.recruiters)
+    return significance.rejection_contingency(explained_rejections(raw.stage_events, raw.recruiters))
 
 
 def rejection_chi_square_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage by stage, whether rejection reasons depend on the recruiter."""
     raw = Tables.from_parquet(spark, data_dir)
-    return significance.rejection_chi_square(raw.stage_events, raw.recruiters, "stage_name")
+    rejections = explained_rejections(raw.stage_events, raw.recruiters, "stage_name")
+    return significance.rejection_chi_square(rejections, "stage_name")
 
 
 def speed_acceptance_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

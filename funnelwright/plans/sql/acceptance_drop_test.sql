@@ -1,6 +1,7 @@
 -- The p-value is the series for the incomplete gamma function in Abramowitz and Stegun, 6.5.29.
 WITH quarters AS (
-    SELECT role_level, quarter, count(*) AS offers, count(*) FILTER (accepted) AS accepted FROM known_offers GROUP BY ALL
+    SELECT role_level, quarter, count(*) AS offers, count(*) FILTER (accepted) AS accepted
+    FROM known_offers GROUP BY ALL
 ), pairs AS (
     SELECT q.*, p.offers AS previous_offers, p.accepted AS previous_accepted,
            (q.accepted + p.accepted) / (q.offers + p.offers) AS share

@@ -1,8 +1,8 @@
 WITH departments AS (
     SELECT DISTINCT department FROM applicants WHERE department IS NOT NULL
 ), calendar AS (
-    SELECT unnest(generate_series(date_trunc('week', min(application_date)), max(application_date), INTERVAL 7 DAY))::DATE
-               AS week
+    SELECT unnest(generate_series(date_trunc('week', min(application_date)), max(application_date),
+                                  INTERVAL 7 DAY))::DATE AS week
     FROM applicants
 ), weekly AS (
     SELECT department, week,

@@ -2,7 +2,8 @@
 WITH ttest AS (
     SELECT count(*) - 2 AS dof,
            (avg(a) - avg(b)) / nullif(sqrt(
-               (var_pop(a) * count(a) + var_pop(b) * count(b)) / nullif(dof, 0) * (1 / count(a) + 1 / count(b))), 0) AS t
+               (var_pop(a) * count(a) + var_pop(b) * count(b)) / nullif(dof, 0) * (1 / count(a) + 1 / count(b))), 0)
+               AS t
     FROM (SELECT if(channel = 'LinkedIn', days, NULL) AS a, if(channel = 'LinkedIn', NULL, days) AS b
           FROM hires WHERE days IS NOT NULL)
 ), cells AS (

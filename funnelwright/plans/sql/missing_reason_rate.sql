@@ -1,11 +1,8 @@
-WITH scoped AS (
-    SELECT 'all' AS scope, NULL::DATE AS month, NULL::BIGINT AS recruiter_id, outcome, reject_reason FROM stage_events
-    UNION ALL SELECT 'month', date_trunc('month', event_date)::DATE, NULL, outcome, reject_reason FROM stage_events
-    UNION ALL SELECT 'recruiter', NULL, recruiter_id, outcome, reject_reason FROM stage_events
-)
-SELECT scope, month, recruiter_id, count(*) - count(reject_reason) AS null_reasons,
+SELECT CASE WHEN grouping(month) = 0 THEN 'month' WHEN grouping(recruiter_id) = 0 THEN 'recruiter' ELSE 'all' END
+           AS scope,
+       month, recruiter_id, count(*) - count(reject_reason) AS null_reasons,
        count(*) FILTER (outcome = 'fail') AS failures,
        count(*) FILTER (outcome = 'fail' AND reject_reason IS NULL) AS failures_without_reason,
        round(1000 * failures_without_reason / nullif(failures, 0)) / 10 AS missing_pct
-FROM scoped
-GROUP BY scope, month, recruiter_id
+FROM (SELECT *, date_trunc('month', event_date)::DATE AS month FROM stage_events)
+GROUP BY GROUPING SETS ((), (month), (recruiter_id))

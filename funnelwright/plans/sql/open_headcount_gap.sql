@@ -6,7 +6,8 @@ WITH demand AS (
            avg(hires) + slope * (max(month_num) - avg(month_num)) AS latest
     FROM department_history GROUP BY department
 ), supply AS (
-    SELECT department, list_sum([greatest(latest + slope * step, 0) FOR step IN [1, 2, 3]]) AS projected_hires FROM lines
+    SELECT department, list_sum([greatest(latest + slope * step, 0) FOR step IN [1, 2, 3]]) AS projected_hires
+    FROM lines
 )
 SELECT *, open_headcount - projected_hires AS shortfall, shortfall > 1e-9 AS at_risk,
        open_headcount / 3 AS required_pace

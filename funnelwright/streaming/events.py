@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.cleaning import application_dates, clean_stage_events
-from funnelwright.analysis.events import recruiter_names
+from funnelwright.analysis.events import join_recruiters, recruiter_names
 from funnelwright.analysis.vocabulary import FAIL, OUTCOME_COUNTS
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.periods import period_start
@@ -56,7 +56,7 @@ class CleanEvents(StreamJob):
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         events = not_yet_in(self._events.read(before=number), batch, "event_id")
-        self._events.commit(number, events.join(self._names, "recruiter_id", "left"))
+        self._events.commit(number, join_recruiters(events, self._names, batch, "left"))
 
 
 class WeeklyStageCounts(StreamJob):

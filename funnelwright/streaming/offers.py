@@ -50,7 +50,8 @@ class AcceptanceTrend(StreamJob):
         self._offers.commit(number, batch)
         before = self._offers.read(before=number, narrow=touched_by(batch, "offer_id"))
         now = latest_changes(before.unionByName(batch))
-        self._report.commit(number, _difference(self._figures(now), self._figures(before), ["offers_extended", "accepted"]))
+        change = _difference(self._figures(now), self._figures(before), ["offers_extended", "accepted"])
+        self._report.commit(number, change)
 
     @staticmethod
     def _figures(latest: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # Any join that lost its condition fails instead of running.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
     }

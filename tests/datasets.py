@@ -16,8 +16,9 @@ from funnelwright.sources.schemas import FEED_SCHEMAS, RAW_SCHEMAS
 
 STAGES = ["Application Review", "Phone Screen", "Technical Assessment", "Final Round", "Offer Extended"]
 
-_NAMES = ["Ana Bel", " ana\xa0 BEL", "Éli Ott", "Eli Ott", "ЖОРА Ю", "жора ю", 'Ott, "Eli"', "a\r\nb", "", " ", "n" * 101]
-_CHANNELS = ["LinkedIn", " li\t", "Linked In", "via LINKEDIN", "Lima", "Fairs", "Fairs\xa0", "fairs", "Fair", "Fairz", ""]
+_NAMES = ["Ana Bel", " ana\xa0 BEL", "Éli", "Eli", "ЖОРА Ю", "жора ю", 'Ott, "Eli"', "a\r\nb", "", " ", "n" * 101]
+_CHANNELS = ["LinkedIn", " li\t", "Linked In", "via LINKEDIN", "Lima", ""]
+_CHANNELS += ["Fairs", "Fairs\xa0", "fairs", "Fair", "Fairz"]
 _REASONS = ["Pay", "Pay", "pay", "Skills", "Skills", "", "Not Provided", "r" * 101, None, None, None]
 _OUTCOMES = ["pass"] * 6 + ["fail"] * 4 + ["withdrawn", "pending", "PASS", "o" * 21]
 
@@ -26,7 +27,7 @@ _FIELD_TEXTS = {
     "int": (["2", "-1", ""], ["two", "2147483648"]),
     "date": (["2024-02-29", '"2023-01-05"', ""], ["2023-02-29", "2024-1-5", "2024-01-05 ", "0000-01-01"]),
     "boolean": (["True", "false", "TRUE", ""], ["yes", "1", "t"]),
-    "string": (["plain", " li ", '"a,b"', '"say ""hi"""', '""', "", "é😀"], ['"open', 'mid"dle', '"a"b', "a,b", "a\rb"]),
+    "string": (["plain", " li ", '"a,b"', '"say ""hi"""', '""', "", "é😀"], ['"open', 'a"b', '"a"b', "a,b", "a\rb"]),
 }
 
 
@@ -109,7 +110,8 @@ def awkward_tables(seed: int, people: int = 150) -> dict[str, list[tuple]]:
     def request(number):
         dates = ["2024-02-29", " 2024-01-05 ", "2023-02-29", "5/1/2024", "", " "]
         headcount = some(["2", " 03", "0", "-1", "+2", "two", "2147483648", "", "\t1"])
-        return number, some([" Lead ", "", "\tLead"]), some(["Sales"]), some(["Mid "]), headcount, some(dates), some(dates)
+        texts = some([" Lead ", "", "\tLead"]), some(["Sales"]), some(["Mid "])
+        return number, *texts, headcount, some(dates), some(dates)
 
     def record(schema):
         texts = [_FIELD_TEXTS[field.dataType.simpleString()] for field in schema]

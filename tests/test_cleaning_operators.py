@@ -42,7 +42,8 @@ def test_child_flag_neither_multiplies_nor_is_null(spark):
 
 
 def test_only_null_is_labelled(spark):
-    assert_rows(label_missing(frame(spark, "why string", [(None,), ("",), ("x",)]), "why", "?"), [("?",), ("",), ("x",)])
+    reasons = frame(spark, "why string", [(None,), ("",), ("x",)])
+    assert_rows(label_missing(reasons, "why", "?"), [("?",), ("",), ("x",)])
 
 
 def test_only_a_strictly_earlier_end_is_an_inversion(spark):

@@ -43,7 +43,7 @@ def test_the_jobs_hand_over_through_folders_and_tables(spark, small_dir, tmp_pat
     assert_matches_sql(read_jdbc(spark, database, "offers"), "clean_offers", small_dir)
 
 
-@pytest.mark.parametrize("arguments", [["query", "no_such_query", "data"], ["ingest", "out", "payroll=x"], ["reports", "out"]])
+@pytest.mark.parametrize("arguments", ["query no_such_query data", "ingest out payroll=x", "reports out"])
 def test_mistakes_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
-        main(arguments)
+        main(arguments.split())

@@ -99,10 +99,10 @@ def test_chi_square_tail_matches_closed_forms(evaluate):
 @pytest.mark.parametrize(
     ("type_name", "readable", "unreadable"),
     [
-        ("bigint", {"-9223372036854775808": -(2**63), "007": 7}, ["9223372036854775808", "17.0", "+1", " 1", "1\n", "٣"]),
+        ("bigint", {str(-(2**63)): -(2**63), "007": 7}, [str(2**63), "17.0", "+1", " 1", "1\n", "٣"]),
         ("int", {"2147483647": 2**31 - 1}, ["2147483648", "two", ""]),
         ("double", {"-1.5": -1.5, "2": 2.0}, ["1.", ".5", "1e3", "NaN"]),
-        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024-02", "2024-02-09T00", "0000-01-01"]),
+        ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-2-9", "2024", "2024-02-09T", "0000-01-01"]),
         ("boolean", {"tRUE": True, "False": False}, ["yes", "t", "1", "true "]),
     ],
 )

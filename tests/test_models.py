@@ -25,7 +25,8 @@ def scores_of(result):
 
 
 @pytest.mark.parametrize(
-    ("job", "calibration"), [(models.offer_acceptance_model, {"abs": 0.1}), (models.withdrawal_risk_model, {"rel": 0.3})]
+    ("job", "calibration"),
+    [(models.offer_acceptance_model, {"abs": 0.1}), (models.withdrawal_risk_model, {"rel": 0.3})],
 )
 def test_classifiers_rank_and_are_calibrated(spark, large_dir, tmp_path, job, calibration):
     decided = [row[-2:] for row in rows_of(job(spark, large_dir, str(tmp_path))) if row[-2] is not None]
@@ -66,7 +67,8 @@ def test_later_answers_dont_move_acceptance_scores(spark, dataset):
 
 def test_a_decision_doesnt_move_its_own_withdrawal_score(spark, dataset, hot_keys_everywhere):
     tables = awkward_tables(seed=4)
-    dated = sorted({row for row in tables["stage_events"] if row[1] is not None and row[3]}, key=lambda row: (row[3], row[0]))
+    dated = [row for row in set(tables["stage_events"]) if row[1] is not None and row[3]]
+    dated.sort(key=lambda row: (row[3], row[0]))
     later = [row for row in dated if row[3] >= APRIL and row[5] in ("pass", "fail", "withdrawn")]
     result = models.withdrawal_risk_model(spark, dataset(**tables))
     assert_rows(result.drop("withdraw_probability"), [(row[0], row[1], row[5] == "withdrawn") for row in later])
@@ -109,7 +111,8 @@ def test_recruiter_measures(spark, request, source):
         """
         SELECT recruiter_id, median(gap), count(*) FILTER (outcome = 'pass') / count(*),
                avg((reject_reason IS NULL)::INT) FILTER (outcome = 'fail')
-        FROM (SELECT *, lead(event_date) OVER (PARTITION BY candidate_id ORDER BY event_date, event_id) - event_date AS gap
+        FROM (SELECT *,
+                     lead(event_date) OVER (PARTITION BY candidate_id ORDER BY event_date, event_id) - event_date AS gap
               FROM (SELECT DISTINCT * FROM stage_events WHERE candidate_id IS NOT NULL AND event_date IS NOT NULL))
         JOIN recruiters USING (recruiter_id)
         GROUP BY ALL HAVING count(gap) >= 10 AND count(*) FILTER (outcome = 'fail') >= 10

@@ -11,16 +11,21 @@ QUERIES = all_queries()
 SKEW_AWARE = [
     "approx_time_in_stage",
     "candidate_journeys",
+    "channel_spelling_clusters",
+    "channel_spelling_map",
     "decline_survey_list",
     "event_log_anomalies",
     "hire_durations",
     "load_with_quarantine",
     "offer_version_history",
+    "recruiter_cycle_time",
+    "recruiter_scorecard",
     "slow_recruiter_tests",
     "stage_bottleneck_recruiters",
     "stage_sla_flags",
     "stage_time_by_quarter",
     "stage_transitions",
+    "stream_clean_events",
     "time_in_stage",
 ]
 

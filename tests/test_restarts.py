@@ -17,7 +17,7 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.datasets import awkward_tables, day, frame, moment
 
 QUERIES = all_queries()
-RESUMABLE = [name for name in QUERIES if name.startswith("stream_")] + ["merge_candidate_imports", "upsert_offer_changes"]
+RESUMABLE = [name for name in QUERIES if name.startswith(("stream_", "merge_", "upsert_"))]
 
 
 @pytest.fixture

@@ -87,7 +87,8 @@ def test_success_probability(spark, max_dense_states):
     moves = [(0, f"s{rng.randrange(9)}", f"s{rng.randrange(11)}", rng.randint(1, 5), 0) for _ in range(16)]
     moves += [(0, "s1", None, 4, 3), (0, "s2", None, 2, 0), (0, "s3", "self", 1, 0), (0, "self", "self", 5, 0)]
     moves += [(1, "a", "b", 10**6, 0), (1, "b", "a", 10**6, 0), (1, "a", None, 1, 1), (1, "b", "dead end", 2, 0)]
-    moves += [(2, "in", "x", 1, 0), (2, "in", None, 1, 1), (2, "x", "y", 1, 0), (2, "y", "z", 1, 0), (2, "z", "x", 1, 0)]
+    moves += [(2, "in", "x", 1, 0), (2, "in", None, 1, 1)]
+    moves += [(2, "x", "y", 1, 0), (2, "y", "z", 1, 0), (2, "z", "x", 1, 0)]
     edges = frame(spark, "chain int, state string, target string, weight long, gain long", moves)
     solved = {(chain, state): chance for chain, state, chance in rows_of(success_probability(edges, max_dense_states))}
     assert solved == pytest.approx(chances(moves), rel=1e-7, abs=0)

@@ -23,7 +23,8 @@ from tests.datasets import frame
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 
-TEXTS = [None, "", " ", " a\t", "a,b", '"', '""', '\\"', "\\", "a\r\nb", "\n", "\r", "#x", "NA", "null", "\0", "é😀", "x" * 40_000]
+TEXTS = [None, "", " ", " a\t", "a,b", '"', '""', '\\"', "\\", "a\r\nb", "\n", "\r"]
+TEXTS += ["#x", "NA", "null", "\0", "é😀", "x" * 40_000]
 SCHEMA = "first string, id bigint, flag boolean, day date, at timestamp_ntz, last string"
 ROWS = [
     (text, 2**40 + number, [True, False, None][number % 3], date(2024, 2, 29), datetime(2024, 3, 31, 2, 30, 1, 7), text)
@@ -64,7 +65,8 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, hot_keys_everywhere):
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "512"}):
-        lines = read_lines(spark, str(tmp_path), "offers").withColumn("file_name", F.substring_index("file_name", "/", -1))
+        lines = read_lines(spark, str(tmp_path), "offers")
+        lines = lines.withColumn("file_name", F.substring_index("file_name", "/", -1))
         assert_rows(lines, [("offers", name, *line) for name, texts in files.items() for line in enumerate(texts, 1)])
 
 
@@ -95,7 +97,8 @@ def test_ledger_entries_outlive_their_writer(spark, tmp_path):
     assert Ledger(spark, f"{tmp_path}/steps").names() == []
     Ledger(spark, f"{tmp_path}/steps").record("clean", rows=2**40, note="é")
     ledger = Ledger(spark, f"{tmp_path}/steps")
-    assert (ledger.names(), ledger.has("load"), ledger.read("clean")) == (["clean"], False, {"rows": 2**40, "note": "é"})
+    assert ledger.names() == ["clean"] and not ledger.has("load")
+    assert ledger.read("clean") == {"rows": 2**40, "note": "é"}
 
 
 @pytest.mark.parametrize(("fan_in", "folders"), [(1, 1), (2, 2), (16, 5)])
