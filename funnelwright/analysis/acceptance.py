@@ -43,8 +43,9 @@ def rolling_acceptance_rate(offers: DataFrame, days: int = 90) -> DataFrame:
         .agg(*named(offers=F.count("*"), accepted=F.count_if("accepted")))
     )
     trailing = Window.partitionBy("salary_band").orderBy(F.unix_date("offer_date")).rangeBetween(1 - days, 0)
-    sums = {f"{name}_{days}d": F.sum(name).over(trailing) for name in ("offers", "accepted")}
-    return daily.select("salary_band", "offer_date", *named(**sums)).withColumn("acceptance_pct", percent(*sums))
+    extended, accepted = f"offers_{days}d", f"accepted_{days}d"
+    sums = [F.sum("offers").over(trailing).alias(extended), F.sum("accepted").over(trailing).alias(accepted)]
+    return daily.select("salary_band", "offer_date", *sums).withColumn("acceptance_pct", percent(accepted, extended))
 
 
 def quarterly_change(applicants: DataFrame, offers: DataFrame) -> DataFrame:

@@ -3,110 +3,110 @@
 A plain window sends all rows of a key to one task. Here only ordinary keys go that way. The rows of hot keys are cut
 into consecutive slices, each slice is scanned by itself, and what a slice needs from its neighbours is worked out on
 one summary row per slice. Both ways give the same result.
+
+    steps = Sequences.of(clicks, "user", ["time"]).scan(next_time=following("time")).rows()
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import add, and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import as_column
+from funnelwright.operators.reshape import named
 from funnelwright.operators.skew import hot_keys, is_among, spread_width
 from funnelwright.workspace import materialize
 
 COPIES = "copies"
 _SLICE = "_slice"
 
-
-@dataclass(frozen=True)
-class Fold:
-    """An aggregate of `value` in sequence order that can be applied again to its own partial results."""
-
-    value: Column
-    aggregate: Callable[[Column, Column], Column]
+WindowFunction = Callable[[Column, WindowSpec], Column]
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function, with the `summary` that stands in for a whole slice when the window runs over slices.
+    """A window function of `value` that gives every row a result.
 
-    `finish` takes the result within a row's slice and, where there are slices, the one carried over from the others.
+    On a sliced sequence, `over` runs twice: within each slice, and across the slices, each of which `summarise` has
+    reduced to one value, given the rows' positions. `stitch` puts the two results together.
     """
 
-    summary: Fold
-    over: Callable[[Column, WindowSpec], Column]
-    finish: Callable[..., Column]
-
-
-def last(value: Column | str) -> Fold:
-    """`value` in the last row."""
-    return Fold(as_column(value), F.max_by)
-
-
-def summed(value: Column | str) -> Fold:
-    """The sum of `value`."""
-    return Fold(as_column(value), lambda item, _: F.sum(item))
-
-
-def largest(value: Column | str) -> Fold:
-    """The largest non-null `value`."""
-    return Fold(as_column(value), lambda item, _: F.max(item))
-
-
-def joined(text: Column | str, separator: str) -> Fold:
-    """The non-null values of `text` in order, with `separator` between them; null if there are none."""
-
-    def aggregate(item: Column, position: Column) -> Column:
-        entry = F.when(item.isNotNull(), F.struct(position.alias("position"), item.alias("text")))
-        texts = F.sort_array(F.collect_list(entry))["text"]
-        return F.when(F.count(item) > 0, F.array_join(texts, separator))
-
-    return Fold(as_column(text), aggregate)
+    value: Column
+    over: WindowFunction
+    summarise: Callable[[Column, Column], Column]
+    stitch: Callable[[Column, Column, WindowSpec], Column]
 
 
 def following(value: Column | str) -> Scan:
     """`value` in the next row; null in the last."""
-    return Scan(Fold(_boxed(value), F.min_by), lambda item, window: F.lead(item).over(window), _unboxed)
+    return _neighbour(value, F.lead, F.min_by)
 
 
 def preceding(value: Column | str) -> Scan:
     """`value` in the previous row; null in the first."""
-    return Scan(last(_boxed(value)), lambda item, window: F.lag(item).over(window), _unboxed)
+    return _neighbour(value, F.lag, F.max_by)
 
 
 def largest_before(value: Column | str) -> Scan:
     """The largest non-null `value` in the earlier rows; null if there is none."""
-    return Scan(
-        largest(value),
-        lambda item, window: F.max(item).over(_earlier(window)),
-        lambda within, *carried: F.greatest(within, *carried) if carried else within,
-    )
+    return _running(value, F.max, F.greatest, initial=None)
 
 
 def sum_before(value: Column | str) -> Scan:
     """The sum of `value` over the earlier rows; 0 in the first."""
+    return _running(value, F.sum, add, initial=0)
+
+
+def _neighbour(value: Column | str, shift: Callable[..., Column], nearest: Callable[..., Column]) -> Scan:
+    def stitch(within: Column, across: Column, window: WindowSpec) -> Column:
+        at_edge = shift(_SLICE).over(window).isNull()
+        return F.when(at_edge, across).otherwise(within)
+
+    return Scan(as_column(value), lambda item, window: shift(item).over(window), nearest, stitch)
+
+
+def _running(
+    value: Column | str, aggregate: Callable[..., Column], combine: Callable[..., Column], initial: Any
+) -> Scan:
+    def over(item: Column, window: WindowSpec) -> Column:
+        return F.coalesce(aggregate(item).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(initial))
+
     return Scan(
-        summed(value),
-        lambda item, window: F.sum(item).over(_earlier(window)),
-        lambda *parts: sum(F.coalesce(part, F.lit(0)) for part in parts),
+        as_column(value), over, lambda item, _: aggregate(item), lambda within, across, _: combine(within, across)
     )
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+@dataclass(frozen=True)
+class Fold:
+    """An aggregate of `value` in sequence order, which can be applied again to its results on consecutive slices."""
+
+    value: Column
+    over: WindowFunction
 
 
-def _boxed(value: Column | str) -> Column:
-    """Wrapping tells a neighbour whose value is null from no neighbour."""
-    return F.struct(as_column(value).alias("value"))
+def last(value: Column | str) -> Fold:
+    """`value` in the last row."""
+    return Fold(as_column(value), lambda item, _: item)
 
 
-def _unboxed(*candidates: Column) -> Column:
-    return F.coalesce(*candidates)["value"]
+def summed(value: Column | str) -> Fold:
+    """The sum of `value`."""
+    return Fold(as_column(value), lambda item, window: F.sum(item).over(window))
+
+
+def joined(text: Column | str, separator: str) -> Fold:
+    """The non-null values of `text` in order, with `separator` between them; null if there are none."""
+
+    def over(item: Column, window: WindowSpec) -> Column:
+        return F.when(F.count(item).over(window) > 0, F.array_join(F.collect_list(item).over(window), separator))
+
+    return Fold(as_column(text), over)
 
 
 @dataclass(frozen=True)
@@ -137,7 +137,7 @@ class Sequences:
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per keyword."""
         window = Window.partitionBy(self.key).orderBy(*self.order)
-        columns = {name: scan.finish(scan.over(scan.summary.value, window)) for name, scan in scans.items()}
+        columns = {name: scan.over(scan.value, window) for name, scan in scans.items()}
         return self._apply(lambda rows: rows.withColumns(columns), lambda rows: self._scan_slices(rows, scans))
 
     def where(self, condition: Column) -> Sequences:
@@ -157,14 +157,12 @@ class Sequences:
 
     def fold(self, **folds: Fold) -> DataFrame:
         """One row per key, with one column per keyword."""
-        position = F.struct(*self.order)
-        columns = [fold.aggregate(fold.value, position).alias(name) for name, fold in folds.items()]
-        folded = self._whole.groupBy(self.key).agg(*columns)
+        folded = _fold(self._whole, [self.key], self.order, folds)
         if self._sliced is None:
             return folded
-        per_slice = self._sliced.groupBy(self.key, _SLICE).agg(*columns)
-        again = [fold.aggregate(F.col(name), F.col(_SLICE)).alias(name) for name, fold in folds.items()]
-        return folded.unionByName(per_slice.groupBy(self.key).agg(*again))
+        per_slice = _fold(self._spread(self._sliced), [self.key, _SLICE], self.order, folds)
+        again = {name: Fold(F.col(name), fold.over) for name, fold in folds.items()}
+        return folded.unionByName(_fold(per_slice, [self.key], [_SLICE], again))
 
     def _apply(
         self, to_whole: Callable[[DataFrame], DataFrame], to_sliced: Callable[[DataFrame], DataFrame]
@@ -172,10 +170,14 @@ class Sequences:
         sliced = None if self._sliced is None else to_sliced(self._sliced)
         return replace(self, _whole=to_whole(self._whole), _sliced=sliced)
 
-    def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Sorted rows compress so well that adaptive execution, left alone, would put the slices into a few tasks."""
+        return rows.repartition(spread_width(rows), self.key, _SLICE)
+
+    def _scan_slices(self, rows: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = rows.groupBy(self.key, _SLICE).agg(
-            *[scan.summary.aggregate(scan.summary.value, position).alias(name) for name, scan in scans.items()]
+            *[scan.summarise(scan.value, position).alias(name) for name, scan in scans.items()]
         )
         across = Window.partitionBy(self.key).orderBy(_SLICE)
         carry = F.struct(*[scan.over(F.col(name), across).alias(name) for name, scan in scans.items()])
@@ -183,25 +185,27 @@ class Sequences:
         carried = F.broadcast(summaries.select(self.key, _SLICE, carry.alias("_carry")))
         within = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
         columns = {
-            name: scan.finish(scan.over(scan.summary.value, within), F.col("_carry")[name])
+            name: scan.stitch(scan.over(scan.value, within), F.col("_carry")[name], within)
             for name, scan in scans.items()
         }
-        # Sorted rows compress so well that adaptive execution would put the slices back into a few tasks.
-        spread = rows.repartition(spread_width(rows), self.key, _SLICE)
-        return spread.join(carried, [self.key, _SLICE]).withColumns(columns).drop("_carry")
+        return self._spread(rows).join(carried, [self.key, _SLICE]).withColumns(columns).drop("_carry")
+
+
+def _fold(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+    """Evaluate the folds on the last row of each sequence. The rows are sorted already, which a window can use."""
+    window = Window.partitionBy(*keys).orderBy(*order)
+    all_rows = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    results = {name: fold.over(fold.value, all_rows) for name, fold in folds.items()}
+    is_last = F.lead(keys[0]).over(window).isNull()
+    return rows.select(*keys, *named(**results, _is_last=is_last)).where("_is_last").drop("_is_last")
 
 
 def _fold_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Keep the last of each run of copies. This shares its shuffle and sort with the scans that follow."""
     window = Window.partitionBy(key).orderBy(*order)
-    position = F.struct(*order)
-    marked = rows.withColumns(
-        {
-            COPIES: (F.row_number().over(window) - F.rank().over(window) + 1).cast("long"),
-            "_repeated": F.lead(position).over(window).eqNullSafe(position),
-        }
-    )
-    return marked.where(~F.col("_repeated")).drop("_repeated")
+    copies = (F.row_number().over(window) - F.rank().over(window) + 1).cast("long")
+    repeated = reduce(and_, [F.lead(name).over(window).eqNullSafe(F.col(name)) for name in (key, *order)])
+    return rows.withColumns({COPIES: copies, "_repeated": repeated}).where(~F.col("_repeated")).drop("_repeated")
 
 
 def _cut(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

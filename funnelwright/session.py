@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression dominates the planning time of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and streams run the same stages again and again; the default cache of 100 compiled classes is too small.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

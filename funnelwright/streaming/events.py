@@ -10,9 +10,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from funnelwright.analysis.cleaning import application_dates, clean_stage_events
 from funnelwright.analysis.events import join_recruiters, recruiter_names
@@ -22,6 +24,7 @@ from funnelwright.functions.periods import period_start
 from funnelwright.operators.cleaning import first_per_key
 from funnelwright.operators.pruning import not_yet_in
 from funnelwright.operators.reshape import add_up, named
+from funnelwright.session import session_settings
 from funnelwright.sources.batch_table import BatchTable
 from funnelwright.sources.schemas import RAW_SCHEMAS
 from funnelwright.streaming.job import StreamJob
@@ -157,6 +160,11 @@ class MissingReasons(StreamJob):
     def result(self) -> DataFrame:
         return self._days.read()
 
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+        # Events are counted before the shuffle, which then carries a few days. Each partition would keep a state store.
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": "4"}):
+            return super().start(*streams, **trigger)
+
     def _prepare(self, events: DataFrame) -> DataFrame:
         # Windows follow UTC, so the wall-clock day is placed there whatever the session's zone is.
         entered = F.timestamp_seconds(F.unix_date(F.col("recorded_at").cast("date")).cast("long") * 86_400)

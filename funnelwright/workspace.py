@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -46,7 +48,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute all of `rows`, and keep them on the executors for one block. What an executor loses is computed again."""
-    rows.persist()
+    # Otherwise a small batch keeps all shuffle partitions, and each write from it makes as many files.
+    with session_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
         rows.count()
         yield rows
