@@ -149,17 +149,17 @@ def channel_spelling_clusters(candidates: DataFrame, min_length: int = 5) -> Dat
 
 def duplicate_candidate_log(candidates: DataFrame) -> DataFrame:
     """The ids that occur more than once, with the columns in which their rows disagree."""
-    versions = candidates.groupBy(candidates.columns).count()
+    repeated = candidates.groupBy("candidate_id").count().where(F.col("count") > 1).select("candidate_id")
+    versions = lookup(candidates, repeated, "candidate_id", "inner").groupBy(candidates.columns).count()
     # Null differs from any value; a struct makes `min` and `max` see it.
     conflicts = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in KEEP_FIRST_BY[1:]]
-    ids = versions.groupBy("candidate_id").agg(
+    return versions.groupBy("candidate_id").agg(
         (F.sum("count") - 1).alias("removed_rows"),
         F.count("*").alias("distinct_versions"),
         F.min("application_date").alias("kept_date"),
         F.max("application_date").alias("latest_date"),
         F.concat_ws(",", *conflicts).alias("conflicts"),
     )
-    return ids.where(F.col("removed_rows") > 0)
 
 
 def repeat_applicants(applicants: DataFrame, max_days_apart: int = 3) -> DataFrame:

@@ -5,22 +5,21 @@ Features are hashed. That needs no vocabulary, and gives missing and unseen valu
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import total
 from funnelwright.operators.reshape import named
 from funnelwright.workspace import materialize
 
-# A fitted model: adds its prediction to the given rows, under the given name.
-Scorer = Callable[[DataFrame, str], DataFrame]
-
 _CLASSIFIER_FEATURES = 4_096
 _REGRESSOR_FEATURES = 256
 
@@ -30,7 +29,24 @@ _RIDGE = 5.0
 _SCORE_BINS = 10_000
 
 
-def fit_classifier(rows: DataFrame, label: str, features: Sequence[str]) -> Scorer:
+@dataclass(frozen=True)
+class Model:
+    """Fitted Spark ML stages, and the expression that reads a prediction off their output."""
+
+    stages: PipelineModel
+    prediction: Column
+
+    @classmethod
+    def constant(cls, value: float) -> Model:
+        """The stand-in for when there is too little history to learn from."""
+        return cls(PipelineModel([]), F.lit(value))
+
+    def score(self, rows: DataFrame, name: str) -> DataFrame:
+        """`rows`, with the prediction as column `name`."""
+        return self.stages.transform(rows).select(*rows.columns, self.prediction.alias(name))
+
+
+def fit_classifier(rows: DataFrame, label: str, features: Sequence[str]) -> Model:
     """Logistic regression for the probability that `label` is true. Text features are categories.
 
     Equal rows are counted first, so each step of the optimiser passes over the distinct cases only.
@@ -39,33 +55,19 @@ def fit_classifier(rows: DataFrame, label: str, features: Sequence[str]) -> Scor
     cases = materialize(cases, "training-cases")
     n, hits = cases.agg(total("count"), total(F.col("count") * F.col("label"))).first()
     if hits in (0, n):
-        return _constant((hits + 1) / (n + 2))
+        return Model.constant((hits + 1) / (n + 2))
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_CLASSIFIER_FEATURES)
-    learner = LogisticRegression(weightCol="count", regParam=_RIDGE / n, standardization=False, maxIter=50, tol=1e-5)
-    model = learner.fit(hasher.transform(cases))
+    learner = LogisticRegression(weightCol="count", regParam=_RIDGE / n, standardization=False, maxIter=50, tol=1e-4)
+    return Model(Pipeline(stages=[hasher, learner]).fit(cases), vector_to_array(F.col("probability"))[1])
 
-    def score(unseen: DataFrame, name: str) -> DataFrame:
-        probability = vector_to_array(F.col("probability"))[1]
-        return model.transform(hasher.transform(unseen)).select(*unseen.columns, probability.alias(name))
 
-    return score
-
-
-def fit_regressor(rows: DataFrame, label: str, features: Sequence[str]) -> Scorer:
+def fit_regressor(rows: DataFrame, label: str, features: Sequence[str]) -> Model:
     """Least squares for `label`, from normal equations that are summed in one pass."""
     if rows.isEmpty():
-        return _constant(0.0)
+        return Model.constant(0.0)
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_REGRESSOR_FEATURES)
-    model = LinearRegression(labelCol=label, solver="normal", regParam=1e-3).fit(hasher.transform(rows))
-
-    def score(unseen: DataFrame, name: str) -> DataFrame:
-        return model.transform(hasher.transform(unseen)).select(*unseen.columns, F.col("prediction").alias(name))
-
-    return score
-
-
-def _constant(value: float) -> Scorer:
-    return lambda unseen, name: unseen.withColumn(name, F.lit(value))
+    learner = LinearRegression(labelCol=label, solver="normal", regParam=1e-3)
+    return Model(Pipeline(stages=[hasher, learner]).fit(rows), F.col("prediction"))
 
 
 def classification_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:

@@ -22,5 +22,5 @@ def predict_acceptance(offers: DataFrame, applicants: DataFrame, cutoff: date =
     cases = lookup(offers.where(F.col("offer_date").isNotNull()), applicants, "candidate_id")
     cases = materialize(cases.select("offer_id", "offer_date", "accepted", *_FEATURES), "offer-cases")
     past = F.col("offer_date") < cutoff
-    score = fit_classifier(cases.where(past & F.col("accepted").isNotNull()), "accepted", _FEATURES)
-    return score(cases.where(~past), "accept_probability").select("offer_id", "accepted", "accept_probability")
+    model = fit_classifier(cases.where(past & F.col("accepted").isNotNull()), "accepted", _FEATURES)
+    return model.score(cases.where(~past), "accept_probability").select("offer_id", "accepted", "accept_probability")

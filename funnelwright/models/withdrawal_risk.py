@@ -41,6 +41,6 @@ def predict_withdrawal(events: DataFrame, applicants: DataFrame, cutoff: date =
     withdrew = (F.col("outcome") == WITHDRAWN).alias("withdrew")
     cases = materialize(decisions.select("event_id", "candidate_id", "event_date", withdrew, *_FEATURES), "decisions")
     past = F.col("event_date") < cutoff
-    score = fit_classifier(cases.where(past), "withdrew", _FEATURES)
-    scored = score(cases.where(~past), "withdraw_probability")
+    model = fit_classifier(cases.where(past), "withdrew", _FEATURES)
+    scored = model.score(cases.where(~past), "withdraw_probability")
     return scored.select("event_id", "candidate_id", "withdrew", "withdraw_probability")

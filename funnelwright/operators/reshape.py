@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +29,18 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
 
 
-def even_ranges(rows: DataFrame, position: Column, count: int) -> list[tuple[int, int]]:
-    """`count` consecutive ranges of equal width, ends included, that cover the whole numbers `position` takes."""
-    low, high = rows.agg(F.min(position), F.max(position)).first()
-    if low is None:
-        return []
-    bounds = [low + (high + 1 - low) * part // count for part in range(count + 1)]
-    return [(start, stop - 1) for start, stop in pairwise(bounds) if start < stop]
-
-
-def split_in_order(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """All rows in up to `count` parts that follow each other by `position`, a whole number that is never null."""
-    return [rows.where(position.between(*bounds)) for bounds in even_ranges(rows, position, count)] or [rows]
+def split_in_order(rows: DataFrame, position: Column, count: int) -> list[tuple[Any, DataFrame]]:
+    """All rows in `count` parts of equal width along `position`, an integer or a time that is never null.
 
-
-def split_by_hash(rows: DataFrame, columns: Sequence[str], count: int) -> list[DataFrame]:
-    """All rows in `count` parts. Rows that agree in `columns` stay together."""
-    return [rows.where(F.pmod(F.xxhash64(*columns), F.lit(count)) == part) for part in range(count)]
+    Each part comes with the position up to which it reaches. Without rows, that is None.
+    """
+    extremes = rows.agg(F.min(position), F.max(position))
+    low, high = extremes.first()
+    if low is None:
+        return [(None, rows)] * count
+    ends = [low + (high - low) * part // count for part in range(1, count + 1)]
+    up_to = [position <= F.lit(str(end)).cast(extremes.schema[0].dataType) for end in ends]
+    return [(end, rows.where(upper & ~lower)) for end, (lower, upper) in zip(ends, pairwise([F.lit(False), *up_to]))]
 
 
 def metrics(rows: DataFrame, **aggregates: Column) -> DataFrame:

@@ -17,7 +17,7 @@ from funnelwright.operators import perturb
 from funnelwright.operators.reshape import named, stack
 from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.tables import Tables
-from funnelwright.workspace import new_folder
+from funnelwright.workspace import output_folder
 
 # The attributes that `assign_seeded_columns` draws, with their distributions.
 SEEDED_COLUMNS = {
@@ -30,7 +30,7 @@ SEEDED_COLUMNS = {
 
 
 def _write_copy(rows: DataFrame, table: str, output: str | None) -> DataFrame:
-    return write_parquet(rows, f"{output or new_folder(rows.sparkSession, 'faults')}/{table}.parquet")
+    return write_parquet(rows, f"{output_folder(rows.sparkSession, output, 'faults')}/{table}.parquet")
 
 
 def assign_seeded_columns(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

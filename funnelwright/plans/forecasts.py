@@ -9,7 +9,7 @@ from funnelwright.analysis.cleaning import applicants
 from funnelwright.analysis.forecasts import QUARTER_TARGET
 from funnelwright.sources.csv_files import write_csv
 from funnelwright.sources.tables import Tables, write_all
-from funnelwright.workspace import materialize, new_folder
+from funnelwright.workspace import materialize, output_folder
 
 
 def write_forecast(tables: Tables, output: str, target: float = QUARTER_TARGET) -> DataFrame:
@@ -29,7 +29,7 @@ def hiring_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, target: float = QUARTER_TARGET
 ) -> DataFrame:
     """The whole forecast job: monthly hires, their trend, six projected months and the check against the target."""
-    return write_forecast(Tables.from_parquet(spark, data_dir), output or new_folder(spark, "forecast"), target)
+    return write_forecast(Tables.from_parquet(spark, data_dir), output_folder(spark, output, "forecast"), target)
 
 
 def hiring_target_check(spark: SparkSession, data_dir: str, target: float = QUARTER_TARGET) -> DataFrame:

@@ -11,7 +11,7 @@ from funnelwright.analysis.cleaning import applicants
 from funnelwright.analysis.vocabulary import AS_OF
 from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.tables import Tables
-from funnelwright.workspace import new_folder
+from funnelwright.workspace import output_folder
 
 
 def funnel_stage_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def candidate_journeys(spark: SparkSession, data_dir: str, output: str | None =
     """One row per candidate with their path, last recruiter and status. Written as a table."""
     raw = Tables.from_parquet(spark, data_dir)
     journeys = funnel.candidate_journeys(raw.candidates, raw.stage_events, raw.offers, raw.recruiters)
-    return write_parquet(journeys, f"{output or new_folder(spark, 'journeys')}/candidate_journeys")
+    return write_parquet(journeys, f"{output_folder(spark, output, 'journeys')}/candidate_journeys")
 
 
 def time_in_funnel_survival(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -96,4 +96,5 @@ def approx_distinct_candidates(spark: SparkSession, data_dir: str, output: str |
     """Distinct candidates per recruiting team by month, quarter and overall, estimated from stored monthly sketches."""
     raw = Tables.from_parquet(spark, data_dir)
     sketches = reach.monthly_sketches(raw.stage_events, raw.recruiters)
-    return reach.candidates_reached(write_parquet(sketches, f"{output or new_folder(spark, 'reach')}/monthly_sketches"))
+    output = output_folder(spark, output, "reach")
+    return reach.candidates_reached(write_parquet(sketches, f"{output}/monthly_sketches"))

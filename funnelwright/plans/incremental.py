@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from funnelwright.analysis import changes
 from funnelwright.analysis.cleaning import applicants
-from funnelwright.operators.reshape import even_ranges
+from funnelwright.operators.reshape import split_in_order
 from funnelwright.sources.batch_table import BatchTable
 from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.schemas import DATE, RAW_SCHEMAS
 from funnelwright.sources.tables import Tables
-from funnelwright.workspace import new_folder
+from funnelwright.workspace import output_folder
 
 
 def merge_candidate_imports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge a second system's batches into the clean candidates, one by one. The earliest application wins."""
     raw = Tables.from_parquet(spark, data_dir)
-    folder = f"{output or new_folder(spark, 'imports')}/candidates"
+    folder = f"{output_folder(spark, output, 'imports')}/candidates"
     table = BatchTable(spark, folder, RAW_SCHEMAS["candidate_imports"], merge=changes.earliest_applications)
     table.commit(0, applicants(raw.candidates).withColumn("batch_date", F.lit(None).cast(DATE)))
 
@@ -35,14 +35,15 @@ def merge_candidate_imports(spark: SparkSession, data_dir: str, output: str | No
 def upsert_offer_changes(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Apply late decisions, corrections and deletions to the clean offers, in batches by order of arrival."""
     raw = Tables.from_parquet(spark, data_dir)
-    folder = f"{output or new_folder(spark, 'offer-changes')}/offers"
+    folder = f"{output_folder(spark, output, 'offer-changes')}/offers"
     table = BatchTable(spark, folder, RAW_SCHEMAS["offer_changes"], merge=changes.latest_changes)
     table.commit(0, changes.as_initial_changes(raw.offers))
 
     arrival, last = F.col("change_id"), table.last_batch()
     pending = raw.offer_changes.where(arrival > table.notes(last)["last_change_id"]) if last else raw.offer_changes
-    for number, (low, high) in enumerate(even_ranges(pending, arrival, batches), start=last + 1):
-        table.commit(number, pending.where(arrival.between(low, high)), last_change_id=high)
+    for number, (end, batch) in enumerate(split_in_order(pending, arrival, batches), start=last + 1):
+        if end is not None:
+            table.commit(number, batch, last_change_id=end)
     return changes.current_offers(table.read())
 
 
@@ -50,4 +51,4 @@ def offer_version_history(spark: SparkSession, data_dir: str, output: str | None
     """An audit trail of every state that each offer has had, and when. Written as a table."""
     raw = Tables.from_parquet(spark, data_dir)
     history = changes.offer_version_history(raw.offers, raw.offer_changes)
-    return write_parquet(history, f"{output or new_folder(spark, 'offer-history')}/offer_versions")
+    return write_parquet(history, f"{output_folder(spark, output, 'offer-history')}/offer_versions")

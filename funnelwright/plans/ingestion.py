@@ -10,7 +10,7 @@ from funnelwright.sources.feeds import BAD_VALUE, MALFORMED, OK, infer_column_ty
 from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.schemas import FEED_SCHEMAS
 from funnelwright.sources.tables import Tables, write_all
-from funnelwright.workspace import materialize, new_folder
+from funnelwright.workspace import materialize, output_folder
 
 
 def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -37,7 +37,7 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
 
 def ingest_csv_feeds(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the branch offices' CSV lines into typed tables, setting unreadable lines aside."""
-    return ingest_lines(Tables.from_parquet(spark, data_dir).export_lines, output or new_folder(spark, "feeds"))
+    return ingest_lines(Tables.from_parquet(spark, data_dir).export_lines, output_folder(spark, output, "feeds"))
 
 
 def read_offer_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_role_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Turn role requests into typed roles with new ids, and write the roles table with them added."""
     raw = Tables.from_parquet(spark, data_dir)
-    output = output or new_folder(spark, "roles")
+    output = output_folder(spark, output, "roles")
     highest_id = raw.job_roles.agg(F.greatest(F.max("role_id"), F.lit(0))).first()[0]
     requests = write_parquet(cleaning.conform_role_requests(raw.role_requests, highest_id + 1), f"{output}/requests")
     write_parquet(raw.job_roles.unionByName(requests.select(raw.job_roles.columns)), f"{output}/job_roles.parquet")

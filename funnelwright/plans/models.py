@@ -14,7 +14,7 @@ from funnelwright.models.recruiter_segments import recruiter_profiles, segment_r
 from funnelwright.sources.csv_files import write_csv
 from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.tables import Tables
-from funnelwright.workspace import new_folder
+from funnelwright.workspace import output_folder
 
 
 def offer_acceptance_model(
@@ -22,7 +22,7 @@ def offer_acceptance_model(
 ) -> DataFrame:
     """The probability that each recent offer is accepted, learned from earlier decisions."""
     raw = Tables.from_parquet(spark, data_dir)
-    output = output or new_folder(spark, "offer-acceptance")
+    output = output_folder(spark, output, "offer-acceptance")
     scored = offer_acceptance.predict_acceptance(raw.offers, applicants(raw.candidates), cutoff)
     predictions = write_parquet(scored, f"{output}/predictions")
     write_csv(classification_quality(predictions, "accepted", "accept_probability"), f"{output}/quality")
@@ -34,7 +34,7 @@ def withdrawal_risk_model(
 ) -> DataFrame:
     """The probability that the candidate withdraws at each recent decision, learned from earlier ones."""
     raw = Tables.from_parquet(spark, data_dir)
-    output = output or new_folder(spark, "withdrawal-risk")
+    output = output_folder(spark, output, "withdrawal-risk")
     scored = withdrawal_risk.predict_withdrawal(raw.stage_events, applicants(raw.candidates), cutoff)
     predictions = write_parquet(scored, f"{output}/predictions")
     write_csv(classification_quality(predictions, "withdrew", "withdraw_probability"), f"{output}/quality")
@@ -46,7 +46,7 @@ def time_to_hire_model(
 ) -> DataFrame:
     """The days that each recent applicant would need to reach an accepted offer, predicted at first contact."""
     raw = Tables.from_parquet(spark, data_dir)
-    output = output or new_folder(spark, "time-to-hire")
+    output = output_folder(spark, output, "time-to-hire")
     cases = time_to_hire.hire_cases(applicants(raw.candidates), raw.offers, raw.stage_events, cutoff)
     predictions = write_parquet(time_to_hire.predict_days_to_hire(cases, cutoff), f"{output}/predictions")
     write_csv(time_to_hire.prediction_error(predictions, cases, cutoff), f"{output}/quality")

@@ -16,7 +16,7 @@ from funnelwright.sources.catalog import attach_tables
 from funnelwright.sources.ledger import Ledger
 from funnelwright.sources.schemas import CLEAN_SCHEMAS, LOAD_ORDER
 from funnelwright.sources.tables import Tables
-from funnelwright.workspace import new_folder
+from funnelwright.workspace import output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +89,7 @@ def _entry(step: str, finished_in_run: int, row_count: int) -> Column:
 
 def full_refresh_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The full refresh in two runs: the first stops once the tables are loaded, and the second does the rest."""
-    output = output or new_folder(spark, "refresh")
+    output = output_folder(spark, output, "refresh")
     export_csv_folders(spark, data_dir, f"{output}/raw")
     full_refresh(spark, f"{output}/raw", output, stop_after="load")
     return full_refresh(spark, f"{output}/raw", output)

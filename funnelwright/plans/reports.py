@@ -12,7 +12,7 @@ from funnelwright.operators.reshape import row_counts
 from funnelwright.sources.csv_files import write_csv
 from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.tables import Tables, write_all
-from funnelwright.workspace import materialize, new_folder
+from funnelwright.workspace import materialize, output_folder
 
 
 def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def recruiter_cycle_time(spark: SparkSession, data_dir: str, output: str | None
     """Median and mean days for which each recruiter holds a candidate. Written as CSV, slowest first."""
     raw = Tables.from_parquet(spark, data_dir)
     report = recruiters.recruiter_cycle_time(raw.stage_events, raw.recruiters)
-    (written,) = _write_in_order({"recruiter_cycle_time": report}, output or new_folder(spark, "reports")).values()
+    (written,) = _write_in_order({"recruiter_cycle_time": report}, output_folder(spark, output, "reports")).values()
     return written
 
 
@@ -100,7 +100,7 @@ def funnel_report_pack(spark: SparkSession, data_dir: str, output: str | None =
     # Three reports need the clean candidates, so they are worked out once.
     candidates = materialize(applicants(raw.candidates).drop("name"), "clean-candidates")
     clean = clean_funnel_tables(raw).replacing(candidates=candidates)
-    return write_reports(clean, output or new_folder(spark, "reports"))
+    return write_reports(clean, output_folder(spark, output, "reports"))
 
 
 def dashboard_page_extracts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -108,4 +108,4 @@ def dashboard_page_extracts(spark: SparkSession, data_dir: str, output: str | No
     raw = Tables.from_parquet(spark, data_dir)
     pages = dashboard_pages(applicants(raw.candidates), raw.stage_events, raw.offers, raw.recruiters)
     clustered = {page: rows.sortWithinPartitions("recruiter_id") for page, rows in pages.items()}
-    return row_counts(write_all(clustered, output or new_folder(spark, "dashboard"), write_parquet), "page")
+    return row_counts(write_all(clustered, output_folder(spark, output, "dashboard"), write_parquet), "page")

@@ -13,7 +13,7 @@ from funnelwright.operators.reshape import row_counts
 from funnelwright.session import run_together
 from funnelwright.sources.csv_files import write_csv
 from funnelwright.sources.tables import Tables
-from funnelwright.workspace import new_folder
+from funnelwright.workspace import output_folder
 
 
 def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFrame:
@@ -52,7 +52,7 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
 def hypothesis_test_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole statistics job: channel against time to hire, recruiter against reason, speed against acceptance."""
     clean = clean_funnel_tables(Tables.from_parquet(spark, data_dir))
-    return write_test_report(spark, clean, output or new_folder(spark, "tests"))
+    return write_test_report(spark, clean, output_folder(spark, output, "tests"))
 
 
 def channel_ttest_by_level(spark: SparkSession, data_dir: str) -> DataFrame:

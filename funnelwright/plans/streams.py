@@ -5,10 +5,11 @@ This is how a job is brought up to date before it goes live. To run one on a liv
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.operators.reshape import split_by_hash, split_in_order
+from funnelwright.functions.numbers import as_column
+from funnelwright.operators.reshape import split_in_order
 from funnelwright.sources.tables import Tables
 from funnelwright.streaming.backfill import backfill
 from funnelwright.streaming.candidates import CandidateFiles
@@ -20,13 +21,13 @@ from funnelwright.streaming.events import (
     WeeklyStageCounts,
 )
 from funnelwright.streaming.offers import AcceptanceTrend, TimeToHire
-from funnelwright.workspace import new_folder
+from funnelwright.workspace import output_folder
 
 DELIVERIES = 2
 
 
-def _as_entered(events: DataFrame, deliveries: int) -> list[DataFrame]:
-    return split_in_order(events, F.unix_date(F.col("recorded_at").cast("date")), deliveries)
+def _parts(rows: DataFrame, position: Column | str, deliveries: int) -> list[DataFrame]:
+    return [part for _, part in split_in_order(rows, as_column(position), deliveries)]
 
 
 def stream_candidate_files(
@@ -34,8 +35,8 @@ def stream_candidate_files(
 ) -> DataFrame:
     """Type and standardise candidate files as they arrive, and append them to a table."""
     lines = Tables.from_parquet(spark, data_dir).export_lines.where(F.col("feed") == "candidates")
-    job = CandidateFiles(spark, output or new_folder(spark, "candidate-files"))
-    return backfill(job, split_by_hash(lines, ["file_name"], deliveries))
+    job = CandidateFiles(spark, output_folder(spark, output, "candidate-files"))
+    return backfill(job, _parts(lines, F.hash("file_name"), deliveries))
 
 
 def stream_clean_events(
@@ -43,32 +44,32 @@ def stream_clean_events(
 ) -> DataFrame:
     """Clean events as they arrive: drop repeats, label missing reasons and add the recruiter's name."""
     raw = Tables.from_parquet(spark, data_dir)
-    job = CleanEvents(spark, output or new_folder(spark, "clean-events"), raw.recruiters)
-    return backfill(job, _as_entered(raw.stage_events, deliveries))
+    job = CleanEvents(spark, output_folder(spark, output, "clean-events"), raw.recruiters)
+    return backfill(job, _parts(raw.stage_events, "recorded_at", deliveries))
 
 
 def stream_weekly_stage_counts(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep weekly outcome counts per stage current, setting aside events entered more than a week late."""
-    job = WeeklyStageCounts(spark, output or new_folder(spark, "weekly-counts"))
-    return backfill(job, _as_entered(Tables.from_parquet(spark, data_dir).stage_events, deliveries))
+    job = WeeklyStageCounts(spark, output_folder(spark, output, "weekly-counts"))
+    return backfill(job, _parts(Tables.from_parquet(spark, data_dir).stage_events, "recorded_at", deliveries))
 
 
 def stream_candidate_status(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep each candidate's current stage and outcome up to date from events that arrive out of order."""
-    job = CandidateStatus(spark, output or new_folder(spark, "candidate-status"))
-    return backfill(job, _as_entered(Tables.from_parquet(spark, data_dir).stage_events, deliveries))
+    job = CandidateStatus(spark, output_folder(spark, output, "candidate-status"))
+    return backfill(job, _parts(Tables.from_parquet(spark, data_dir).stage_events, "recorded_at", deliveries))
 
 
 def stream_missing_reason_rate(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep each day's share of rejections entered without a reason current, so that lapses show at once."""
-    job = MissingReasons(spark, output or new_folder(spark, "missing-reasons"))
-    return backfill(job, _as_entered(Tables.from_parquet(spark, data_dir).stage_events, deliveries))
+    job = MissingReasons(spark, output_folder(spark, output, "missing-reasons"))
+    return backfill(job, _parts(Tables.from_parquet(spark, data_dir).stage_events, "recorded_at", deliveries))
 
 
 def stream_uncontacted_alerts(
@@ -76,8 +77,8 @@ def stream_uncontacted_alerts(
 ) -> DataFrame:
     """Raise an alert for each candidate whom nobody has contacted three days after applying."""
     raw = Tables.from_parquet(spark, data_dir)
-    job = UncontactedAlerts(spark, output or new_folder(spark, "alerts"), raw.candidates)
-    return backfill(job, _as_entered(raw.stage_events, deliveries))
+    job = UncontactedAlerts(spark, output_folder(spark, output, "alerts"), raw.candidates)
+    return backfill(job, _parts(raw.stage_events, "recorded_at", deliveries))
 
 
 def stream_acceptance_trend(
@@ -85,8 +86,8 @@ def stream_acceptance_trend(
 ) -> DataFrame:
     """Keep the monthly acceptance report current as offers are decided, corrected or withdrawn."""
     raw = Tables.from_parquet(spark, data_dir)
-    job = AcceptanceTrend(spark, output or new_folder(spark, "acceptance-trend"), raw.offers)
-    return backfill(job, split_in_order(raw.offer_changes, F.col("change_id"), deliveries))
+    job = AcceptanceTrend(spark, output_folder(spark, output, "acceptance-trend"), raw.offers)
+    return backfill(job, _parts(raw.offer_changes, "change_id", deliveries))
 
 
 def stream_time_to_hire(
@@ -94,6 +95,7 @@ def stream_time_to_hire(
 ) -> DataFrame:
     """Keep mean time to hire per department and month current from separate streams of applications and offers."""
     raw = Tables.from_parquet(spark, data_dir)
-    job = TimeToHire(spark, output or new_folder(spark, "time-to-hire"))
-    applications = split_by_hash(raw.candidates, ["candidate_id", "application_date"], deliveries)
-    return backfill(job, applications, split_by_hash(raw.offers, ["offer_id"], deliveries))
+    job = TimeToHire(spark, output_folder(spark, output, "time-to-hire"))
+    # Candidates carry no time of arrival, so a hash stands in for one.
+    applications = _parts(raw.candidates, F.hash("candidate_id", "application_date"), deliveries)
+    return backfill(job, applications, _parts(raw.offers, "offer_id", deliveries))

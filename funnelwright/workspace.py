@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.session import session_settings
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,10 +33,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. Jobs write here when the caller names no output folder."""
+    """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/funnelwright/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, requested: str | None, purpose: str) -> str:
+    """Where a job writes: the folder that its caller asked for, or else a new one, which is logged."""
+    folder = requested or new_folder(spark, purpose)
+    logger.info("Writing %s to %s", purpose, folder)
+    return folder
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and continue from the stored copy.
 
