@@ -11,7 +11,7 @@ from funnelwright.functions.numbers import percent, snap_to_zero, total
 from funnelwright.functions.periods import add_periods, period_start
 from funnelwright.operators.quantiles import MEDIAN, describe
 from funnelwright.operators.reshape import named
-from funnelwright.operators.skew import lookup
+from funnelwright.operators.skew import count_hot_copies, hot_keys, lookup
 from funnelwright.operators.trends import period_change
 
 
@@ -113,7 +113,9 @@ def decline_survey_list(candidates: DataFrame, offers: DataFrame, events: DataFr
         .select("candidate_id", "last_offer.*")
     )
     log = events.select("candidate_id", "event_date", "event_id", "recruiter_id").dropna(subset=["candidate_id"])
-    before_offer = lookup(log, decliners, "candidate_id", "inner").where(F.col("event_date") <= F.col("offer_date"))
+    hot = hot_keys(log, "candidate_id")
+    their_events = lookup(count_hot_copies(log, "candidate_id", hot), decliners, "candidate_id", "inner", hot)
+    before_offer = their_events.where(F.col("event_date") <= F.col("offer_date"))
     return (
         decliners.join(application_dates(candidates), "candidate_id")
         .join(_experience(before_offer), "candidate_id", "left")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from funnelwright.analysis.vocabulary import FAIL, FINAL_STAGE, LOSSES, NO_REASON, PASS
 from funnelwright.operators.reshape import named
-from funnelwright.operators.sequences import COPIES, Sequences, following
-from funnelwright.operators.skew import hot_keys, lookup
+from funnelwright.operators.sequences import Sequences, following
+from funnelwright.operators.skew import COPIES, hot_keys, lookup
 
 
 def is_final_pass() -> Column:

@@ -21,9 +21,9 @@ from funnelwright.functions.text import fold, fold_spacing
 from funnelwright.operators.cleaning import flag_has_children, missing_rate
 from funnelwright.operators.constraints import Constraints
 from funnelwright.operators.graphs import connected_components, one_edit_links
-from funnelwright.operators.reshape import metrics, named, stack
+from funnelwright.operators.reshape import add_up, metrics, named, stack
 from funnelwright.operators.sequences import largest_before
-from funnelwright.operators.skew import broadcast_if_small, lookup
+from funnelwright.operators.skew import COPIES, broadcast_if_small, count_hot_copies, hot_keys, lookup
 from funnelwright.sources.tables import Tables
 from funnelwright.workspace import materialize
 
@@ -137,24 +137,27 @@ def channel_spelling_clusters(candidates: DataFrame, min_length: int = 5) -> Dat
     typed = candidates.groupBy("source_channel").count()
     folded = typed.groupBy(fold("source_channel").alias("spelling")).agg(F.sum("count").alias("uses"))
     spellings = materialize(folded.where(F.col("spelling") != ""), "spellings")
-    # In this order the most used spelling comes first.
-    node = F.struct((-F.col("uses")).alias("rarity"), "spelling")
-    links = one_edit_links(spellings.where(F.length("spelling") >= min_length), "spelling", node)
-    components = connected_components(links).select("node.spelling", F.col("component.spelling").alias("cluster"))
-    members = spellings.join(components, "spelling", "left").withColumn("cluster", F.coalesce("cluster", "spelling"))
+    rarity = (-F.col("uses")).alias("rarity")
+    nodes = spellings.withColumn("node", F.struct(rarity, F.md5("spelling").alias("digest")))
+    links = one_edit_links(nodes.where(F.length("spelling") >= min_length), "spelling", "node")
+    cluster = F.coalesce("component.digest", "node.digest").alias("cluster")
+    members = nodes.join(connected_components(links), "node", "left").select("spelling", "uses", cluster)
     members = materialize(members, "spelling-clusters")
-    clusters = members.groupBy("cluster").agg(*named(suggested=F.min(node)["spelling"], cluster_size=F.count("*")))
+    most_used = F.min_by("spelling", F.struct(rarity, "spelling"))
+    clusters = members.groupBy("cluster").agg(*named(suggested=most_used, cluster_size=F.count("*")))
     return lookup(members, clusters, "cluster").drop("cluster")
 
 
 def duplicate_candidate_log(candidates: DataFrame) -> DataFrame:
     """The ids that occur more than once, with the columns in which their rows disagree."""
     repeated = candidates.groupBy("candidate_id").count().where(F.col("count") > 1).select("candidate_id")
-    versions = lookup(candidates, repeated, "candidate_id", "inner").groupBy(candidates.columns).count()
+    hot = hot_keys(candidates, "candidate_id")
+    rows = lookup(count_hot_copies(candidates, "candidate_id", hot), repeated, "candidate_id", "inner", hot)
+    versions = add_up(rows, candidates.columns)
     # Null differs from any value; a struct makes `min` and `max` see it.
     conflicts = [F.when(F.min(F.struct(name)) != F.max(F.struct(name)), name) for name in KEEP_FIRST_BY[1:]]
     return versions.groupBy("candidate_id").agg(
-        (F.sum("count") - 1).alias("removed_rows"),
+        (F.sum(COPIES) - 1).alias("removed_rows"),
         F.count("*").alias("distinct_versions"),
         F.min("application_date").alias("kept_date"),
         F.max("application_date").alias("latest_date"),

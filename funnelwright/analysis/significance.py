@@ -49,7 +49,7 @@ def department_vs_rest_ttest(applicants: DataFrame, offers: DataFrame) -> DataFr
 
 def rejection_contingency(rejections: DataFrame) -> DataFrame:
     """Observed and expected `events.explained_rejections` for every recruiter name and reason."""
-    return statistics.expected_frequencies(rejections, "recruiter_name", "reject_reason", "rejections")
+    return statistics.expected_frequencies(rejections, "recruiter_name", "reject_reason", weight="rejections")
 
 
 def rejection_chi_square(rejections: DataFrame, *by: str) -> DataFrame:

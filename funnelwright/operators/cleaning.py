@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.text import LabelRule, standard_label
 from funnelwright.operators.reshape import named
-from funnelwright.operators.skew import hot_keys, is_among, spread_width
+from funnelwright.operators.skew import COPIES, count_copies, hot_keys, is_among, spread_width
 
 _COPIES_PER_RUN = 10_000
 
@@ -44,11 +44,11 @@ def flag_duplicates(rows: DataFrame, key: str, order_by: Sequence[str], flag: st
 
 def _flag_hot_duplicates(rows: DataFrame, key: str, order_by: Sequence[str], flag: str) -> DataFrame:
     """Compare each distinct row with the first of its key. Equal rows cross the shuffle as counts, in even runs."""
-    whole_row, copies, start = F.struct(*rows.columns), F.col("_copies"), F.col("_start")
+    whole_row, copies, start = F.struct(*rows.columns), F.col(COPIES), F.col("_start")
+    # One row per hot key.
     firsts = F.broadcast(dedup_earliest(rows, [key], order_by).select(whole_row.alias("_first")))
     return (
-        rows.groupBy(rows.columns)
-        .agg(F.count("*").alias("_copies"))
+        count_copies(rows)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN))))
         .repartition(spread_width(rows), *rows.columns, start)
         .join(firsts, F.col(key).eqNullSafe(F.col("_first")[key]))

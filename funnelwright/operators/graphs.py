@@ -13,10 +13,10 @@ from funnelwright.workspace import materialize
 _ORDERED_PASSES = 3
 
 
-def one_edit_links(texts: DataFrame, column: str, node: Column) -> DataFrame:
+def one_edit_links(texts: DataFrame, column: str, node: str) -> DataFrame:
     """Links `(node, other)` that connect distinct texts which differ by one inserted, deleted or replaced code point.
 
-    `node` identifies a text in the links. They point at the lowest nodes, so let likely hubs sort first.
+    The column `node` identifies a text in the links. They point at the lowest nodes, so let likely hubs sort first.
 
     Two such texts are equal once a gap is put at the place of the edit, either instead of a code point or between two.
     All texts that share a gapped form are within one edit of each other, so linking each to the first of them connects
@@ -24,9 +24,11 @@ def one_edit_links(texts: DataFrame, column: str, node: Column) -> DataFrame:
     """
     text, place = F.col(column), F.col("place")
     shortened = F.when(place < F.length(text), F.overlay(text, F.lit(""), place + 1, 1))
+    # Forms travel as digests, so that a long text adds to the shuffle by its length and not by the square of it.
     forms = (
-        texts.select(text, node.alias("node"), F.explode(F.sequence(F.lit(0), F.length(text))).alias("place"))
-        .select("node", place, F.explode(F.array(text, shortened)).alias("rest"))
+        texts.select(text, *named(node=node, whole=F.md5(text)))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select("node", place, F.explode(F.array("whole", F.md5(shortened))).alias("rest"))
         .where(F.col("rest").isNotNull())
     )
     links = forms.select("node", F.min("node").over(Window.partitionBy("place", "rest")).alias("other"))

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import as_column
 from funnelwright.operators.reshape import named
-from funnelwright.operators.skew import hot_keys, is_among, spread_width
+from funnelwright.operators.skew import COPIES, count_copies, hot_keys, is_among, spread_width
 from funnelwright.workspace import materialize
 
-COPIES = "copies"
 _SLICE = "_slice"
 
 WindowFunction = Callable[[Column, WindowSpec], Column]
@@ -120,14 +119,14 @@ class Sequences:
     _sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Sequences:
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str], hot: Sequence[Any] | None = None) -> Sequences:
         """Arrange `rows`, leaving out those with a null key.
 
         Rows that agree in key and order must be copies. They become one row, and the column `copies` counts them.
-        Select the needed columns first. Runs a job to find the hot keys, and stores their rows if there are any.
+        Select the needed columns first. Runs a job to find the `hot` keys unless they are given, and stores their rows.
         """
         rows = rows.where(F.col(key).isNotNull())
-        hot = hot_keys(rows, key)
+        hot = hot_keys(rows, key) if hot is None else hot
         if not hot:
             return cls(key, tuple(order), (), _fold_copies(rows, key, order), None)
         is_hot = is_among(key, hot)
@@ -213,6 +212,5 @@ def _cut(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
 
     The bounds of the ranges come from a sample, so the result is stored: every later reader must see the same slices.
     """
-    folded = rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
-    ranges = folded.repartitionByRange(spread_width(rows), key, *order).withColumn(_SLICE, F.spark_partition_id())
-    return materialize(ranges, "hot-sequences")
+    ranges = count_copies(rows).repartitionByRange(spread_width(rows), key, *order)
+    return materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "hot-sequences")

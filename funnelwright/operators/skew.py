@@ -8,6 +8,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+COPIES = "copies"
+
 HOT_KEY_ROWS_SETTING = "spark.funnelwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -37,6 +39,18 @@ def is_among(key: str, values: Sequence[Any]) -> Column:
     return known | F.col(key).isNull() if None in values else known
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, with their number of `copies`. Equal rows are counted before they are shuffled."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
+
+
+def count_hot_copies(rows: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
+    """Like `count_copies` for the `hot` keys. All other rows stay where they are, each as one copy."""
+    single = rows.withColumn(COPIES, F.lit(1).cast("long"))
+    is_hot = is_among(key, hot)
+    return single.where(~is_hot).unionByName(count_copies(rows.where(is_hot))) if hot else single
+
+
 def spread_width(rows: DataFrame) -> int:
     """Into how many parts a hot key is split: enough to occupy every shuffle partition and every core."""
     spark = rows.sparkSession

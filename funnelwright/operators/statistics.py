@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from funnelwright.functions.distributions import chi_square_p_value, student_t_p_value
 from funnelwright.functions.numbers import as_column, at_least, snap_to_zero, total
 from funnelwright.operators.reshape import named
-from funnelwright.operators.sequences import COPIES, Sequences, largest_before, sum_before
-from funnelwright.operators.skew import MAX_BROADCAST_ROWS
+from funnelwright.operators.sequences import Sequences, largest_before, sum_before
+from funnelwright.operators.skew import COPIES, MAX_BROADCAST_ROWS
 from funnelwright.workspace import materialize
 
 ALPHA = 0.05
@@ -113,35 +113,43 @@ def _observed_cells(rows: DataFrame, row: str, column: str, by: Sequence[str], w
     return labelled.groupBy(*by, row, column).agg(total(_weight(weight)).alias("observed"))
 
 
-def expected_frequencies(rows: DataFrame, row: str, column: str, weight: str | None = None) -> DataFrame:
+def expected_frequencies(
+    rows: DataFrame, row: str, column: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """Every cell of the `row` by `column` table, empty ones too, with its `observed` and `expected` count.
 
     The column labels travel in blocks of bounded size, which each row label unfolds in place. Neither margin has to be
     small, and the work is that of writing the result. Null labels are left out.
     """
-    cells = materialize(_observed_cells(rows, row, column, (), weight), "observed-cells")
-    column_totals = cells.groupBy(column).agg(F.sum("observed").alias("column_total"))
-    labels, n = column_totals.agg(F.count("*"), total("column_total")).first()
-    block_count = labels // _LABELS_PER_BLOCK + 1
-    block = F.pmod(F.hash(column), F.lit(block_count)).alias("block")
-    blocks = column_totals.groupBy(block).agg(F.collect_list(F.struct(column, "column_total")).alias("labels"))
-    row_totals = cells.groupBy(row).agg(F.sum("observed").cast("double").alias("row_total"))
+    # Inside a struct, null equals null, so a table whose `by` is null survives the joins.
+    table = F.struct(F.lit(True).alias("_any"), *by)
+    cells = materialize(_observed_cells(rows, row, column, by, weight).withColumn("_table", table), "observed-cells")
+    row_totals = cells.groupBy("_table", *by, row).agg(F.sum("observed").cast("double").alias("row_total"))
+    column_totals = cells.groupBy("_table", column).agg(F.sum("observed").alias("column_total"))
+    labels, widest = column_totals.groupBy("_table").count().agg(total("count"), F.max("count")).first()
+
+    block_count = (widest or 0) // _LABELS_PER_BLOCK + 1
+    blocks = (
+        column_totals.groupBy("_table", F.pmod(F.hash(column), F.lit(block_count)).alias("block"))
+        .agg(*named(labels=F.collect_list(F.struct(column, "column_total")), n=F.sum("column_total")))
+        .withColumn("n", F.sum("n").over(Window.partitionBy("_table")))
+    )
     grid = (
         row_totals.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(block_count - 1))))
-        .join(F.broadcast(blocks) if labels <= MAX_BROADCAST_ROWS else blocks, "block")
-        .select(row, "row_total", F.inline("labels"))
+        .join(F.broadcast(blocks) if labels <= MAX_BROADCAST_ROWS else blocks, ["_table", "block"])
+        .select(*row_totals.columns, "n", F.inline("labels"))
     )
-    return grid.join(cells, [row, column], "left").select(
-        row,
-        column,
-        F.coalesce("observed", F.lit(0)).alias("observed"),
-        F.try_divide(F.col("row_total") * F.col("column_total"), F.lit(n)).alias("expected"),
+    expected = F.col("row_total") * F.col("column_total") / F.col("n")
+    return grid.join(cells.drop(*by), ["_table", row, column], "left").select(
+        *by, row, column, *named(observed=F.coalesce("observed", F.lit(0)), expected=expected)
     )
 
 
-def contingency_table(rows: DataFrame, row: str, column: str, weight: str | None = None) -> DataFrame:
+def contingency_table(
+    rows: DataFrame, row: str, column: str, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """The `observed` count of every pair of a row label and a column label, 0 where they never meet."""
-    return expected_frequencies(rows, row, column, weight).drop("expected")
+    return expected_frequencies(rows, row, column, by, weight).drop("expected")
 
 
 def chi_square_test(
@@ -216,7 +224,7 @@ def pearson_test(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> Dat
 def with_q_values(tests: DataFrame) -> DataFrame:
     """Add `q_value`: the Benjamini-Hochberg adjustment of `p_value` over the rows that have one.
 
-    Ranks and the running minimum need all p-values in order. They form one sequence, which is sliced if it is long.
+    Ranks and the running minimum need all p-values in order. They form one sequence, which is scanned in slices.
     """
     tests = materialize(tests, "p-values")
     tested = tests.where(F.col("p_value").isNotNull())
@@ -224,7 +232,7 @@ def with_q_values(tests: DataFrame) -> DataFrame:
     falling = tested.select(F.lit(0).alias("family"), (-F.col("p_value")).alias("position"), "p_value")
     scaled = F.col("p_value") * count / (count - F.col("larger"))
     adjusted = (
-        Sequences.of(falling, "family", ["position"])
+        Sequences.of(falling, "family", ["position"], hot=[0])
         .scan(larger=sum_before(COPIES))
         .scan(negated_minimum=largest_before(-scaled))
         .rows()

@@ -24,6 +24,7 @@ def merge_candidate_imports(spark: SparkSession, data_dir: str, output: str | No
 
     last = table.last_batch()
     merged = {table.notes(number)["batch_date"] for number in range(1, last + 1)}
+    # One value per day on which a batch arrived.
     arrived = sorted(row.batch_date for row in raw.candidate_imports.select("batch_date").distinct().collect())
     pending = [day for day in arrived if day.isoformat() not in merged]
     for number, day in enumerate(pending, start=last + 1):

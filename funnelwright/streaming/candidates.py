@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from funnelwright.analysis.cleaning import with_standard_channel
-from funnelwright.sources.feeds import BAD_VALUE, OK, parse_lines, typed_fields
+from funnelwright.sources.feeds import BAD_VALUE, OK, number_lines, parse_lines, scan_lines, typed_fields
 from funnelwright.sources.schemas import FEED_SCHEMAS
 from funnelwright.streaming.job import StreamJob
+from funnelwright.workspace import cached
 
 _FEED = "candidates"
 
 
 class CandidateFiles(StreamJob):
-    """Type and standardise the lines of candidate files as they arrive. Unreadable lines go to a quarantine."""
+    """Type and standardise the lines of candidate files as they arrive. Unreadable lines go to a quarantine.
+
+    `watch` takes the files themselves; `start` takes a stream of their numbered lines.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
@@ -28,14 +35,21 @@ class CandidateFiles(StreamJob):
         """The lines that were set aside, with the reason."""
         return self._quarantine.read()
 
+    def watch(self, folder: str, **trigger: Any) -> StreamingQuery:
+        """Start on the CSV files that arrive in `folder`."""
+        return self.start(scan_lines(self.spark.readStream, folder, _FEED), **trigger)
+
     def _prepare(self, lines: DataFrame) -> DataFrame:
-        schema = FEED_SCHEMAS[_FEED]
-        records = parse_lines(lines.where(F.col("feed") == _FEED), {_FEED: schema}).where(F.col("status").isNotNull())
-        typed = records.select("file_name", "line_no", "line_text", "status", *typed_fields(schema))
-        reason = F.when(F.col("status") != OK, F.col("status")).when(F.col("candidate_id").isNull(), BAD_VALUE)
-        return typed.withColumn("reason", reason)
+        return lines.where(F.col("feed") == _FEED)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        good = F.col("reason").isNull()
-        self._candidates.commit(number, with_standard_channel(batch.where(good)))
-        self._quarantine.commit(number, batch.where(~good))
+        schema, status = FEED_SCHEMAS[_FEED], F.col("status")
+        lines = batch if "line_no" in batch.columns else number_lines(batch)
+        records = (
+            parse_lines(lines, {_FEED: schema})
+            .select("file_name", "line_no", "line_text", status, *typed_fields(schema))
+            .withColumn("reason", F.when((status == OK) & F.col("candidate_id").isNull(), BAD_VALUE).otherwise(status))
+        )
+        with cached(records):
+            self._candidates.commit(number, with_standard_channel(records.where(F.col("reason") == OK)))
+            self._quarantine.commit(number, records.where(F.col("reason") != OK))

@@ -13,6 +13,7 @@ from funnelwright.operators.cleaning import (
     missing_rate,
 )
 from funnelwright.operators.constraints import Constraints, check_constraints, with_verdict
+from funnelwright.workspace import materialize
 from tests.compare import assert_rows, rows_of
 from tests.datasets import day, frame
 
@@ -31,7 +32,7 @@ def test_dedup_prefers_a_dated_row_and_ignores_row_order(spark):
 
 def test_a_hot_group_of_copies_is_flagged_whole_and_stays_spread(spark, hot_keys_everywhere):
     copies = spark.range(60_001).select(F.lit(1).alias("id"), (F.col("id") % 2).alias("version"))
-    flagged = flag_duplicates(copies, "id", ["version"], "repeat")
+    flagged = flag_duplicates(materialize(copies, "copies"), "id", ["version"], "repeat")
     assert_rows(flagged.groupBy("version", "repeat").count(), [(0, False, 1), (0, True, 30_000), (1, True, 30_000)])
     assert flagged.select(F.spark_partition_id()).distinct().count() > 3
 

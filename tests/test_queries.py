@@ -14,6 +14,7 @@ SKEW_AWARE = [
     "channel_spelling_clusters",
     "channel_spelling_map",
     "decline_survey_list",
+    "duplicate_candidate_log",
     "event_log_anomalies",
     "hire_durations",
     "load_with_quarantine",

@@ -4,6 +4,7 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from funnelwright.plans import incremental
 from funnelwright.plans.index import all_queries
@@ -108,19 +109,21 @@ def test_an_earlier_application_corrects_time_to_hire(spark, deliveries, tmp_pat
     assert_rows(backfill(job, candidates, offers), [("Design", day(0), 1, 16.0)])
 
 
-def test_a_running_job_picks_up_files_and_quarantines_bad_lines(spark, deliveries, tmp_path):
+def test_a_running_job_picks_up_files_and_quarantines_bad_lines(spark, tmp_path):
     # The damaged lines are made up for the test.
-    texts = ["header", '1,"Ott, Eli", li ,2024-01-01,,', ",Kim,,,,", '2,"Kim', ""]
-    lines = [(number, "candidates", "a.csv", number, text) for number, text in enumerate(texts, start=1)]
+    files = {"a.csv": 'header\n1,"Ott, Eli", li ,2024-01-01,,\n', "b.csv": '9,Max,,,,\r\n,Kim,,,,\r\n\r\n2,"Kim'}
     (tmp_path / "inbox").mkdir()
     job = CandidateFiles(spark, f"{tmp_path}/job")
-    stream = spark.readStream.schema(RAW_SCHEMAS["export_lines"]).parquet(f"{tmp_path}/inbox")
-    query = job.start(stream, processingTime="100 milliseconds")
+    query = job.watch(f"{tmp_path}/inbox", processingTime="100 milliseconds")
     try:
-        for part in deliveries("export_lines", lines[:2], lines[2:]):
-            part.write.mode("append").parquet(f"{tmp_path}/inbox")
+        for name, text in files.items():
+            (tmp_path / name).write_text(text, newline="")
+            (tmp_path / "inbox" / name).hardlink_to(tmp_path / name)
             query.processAllAvailable()
     finally:
         query.stop()
-    assert_rows(job.result(), [("a.csv", 1, "Ott, Eli", "LinkedIn", day(0), None, None)])
-    assert_rows(job.quarantine(), [("a.csv", 3, texts[2], "bad_value"), ("a.csv", 4, texts[3], "malformed")])
+    job.watch(f"{tmp_path}/inbox").awaitTermination()
+    short_name = {"file_name": F.substring_index("file_name", "/", -1)}
+    assert_rows(job.result().withColumns(short_name), [("a.csv", 1, "Ott, Eli", "LinkedIn", day(0), None, None)])
+    refused = [("b.csv", 2, ",Kim,,,,", "bad_value"), ("b.csv", 4, '2,"Kim', "malformed")]
+    assert_rows(job.quarantine().withColumns(short_name), refused)

@@ -74,11 +74,12 @@ def test_a_long_chain_is_one_component(spark):
 def test_one_edit_links_connect_what_all_pairs_would(spark):
     rng = random.Random(3)
     words = {"".join(rng.choices("abé😀", k=rng.randint(4, 6))) for _ in range(120)}
+    words |= {"long" * 2_000 + end for end in ("", "a", "ab", "😀😀😀😀")}
     texts = frame(spark, "text string", [(word,) for word in words])
-    all_pairs = texts.toDF("node").join(texts.toDF("other"), F.levenshtein("node", "other") == 1)
+    all_pairs = texts.toDF("node").join(texts.toDF("other"), F.levenshtein("node", "other", 1) == 1)
     expected = groups_of(connected_components(all_pairs))
     assert len(expected) > 3
-    assert groups_of(connected_components(one_edit_links(texts, "text", F.col("text")))) == expected
+    assert groups_of(connected_components(one_edit_links(texts, "text", "text"))) == expected
 
 
 @pytest.mark.parametrize("max_dense_states", [200, 3], ids=["dense", "by joins"])
