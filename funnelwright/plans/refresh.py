@@ -68,9 +68,11 @@ def full_refresh(
     run = len(runs.names()) + 1
     runs.record(str(run), application_id=spark.sparkContext.applicationId)
 
-    steps = _Steps(spark, raw_folder, output, database or database_for(output))
+    steps = _Steps(spark, raw_folder, output, database or database_for(spark, output))
     for name in wanted:
-        if not finished.has(name):
+        if finished.has(name):
+            logger.info("Run %d: step %s is finished already", run, name)
+        else:
             logger.info("Run %d: starting step %s", run, name)
             finished.record(name, finished_in_run=run, row_count=getattr(steps, name)())
 

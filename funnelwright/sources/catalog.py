@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from funnelwright.operators.reshape import no_rows
+from funnelwright.sources.paths import absolute
 
 
 def reset_tables(spark: SparkSession, schemas: Mapping[str, StructType], database: str, location: str) -> None:
@@ -16,6 +17,7 @@ def reset_tables(spark: SparkSession, schemas: Mapping[str, StructType], databas
     `schemas` lists parents first. Creating a table by an empty overwrite also replaces files that an interrupted
     load left behind.
     """
+    location = absolute(spark, location)
     _create_database(spark, database, location)
     for name in reversed(list(schemas)):
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": f"{database}.{name}"})
@@ -33,6 +35,7 @@ def load_tables(tables: Mapping[str, DataFrame], database: str) -> None:
 
 def attach_tables(spark: SparkSession, schemas: Mapping[str, StructType], database: str, location: str) -> None:
     """Register tables that an earlier session loaded, for catalogs that don't outlive a session."""
+    location = absolute(spark, location)
     _create_database(spark, database, location)
     for name, schema in schemas.items():
         if not spark.catalog.tableExists(f"{database}.{name}"):

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from funnelwright.sources.paths import refuse_to_overwrite_input
+
 # A quoted value may hold line breaks, so a file can't be split among readers. Bounded files keep reads parallel.
 MAX_RECORDS_PER_FILE = 2_000_000
 
@@ -52,6 +54,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     If `rows` is sorted, the files hold that order when taken by name.
     """
+    refuse_to_overwrite_input(rows, path)
     rows.write.mode("overwrite").options(
         **_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", maxRecordsPerFile=MAX_RECORDS_PER_FILE
     ).csv(path)

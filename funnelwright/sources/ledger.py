@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from funnelwright.sources.paths import resolve
+
 _SUFFIX = ".json"
 
 
@@ -20,8 +22,7 @@ class Ledger:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files, self._folder = resolve(spark, folder)
 
     def names(self) -> list[str]:
         """The names of all entries, sorted."""

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from funnelwright.sources.paths import refuse_to_overwrite_input
+
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder. The declared schema saves a pass over the footers."""
@@ -15,6 +17,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows`, and return it as stored."""
+    refuse_to_overwrite_input(rows, path)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None)
     return read_parquet(rows.sparkSession, path, rows.schema).select(rows.columns)

@@ -1,6 +1,7 @@
 """What the jobs leave written, and what happens when they run again or are stopped."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
@@ -54,6 +55,24 @@ def test_a_load_replaces_whatever_was_there(spark, awkward_dir, small_dir, clean
         assert_rows(rows, clean_rows[name])
 
 
+def test_tables_land_at_a_relative_location(spark, awkward_dir, tmp_path):
+    location = tmp_path / "last week's 100% tables"
+    loading.load_clean_tables(spark, awkward_dir, os.path.relpath(location))
+    assert {path.parent.name for path in location.glob("*/*.parquet")} == set(LOAD_ORDER)
+
+
+def test_no_job_writes_over_its_own_input(spark, dataset, tmp_path):
+    data_dir, folder = dataset(job_roles=[(1, "Lead")]), f"{tmp_path}/raw exports"
+    with pytest.raises(ValueError, match="holds input"):
+        ingestion.conform_role_requests(spark, data_dir, output=data_dir)
+    cleaning.export_csv_folders(spark, data_dir, folder)
+    with pytest.raises(ValueError, match="holds input"):
+        cleaning.clean_csv_folders(spark, folder, f"file:{folder}/")
+    with pytest.raises(ValueError, match="holds input"):
+        loading.load_catalog(spark, Tables.from_csv(spark, folder), "over_csv", folder)
+    assert_rows(Tables.from_csv(spark, folder).job_roles.select("title"), [("Lead",)])
+
+
 def test_the_sql_database_holds_the_clean_values(spark, awkward_dir, clean_rows):
     database = SqlDatabase.embedded(spark)
     loading.load_sql_database(spark, awkward_dir, database)
