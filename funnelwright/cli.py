@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     load = on_clean_tables("load", _load, "replace the five tables of a catalog database")
     load.add_argument("database")
     load.add_argument("location", help="the folder for the tables' files")
+    load.add_argument("--buckets", type=int, help="bucket by candidate, so that reports needn't shuffle by candidate")
 
     to_sql = on_clean_tables("publish", _publish, "replace the five tables of a SQL database")
     to_sql.add_argument("url", help="the JDBC address")
@@ -129,7 +130,7 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return load_catalog(spark, _clean_tables(spark, options), options.database, options.location)
+    return load_catalog(spark, _clean_tables(spark, options), options.database, options.location, options.buckets)
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

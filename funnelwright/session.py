@@ -10,6 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+K = TypeVar("K")
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -41,9 +42,11 @@ def build_session(
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply `settings` to the session for the length of a block, then restore what was there."""
     before = {name: spark.conf.get(name, None) for name in settings}
+    # A setting that is in force already, perhaps through another thread's block, isn't this block's to restore.
+    before = {name: value for name, value in before.items() if value != settings[name]}
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in before:
+            spark.conf.set(name, settings[name])
         yield
     finally:
         for name, value in before.items():
@@ -53,7 +56,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
+def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> dict[K, T]:
     """Submit independent Spark actions at once, so the tail of one doesn't leave the cluster idle.
 
     Waits for all of them, and raises the first failure.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +12,20 @@ from funnelwright.operators.reshape import no_rows
 from funnelwright.sources.paths import absolute
 
 
-def reset_tables(spark: SparkSession, schemas: Mapping[str, StructType], database: str, location: str) -> None:
+class Buckets(NamedTuple):
+    """Storage in `number` hash buckets of `key`. Joins, groups and windows on that key then need no shuffle."""
+
+    number: int
+    key: str
+
+
+def reset_tables(
+    spark: SparkSession,
+    schemas: Mapping[str, StructType],
+    database: str,
+    location: str,
+    buckets: Mapping[str, Buckets] | None = None,
+) -> None:
     """Drop the tables, children first, and create them typed and empty under `location`.
 
     `schemas` lists parents first. Creating a table by an empty overwrite also replaces files that an interrupted
@@ -22,13 +36,18 @@ def reset_tables(spark: SparkSession, schemas: Mapping[str, StructType], databas
     for name in reversed(list(schemas)):
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": f"{database}.{name}"})
     for name, schema in schemas.items():
-        empty = no_rows(spark, schema)
-        empty.write.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=f"{location}/{name}")
+        writer = no_rows(spark, schema).write
+        if buckets and name in buckets:
+            writer = writer.bucketBy(*buckets[name]).sortBy(buckets[name].key)
+        writer.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=f"{location}/{name}")
 
 
-def load_tables(tables: Mapping[str, DataFrame], database: str) -> None:
+def load_tables(tables: Mapping[str, DataFrame], database: str, buckets: Mapping[str, Buckets] | None = None) -> None:
     """Replace the rows of existing tables, in the order given. Columns are matched by name."""
     for name, rows in tables.items():
+        if buckets and name in buckets:
+            # One task per bucket writes one file; otherwise every task would write a file for every bucket.
+            rows = rows.repartition(*buckets[name])
         target = f"{database}.{name}"
         rows.select(rows.sparkSession.table(target).columns).write.insertInto(target, overwrite=True)
 

@@ -50,6 +50,6 @@ class CandidateFiles(StreamJob):
             .select("file_name", "line_no", "line_text", status, *typed_fields(schema))
             .withColumn("reason", F.when((status == OK) & F.col("candidate_id").isNull(), BAD_VALUE).otherwise(status))
         )
+        good, refused = records.where(F.col("reason") == OK), records.where(F.col("reason") != OK)
         with cached(records):
-            self._candidates.commit(number, with_standard_channel(records.where(F.col("reason") == OK)))
-            self._quarantine.commit(number, records.where(F.col("reason") != OK))
+            self._commit_all(number, {self._candidates: with_standard_channel(good), self._quarantine: refused})

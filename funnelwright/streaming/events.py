@@ -7,8 +7,7 @@ and folds the copies within a batch before they are shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from abc import abstractmethod
 from datetime import date
 from typing import Any
 
@@ -31,12 +30,21 @@ from funnelwright.streaming.job import StreamJob
 from funnelwright.workspace import cached
 
 
-@contextmanager
-def _first_deliveries(seen: BatchTable, batch: DataFrame, number: int) -> Iterator[DataFrame]:
-    """The events that no earlier batch held, each once. Their ids are added to `seen`."""
-    with cached(not_yet_in(seen.read(before=number), batch, "event_id")) as events:
-        seen.commit(number, events.select("event_id").sortWithinPartitions("event_id"))
-        yield events
+class _CountsEventsOnce(StreamJob):
+    """A job that keeps the ids it has seen, and derives its tables' updates from the events that are new."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._seen = self._table("seen_events", "event_id bigint")
+
+    @abstractmethod
+    def _updates(self, events: DataFrame) -> dict[BatchTable, DataFrame]:
+        """What each table gains from events that no earlier batch held."""
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        with cached(not_yet_in(self._seen.read(before=number), batch, "event_id")) as events:
+            ids = events.select("event_id").sortWithinPartitions("event_id")
+            self._commit_all(number, {self._seen: ids, **self._updates(events)})
 
 
 class CleanEvents(StreamJob):
@@ -62,7 +70,7 @@ class CleanEvents(StreamJob):
         self._events.commit(number, join_recruiters(events, self._names, batch, "left"))
 
 
-class WeeklyStageCounts(StreamJob):
+class WeeklyStageCounts(_CountsEventsOnce):
     """Count outcomes per week and stage. Events entered more than `late_days` after their date are set aside.
 
     Lateness is judged on each event's own two dates, not on a watermark, so it doesn't depend on the batches.
@@ -93,15 +101,14 @@ class WeeklyStageCounts(StreamJob):
         is_late = F.datediff(F.col("recorded_at").cast("date"), "event_date") > self._late_days
         return events.where(F.col("event_date").isNotNull()).withColumn("is_late", is_late)
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        counts = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in OUTCOME_COUNTS.items()]
-        with _first_deliveries(self._seen, batch, number) as events:
-            self._late.commit(number, events.where("is_late"))
-            timely = events.where("NOT is_late").withColumn("week_start", period_start("event_date", "week"))
-            self._counts.commit(number, timely.groupBy(*self._KEYS).agg(F.count("*").alias("events"), *counts))
+    def _updates(self, events: DataFrame) -> dict[BatchTable, DataFrame]:
+        outcomes = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in OUTCOME_COUNTS.items()]
+        timely = events.where(~F.col("is_late")).withColumn("week_start", period_start("event_date", "week"))
+        counts = timely.groupBy(*self._KEYS).agg(F.count("*").alias("events"), *outcomes)
+        return {self._counts: counts, self._late: events.where("is_late")}
 
 
-class CandidateStatus(StreamJob):
+class CandidateStatus(_CountsEventsOnce):
     """Keep each candidate's latest stage and outcome, from events that arrive in any order."""
 
     _LATEST = ("event_date", "event_id", "stage_name", "outcome", "recruiter_id")
@@ -130,9 +137,8 @@ class CandidateStatus(StreamJob):
     def _prepare(self, events: DataFrame) -> DataFrame:
         return events.select("candidate_id", *self._LATEST).dropna(subset=["candidate_id", "event_date"])
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        with _first_deliveries(self._seen, batch, number) as events:
-            self._status.commit(number, events.withColumns({"events": F.lit(1), "first_date": F.col("event_date")}))
+    def _updates(self, events: DataFrame) -> dict[BatchTable, DataFrame]:
+        return {self._status: events.withColumns({"events": F.lit(1), "first_date": F.col("event_date")})}
 
     def _combine(self, statuses: DataFrame) -> DataFrame:
         combined = named(events=F.sum("events"), first_date=F.min("first_date"), latest=F.max(F.struct(*self._LATEST)))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from funnelwright.session import run_together
 from funnelwright.sources.batch_table import BatchTable
 
 
@@ -48,3 +51,7 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: StructType | str, **options: Any) -> BatchTable:
         return BatchTable(self.spark, f"{self.output}/{name}", schema, **options)
+
+    def _commit_all(self, number: int, updates: Mapping[BatchTable, DataFrame]) -> None:
+        """Commit one batch to several tables at once."""
+        run_together(self.spark, {table: partial(table.commit, number, rows) for table, rows in updates.items()})

@@ -93,8 +93,7 @@ class TimeToHire(StreamJob):
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         is_hire = F.col("accepted").isNotNull()
-        self._applications.commit(number, batch.where(~is_hire))
-        self._hires.commit(number, batch.where(is_hire))
+        self._commit_all(number, {self._applications: batch.where(~is_hire), self._hires: batch.where(is_hire)})
         touched = touched_by(batch, "candidate_id")
         now, before = self._figures(touched, before=number + 1), self._figures(touched, before=number)
         self._report.commit(number, _difference(now, before, ["hires", "days"]))

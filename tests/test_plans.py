@@ -4,8 +4,15 @@ import re
 
 import pytest
 
+from funnelwright.analysis.cleaning import clean_funnel_tables
+from funnelwright.analysis.funnel import source_quality
+from funnelwright.analysis.waits import time_in_stage
 from funnelwright.plans.index import all_queries
+from funnelwright.plans.loading import load_catalog
 from funnelwright.session import session_settings
+from funnelwright.sources.schemas import LOAD_ORDER
+from funnelwright.sources.tables import Tables
+from tests.compare import assert_matches_sql
 
 QUERIES = all_queries()
 
@@ -55,3 +62,23 @@ def test_duplicate_candidates_are_dropped_before_the_shuffle(plan):
 
 def test_applicant_pools_need_no_range_join(plan):
     assert set(re.findall("Join condition: (.*)", plan("role_applicant_pool"))) == {"None"}
+
+
+def test_bucketed_tables_need_no_shuffle_by_candidate(spark, small_dir, tmp_path, capsys):
+    load_catalog(spark, clean_funnel_tables(Tables.from_parquet(spark, small_dir)), "bucketed", str(tmp_path), 4)
+    tables = Tables.from_catalog(spark, "bucketed")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        reports = {
+            "source_quality": source_quality(tables.candidates, tables.offers),
+            "time_in_stage": time_in_stage(tables.stage_events),
+        }
+        for name, report in reports.items():
+            report.explain()
+            assert "hashpartitioning(candidate_id" not in capsys.readouterr().out
+            assert_matches_sql(report, name, small_dir)
+
+
+def test_a_table_with_a_hot_candidate_is_not_bucketed(spark, awkward_dir, tmp_path, hot_keys_everywhere):
+    load_catalog(spark, clean_funnel_tables(Tables.from_parquet(spark, awkward_dir)), "skewed", str(tmp_path), 4)
+    layouts = {name: spark.sql(f"SHOW CREATE TABLE skewed.{name}").first()[0] for name in LOAD_ORDER}
+    assert [name for name, layout in layouts.items() if "BUCKETS" in layout] == ["candidates"]
