@@ -21,13 +21,13 @@ def is_loss(outcome: str = "outcome") -> Column:
     return F.coalesce(F.col(outcome).isin(*LOSSES), F.lit(False))
 
 
-def timelines(events: DataFrame, *columns: Column | str) -> Sequences:
+def timelines(events: DataFrame, *columns: Column | str, distinct: bool = True) -> Sequences:
     """Each candidate's dated events, by date and then in order of entry, carrying `columns`.
 
-    An event that was delivered several times is one row, with its number of `copies`.
+    A row stands for `copies` deliveries of its event. With `distinct`, no event has more than one row.
     """
     dated = events.where(F.col("event_date").isNotNull()).select("candidate_id", "event_date", "event_id", *columns)
-    return Sequences.of(dated, "candidate_id", ["event_date", "event_id"])
+    return Sequences.of(dated, "candidate_id", ["event_date", "event_id"], distinct=distinct)
 
 
 def stage_gaps(events: DataFrame, *columns: str, count_repeats: bool = False) -> DataFrame:
@@ -35,7 +35,7 @@ def stage_gaps(events: DataFrame, *columns: str, count_repeats: bool = False) ->
 
     A row stands for `gaps` equal gaps. With `count_repeats`, each repeated delivery adds a gap of 0 days.
     """
-    steps = timelines(events, *columns).scan(next_date=following("event_date")).rows()
+    steps = timelines(events, *columns, distinct=not count_repeats).scan(next_date=following("event_date")).rows()
     wait = F.array(F.struct(*named(days=F.datediff("next_date", "event_date"), gaps=F.lit(1).cast("long"))))
     repeats = F.struct(*named(days=F.lit(0), gaps=F.col(COPIES) - 1))
     gaps = F.when(F.col(COPIES) > 1, F.array_append(wait, repeats)).otherwise(wait) if count_repeats else wait

@@ -56,6 +56,13 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
+    def on_raw_exports(name: str, run: Command, summary: str) -> argparse.ArgumentParser:
+        added = command(name, run, summary)
+        added.add_argument("raw_folder", help="the folder that holds <table>.csv files or <table> folders")
+        renamed = "an export that isn't called like its table"
+        added.add_argument("--file", action="append", default=[], type=_table_path, metavar="TABLE=NAME", help=renamed)
+        return added
+
     def on_clean_tables(name: str, run: Command, summary: str) -> argparse.ArgumentParser:
         added = command(name, run, summary)
         source = added.add_mutually_exclusive_group(required=True)
@@ -70,11 +77,9 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", _ingest, "read CSV files into Parquet tables, quarantining unreadable lines")
     ingest.add_argument("output")
-    ingest.add_argument("feeds", nargs="+", type=_feed, metavar="FEED=PATH", help=f"feeds: {', '.join(FEED_SCHEMAS)}")
+    ingest.add_argument("feeds", nargs="+", type=_table_path, metavar="TABLE=PATH", help=", ".join(FEED_SCHEMAS))
 
-    clean = command("clean", _clean, "clean five raw CSV folders")
-    clean.add_argument("raw_folder")
-    clean.add_argument("clean_folder")
+    on_raw_exports("clean", _clean, "clean five raw CSV exports").add_argument("clean_folder")
 
     load = on_clean_tables("load", _load, "replace the five tables of a catalog database")
     load.add_argument("database")
@@ -93,19 +98,18 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("output")
     forecast.add_argument("--target", type=float, default=QUARTER_TARGET, help="the hires wanted in the next quarter")
 
-    refresh = command("refresh", _refresh, "run all steps from raw CSV to forecast, going on after a stop")
-    refresh.add_argument("raw_folder")
+    refresh = on_raw_exports("refresh", _refresh, "run all steps from raw CSV to forecast, going on after a stop")
     refresh.add_argument("output")
     refresh.add_argument("--database")
     refresh.add_argument("--stop-after", choices=STEPS)
     return parser
 
 
-def _feed(text: str) -> tuple[str, str]:
-    feed, _, path = text.partition("=")
-    if feed not in FEED_SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected FEED=PATH with one of {', '.join(FEED_SCHEMAS)}")
-    return feed, path
+def _table_path(text: str) -> tuple[str, str]:
+    table, _, path = text.partition("=")
+    if table not in FEED_SCHEMAS or not path:
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {', '.join(FEED_SCHEMAS)}")
+    return table, path
 
 
 def _clean_tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
@@ -126,7 +130,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return clean_csv_folders(spark, options.raw_folder, options.clean_folder)
+    return clean_csv_folders(spark, options.raw_folder, options.clean_folder, dict(options.file))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -153,4 +157,5 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return full_refresh(spark, options.raw_folder, options.output, options.database, options.stop_after)
+    files = dict(options.file)
+    return full_refresh(spark, options.raw_folder, options.output, options.database, options.stop_after, files)

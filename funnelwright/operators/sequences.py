@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import as_column
 from funnelwright.operators.reshape import named
-from funnelwright.operators.skew import COPIES, count_copies, hot_keys, is_among, spread_width
+from funnelwright.operators.skew import COPIES, as_single_copies, count_copies, hot_keys, is_among, spread_width
 from funnelwright.workspace import materialize
 
 _SLICE = "_slice"
 
-WindowFunction = Callable[[Column, WindowSpec], Column]
+# An aggregate of a value, given the value and each row's position in its sequence.
+OrderedAggregate = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
@@ -33,12 +34,12 @@ class Scan:
     """A window function of `value` that gives every row a result.
 
     On a sliced sequence, `over` runs twice: within each slice, and across the slices, each of which `summarise` has
-    reduced to one value, given the rows' positions. `stitch` puts the two results together.
+    reduced to one value. `stitch` puts the two results together.
     """
 
     value: Column
-    over: WindowFunction
-    summarise: Callable[[Column, Column], Column]
+    over: Callable[[Column, WindowSpec], Column]
+    summarise: OrderedAggregate
     stitch: Callable[[Column, Column, WindowSpec], Column]
 
 
@@ -86,26 +87,27 @@ class Fold:
     """An aggregate of `value` in sequence order, which can be applied again to its results on consecutive slices."""
 
     value: Column
-    over: WindowFunction
+    aggregate: OrderedAggregate
 
 
 def last(value: Column | str) -> Fold:
     """`value` in the last row."""
-    return Fold(as_column(value), lambda item, _: item)
+    return Fold(as_column(value), F.max_by)
 
 
 def summed(value: Column | str) -> Fold:
     """The sum of `value`."""
-    return Fold(as_column(value), lambda item, window: F.sum(item).over(window))
+    return Fold(as_column(value), lambda item, _: F.sum(item))
 
 
 def joined(text: Column | str, separator: str) -> Fold:
     """The non-null values of `text` in order, with `separator` between them; null if there are none."""
 
-    def over(item: Column, window: WindowSpec) -> Column:
-        return F.when(F.count(item).over(window) > 0, F.array_join(F.collect_list(item).over(window), separator))
+    def aggregate(item: Column, position: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct(*named(position=position, item=item))))
+        return F.when(F.count(item) > 0, F.array_join(in_order["item"], separator))
 
-    return Fold(as_column(text), over)
+    return Fold(as_column(text), aggregate)
 
 
 @dataclass(frozen=True)
@@ -119,18 +121,21 @@ class Sequences:
     _sliced: DataFrame | None
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, order: Sequence[str], hot: Sequence[Any] | None = None) -> Sequences:
+    def of(
+        cls, rows: DataFrame, key: str, order: Sequence[str], hot: Sequence[Any] | None = None, distinct: bool = True
+    ) -> Sequences:
         """Arrange `rows`, leaving out those with a null key.
 
         Rows that agree in key and order must be copies. They become one row, and the column `copies` counts them.
+        Without `distinct`, that happens for hot keys only, which saves a window over all other rows.
+
         Select the needed columns first. Runs a job to find the `hot` keys unless they are given, and stores their rows.
         """
         rows = rows.where(F.col(key).isNotNull())
         hot = hot_keys(rows, key) if hot is None else hot
-        if not hot:
-            return cls(key, tuple(order), (), _fold_copies(rows, key, order), None)
-        is_hot = is_among(key, hot)
-        whole, sliced = _fold_copies(rows.where(~is_hot), key, order), _cut(rows.where(is_hot), key, order)
+        ordinary = rows.where(~is_among(key, hot)) if hot else rows
+        whole = _fold_copies(ordinary, key, order) if distinct else as_single_copies(ordinary)
+        sliced = _cut(rows.where(is_among(key, hot)), key, order) if hot else None
         return cls(key, tuple(order), tuple(hot), whole, sliced)
 
     def scan(self, **scans: Scan) -> Sequences:
@@ -160,7 +165,7 @@ class Sequences:
         if self._sliced is None:
             return folded
         per_slice = _fold(self._spread(self._sliced), [self.key, _SLICE], self.order, folds)
-        again = {name: Fold(F.col(name), fold.over) for name, fold in folds.items()}
+        again = {name: Fold(F.col(name), fold.aggregate) for name, fold in folds.items()}
         return folded.unionByName(_fold(per_slice, [self.key], [_SLICE], again))
 
     def _apply(
@@ -191,12 +196,9 @@ class Sequences:
 
 
 def _fold(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """Evaluate the folds on the last row of each sequence. The rows are sorted already, which a window can use."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    all_rows = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = {name: fold.over(fold.value, all_rows) for name, fold in folds.items()}
-    is_last = F.lead(keys[0]).over(window).isNull()
-    return rows.select(*keys, *named(**results, _is_last=is_last)).where("_is_last").drop("_is_last")
+    """An aggregation, not a window: that would copy a sequence's collected values onto every one of its rows."""
+    position = F.struct(*order)
+    return rows.groupBy(*keys).agg(*[fold.aggregate(fold.value, position).alias(name) for name, fold in folds.items()])
 
 
 def _fold_copies(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

@@ -44,10 +44,14 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(rows.columns).agg(F.count("*").alias(COPIES))
 
 
+def as_single_copies(rows: DataFrame) -> DataFrame:
+    """The rows as they are, in the shape of `count_copies`."""
+    return rows.withColumn(COPIES, F.lit(1).cast("long"))
+
+
 def count_hot_copies(rows: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
     """Like `count_copies` for the `hot` keys. All other rows stay where they are, each as one copy."""
-    single = rows.withColumn(COPIES, F.lit(1).cast("long"))
-    is_hot = is_among(key, hot)
+    single, is_hot = as_single_copies(rows), is_among(key, hot)
     return single.where(~is_hot).unionByName(count_copies(rows.where(is_hot))) if hot else single
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,52 +25,58 @@ logger = logging.getLogger(__name__)
 STEPS = ("clean", "load", "reports", "tests", "forecast")
 
 
+@dataclass(frozen=True)
 class _Steps:
     """One method per step. Steps share only what they write, and each returns the number of rows it left written."""
 
-    def __init__(self, spark: SparkSession, raw_folder: str, output: str, database: str):
-        self._spark = spark
-        self._raw_folder = raw_folder
-        self._output = output
-        self._database = database
+    spark: SparkSession
+    raw_folder: str
+    files: Mapping[str, str] | None
+    output: str
+    database: str
 
     def clean(self) -> int:
-        summary = clean_csv_folders(self._spark, self._raw_folder, f"{self._output}/clean")
+        summary = clean_csv_folders(self.spark, self.raw_folder, f"{self.output}/clean", self.files)
         return summary.where(F.col("metric").isin(*LOAD_ORDER)).agg(F.sum("value")).first()[0]
 
     def load(self) -> int:
-        clean = Tables.from_csv(self._spark, f"{self._output}/clean")
-        loaded = load_catalog(self._spark, clean, self._database, f"{self._output}/tables")
+        clean = Tables.from_csv(self.spark, f"{self.output}/clean")
+        loaded = load_catalog(self.spark, clean, self.database, f"{self.output}/tables")
         return loaded.agg(F.sum("row_count")).first()[0]
 
     def reports(self) -> int:
-        return write_reports(self._loaded(), f"{self._output}/reports").agg(F.sum("row_count")).first()[0]
+        return write_reports(self._loaded(), f"{self.output}/reports").agg(F.sum("row_count")).first()[0]
 
     def tests(self) -> int:
-        return write_test_report(self._spark, self._loaded(), f"{self._output}/tests").count()
+        return write_test_report(self.spark, self._loaded(), f"{self.output}/tests").count()
 
     def forecast(self) -> int:
-        return write_forecast(self._loaded(), f"{self._output}/forecast").count()
+        return write_forecast(self._loaded(), f"{self.output}/forecast").count()
 
     def _loaded(self) -> Tables:
-        attach_tables(self._spark, CLEAN_SCHEMAS, self._database, f"{self._output}/tables")
-        return Tables.from_catalog(self._spark, self._database)
+        attach_tables(self.spark, CLEAN_SCHEMAS, self.database, f"{self.output}/tables")
+        return Tables.from_catalog(self.spark, self.database)
 
 
 def full_refresh(
-    spark: SparkSession, raw_folder: str, output: str, database: str | None = None, stop_after: str | None = None
+    spark: SparkSession,
+    raw_folder: str,
+    output: str,
+    database: str | None = None,
+    stop_after: str | None = None,
+    files: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Run the steps that `output` doesn't yet record as finished, up to `stop_after`, and list all finished steps.
 
     A step is recorded only after all its output is written, and an unrecorded step replaces whatever it left behind.
-    Each new set of exports needs an output folder of its own.
+    Each new set of exports needs an output folder of its own. `files` is passed on to `clean_csv_folders`.
     """
     wanted = STEPS[: STEPS.index(stop_after) + 1] if stop_after else STEPS
     runs, finished = Ledger(spark, f"{output}/progress/runs"), Ledger(spark, f"{output}/progress/steps")
     run = len(runs.names()) + 1
     runs.record(str(run), application_id=spark.sparkContext.applicationId)
 
-    steps = _Steps(spark, raw_folder, output, database or database_for(spark, output))
+    steps = _Steps(spark, raw_folder, files, output, database or database_for(spark, output))
     for name in wanted:
         if finished.has(name):
             logger.info("Run %d: step %s is finished already", run, name)

@@ -1,14 +1,15 @@
-"""The streaming jobs, run over the stored tables in several deliveries.
+"""The streaming jobs, run until they have caught up with the stored tables. To keep one running, call its `start`.
 
-This is how a job is brought up to date before it goes live. To run one on a live source, call its `start`.
+Most jobs take their input in any order. They stream the tables' files where they lie, and given the same `output`, a
+later run reads only the files that were added since. The two that follow a clock are fed the events by time of entry,
+in `deliveries` parts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.functions.numbers import as_column
 from funnelwright.operators.reshape import split_in_order
 from funnelwright.sources.tables import Tables
 from funnelwright.streaming.backfill import backfill
@@ -23,53 +24,59 @@ from funnelwright.streaming.events import (
 from funnelwright.streaming.offers import AcceptanceTrend, TimeToHire
 from funnelwright.workspace import output_folder
 
+FILES_PER_BATCH = 1_000
 DELIVERIES = 2
 
 
-def _parts(rows: DataFrame, position: Column | str, deliveries: int) -> list[DataFrame]:
-    return [part for _, part in split_in_order(rows, as_column(position), deliveries)]
-
-
 def stream_candidate_files(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Type and standardise candidate files as they arrive, and append them to a table."""
-    lines = Tables.from_parquet(spark, data_dir).export_lines.where(F.col("feed") == "candidates")
     job = CandidateFiles(spark, output_folder(spark, output, "candidate-files"))
-    return backfill(job, _parts(lines, F.hash("file_name"), deliveries))
+    return job.catch_up(Tables.as_streams(spark, data_dir, files_per_batch).export_lines)
 
 
 def stream_clean_events(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Clean events as they arrive: drop repeats, label missing reasons and add the recruiter's name."""
-    raw = Tables.from_parquet(spark, data_dir)
-    job = CleanEvents(spark, output_folder(spark, output, "clean-events"), raw.recruiters)
-    return backfill(job, _parts(raw.stage_events, "recorded_at", deliveries))
+    recruiters = Tables.from_parquet(spark, data_dir).recruiters
+    job = CleanEvents(spark, output_folder(spark, output, "clean-events"), recruiters)
+    return job.catch_up(Tables.as_streams(spark, data_dir, files_per_batch).stage_events)
 
 
 def stream_weekly_stage_counts(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep weekly outcome counts per stage current, setting aside events entered more than a week late."""
     job = WeeklyStageCounts(spark, output_folder(spark, output, "weekly-counts"))
-    return backfill(job, _parts(Tables.from_parquet(spark, data_dir).stage_events, "recorded_at", deliveries))
+    return job.catch_up(Tables.as_streams(spark, data_dir, files_per_batch).stage_events)
 
 
 def stream_candidate_status(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep each candidate's current stage and outcome up to date from events that arrive out of order."""
     job = CandidateStatus(spark, output_folder(spark, output, "candidate-status"))
-    return backfill(job, _parts(Tables.from_parquet(spark, data_dir).stage_events, "recorded_at", deliveries))
+    return job.catch_up(Tables.as_streams(spark, data_dir, files_per_batch).stage_events)
 
 
-def stream_missing_reason_rate(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
+def stream_acceptance_trend(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep each day's share of rejections entered without a reason current, so that lapses show at once."""
-    job = MissingReasons(spark, output_folder(spark, output, "missing-reasons"))
-    return backfill(job, _parts(Tables.from_parquet(spark, data_dir).stage_events, "recorded_at", deliveries))
+    """Keep the monthly acceptance report current as offers are decided, corrected or withdrawn."""
+    offers = Tables.from_parquet(spark, data_dir).offers
+    job = AcceptanceTrend(spark, output_folder(spark, output, "acceptance-trend"), offers)
+    return job.catch_up(Tables.as_streams(spark, data_dir, files_per_batch).offer_changes)
+
+
+def stream_time_to_hire(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Keep mean time to hire per department and month current from separate streams of applications and offers."""
+    arriving = Tables.as_streams(spark, data_dir, files_per_batch)
+    job = TimeToHire(spark, output_folder(spark, output, "time-to-hire"))
+    return job.catch_up(arriving.candidates, arriving.offers)
 
 
 def stream_uncontacted_alerts(
@@ -78,24 +85,18 @@ def stream_uncontacted_alerts(
     """Raise an alert for each candidate whom nobody has contacted three days after applying."""
     raw = Tables.from_parquet(spark, data_dir)
     job = UncontactedAlerts(spark, output_folder(spark, output, "alerts"), raw.candidates)
-    return backfill(job, _parts(raw.stage_events, "recorded_at", deliveries))
+    return backfill(job, _by_time_of_entry(raw.stage_events, deliveries, "candidate_id"))
 
 
-def stream_acceptance_trend(
+def stream_missing_reason_rate(
     spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Keep the monthly acceptance report current as offers are decided, corrected or withdrawn."""
-    raw = Tables.from_parquet(spark, data_dir)
-    job = AcceptanceTrend(spark, output_folder(spark, output, "acceptance-trend"), raw.offers)
-    return backfill(job, _parts(raw.offer_changes, "change_id", deliveries))
+    """Keep each day's share of rejections entered without a reason current, so that lapses show at once."""
+    events = Tables.from_parquet(spark, data_dir).stage_events
+    job = MissingReasons(spark, output_folder(spark, output, "missing-reasons"))
+    return backfill(job, _by_time_of_entry(events, deliveries, "outcome", "reject_reason"))
 
 
-def stream_time_to_hire(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Keep mean time to hire per department and month current from separate streams of applications and offers."""
-    raw = Tables.from_parquet(spark, data_dir)
-    job = TimeToHire(spark, output_folder(spark, output, "time-to-hire"))
-    # Candidates carry no time of arrival, so a hash stands in for one.
-    applications = _parts(raw.candidates, F.hash("candidate_id", "application_date"), deliveries)
-    return backfill(job, applications, _parts(raw.offers, "offer_id", deliveries))
+def _by_time_of_entry(events: DataFrame, deliveries: int, *columns: str) -> list[DataFrame]:
+    parts = split_in_order(events.select("recorded_at", *columns), F.col("recorded_at"), deliveries)
+    return [part for _, part in parts]

@@ -15,6 +15,14 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    """A Parquet file or folder as a stream: first the files that are there, then those that are added."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    # The file source takes a plain path for a folder. As a pattern, it may name a single file as well.
+    pattern = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` with `rows`, and return it as stored."""
     refuse_to_overwrite_input(rows, path)

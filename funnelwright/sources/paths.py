@@ -20,6 +20,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return resolve(spark, path)[1].toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    files, target = resolve(spark, path)
+    return files.exists(target)
+
+
 def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
     """Raise if `rows` is read from `path`. Spark empties a folder before it writes, so the input would be lost."""
     files, target = resolve(rows.sparkSession, path)

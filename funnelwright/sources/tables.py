@@ -7,10 +7,12 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelwright.operators.cleaning import conform_to_schema
 from funnelwright.session import run_together
 from funnelwright.sources.csv_files import csv_header, read_csv_typed
-from funnelwright.sources.parquet import read_parquet
-from funnelwright.sources.schemas import CLEAN_SCHEMAS, LOAD_ORDER, RAW_SCHEMAS
+from funnelwright.sources.parquet import read_parquet, stream_parquet
+from funnelwright.sources.paths import exists
+from funnelwright.sources.schemas import CLEAN_SCHEMAS, FEED_SCHEMAS, LOAD_ORDER, RAW_SCHEMAS
 
 
 def _table(name: str) -> property:
@@ -51,16 +53,23 @@ class Tables:
         return cls(lambda name: read_parquet(spark, f"{folder}/{name}.parquet", RAW_SCHEMAS[name]))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str) -> Tables:
-        """Tables stored as headered CSV under `<folder>/<name>`. The header tells a clean table from a raw one."""
+    def as_streams(cls, spark: SparkSession, folder: str, files_per_batch: int) -> Tables:
+        """The tables of `from_parquet` as streams of their files."""
+        return cls(lambda name: stream_parquet(spark, f"{folder}/{name}.parquet", RAW_SCHEMAS[name], files_per_batch))
 
-        def open_table(name: str) -> DataFrame:
-            path, raw = f"{folder}/{name}", RAW_SCHEMAS[name]
-            clean = CLEAN_SCHEMAS.get(name, raw)
-            is_clean = clean != raw and csv_header(spark, path) == clean.names
-            return read_csv_typed(spark, path, clean if is_clean else raw)
+    @classmethod
+    def from_csv(cls, spark: SparkSession, folder: str, files: Mapping[str, str] | None = None) -> Tables:
+        """Tables stored as headered CSV in `folder`, each as a folder `<name>` or a file `<name>.csv`.
+
+        `files` gives the names of those that are called otherwise. The header tells a clean table from a raw one, and
+        events that come without a time of entry get null for it.
+        """
+
+        def locate(name: str) -> str:
+            path = f"{folder}/{(files or {}).get(name, name)}"
+            return path if exists(spark, path) or path.endswith(".csv") else f"{path}.csv"
 
-        return cls(open_table)
+        return cls(lambda name: _read_csv_table(spark, locate(name), name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
@@ -76,6 +85,15 @@ class Tables:
         return {name: self[name] for name in LOAD_ORDER}
 
 
+def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    raw = RAW_SCHEMAS[name]
+    clean, feed = CLEAN_SCHEMAS.get(name, raw), FEED_SCHEMAS.get(name, raw)
+    header = raw.names if clean == feed == raw else csv_header(spark, path)
+    if header == feed.names != raw.names:
+        return conform_to_schema(read_csv_typed(spark, path, feed), raw)
+    return read_csv_typed(spark, path, clean if header == clean.names else raw)
+
+
 def write_all(
     frames: Mapping[str, DataFrame], folder: str, write: Callable[[DataFrame, str], DataFrame]
 ) -> dict[str, DataFrame]:

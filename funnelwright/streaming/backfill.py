@@ -1,4 +1,4 @@
-"""Bringing a streaming job up to date from stored history, one part at a time."""
+"""Bringing a streaming job up to date from stored history, in a given order."""
 
 from __future__ import annotations
 

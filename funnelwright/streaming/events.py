@@ -81,7 +81,6 @@ class WeeklyStageCounts(_CountsEventsOnce):
     def __init__(self, spark: SparkSession, output: str, late_days: int = 7):
         super().__init__(spark, output)
         self._late_days = late_days
-        self._seen = self._table("seen_events", "event_id bigint")
         self._late = self._table("late_events", RAW_SCHEMAS["stage_events"])
         self._counts = self._table(
             "weekly_counts",
@@ -115,7 +114,6 @@ class CandidateStatus(_CountsEventsOnce):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._seen = self._table("seen_events", "event_id bigint")
         self._status = self._table(
             "status",
             "candidate_id bigint, events bigint, first_date date,"

@@ -41,6 +41,11 @@ class StreamJob(ABC):
             .start()
         )
 
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Work through all input that the job hasn't seen yet, and return its result."""
+        self.start(*streams).awaitTermination()
+        return self.result()
+
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
         return stream

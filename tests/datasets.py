@@ -54,6 +54,15 @@ def write_tables(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def add_files(folder: Path, tables, part: int, parts: int) -> str:
+    """Add one file to each table under `folder`, holding every `parts`-th of its rows from number `part` on."""
+    for name, schema in RAW_SCHEMAS.items():
+        table = folder / f"{name}.parquet"
+        table.mkdir(parents=True, exist_ok=True)
+        pq.write_table(_arrow(tables[name][part::parts], schema), table / f"part-{part}.parquet")
+    return str(folder)
+
+
 def events_from(rows) -> list[dict]:
     """Events from `(candidate_id, stage_name, day, recruiter_id, outcome, reason)`, numbered in the order given."""
     names = ("candidate_id", "stage_name", "event_date", "recruiter_id", "outcome", "reject_reason")

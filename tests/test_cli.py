@@ -6,6 +6,8 @@ from funnelwright.cli import main
 from funnelwright.plans.cleaning import export_csv_folders
 from funnelwright.plans.index import all_queries
 from funnelwright.sources.jdbc import SqlDatabase, read_jdbc
+from funnelwright.sources.schemas import FEED_SCHEMAS
+from funnelwright.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_rows
 from tests.datasets import day
 
@@ -26,6 +28,25 @@ def test_ingested_files_can_be_queried(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/tables/quarantine").select("line_no", "reason"), [(3, "malformed")])
 
 
+def test_single_files_under_other_names_can_be_cleaned(spark, tmp_path):
+    # The records are made up for the test.
+    exports = {
+        "candidates": ("candidates.csv", "1,Kim, li ,2024-01-01,Mid,Sales"),
+        "stage_events": ("log.csv", "1,1,Phone Screen,2024-01-03,7,fail,"),
+        "offers": ("offers.csv", "1,1,2024-01-09,2024-01-16,True,2024-01-05,Band 1"),
+        "recruiters": ("recruiters.csv", "7,Lee,Campus,2020-02-21,North"),
+        "job_roles": ("openings.csv", "1,Analyst,Sales,Mid,1,2024-01-01,"),
+    }
+    for table, (file, record) in exports.items():
+        (tmp_path / file).write_text(f"{','.join(FEED_SCHEMAS[table].names)}\n{record}\n")
+    renamed = ["--file", "stage_events=log.csv", "--file", "job_roles=openings.csv"]
+    main(["clean", str(tmp_path), f"{tmp_path}/clean", *renamed])
+    clean = Tables.from_csv(spark, f"{tmp_path}/clean")
+    assert_rows(clean.candidates, [(1, "Kim", "LinkedIn", day(0), "Mid", "Sales", True)])
+    assert_rows(clean.stage_events, [(1, 1, "Phone Screen", day(2), 7, "fail", "Not Provided", None)])
+    assert_rows(clean.offers.select("date_inversion_flag"), [(True,)])
+
+
 def test_the_jobs_hand_over_through_folders_and_tables(spark, small_dir, tmp_path, monkeypatch, capsys):
     export_csv_folders(spark, small_dir, f"{tmp_path}/raw")
     main(["clean", f"{tmp_path}/raw", f"{tmp_path}/clean"])

@@ -1,5 +1,6 @@
 """Streams and incremental jobs give the same result whatever the batches, and wherever they are stopped."""
 
+import inspect
 from itertools import count
 
 import pytest
@@ -15,10 +16,11 @@ from funnelwright.streaming.candidates import CandidateFiles
 from funnelwright.streaming.events import CandidateStatus, CleanEvents, UncontactedAlerts, WeeklyStageCounts
 from funnelwright.streaming.offers import AcceptanceTrend, TimeToHire
 from tests.compare import assert_matches_sql, assert_rows
-from tests.datasets import awkward_tables, day, frame, moment
+from tests.datasets import add_files, awkward_tables, day, frame, moment
 
 QUERIES = all_queries()
 RESUMABLE = [name for name in QUERIES if name.startswith(("stream_", "merge_", "upsert_"))]
+FILE_STREAMS = [name for name in RESUMABLE if "files_per_batch" in inspect.signature(QUERIES[name]).parameters]
 
 
 @pytest.fixture
@@ -27,9 +29,19 @@ def deliveries(spark):
     return lambda table, *parts: [frame(spark, RAW_SCHEMAS[table], rows) for rows in parts]
 
 
+@pytest.fixture(scope="module")
+def scattered_dir(tmp_path_factory):
+    """The rows of `awkward_dir`, with three files per table."""
+    folder, tables = tmp_path_factory.mktemp("scattered"), awkward_tables(seed=1)
+    for part in range(3):
+        add_files(folder, tables, part, 3)
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", RESUMABLE)
-def test_repeated_crashes_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, monkeypatch, name):
+def test_repeated_crashes_neither_lose_nor_double_rows(spark, awkward_dir, scattered_dir, tmp_path, monkeypatch, name):
     record, calls = Ledger.record, count(1)
+    small_batches = {"files_per_batch": 1} if name in FILE_STREAMS else {}
 
     def unreliable(ledger, entry, **facts):
         """Stops the job after output was written, but before it was recorded."""
@@ -40,7 +52,7 @@ def test_repeated_crashes_neither_lose_nor_double_rows(spark, awkward_dir, tmp_p
     monkeypatch.setattr(Ledger, "record", unreliable)
     for crashes in count():
         try:
-            result = QUERIES[name](spark, awkward_dir, str(tmp_path))
+            result = QUERIES[name](spark, scattered_dir, str(tmp_path), **small_batches)
             break
         except (OSError, StreamingQueryException) as error:
             assert "connection lost" in str(error) and crashes < 20
@@ -63,6 +75,14 @@ def test_a_later_run_adds_only_what_is_new(spark, dataset, tmp_path, job):
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize("name", ["stream_candidate_files", "stream_time_to_hire"])
+def test_a_later_run_of_a_stream_reads_the_added_files_only(spark, awkward_dir, tmp_path, name):
+    for part in range(2):
+        data_dir = add_files(tmp_path / "data", awkward_tables(seed=1), part, 2)
+        result = QUERIES[name](spark, data_dir, f"{tmp_path}/job")
+    assert_matches_sql(result, name, awkward_dir)
+
+
 def test_a_repeat_in_a_later_batch_counts_once(spark, deliveries, tmp_path):
     newer = (5, 1, "Panel", day(9), 7, "fail", None, moment(9))
     older = (2**40, 1, "Screen", day(1), 8, "pass", None, moment(400))
