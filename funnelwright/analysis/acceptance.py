@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from funnelwright.analysis.cleaning import application_dates
 from funnelwright.analysis.offers import applicant_offers, days_to_offer, offer_counts
 from funnelwright.functions.numbers import percent, snap_to_zero, total
-from funnelwright.functions.periods import add_periods, period_start
+from funnelwright.functions.periods import own_and_next_period, period_start
 from funnelwright.operators.quantiles import MEDIAN, describe
 from funnelwright.operators.reshape import named
 from funnelwright.operators.skew import count_hot_copies, hot_keys, lookup
@@ -76,17 +76,17 @@ def acceptance_change_breakdown(applicants: DataFrame, offers: DataFrame) -> Dat
     segment = ["role_level", "salary_band"]
     dated = applicant_offers(applicants, offers.where(F.col("offer_date").isNotNull()), "salary_band")
     # An offer counts as "now" in its own quarter and as "before" in the next one.
-    own_quarter = period_start("offer_date", "quarter")
-    sides = F.stack(F.lit(2), F.lit("now"), own_quarter, F.lit("before"), add_periods(own_quarter, 1, "quarter"))
+    sides = {"now": F.col("is_own"), "before": ~F.col("is_own")}
     counts = {
-        f"{measure}_{side}": total(F.when(F.col("side") == side, F.col(measure)))
+        f"{measure}_{side}": total(F.when(applies, F.col(measure)))
         for measure in ("offers", "accepted")
-        for side in ("now", "before")
+        for side, applies in sides.items()
     }
-    paired = dated.select("*", sides.alias("side", "quarter")).groupBy("quarter", *segment).agg(*named(**counts))
+    twice = dated.select("*", own_and_next_period("offer_date", "quarter").alias("is_own", "quarter"))
+    paired = twice.groupBy("quarter", *segment).agg(*named(**counts))
 
     shares = {}
-    for side in ("now", "before"):
+    for side in sides:
         all_offers = F.sum(f"offers_{side}").over(Window.partitionBy("quarter"))
         shares[f"weight_{side}"] = F.try_divide(f"offers_{side}", all_offers)
         shares[f"rate_{side}"] = F.try_divide(f"accepted_{side}", f"offers_{side}")

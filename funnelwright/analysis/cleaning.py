@@ -24,6 +24,7 @@ from funnelwright.operators.cleaning import (
 )
 from funnelwright.sources.schemas import CONFORMED_REQUEST
 from funnelwright.sources.tables import Tables
+from funnelwright.workspace import materialize
 
 # The columns, in order, that decide which of a candidate's rows is kept. They compare raw, with nulls last.
 KEEP_FIRST_BY = ("application_date", "name", "source_channel", "role_level", "department")
@@ -75,6 +76,15 @@ def clean_funnel_tables(raw: Tables) -> Tables:
     )
 
 
+def clean_for_analyses(raw: Tables, *attributes: str) -> Tables:
+    """Clean tables for a job that uses the candidates more than once.
+
+    They are worked out once and stored, with only their id, date, channel and further `attributes`.
+    """
+    kept = applicants(raw.candidates).select("candidate_id", "application_date", "source_channel", *attributes)
+    return clean_funnel_tables(raw).replacing(candidates=materialize(kept, "clean-candidates"))
+
+
 def conform_role_requests(requests: DataFrame, first_role_id: int) -> DataFrame:
     """All-text requests as typed roles with new ids. What can't be read becomes null and is counted, never guessed."""
     text = {name: F.nullif(F.trim(name), F.lit("")) for name in requests.columns if name != "request_id"}

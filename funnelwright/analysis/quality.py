@@ -192,7 +192,7 @@ def repeat_applicants(applicants: DataFrame, max_days_apart: int = 3) -> DataFra
         .withColumn("original", F.min(F.struct("application_date", "first_id")).over(chain))
         .withColumn("group_size", F.sum("people").over(chain))
     )
-    return people.join(groups, [*person, "application_date"]).select(
+    return lookup(people, groups, "name_hash", "inner", also_on=["name", "application_date"]).select(
         "candidate_id",
         F.col("original.first_id").alias("original_id"),
         "group_size",

@@ -12,7 +12,7 @@ from funnelwright.analysis.offers import offer_counts
 from funnelwright.functions.numbers import percent, rounded_ratio
 from funnelwright.operators.intervals import occupancy
 from funnelwright.operators.quantiles import MEDIAN, describe
-from funnelwright.operators.reshape import named
+from funnelwright.operators.reshape import add_up, named
 from funnelwright.workspace import materialize
 
 
@@ -26,15 +26,16 @@ def recruiter_cycle_time(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     return names.select("recruiter_name", "candidates_handled", "median_tth_days", average)
 
 
+def rejections_by_name(events: DataFrame, recruiters: DataFrame) -> DataFrame:
+    """The number of explained `rejections` per recruiter name and reason."""
+    counts = explained_rejections(events, recruiters).drop("recruiter_id")
+    return add_up(counts, ["recruiter_name", "reject_reason"])
+
+
 def rejection_mix(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """Each reason's share of a recruiter's explained rejections."""
-    counts = (
-        explained_rejections(events, recruiters)
-        .groupBy("recruiter_name", "reject_reason")
-        .agg(F.sum("rejections").alias("rejections"))
-    )
-    whole = F.sum("rejections").over(Window.partitionBy("recruiter_name"))
-    return counts.withColumn("pct_of_recruiter_rejections", percent("rejections", whole))
+    share = percent("rejections", F.sum("rejections").over(Window.partitionBy("recruiter_name")))
+    return rejections_by_name(events, recruiters).withColumn("pct_of_recruiter_rejections", share)
 
 
 def recruiter_median_span(events: DataFrame, recruiters: DataFrame, *by: str) -> DataFrame:

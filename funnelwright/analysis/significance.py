@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.acceptance import acceptance_by_segment
-from funnelwright.analysis.events import engagements
-from funnelwright.analysis.funnel import MIN_APPLICATIONS, source_quality
+from funnelwright.analysis.events import engagements, stage_gaps
+from funnelwright.analysis.funnel import MIN_APPLICATIONS, source_quality, stage_conversion
 from funnelwright.analysis.offers import applicant_hires
 from funnelwright.analysis.vocabulary import LINKEDIN
 from funnelwright.functions.distributions import chi_square_p_value
+from funnelwright.functions.numbers import percent
+from funnelwright.functions.periods import own_and_next_period
 from funnelwright.operators import statistics
 from funnelwright.operators.reshape import named, stack
+from funnelwright.operators.skew import lookup
 from funnelwright.operators.trends import in_previous_period
 from funnelwright.workspace import materialize
 
@@ -88,6 +91,46 @@ def slow_recruiter_tests(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     )
 
 
+def recruiter_conversion_tests(events: DataFrame, recruiters: DataFrame, min_candidates: int = 10) -> DataFrame:
+    """Test each recruiter's pass rate at a stage against that of all other recruiters there.
+
+    A plain ranking would put those with the fewest candidates at both ends. The `verdict` is `low` or `high` only where
+    the difference stands with false discoveries held to 5%, and `usual` otherwise.
+    """
+    rates = materialize(stage_conversion(events.where(F.col("stage_name").isNotNull()), recruiters), "pass-rates")
+    seen, passed = F.col("total_candidates"), F.col("passed")
+    stages = rates.groupBy("stage_name").agg(*named(all_seen=F.sum(seen), all_passed=F.sum(passed)))
+    peers_seen, peers_passed = F.col("all_seen") - seen, F.col("all_passed") - passed
+    comparison = {
+        "peer_conversion_pct": percent(peers_passed, peers_seen),
+        "side": F.when(passed / seen < F.try_divide(peers_passed, peers_seen), "low").otherwise("high"),
+        "chi_square": statistics.two_proportion_chi_square(passed, seen, peers_passed, peers_seen),
+    }
+    compared = lookup(rates.where(seen >= max(min_candidates, 1)), stages, "stage_name").withColumns(comparison)
+    tested = statistics.with_q_values(compared.withColumn("p_value", chi_square_p_value(F.col("chi_square"), F.lit(1))))
+    verdict = F.when(statistics.is_significant("q_value"), F.col("side")).otherwise("usual")
+    return tested.select(*rates.columns, "peer_conversion_pct", *named(q_value=F.round("q_value", 6), verdict=verdict))
+
+
+def stage_slowdown_test(events: DataFrame, grain: str = "quarter") -> DataFrame:
+    """Test the waits after each stage against those of the period before.
+
+    The test goes by ranks, so a few dates in the wrong month don't sway it. Only finished waits count, which makes the
+    latest period look faster than it will turn out.
+    """
+    waits = stage_gaps(events, "stage_name").groupBy("stage_name", "event_date", "days").count()
+    paired = waits.select("*", own_and_next_period("event_date", grain).alias("is_own", grain))
+    tested = statistics.rank_sum_test(paired, "days", F.col("is_own"), ["stage_name", grain], "count")
+    return tested.where(F.col("chance_larger").isNotNull()).select(
+        "stage_name",
+        grain,
+        *named(gaps="cohort_n", median_days="cohort_median"),
+        *named(previous_gaps="rest_n", previous_median_days="rest_median"),
+        *named(chance_longer="chance_larger", p_value=F.round("p_value", 6)),
+        (statistics.is_significant("p_value") & (F.col("z_score") > 0)).alias("slowed"),
+    )
+
+
 def acceptance_drop_test(applicants: DataFrame, offers: DataFrame) -> DataFrame:
     """Test each level's acceptance against that of the quarter before."""
     quarters = acceptance_by_segment(applicants, offers.where(F.col("offer_date").isNotNull())).drop("acceptance_pct")

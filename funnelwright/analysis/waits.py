@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.events import is_loss, recruiter_names, stage_gaps, timelines
+from funnelwright.analysis.hires import with_days_to_first_hire
 from funnelwright.analysis.vocabulary import AS_OF, TECHNICAL_STAGE
+from funnelwright.functions.numbers import total
 from funnelwright.functions.periods import period_start
 from funnelwright.operators.effects import unit_effects
 from funnelwright.operators.quantiles import MEDIAN, describe, interpolated, nearest_rank
@@ -16,14 +19,16 @@ from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import following
 from funnelwright.workspace import materialize
 
+# A wait after the technical stage draws a warning beyond the first, and breaches the service level beyond the second.
+WARN_DAYS = 3
+SLA_DAYS = 5
 
-def time_in_stage(events: DataFrame) -> DataFrame:
-    """The exact median and 90th percentile of the wait after each stage. `n_candidates` counts waits."""
-    gaps = stage_gaps(events, "stage_name", count_repeats=True)
-    stages = describe(gaps, ["stage_name"], "days", "gaps", median=MEDIAN, p90=interpolated(0.9))
-    return stages.select(
-        "stage_name", *named(median_days=F.round("median", 1), p90_days=F.round("p90", 1), n_candidates="n")
-    )
+
+def time_in_stage(events: DataFrame, percentiles: Sequence[int] = (90,)) -> DataFrame:
+    """The exact median and further `percentiles` of the wait after each stage. `n_candidates` counts waits."""
+    quantiles = {"median_days": MEDIAN, **{f"p{share}_days": interpolated(share / 100) for share in percentiles}}
+    stages = describe(stage_gaps(events, "stage_name", count_repeats=True), ["stage_name"], "days", "gaps", **quantiles)
+    return stages.select("stage_name", *named(**{name: F.round(name, 1) for name in quantiles}, n_candidates="n"))
 
 
 def stage_time_by_period(events: DataFrame, grain: str = "quarter") -> DataFrame:
@@ -54,7 +59,11 @@ def _itself_and_overall(scope: Column) -> Column:
 
 
 def stage_sla_flags(
-    events: DataFrame, stage: str = TECHNICAL_STAGE, as_of: date = AS_OF, warn_days: int = 3, sla_days: int = 5
+    events: DataFrame,
+    stage: str = TECHNICAL_STAGE,
+    as_of: date = AS_OF,
+    warn_days: int = WARN_DAYS,
+    sla_days: int = SLA_DAYS,
 ) -> DataFrame:
     """Rate each wait after `stage` as ok, warning or breach. Waits that are still open age up to `as_of`."""
     known = events.where(F.col("event_date") <= as_of)
@@ -68,6 +77,36 @@ def stage_sla_flags(
     )
 
 
+def sla_time_saved(
+    applicants: DataFrame, events: DataFrame, offers: DataFrame, stage: str = TECHNICAL_STAGE, sla_days: int = SLA_DAYS
+) -> DataFrame:
+    """Each department's mean time to hire, and what it would have been had no wait after `stage` exceeded `sla_days`.
+
+    A person counts once, with their first hire and the waits between their application and that offer. All else is
+    taken to stay as it was, so the saving is the most that enforcing the service level could bring.
+    """
+    watched = (F.col("stage_name") == stage).alias("watched")
+    steps = timelines(events, watched, distinct=False).scan(next_date=following("event_date")).rows()
+    excess = F.datediff("next_date", "event_date") - sla_days
+    # One candidate's long waits don't overlap, so the calendar bounds the rows that an id brings to the join.
+    breaches = steps.where(F.col("watched") & (excess > 0))
+    days, saved = F.col("days_to_hire"), F.col("days_saved")
+    hired = with_days_to_first_hire(applicants.select("candidate_id", "department", "application_date"), offers)
+    applied = F.col("application_date")
+    on_the_way = (F.col("event_date") >= applied) & (F.col("next_date") <= F.date_add(applied, days))
+    return (
+        hired.where(days.isNotNull())
+        .join(breaches, "candidate_id", "left")
+        .groupBy(hired.columns)
+        .agg(total(F.when(on_the_way, excess)).alias("days_saved"))
+        .groupBy("department")
+        .agg(
+            *named(hired=F.count("*"), delayed=F.count_if(saved > 0)),
+            *named(mean_tth_days=F.avg(days), mean_tth_days_within_sla=F.avg(days - saved)),
+        )
+    )
+
+
 def stage_bottleneck_recruiters(
     events: DataFrame, recruiters: DataFrame, top: int = 10, min_gaps: int = 10
 ) -> DataFrame:

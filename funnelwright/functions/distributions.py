@@ -22,11 +22,15 @@ def _normal_tail(z: Column) -> Column:
     return _special("Erf.erfc", z / 2**0.5) / 2
 
 
+def normal_p_value(z: Column) -> Column:
+    """The two-sided p-value of a standard normal score; null without one."""
+    return F.when(z.isNotNull(), 2 * _normal_tail(F.abs(z)))
+
+
 def student_t_p_value(t: Column, dof: Column) -> Column:
     """The two-sided p-value of Student's t; null without a statistic or degrees of freedom."""
     exact = _special("Beta.regularizedBeta", dof / (dof + t * t), dof / 2, F.lit(0.5))
-    limit = 2 * _normal_tail(F.abs(t))
-    return F.when(t.isNotNull() & (dof > 0), F.when(dof > _LARGE_DOF, limit).otherwise(exact))
+    return F.when(t.isNotNull() & (dof > 0), F.when(dof > _LARGE_DOF, normal_p_value(t)).otherwise(exact))
 
 
 def chi_square_p_value(statistic: Column, dof: Column) -> Column:

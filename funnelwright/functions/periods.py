@@ -23,6 +23,15 @@ def add_periods(start: Column | str, count: Column | int, grain: str) -> Column:
     return F.add_months(start, count * _MONTHS_IN[grain])
 
 
+def own_and_next_period(day: Column | str, grain: str) -> Column:
+    """A generator of the rows (true, the day's period) and (false, the period after).
+
+    Grouping by the second column then brings each period's rows together with those of the period before.
+    """
+    own = period_start(day, grain)
+    return F.stack(F.lit(2), F.lit(True), own, F.lit(False), add_periods(own, 1, grain))
+
+
 def periods_between(first: Column | str, last: Column | str, grain: str) -> Column:
     """How many periods `last` lies after `first`."""
     if grain == "week":

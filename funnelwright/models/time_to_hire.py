@@ -53,7 +53,9 @@ def predict_days_to_hire(cases: DataFrame, cutoff: date = TRAINED_BEFORE) -> Dat
     """
     paces = materialize(_recruiter_pace(cases.where(F.col("application_date") < cutoff)), "recruiter-pace")
     paced = lookup(cases, paces, "recruiter_id")
-    hires = paced.where(_hired_before(cutoff)).select(*_FEATURES, F.log1p("actual_days").alias("log_days"))
+    # A past hire whose log begins after the cutoff had no recruiter yet when the model was trained.
+    known = paced.withColumn("recruiter_pace", F.when(F.col("known_span").isNotNull(), F.col("recruiter_pace")))
+    hires = known.where(_hired_before(cutoff)).select(*_FEATURES, F.log1p("actual_days").alias("log_days"))
     model = fit_regressor(materialize(hires, "training-cases"), "log_days", _FEATURES)
     scored = model.score(paced.where(F.col("application_date") >= cutoff), "log_days")
     return scored.select("candidate_id", "actual_days", at_least(F.expm1("log_days"), 0).alias("predicted_days"))

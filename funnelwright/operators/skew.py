@@ -71,9 +71,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "left", hot: Sequence[Any] | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: Sequence[Any] | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner or left join of `facts` to a `dimension` that has at most one row per key.
+    """An inner or left join of `facts` to a `dimension` that has at most one row per `key` and `also_on` columns.
 
     Adaptive execution can't split a skewed join whose other side comes straight from an aggregation or a window, as
     most dimensions here do. So the facts of hot keys are salted by their content and the partition they come from, and
@@ -81,9 +86,9 @@ def lookup(
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
-        return facts.join(dimension, key, how)
+        return facts.join(dimension, [key, *also_on], how)
     is_hot, width = is_among(key, hot), spread_width(facts)
     salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(width))
     salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
-    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+    return salted.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelwright.functions.distributions import chi_square_p_value, student_t_p_value
+from funnelwright.functions.distributions import chi_square_p_value, normal_p_value, student_t_p_value
 from funnelwright.functions.numbers import as_column, at_least, snap_to_zero, total
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import Sequences, largest_before, sum_before
@@ -108,6 +108,39 @@ def segment_vs_rest_ttest(rows: DataFrame, value: str, segment: str, weight: str
     return tested.select(segment, *sides, "t_statistic", "dof", "p_value")
 
 
+def rank_sum_test(
+    rows: DataFrame, value: str, in_cohort: Column, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """The Mann-Whitney test of a cohort against the rest, for values whose outliers would mislead a t-test.
+
+    Returns each side's count and median, the `chance_larger` that a cohort value exceeds one of the rest (ties count
+    half), its `z_score` corrected for ties, and a two-sided `p_value`. Ranks are read off each group's histogram, so
+    the rows need no sort. That suits values like day counts.
+    """
+    member, cohort, rest = F.coalesce(in_cohort, F.lit(False)), F.col("cohort"), F.col("rest")
+    heights = named(cohort=total(F.when(member, _weight(weight))), rest=total(F.when(~member, _weight(weight))))
+    sides = {
+        "cohort_n": total(cohort),
+        "cohort_median": F.percentile(value, 0.5, cohort),
+        "rest_n": total(rest),
+        "rest_median": F.percentile(value, 0.5, rest),
+    }
+    groups = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*by, value)
+        .agg(*heights)
+        .withColumn("outranked", F.sum(rest).over(Window.partitionBy(*by).orderBy(value)) - rest / 2)
+        .groupBy(*by)
+        .agg(*named(**sides, wins=F.sum(cohort * F.col("outranked")), cubed_ties=F.sum((cohort + rest) ** 3)))
+    )
+    first, second = F.col("cohort_n").cast("double"), F.col("rest_n")
+    n, pairs = first + second, first * second
+    variance = F.try_divide(pairs * (n**3 - F.col("cubed_ties")), 12 * n * (n - 1))
+    z_score = F.when(variance > 0, (F.col("wins") - pairs / 2) / F.sqrt(variance))
+    tested = groups.select(*by, *sides, *named(chance_larger=F.try_divide("wins", pairs), z_score=z_score))
+    return tested.withColumn("p_value", normal_p_value(F.col("z_score")))
+
+
 def _observed_cells(rows: DataFrame, row: str, column: str, by: Sequence[str], weight: str | None) -> DataFrame:
     labelled = rows.dropna(subset=[row, column])
     return labelled.groupBy(*by, row, column).agg(total(_weight(weight)).alias("observed"))

@@ -63,6 +63,12 @@ def stage_sla_flags(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return waits.stage_sla_flags(Tables.from_parquet(spark, data_dir).stage_events, as_of=as_of)
 
 
+def sla_time_saved(spark: SparkSession, data_dir: str, sla_days: int = waits.SLA_DAYS) -> DataFrame:
+    """How much sooner each department would have hired if the technical stage had always kept its service level."""
+    raw = Tables.from_parquet(spark, data_dir)
+    return waits.sla_time_saved(applicants(raw.candidates), raw.stage_events, raw.offers, sla_days=sla_days)
+
+
 def stage_bottleneck_recruiters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten slowest recruiters at each stage, beside the stage's usual wait."""
     raw = Tables.from_parquet(spark, data_dir)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.analysis import acceptance, funnel, hires, recruiters, waits
-from funnelwright.analysis.cleaning import applicants, clean_funnel_tables
+from funnelwright.analysis.cleaning import applicants, clean_for_analyses
 from funnelwright.analysis.dashboard import dashboard_pages
 from funnelwright.operators.reshape import row_counts
 from funnelwright.sources.csv_files import write_csv
 from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.tables import Tables, write_all
-from funnelwright.workspace import materialize, output_folder
+from funnelwright.workspace import output_folder
 
 
 def stage_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +96,7 @@ def _write_in_order(reports: dict[str, DataFrame], output: str) -> dict[str, Dat
 
 def funnel_report_pack(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole analysis job: export all eight reports from one state of the clean tables."""
-    raw = Tables.from_parquet(spark, data_dir)
-    # Three reports need the clean candidates, so they are worked out once.
-    candidates = materialize(applicants(raw.candidates).drop("name"), "clean-candidates")
-    clean = clean_funnel_tables(raw).replacing(candidates=candidates)
+    clean = clean_for_analyses(Tables.from_parquet(spark, data_dir), "department", "role_level")
     return write_reports(clean, output_folder(spark, output, "reports"))
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.analysis import hires, significance
-from funnelwright.analysis.cleaning import applicants, clean_funnel_tables
+from funnelwright.analysis.cleaning import applicants, clean_for_analyses
 from funnelwright.analysis.events import explained_rejections
-from funnelwright.analysis.recruiters import recruiter_scorecard
+from funnelwright.analysis.recruiters import recruiter_scorecard, rejections_by_name
 from funnelwright.analysis.vocabulary import SEED
 from funnelwright.operators.reshape import row_counts
 from funnelwright.session import run_together
@@ -20,7 +20,8 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
     """Run the three company-wide tests on the clean tables, and write them with their evidence as CSV folders.
 
     Beside `tests`, which is returned, these are `row_counts`, `channel_groups`, `rejection_table`, `rejection_test`,
-    `recruiter_summary` and `speed_correlation`.
+    `recruiter_summary` and `speed_correlation`. The rejection table lists the pairs of recruiter and reason that occur;
+    with hand-typed reasons, its zeros could outnumber the events.
     """
     events, recruiters, offers = clean.stage_events, clean.recruiters, clean.offers
     inputs = {"candidates": clean.candidates, "stage_events": events, "offers": offers, "recruiters": recruiters}
@@ -29,9 +30,8 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
         return write_csv(rows, f"{output}/{name}")
 
     def cross_tabulate() -> DataFrame:
-        table = report("rejection_table", significance.rejection_contingency(explained_rejections(events, recruiters)))
-        rejections = table.withColumnRenamed("observed", "rejections").where("rejections > 0")
-        return report("rejection_test", significance.rejection_chi_square(rejections))
+        cells = rejections_by_name(events, recruiters).dropna(subset=["recruiter_name"])
+        return report("rejection_test", significance.rejection_chi_square(report("rejection_table", cells)))
 
     def correlate() -> DataFrame:
         scorecard = report("recruiter_summary", recruiter_scorecard(events, recruiters, offers))
@@ -51,7 +51,7 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
 
 def hypothesis_test_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole statistics job: channel against time to hire, recruiter against reason, speed against acceptance."""
-    clean = clean_funnel_tables(Tables.from_parquet(spark, data_dir))
+    clean = clean_for_analyses(Tables.from_parquet(spark, data_dir))
     return write_test_report(spark, clean, output_folder(spark, output, "tests"))
 
 
@@ -105,6 +105,17 @@ def slow_recruiter_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.slow_recruiter_tests(raw.stage_events, raw.recruiters)
 
 
+def recruiter_conversion_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recruiters whose pass rate at a stage is really lower or higher than their peers', not just by chance."""
+    raw = Tables.from_parquet(spark, data_dir)
+    return significance.recruiter_conversion_tests(raw.stage_events, raw.recruiters)
+
+
+def stage_slowdown_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the waits after a stage grew from one quarter to the next by more than chance."""
+    return significance.stage_slowdown_test(Tables.from_parquet(spark, data_dir).stage_events)
+
+
 def acceptance_drop_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a level's fall in acceptance from one quarter to the next is more than chance."""
     raw = Tables.from_parquet(spark, data_dir)

@@ -151,8 +151,9 @@ def test_the_test_report_shows_its_evidence(spark, small_dir, tmp_path):
     assert counts["offers"] == Tables.from_parquet(spark, small_dir).offers.count() and len(counts) == 4
     (groups,) = csv_records(tmp_path / "channel_groups")
     assert all(groups[f"{side}_{figure}"] for side in ("cohort", "rest") for figure in ("n", "median", "mean"))
-    cells = significance.rejection_contingency(spark, small_dir).count()
-    assert len(csv_records(tmp_path / "rejection_table")) == cells
+    cells = significance.rejection_contingency(spark, small_dir).withColumnRenamed("observed", "rejections")
+    filled = cells.where("rejections > 0").drop("expected")
+    assert_rows(read_csv_typed(spark, f"{tmp_path}/rejection_table", filled.schema), rows_of(filled))
     (correlation,) = csv_records(tmp_path / "speed_correlation")
     assert int(correlation["points"]) == len(csv_records(tmp_path / "recruiter_summary"))
     assert correlation["direction"] in ("negative", "weak", "positive")

@@ -19,11 +19,15 @@ SKEW_AWARE = [
     "hire_durations",
     "load_with_quarantine",
     "offer_version_history",
+    "recruiter_conversion_tests",
     "recruiter_cycle_time",
     "recruiter_scorecard",
+    "repeat_applicants",
+    "sla_time_saved",
     "slow_recruiter_tests",
     "stage_bottleneck_recruiters",
     "stage_sla_flags",
+    "stage_slowdown_test",
     "stage_time_by_quarter",
     "stage_transitions",
     "stream_clean_events",

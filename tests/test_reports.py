@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from funnelwright.analysis import forecasts, recruiters
+from funnelwright.analysis import forecasts, recruiters, waits
 from funnelwright.plans import reports
-from funnelwright.plans.funnel import approx_distinct_candidates
+from funnelwright.plans.funnel import approx_distinct_candidates, sla_time_saved
+from funnelwright.plans.significance import recruiter_conversion_tests
 from funnelwright.sources.tables import Tables
 from tests.compare import assert_rows, connect, rows_of
 from tests.datasets import day, events_from
@@ -32,6 +33,31 @@ def test_waits_interpolate_and_a_last_event_has_none(spark, dataset):
     assert_rows(reports.time_in_stage(spark, dataset(stage_events=events)), [("Screen", 2.5, 7.9, 4)])
 
 
+def test_other_percentiles_of_the_wait_can_be_asked_for(spark, dataset):
+    events = events_from([(1, "Screen", offset) for offset in (0, 1, 3, 6, 16, 36)])
+    result = waits.time_in_stage(Tables.from_parquet(spark, dataset(stage_events=events)).stage_events, [25, 75])
+    assert_rows(result.select("p25_days", "median_days", "p75_days"), [(2.0, 3.0, 10.0)])
+
+
+def test_a_service_level_saves_only_days_on_the_way_to_the_offer(spark, dataset):
+    events = events_from([(1, "Technical Assessment", offset) for offset in (-20, 0, 5, 13, 40)])
+    candidates = [(person, "Kim", None, day(0), None, "Sales") for person in (1, 2, 3)]
+    offers = [(1, 1, day(20), None, True), (2, 1, day(50), None, True), (3, 2, day(10), None, True)]
+    result = sla_time_saved(spark, dataset(candidates=candidates, stage_events=events, offers=offers))
+    assert_rows(result, [("Sales", 2, 1, 15.0, 13.5)])
+
+
+def test_a_poor_pass_rate_needs_enough_candidates_to_count(spark, dataset):
+    records = {1: (200, 160), 2: (200, 160), 3: (60, 24), 4: (10, 6), 5: (9, 0)}
+    events = events_from(
+        (person, "Screen", 0, recruiter, "pass" if person < passed else "fail")
+        for recruiter, (seen, passed) in records.items()
+        for person in range(seen)
+    )
+    result = recruiter_conversion_tests(spark, dataset(stage_events=events, recruiters=[(key,) for key in records]))
+    assert_rows(result.select("recruiter_id", "verdict"), [(1, "high"), (2, "high"), (3, "low"), (4, "usual")])
+
+
 def test_a_channel_needs_ten_applicants(spark, dataset):
     candidates = [(number, "Kim", "Fair" if number < 9 else "Board") for number in range(19)]
     assert_rows(reports.source_quality(spark, dataset(candidates=candidates)), [("Board", 10, 0, 0, 0.0, None, 0.0)])
