@@ -171,18 +171,19 @@ def candidate_journeys(candidates: DataFrame, events: DataFrame, offers: DataFra
 
 def expected_hires_in_flight(applicants: DataFrame, events: DataFrame, offers: DataFrame) -> DataFrame:
     """Hires to expect from open candidates, at the rate of their department's finished cases at the same stage."""
-    visits = (
+    latest = F.max(F.struct("event_date", "event_id", "stage_name", is_loss().alias("lost")))
+    logs = (
         events.where(F.col("event_date").isNotNull())
-        .groupBy("candidate_id", "stage_name")
-        .agg(F.max(F.struct("event_date", "event_id", "outcome")).alias("visit"))
-        .withColumn("latest", F.max("visit").over(Window.partitionBy("candidate_id")))
+        .groupBy("candidate_id")
+        .agg(*named(latest=latest, visited=F.collect_set(F.struct("stage_name"))))
     )
     hired = F.coalesce(F.col("accepted") > 0, F.lit(False))
-    lost = F.coalesce(F.col("declined") == F.col("offers"), is_loss("latest.outcome"))
-    is_current = F.col("visit.event_id") == F.col("latest.event_id")
+    lost = F.coalesce(F.col("declined") == F.col("offers"), "latest.lost")
+    is_current = F.col("stage_name").eqNullSafe(F.col("latest.stage_name"))
     stages = (
-        visits.join(applicants, "candidate_id")
+        logs.join(applicants, "candidate_id")
         .join(offer_counts(offers), "candidate_id", "left")
+        .select("*", F.inline("visited"))
         .groupBy("department", "stage_name")
         .agg(
             F.count_if(is_current & ~hired & ~lost).alias("open_candidates"),

@@ -7,6 +7,8 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +16,7 @@ from funnelwright.analysis.forecasts import QUARTER_TARGET
 from funnelwright.operators.reshape import stack
 from funnelwright.plans.cleaning import clean_csv_folders
 from funnelwright.plans.forecasts import write_forecast
-from funnelwright.plans.index import all_queries
+from funnelwright.plans.index import all_queries, options_of
 from funnelwright.plans.ingestion import ingest_lines
 from funnelwright.plans.loading import load_catalog, publish
 from funnelwright.plans.refresh import STEPS, full_refresh
@@ -34,11 +36,17 @@ _SHOWN_ROWS = 50
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print the first rows of its result."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     if options.command == "list":
         for name, query in sorted(all_queries().items()):
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
+    if options.command == "query":
+        try:
+            options.values = dict(_option_value(options.name, assignment) for assignment in options.set)
+        except ValueError as error:
+            parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("funnelwright").setLevel(logging.INFO)
     spark = build_session(f"funnelwright {options.command}", options.master)
@@ -74,6 +82,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(all_queries()), metavar="name")
     query.add_argument("data_dir", help="the folder that holds <table>.parquet")
     query.add_argument("--output", help="the folder for the whole result, and for whatever else the query writes")
+    query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE", help="such as as_of=2024-12-31")
 
     ingest = command("ingest", _ingest, "read CSV files into Parquet tables, quarantining unreadable lines")
     ingest.add_argument("output")
@@ -96,12 +105,14 @@ def _parser() -> argparse.ArgumentParser:
 
     forecast = on_clean_tables("forecast", _forecast, "write the six-month forecast")
     forecast.add_argument("output")
-    forecast.add_argument("--target", type=float, default=QUARTER_TARGET, help="the hires wanted in the next quarter")
 
     refresh = on_raw_exports("refresh", _refresh, "run all steps from raw CSV to forecast, going on after a stop")
     refresh.add_argument("output")
     refresh.add_argument("--database")
     refresh.add_argument("--stop-after", choices=STEPS)
+
+    for job in (forecast, refresh):
+        job.add_argument("--target", type=float, default=QUARTER_TARGET, help="the hires wanted in the next quarter")
     return parser
 
 
@@ -112,6 +123,14 @@ def _table_path(text: str) -> tuple[str, str]:
     return table, path
 
 
+def _option_value(query: str, assignment: str) -> tuple[str, Any]:
+    kinds = options_of(all_queries()[query])
+    name, _, text = assignment.partition("=")
+    if name not in kinds:
+        raise ValueError(f"{query} has no option {name}; its options are: {', '.join(kinds) or 'none'}")
+    return name, date.fromisoformat(text) if kinds[name] is date else kinds[name](text)
+
+
 def _clean_tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     if options.from_csv:
         return Tables.from_csv(spark, options.from_csv)
@@ -120,8 +139,8 @@ def _clean_tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = all_queries()[options.name]
-    writes = "output" in inspect.signature(query).parameters
-    result = query(spark, options.data_dir, output=options.output) if writes else query(spark, options.data_dir)
+    output = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
+    result = query(spark, options.data_dir, **output, **options.values)
     return write_parquet(result, f"{options.output}/result") if options.output else result
 
 
@@ -157,5 +176,5 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    files = dict(options.file)
-    return full_refresh(spark, options.raw_folder, options.output, options.database, options.stop_after, files)
+    choices = {"database": options.database, "stop_after": options.stop_after, "target": options.target}
+    return full_refresh(spark, options.raw_folder, options.output, files=dict(options.file), **choices)

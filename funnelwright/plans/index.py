@@ -6,6 +6,8 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -21,3 +23,8 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
             if [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]:
                 found[name] = function
     return found
+
+
+def options_of(query: Callable[..., DataFrame]) -> dict[str, type]:
+    """The numbers and dates that a caller of `query` may set, with their types."""
+    return {name: kind for name, kind in get_type_hints(query).items() if kind in (int, float, date)}

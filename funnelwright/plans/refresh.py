@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.analysis.forecasts import QUARTER_TARGET
 from funnelwright.plans.cleaning import clean_csv_folders, export_csv_folders
 from funnelwright.plans.forecasts import write_forecast
 from funnelwright.plans.loading import database_for, load_catalog
@@ -34,6 +35,7 @@ class _Steps:
     files: Mapping[str, str] | None
     output: str
     database: str
+    target: float
 
     def clean(self) -> int:
         summary = clean_csv_folders(self.spark, self.raw_folder, f"{self.output}/clean", self.files)
@@ -51,7 +53,7 @@ class _Steps:
         return write_test_report(self.spark, self._loaded(), f"{self.output}/tests").count()
 
     def forecast(self) -> int:
-        return write_forecast(self._loaded(), f"{self.output}/forecast").count()
+        return write_forecast(self._loaded(), f"{self.output}/forecast", self.target).count()
 
     def _loaded(self) -> Tables:
         attach_tables(self.spark, CLEAN_SCHEMAS, self.database, f"{self.output}/tables")
@@ -65,6 +67,7 @@ def full_refresh(
     database: str | None = None,
     stop_after: str | None = None,
     files: Mapping[str, str] | None = None,
+    target: float = QUARTER_TARGET,
 ) -> DataFrame:
     """Run the steps that `output` doesn't yet record as finished, up to `stop_after`, and list all finished steps.
 
@@ -76,7 +79,7 @@ def full_refresh(
     run = len(runs.names()) + 1
     runs.record(str(run), application_id=spark.sparkContext.applicationId)
 
-    steps = _Steps(spark, raw_folder, files, output, database or database_for(spark, output))
+    steps = _Steps(spark, raw_folder, files, output, database or database_for(spark, output), target)
     for name in wanted:
         if finished.has(name):
             logger.info("Run %d: step %s is finished already", run, name)

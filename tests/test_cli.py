@@ -9,7 +9,7 @@ from funnelwright.sources.jdbc import SqlDatabase, read_jdbc
 from funnelwright.sources.schemas import FEED_SCHEMAS
 from funnelwright.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_rows
-from tests.datasets import day
+from tests.datasets import day, events_from
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -28,6 +28,12 @@ def test_ingested_files_can_be_queried(spark, tmp_path):
     assert_rows(spark.read.parquet(f"{tmp_path}/tables/quarantine").select("line_no", "reason"), [(3, "malformed")])
 
 
+def test_a_query_takes_its_options(spark, dataset, tmp_path):
+    data_dir = dataset(stage_events=events_from([(1, "Technical Assessment", 0)]))
+    main(["query", "stage_sla_flags", data_dir, "--set", "as_of=2024-01-05", "--output", str(tmp_path)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/result").select("wait_days", "status"), [(4, "warning")])
+
+
 def test_single_files_under_other_names_can_be_cleaned(spark, tmp_path):
     # The records are made up for the test.
     exports = {
@@ -64,7 +70,16 @@ def test_the_jobs_hand_over_through_folders_and_tables(spark, small_dir, tmp_pat
     assert_matches_sql(read_jdbc(spark, database, "offers"), "clean_offers", small_dir)
 
 
-@pytest.mark.parametrize("arguments", ["query no_such_query data", "ingest out payroll=x", "reports out"])
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        "query no_such_query data",
+        "query time_to_hire data --set seed=1",
+        "query stage_sla_flags data --set as_of=soon",
+        "ingest out payroll=x",
+        "reports out",
+    ],
+)
 def test_mistakes_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         main(arguments.split())

@@ -1,5 +1,8 @@
 """Every query that SQL can state is held against its statement, run by DuckDB."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from funnelwright.plans.index import all_queries
@@ -7,6 +10,12 @@ from tests.compare import STATEMENTS, assert_matches_sql
 
 QUERIES = all_queries()
 
+CATALOGUE = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+DOCUMENTED_COLUMNS = {
+    name: re.findall(r"`(\w+)`", columns)
+    for name, columns in re.findall(r"^### (\w+)$.*?^- Returns (.*?)\.$", CATALOGUE, re.MULTILINE | re.DOTALL)
+}
+
 # The queries that take another path when a key is hot.
 SKEW_AWARE = [
     "approx_time_in_stage",
@@ -39,6 +48,10 @@ def test_every_statement_belongs_to_a_query():
     assert set(STATEMENTS) <= set(QUERIES)
 
 
+def test_the_catalogue_lists_every_query():
+    assert set(DOCUMENTED_COLUMNS) == set(QUERIES)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_realistic_data(spark, medium_dir, name):
     assert_matches_sql(QUERIES[name](spark, medium_dir), name, medium_dir)
@@ -57,6 +70,7 @@ def test_with_hot_keys(spark, awkward_dir, hot_keys_everywhere, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
+    assert result.columns == DOCUMENTED_COLUMNS[name]
     if name in STATEMENTS:
         assert_matches_sql(result, name, empty_dir)
     elif "row_count" not in result.columns:
