@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.operators.reshape import named
+from funnelwright.operators.skew import spread_width
 from funnelwright.workspace import materialize
 
 _ORDERED_PASSES = 3
@@ -22,19 +23,42 @@ def one_edit_links(texts: DataFrame, column: str, node: str) -> DataFrame:
     All texts that share a gapped form are within one edit of each other, so linking each to the first of them connects
     the same texts as all pairs would. A form is shared by at most one text per code point, which bounds its window.
     """
-    text, place = F.col(column), F.col("place")
-    shortened = F.when(place < F.length(text), F.overlay(text, F.lit(""), place + 1, 1))
-    # Forms travel as digests, so that a long text adds to the shuffle by its length and not by the square of it.
-    forms = (
-        texts.select(text, *named(node=node, whole=F.md5(text)))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .select("node", place, F.explode(F.array("whole", F.md5(shortened))).alias("rest"))
-        .where(F.col("rest").isNotNull())
-    )
-    links = forms.select("node", F.min("node").over(Window.partitionBy("place", "rest")).alias("other"))
+    forms = _gapped_forms(texts.select(named(node=node, text=column)))
+    links = forms.select("node", F.min("node").over(Window.partitionBy("rest", "place")).alias("other"))
     return links.where(F.col("node") != F.col("other"))
 
 
+def _gapped_forms(texts: DataFrame) -> DataFrame:
+    """Every gapped form of each `node`'s `text`: the `place` of the gap, and a 128-bit digest of the `rest`.
+
+    A digest is the XOR of one hash per code point and position (Zobrist, 1970). Running XORs therefore give the digests
+    of all forms in one pass over a text, where hashing each form would take the square of its length.
+    """
+    place, letter = F.col("place"), F.col("letter")
+    in_order = Window.partitionBy("node").orderBy(place)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    all_letters = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def hashed(half: int, position: Column) -> Column:
+        return F.when(letter != "", F.xxhash64(F.lit(half), position, letter)).otherwise(0)
+
+    whole, shortened = [], []
+    for half in range(2):
+        own, moved_up = hashed(half, place), hashed(half, place - 1)
+        before = F.bit_xor(own).over(so_far).bitwiseXOR(own)
+        after = F.bit_xor(moved_up).over(all_letters).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+        whole.append(F.bit_xor(own).over(all_letters))
+        shortened.append(before.bitwiseXOR(after))
+    # An empty last letter stands for the gap at the end.
+    letters = F.posexplode(F.array_append(F.split("text", ""), "")).alias("place", "letter")
+    return (
+        texts.repartition(spread_width(texts), "node")
+        .select("node", letters)
+        .withColumn("digests", F.array(F.array(*whole), F.array(*shortened)))
+        .select("node", place, F.explode("digests").alias("rest"))
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that occurs in the undirected links `(node, other)`, with a `component` that its whole group shares.
 

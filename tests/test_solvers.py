@@ -82,6 +82,12 @@ def test_one_edit_links_connect_what_all_pairs_would(spark):
     assert groups_of(connected_components(one_edit_links(texts, "text", "text"))) == expected
 
 
+def test_a_typo_is_found_in_the_middle_of_a_huge_text(spark):
+    half = "abcde" * 50_000
+    texts = [f"{half}x{half}", f"{half}{half}", f"{half}yz{half}"]
+    assert_rows(one_edit_links(frame(spark, "id int, text string", enumerate(texts)), "text", "id"), [(1, 0)])
+
+
 @pytest.mark.parametrize("max_dense_states", [200, 3], ids=["dense", "by joins"])
 def test_success_probability(spark, max_dense_states):
     rng = random.Random(4)
