@@ -32,12 +32,12 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def split_in_order(rows: DataFrame, position: Column, count: int) -> list[tuple[Any, DataFrame]]:
     """All rows in `count` parts of equal width along `position`, an integer or a time that is never null.
 
-    Each part comes with the position up to which it reaches. Without rows, that is None.
+    Each part comes with the position up to which it reaches. Without rows, there are no parts.
     """
     extremes = rows.agg(F.min(position), F.max(position))
     low, high = extremes.first()
     if low is None:
-        return [(None, rows)] * count
+        return []
     ends = [low + (high - low) * part // count for part in range(1, count + 1)]
     up_to = [position <= F.lit(str(end)).cast(extremes.schema[0].dataType) for end in ends]
     return [(end, rows.where(upper & ~lower)) for end, (lower, upper) in zip(ends, pairwise([F.lit(False), *up_to]))]

@@ -1,16 +1,13 @@
 """The streaming jobs, run until they have caught up with the stored tables. To keep one running, call its `start`.
 
-Most jobs take their input in any order. They stream the tables' files where they lie, and given the same `output`, a
-later run reads only the files that were added since. The two that follow a clock are fed the events by time of entry,
-in `deliveries` parts.
+Given the same `output`, a later run handles only what is new. Most jobs take their input in any order, and stream the
+tables' files where they lie. The two that follow a clock are fed the events by time of entry, in `deliveries` parts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from funnelwright.operators.reshape import split_in_order
 from funnelwright.sources.tables import Tables
 from funnelwright.streaming.backfill import backfill
 from funnelwright.streaming.candidates import CandidateFiles
@@ -85,7 +82,7 @@ def stream_uncontacted_alerts(
     """Raise an alert for each candidate whom nobody has contacted three days after applying."""
     raw = Tables.from_parquet(spark, data_dir)
     job = UncontactedAlerts(spark, output_folder(spark, output, "alerts"), raw.candidates)
-    return backfill(job, _by_time_of_entry(raw.stage_events, deliveries, "candidate_id"))
+    return backfill(job, raw.stage_events.select("recorded_at", "candidate_id"), "recorded_at", deliveries)
 
 
 def stream_missing_reason_rate(
@@ -94,9 +91,4 @@ def stream_missing_reason_rate(
     """Keep each day's share of rejections entered without a reason current, so that lapses show at once."""
     events = Tables.from_parquet(spark, data_dir).stage_events
     job = MissingReasons(spark, output_folder(spark, output, "missing-reasons"))
-    return backfill(job, _by_time_of_entry(events, deliveries, "outcome", "reject_reason"))
-
-
-def _by_time_of_entry(events: DataFrame, deliveries: int, *columns: str) -> list[DataFrame]:
-    parts = split_in_order(events.select("recorded_at", *columns), F.col("recorded_at"), deliveries)
-    return [part for _, part in parts]
+    return backfill(job, events.select("recorded_at", "outcome", "reject_reason"), "recorded_at", deliveries)

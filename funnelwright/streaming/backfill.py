@@ -1,33 +1,36 @@
-"""Bringing a streaming job up to date from stored history, in a given order."""
+"""Bringing a job that follows a clock up to date from stored rows, which the file source would take in any order."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from funnelwright.operators.reshape import split_in_order
 from funnelwright.sources.ledger import Ledger
 from funnelwright.streaming.job import StreamJob
 
 
-def backfill(job: StreamJob, *inputs: Sequence[DataFrame]) -> DataFrame:
-    """Feed `job` each of its inputs as a sequence of deliveries, and return its result.
+def backfill(job: StreamJob, rows: DataFrame, time: str, deliveries: int) -> DataFrame:
+    """Feed `job` the rows whose `time` is later than all it was fed before, in `deliveries` parts; return its result.
 
-    A delivery is written to the job's inbox, and the job then resumes from its checkpoint until that delivery is done.
-    This keeps their order, which the file source alone doesn't promise. A second call goes on where the first stopped.
+    Each part is written to the job's inbox and processed before the next is written. So the job never sees a part that
+    a stop left half-written: the next call replaces it first.
     """
     inbox = f"{job.output}/inbox"
-    progress = Ledger(job.spark, f"{inbox}/_progress")
-    for number, parts in enumerate(zip(*inputs, strict=True)):
-        if not progress.has(f"written-{number}"):
-            for place, rows in enumerate(parts):
-                rows.write.mode("overwrite").parquet(f"{inbox}/input-{place}/delivery-{number}")
-            progress.record(f"written-{number}")
-        if not progress.has(f"processed-{number}"):
-            streams = [
-                job.spark.readStream.schema(rows.schema).parquet(f"{inbox}/input-{place}/delivery-*")
-                for place, rows in enumerate(parts)
-            ]
-            job.start(*streams).awaitTermination()
-            progress.record(f"processed-{number}")
+    written, processed = Ledger(job.spark, f"{inbox}/_written"), Ledger(job.spark, f"{inbox}/_processed")
+
+    def process(delivery: str) -> None:
+        if not processed.has(delivery):
+            job.catch_up(job.spark.readStream.schema(rows.schema).parquet(f"{inbox}/delivery-*"))
+            processed.record(delivery)
+
+    pending, last = rows, len(written.names())
+    if last:
+        process(str(last))
+        reached = F.lit(written.read(str(last))["up_to"]).cast(rows.schema[time].dataType)
+        pending = rows.where(F.col(time) > reached)
+    for number, (end, part) in enumerate(split_in_order(pending, F.col(time), deliveries), start=last + 1):
+        part.write.mode("overwrite").parquet(f"{inbox}/delivery-{number}")
+        written.record(str(number), up_to=str(end))
+        process(str(number))
     return job.result()

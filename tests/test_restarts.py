@@ -7,11 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from funnelwright.plans import incremental
+from funnelwright.plans import incremental, streams
 from funnelwright.plans.index import all_queries
 from funnelwright.sources.ledger import Ledger
 from funnelwright.sources.schemas import RAW_SCHEMAS
-from funnelwright.streaming.backfill import backfill
 from funnelwright.streaming.candidates import CandidateFiles
 from funnelwright.streaming.events import CandidateStatus, CleanEvents, UncontactedAlerts, WeeklyStageCounts
 from funnelwright.streaming.offers import AcceptanceTrend, TimeToHire
@@ -23,6 +22,17 @@ RESUMABLE = [name for name in QUERIES if name.startswith(("stream_", "merge_", "
 FILE_STREAMS = [name for name in RESUMABLE if "files_per_batch" in inspect.signature(QUERIES[name]).parameters]
 
 
+def feed(job, *inputs):
+    """Restart the job on each delivery of its inputs in turn. Those that it got before are left as they are."""
+    for number, parts in enumerate(zip(*inputs, strict=True)):
+        arriving = []
+        for place, rows in enumerate(parts):
+            rows.write.mode("ignore").parquet(f"{job.output}/input-{place}/{number}")
+            arriving.append(job.spark.readStream.schema(rows.schema).parquet(f"{job.output}/input-{place}/*"))
+        job.catch_up(*arriving)
+    return job.result()
+
+
 @pytest.fixture
 def deliveries(spark):
     """One frame of a raw table per list of rows."""
@@ -60,12 +70,21 @@ def test_repeated_crashes_neither_lose_nor_double_rows(spark, awkward_dir, scatt
     assert_matches_sql(result, name, awkward_dir)
 
 
-@pytest.mark.parametrize("job", [incremental.merge_candidate_imports, incremental.upsert_offer_changes])
+@pytest.mark.parametrize(
+    "job",
+    [
+        incremental.merge_candidate_imports,
+        incremental.upsert_offer_changes,
+        streams.stream_uncontacted_alerts,
+        streams.stream_missing_reason_rate,
+    ],
+)
 def test_a_later_run_adds_only_what_is_new(spark, dataset, tmp_path, job):
     tables = awkward_tables(seed=2)
     earlier = {
         "candidate_imports": [row for row in tables["candidate_imports"] if row[-1] != day(220)],
         "offer_changes": [row for row in tables["offer_changes"] if row[0] < 70],
+        "stage_events": [row for row in tables["stage_events"] if row[-1] < moment(-30.2)],
     }
     job(spark, dataset(**{**tables, **earlier}), str(tmp_path))
     data_dir = dataset(**tables)
@@ -89,11 +108,11 @@ def test_a_repeat_in_a_later_batch_counts_once(spark, deliveries, tmp_path):
     events = deliveries("stage_events", [newer], [older], [newer, older])
     (recruiters,) = deliveries("recruiters", [(7, "Kim")])
 
-    cleaned = backfill(CleanEvents(spark, f"{tmp_path}/clean", recruiters), events)
+    cleaned = feed(CleanEvents(spark, f"{tmp_path}/clean", recruiters), events)
     assert_rows(cleaned.select("event_id", "recruiter_name"), [(5, "Kim"), (2**40, None)])
-    assert_rows(backfill(CandidateStatus(spark, f"{tmp_path}/status"), events), [(1, "Panel", "fail", 7, day(9), 2, 8)])
+    assert_rows(feed(CandidateStatus(spark, f"{tmp_path}/status"), events), [(1, "Panel", "fail", 7, day(9), 2, 8)])
     weekly = WeeklyStageCounts(spark, f"{tmp_path}/weekly")
-    assert_rows(backfill(weekly, events), [(day(7), "Panel", 1, 0, 1, 0)])
+    assert_rows(feed(weekly, events), [(day(7), "Panel", 1, 0, 1, 0)])
     assert_rows(weekly.late_events(), [older])
 
 
@@ -103,9 +122,9 @@ def test_an_alert_waits_for_the_clock_and_then_stands(spark, deliveries, tmp_pat
     rows = [{"event_id": n, "candidate_id": who, "recorded_at": moment(when)} for n, (who, when) in enumerate(entries)]
     events = deliveries("stage_events", *[[row] for row in rows])
     job = UncontactedAlerts(spark, str(tmp_path), candidates)
-    assert_rows(backfill(job, events[:2]), [])
-    assert_rows(backfill(job, events[:3]), [(3, day(0), day(3))])
-    assert_rows(backfill(job, events), [(3, day(0), day(3))])
+    assert_rows(feed(job, events[:2]), [])
+    assert_rows(feed(job, events[:3]), [(3, day(0), day(3))])
+    assert_rows(feed(job, events), [(3, day(0), day(3))])
 
 
 def test_a_corrected_offer_leaves_its_month_and_an_older_change_does_nothing(spark, deliveries, tmp_path):
@@ -117,7 +136,7 @@ def test_a_corrected_offer_leaves_its_month_and_an_older_change_does_nothing(spa
     )
     job = AcceptanceTrend(spark, str(tmp_path), offers)
     assert_rows(job.result(), [(day(0), 2, 1, 50.0)])
-    assert_rows(backfill(job, changes), [(day(31), 1, 1, 100.0)])
+    assert_rows(feed(job, changes), [(day(31), 1, 1, 100.0)])
 
 
 def test_an_earlier_application_corrects_time_to_hire(spark, deliveries, tmp_path):
@@ -125,8 +144,8 @@ def test_an_earlier_application_corrects_time_to_hire(spark, deliveries, tmp_pat
     candidates = deliveries("candidates", [], [first], [earlier])
     offers = deliveries("offers", [(1, 1, day(20), None, True)], [], [])
     job = TimeToHire(spark, str(tmp_path))
-    assert_rows(backfill(job, candidates[:2], offers[:2]), [("Sales", day(0), 1, 10.0)])
-    assert_rows(backfill(job, candidates, offers), [("Design", day(0), 1, 16.0)])
+    assert_rows(feed(job, candidates[:2], offers[:2]), [("Sales", day(0), 1, 10.0)])
+    assert_rows(feed(job, candidates, offers), [("Design", day(0), 1, 16.0)])
 
 
 def test_a_running_job_picks_up_files_and_quarantines_bad_lines(spark, tmp_path):
