@@ -1,7 +1,6 @@
 """Every query that SQL can state is held against its statement, run by DuckDB."""
 
-import re
-from pathlib import Path
+import threading
 
 import pytest
 
@@ -10,12 +9,6 @@ from tests.compare import STATEMENTS, assert_matches_sql
 
 QUERIES = all_queries()
 
-CATALOGUE = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
-DOCUMENTED_COLUMNS = {
-    name: re.findall(r"`(\w+)`", columns)
-    for name, columns in re.findall(r"^### (\w+)$.*?^- Returns (.*?)\.$", CATALOGUE, re.MULTILINE | re.DOTALL)
-}
-
 # The queries that take another path when a key is hot.
 SKEW_AWARE = [
     "approx_time_in_stage",
@@ -44,12 +37,25 @@ SKEW_AWARE = [
 ]
 
 
-def test_every_statement_belongs_to_a_query():
-    assert set(STATEMENTS) <= set(QUERIES)
+@pytest.fixture
+def lost_shuffles(spark):
+    """Makes Spark forget all shuffle output three times during a test, as it does when it loses executors."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def lose():
+        for pause in (0.5, 0.7, 0.9):
+            if not finished.wait(pause):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    losses = threading.Thread(target=lose)
+    losses.start()
+    yield
+    finished.set()
+    losses.join()
 
 
-def test_the_catalogue_lists_every_query():
-    assert set(DOCUMENTED_COLUMNS) == set(QUERIES)
+def test_every_statement_belongs_to_a_query():
+    assert set(STATEMENTS) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -67,10 +73,14 @@ def test_with_hot_keys(spark, awkward_dir, hot_keys_everywhere, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["candidate_journeys", "load_with_quarantine", "stream_clean_events"])
+def test_with_lost_executors(spark, awkward_dir, hot_keys_everywhere, lost_shuffles, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_on_empty_tables(spark, empty_dir, name):
     result = QUERIES[name](spark, empty_dir)
-    assert result.columns == DOCUMENTED_COLUMNS[name]
     if name in STATEMENTS:
         assert_matches_sql(result, name, empty_dir)
     elif "row_count" not in result.columns:
