@@ -79,10 +79,11 @@ def clean_funnel_tables(raw: Tables) -> Tables:
 def clean_for_analyses(raw: Tables, *attributes: str) -> Tables:
     """Clean tables for a job that uses the candidates more than once.
 
-    They are worked out once and stored, with only their id, date, channel and further `attributes`.
+    They are worked out on first use and stored, with only their id, date, channel and further `attributes`.
     """
+    clean = clean_funnel_tables(raw)
     kept = applicants(raw.candidates).select("candidate_id", "application_date", "source_channel", *attributes)
-    return clean_funnel_tables(raw).replacing(candidates=materialize(kept, "clean-candidates"))
+    return Tables(lambda name: materialize(kept, "clean-candidates") if name == "candidates" else clean[name])
 
 
 def conform_role_requests(requests: DataFrame, first_role_id: int) -> DataFrame:

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.operators.cleaning import first_per_key
+
 # Ids that agree in all but their last 24 bits share a range.
 _RANGE_BITS = 24
 _MAX_RANGES = 64
@@ -34,4 +36,6 @@ def touched_by(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
 
 def not_yet_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """One row of `batch` for each `key` that `stored` lacks. Rows with one key must be copies."""
-    return batch.distinct().join(stored.where(covering_ranges(batch, key)), key, "left_anti")
+    # Unlike `distinct`, this shuffles by the key alone, so the join needs no second shuffle.
+    once = first_per_key(batch, [key], [F.col(key)])
+    return once.join(stored.where(covering_ranges(batch, key)), key, "left_anti")

@@ -24,11 +24,15 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
     with hand-typed reasons, its zeros could outnumber the events.
     """
     events, recruiters, offers = clean.stage_events, clean.recruiters, clean.offers
-    inputs = {"candidates": clean.candidates, "stage_events": events, "offers": offers, "recruiters": recruiters}
 
     def report(name: str, rows: DataFrame) -> DataFrame:
         return write_csv(rows, f"{output}/{name}")
 
+    def compare_channels() -> DataFrame:
+        inputs = {name: clean[name] for name in ("candidates", "stage_events", "offers", "recruiters")}
+        report("row_counts", row_counts(inputs, "table_name"))
+        return report("channel_groups", significance.channel_ttest(clean.candidates, offers))
+
     def cross_tabulate() -> DataFrame:
         cells = rejections_by_name(events, recruiters).dropna(subset=["recruiter_name"])
         return report("rejection_test", significance.rejection_chi_square(report("rejection_table", cells)))
@@ -37,16 +41,8 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
         scorecard = report("recruiter_summary", recruiter_scorecard(events, recruiters, offers))
         return report("speed_correlation", significance.speed_acceptance_test(scorecard))
 
-    written = run_together(
-        spark,
-        {
-            "rows": lambda: report("row_counts", row_counts(inputs, "table_name")),
-            "ttest": lambda: report("channel_groups", significance.channel_ttest(clean.candidates, offers)),
-            "chi_square": cross_tabulate,
-            "pearson": correlate,
-        },
-    )
-    return report("tests", significance.summarise_tests(written["ttest"], written["chi_square"], written["pearson"]))
+    results = run_together(spark, {"ttest": compare_channels, "chi_square": cross_tabulate, "pearson": correlate})
+    return report("tests", significance.summarise_tests(**results))
 
 
 def hypothesis_test_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
