@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelwright.sources.paths import refuse_to_overwrite_input
+from funnelwright.sources.paths import is_file, refuse_to_overwrite_input
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -17,10 +17,11 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """A Parquet file or folder as a stream: first the files that are there, then those that are added."""
-    folder, slash, name = path.rstrip("/").rpartition("/")
-    # The file source takes a plain path for a folder. As a pattern, it may name a single file as well.
-    pattern = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    if is_file(spark, path):
+        # The file source takes a plain path for a folder, so a single file has to be given as a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

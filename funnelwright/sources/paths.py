@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at `path`."""
+    files, target = resolve(spark, path)
+    return files.exists(target) and files.getFileStatus(target).isFile()
+
+
 def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
     """Raise if `rows` is read from `path`. Spark empties a folder before it writes, so the input would be lost."""
     files, target = resolve(rows.sparkSession, path)

@@ -11,7 +11,7 @@ from funnelwright.operators.cleaning import conform_to_schema
 from funnelwright.session import run_together
 from funnelwright.sources.csv_files import csv_header, read_csv_typed
 from funnelwright.sources.parquet import read_parquet, stream_parquet
-from funnelwright.sources.paths import exists
+from funnelwright.sources.paths import exists, is_file
 from funnelwright.sources.schemas import CLEAN_SCHEMAS, FEED_SCHEMAS, LOAD_ORDER, RAW_SCHEMAS
 
 
@@ -67,7 +67,7 @@ class Tables:
 
         def locate(name: str) -> str:
             path = f"{folder}/{(files or {}).get(name, name)}"
-            return path if exists(spark, path) or path.endswith(".csv") else f"{path}.csv"
+            return f"{path}.csv" if is_file(spark, f"{path}.csv") and not exists(spark, path) else path
 
         return cls(lambda name: _read_csv_table(spark, locate(name), name))
 

@@ -4,7 +4,7 @@ import inspect
 from itertools import count
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from funnelwright.plans import incremental, streams
@@ -102,6 +102,14 @@ def test_a_later_run_of_a_stream_reads_the_added_files_only(spark, awkward_dir,
     assert_matches_sql(result, name, awkward_dir)
 
 
+def test_a_stream_reads_a_partitioned_table_and_refuses_a_missing_one(spark, awkward_dir, tmp_path):
+    with pytest.raises(AnalysisException, match="does not exist"):
+        streams.stream_candidate_files(spark, str(tmp_path))
+    lines = spark.read.parquet(f"{awkward_dir}/export_lines.parquet")
+    lines.write.parquet(f"{tmp_path}/export_lines.parquet", partitionBy="feed")
+    assert_matches_sql(streams.stream_candidate_files(spark, str(tmp_path)), "stream_candidate_files", awkward_dir)
+
+
 def test_a_repeat_in_a_later_batch_counts_once(spark, deliveries, tmp_path):
     newer = (5, 1, "Panel", day(9), 7, "fail", None, moment(9))
     older = (2**40, 1, "Screen", day(1), 8, "pass", None, moment(400))
