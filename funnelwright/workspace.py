@@ -5,17 +5,22 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.session import session_settings
+from funnelwright.sources.paths import resolve
 
 logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_tables_of_scope: ContextVar[list[str] | None] = ContextVar("tables_of_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -48,9 +53,33 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and continue from the stored copy.
 
     This cuts the lineage in a way that survives lost executors, and tells the planner the true size of the result.
+    The copy lasts until the end of the enclosing `scratch_scope`, or for good outside one.
+    """
+    return _store(_tables_of_scope.get(), rows, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Release the tables that `materialize` stores during a block when the block ends. Nothing else is deleted.
+
+    The block receives a variant of `materialize` for results that must outlive it.
     """
+    outer, own = _tables_of_scope.get(), []
+    token = _tables_of_scope.set(own)
+    try:
+        yield partial(_store, outer)
+    finally:
+        _tables_of_scope.reset(token)
+        for path in own:
+            files, table = resolve(spark, path)
+            files.delete(table, True)
+
+
+def _store(scope: list[str] | None, rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
+    if scope is not None:
+        scope.append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
