@@ -7,7 +7,6 @@ which has at most one row per token of capacity. Pieces then find their places i
 from __future__ import annotations
 
 import os
-from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from pathlib import Path
@@ -89,35 +88,42 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return placed.groupBy("sequence_id").agg(parts).select("sequence_id", *columns)
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """Combinations of lengths, each with the number of bins that it fills, until every piece is placed.
+def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
+    """Combinations of lengths, each with the number of bins that it fills, that together place every piece.
 
     A bin takes the longest piece left and the fullest combination that fits beside it (Fleszar and Hindi, 2002).
-    That combination stays the fullest while its pieces last, so all its bins are removed at once.
+    Among equally full ones, preferring long pieces saves the short ones for later gaps, while preferring plentiful
+    lengths keeps a large group of copies from being left over. Both are planned, and the one with fewer bins wins.
     """
-    left = Counter(histogram)
-    lengths = sorted(left)
-    while lengths:
-        combination = _fullest_bin(lengths, left, capacity)
-        bins = min(left[length] // needed for length, needed in combination.items())
-        for length, needed in combination.items():
-            left[length] -= bins * needed
-            if not left[length]:
-                lengths.remove(length)
-        yield combination, bins
-
-
-def _fullest_bin(lengths: Sequence[int], left: Mapping[int, int], capacity: int) -> Counter:
-    """Subset sum, in which bit s of an integer says that sum s is possible. Short pieces are used only if need be."""
-    longest = lengths[-1]
-    room = capacity - longest
+    longest_first = sorted(histogram, reverse=True)
+    preferences = longest_first, sorted(longest_first, key=histogram.get, reverse=True)
+    plans = (list(_fill_bins(histogram, preference, capacity)) for preference in preferences)
+    return min(plans, key=lambda plan: sum(bins for _, bins in plan))
+
+
+def _fill_bins(histogram: Mapping[int, int], preference: Sequence[int], capacity: int) -> Iterator[tuple[Counter, int]]:
+    """A combination stays the fullest while its pieces last, so all its bins are removed at once."""
+    left = {length: histogram[length] for length in preference}
+    for longest in sorted(histogram, reverse=True):
+        while longest in left:
+            combination = _fullest_bin(longest, left, capacity - longest)
+            bins = min(left[length] // needed for length, needed in combination.items())
+            for length, needed in combination.items():
+                left[length] -= bins * needed
+                if not left[length]:
+                    del left[length]
+            yield combination, bins
+
+
+def _fullest_bin(longest: int, left: Mapping[int, int], room: int) -> Counter:
+    """Subset sum, in which bit s of an integer says that sum s is possible. Later lengths are used only if need be."""
     sums, within_room, steps = 1, (2 << room) - 1, []
-    for length in reversed(lengths[: bisect_right(lengths, room)]):
-        if sums >> room:
-            break
+    for length in filter(room.__ge__, left):
         for _ in range(min(left[length] - (length == longest), room // length)):
             steps.append((length, sums))
             sums |= sums << length & within_room
+        if sums >> room:
+            break
     combination, missing = Counter([longest]), sums.bit_length() - 1
     for length, sums_before in reversed(steps):
         if not sums_before >> missing & 1:
