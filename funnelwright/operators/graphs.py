@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.operators.reshape import named
 from funnelwright.operators.skew import spread_width
-from funnelwright.workspace import materialize
+from funnelwright.workspace import materialize, scratch_scope
 
 _ORDERED_PASSES = 3
 
@@ -67,12 +67,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     constant share, so even long chains take few passes (randomised contraction; Boegeholz, Brand and Todor, 2020).
     """
     merges = []
-    links = materialize(links, "links")
-    while not merges or not links.isEmpty():
-        leaders = materialize(_leaders(links, len(merges)), "leaders")
-        merges.append(leaders)
-        links = materialize(_contract(links, leaders), "links")
-    return reduce(_follow, reversed(merges))
+    with scratch_scope(links.sparkSession) as keep:
+        links = materialize(links, "links")
+        while not merges or not links.isEmpty():
+            leaders = materialize(_leaders(links, len(merges)), "leaders")
+            merges.append(leaders)
+            links = materialize(_contract(links, leaders), "links")
+        return keep(reduce(_follow, reversed(merges)), "components")
 
 
 def _leaders(links: DataFrame, passes_done: int) -> DataFrame:
