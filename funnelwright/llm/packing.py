@@ -91,22 +91,25 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Combinations of lengths, each with the number of bins that it fills, that together place every piece.
 
-    A bin takes the longest piece left and the fullest combination that fits beside it (Fleszar and Hindi, 2002).
-    Among equally full ones, preferring long pieces saves the short ones for later gaps, while preferring plentiful
-    lengths keeps a large group of copies from being left over. Both are planned, and the one with fewer bins wins.
+    A bin takes the most awkward piece left and the fullest combination that fits beside it (Fleszar and Hindi, 2002).
+    That is usually the longest piece. But a large group of copies fills bins badly on its own, and should go while there
+    are still other lengths to go with it. Both orders are planned, and the one with fewer bins wins.
     """
     longest_first = sorted(histogram, reverse=True)
-    preferences = longest_first, sorted(longest_first, key=histogram.get, reverse=True)
-    plans = (list(_fill_bins(histogram, preference, capacity)) for preference in preferences)
+    orders = longest_first, sorted(longest_first, key=lambda length: length * histogram[length], reverse=True)
+    plans = (list(fill_bins(histogram, order, capacity)) for order in orders)
     return min(plans, key=lambda plan: sum(bins for _, bins in plan))
 
 
-def _fill_bins(histogram: Mapping[int, int], preference: Sequence[int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """A combination stays the fullest while its pieces last, so all its bins are removed at once."""
-    left = {length: histogram[length] for length in preference}
-    for longest in sorted(histogram, reverse=True):
-        while longest in left:
-            combination = _fullest_bin(longest, left, capacity - longest)
+def fill_bins(histogram: Mapping[int, int], order: Sequence[int], capacity: int) -> Iterator[tuple[Counter, int]]:
+    """The plan that opens each bin with the first length of `order` that is left, and prefers early ones beside it.
+
+    A combination stays the fullest while its pieces last, so all its bins are removed at once.
+    """
+    left = {length: histogram[length] for length in order}
+    for first in order:
+        while first in left:
+            combination = _fullest_bin(first, left, capacity - first)
             bins = min(left[length] // needed for length, needed in combination.items())
             for length, needed in combination.items():
                 left[length] -= bins * needed
@@ -115,16 +118,16 @@ def _fill_bins(histogram: Mapping[int, int], preference: Sequence[int], capacity
             yield combination, bins
 
 
-def _fullest_bin(longest: int, left: Mapping[int, int], room: int) -> Counter:
+def _fullest_bin(first: int, left: Mapping[int, int], room: int) -> Counter:
     """Subset sum, in which bit s of an integer says that sum s is possible. Later lengths are used only if need be."""
     sums, within_room, steps = 1, (2 << room) - 1, []
     for length in filter(room.__ge__, left):
-        for _ in range(min(left[length] - (length == longest), room // length)):
+        for _ in range(min(left[length] - (length == first), room // length)):
             steps.append((length, sums))
             sums |= sums << length & within_room
         if sums >> room:
             break
-    combination, missing = Counter([longest]), sums.bit_length() - 1
+    combination, missing = Counter([first]), sums.bit_length() - 1
     for length, sums_before in reversed(steps):
         if not sums_before >> missing & 1:
             combination[length] += 1
