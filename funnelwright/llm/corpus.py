@@ -16,6 +16,12 @@ T = TypeVar("T")
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the JVM and the Python worker hold several copies of a batch, outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
+}
+
 
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null read as empty."""
@@ -47,7 +53,7 @@ def store(rows: DataFrame, purpose: str, write: Callable[[DataFrame, str], DataF
     Spark knows the size of a stored table, so it broadcasts one only if it is small. Otherwise adaptive execution
     splits the hot keys of a join with it, which it can't do when a side comes straight from an aggregation.
     """
-    with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with session_settings(rows.sparkSession, _WHILE_STORING):
         return write(rows, purpose)
 
 
