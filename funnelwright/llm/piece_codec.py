@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,9 +32,9 @@ from funnelwright.llm.lattice import SPACE_MARK, Lattice, Vocabulary
 # SentencePiece scores an unknown character this much below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
 
-_REMEMBERED_PAIRS = 1 << 18
-_TEXT_BYTES_AT_ONCE = 6 << 20
-_IDS_AT_ONCE = 1 << 20
+_REMEMBERED_PAIRS = 1 << 17
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_IDS_AT_ONCE = 1 << 18
 
 
 def encode(docs: DataFrame, model_file: str, output: str = "ids") -> DataFrame:
@@ -62,14 +63,32 @@ def decode(rows: DataFrame, model_file: str, ids: str = "ids", output: str = "te
     """
     decoder = per_worker(rows.sparkSession, _Decoder, _checked_model(model_file))
 
-    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            for start, end in runs(lists.offsets.to_numpy()[:-1] // _IDS_AT_ONCE):
-                yield decoder().decode(lists[start:end])
+    def texts(lists: pa.Array) -> pa.Array:
+        return decoder().decode(lists)
 
     return rows.withColumn(output, F.arrow_udf(texts, "string")(ids))
 
 
+def encode_and_verify(docs: DataFrame, model_file: str) -> DataFrame:
+    """Per row `doc_id`, the `ids` of `encode`, and `round_trip`: whether they `decode` to the text again.
+
+    That fails where the model's normalisation or unknown characters lose something. Both steps run in one task, so the
+    ids leave Python only once. A null text is empty, and other columns are ignored.
+    """
+    model_bytes = _checked_model(model_file)
+    encoder, decoder = (per_worker(docs.sparkSession, coder, model_bytes) for coder in (_Encoder, _Decoder))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids in encoder().encode(batch["text"]):
+                own, batch = batch[: len(ids)], batch[len(ids) :]
+                is_same = pc.equal(decoder().decode(ids), own["text"])
+                yield pa.record_batch({"doc_id": own["doc_id"], "ids": ids, "round_trip": is_same})
+
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return texts.mapInArrow(verify, "doc_id long, ids array<int>, round_trip boolean")
+
+
 def _checked_model(model_file: str) -> bytes:
     model_bytes = Path(model_file).read_bytes()
     Vocabulary(model_bytes)
@@ -155,6 +174,10 @@ class _Decoder:
         self._spellings = pa.array(spellings, pa.large_binary())
 
     def decode(self, lists: pa.Array) -> pa.Array:
+        parts = [self._spell(lists[start:end]) for start, end in runs(lists.offsets.to_numpy()[:-1] // _IDS_AT_ONCE)]
+        return pa.chunked_array(parts, pa.string()).combine_chunks()
+
+    def _spell(self, lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._spellings)), ids, self._vocabulary.unknown_id)
         data, offsets = bytes_and_offsets(self._spellings.take(ids))

@@ -7,11 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.llm import piece_codec
 from funnelwright.llm.corpus import text_or_empty
 from funnelwright.llm.line_dedup import remove_repeated_lines
 from funnelwright.llm.lm_scoring import score_documents
 from funnelwright.llm.packing import pack, tokenize_pieces
+from funnelwright.llm.piece_codec import encode_and_verify
 from funnelwright.llm.quality_classifier import CompressionClassifier, fit_classifier
 from funnelwright.llm.quality_rules import judge_quality
 from funnelwright.llm.secret_scan import BASE_RULES, scan_secrets
@@ -82,11 +82,7 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text again."""
-    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = piece_codec.encode(_texts(spark, data_dir), model)
-    encoded = encoded.select("doc_id", "ids", F.sha2(text_or_empty(), 256).alias("text_sha256"))
-    checks = named(n_tokens=F.size("ids").cast("long"), round_trip=F.sha2("text", 256) == F.col("text_sha256"))
-    return piece_codec.decode(encoded, model).select("doc_id", "ids", *checks)
+    return encode_and_verify(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 2, shard_rows: int
     """The grouping of `group_near_duplicates`, for stored rows `(doc_id, fingerprint)` with unique ids."""
     with scratch_scope(prints.sparkSession) as keep:
         distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-        linked = store(connected_components(_links(distinct, max_distance, shard_rows)), "linked-fingerprints")
+        linked = connected_components(_links(distinct, max_distance, shard_rows))
         smallest = store(linked.groupBy("component").agg(F.min("node").alias("smallest")), "component-ids")
         labelled = distinct.join(linked.join(smallest, "component"), "node", "left")
         labels = store(labelled.selectExpr("fingerprint", "coalesce(smallest, node) AS component_id"), "groups", keep)
