@@ -91,25 +91,24 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Combinations of lengths, each with the number of bins that it fills, that together place every piece.
 
-    A bin takes the most awkward piece left and the fullest combination that fits beside it (Fleszar and Hindi, 2002).
-    That is usually the longest piece. But a large group of copies fills bins badly on its own, and should go while there
-    are still other lengths to go with it. Both orders are planned, and the one with fewer bins wins.
+    A bin is opened with the longest piece left, and gets the fullest combination that fits beside it (Fleszar and Hindi,
+    2002). That can leave a large group of copies over, which fills bins badly on its own. So a second plan opens each
+    bin with as many of the longest pieces as fit, and the plan with fewer bins wins.
     """
-    longest_first = sorted(histogram, reverse=True)
-    orders = longest_first, sorted(longest_first, key=lambda length: length * histogram[length], reverse=True)
-    plans = (list(fill_bins(histogram, order, capacity)) for order in orders)
+    plans = (list(fill_bins(histogram, capacity, openers)) for openers in (1, capacity))
     return min(plans, key=lambda plan: sum(bins for _, bins in plan))
 
 
-def fill_bins(histogram: Mapping[int, int], order: Sequence[int], capacity: int) -> Iterator[tuple[Counter, int]]:
-    """The plan that opens each bin with the first length of `order` that is left, and prefers early ones beside it.
+def fill_bins(histogram: Mapping[int, int], capacity: int, openers: int = 1) -> Iterator[tuple[Counter, int]]:
+    """The plan that opens each bin with up to `openers` pieces of the longest length left.
 
     A combination stays the fullest while its pieces last, so all its bins are removed at once.
     """
-    left = {length: histogram[length] for length in order}
-    for first in order:
-        while first in left:
-            combination = _fullest_bin(first, left, capacity - first)
+    left = dict(sorted(histogram.items(), reverse=True))
+    for longest in list(left):
+        while longest in left:
+            opening = Counter({longest: min(openers, left[longest], capacity // longest)})
+            combination = _fullest_bin(opening, left, capacity - longest * opening[longest])
             bins = min(left[length] // needed for length, needed in combination.items())
             for length, needed in combination.items():
                 left[length] -= bins * needed
@@ -118,16 +117,16 @@ def fill_bins(histogram: Mapping[int, int], order: Sequence[int], capacity: int)
             yield combination, bins
 
 
-def _fullest_bin(first: int, left: Mapping[int, int], room: int) -> Counter:
-    """Subset sum, in which bit s of an integer says that sum s is possible. Later lengths are used only if need be."""
+def _fullest_bin(opening: Counter, left: Mapping[int, int], room: int) -> Counter:
+    """Subset sum, in which bit s of an integer says that sum s is possible. Short pieces are used only if need be."""
     sums, within_room, steps = 1, (2 << room) - 1, []
     for length in filter(room.__ge__, left):
-        for _ in range(min(left[length] - (length == first), room // length)):
+        for _ in range(min(left[length] - opening.get(length, 0), room // length)):
             steps.append((length, sums))
             sums |= sums << length & within_room
         if sums >> room:
             break
-    combination, missing = Counter([first]), sums.bit_length() - 1
+    combination, missing = opening.copy(), sums.bit_length() - 1
     for length, sums_before in reversed(steps):
         if not sums_before >> missing & 1:
             combination[length] += 1

@@ -19,8 +19,8 @@ ODD_TEXTS = [
     "Two Words",
     "  leading and trailing  \n",
     "ÉCOLE İstanbul ΟΔΟΣ straße K",
-    "no break space\x1cand\x85others\x0bvertical\x0cfeed",
-    "nul \x00 and 😀 𝔘 漢字かな é ́alone",
+    "no\u00a0break\u2003space\x1cand\x85others\x0bvertical\x0cfeed",
+    "nul \x00 and 😀 𝔘 漢字かな e\u0301 \u0301alone",
     "it's 12,345.67 <|endoftext|> <s> can't;\r\n",
     "a" * 300,
     "ab " * 100,
