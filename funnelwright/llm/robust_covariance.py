@@ -34,7 +34,7 @@ def fit_mcd(
     floors: Sequence[float],
     support: float = 0.75,
     min_rows: int = 50,
-    tolerance: float = 0.01,
+    tolerance: float = 0.02,
     max_steps: int = 20,
 ) -> DataFrame:
     """The robust `center` and `precision` matrix, row by row, of the `vector`s of each `cohort` of `min_rows` or more.
@@ -45,14 +45,18 @@ def fit_mcd(
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1.")
+    # A step only streams narrow rows into small sums, so one task per core does it with the least overhead.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    is_moving = F.abs(F.col("previous") - F.col("log_determinant")) > tolerance
     with scratch_scope(points.sparkSession) as keep:
-        estimates = store(_starts(points, floors, min_rows), "covariances")
+        points = points.coalesce(cores)
+        estimates = store(_starts(points, floors, min_rows).coalesce(cores), "covariances")
         for _ in range(max_steps):
-            estimates = store(_concentrate(points, estimates, floors, support), "covariances")
-            if estimates.where(F.abs(F.col("previous") - F.col("log_determinant")) > tolerance).isEmpty():
+            estimates = store(_concentrate(points, estimates, floors, support).coalesce(cores), "covariances")
+            if estimates.where(is_moving).isEmpty():
                 break
         best = F.min_by(F.struct("center", "precision"), F.struct("log_determinant", "start")).alias("best")
-        return store(estimates.groupBy("cohort").agg(best).select("cohort", "best.*"), "covariances", keep)
+        return store(estimates.groupBy("cohort").agg(best).select("cohort", "best.*").coalesce(cores), "estimates", keep)
 
 
 def squared_distance(dimensions: int) -> Column:
