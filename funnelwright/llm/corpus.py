@@ -16,6 +16,8 @@ T = TypeVar("T")
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
+MAX_BROADCAST_VALUES = 2_000_000
+
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # Both the JVM and the Python worker hold several copies of a batch, outside the heap.
@@ -57,6 +59,15 @@ def store(rows: DataFrame, purpose: str, write: Callable[[DataFrame, str], DataF
         return write(rows, purpose)
 
 
+def broadcast_if_few(stored: DataFrame, values_per_row: Column | None = None) -> DataFrame:
+    """Mark a stored table of small fixed-size values for broadcast if it holds at most `MAX_BROADCAST_VALUES`.
+
+    That spares the texts it is joined to a shuffle. A larger table is left to a shuffle join.
+    """
+    values = stored.count() if values_per_row is None else stored.agg(F.sum(values_per_row)).first()[0] or 0
+    return F.broadcast(stored) if values <= MAX_BROADCAST_VALUES else stored
+
+
 def per_worker(spark: SparkSession, build: Callable[..., T], *ingredients: object) -> Callable[[], T]:
     """A function for tasks that returns `build(*ingredients)`, built once in each Python worker.
 

@@ -9,7 +9,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.llm.corpus import store
+from funnelwright.llm.corpus import broadcast_if_few, store
 from funnelwright.llm.expressions import let, running
 from funnelwright.llm.trigrams import ANY_TEXT, build_index, document_slot, search_index, trigram_query
 from funnelwright.operators.reshape import named
@@ -69,6 +69,7 @@ def scan_secrets(
         if index is None:
             index = build_index(docs, set().union(*(query.trigrams() for query in queries.values())))
         candidates = store(search_index(index, list(queries.values())), "secret-candidates")
+        candidates = broadcast_if_few(candidates, F.size("candidates"))
         rows = rows.withColumn("block", F.shiftright("slot", 6)).join(candidates, "block", "left")
 
     text, nothing = F.col("row.text"), F.array().cast(_SPANS)

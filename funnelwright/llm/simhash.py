@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.batches import groups
-from funnelwright.llm.corpus import one_row_per_id, store, text_or_empty
+from funnelwright.llm.corpus import broadcast_if_few, one_row_per_id, store, text_or_empty
 from funnelwright.llm.vantage_tree import HammingIndex, VantageTree
 from funnelwright.operators.graphs import connected_components
 from funnelwright.operators.skew import spread_width
@@ -89,8 +89,12 @@ def group_fingerprints(prints: DataFrame, max_distance: int = 2, shard_rows: int
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
     """The document with the smallest id of each group of `group_near_duplicates`, with all its columns."""
-    firsts = group_near_duplicates(docs, shingle_words, max_distance).where(F.col("doc_id") == F.col("component_id"))
-    return one_row_per_id(docs).join(firsts.select("doc_id"), "doc_id", "left_semi").to(docs.schema)
+    with scratch_scope(docs.sparkSession) as keep:
+        grouped = group_near_duplicates(docs, shingle_words, max_distance)
+        later = grouped.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("id"))
+        later = broadcast_if_few(store(later, "near-duplicates", keep))
+    docs = one_row_per_id(docs)
+    return docs.join(later, docs["doc_id"] == later["id"], "left_anti")
 
 
 def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
