@@ -58,7 +58,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to the table `documents`. Each result is written to the shared folder and read again."""
     docs = queries.read_table(spark, sf_dir, "documents")
     *preparations, (last_name, last_stage) = STAGES
     with scratch_scope(spark) as keep_result:

@@ -27,9 +27,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         return F.coalesce(F.try_element_at(results, F.lit(-1)), default)
 
     def extend(done: Column, block: Column) -> Column:
-        carried = last(done, F.lit(0))
-        results = F.aggregate(block, nothing, lambda own, value: F.array_append(own, combine(last(own, carried), value)))
-        return F.concat(done, results)
+        def step(results: Column, value: Column) -> Column:
+            return F.array_append(results, combine(last(results, last(done, F.lit(0))), value))
+
+        return F.concat(done, F.aggregate(block, nothing, step))
 
     def in_blocks(array: Column) -> Column:
         width = F.sqrt(F.size(array)).cast("int") + 1

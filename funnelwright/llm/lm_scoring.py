@@ -104,7 +104,7 @@ def _edge_weights(vocabulary: Vocabulary, probabilities: np.ndarray) -> np.ndarr
 
 
 def _sweep(nodes: int, origins: np.ndarray, blocks: Iterable[tuple], weights: np.ndarray) -> np.ndarray:
-    """The log of the summed weight of all paths from an origin to each node. Edges must come in order of their source."""
+    """The log of the summed weight of all paths from an origin to each node. Edges must be sorted by source."""
     totals, exp, log1p = array("d", [-math.inf]) * nodes, math.exp, math.log1p
     np.asarray(totals)[origins] = 0
     for sources, targets, pieces in blocks:
@@ -167,7 +167,9 @@ def _frequency_cutoff(entries: DataFrame, most_words: int) -> int:
     return int(beyond.max(initial=0))
 
 
-def _sum_entries(tokens: DataFrame, frequent: DataFrame, entries: DataFrame, smoothing: float, mass: float) -> DataFrame:
+def _sum_entries(
+    tokens: DataFrame, frequent: DataFrame, entries: DataFrame, smoothing: float, mass: float
+) -> DataFrame:
     """Add up each document's entries: those of `frequent` words where the text lies, the others after a shuffle."""
     trained = F.col("entry.trained")
     terms = {

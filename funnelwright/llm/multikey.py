@@ -44,5 +44,6 @@ def multikey_quicksort(keys: np.ndarray, classes: np.ndarray) -> tuple[np.ndarra
             final = places.compress(is_sorted)
             order[ranges(final, sizes.compress(is_sorted))] = cursors.compress(is_placed) % count
             begins[final] = True
-            cursors, places, sizes = cursors.compress(~is_placed), places.compress(~is_sorted), sizes.compress(~is_sorted)
+            cursors = cursors.compress(~is_placed)
+            places, sizes = places.compress(~is_sorted), sizes.compress(~is_sorted)
     return order, np.flatnonzero(begins)

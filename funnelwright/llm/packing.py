@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -79,7 +79,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per `sequence_id` of packed pieces: its `ids` in order, and its `pieces (offset, doc_id, piece, length)`."""
+    """Per `sequence_id` of packed pieces: its `ids` in order, and its `pieces (offset, doc_id, piece, length)`."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids"))).alias("parts")
     columns = named(
         ids=F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"])),
@@ -91,9 +91,9 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter, int]]:
     """Combinations of lengths, each with the number of bins that it fills, that together place every piece.
 
-    A bin is opened with the longest piece left, and gets the fullest combination that fits beside it (Fleszar and Hindi,
-    2002). That can leave a large group of copies over, which fills bins badly on its own. So a second plan opens each
-    bin with as many of the longest pieces as fit, and the plan with fewer bins wins.
+    A bin is opened with the longest piece left, and gets the fullest combination that fits beside it (Fleszar and
+    Hindi, 2002). That can leave a large group of copies over, which fills bins badly on its own. So a second plan opens
+    each bin with as many of the longest pieces as fit, and the plan with fewer bins wins.
     """
     plans = (list(fill_bins(histogram, capacity, openers)) for openers in (1, capacity))
     return min(plans, key=lambda plan: sum(bins for _, bins in plan))

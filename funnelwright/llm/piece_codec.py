@@ -126,7 +126,7 @@ class _Encoder:
                     backwards.append(piece)
                 elif vocabulary.byte_ids:
                     spelling = spelling or words[word].as_py().encode()
-                    backwards += [vocabulary.byte_ids[byte] for byte in reversed(spelling[start - first : node - first])]
+                    backwards += map(vocabulary.byte_ids.get, reversed(spelling[start - first : node - first]))
                 elif backwards[-1:] != [piece]:
                     backwards.append(piece)
                 node = start

@@ -26,7 +26,7 @@ _FOLDS = 2
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """For each fold the zstandard dictionaries of bad and of good text, and the weights that calibrate their verdict."""
+    """For each fold the zstandard dictionaries of bad and of good text, and the weights that calibrate them."""
 
     dictionaries: Sequence[tuple[bytes, bytes]]
     weights: Sequence[float]
@@ -96,7 +96,8 @@ def _text_bytes() -> Column:
 def _choose_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     votes = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("label"))
     present = votes.join(docs.select("doc_id"), "doc_id", "left_semi")
-    bad, good = (present.where(F.col("label") == label).orderBy(F.xxhash64("doc_id")).limit(per_class) for label in (0, 1))
+    classes = (present.where(F.col("label") == label) for label in (0, 1))
+    bad, good = (members.orderBy(F.xxhash64("doc_id")).limit(per_class) for members in classes)
     fold = F.pmod(F.hash("doc_id"), F.lit(_FOLDS))
     return bad.union(good).select("doc_id", F.col("label").cast("int"), fold.alias("fold"))
 

@@ -1,4 +1,4 @@
-"""Rejecting texts whose statistics are unlike those of their language and source, with built-in Spark functions only."""
+"""Rejecting texts that are statistical outliers in their language and source, with built-in Spark functions only."""
 
 from __future__ import annotations
 
@@ -89,7 +89,8 @@ def judge_quality(
     shares = [F.asin(F.sqrt(F.col(count) / (F.col(total) + _PSEUDO_COUNT))) for count, total, _ in _SHARES]
     floors = [_WORD_LENGTH_FLOOR, *(floor for _, _, floor in _SHARES)]
     rows = counts.withColumn("vector", F.when(~base_failed, F.array(F.log(F.try_divide("word_chars", words)), *shares)))
-    cohorts = [F.to_json(F.array(*(F.col(key).cast("string") for key in keys))) for keys in (["lang", "source"], ["lang"])]
+    lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
+    cohorts = [F.to_json(F.array(lang, source)), F.to_json(F.array(lang))]
     points = rows.where(~base_failed).select(F.explode(F.array(*cohorts)).alias("cohort"), "vector")
     estimates = fit_mcd(points, floors, support, min_cohort)
 

@@ -7,7 +7,6 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from funnelwright.llm.corpus import text_or_empty
 from funnelwright.llm.line_dedup import remove_repeated_lines
 from funnelwright.llm.lm_scoring import score_documents
 from funnelwright.llm.packing import pack, tokenize_pieces

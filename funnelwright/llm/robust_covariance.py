@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.corpus import store
+from funnelwright.operators.reshape import named
 from funnelwright.workspace import scratch_scope
 
 _BANDS_PER_DOUBLING = 32
@@ -56,7 +57,8 @@ def fit_mcd(
             if estimates.where(is_moving).isEmpty():
                 break
         best = F.min_by(F.struct("center", "precision"), F.struct("log_determinant", "start")).alias("best")
-        return store(estimates.groupBy("cohort").agg(best).select("cohort", "best.*").coalesce(cores), "estimates", keep)
+        chosen = estimates.groupBy("cohort").agg(best).select("cohort", "best.*")
+        return store(chosen.coalesce(cores), "covariances", keep)
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -126,7 +128,7 @@ def _concentrate(points: DataFrame, estimates: DataFrame, floors: Sequence[float
 
 
 def _invert(estimates: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Replace `covariance` by `precision` and `log_determinant`. Sweeping all pivots of a matrix negates its inverse."""
+    """Replace `covariance` by `precision` and `log_determinant`. Sweeping all pivots gives the negated inverse."""
     size = len(floors)
     ridge = ", ".join(f"{floors[i] ** 2 * (i == j)}D" for i, j in product(range(size), repeat=2))
     row, column, pivot = f"int(at div {size})", f"at % {size}", f"done.cells[k * {size + 1}]"
@@ -142,5 +144,5 @@ def _invert(estimates: DataFrame, floors: Sequence[float]) -> DataFrame:
                 END),
                 'log_determinant', done.log_determinant + ln({pivot})))
     """
-    inverse = {"precision": F.expr("transform(swept.cells, c -> -c)"), "log_determinant": F.col("swept.log_determinant")}
-    return estimates.withColumn("swept", F.expr(swept)).withColumns(inverse).drop("swept", "covariance")
+    parts = named(precision=F.transform("swept.cells", lambda cell: -cell), log_determinant="swept.log_determinant")
+    return estimates.withColumn("swept", F.expr(swept)).select("*", *parts).drop("swept", "covariance")

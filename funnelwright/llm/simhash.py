@@ -160,7 +160,7 @@ def _link_shard(residents: pa.RecordBatch, visitors: Iterable[pa.RecordBatch], r
 
 
 def _unite(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Union-find on arrays: hook the larger root of each pair to the smaller, and shorten the paths, until all agree."""
+    """Union-find on arrays: hook the larger root of each pair to the smaller, and shorten paths, until all agree."""
     while (pairs := pairs[:, roots[pairs[0]] != roots[pairs[1]]]).size:
         np.minimum.at(roots, roots[pairs].max(axis=0), roots[pairs].min(axis=0))
         while not np.array_equal(higher := roots[roots], roots):

@@ -101,7 +101,8 @@ def _deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks:
     """Each row in one of its `own` blocks, repeated for every block of the `other` side."""
     home = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
     partners = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
-    return rows.select(F.expr("bigint(vec_id) AS id"), F.expr("CAST(vector AS array<bigint>) AS values"), home, partners)
+    typed = F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("values")
+    return rows.select(*typed, home, partners)
 
 
 def _clamped(scores: np.ndarray) -> np.ndarray:
@@ -114,8 +115,8 @@ def _search_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     count, width = len(vectors), pc.max(pc.list_value_length(vectors["values"])).as_py()
     candidates, weights = _matrix(vectors["values"], width), _matrix(queries["values"], width)
     # Doubles hold integers exactly below 2 ** 53. Larger keys need Python's own integers.
-    largest = math.prod(np.abs(side.astype(float)).max(initial=1) for side in (candidates, weights)) * (width + 1) * count
-    exact = float if largest < 2**53 else object
+    largest = math.prod(np.abs(side.astype(float)).max(initial=1) for side in (candidates, weights))
+    exact = float if largest * (width + 1) * count < 2**53 else object
     lists, weights = SortedLists(candidates.astype(exact)), weights.astype(exact)
     own = pc.index_in(queries["id"], vectors["id"].combine_chunks()).fill_null(-1).to_numpy()
     parts = [slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(own), _QUERIES_AT_ONCE)]

@@ -8,6 +8,7 @@ forms no large group, and lists are intersected by bitwise operations.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -76,9 +77,10 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
     else:
         cases = {"".join(letters) for trigram in trigrams for letters in product(*zip(trigram, trigram.upper()))}
         is_wanted = F.col("spelling").isin(sorted(cases))
+    folded = F.translate("spelling", string.ascii_uppercase, string.ascii_lowercase)
     return (
         found.where(is_wanted)
-        .groupBy(F.lower("spelling").alias("trigram"), F.shiftright("slot", 6).alias("block"))
+        .groupBy(folded.alias("trigram"), F.shiftright("slot", 6).alias("block"))
         .agg(F.bit_or(F.expr("shiftleft(1L, int(slot & 63))")).alias("documents"))
     )
 

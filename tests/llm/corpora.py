@@ -55,7 +55,8 @@ def junk(rng: random.Random, words: int) -> str:
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table).coalesce(3)
 
 
 def with_clashing_columns(docs: DataFrame, *more: str) -> DataFrame:

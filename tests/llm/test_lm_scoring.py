@@ -54,7 +54,8 @@ def test_the_score_sums_over_all_segmentations(spark, tiny_model, rounds):
                     expected[piece] += weight / sum(own for _, own in paths)
         probabilities = {piece: count / expected.total() for piece, count in expected.items()}
     totals = [math.log10(sum(weight for _, weight in weighted_segmentations(text, probabilities))) for text in texts]
-    scored = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") < 5, tiny_model, rounds, prior_pieces=3)
+    docs = documents(spark, enumerate(texts))
+    scored = score_documents(docs, F.col("doc_id") < 5, tiny_model, rounds, prior_pieces=3)
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(totals, rel=1e-6)
 
 
@@ -62,7 +63,8 @@ def test_the_score_sums_over_all_segmentations(spark, tiny_model, rounds):
 def test_the_word_model_is_exact_however_many_words_are_broadcast(spark, tiny_model, broadcast_words):
     rng = random.Random(1)
     texts = dict(enumerate([*ODD_TEXTS, *(prose(rng, 40) for _ in range(40))]))
-    docs = with_clashing_columns(documents(spark, [*texts.items(), (4, "one"), (None, "no id")]), "token", "is_training")
+    rows = [*texts.items(), (4, "one"), (None, "no id")]
+    docs = with_clashing_columns(documents(spark, rows), "token", "is_training")
     scored = score_documents(docs, F.col("doc_id") % 3 > 0, tiny_model, 0, broadcast_words=broadcast_words).collect()
     expected = brute_force.word_model(texts, {doc_id for doc_id in texts if doc_id % 3})
     assert len(scored) == len(texts) and all(row[1:5] == pytest.approx(expected[row.doc_id]) for row in scored)

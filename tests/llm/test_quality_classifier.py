@@ -46,11 +46,11 @@ def test_the_whole_of_a_long_text_counts(spark, model):
     assert scores[1] > 0.7 > scores[2]
 
 
-@pytest.mark.parametrize("labels, lowest, highest", [([], 0.5, 0.5), ([(0, 1), (1, 1)], 0.6, 0.9), ([(0, 0)], 0.1, 0.4)])
-def test_too_few_examples_give_a_cautious_score(spark, labels, lowest, highest):
+@pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(0, 1), (1, 1)], 0.6, 0.9), ([(0, 0)], 0.1, 0.4)])
+def test_too_few_examples_give_a_cautious_score(spark, labels, low, high):
     docs = documents(spark, enumerate(["some words", "other words"]))
     scored = fit_classifier(docs, spark.createDataFrame(labels, LABELS)).score(docs)
-    assert all(lowest <= row.score <= highest for row in scored.collect())
+    assert all(low <= row.score <= high for row in scored.collect())
 
 
 def test_empty_table(spark):

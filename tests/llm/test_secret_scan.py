@@ -37,7 +37,7 @@ def holds(query, text):
 
 def test_scan_equals_running_every_pattern_on_every_text(spark):
     rng = random.Random(1)
-    parts = ["token", "Secret", "passwd", "api_key", "=", ":", " ", '"', "é", "AKIA", "ABCDEF12", "abcdef0123456789", "\n"]
+    parts = ["token", "Secret", "passwd", "api_key", "=", ":", " ", '"', "é", "AKIA", "ABCDEF12", HEX[:16], "\n"]
     texts = [*ODD_TEXTS, *LEAKS, *("".join(rng.choices(parts, k=30)) for _ in range(200))]
     odd_ids = [(None, LEAKS[0]), (3, LEAKS[1]), (3, LEAKS[1]), (-65, LEAKS[3]), (2**62, LEAKS[5])]
     rows = [*enumerate(texts), *odd_ids]
@@ -70,7 +70,7 @@ def test_empty_table(spark):
     assert scan_secrets(documents(spark, []), BASE_RULES).collect() == []
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]{32,}", "ab", "abc|d", "(abc)*", "a.c", r"\p{L}abc", "[a[b]]cd", "[^a]bc"])
+@pytest.mark.parametrize("pattern", ["[0-9]{32,}", "ab", "abc|d", "(abc)*", "a.c", r"\p{L}abc", "[a[b]]cd", "[^a]bc"])
 def test_patterns_without_mandatory_trigrams_scan_everything(pattern):
     assert trigram_query(pattern) == ANY_TEXT
 

@@ -28,7 +28,13 @@ def test_hits_equal_brute_force_with_ties_and_a_hot_vector(spark, dimensions, sp
 
 @pytest.mark.parametrize(
     "vectors",
-    [{}, {0: [1]}, {0: [], 1: []}, {0: [1, 2, 3], 1: [4], 2: [], 5: [-1, -1]}, {0: [2**30, 1], 1: [2**30, 1], 2: [2**30, 2]}],
+    [
+        {},
+        {0: [1]},
+        {0: [], 1: []},
+        {0: [1, 2, 3], 1: [4], 2: [], 5: [-1, -1]},
+        {0: [2**30, 1], 1: [2**30, 1], 2: [2**30, 2]},
+    ],
     ids=["empty", "alone", "no dimensions", "ragged", "beyond doubles"],
 )
 def test_few_and_odd_vectors(spark, vectors):
