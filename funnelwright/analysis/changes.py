@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.analysis.cleaning import clean_offers
+from funnelwright.analysis.cleaning import KEEP_FIRST_BY, clean_offers
 from funnelwright.operators.cleaning import first_per_key
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import Sequences, following, preceding, sum_before
@@ -18,9 +18,9 @@ _OFFER_COLUMNS = RAW_SCHEMAS["offers"].names
 
 
 def earliest_applications(rows: DataFrame) -> DataFrame:
-    """Per candidate, the row with the earliest application; on a tie, the one that was there first."""
-    precedence = [F.asc_nulls_last("application_date"), F.asc_nulls_first("batch_date")]
-    return first_per_key(rows, ["candidate_id"], precedence)
+    """Per candidate, the raw row with the earliest application. Ties go to the earlier batch, and then by value."""
+    earliest, *by_value = map(F.asc_nulls_last, KEEP_FIRST_BY)
+    return first_per_key(rows, ["candidate_id"], [earliest, F.asc_nulls_first("batch_date"), *by_value])
 
 
 def as_initial_changes(offers: DataFrame) -> DataFrame:

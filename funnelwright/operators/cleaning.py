@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.text import LabelRule, standard_label
 from funnelwright.operators.reshape import named
-from funnelwright.operators.skew import COPIES, count_copies, hot_keys, is_among, spread_width
+from funnelwright.operators.skew import COPIES, HotKeys, count_copies, hot_keys, spread_width
 
 _COPIES_PER_RUN = 10_000
 
@@ -26,6 +26,12 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
+def not_yet_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """One row of `batch` for each `key` that `stored` lacks. Rows with one key must be copies."""
+    # Unlike `distinct`, this shuffles by the key alone, so the join needs no second shuffle.
+    return first_per_key(batch, [key], [F.col(key)]).join(stored, key, "left_anti")
+
+
 def dedup_earliest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each key by `order_by`, nulls last. The other columns break ties, so the choice is stable."""
     return first_per_key(rows, keys, _earliest_first(rows, order_by))
@@ -37,16 +43,14 @@ def flag_duplicates(rows: DataFrame, key: str, order_by: Sequence[str], flag: st
     hot = hot_keys(rows, key)
     if not hot:
         return rows.withColumn(flag, is_repeat)
-    is_hot = is_among(key, hot)
-    ordinary = rows.where(~is_hot).withColumn(flag, is_repeat)
-    return ordinary.unionByName(_flag_hot_duplicates(rows.where(is_hot), key, order_by, flag))
+    ordinary, heavy = hot.split(rows, key)
+    return ordinary.withColumn(flag, is_repeat).unionByName(_flag_hot_duplicates(heavy, hot, key, order_by, flag))
 
 
-def _flag_hot_duplicates(rows: DataFrame, key: str, order_by: Sequence[str], flag: str) -> DataFrame:
+def _flag_hot_duplicates(rows: DataFrame, hot: HotKeys, key: str, order_by: Sequence[str], flag: str) -> DataFrame:
     """Compare each distinct row with the first of its key. Equal rows cross the shuffle as counts, in even runs."""
     whole_row, copies, start = F.struct(*rows.columns), F.col(COPIES), F.col("_start")
-    # One row per hot key.
-    firsts = F.broadcast(dedup_earliest(rows, [key], order_by).select(whole_row.alias("_first")))
+    firsts = hot.sized(dedup_earliest(rows, [key], order_by).select(whole_row.alias("_first")))
     return (
         count_copies(rows)
         .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_RUN))))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from itertools import pairwise
 from typing import Any
@@ -43,6 +44,13 @@ def split_in_order(rows: DataFrame, position: Column, count: int) -> list[tuple[
     return [(end, rows.where(upper & ~lower)) for end, (lower, upper) in zip(ends, pairwise([F.lit(False), *up_to]))]
 
 
+def digests(rows: DataFrame, day: Column) -> dict[date, str]:
+    """For each `day`, the number of rows and a checksum that doesn't depend on their order."""
+    checksum = F.sum(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(28)"))
+    days = rows.groupBy(day).agg(F.concat_ws(":", F.count("*"), checksum))
+    return dict(days.collect())
+
+
 def metrics(rows: DataFrame, **aggregates: Column) -> DataFrame:
     """Several aggregates from one pass over `rows`, as `(metric, value)` rows."""
     values = rows.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
@@ -54,6 +62,11 @@ def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     return stack(rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count")) for name, rows in frames.items())
 
 
+def column_called(name: str) -> Column:
+    """The column with exactly this name, which may come from a file's header and hold dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def named(**columns: Column | str) -> list[Column]:
     """The columns under the names of their keywords, for `select`, `agg` and `struct`."""
     return [as_column(column).alias(name) for name, column in columns.items()]

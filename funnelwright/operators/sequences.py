@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import as_column
 from funnelwright.operators.reshape import named
-from funnelwright.operators.skew import COPIES, as_single_copies, count_copies, hot_keys, is_among, spread_width
+from funnelwright.operators.skew import COPIES, HotKeys, as_single_copies, count_copies, hot_keys, spread_width
 from funnelwright.workspace import materialize
 
 _SLICE = "_slice"
@@ -116,13 +116,13 @@ class Sequences:
 
     key: str
     order: tuple[str, ...]
-    hot: tuple[Any, ...]
+    hot: HotKeys
     _whole: DataFrame
     _sliced: DataFrame | None
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: str, order: Sequence[str], hot: Sequence[Any] | None = None, distinct: bool = True
+        cls, rows: DataFrame, key: str, order: Sequence[str], hot: HotKeys | None = None, distinct: bool = True
     ) -> Sequences:
         """Arrange `rows`, leaving out those with a null key.
 
@@ -133,10 +133,9 @@ class Sequences:
         """
         rows = rows.where(F.col(key).isNotNull())
         hot = hot_keys(rows, key) if hot is None else hot
-        ordinary = rows.where(~is_among(key, hot)) if hot else rows
+        ordinary, heavy = hot.split(rows, key) if hot else (rows, None)
         whole = _fold_copies(ordinary, key, order) if distinct else as_single_copies(ordinary)
-        sliced = _cut(rows.where(is_among(key, hot)), key, order) if hot else None
-        return cls(key, tuple(order), tuple(hot), whole, sliced)
+        return cls(key, tuple(order), hot, whole, _cut(heavy, key, order) if hot else None)
 
     def scan(self, **scans: Scan) -> Sequences:
         """Add one column per keyword."""
@@ -152,7 +151,7 @@ class Sequences:
         """Join to a frame with at most one row per key. Only the rows of the hot keys are broadcast."""
         return self._apply(
             lambda rows: rows.join(dimension, self.key, how),
-            lambda rows: rows.join(F.broadcast(dimension.where(is_among(self.key, self.hot))), self.key, how),
+            lambda rows: rows.join(self.hot.sized(self.hot.split(dimension, self.key)[1]), self.key, how),
         )
 
     def rows(self) -> DataFrame:
@@ -186,7 +185,7 @@ class Sequences:
         across = Window.partitionBy(self.key).orderBy(_SLICE)
         carry = F.struct(*[scan.over(F.col(name), across).alias(name) for name, scan in scans.items()])
         # Slices are ranges of the sorted rows, so there are no more summaries than slices plus hot keys.
-        carried = F.broadcast(summaries.select(self.key, _SLICE, carry.alias("_carry")))
+        carried = self.hot.sized(summaries.select(self.key, _SLICE, carry.alias("_carry")))
         within = Window.partitionBy(self.key, _SLICE).orderBy(*self.order)
         columns = {
             name: scan.stitch(scan.over(scan.value, within), F.col("_carry")[name], within)

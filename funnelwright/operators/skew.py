@@ -3,40 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.workspace import materialize
+
 COPIES = "copies"
 
 HOT_KEY_ROWS_SETTING = "spark.funnelwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Any key outside the heaviest 10,000 holds at most a ten-thousandth of the table, and takes the ordinary path.
-MAX_HOT_KEYS = 10_000
-
 MAX_BROADCAST_ROWS = 10_000
 
+# Hot keys are a single column, so more of them can be broadcast than whole rows.
+_MAX_BROADCAST_KEYS = 1_000_000
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
+@dataclass(frozen=True)
+class HotKeys:
+    """A set of `count` keys, which may include null, as a table with one column. It is false if it is empty."""
+
+    keys: DataFrame
+    count: int
+
+    def __bool__(self) -> bool:
+        return self.count > 0
+
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """`rows`, which has about one row per hot key, marked for broadcast if those are few enough."""
+        return F.broadcast(rows) if self.count <= _MAX_BROADCAST_KEYS else rows
+
+    def mark(self, rows: DataFrame, key: str) -> DataFrame:
+        """`rows` with the column `_hot`: true where `key` is in the set, and otherwise null."""
+        marks = self.sized(self.keys.toDF("_hot_key").withColumn("_hot", F.lit(True)))
+        return rows.join(marks, F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot keys."""
+        keys, is_hot = self.sized(self.keys.toDF("_hot_key")), F.col(key).eqNullSafe(F.col("_hot_key"))
+        return rows.join(keys, is_hot, "left_anti"), rows.join(keys, is_hot, "left_semi")
+
+
+def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """The values of `key`, null included, that have about `spark.funnelwright.hotKeyRows` rows or more.
 
-    Runs one Spark job over a sample of the key column. The answer only chooses between plans that give equal results.
+    They are found in a sample of the key column and stored, however many there are. The answer only chooses between
+    plans that give equal results.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= threshold * fraction).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return [row[key] for row in heaviest]
-
-
-def is_among(key: str, values: Sequence[Any]) -> Column:
-    """Whether `key` is one of `values`, which may include None. Never null."""
-    known = F.col(key).isNotNull() & F.col(key).isin([value for value in values if value is not None])
-    return known | F.col(key).isNull() if None in values else known
+    heavy = counts.where(F.col("count") >= threshold * fraction).select(key)
+    if heavy.isEmpty():
+        return HotKeys(heavy.limit(0), 0)
+    heavy = materialize(heavy, "hot-keys")
+    return HotKeys(heavy, heavy.count())
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -49,10 +74,12 @@ def as_single_copies(rows: DataFrame) -> DataFrame:
     return rows.withColumn(COPIES, F.lit(1).cast("long"))
 
 
-def count_hot_copies(rows: DataFrame, key: str, hot: Sequence[Any]) -> DataFrame:
+def count_hot_copies(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     """Like `count_copies` for the `hot` keys. All other rows stay where they are, each as one copy."""
-    single, is_hot = as_single_copies(rows), is_among(key, hot)
-    return single.where(~is_hot).unionByName(count_copies(rows.where(is_hot))) if hot else single
+    if not hot:
+        return as_single_copies(rows)
+    ordinary, heavy = hot.split(rows, key)
+    return as_single_copies(ordinary).unionByName(count_copies(heavy))
 
 
 def spread_width(rows: DataFrame) -> int:
@@ -75,7 +102,7 @@ def lookup(
     dimension: DataFrame,
     key: str,
     how: str = "left",
-    hot: Sequence[Any] | None = None,
+    hot: HotKeys | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
     """An inner or left join of `facts` to a `dimension` that has at most one row per `key` and `also_on` columns.
@@ -87,8 +114,9 @@ def lookup(
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(dimension, [key, *also_on], how)
-    is_hot, width = is_among(key, hot), spread_width(facts)
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(width))
-    salted = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0))))
+    is_hot, width = F.col("_hot"), spread_width(facts)
+    salt = F.when(is_hot, F.pmod(F.hash(F.spark_partition_id(), *facts.columns), F.lit(width))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, width - 1).otherwise(0)))
+    salted = hot.mark(facts, key).withColumn("_salt", salt).drop("_hot")
+    repeated = hot.mark(dimension, key).withColumn("_salt", every_salt).drop("_hot")
     return salted.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")

@@ -3,48 +3,75 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from funnelwright.analysis import changes
-from funnelwright.analysis.cleaning import applicants
-from funnelwright.operators.reshape import split_in_order
-from funnelwright.sources.batch_table import BatchTable
+from funnelwright.analysis.restatement import ROW_LABELS, compare_figures, offer_reports
+from funnelwright.analysis.store import CandidateStore, OfferStore
+from funnelwright.session import run_together
+from funnelwright.sources.ledger import Ledger
 from funnelwright.sources.parquet import write_parquet
-from funnelwright.sources.schemas import DATE, RAW_SCHEMAS
-from funnelwright.sources.tables import Tables
+from funnelwright.sources.tables import Tables, write_all
 from funnelwright.workspace import output_folder
 
 
 def merge_candidate_imports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge a second system's batches into the clean candidates, one by one. The earliest application wins."""
-    raw = Tables.from_parquet(spark, data_dir)
-    folder = f"{output_folder(spark, output, 'imports')}/candidates"
-    table = BatchTable(spark, folder, RAW_SCHEMAS["candidate_imports"], merge=changes.earliest_applications)
-    table.commit(0, applicants(raw.candidates).withColumn("batch_date", F.lit(None).cast(DATE)))
-
-    last = table.last_batch()
-    merged = {table.notes(number)["batch_date"] for number in range(1, last + 1)}
-    # One value per day on which a batch arrived.
-    arrived = sorted(row.batch_date for row in raw.candidate_imports.select("batch_date").distinct().collect())
-    pending = [day for day in arrived if day.isoformat() not in merged]
-    for number, day in enumerate(pending, start=last + 1):
-        batch = raw.candidate_imports.where(F.col("batch_date") == day)
-        table.commit(number, applicants(batch), batch_date=day.isoformat())
-    return table.read()
+    raw, store = Tables.from_parquet(spark, data_dir), CandidateStore(spark, output_folder(spark, output, "imports"))
+    store.start(raw.candidates)
+    store.merge(raw.candidate_imports)
+    return store.read()
 
 
 def upsert_offer_changes(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Apply late decisions, corrections and deletions to the clean offers, in batches by order of arrival."""
-    raw = Tables.from_parquet(spark, data_dir)
-    folder = f"{output_folder(spark, output, 'offer-changes')}/offers"
-    table = BatchTable(spark, folder, RAW_SCHEMAS["offer_changes"], merge=changes.latest_changes)
-    table.commit(0, changes.as_initial_changes(raw.offers))
-
-    arrival, last = F.col("change_id"), table.last_batch()
-    pending = raw.offer_changes.where(arrival > table.notes(last)["last_change_id"]) if last else raw.offer_changes
-    for number, (end, batch) in enumerate(split_in_order(pending, arrival, batches), start=last + 1):
-        table.commit(number, batch, last_change_id=end)
-    return changes.current_offers(table.read())
+    raw, store = Tables.from_parquet(spark, data_dir), OfferStore(spark, output_folder(spark, output, "offer-changes"))
+    store.start(raw.offers)
+    store.merge(raw.offer_changes, batches)
+    return store.read()
+
+
+def restate(spark: SparkSession, store: str, deliveries: Tables, report_folder: str) -> DataFrame:
+    """Apply the imports and offer changes of `deliveries` to `store`, and write how the published figures moved.
+
+    `store` is the output folder of `merge_candidate_imports` and `upsert_offer_changes`. Each state of it is published
+    once, as `edition-<n>` in `report_folder`, and earlier editions stay. The last two are compared, so repeating a
+    delivery changes nothing.
+    """
+    candidates, offers = CandidateStore(spark, store), OfferStore(spark, store)
+    editions = Ledger(spark, f"{report_folder}/_editions")
+
+    def publish() -> int:
+        number, state = len(editions.names()), [candidates.clean.last_batch(), offers.clean.last_batch()]
+        if None in state:
+            raise ValueError(f"{store} doesn't hold both the candidates and the offers.")
+        if number and editions.read(str(number))["state"] == state:
+            return number
+        reports = offer_reports(candidates.read(), offers.read())
+        write_all(reports, f"{report_folder}/edition-{number + 1}", write_parquet)
+        editions.record(str(number + 1), state=state)
+        return number + 1
+
+    def published(number: int) -> dict[str, DataFrame]:
+        return {name: spark.read.parquet(f"{report_folder}/edition-{number}/{name}") for name in ROW_LABELS}
+
+    if not editions.names():
+        publish()
+    updates = {
+        "candidates": lambda: candidates.merge(deliveries.candidate_imports, one_by_one=False),
+        "offers": lambda: offers.merge(deliveries.offer_changes),
+    }
+    run_together(spark, updates)
+    latest = publish()
+    comparison = compare_figures(published(max(latest - 1, 1)), published(latest))
+    return write_parquet(comparison, f"{report_folder}/comparison")
+
+
+def restate_published_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Take in late imports and offer corrections, republish the reports they affect, and show how each figure moved."""
+    raw, output = Tables.from_parquet(spark, data_dir), output_folder(spark, output, "restatement")
+    CandidateStore(spark, f"{output}/store").start(raw.candidates)
+    OfferStore(spark, f"{output}/store").start(raw.offers)
+    return restate(spark, f"{output}/store", raw, f"{output}/reports")
 
 
 def offer_version_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

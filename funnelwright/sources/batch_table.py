@@ -1,11 +1,17 @@
-"""A Parquet table that incremental jobs and streams update batch by batch."""
+"""Parquet tables that incremental jobs and streams update batch by batch.
+
+A batch writes a folder of its own, and then records in a ledger what makes up the table. It touches no earlier file, so
+a stop within it leaves the previous table readable, and committing it a second time changes nothing. Superseded files
+stay, as readers may still be using them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from funnelwright.operators.reshape import no_rows
@@ -13,34 +19,18 @@ from funnelwright.sources.ledger import Ledger
 
 Transform = Callable[[DataFrame], DataFrame]
 
+PART_ROWS_SETTING = "spark.funnelwright.partRows"
+DEFAULT_PART_ROWS = 1_000_000
 
-class BatchTable:
-    """One Parquet folder per batch, and a ledger of the folders that make up the table after each batch.
-
-    A batch touches no earlier file, so a stop within it leaves the previous table readable, and committing it a second
-    time changes nothing. Superseded folders stay, as readers may still be using them.
-
-    Without `merge`, batches are appended. With it, reading applies `merge` to the rows of all folders, for instance to
-    keep the newest row per key or to add up counts. It must give the same result when applied in stages.
 
-    Every `fan_in`-th batch takes in the folders since the last such batch, every `fan_in` squared-th batch those in
-    turn, and so on, which keeps both the folders to read and the rewriting logarithmic. With `fan_in=1` each batch
-    stores the whole table, which suits small reports.
-    """
+class CommittedTable:
+    """What the tables share: a schema, a rule that merges rows, and the ledger of batches."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        merge: Transform | None = None,
-        fan_in: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str, merge: Transform | None):
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._merge = merge or (lambda rows: rows)
-        self._fan_in = fan_in
         self._ledger = Ledger(spark, f"{folder}/_batches")
         self._seen: int | None = None
 
@@ -56,30 +46,63 @@ class BatchTable:
         """What the writer recorded with a batch, such as how far it had read its source."""
         return self._ledger.read(str(batch))["notes"]
 
-    def commit(self, batch: int, rows: DataFrame, **notes: Any) -> None:
-        """Add `rows` as batch number `batch`, unless that batch is there already. Numbers must be consecutive."""
+    def _holds(self, batch: int) -> bool:
+        """Whether `batch` is committed already. If not, it must be the next."""
         last = self.last_batch()
-        if last is not None and batch <= last:
-            return
         if last is not None and batch > last + 1:
             raise ValueError(f"Batch {batch} can't follow batch {last} in {self._folder}")
-        live = self._live(last)
+        return last is not None and batch <= last
+
+    def _contents(self, field: str, before: int | None) -> list:
+        """A list from the ledger entry of the latest batch, or of the latest before number `before`."""
+        last = self.last_batch()
+        batch = str(last if before is None or last is None else min(last, before - 1))
+        return self._ledger.read(batch)[field] if self._ledger.has(batch) else []
+
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        paths = [f"{self._folder}/{path}" for path in paths]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else no_rows(self._spark, self._schema)
+
+
+class BatchTable(CommittedTable):
+    """A log or a small report: one folder per batch.
+
+    Without `merge`, batches are appended. With it, reading applies `merge` to the rows of all folders, for instance to
+    add up counts. It must give the same result when applied in stages.
+
+    Every `fan_in`-th batch takes in the folders since the last such batch, every `fan_in` squared-th batch those in
+    turn, and so on, which keeps both the folders to read and the rewriting logarithmic. With `fan_in=1` each batch
+    stores the whole table, which suits small reports.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        merge: Transform | None = None,
+        fan_in: int = 16,
+    ):
+        super().__init__(spark, folder, schema, merge)
+        self._fan_in = fan_in
+
+    def commit(self, batch: int, rows: DataFrame, **notes: Any) -> None:
+        """Add `rows` as batch number `batch`, unless that batch is there already. Numbers must be consecutive."""
+        if self._holds(batch):
+            return
+        live = self._contents("folders", batch)
         absorbed = [earlier for earlier in live if self._absorbs(batch, earlier)]
         rows = rows.to(self._schema)
         if absorbed:
-            rows = self._scan(absorbed).unionByName(rows)
-        self._merge(rows).write.mode("overwrite").parquet(self._batch_folder(batch))
+            rows = self._scan(map(_batch_folder, absorbed)).unionByName(rows)
+        self._merge(rows).write.mode("overwrite").parquet(f"{self._folder}/{_batch_folder(batch)}")
         kept = [earlier for earlier in live if earlier not in absorbed]
         self._ledger.record(str(batch), folders=[*kept, batch], notes=notes)
 
-    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
-        """The table as it is now, or as it was before batch number `before`.
-
-        `narrow` picks the rows of some keys. It runs ahead of the merge, which then shuffles only those.
-        """
-        last = self.last_batch()
-        live = self._live(last if before is None or last is None else min(last, before - 1))
-        rows = narrow(self._scan(live)) if narrow else self._scan(live)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before batch number `before`."""
+        live = self._contents("folders", before)
+        rows = self._scan(map(_batch_folder, live))
         return self._merge(rows) if len(live) > 1 else rows
 
     def _absorbs(self, batch: int, earlier: int) -> bool:
@@ -90,15 +113,74 @@ class BatchTable:
             reach *= self._fan_in
         return earlier > batch - reach
 
-    def _live(self, batch: int | None) -> list[int]:
-        """The batches whose folders make up the table after `batch`."""
-        known = batch is not None and self._ledger.has(str(batch))
-        return self._ledger.read(str(batch))["folders"] if known else []
 
-    def _scan(self, batches: list[int]) -> DataFrame:
-        if not batches:
-            return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*map(self._batch_folder, batches))
+class KeyedTable(CommittedTable):
+    """A large table in parts: sorted files that each hold one range of the integer `key`, which is never null.
+
+    A batch rewrites only the parts that its keys fall into, and a lookup reads only those. Reading the whole table is a
+    plain scan. `merge` must leave one row per key. A part that outgrows `spark.funnelwright.partRows` is divided.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, key: str, merge: Transform | None = None
+    ):
+        super().__init__(spark, folder, schema, merge)
+        self._key = key
 
-    def _batch_folder(self, batch: int) -> str:
-        return f"{self._folder}/batch-{batch:08d}"
+    def commit(self, batch: int, rows: DataFrame, replacing: DataFrame | None = None, **notes: Any) -> None:
+        """Merge `rows` in as batch number `batch`, unless that batch is there already. Numbers must be consecutive.
+
+        The stored rows with the keys of `replacing` are removed first. Those keys must include all of `rows`.
+        """
+        if self._holds(batch):
+            return
+        key, parts = self._key, self._contents("parts", batch)
+        touched = self._touched(parts, rows if replacing is None else replacing)
+        stored = self._scan(touched)
+        if replacing is not None:
+            stored = stored.join(replacing.select(key), key, "left_anti")
+        merged = self._merge(rows.to(self._schema).unionByName(stored)).repartitionByRange(key)
+        # A folder per old part keeps the new files from reaching across parts that stay.
+        arranged = merged.withColumn("range", self._part_number(parts)).sortWithinPartitions("range", key)
+        part_rows = self._spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS))
+        writer = arranged.write.mode("overwrite").options(partitionOverwriteMode="static", maxRecordsPerFile=part_rows)
+        writer.parquet(f"{self._folder}/{_batch_folder(batch)}", partitionBy="range")
+        files = self._scan([_batch_folder(batch)]).groupBy(F.substring_index("_metadata.file_path", "/", -3))
+        written = [[lowest, path] for path, lowest in files.min(key).collect()]
+        untouched = [[lowest, path] for lowest, path in parts if path not in touched]
+        self._ledger.record(str(batch), parts=sorted(untouched + written), notes=notes)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before batch number `before`."""
+        return self._scan(path for _, path in self._contents("parts", before))
+
+    def near(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `read`, but only the parts into which the keys of `keys` fall."""
+        return self._scan(self._touched(self._contents("parts", before), keys))
+
+    def find(self, keys: DataFrame, before: int | None = None) -> DataFrame:
+        """Like `near`, but only the rows with those keys."""
+        return self.near(keys, before).join(keys.select(self._key).distinct(), self._key, "left_semi")
+
+    def written_by(self, batch: int) -> DataFrame:
+        """The parts that a committed batch wrote, which hold every row that it changed."""
+        return self._scan([_batch_folder(batch)]).select(self._schema.names)
+
+    def _touched(self, parts: Sequence[list], keys: DataFrame) -> set[str]:
+        if len(parts) <= 1:
+            return {path for _, path in parts}
+        return {parts[number][1] for (number,) in keys.select(self._part_number(parts)).distinct().collect()}
+
+    def _part_number(self, parts: Sequence[list]) -> Column:
+        """A binary search for the last part whose lowest key isn't above the row's. The first also takes lower keys."""
+        lowest = F.split(F.lit(",".join(str(key) for key, _ in parts) or "0"), ",").cast("array<long>")
+        steps = F.lit([1 << bit for bit in range(len(parts).bit_length(), -1, -1)])
+
+        def advance(number: Column, step: Column) -> Column:
+            return F.when(F.get(lowest, number + step) <= F.col(self._key), number + step).otherwise(number)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+
+def _batch_folder(batch: int) -> str:
+    return f"batch-{batch:08d}"

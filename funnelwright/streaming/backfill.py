@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.operators.reshape import split_in_order
+from funnelwright.operators.reshape import digests, split_in_order
 from funnelwright.sources.ledger import Ledger
 from funnelwright.streaming.job import StreamJob
+from funnelwright.workspace import materialize
 
 
 def backfill(job: StreamJob, rows: DataFrame, time: str, deliveries: int) -> DataFrame:
-    """Feed `job` the rows whose `time` is later than all it was fed before, in `deliveries` parts; return its result.
+    """Feed `job` the rows that it wasn't fed before, in `deliveries` parts by `time`, and return its result.
 
     Each part is written to the job's inbox and processed before the next is written. So the job never sees a part that
     a stop left half-written: the next call replaces it first.
@@ -27,10 +28,20 @@ def backfill(job: StreamJob, rows: DataFrame, time: str, deliveries: int) -> Dat
     pending, last = rows, len(written.names())
     if last:
         process(str(last))
-        reached = F.lit(written.read(str(last))["up_to"]).cast(rows.schema[time].dataType)
-        pending = rows.where(F.col(time) > reached)
-    for number, (end, part) in enumerate(split_in_order(pending, F.col(time), deliveries), start=last + 1):
+        delivered = (f"{inbox}/delivery-{number}" for number in range(1, last + 1))
+        pending = _not_yet_fed(rows, job.spark.read.schema(rows.schema).parquet(*delivered), time)
+    for number, (_, part) in enumerate(split_in_order(pending, F.col(time), deliveries), start=last + 1):
         part.write.mode("overwrite").parquet(f"{inbox}/delivery-{number}")
-        written.record(str(number), up_to=str(end))
+        written.record(str(number))
         process(str(number))
     return job.result()
+
+
+def _not_yet_fed(rows: DataFrame, fed: DataFrame, time: str) -> DataFrame:
+    """`rows` less `fed`, counting repeats, whatever their time. Only days whose rows differ are compared row by row."""
+    day = F.to_date(time)
+    before = digests(fed, day)
+    changed = [when for when, digest in digests(rows, day).items() if digest != before.get(when)]
+    is_begun = day.isin([when for when in changed if when in before])
+    stragglers = materialize(rows.where(is_begun).exceptAll(fed.where(is_begun)), "stragglers")
+    return rows.where(day.isin([when for when in changed if when not in before])).unionByName(stragglers)

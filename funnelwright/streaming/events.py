@@ -9,22 +9,18 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from datetime import date
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from funnelwright.analysis.cleaning import application_dates, clean_stage_events
 from funnelwright.analysis.events import join_recruiters, recruiter_names
 from funnelwright.analysis.vocabulary import FAIL, OUTCOME_COUNTS
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.periods import period_start
-from funnelwright.operators.cleaning import first_per_key
-from funnelwright.operators.pruning import not_yet_in
+from funnelwright.operators.cleaning import not_yet_in
 from funnelwright.operators.reshape import add_up, named
-from funnelwright.session import session_settings
-from funnelwright.sources.batch_table import BatchTable
+from funnelwright.sources.batch_table import BatchTable, KeyedTable
 from funnelwright.sources.schemas import RAW_SCHEMAS
 from funnelwright.streaming.job import StreamJob
 from funnelwright.workspace import cached
@@ -35,16 +31,15 @@ class _CountsEventsOnce(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._seen = self._table("seen_events", "event_id bigint")
+        self._seen = self._keyed_table("seen_events", "event_id bigint", "event_id")
 
     @abstractmethod
-    def _updates(self, events: DataFrame) -> dict[BatchTable, DataFrame]:
+    def _updates(self, events: DataFrame) -> dict[BatchTable | KeyedTable, DataFrame]:
         """What each table gains from events that no earlier batch held."""
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        with cached(not_yet_in(self._seen.read(before=number), batch, "event_id")) as events:
-            ids = events.select("event_id").sortWithinPartitions("event_id")
-            self._commit_all(number, {self._seen: ids, **self._updates(events)})
+        with cached(not_yet_in(self._seen.near(batch, before=number), batch, "event_id")) as events:
+            self._commit_all(number, {self._seen: events, **self._updates(events)})
 
 
 class CleanEvents(StreamJob):
@@ -53,10 +48,11 @@ class CleanEvents(StreamJob):
     def __init__(self, spark: SparkSession, output: str, recruiters: DataFrame):
         super().__init__(spark, output)
         self._names = recruiter_names(recruiters)
-        self._events = self._table(
+        self._events = self._keyed_table(
             "events",
             "event_id bigint, candidate_id bigint, stage_name string, event_date date, recruiter_id bigint,"
             " recruiter_name string, outcome string, reject_reason string",
+            "event_id",
         )
 
     def result(self) -> DataFrame:
@@ -66,7 +62,7 @@ class CleanEvents(StreamJob):
         return clean_stage_events(events.drop("recorded_at"))
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        events = not_yet_in(self._events.read(before=number), batch, "event_id")
+        events = not_yet_in(self._events.near(batch, before=number), batch, "event_id")
         self._events.commit(number, join_recruiters(events, self._names, batch, "left"))
 
 
@@ -100,7 +96,7 @@ class WeeklyStageCounts(_CountsEventsOnce):
         is_late = F.datediff(F.col("recorded_at").cast("date"), "event_date") > self._late_days
         return events.where(F.col("event_date").isNotNull()).withColumn("is_late", is_late)
 
-    def _updates(self, events: DataFrame) -> dict[BatchTable, DataFrame]:
+    def _updates(self, events: DataFrame) -> dict[BatchTable | KeyedTable, DataFrame]:
         outcomes = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in OUTCOME_COUNTS.items()]
         timely = events.where(~F.col("is_late")).withColumn("week_start", period_start("event_date", "week"))
         counts = timely.groupBy(*self._KEYS).agg(F.count("*").alias("events"), *outcomes)
@@ -114,10 +110,11 @@ class CandidateStatus(_CountsEventsOnce):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._status = self._table(
+        self._status = self._keyed_table(
             "status",
             "candidate_id bigint, events bigint, first_date date,"
             " event_date date, event_id bigint, stage_name string, outcome string, recruiter_id bigint",
+            "candidate_id",
             merge=self._combine,
         )
 
@@ -135,7 +132,7 @@ class CandidateStatus(_CountsEventsOnce):
     def _prepare(self, events: DataFrame) -> DataFrame:
         return events.select("candidate_id", *self._LATEST).dropna(subset=["candidate_id", "event_date"])
 
-    def _updates(self, events: DataFrame) -> dict[BatchTable, DataFrame]:
+    def _updates(self, events: DataFrame) -> dict[BatchTable | KeyedTable, DataFrame]:
         return {self._status: events.withColumns({"events": F.lit(1), "first_date": F.col("event_date")})}
 
     def _combine(self, statuses: DataFrame) -> DataFrame:
@@ -146,53 +143,35 @@ class CandidateStatus(_CountsEventsOnce):
 class MissingReasons(StreamJob):
     """Watch record keeping: the share of rejections that were entered without a reason, per day of entry.
 
-    Every delivery counts, repeats too. The stream must come in order of `recorded_at`, give or take `disorder`; the
-    watermark then closes each day, so Spark holds state for the last few days only.
+    Every delivery counts, repeats too. The counts add up, so events may come in any order and however late.
     """
 
-    def __init__(self, spark: SparkSession, output: str, disorder: str = "7 days"):
+    def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._disorder = disorder
-        # A day's count rises with every update, so the row with the highest is the current one.
         self._days = self._table(
             "daily_missing_reasons",
-            "entry_date date, failures bigint, failures_without_reason bigint, missing_pct double",
-            merge=lambda rows: first_per_key(rows, ["entry_date"], [F.desc("failures")]),
+            "entry_date date, failures bigint, failures_without_reason bigint",
+            merge=lambda rows: add_up(rows, ["entry_date"]),
             fan_in=1,
         )
 
     def result(self) -> DataFrame:
-        return self._days.read()
-
-    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
-        # Events are counted before the shuffle, which then carries a few days. Each partition would keep a state store.
-        with session_settings(self.spark, {"spark.sql.shuffle.partitions": "4"}):
-            return super().start(*streams, **trigger)
+        return self._days.read().withColumn("missing_pct", percent("failures_without_reason", "failures"))
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        # Windows follow UTC, so the wall-clock day is placed there whatever the session's zone is.
-        entered = F.timestamp_seconds(F.unix_date(F.col("recorded_at").cast("date")).cast("long") * 86_400)
-        return (
-            events.where(F.col("outcome") == FAIL)
-            .withColumn("entered", entered)
-            .withWatermark("entered", self._disorder)
-            .groupBy(F.window("entered", "1 day"))
-            .agg(*named(failures=F.count("*"), failures_without_reason=F.count_if(F.col("reject_reason").isNull())))
-            .withColumn("entry_date", F.date_from_unix_date((F.unix_seconds("window.start") / 86_400).cast("int")))
-            .withColumn("missing_pct", percent("failures_without_reason", "failures"))
-        )
+        counts = named(failures=F.lit(1), failures_without_reason=F.col("reject_reason").isNull().cast("int"))
+        return events.where(F.col("outcome") == FAIL).select(F.to_date("recorded_at").alias("entry_date"), *counts)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        # Spark saves a batch's state only when all of it is computed, also if the table holds that batch already.
-        with cached(batch) as days:
-            self._days.commit(number, days)
+        self._days.commit(number, batch)
 
 
 class UncontactedAlerts(StreamJob):
     """Alert on each candidate for whom no event was entered within `grace_days` of their application.
 
-    The stream must come in order of `recorded_at`; its clock is the latest date seen. A batch settles the candidates
-    whose due date the clock passed during it, so each is looked at once.
+    The stream should come in order of `recorded_at`; its clock is the latest date seen. A batch settles the candidates
+    whose due date the clock passed during it, so each is looked at once. An event entered after the due date leaves the
+    alert standing. One that was entered in time but is delivered out of order shows that it was false, and voids it.
     """
 
     _DEADLINE = "candidate_id bigint, application_date date, due_date date"
@@ -202,13 +181,14 @@ class UncontactedAlerts(StreamJob):
         self._deadlines = self._table("deadlines", self._DEADLINE)
         self._contacted = self._table("contacted", "candidate_id bigint, due_date date")
         self._alerts = self._table("alerts", self._DEADLINE)
+        self._voided = self._table("voided_alerts", self._DEADLINE)
         dated = application_dates(candidates.where(F.col("application_date").isNotNull()))
         # Sorted files let each batch skip the due dates that don't concern it.
         deadlines = dated.withColumn("due_date", F.date_add("application_date", grace_days))
         self._deadlines.commit(0, deadlines.sortWithinPartitions("due_date"))
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return self._alerts.read().join(self._voided.read(), "candidate_id", "left_anti")
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         return events.select("candidate_id", F.col("recorded_at").cast("date").alias("entered"))
@@ -217,10 +197,14 @@ class UncontactedAlerts(StreamJob):
         dates = named(first_entry=F.min("entered"), last_entry=F.max("entered"))
         with cached(batch.groupBy("candidate_id").agg(*dates)) as entries:
             previous = date.fromisoformat(self._alerts.notes(number - 1)["clock"]) if number > 1 else date.min
-            clock = max(previous, entries.agg(F.max("last_entry")).first()[0] or previous)
-            due = F.col("due_date")
-            unsettled = self._deadlines.read().where(due >= previous.isoformat())
-            self._contacted.commit(number, unsettled.join(entries, "candidate_id").where(F.col("first_entry") <= due))
-        contacted = self._contacted.read().where(due >= previous.isoformat())
-        missed = unsettled.where(due < clock.isoformat()).join(contacted, "candidate_id", "left_anti")
+            extremes = entries.agg(F.min("first_entry"), F.max("last_entry")).first()
+            earliest, latest = (day or previous for day in extremes)
+            clock, due, deadlines = max(previous, latest), F.col("due_date"), self._deadlines.read()
+            in_time = deadlines.where(due >= earliest.isoformat()).join(entries, "candidate_id")
+            in_time = in_time.where(F.col("first_entry") <= due)
+            out_of_order = in_time.where(due < previous.isoformat())
+            self._commit_all(number, {self._contacted: in_time, self._voided: out_of_order})
+        is_settled_now = (due >= previous.isoformat()) & (due < clock.isoformat())
+        contacted = self._contacted.read().where(is_settled_now)
+        missed = deadlines.where(is_settled_now).join(contacted, "candidate_id", "left_anti")
         self._alerts.commit(number, missed, clock=clock.isoformat())

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from funnelwright.session import run_together
-from funnelwright.sources.batch_table import BatchTable
+from funnelwright.sources.batch_table import BatchTable, KeyedTable
 
 
 class StreamJob(ABC):
@@ -57,6 +57,9 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType | str, **options: Any) -> BatchTable:
         return BatchTable(self.spark, f"{self.output}/{name}", schema, **options)
 
-    def _commit_all(self, number: int, updates: Mapping[BatchTable, DataFrame]) -> None:
+    def _keyed_table(self, name: str, schema: StructType | str, key: str, **options: Any) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.output}/{name}", schema, key, **options)
+
+    def _commit_all(self, number: int, updates: Mapping[BatchTable | KeyedTable, DataFrame]) -> None:
         """Commit one batch to several tables at once."""
         run_together(self.spark, {table: partial(table.commit, number, rows) for table, rows in updates.items()})

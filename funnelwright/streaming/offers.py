@@ -17,11 +17,10 @@ from funnelwright.analysis.cleaning import first_applications
 from funnelwright.analysis.offers import days_to_offer
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.periods import period_start
-from funnelwright.operators.pruning import touched_by
 from funnelwright.operators.reshape import add_up, named, stack
-from funnelwright.sources.batch_table import Transform
 from funnelwright.sources.schemas import RAW_SCHEMAS
 from funnelwright.streaming.job import StreamJob
+from funnelwright.workspace import cached
 
 
 def _difference(now: DataFrame, before: DataFrame, counts: Sequence[str]) -> DataFrame:
@@ -33,7 +32,7 @@ class AcceptanceTrend(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, offers: DataFrame):
         super().__init__(spark, output)
-        self._offers = self._table("offers", RAW_SCHEMAS["offer_changes"], merge=latest_changes)
+        self._offers = self._keyed_table("offers", RAW_SCHEMAS["offer_changes"], "offer_id", merge=latest_changes)
         self._report = self._table(
             "monthly_acceptance",
             "month date, offers_extended bigint, accepted bigint, acceptance_rate_pct double",
@@ -48,10 +47,10 @@ class AcceptanceTrend(StreamJob):
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         self._offers.commit(number, batch)
-        before = self._offers.read(before=number, narrow=touched_by(batch, "offer_id"))
-        now = latest_changes(before.unionByName(batch))
-        change = _difference(self._figures(now), self._figures(before), ["offers_extended", "accepted"])
-        self._report.commit(number, change)
+        with cached(self._offers.find(batch, before=number)) as before:
+            now = latest_changes(before.unionByName(batch))
+            change = _difference(self._figures(now), self._figures(before), ["offers_extended", "accepted"])
+            self._report.commit(number, change)
 
     @staticmethod
     def _figures(latest: DataFrame) -> DataFrame:
@@ -71,11 +70,14 @@ class TimeToHire(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._applications = self._table("applications", RAW_SCHEMAS["candidates"], merge=first_applications)
-        self._hires = self._table(
+        self._applications = self._keyed_table(
+            "applications", RAW_SCHEMAS["candidates"], "candidate_id", merge=first_applications
+        )
+        self._hires = self._keyed_table(
             "hires",
-            "candidate_id bigint, offer_date date, accepted bigint",
-            merge=lambda rows: add_up(rows, ["candidate_id", "offer_date"]),
+            "candidate_id bigint, hire_days array<struct<offer_date: date, accepted: bigint>>",
+            "candidate_id",
+            merge=self._add_hires,
         )
         self._report = self._table(
             "time_to_hire",
@@ -93,15 +95,30 @@ class TimeToHire(StreamJob):
 
     def _apply(self, batch: DataFrame, number: int) -> None:
         is_hire = F.col("accepted").isNotNull()
-        self._commit_all(number, {self._applications: batch.where(~is_hire), self._hires: batch.where(is_hire)})
-        touched = touched_by(batch, "candidate_id")
-        now, before = self._figures(touched, before=number + 1), self._figures(touched, before=number)
-        self._report.commit(number, _difference(now, before, ["hires", "days"]))
+        applications = batch.where(~is_hire).select(RAW_SCHEMAS["candidates"].names)
+        hire_day = F.struct("offer_date", F.col("accepted").cast("long").alias("accepted"))
+        hires = batch.where(is_hire).select("candidate_id", F.array(hire_day).alias("hire_days"))
+        self._commit_all(number, {self._applications: applications, self._hires: hires})
+        with (
+            cached(self._applications.find(batch, before=number)) as applied,
+            cached(self._hires.find(batch, before=number)) as hired,
+        ):
+            now = self._figures(first_applications(applied.unionByName(applications)), hired.unionByName(hires))
+            self._report.commit(number, _difference(now, self._figures(applied, hired), ["hires", "days"]))
+
+    @staticmethod
+    def _hires_per_day(hires: DataFrame) -> DataFrame:
+        return add_up(hires.select("candidate_id", F.inline("hire_days")), ["candidate_id", "offer_date"])
+
+    def _add_hires(self, hires: DataFrame) -> DataFrame:
+        """One row per candidate. The calendar bounds its list of days."""
+        days = F.collect_list(F.struct("offer_date", "accepted")).alias("hire_days")
+        return self._hires_per_day(hires).groupBy("candidate_id").agg(days)
 
-    def _figures(self, touched: Transform, before: int) -> DataFrame:
-        dated = self._applications.read(before, touched).where(F.col("application_date").isNotNull())
+    def _figures(self, applications: DataFrame, hires: DataFrame) -> DataFrame:
         return (
-            dated.join(self._hires.read(before, touched), "candidate_id")
+            applications.where(F.col("application_date").isNotNull())
+            .join(self._hires_per_day(hires), "candidate_id")
             .groupBy("department", period_start("offer_date", "month").alias("month"))
             .agg(*named(hires=F.sum("accepted"), days=F.sum(F.col("accepted") * days_to_offer())))
         )

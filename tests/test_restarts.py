@@ -94,6 +94,58 @@ def test_a_later_run_adds_only_what_is_new(spark, dataset, tmp_path, job):
     assert set(tmp_path.rglob("*")) == files
 
 
+@pytest.mark.parametrize("seen_first", [[0], [0, 2]], ids=["split inside a timestamp", "delivered out of order"])
+def test_a_resumed_run_leaves_no_false_alert(spark, dataset, tmp_path, seen_first):
+    candidates = [(person, "Kim", None, day(0)) for person in (1, 2, 3)]
+    entries = [(1, 1.375), (2, 1.375), (1, 8)]
+    events = [{"event_id": n, "candidate_id": who, "recorded_at": moment(at)} for n, (who, at) in enumerate(entries)]
+    for delivered in ([events[place] for place in seen_first], events):
+        data_dir = dataset(candidates=candidates, stage_events=delivered)
+        alerts = streams.stream_uncontacted_alerts(spark, data_dir, str(tmp_path), deliveries=1)
+    assert_rows(alerts, [(3, day(0), day(3))])
+
+
+def test_a_resumed_run_counts_late_and_repeated_failures(spark, dataset, tmp_path):
+    old, new, late = ({"event_id": n, "outcome": "fail", "recorded_at": moment(at)} for n, at in enumerate([0, 30, 0]))
+    for delivered in ([old, new], [old, new, new, {**late, "reject_reason": "Pay"}]):
+        days = streams.stream_missing_reason_rate(spark, dataset(stage_events=delivered), str(tmp_path), deliveries=1)
+    assert_rows(days, [(day(0), 2, 1, 50.0), (day(30), 2, 2, 100.0)])
+
+
+def test_a_second_delivery_under_a_merged_date_is_merged_too(spark, dataset, tmp_path):
+    # Raw, " li" sorts before "Fairs" and wins the tie; its standard name would lose.
+    first = [(1, "Kim", " li", day(0), None, None, day(213))]
+    second = [(person, "Kim", "Fairs", day(0), None, None, day(213)) for person in (1, 2)]
+    for delivered in (first, second):
+        merged = incremental.merge_candidate_imports(spark, dataset(candidate_imports=delivered), str(tmp_path))
+    assert_rows(merged.select("candidate_id", "source_channel"), [(1, "LinkedIn"), (2, "Fairs")])
+
+
+@pytest.mark.parametrize("name", ["merge_candidate_imports", "upsert_offer_changes"])
+def test_the_stored_files_are_the_merged_table(spark, awkward_dir, name):
+    assert_matches_sql(spark.read.parquet(*QUERIES[name](spark, awkward_dir).inputFiles()), name, awkward_dir)
+
+
+def test_a_restatement_keeps_the_old_edition_and_ignores_a_repeated_delivery(spark, dataset, tmp_path):
+    data_dir = dataset(
+        candidates=[(1, "Kim", None, day(10), "Mid", "Sales")],
+        offers=[(1, 1, day(20), None, True)],
+        candidate_imports=[(1, "Kim", None, day(4), "Mid", "Design", day(213))],
+        offer_changes=[(1, moment(200), False, 2, 1, day(21), None, False)],
+    )
+    for _ in range(2):
+        moved = incremental.restate_published_reports(spark, data_dir, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.glob("reports/edition-*")) == ["edition-1", "edition-2"]
+    expected = [
+        ("time_to_hire", "Sales", None, "mean_tth_days", 10.0, None, "removed"),
+        ("time_to_hire", "Design", None, "mean_tth_days", None, 16.0, "added"),
+        ("acceptance_trend", None, day(0), "accepted", 1.0, 1.0, "unchanged"),
+        ("acceptance_by_level", "Mid", day(0), "accepted", 1.0, 1.0, "unchanged"),
+        ("acceptance_by_level", "Mid", day(0), "acceptance_pct", 100.0, 50.0, "changed"),
+    ]
+    assert_rows(moved.where("metric IN ('mean_tth_days', 'accepted', 'acceptance_pct')"), expected)
+
+
 @pytest.mark.parametrize("name", ["stream_candidate_files", "stream_time_to_hire"])
 def test_a_later_run_of_a_stream_reads_the_added_files_only(spark, awkward_dir, tmp_path, name):
     for part in range(2):
