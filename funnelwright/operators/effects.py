@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import total
 from funnelwright.operators.reshape import named
-from funnelwright.workspace import materialize
+from funnelwright.workspace import materialize, scratch_scope
 
 MAX_STEPS = 500
 
@@ -27,7 +27,9 @@ def unit_effects(
     largest, overall_mean = links.agg(F.max("unit_n"), F.try_divide(F.sum("sum"), F.sum("n"))).first()
 
     # The effects' squared error is at most the scaled residual times (largest unit + penalty) / penalty^2.
-    baselines = _baselines(links, penalty, (tolerance * penalty) ** 2 / ((largest or 0) + penalty))
+    threshold = (tolerance * penalty) ** 2 / ((largest or 0) + penalty)
+    with scratch_scope(rows.sparkSession) as keep:
+        baselines = keep(_baselines(links, penalty, threshold), "baselines")
     unexplained = F.sum(F.col("sum") - F.col("n") * F.col("baseline"))
     return (
         links.join(baselines, "cell")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.numbers import total
 from funnelwright.functions.periods import add_periods, period_range, period_start
 from funnelwright.operators.reshape import named, stack
+from funnelwright.workspace import materialize
 
 
 def totals_in_range(
@@ -31,6 +32,8 @@ def totals_in_range(
     )
     so_far = Window.partitionBy(*on).orderBy(day)
     running = daily.select(*on, day, F.struct(*[F.sum(name).over(so_far).alias(name) for name in measures]))
+    # All open ranges of a key share one end. Adaptive execution can split such a join only against a stored table.
+    running = materialize(running.toDF(*on, day, "totals"), "running-totals")
     bounded = ranges.join(running.toDF(*on, "_eve", "_before"), [*on, "_eve"], "left").join(
         running.toDF(*on, "_end", "_through"), [*on, "_end"], "left"
     )

@@ -2,127 +2,103 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.functions.numbers import at_least
 from funnelwright.operators.reshape import named
-from funnelwright.workspace import materialize
+from funnelwright.operators.skew import lookup
+from funnelwright.workspace import materialize, scratch_scope
 
-# The largest chain that is solved as one matrix in one row.
-MAX_DENSE_STATES = 200
+BLOCK_STATES = 500
 
 
-def success_probability(moves: DataFrame, max_dense_states: int = MAX_DENSE_STATES) -> DataFrame:
-    """Per `chain` and `state` with moves, the exact `probability` of ever reaching success.
+def success_probability(moves: DataFrame, block_states: int = BLOCK_STATES, tolerance: float = 1e-8) -> DataFrame:
+    """Per `chain` and `state` with moves, the `probability` of ever reaching success, within a relative `tolerance`.
 
     A row of `moves` counts `weight` moves of a `chain` from `state` to `target`. Where the target is null they end the
     process, and `gain` of them in success. A target without moves of its own is a dead end.
 
-    States are eliminated one by one: whatever moves into a state is spread over that state's exits. As Grassmann,
-    Taksar and Heyman (1985) noted, this needs no subtraction, so tiny chances stay accurate and impossible ones are
-    exactly 0. A small chain is solved within one row. A larger one first loses its least connected states by joins,
-    and those get their answer from their targets afterwards.
+    This is value iteration by blocks. A chain's states are dealt into blocks of about `block_states`, the busiest ones
+    together. Each round solves every block exactly from the other blocks' last values, and tracks how much probability
+    is still undecided. So the rounds depend on how often paths change blocks, not on the number of states, and a chain
+    of one block takes one round. Where success is impossible, the result is exactly 0.
     """
-    edges = _combine(moves)
-    eliminated = []
-    while not (oversized := _oversized(edges, max_dense_states)).isEmpty():
-        pivots = materialize(_pivots(edges.join(oversized, "chain", "left_semi")), "chain-pivots")
-        exits = materialize(_as_shares(edges.join(pivots, ["chain", "state"], "left_semi")), "chain-exits")
-        eliminated.append(exits)
-        edges = materialize(_bypass(edges, pivots, exits), "chain-edges")
-    solved = _solve_each(edges)
-    for exits in reversed(eliminated):
-        solved = materialize(solved, "chain-solution")
-        onward = exits.join(solved.withColumnRenamed("state", "target"), ["chain", "target"], "left")
-        chance = F.sum(F.col("gain") + F.col("weight") * F.coalesce("probability", F.lit(0.0)))
-        solved = solved.unionByName(onward.groupBy("chain", "state").agg(chance.alias("probability")))
-    return solved
+    with scratch_scope(moves.sparkSession) as keep:
+        edges = materialize(_in_blocks(materialize(_combine(moves), "chain-moves"), block_states), "chain-edges")
+        first = materialize(_solve_blocks(edges.withColumns({"won": F.lit(0.0), "open": F.lit(1.0)})), "chain-values")
+        unsettled = first.where(F.col("open") > 0).select("chain").distinct()
+        if not unsettled.isEmpty():
+            edges, values = (rows.join(unsettled, "chain", "left_semi") for rows in (edges, first))
+            values = _iterate(materialize(edges, "chain-edges"), values, tolerance)
+            first = first.join(unsettled, "chain", "left_anti").unionByName(values)
+        return keep(first.select("chain", "state", F.col("won").alias("probability")), "chain-solution")
 
 
 def _combine(moves: DataFrame) -> DataFrame:
-    """One edge per state and target. Staying put only delays the outcome, so a loop becomes a weightless ending."""
-    loop = F.col("state").eqNullSafe(F.col("target"))
-    return moves.groupBy("chain", "state", F.when(~loop, F.col("target")).alias("target")).agg(
-        F.sum(F.when(loop, 0.0).otherwise(F.col("weight"))).alias("weight"), F.sum("gain").cast("double").alias("gain")
-    )
-
-
-def _oversized(edges: DataFrame, limit: int) -> DataFrame:
-    sizes = edges.groupBy("chain").agg(F.greatest(F.count_distinct("state"), F.count_distinct("target")).alias("size"))
-    return sizes.where(F.col("size") > limit)
-
-
-def _pivots(edges: DataFrame) -> DataFrame:
-    """The states with fewer edges than all their neighbours. No two are adjacent, so they can go at the same time."""
-    ends = edges.select("chain", F.stack(F.lit(2), "state", "target", "target", "state").alias("state", "neighbour"))
-    ends = ends.where(F.col("state").isNotNull())
-    ranks = ends.groupBy("chain", "state").agg(F.struct(F.count("*"), F.xxhash64("state"), "state").alias("rank"))
-    rivals = ends.join(ranks.toDF("chain", "neighbour", "rival"), ["chain", "neighbour"])
-    best_rival = rivals.groupBy("chain", "state").agg(F.min("rival").alias("rival"))
-    contest = ranks.join(best_rival, ["chain", "state"], "left")
-    return contest.where(F.col("rival").isNull() | (F.col("rank") < F.col("rival"))).select("chain", "state")
-
-
-def _as_shares(edges: DataFrame) -> DataFrame:
-    totals = edges.groupBy("chain", "state").agg(F.sum("weight").alias("all"))
-    shares = {name: F.coalesce(F.try_divide(name, "all"), F.lit(0.0)) for name in ("weight", "gain")}
-    shares["weight"] = F.when(F.col("all") == 0, 1.0).otherwise(shares["weight"])
-    return edges.join(totals, ["chain", "state"]).withColumns(shares).select(edges.columns)
-
-
-def _bypass(edges: DataFrame, pivots: DataFrame, exits: DataFrame) -> DataFrame:
-    """Remove the pivots, spreading each edge into a pivot over that pivot's exits."""
-    kept = edges.join(pivots, ["chain", "state"], "left_anti")
-    pivot_targets = pivots.toDF("chain", "target")
-    entering = kept.join(pivot_targets, ["chain", "target"], "left_semi")
-    onward = exits.toDF("chain", "target", "onward", "share", "share_gained")
-    through = entering.join(onward, ["chain", "target"], "left")
-    spread = through.select(
-        "chain",
-        "state",
-        F.col("onward").alias("target"),
-        (F.col("weight") * F.coalesce("share", F.lit(1.0))).alias("weight"),
-        (F.col("weight") * F.coalesce("share_gained", F.lit(0.0))).alias("gain"),
-    )
-    return _combine(kept.join(pivot_targets, ["chain", "target"], "left_anti").unionByName(spread))
-
-
-def _solve_each(edges: DataFrame) -> DataFrame:
-    """Lay each chain out as a matrix with a row per state: its weights to every state, then to success and to loss."""
-    onward = F.map_from_entries(F.collect_list(F.when(F.col("target").isNotNull(), F.struct("target", "weight"))))
-    states = edges.groupBy("chain", "state").agg(*named(onward=onward, weight=F.sum("weight"), gain=F.sum("gain")))
-    chains = states.groupBy("chain").agg(F.collect_list(F.struct("state", "onward", "weight", "gain")).alias("states"))
-
-    def matrix_row(state: Column) -> Column:
-        inner = F.transform("states.state", lambda target: F.coalesce(state["onward"][target], F.lit(0.0)))
-        return F.concat(inner, F.array(state["gain"], at_least(state["weight"] - state["gain"] - _sum(inner), 0)))
-
-    def chance(state: Column, row: Column) -> Column:
-        probability = F.coalesce(F.try_divide(F.element_at(row, -2), _sum(row)), F.lit(0.0))
-        return F.struct(*named(state=state["state"], probability=probability))
-
-    solved = F.aggregate(F.sequence(F.lit(0), F.size("states") - 1), F.transform("states", matrix_row), _eliminate)
-    return chains.select("chain", F.inline(F.zip_with("states", solved, chance)))
-
-
-def _eliminate(matrix: Column, pivot: Column) -> Column:
-    exits = F.transform(matrix[pivot], lambda weight, target: F.when(target == pivot, 0.0).otherwise(weight))
-
-    def spread(row: Column, all_exits: Column) -> Column:
-        def new_weight(weight: Column, target: Column) -> Column:
-            # A pivot without exits is a trap, so whatever enters it goes to the last column, loss.
-            trapped = (target == F.size(row) - 1).cast("double")
-            share = F.coalesce(F.try_divide(matrix[pivot][target], all_exits), trapped)
-            return F.when(target == pivot, 0.0).otherwise(weight + row[pivot] * share)
-
-        return F.when(row[pivot] == 0, row).otherwise(F.transform(row, new_weight))
-
-    def new_matrix(all_exits: Column) -> Column:
-        return F.transform(matrix, lambda row, state: F.when(state == pivot, exits).otherwise(spread(row, all_exits)))
-
-    return F.aggregate(exits, F.lit(0.0), lambda so_far, weight: so_far + weight, new_matrix)
+    """One edge per state and target. `origin` and `target` name states as text, whatever their type."""
+    target = F.when(F.col("target").isNotNull(), F.to_json(F.array("target")))
+    sums = named(weight=F.sum("weight").cast("double"), gain=F.sum("gain").cast("double"))
+    return moves.groupBy("chain", "state", *named(origin=F.to_json(F.array("state")), target=target)).agg(*sums)
+
+
+def _in_blocks(edges: DataFrame, block_states: int) -> DataFrame:
+    """The edges with their origin's `block`, and whether they `cross` to another."""
+    states = edges.groupBy("chain", "origin").agg(F.sum("weight").alias("moves"))
+    chains = states.groupBy("chain").agg(*named(blocks=F.ceil(F.count("*") / block_states), all_moves=F.sum("moves")))
+    is_busy = F.col("moves") * block_states >= F.col("all_moves")
+    block = F.when(is_busy, 0).otherwise(F.pmod(F.xxhash64("origin"), "blocks")).alias("block")
+    places = materialize(lookup(states, chains, "chain").select("chain", "origin", block), "chain-blocks")
+    placed = edges.join(places, ["chain", "origin"])
+    placed = placed.join(places.toDF("chain", "target", "target_block"), ["chain", "target"], "left")
+    return placed.withColumn("cross", F.col("target_block") != F.col("block")).drop("target_block")
+
+
+def _iterate(edges: DataFrame, values: DataFrame, tolerance: float) -> DataFrame:
+    """Go on until every chance is known well enough. Once no further state gets one, those without never will."""
+    won, undecided = F.col("won"), F.col("open")
+    hopeful_before = None
+    while True:
+        hopeful, vague = values.agg(F.count_if(won > 0), F.count_if((won > 0) & (undecided > tolerance * won))).first()
+        if hopeful == hopeful_before:
+            if not vague:
+                return values
+            values = values.withColumn("open", F.when(won > 0, undecided).otherwise(0.0))
+        onward = values.select("chain", F.col("origin").alias("target"), "won", "open")
+        values = materialize(_solve_blocks(edges.join(onward, ["chain", "target"], "left")), "chain-values")
+        hopeful_before = hopeful
+
+
+def _solve_blocks(edges: DataFrame) -> DataFrame:
+    """Each state's chances `won` and still `open`, given those of the targets of the edges that cross blocks.
 
+    States are eliminated one by one: whatever moves into a state is spread over that state's exits. As Grassmann,
+    Taksar and Heyman (1985) noted, this needs no subtraction, so tiny chances stay accurate.
+    """
 
-def _sum(weights: Column) -> Column:
-    return F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+    def solve(block: pa.Table) -> pa.Table:
+        names = pc.unique(block["origin"])
+        origins, targets = (pc.index_in(block[end], names).fill_null(-1).to_numpy() for end in ("origin", "target"))
+        # A row holds a state's weights to each state of the block, and then to success, undecided and loss.
+        matrix = np.zeros((len(names), len(names) + 3))
+        for column, weights in (-3, "to_won"), (-2, "to_open"), (targets, "rest"):
+            np.add.at(matrix, (origins, column), block[weights].to_numpy())
+        for pivot, exits in enumerate(matrix):
+            exits[pivot] = 0
+            exits[-1] += not exits.any()
+            exits /= exits.sum()
+            entering = np.flatnonzero(matrix[:, pivot])
+            matrix[entering] += np.outer(matrix[entering, pivot], exits)
+            matrix[entering, pivot] = 0
+        states = block.select(["chain", "state", "origin"]).take(np.unique(origins, return_index=True)[1])
+        return states.append_column("won", pa.array(matrix[:, -3])).append_column("open", pa.array(matrix[:, -2]))
+
+    weight = F.col("weight")
+    to_won = F.when(F.col("cross"), weight * F.col("won")).otherwise(F.col("gain"))
+    to_open = F.when(F.col("cross"), weight * F.col("open")).otherwise(0.0)
+    shares = named(to_won=to_won, to_open=to_open, rest=F.greatest(weight - to_won - to_open, F.lit(0.0)))
+    schema = edges.select("chain", "state", "origin", "won", "open").schema.toNullable()
+    blocks = edges.select("chain", "block", "state", "origin", "target", *shares).groupBy("chain", "block")
+    return blocks.applyInArrow(solve, schema)

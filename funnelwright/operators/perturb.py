@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.draws import Distribution, integers, uniform
 from funnelwright.operators.cleaning import dedup_earliest
+from funnelwright.workspace import materialize, scratch_scope
 
-# The most keys that `sample_keys` picks. Its result is broadcast.
-MAX_SAMPLED_KEYS = 1_000_000
+_DRAW_BANDS = 1 << 16
 
 
 def assign_seeded_columns(rows: DataFrame, key: str, columns: Mapping[str, Distribution], seed: int) -> DataFrame:
@@ -23,10 +23,22 @@ def assign_seeded_columns(rows: DataFrame, key: str, columns: Mapping[str, Distr
 
 
 def sample_keys(rows: DataFrame, key: str, n: int, purpose: str, seed: int) -> DataFrame:
-    """Exactly `n` distinct values of `key` with equal chances, or all if there are fewer."""
-    if n > MAX_SAMPLED_KEYS:
-        raise ValueError(f"Can pick at most {MAX_SAMPLED_KEYS} keys by count; use a rate for more.")
-    return F.broadcast(rows.select(key).distinct().orderBy(uniform(key, purpose, seed), key).limit(n))
+    """Exactly `n` distinct values of `key` with equal chances, or all if there are fewer.
+
+    They are the keys with the lowest draws. A histogram of the draws shows which band the last of them falls in, so
+    only that band is sorted, however large `n` is. The result is stored, and Spark broadcasts it only if it is small.
+    """
+    draw = uniform(key, purpose, seed)
+    band = F.floor(draw * _DRAW_BANDS)
+    with scratch_scope(rows.sparkSession) as keep:
+        keys = materialize(rows.select(key).distinct(), "distinct-keys")
+        counts = keys.groupBy(band.alias("band")).count().toArrow().sort_by("band").to_pydict()
+        for last, count in zip(counts["band"], counts["count"]):
+            if count >= n:
+                keys = keys.where(band < last).union(keys.where(band == last).orderBy(draw, key).limit(n))
+                break
+            n -= count
+        return keep(keys, "sampled-keys")
 
 
 def later_copies(rows: DataFrame, key: str, day: str, n: int, seed: int, max_shift: int = 3) -> DataFrame:

@@ -8,6 +8,7 @@ from itertools import combinations, product
 import pytest
 
 from funnelwright.analysis import cleaning
+from funnelwright.operators.perturb import sample_keys
 from funnelwright.plans import faults
 from funnelwright.sources.tables import Tables
 from tests.compare import assert_rows, rows_of
@@ -102,3 +103,9 @@ def test_cleaning_flags_every_planted_swap(spark, medium_dir, tmp_path):
 
     assert_rows(flagged(changed), rows_of(flagged(original)) + [(row.offer_id,) for row in swapped])
     assert_rows(changed.drop("offer_date", "join_date"), rows_of(original.drop("offer_date", "join_date")))
+
+
+@pytest.mark.parametrize(("keys", "n"), [(10, 0), (10, 11), (1_200_000, 1_000_001)])
+def test_any_number_of_keys_can_be_sampled_exactly(spark, keys, n):
+    picked = sample_keys(spark.range(keys), "id", n, "test", seed=1)
+    assert picked.selectExpr("count(*)", "count(DISTINCT id)").first() == (min(keys, n),) * 2

@@ -88,8 +88,8 @@ def test_a_typo_is_found_in_the_middle_of_a_huge_text(spark):
     assert_rows(one_edit_links(frame(spark, "id int, text string", enumerate(texts)), "text", "id"), [(1, 0)])
 
 
-@pytest.mark.parametrize("max_dense_states", [200, 3], ids=["dense", "by joins"])
-def test_success_probability(spark, max_dense_states):
+@pytest.mark.parametrize("block_states", [500, 3], ids=["one block", "several blocks"])
+def test_success_probability(spark, block_states):
     rng = random.Random(4)
     moves = [(0, f"s{rng.randrange(9)}", f"s{rng.randrange(11)}", rng.randint(1, 5), 0) for _ in range(16)]
     moves += [(0, "s1", None, 4, 3), (0, "s2", None, 2, 0), (0, "s3", "self", 1, 0), (0, "self", "self", 5, 0)]
@@ -97,7 +97,17 @@ def test_success_probability(spark, max_dense_states):
     moves += [(2, "in", "x", 1, 0), (2, "in", None, 1, 1)]
     moves += [(2, "x", "y", 1, 0), (2, "y", "z", 1, 0), (2, "z", "x", 1, 0)]
     edges = frame(spark, "chain int, state string, target string, weight long, gain long", moves)
-    solved = {(chain, state): chance for chain, state, chance in rows_of(success_probability(edges, max_dense_states))}
+    solved = {(chain, state): chance for chain, state, chance in rows_of(success_probability(edges, block_states))}
+    assert solved == pytest.approx(chances(moves), rel=1e-7, abs=0)
+
+
+def test_small_and_large_connected_chains_are_solved_alike(spark):
+    rng, moves = random.Random(5), []
+    for size in (6, 500):
+        moves += [(size, state, target, rng.randint(1, 9), 0) for state in range(size) for target in range(size)]
+        moves += [(size, state, None, 3, state % 3) for state in range(0, size, 5)]
+    edges = frame(spark, "chain int, state int, target int, weight long, gain long", moves)
+    solved = {(chain, state): chance for chain, state, chance in rows_of(success_probability(edges))}
     assert solved == pytest.approx(chances(moves), rel=1e-7, abs=0)
 
 
