@@ -26,7 +26,11 @@ _LABELS_PER_BLOCK = 100
 
 
 class _Moments(NamedTuple):
-    """The count, sum and sum of squares of a sample. Whole numbers add up exactly, so samples can be subtracted."""
+    """The count, sum and sum of squares of a sample. Whole numbers add up exactly, so samples can be subtracted.
+
+    Values are measured from the column `_origin`, which `_with_origin` adds. Squares of large values would drown the
+    differences between them.
+    """
 
     n: Column
     total: Column
@@ -34,7 +38,7 @@ class _Moments(NamedTuple):
 
     @staticmethod
     def aggregate(value: Column, weight: Column) -> Column:
-        x = value.cast("double")
+        x = value.cast("double") - F.col("_origin")
         n = total(F.when(x.isNotNull(), weight))
         return F.struct(*named(n=n, total=total(x * weight), squares=total(x * x * weight)))
 
@@ -45,9 +49,12 @@ class _Moments(NamedTuple):
     def without(self, part: _Moments) -> _Moments:
         return _Moments(*[whole - some for whole, some in zip(self, part)])
 
-    def mean(self) -> Column:
+    def offset(self) -> Column:
         return F.try_divide(self.total, self.n)
 
+    def mean(self) -> Column:
+        return F.try_divide(self.total + self.n * F.col("_origin"), self.n)
+
     def squared_deviations(self) -> Column:
         return F.try_divide(self.n * self.squares - self.total * self.total, self.n)
 
@@ -56,12 +63,18 @@ def _weight(weight: Column | str | None) -> Column:
     return F.lit(1) if weight is None else as_column(weight)
 
 
+def _with_origin(rows: DataFrame, value: str) -> DataFrame:
+    """The rows that have a `value`, with the lowest of all as `_origin`."""
+    observed = rows.where(F.col(value).isNotNull())
+    return observed.withColumn("_origin", observed.agg(F.min(value).cast("double")).scalar())
+
+
 def _with_pooled_t(rows: DataFrame, first: _Moments, second: _Moments) -> DataFrame:
     """Add `dof`, `t_statistic` and `p_value` of Student's test with pooled variance, first minus second."""
     dof = first.n + second.n - 2
     variance = F.try_divide(first.squared_deviations() + second.squared_deviations(), dof)
     error = F.sqrt(F.try_divide(variance, first.n) + F.try_divide(variance, second.n))
-    t = F.when(variance > 0, F.try_divide(first.mean() - second.mean(), error))
+    t = F.when(variance > 0, F.try_divide(first.offset() - second.offset(), error))
     tested = rows.withColumns({"dof": dof, "t_statistic": t})
     return tested.withColumn("p_value", student_t_p_value(F.col("t_statistic"), F.col("dof")))
 
@@ -78,7 +91,7 @@ def two_sample_ttest(
         aggregates.append(F.percentile(sample, 0.5, _weight(weight)).alias(f"{side}_median"))
         moments = _Moments.of(side)
         summary += [moments.n.alias(f"{side}_n"), f"{side}_median", moments.mean().alias(f"{side}_mean")]
-    groups = rows.where(F.col(value).isNotNull()).groupBy(*by).agg(*aggregates)
+    groups = _with_origin(rows, value).groupBy(*by).agg(F.max("_origin").alias("_origin"), *aggregates)
     tested = _with_pooled_t(groups, _Moments.of("cohort"), _Moments.of("rest"))
     return tested.select(*by, *summary, "t_statistic", "dof", "p_value")
 
@@ -97,7 +110,8 @@ def segment_vs_rest_ttest(rows: DataFrame, value: str, segment: str, weight: str
     towards every rest, but are not tested themselves.
     """
     moments = _Moments.aggregate(F.col(value), _weight(weight)).alias("own")
-    segments = materialize(rows.where(F.col(value).isNotNull()).groupBy(segment).agg(moments), "segment-moments")
+    origin = F.max("_origin").alias("_origin")
+    segments = materialize(_with_origin(rows, value).groupBy(segment).agg(origin, moments), "segment-moments")
     own = _Moments.of("own")
     overall = segments.select(F.struct(*[F.sum(part).alias(name) for name, part in own._asdict().items()]))
     rest = _Moments.of("overall").without(own)

@@ -18,7 +18,10 @@ from funnelwright.operators.reshape import named, stack
 
 
 class _Sums(NamedTuple):
-    """All that least squares needs to know about a set of points. Sums of counts are exact."""
+    """All that least squares needs to know about a set of points. Sums of counts are exact.
+
+    Points are measured from the origin that `_with_origin` adds, so that large values don't drown their differences.
+    """
 
     n: Column
     x: Column
@@ -29,13 +32,18 @@ class _Sums(NamedTuple):
 
     @classmethod
     def of(cls, x: str, y: str, add: Callable[[Column], Column] = F.sum) -> _Sums:
-        u, v = F.col(x).cast("double"), F.col(y).cast("double")
+        u, v = F.col(x).cast("double") - F.col("_x0"), F.col(y).cast("double") - F.col("_y0")
         return cls(*map(add, (F.lit(1.0), u, v, u * u, u * v, v * v)))
 
     def packed(self) -> Column:
         return F.struct(*named(**self._asdict())).alias("_sums")
 
 
+def _with_origin(series: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
+    whole_series = Window.partitionBy(*by)
+    return series.withColumns({"_x0": F.min(x).over(whole_series), "_y0": F.min(y).over(whole_series)})
+
+
 def _with_line(rows: DataFrame) -> DataFrame:
     """Replace packed sums by the line that they determine. A single point gives a flat line."""
     n, x, y, xx, xy, yy = (F.col("_sums")[name] for name in _Sums._fields)
@@ -45,13 +53,13 @@ def _with_line(rows: DataFrame) -> DataFrame:
     explained = F.coalesce(F.try_divide(shared * shared, spread_x * spread_y), F.lit(1.0))
     line = {
         "periods": n.cast("long"),
-        "mean": y / n,
+        "mean": (y + n * F.col("_y0")) / n,
         "slope": slope,
-        "intercept": (y - slope * x) / n,
+        "intercept": (y + n * F.col("_y0") - slope * (x + n * F.col("_x0"))) / n,
         "r_squared": F.when(n > 1, explained),
         "residual_sd": F.sqrt(F.try_divide(squared_residuals, n - 1)),
     }
-    return rows.withColumns(line).drop("_sums")
+    return rows.withColumns(line).drop("_sums", "_x0", "_y0")
 
 
 def _line_at(x: Column) -> Column:
@@ -97,7 +105,7 @@ def fit_trend(series: DataFrame, x: str, y: str, by: Sequence[str] = (), grain:
     the series ends: `last_x` and `last_period`.
     """
     ends = named(last_x=F.max(x), last_period=F.max(grain))
-    sums = series.groupBy(*by).agg(*ends, _Sums.of(x, y).packed())
+    sums = _with_origin(series, x, y, by).groupBy(*by, "_x0", "_y0").agg(*ends, _Sums.of(x, y).packed())
     return _with_line(sums.where(F.col("last_x").isNotNull()))
 
 
@@ -111,7 +119,10 @@ def fit_sparse_trend(series: DataFrame, x: str, y: str, by: Sequence[str], perio
         x=F.lit(periods * (periods - 1) / 2),
         xx=F.lit(periods * (periods - 1) * (2 * periods - 1) / 6),
     )
-    return _with_line(series.groupBy(*by).agg(F.lit(periods - 1).alias("last_x"), sums.packed()))
+    whole_series = Window.partitionBy(*by)
+    lowest = F.when(F.count("*").over(whole_series) == periods, F.min(y).over(whole_series)).otherwise(0)
+    measured = series.withColumns({"_x0": F.lit(0), "_y0": lowest}).groupBy(*by, "_x0", "_y0")
+    return _with_line(measured.agg(F.lit(periods - 1).alias("last_x"), sums.packed()))
 
 
 def trend_residuals(series: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
@@ -119,7 +130,8 @@ def trend_residuals(series: DataFrame, x: str, y: str, by: Sequence[str] = ()) -
     whole_series = Window.partitionBy(*by)
     sums = _Sums.of(x, y, lambda term: F.sum(term).over(whole_series))
     fitted = _line_at(F.col(x))
-    return _with_line(series.select("*", sums.packed())).withColumns({"fitted": fitted, "residual": F.col(y) - fitted})
+    lines = _with_line(_with_origin(series, x, y, by).select("*", sums.packed()))
+    return lines.withColumns({"fitted": fitted, "residual": F.col(y) - fitted})
 
 
 def forecast_trend(trends: DataFrame, horizon: int = 6, floor: float = 0, grain: str = "month") -> DataFrame:
@@ -176,7 +188,7 @@ def backtest_trend(
     later = {step: F.lead(y, step).over(in_order) for step in range(1, horizon + 1)}
     ahead = F.array(*[F.struct(*named(horizon=F.lit(step), actual=actual)) for step, actual in later.items()])
     sums = _Sums.of(x, y, lambda term: F.sum(term).over(known))
-    origins = _with_line(series.select("*", sums.packed(), ahead.alias("ahead")))
+    origins = _with_line(_with_origin(series, x, y, by).select("*", sums.packed(), ahead.alias("ahead")))
     return (
         origins.where(F.col("periods") >= min_periods)
         .select(*series.columns, "slope", "intercept", F.inline("ahead"))

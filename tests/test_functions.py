@@ -130,3 +130,12 @@ def test_fields_written_by_the_csv_module_are_read_back(spark, records):
         csv.writer(text).writerow(record)
         lines.append((text.getvalue().removesuffix("\r\n"),))
     assert [row[0] for row in frame(spark, "a string", lines).select(csv_fields(F.col("a"))).collect()] == records
+
+
+@pytest.mark.parametrize("z", [0.1, 1.0, 1.96, 4.0])
+def test_p_values_agree_on_both_sides_of_the_switch_to_their_limits(evaluate, z):
+    exact, limit = evaluate(student_t_p_value(F.lit(z), F.col("a")), "a double", [1e7, 1e7 + 1])
+    assert exact == pytest.approx(limit, abs=5e-7)
+    statistic = F.col("a") + z * F.sqrt(2 * F.col("a"))
+    exact, limit = evaluate(chi_square_p_value(statistic, F.col("a")), "a double", [1e7, 1e7 + 1])
+    assert exact == pytest.approx(limit, abs=5e-7)
