@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from funnelwright.analysis.events import join_recruiters
 from funnelwright.functions.periods import period_start
 from funnelwright.operators.reshape import named
 
@@ -18,15 +19,11 @@ _LOG_REGISTERS = 15
 
 def monthly_sketches(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """Per `team` and `month`, the number of `events` and a `sketch` of their candidates."""
-    per_recruiter = (
-        events.dropna(subset=["candidate_id", "event_date"])
-        .groupBy("recruiter_id", period_start("event_date", "month").alias("month"))
-        .agg(*named(events=F.count("*"), sketch=F.hll_sketch_agg("candidate_id", _LOG_REGISTERS)))
-    )
+    dated = events.select("recruiter_id", "candidate_id", period_start("event_date", "month").alias("month")).dropna()
     return (
-        per_recruiter.join(recruiters, "recruiter_id")
+        join_recruiters(dated, recruiters.select("recruiter_id", "team"), events)
         .groupBy("team", "month")
-        .agg(*named(events=F.sum("events"), sketch=F.hll_union_agg("sketch")))
+        .agg(*named(events=F.count("*"), sketch=F.hll_sketch_agg("candidate_id", _LOG_REGISTERS)))
     )
 
 

@@ -12,16 +12,22 @@ from funnelwright.analysis.offers import offer_counts
 from funnelwright.functions.numbers import percent, rounded_ratio
 from funnelwright.operators.intervals import occupancy
 from funnelwright.operators.quantiles import MEDIAN, describe
-from funnelwright.operators.reshape import add_up, named
+from funnelwright.operators.reshape import add_up, named, stack
+from funnelwright.operators.skew import broadcast_if_small
 from funnelwright.workspace import materialize
 
 
 def recruiter_cycle_time(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """Median and mean days from a recruiter's first to their last event with a candidate, hired or not."""
-    namesakes = Window.partitionBy("candidate_id", "recruiter_name").orderBy("recruiter_id")
-    cases = join_recruiters(engagements(events), recruiter_names(recruiters), events)
-    spans = cases.withColumn("candidates_handled", (F.row_number().over(namesakes) == 1).cast("int"))
-    names = describe(spans, ["recruiter_name"], "span", sums=["candidates_handled"], median_tth_days=MEDIAN)
+    names = recruiter_names(recruiters)
+    bars = engagements(events).groupBy("recruiter_id", "span").count().join(names, "recruiter_id")
+    bars = bars.withColumn("candidates_handled", F.col("count"))
+    # A candidate whom several namesakes handled counts once for their name.
+    shared = _join_namesakes(events, _namesakes(names, ["recruiter_name"]), "inner")
+    pairs = shared.select("recruiter_name", "candidate_id", "recruiter_id").distinct()
+    surplus = pairs.groupBy("recruiter_name", "candidate_id").agg((1 - F.count("*")).alias("candidates_handled"))
+    counted = stack([bars, surplus.where(F.col("candidates_handled") < 0)])
+    names = describe(counted, ["recruiter_name"], "span", "count", sums=["candidates_handled"], median_tth_days=MEDIAN)
     average = rounded_ratio("total", "n", 1).alias("avg_tth_days")
     return names.select("recruiter_name", "candidates_handled", "median_tth_days", average)
 
@@ -41,8 +47,9 @@ def rejection_mix(events: DataFrame, recruiters: DataFrame) -> DataFrame:
 def recruiter_median_span(events: DataFrame, recruiters: DataFrame, *by: str) -> DataFrame:
     """Per recruiter name and recruiter attributes `by`, the unrounded median span, as `median_tth`."""
     label = [*by, "recruiter_name"]
-    cases = _pooled(_named_engagements(events, recruiters, by), label)
-    return describe(cases, label, "span", median_tth=MEDIAN).where(F.col("n") > 0).select(*label, "median_tth")
+    names = _named_recruiters(recruiters, by)
+    bars = _pooled_engagements(events, names, label).groupBy("recruiter_id", "span").count().join(names, "recruiter_id")
+    return describe(bars, label, "span", "count", median_tth=MEDIAN).where(F.col("n") > 0).select(*label, "median_tth")
 
 
 def recruiter_acceptance_rate(events: DataFrame, recruiters: DataFrame, offers: DataFrame, *by: str) -> DataFrame:
@@ -59,24 +66,39 @@ def recruiter_scorecard(events: DataFrame, recruiters: DataFrame, offers: DataFr
     return _speed_and_acceptance(events, recruiters, offers, by).where(F.col("median_tth").isNotNull())
 
 
-def _named_engagements(events: DataFrame, recruiters: DataFrame, by: Sequence[str]) -> DataFrame:
-    names = recruiter_names(recruiters, *by).where(F.col("recruiter_name").isNotNull())
-    return join_recruiters(engagements(events), names, events)
+def _named_recruiters(recruiters: DataFrame, by: Sequence[str]) -> DataFrame:
+    return recruiter_names(recruiters, *by).where(F.col("recruiter_name").isNotNull())
 
 
-def _pooled(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join up the engagements that namesakes had with one candidate."""
-    span = F.datediff(F.max("last_date"), F.min("first_date"))
-    return cases.groupBy("candidate_id", *keys).agg(*named(span=span, events=F.sum("events").cast("double")))
+def _namesakes(names: DataFrame, label: Sequence[str]) -> DataFrame:
+    """The recruiters who share their `label` with another, and the lowest id among them as `first_id`."""
+    labelled = names.withColumn("label", F.struct(*label))
+    shared = labelled.groupBy("label").agg(*named(first_id=F.min("recruiter_id"), sharers=F.count("*")))
+    return labelled.join(shared.where(F.col("sharers") > 1), "label").select("recruiter_id", "first_id", *label)
+
+
+def _join_namesakes(events: DataFrame, namesakes: DataFrame, how: str) -> DataFrame:
+    """Namesakes are usually few enough to be broadcast even where all recruiters aren't. If not, the join is salted."""
+    pairs = events.select("recruiter_id", "candidate_id", "event_date").dropna(subset=["recruiter_id", "candidate_id"])
+    few = broadcast_if_small(namesakes)
+    return join_recruiters(pairs, namesakes, events, how) if few is namesakes else pairs.join(few, "recruiter_id", how)
+
+
+def _pooled_engagements(events: DataFrame, names: DataFrame, label: Sequence[str]) -> DataFrame:
+    """Engagements in which the first of several namesakes stands for all of them."""
+    marked = _join_namesakes(events, _namesakes(names, label), "left")
+    return engagements(marked.withColumn("recruiter_id", F.coalesce("first_id", "recruiter_id")))
 
 
 def _speed_and_acceptance(events: DataFrame, recruiters: DataFrame, offers: DataFrame, by: Sequence[str]) -> DataFrame:
-    label = [*by, "recruiter_name"]
+    label, names = [*by, "recruiter_name"], _named_recruiters(recruiters, by)
     decided = offer_counts(offers.where(F.col("accepted").isNotNull()))
-    cases = _named_engagements(events, recruiters, by).join(decided, "candidate_id", "left")
-    pairs = {"pairs": F.col("events") * F.col("offers"), "pairs_accepted": F.col("events") * F.col("accepted")}
-    weighted = _pooled(cases, [*label, "offers", "accepted"]).withColumns(pairs)
-    names = describe(weighted, label, "span", sums=["offers", "accepted", *pairs], median_tth=MEDIAN)
+    cases = _pooled_engagements(events, names, label).join(decided, "candidate_id", "left")
+    weight = F.col("events").cast("double")
+    pairs = named(pairs=weight * F.col("offers"), pairs_accepted=weight * F.col("accepted"), cases=F.lit(1))
+    bars = add_up(cases.select("recruiter_id", "span", "offers", "accepted", *pairs), ["recruiter_id", "span"])
+    sums = ["offers", "accepted", "pairs", "pairs_accepted"]
+    names = describe(bars.join(names, "recruiter_id"), label, "span", "cases", sums=sums, median_tth=MEDIAN)
     return names.where(F.col("offers") > 0).select(
         *label,
         "median_tth",
@@ -86,16 +108,14 @@ def _speed_and_acceptance(events: DataFrame, recruiters: DataFrame, offers: Data
 
 
 def recruiter_vs_team(events: DataFrame, recruiters: DataFrame) -> DataFrame:
-    """Each recruiter's median span and caseload as multiples of their team's: slow, or just busy?"""
+    """Each recruiter's median span and caseload as multiples of their team's medians: slow, or just busy?"""
     counts = engagements(events.where(F.col("event_date").isNotNull())).groupBy("recruiter_id", "span").count()
     spans = materialize(counts.join(recruiter_names(recruiters, "team"), "recruiter_id"), "span-histograms")
     person = ["recruiter_id", "recruiter_name", "team"]
     own = describe(spans, person, "span", "count", median_days=MEDIAN).withColumnRenamed("n", "candidates")
-    shortest = F.col("span") == F.min("span").over(Window.partitionBy("recruiter_id"))
-    members = spans.withColumn("members", shortest.cast("int"))
-    teams = describe(members, ["team"], "span", "count", sums=["members"], team_median_days=MEDIAN).select(
-        F.col("team").alias("peers"), "team_median_days", (F.col("n") / F.col("members")).alias("team_caseload")
-    )
+    paces = describe(spans, ["team"], "span", "count", team_median_days=MEDIAN).select("team", "team_median_days")
+    loads = describe(own, ["team"], "candidates", team_caseload=MEDIAN).select("team", "team_caseload")
+    teams = materialize(add_up(stack([paces, loads]), ["team"]).withColumnRenamed("team", "peers"), "teams")
     return own.join(teams, F.col("team").eqNullSafe(F.col("peers"))).select(
         *person,
         "candidates",

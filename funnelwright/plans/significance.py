@@ -13,7 +13,7 @@ from funnelwright.operators.reshape import row_counts
 from funnelwright.session import run_together
 from funnelwright.sources.csv_files import write_csv
 from funnelwright.sources.tables import Tables
-from funnelwright.workspace import output_folder
+from funnelwright.workspace import materialize, output_folder
 
 
 def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFrame:
@@ -28,6 +28,12 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
     def report(name: str, rows: DataFrame) -> DataFrame:
         return write_csv(rows, f"{output}/{name}")
 
+    def evidence(name: str, rows: DataFrame) -> DataFrame:
+        """Export rows that grow with the recruiters, and go on from Parquet, whose files can be split."""
+        stored = materialize(rows, name)
+        report(name, stored)
+        return stored
+
     def compare_channels() -> DataFrame:
         inputs = {name: clean[name] for name in ("candidates", "stage_events", "offers", "recruiters")}
         report("row_counts", row_counts(inputs, "table_name"))
@@ -35,10 +41,10 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
 
     def cross_tabulate() -> DataFrame:
         cells = rejections_by_name(events, recruiters).dropna(subset=["recruiter_name"])
-        return report("rejection_test", significance.rejection_chi_square(report("rejection_table", cells)))
+        return report("rejection_test", significance.rejection_chi_square(evidence("rejection_table", cells)))
 
     def correlate() -> DataFrame:
-        scorecard = report("recruiter_summary", recruiter_scorecard(events, recruiters, offers))
+        scorecard = evidence("recruiter_summary", recruiter_scorecard(events, recruiters, offers))
         return report("speed_correlation", significance.speed_acceptance_test(scorecard))
 
     results = run_together(spark, {"ttest": compare_channels, "chi_square": cross_tabulate, "pearson": correlate})
