@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.cleaning import application_dates
 from funnelwright.analysis.offers import activity, applicant_hires, days_to_offer, offer_counts
 from funnelwright.analysis.vocabulary import SEED
-from funnelwright.functions.numbers import percent, rounded_ratio
+from funnelwright.functions.numbers import percent, rounded_ratio, total
 from funnelwright.functions.periods import period_start
 from funnelwright.operators.durations import bootstrap_mean
 from funnelwright.operators.quantiles import MEDIAN, describe
-from funnelwright.operators.reshape import named
+from funnelwright.operators.reshape import named, stack
+from funnelwright.operators.trends import in_previous_period
+
+BEFORE_CONTACT, OTHER_STAGE = "before_contact", "other"
 
 
 def time_to_hire(applicants: DataFrame, offers: DataFrame, by: str = "department") -> DataFrame:
@@ -75,3 +78,42 @@ def kpi_cube(applicants: DataFrame, offers: DataFrame) -> DataFrame:
     )
     cube = describe(rolled_up, ["grouped_by", *dimensions], "days", "hires", sums=people, median_tth_days=MEDIAN)
     return cube.select("grouped_by", *dimensions, *people, "median_tth_days")
+
+
+def time_to_hire_breakdown(applicants: DataFrame, events: DataFrame, offers: DataFrame, stages: DataFrame) -> DataFrame:
+    """Each department's mean time to hire per quarter, divided among the phases in which its days were spent.
+
+    A day belongs to the stage of the candidate's latest event so far, to `other` if that isn't one of `stages`, and to
+    `before_contact` if there is none. Offers dated before the application are left out.
+    """
+    hired = applicant_hires(applicants, offers).where(F.col("days") >= 0)
+    cases = hired.groupBy("candidate_id", "department", "application_date", period_start("offer_date", "quarter")).agg(
+        F.sum("hires"), F.collect_list(F.struct("offer_date", "hires"))
+    )
+    cases = cases.toDF("candidate_id", "department", "application_date", "quarter", "hires", "hire_days")
+
+    # One row per candidate and day, so the calendar bounds the window below.
+    known = stages.agg(F.collect_set("stage_name")).scalar()
+    days = events.dropna(subset=["candidate_id", "event_date"]).groupBy("candidate_id", "event_date")
+    days = days.agg(F.max_by("stage_name", "event_id").alias("stage"))
+    phase = F.when(F.array_contains(known, F.col("stage")), F.col("stage")).otherwise(OTHER_STAGE).alias("phase")
+    openings = cases.select("candidate_id", F.lit(BEFORE_CONTACT).alias("phase")).distinct()
+    changes = days.join(openings, "candidate_id", "left_semi").select("candidate_id", "event_date", phase)
+    until = F.lead("event_date").over(Window.partitionBy("candidate_id").orderBy(F.asc_nulls_first("event_date")))
+    spells = stack([changes, openings]).withColumn("until", until).join(cases, "candidate_id")
+
+    def add_overlap(so_far: Column, hire: Column) -> Column:
+        overlap = F.datediff(F.least("until", hire.offer_date), F.greatest("event_date", "application_date"))
+        return so_far + hire.hires * F.greatest(overlap, F.lit(0))
+
+    group = ["department", "quarter"]
+    spent = spells.select(*group, "phase", F.aggregate("hire_days", F.lit(0).cast("long"), add_overlap).alias("days"))
+    phases = F.array_union(known, F.lit([BEFORE_CONTACT, OTHER_STAGE]))
+    sizes = cases.groupBy(*group).agg(F.sum("hires").alias("hires")).withColumn("phases", phases)
+    means = (
+        stack([sizes.select(*group, "hires", F.explode("phases").alias("phase")), spent])
+        .groupBy(*group, "phase")
+        .agg(*named(hires=F.sum("hires"), mean_days=total("days") / F.sum("hires")))
+    )
+    earlier = in_previous_period("mean_days", "quarter", ["department", "phase"])
+    return means.withColumn("change_days", F.col("mean_days") - earlier)

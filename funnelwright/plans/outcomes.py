@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.analysis import acceptance, hires
-from funnelwright.analysis.cleaning import applicants, clean_offers
+from funnelwright.analysis.cleaning import applicants, clean_for_analyses, clean_offers
 from funnelwright.analysis.offers import conversion_durations
 from funnelwright.sources.tables import Tables
 
@@ -18,6 +18,12 @@ def hire_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def time_to_hire_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each department's mean time to hire and its quarterly change, stage by stage: where did the extra days go?"""
+    clean = clean_for_analyses(Tables.from_parquet(spark, data_dir), "department")
+    return hires.time_to_hire_breakdown(clean.candidates, clean.stage_events, clean.offers, clean.funnel_stages)
+
+
 def cohort_hire_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each month's applicants, the share hired within 30, 45, 60, 90 and 120 days."""
     raw = Tables.from_parquet(spark, data_dir)

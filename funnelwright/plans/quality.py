@@ -3,13 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelwright.analysis import quality
 from funnelwright.analysis.cleaning import applicants
 from funnelwright.operators.constraints import check_constraints
+from funnelwright.operators.profiling import profile_columns
+from funnelwright.operators.reshape import stack
 from funnelwright.sources.tables import Tables
 
 
+def raw_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the five raw tables in figures, to find gaps and variants that no cleaning rule covers yet."""
+    tables = Tables.from_parquet(spark, data_dir).core()
+    return stack(profile_columns(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items())
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each of the five cleaning rules changes."""
     return quality.cleaning_audit(Tables.from_parquet(spark, data_dir))
