@@ -13,12 +13,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelwright.analysis.forecasts import QUARTER_TARGET
+from funnelwright.functions.parsing import NULL_SPELLINGS
 from funnelwright.operators.reshape import stack
 from funnelwright.plans.cleaning import clean_csv_folders
 from funnelwright.plans.forecasts import write_forecast
+from funnelwright.plans.incremental import restate
 from funnelwright.plans.index import all_queries, options_of
 from funnelwright.plans.ingestion import ingest_lines
-from funnelwright.plans.loading import load_catalog, publish
+from funnelwright.plans.loading import load_catalog, load_inferred, publish
 from funnelwright.plans.refresh import STEPS, full_refresh
 from funnelwright.plans.reports import write_reports
 from funnelwright.plans.significance import write_test_report
@@ -28,6 +30,7 @@ from funnelwright.sources.jdbc import SqlDatabase
 from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.schemas import FEED_SCHEMAS
 from funnelwright.sources.tables import Tables
+from funnelwright.workspace import scratch_scope
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
@@ -50,7 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("funnelwright").setLevel(logging.INFO)
     spark = build_session(f"funnelwright {options.command}", options.master)
-    options.run(spark, options).show(_SHOWN_ROWS, truncate=60)
+    with scratch_scope(spark):
+        options.run(spark, options).show(_SHOWN_ROWS, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,6 +73,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("raw_folder", help="the folder that holds <table>.csv files or <table> folders")
         renamed = "an export that isn't called like its table"
         added.add_argument("--file", action="append", default=[], type=_table_path, metavar="TABLE=NAME", help=renamed)
+        added.add_argument("--null", action="append", default=[], metavar="TEXT", help="a spelling of a missing value")
+        added.add_argument("--common-nulls", action="store_true", help="read NA, N/A, null and the like as missing")
         return added
 
     def on_clean_tables(name: str, run: Command, summary: str) -> argparse.ArgumentParser:
@@ -95,10 +101,22 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("location", help="the folder for the tables' files")
     load.add_argument("--buckets", type=int, help="bucket by candidate, so that reports needn't shuffle by candidate")
 
+    infer = command("load-csv", _load_csv, "replace a catalog table by CSV files of unknown layout")
+    infer.add_argument("path", help="a headered CSV file, or a folder of them")
+    infer.add_argument("database")
+    infer.add_argument("table")
+    infer.add_argument("location", help="the folder for the table's files and for refused lines")
+
     to_sql = on_clean_tables("publish", _publish, "replace the five tables of a SQL database")
     to_sql.add_argument("url", help="the JDBC address")
     to_sql.add_argument("--user")
     to_sql.add_argument("--password-variable", metavar="NAME", help="the environment variable that holds the password")
+    to_sql.add_argument("--drop-dependants", action="store_true", help="also drop views and foreign keys on the tables")
+
+    follow_up = command("restate", _restate, "apply late deliveries, republish the reports and compare the figures")
+    follow_up.add_argument("store", help="the output folder of merge_candidate_imports and upsert_offer_changes")
+    follow_up.add_argument("deliveries", help="the folder with candidate_imports.parquet and offer_changes.parquet")
+    follow_up.add_argument("report_folder")
 
     on_clean_tables("reports", _reports, "write the eight funnel reports").add_argument("output")
     on_clean_tables("tests", _tests, "write the three hypothesis tests").add_argument("output")
@@ -148,19 +166,31 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest_lines(stack(read_lines(spark, path, feed) for feed, path in options.feeds), options.output)
 
 
+def _null_values(options: argparse.Namespace) -> list[str]:
+    return [*options.null, *(NULL_SPELLINGS if options.common_nulls else ())]
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return clean_csv_folders(spark, options.raw_folder, options.clean_folder, dict(options.file))
+    return clean_csv_folders(spark, options.raw_folder, options.clean_folder, dict(options.file), _null_values(options))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return load_catalog(spark, _clean_tables(spark, options), options.database, options.location, options.buckets)
 
 
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return load_inferred(read_lines(spark, options.path, options.table.lower()), options.database, options.location)
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return restate(spark, options.store, Tables.from_parquet(spark, options.deliveries), options.report_folder)
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     credentials = {"user": options.user} if options.user else {}
     if options.password_variable:
         credentials["password"] = os.environ[options.password_variable]
-    return publish(spark, _clean_tables(spark, options), SqlDatabase(options.url, credentials))
+    return publish(spark, _clean_tables(spark, options), SqlDatabase(options.url, credentials), options.drop_dependants)
 
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -177,4 +207,5 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     choices = {"database": options.database, "stop_after": options.stop_after, "target": options.target}
-    return full_refresh(spark, options.raw_folder, options.output, files=dict(options.file), **choices)
+    layout = {"files": dict(options.file), "null_values": _null_values(options)}
+    return full_refresh(spark, options.raw_folder, options.output, **layout, **choices)

@@ -21,6 +21,12 @@ SPELLINGS = {
     "boolean": r"(?i:true|false)",
 }
 
+# How spreadsheets, databases and data-frame libraries commonly write a missing value, the empty text included.
+NULL_SPELLINGS = (
+    "", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
+)
+
 
 def is_spelled(text: Column, pattern: str) -> Column:
     """Whether the whole of `text` matches `pattern`."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from funnelwright.sources.catalog import attach_tables
 from funnelwright.sources.ledger import Ledger
 from funnelwright.sources.schemas import CLEAN_SCHEMAS, LOAD_ORDER
 from funnelwright.sources.tables import Tables
-from funnelwright.workspace import output_folder
+from funnelwright.workspace import output_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -33,12 +33,13 @@ class _Steps:
     spark: SparkSession
     raw_folder: str
     files: Mapping[str, str] | None
+    null_values: Sequence[str]
     output: str
     database: str
     target: float
 
     def clean(self) -> int:
-        summary = clean_csv_folders(self.spark, self.raw_folder, f"{self.output}/clean", self.files)
+        summary = clean_csv_folders(self.spark, self.raw_folder, f"{self.output}/clean", self.files, self.null_values)
         return summary.where(F.col("metric").isin(*LOAD_ORDER)).agg(F.sum("value")).first()[0]
 
     def load(self) -> int:
@@ -68,24 +69,26 @@ def full_refresh(
     stop_after: str | None = None,
     files: Mapping[str, str] | None = None,
     target: float = QUARTER_TARGET,
+    null_values: Sequence[str] = (),
 ) -> DataFrame:
     """Run the steps that `output` doesn't yet record as finished, up to `stop_after`, and list all finished steps.
 
     A step is recorded only after all its output is written, and an unrecorded step replaces whatever it left behind.
-    Each new set of exports needs an output folder of its own. `files` is passed on to `clean_csv_folders`.
+    Each new set of exports needs an output folder of its own. `files` and `null_values` go to `clean_csv_folders`.
     """
     wanted = STEPS[: STEPS.index(stop_after) + 1] if stop_after else STEPS
     runs, finished = Ledger(spark, f"{output}/progress/runs"), Ledger(spark, f"{output}/progress/steps")
     run = len(runs.names()) + 1
     runs.record(str(run), application_id=spark.sparkContext.applicationId)
 
-    steps = _Steps(spark, raw_folder, files, output, database or database_for(spark, output), target)
+    steps = _Steps(spark, raw_folder, files, null_values, output, database or database_for(spark, output), target)
     for name in wanted:
         if finished.has(name):
             logger.info("Run %d: step %s is finished already", run, name)
         else:
             logger.info("Run %d: starting step %s", run, name)
-            finished.record(name, finished_in_run=run, row_count=getattr(steps, name)())
+            with scratch_scope(spark):
+                finished.record(name, finished_in_run=run, row_count=getattr(steps, name)())
 
     entries = [_entry(name, **finished.read(name)) for name in STEPS if finished.has(name)]
     return spark.tvf.inline(F.array(*entries))

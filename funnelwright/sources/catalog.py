@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from funnelwright.operators.reshape import no_rows
+from funnelwright.operators.reshape import column_called, no_rows
 from funnelwright.sources.paths import absolute
 
 
@@ -49,7 +49,8 @@ def load_tables(tables: Mapping[str, DataFrame], database: str, buckets: Mapping
             # One task per bucket writes one file; otherwise every task would write a file for every bucket.
             rows = rows.repartition(*buckets[name])
         target = f"{database}.{name}"
-        rows.select(rows.sparkSession.table(target).columns).write.insertInto(target, overwrite=True)
+        columns = map(column_called, rows.sparkSession.table(target).columns)
+        rows.select(*columns).write.insertInto(target, overwrite=True)
 
 
 def attach_tables(spark: SparkSession, schemas: Mapping[str, StructType], database: str, location: str) -> None:

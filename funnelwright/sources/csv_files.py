@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from funnelwright.operators.reshape import column_called, no_rows, stack
 from funnelwright.sources.paths import refuse_to_overwrite_input
 
 # A quoted value may hold line breaks, so a file can't be split among readers. Bounded files keep reads parallel.
@@ -21,7 +25,9 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 _NULL_TOKEN = uuid.uuid4().hex
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, null_values: Sequence[str] = ()) -> DataFrame:
+def read_csv_typed(
+    spark: SparkSession, path: str | list[str], schema: StructType, null_values: Sequence[str] = ()
+) -> DataFrame:
     """Read CSV with a declared schema. An empty field is null, and a quoted empty field is empty text.
 
     `null_values` lists further spellings of null, such as `NA`. A header that differs from the schema or a value that
@@ -31,17 +37,41 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType, null_valu
     if not null_values:
         return reader.schema(schema).csv(path)
     text = reader.schema(StructType([StructField(name, StringType()) for name in schema.names])).csv(path)
-    return text.select(
-        [
-            F.when(~F.col(field.name).isin(*null_values), F.col(field.name).cast(field.dataType)).alias(field.name)
-            for field in schema
-        ]
-    )
+    values = [(column_called(field.name), field) for field in schema]
+    return text.select([F.when(~raw.isin(*null_values), raw.cast(to.dataType)).alias(to.name) for raw, to in values])
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the first line."""
-    return spark.read.options(**_DIALECT).csv(path).columns
+def read_csv_by_name(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    optional: Collection[str] = (),
+    null_values: Sequence[str] = (),
+) -> DataFrame:
+    """Like `read_csv_typed`, for files whose headers list the columns in any order, and perhaps further ones.
+
+    The result has the columns of `schema` and then the further ones as text, null where a file lacks them. A file
+    that lacks a column of `schema` stops the read, unless that is `optional`; one that no file has is then left out.
+    """
+    layouts, parts = _files_by_header(spark, path), []
+    for header, files in layouts.items():
+        if missing := [name for name in schema.names if name not in (*header, *optional)]:
+            raise ValueError(f"{files[0]} has no column {', '.join(missing)}.")
+        own = StructType([schema[name] if name in schema.names else StructField(name, StringType()) for name in header])
+        parts.append(read_csv_typed(spark, files, own, null_values))
+    absent = set(optional).difference(*layouts)
+    return stack([no_rows(spark, schema).drop(*absent), *parts])
+
+
+def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of each layout. Executors read the headers, and return one row per file, as a listing does."""
+    openings = spark.read.text(path).where("_metadata.file_block_start = 0")
+    lines = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+    layouts = {}
+    for file, line in sorted(lines.groupBy("file_path").agg(F.min_by("value", "position")).collect()):
+        header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
+        layouts.setdefault(header, []).append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)))
+    return layouts
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

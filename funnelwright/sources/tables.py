@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelwright.operators.cleaning import conform_to_schema
+from funnelwright.operators.reshape import no_rows, stack
 from funnelwright.session import run_together
-from funnelwright.sources.csv_files import csv_header, read_csv_typed
+from funnelwright.sources.csv_files import read_csv_by_name
 from funnelwright.sources.parquet import read_parquet, stream_parquet
 from funnelwright.sources.paths import exists, is_file
 from funnelwright.sources.schemas import CLEAN_SCHEMAS, FEED_SCHEMAS, LOAD_ORDER, RAW_SCHEMAS
@@ -58,18 +58,20 @@ class Tables:
         return cls(lambda name: stream_parquet(spark, f"{folder}/{name}.parquet", RAW_SCHEMAS[name], files_per_batch))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, files: Mapping[str, str] | None = None) -> Tables:
+    def from_csv(
+        cls, spark: SparkSession, folder: str, files: Mapping[str, str] | None = None, null_values: Sequence[str] = ()
+    ) -> Tables:
         """Tables stored as headered CSV in `folder`, each as a folder `<name>` or a file `<name>.csv`.
 
-        `files` gives the names of those that are called otherwise. The header tells a clean table from a raw one, and
-        events that come without a time of entry get null for it.
+        `files` gives the names of those that are called otherwise. Columns are matched by name, further ones are kept
+        as text, and events that come without a time of entry get null for it. `null_values` lists spellings of null.
         """
 
         def locate(name: str) -> str:
             path = f"{folder}/{(files or {}).get(name, name)}"
             return f"{path}.csv" if is_file(spark, f"{path}.csv") and not exists(spark, path) else path
 
-        return cls(lambda name: _read_csv_table(spark, locate(name), name))
+        return cls(lambda name: _read_csv_table(spark, locate(name), name, null_values))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
@@ -85,13 +87,11 @@ class Tables:
         return {name: self[name] for name in LOAD_ORDER}
 
 
-def _read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _read_csv_table(spark: SparkSession, path: str, name: str, null_values: Sequence[str]) -> DataFrame:
     raw = RAW_SCHEMAS[name]
-    clean, feed = CLEAN_SCHEMAS.get(name, raw), FEED_SCHEMAS.get(name, raw)
-    header = raw.names if clean == feed == raw else csv_header(spark, path)
-    if header == feed.names != raw.names:
-        return conform_to_schema(read_csv_typed(spark, path, feed), raw)
-    return read_csv_typed(spark, path, clean if header == clean.names else raw)
+    known, required = CLEAN_SCHEMAS.get(name, raw), FEED_SCHEMAS.get(name, raw)
+    rows = read_csv_by_name(spark, path, known, set(known.names) - set(required.names), null_values)
+    return stack([no_rows(spark, raw), rows])
 
 
 def write_all(

@@ -53,6 +53,32 @@ def test_single_files_under_other_names_can_be_cleaned(spark, tmp_path):
     assert_rows(clean.offers.select("date_inversion_flag"), [(True,)])
 
 
+def test_exports_of_other_systems_can_be_cleaned(spark, tmp_path):
+    # The records are made up for the test.
+    for table, schema in FEED_SCHEMAS.items():
+        (tmp_path / f"{table}.csv").write_text(",".join(reversed(schema.names)) + "\n")
+    header = "desk,department,role_level,application_date,source_channel,name,candidate_id"
+    (tmp_path / "candidates.csv").write_text(f"{header}\nEast,-,null,NA,N/A,Kim,1\n")
+    main(["clean", str(tmp_path), f"{tmp_path}/clean", "--common-nulls", "--null=-"])
+    candidates = Tables.from_csv(spark, f"{tmp_path}/clean").candidates
+    assert_rows(candidates, [(1, "Kim", "Unknown", None, None, None, False, "East")])
+
+
+def test_files_of_unknown_layout_replace_a_table(spark, tmp_path):
+    # The records and the damaged line are made up for the test.
+    deliveries = {"old": ["other\nx\n"], "new": ["id,a.b,ok\n1,2,true\n\n3\n", "when,id,a.b\n2024-01-05,NA,2.5\n"]}
+    for folder, files in deliveries.items():
+        (tmp_path / folder).mkdir()
+        for number, text in enumerate(files):
+            (tmp_path / folder / f"{number}.csv").write_text(text)
+        main(["load-csv", f"{tmp_path}/{folder}", "landing", "things", f"{tmp_path}/tables"])
+    table = spark.table("landing.things")
+    assert table.dtypes == [("id", "bigint"), ("when", "string"), ("a.b", "double"), ("ok", "boolean")]
+    assert_rows(table, [(1, None, 2.0, True), (None, "2024-01-05", 2.5, None)])
+    refused = spark.read.parquet(f"{tmp_path}/tables/refused-lines/things")
+    assert_rows(refused.select("line_no", "line_text"), [(4, "3")])
+
+
 def test_the_jobs_hand_over_through_folders_and_tables(spark, small_dir, tmp_path, monkeypatch, capsys):
     export_csv_folders(spark, small_dir, f"{tmp_path}/raw")
     main(["clean", f"{tmp_path}/raw", f"{tmp_path}/clean"])

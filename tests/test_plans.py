@@ -6,7 +6,9 @@ import pytest
 
 from funnelwright.analysis.cleaning import clean_funnel_tables
 from funnelwright.analysis.funnel import source_quality
+from funnelwright.analysis.recruiters import recruiter_cycle_time
 from funnelwright.analysis.waits import time_in_stage
+from funnelwright.plans import loading
 from funnelwright.plans.index import all_queries
 from funnelwright.plans.loading import load_catalog
 from funnelwright.session import session_settings
@@ -78,7 +80,26 @@ def test_bucketed_tables_need_no_shuffle_by_candidate(spark, small_dir, tmp_path
             assert_matches_sql(report, name, small_dir)
 
 
-def test_a_table_with_a_hot_candidate_is_not_bucketed(spark, awkward_dir, tmp_path, hot_keys_everywhere):
+def test_a_table_with_a_hot_candidate_is_not_bucketed(spark, awkward_dir, tmp_path, hot_keys_everywhere, caplog):
     load_catalog(spark, clean_funnel_tables(Tables.from_parquet(spark, awkward_dir)), "skewed", str(tmp_path), 4)
     layouts = {name: spark.sql(f"SHOW CREATE TABLE skewed.{name}").first()[0] for name in LOAD_ORDER}
     assert [name for name, layout in layouts.items() if "BUCKETS" in layout] == ["candidates"]
+    assert "Not bucketing stage_events" in caplog.text and "Not bucketing candidates" not in caplog.text
+
+
+def test_cycle_time_shuffles_the_pairs_of_unique_names_once(spark, small_dir, capsys):
+    raw = Tables.from_parquet(spark, small_dir)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        recruiter_cycle_time(raw.stage_events, raw.recruiters).explain()
+    # The union's second branch holds only the events of namesakes.
+    everyone, namesakes = re.split(r"\n *\+- ", capsys.readouterr().out.partition("Union")[2], maxsplit=1)
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*candidate_id", everyone)) == 1
+    assert "BroadcastHashJoin" in namesakes
+
+
+def test_the_database_writer_is_fed_by_plain_scans(spark, small_dir, monkeypatch, capsys):
+    monkeypatch.setattr(loading, "write_jdbc", lambda rows, *_: rows.explain())
+    monkeypatch.setattr(loading, "read_jdbc", lambda *_: spark.range(0))
+    loading.load_sql_database(spark, small_dir)
+    plans = capsys.readouterr().out
+    assert plans.count("FileScan") == 5 and not re.search("Exchange|Join|Window", plans)

@@ -19,6 +19,7 @@ SKEW_AWARE = [
     "duplicate_candidate_log",
     "event_log_anomalies",
     "hire_durations",
+    "load_csv_without_schema",
     "load_with_quarantine",
     "offer_version_history",
     "recruiter_conversion_tests",

@@ -9,15 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from funnelwright.operators.reshape import add_up
-from funnelwright.session import session_settings
+from funnelwright.session import run_together, session_settings
 from funnelwright.sources import jdbc
-from funnelwright.sources.batch_table import BatchTable
-from funnelwright.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
+from funnelwright.sources.batch_table import PART_ROWS_SETTING, BatchTable, KeyedTable
+from funnelwright.sources.csv_files import read_csv_by_name, read_csv_inferred, read_csv_typed, write_csv
 from funnelwright.sources.feeds import read_lines
-from funnelwright.sources.jdbc import SqlDatabase, read_jdbc, write_jdbc
+from funnelwright.sources.jdbc import SqlDatabase, drop_with_dependants, list_objects, read_jdbc, write_jdbc
 from funnelwright.sources.ledger import Ledger
 from funnelwright.sources.parquet import write_parquet
-from funnelwright.workspace import materialize, shared_folder
+from funnelwright.sources.paths import exists
+from funnelwright.workspace import materialize, scratch_scope, shared_folder
 from tests.compare import assert_rows, rows_of
 from tests.datasets import frame
 
@@ -60,6 +61,17 @@ def test_a_typed_read_fails_rather_than_guesses(spark, tmp_path, content):
         read_csv_typed(spark, str(tmp_path), frame(spark, "id long, note string", []).schema).collect()
 
 
+def test_columns_are_matched_by_name_in_each_file(spark, tmp_path):
+    (tmp_path / "a b%[1].csv").write_text('\ufeffid,note\r\n1,"two\nlines"\r\nNA,""\r\n', newline="")
+    (tmp_path / "c.csv").write_text('"x.y",note,id\nextra,NA,3\n')
+    schema = frame(spark, "id long, note string, flag boolean", []).schema
+    rows = read_csv_by_name(spark, str(tmp_path), schema, ["flag"], ["NA"])
+    assert rows.dtypes == [("id", "bigint"), ("note", "string"), ("x.y", "string")]
+    assert_rows(rows, [(1, "two\nlines", None), (None, "", None), (3, None, "extra")])
+    with pytest.raises(ValueError, match="no column flag"):
+        read_csv_by_name(spark, str(tmp_path), schema)
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path, hot_keys_everywhere):
     files = {"long.csv": [f"line {number}" * (number % 3) for number in range(1, 401)], "short.csv": ["a", "a"]}
     for name, lines in files.items():
@@ -93,6 +105,32 @@ def test_jdbc_writes_again_when_rows_arrived_twice(spark, monkeypatch):
         write_jdbc(spark.range(1), database, "retried")
 
 
+def test_dependants_are_dropped_to_any_depth_or_not_at_all(spark):
+    database = SqlDatabase.embedded(spark, "dependants")
+
+    def run(*statements):
+        with jdbc.transaction(spark, database) as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+
+    run(
+        "CREATE TABLE parent (id INT PRIMARY KEY)",
+        "CREATE TABLE child (id INT CONSTRAINT link REFERENCES parent)",
+        "CREATE VIEW direct AS SELECT * FROM parent",
+        "CREATE VIEW elsewhere.indirect AS SELECT * FROM app.direct",
+        "CREATE VIEW mixed AS SELECT * FROM parent UNION SELECT * FROM elsewhere.indirect",
+        "CREATE VIEW unrelated AS SELECT * FROM child",
+        "CREATE TRIGGER blocker AFTER INSERT ON child FOR EACH STATEMENT DELETE FROM parent",
+    )
+    before = list_objects(spark, database)
+    with pytest.raises(SPARK_FAILURE, match="BLOCKER"):
+        drop_with_dependants(spark, database, ["PARENT"])
+    assert list_objects(spark, database) == before and before["LINK"] == "foreign_key"
+    run("DROP TRIGGER blocker")
+    drop_with_dependants(spark, database, ["ABSENT", "PARENT"])
+    assert list_objects(spark, database) == {"CHILD": "table", "UNRELATED": "view"}
+
+
 def test_ledger_entries_outlive_their_writer(spark, tmp_path):
     assert Ledger(spark, f"{tmp_path}/steps").names() == []
     Ledger(spark, f"{tmp_path}/steps").record("clean", rows=2**40, note="é")
@@ -110,7 +148,7 @@ def test_a_batch_table_reads_the_same_however_it_is_compacted(spark, tmp_path, f
     for batch in (1, 2, 2, 3, 4, 1, 5):
         table().commit(batch, frame(spark, "n int, key int", [(1, 0), (batch, batch % 2)]), mark=batch)
     assert_rows(table().read(), [(0, 11), (1, 9)])
-    assert_rows(table().read(before=3, narrow=lambda rows: rows.where("key = 0")), [(0, 4)])
+    assert_rows(table().read(before=3).where("key = 0"), [(0, 4)])
     assert_rows(table().read(before=1), [])
     assert len({path.rsplit("/", 1)[0] for path in table().read().inputFiles()}) == folders
     assert (table().last_batch(), table().notes(3)) == (5, {"mark": 3})
@@ -127,6 +165,39 @@ def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,)])
 
 
+def test_scattered_keys_cost_only_their_parts_of_a_keyed_table(spark, tmp_path, capsys):
+    table = KeyedTable(spark, f"{tmp_path}/with space", "id long, n long", "id", lambda rows: add_up(rows, ["id"]))
+    batch = frame(spark, "id long, n long", [(-5, 7), (50_000, 7), (2**40, 7)])
+    with session_settings(spark, {PART_ROWS_SETTING: "4000"}):
+        table.commit(0, spark.range(100_000).withColumn("n", F.lit(1)))
+        for _ in range(2):
+            table.commit(1, batch)
+    before, after = (set(table.read(number).inputFiles()) for number in (1, 2))
+    assert len(before) == 25 and len(before - after) == len(table.near(batch, before=1).inputFiles()) == 3
+    assert_rows(table.find(batch, before=1), [(50_000, 1)])
+    assert_rows(table.find(batch), [(-5, 7), (50_000, 8), (2**40, 7)])
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+    table.commit(2, batch.limit(0), replacing=spark.range(-5, 60_000))
+    table.commit(3, batch)
+    assert table.read().agg(F.count("*"), F.sum("n")).first() == (40_003, 40_028)
+
+
+def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
+    def is_there(table):
+        return exists(spark, table.inputFiles()[0])
+
+    earlier = materialize(spark.range(1), "earlier")
+    with scratch_scope(spark) as keep_for_good:
+        with scratch_scope(spark) as keep:
+            threaded = run_together(spark, {0: lambda: materialize(spark.range(2), "threaded")})[0]
+            handed_on = keep(threaded, "handed-on")
+        assert is_there(handed_on) and not is_there(threaded)
+        result = keep_for_good(handed_on, "result")
+    assert (is_there(earlier), is_there(handed_on), result.count()) == (True, False, 2)
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
