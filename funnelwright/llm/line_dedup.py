@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.llm.corpus import WORD, one_row_per_id, store
+from funnelwright.llm.corpus import WORD, broadcast_if_few, one_row_per_id, store
 from funnelwright.llm.expressions import let
 from funnelwright.operators.reshape import named
 from funnelwright.workspace import scratch_scope
@@ -71,12 +71,12 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2)
     place = F.struct("doc_id", "first_line")
     with scratch_scope(docs.sparkSession) as keep:
         digests = store(chunks.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
-        suspects = chunks.where(F.col("content").rlike(WORD)).join(digests, "digest", "left_semi")
+        suspects = chunks.where(F.col("content").rlike(WORD)).join(broadcast_if_few(digests), "digest", "left_semi")
         suspects = store(suspects.drop("digest"), "suspect-chunks")
         originals = store(suspects.groupBy("content").agg(F.min(place).alias("original")), "original-chunks")
         repeats = suspects.join(originals, "content").where(place != F.col("original"))
         spans = F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans")
-        removed = store(repeats.groupBy("doc_id").agg(spans), "removed-chunks", keep)
+        removed = broadcast_if_few(store(repeats.groupBy("doc_id").agg(spans), "removed-chunks", keep), F.size("spans"))
 
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(removed, "doc_id", "left")
     marked = rows.select("row.*", F.coalesce("spans", F.array()).alias("removed_chunks"))
