@@ -38,7 +38,7 @@ def score_documents(
     docs: DataFrame,
     is_training: Column,
     model_file: str,
-    adaptation_rounds: int = 1,
+    adaptation_passes: int = 1,
     prior_pieces: float = 10_000.0,
     smoothing: float = 0.1,
     broadcast_words: int = 200_000,
@@ -50,8 +50,8 @@ def score_documents(
 
     - `score` sums over all segmentations into the pieces of the SentencePiece model in `model_file`. Pieces start with
       the vocabulary's own scores; those of a BPE model are ranks, and are read as a Zipf distribution. Each of
-      `adaptation_rounds` moves them to their expected frequency in all training texts, against which the vocabulary's
-      scores weigh as `prior_pieces` occurrences. With 0 rounds they are used as they are. The pieces never change.
+      `adaptation_passes` moves them to their expected frequency in all training texts, against which the vocabulary's
+      scores weigh as `prior_pieces` occurrences. With 0 passes they are used as they are. The pieces never change.
     - `base_score` is a word unigram model with additive `smoothing`, as a yardstick.
 
     The `broadcast_words` most frequent words are broadcast, which keeps hot words out of the shuffle. All others are
@@ -74,7 +74,7 @@ def score_documents(
         counts = counts.repartition(spread_width(counts), "token")
 
         probabilities = prior = _prior(Vocabulary(model_bytes))
-        for _ in range(adaptation_rounds):
+        for _ in range(adaptation_passes):
             expected = np.append(_expected_pieces(counts, vocabulary, probabilities), ends) + prior_pieces * prior
             probabilities = expected / expected.sum()
         entry = F.struct(trained, _log10_probability(vocabulary, probabilities).alias("score")).alias("entry")

@@ -32,8 +32,8 @@ MAX_MIN_BYTES = 1024
 _MAX_RANGES = 8192
 _SAMPLES_PER_RANGE = 64
 
-_SUFFIXES_PER_PARCEL_ROUND = 400_000
-_BUCKETS_PER_TASK = 2
+_SUFFIXES_DEALT_AT_ONCE = 400_000
+_TEXT_BYTES_PER_TASK = 8 << 20
 
 _PARCELS = pa.schema({"bucket": pa.int32(), "places": pa.binary(), "contexts": pa.binary()})
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -97,7 +97,7 @@ def _search_buckets(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=3)
         blocks = (block for batch in batches for block in _suffixes_of(batch, window))
-        for suffixes, _ in _gather(blocks, _SUFFIXES_PER_PARCEL_ROUND):
+        for suffixes, _ in _gather(blocks, _SUFFIXES_DEALT_AT_ONCE):
             targets, _ = splitters.route(suffixes)
             order = np.argsort(targets, kind="stable")
             members = [order[start:end] for start, end in runs(targets[order])]
@@ -113,7 +113,7 @@ def _search_buckets(texts: DataFrame, window: int, bucket_bytes: int) -> DataFra
                 windows = pa.array(map(bytes, leading.pop("window")), pa.binary())
                 yield pa.record_batch(leading | {"end": leading["start"] + window, "window": windows})
 
-    tasks = min(buckets, max(spread_width(texts), math.ceil(total_bytes / (_BUCKETS_PER_TASK << 22))))
+    tasks = min(buckets, max(spread_width(texts), math.ceil(total_bytes / _TEXT_BYTES_PER_TASK)))
     return (
         texts.mapInArrow(deal, "bucket int, places binary, contexts binary")
         .repartitionById(tasks, "bucket")

@@ -41,11 +41,11 @@ def weighted_segmentations(text, probabilities):
     ]
 
 
-@pytest.mark.parametrize("rounds", [0, 2])
-def test_the_score_sums_over_all_segmentations(spark, tiny_model, rounds):
+@pytest.mark.parametrize("passes", [0, 2])
+def test_the_score_sums_over_all_segmentations(spark, tiny_model, passes):
     texts = ["abab", "ABA ba", "aéb 😀", None, "ba ba", "baab b", ""]
     probabilities = PRIOR
-    for _ in range(rounds):
+    for _ in range(passes):
         expected = Counter({piece: 3 * probability for piece, probability in PRIOR.items()})
         for text in texts[:5]:
             paths = weighted_segmentations(text, probabilities)
@@ -55,7 +55,7 @@ def test_the_score_sums_over_all_segmentations(spark, tiny_model, rounds):
         probabilities = {piece: count / expected.total() for piece, count in expected.items()}
     totals = [math.log10(sum(weight for _, weight in weighted_segmentations(text, probabilities))) for text in texts]
     docs = documents(spark, enumerate(texts))
-    scored = score_documents(docs, F.col("doc_id") < 5, tiny_model, rounds, prior_pieces=3)
+    scored = score_documents(docs, F.col("doc_id") < 5, tiny_model, passes, prior_pieces=3)
     assert [row.score for row in sorted(scored.collect())] == pytest.approx(totals, rel=1e-6)
 
 
