@@ -63,7 +63,8 @@ def recruiter_names(recruiters: DataFrame, *columns: str) -> DataFrame:
 
 def join_recruiters(rows: DataFrame, recruiters: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
     """Join rows derived from `events` to their recruiters, spreading those of a busy one, such as an intake desk."""
-    return lookup(rows, recruiters, "recruiter_id", how, hot_keys(events, "recruiter_id"))
+    hot = hot_keys(events, "recruiter_id")
+    return lookup(rows, recruiters, "recruiter_id", how, hot.with_null() if how == "left" else hot)
 
 
 def explained_rejections(events: DataFrame, recruiters: DataFrame, *columns: str) -> DataFrame:

@@ -6,10 +6,11 @@ compete with those, so the outcome doesn't depend on how they are batched, order
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.analysis import changes
@@ -60,11 +61,10 @@ class CandidateStore(_Store):
         """Merge each batch date whose rows differ from what was merged under it before, in order or all at once."""
         last = self._catch_up()
         merged = self.versions.notes(last)["merged"]
-        arrived = {day.isoformat(): digest for day, digest in digests(imports, F.col("batch_date")).items()}
-        pending = sorted(day for day in arrived if arrived[day] != merged.get(day))
-        batches = [[day] for day in pending] if one_by_one or not pending else [pending]
+        pending = _changed_days(imports, F.col("batch_date"), merged)
+        batches = [[day] for day in pending] if one_by_one or not pending else [list(pending)]
         for number, days in enumerate(batches, start=last + 1):
-            merged |= {day: arrived[day] for day in days}
+            merged |= {day: pending[day] for day in days}
             self._commit(number, imports.where(F.col("batch_date").isin(days)), merged=merged)
 
 
@@ -84,11 +84,21 @@ class OfferStore(_Store):
     def merge(self, offer_changes: DataFrame, batches: int = 1) -> None:
         """Apply, in order of arrival, the changes of each day whose rows differ from what was applied before.
 
-        The days count as applied with the last of the `batches`. After a stop they are replayed, which does no harm.
+        After a stop, the same changes go on with the first unfinished of their `batches`. If they have grown since, all
+        their batches are applied again, which does no harm.
         """
         last, day = self._catch_up(), F.to_date("changed_at")
-        merged = self.versions.notes(last)["merged"]
-        arrived = {when.isoformat(): digest for when, digest in digests(offer_changes, day).items()}
-        pending = offer_changes.where(day.isin([when for when in arrived if arrived[when] != merged.get(when)]))
-        for step, (_, batch) in enumerate(split_in_order(pending, F.col("change_id"), batches), start=1):
-            self._commit(last + step, batch, merged=merged | arrived if step == batches else merged)
+        notes = self.versions.notes(last)
+        pending = _changed_days(offer_changes, day, notes["merged"])
+        plan = {"days": pending, "batches": batches}
+        done = notes["step"] if notes.get("plan") == plan else 0
+        parts = split_in_order(offer_changes.where(day.isin(list(pending))), F.col("change_id"), batches)
+        for step, part in enumerate(parts[done:], start=done + 1):
+            merged = notes["merged"] | (pending if step == batches else {})
+            self._commit(last + step - done, part, merged=merged, plan=plan, step=step)
+
+
+def _changed_days(rows: DataFrame, day: Column, merged: Mapping[str, str]) -> dict[str, str]:
+    """The days, in order, whose digest differs from the `merged` one, each with its new digest."""
+    arrived = {when.isoformat(): digest for when, digest in sorted(digests(rows, day).items())}
+    return {when: digest for when, digest in arrived.items() if digest != merged.get(when)}

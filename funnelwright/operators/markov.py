@@ -22,9 +22,9 @@ def success_probability(moves: DataFrame, block_states: int = BLOCK_STATES, tole
     process, and `gain` of them in success. A target without moves of its own is a dead end.
 
     This is value iteration by blocks. A chain's states are dealt into blocks of about `block_states`, the busiest ones
-    together. Each round solves every block exactly from the other blocks' last values, and tracks how much probability
-    is still undecided. So the rounds depend on how often paths change blocks, not on the number of states, and a chain
-    of one block takes one round. Where success is impossible, the result is exactly 0.
+    together. Each sweep solves every block exactly from the other blocks' last values, and tracks how much probability
+    is still undecided. So the sweeps depend on how often paths change blocks, not on the number of states, and a chain
+    of one block takes one sweep. Where success is impossible, the result is exactly 0.
     """
     with scratch_scope(moves.sparkSession) as keep:
         edges = materialize(_in_blocks(materialize(_combine(moves), "chain-moves"), block_states), "chain-edges")

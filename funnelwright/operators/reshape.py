@@ -6,7 +6,6 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from itertools import pairwise
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +29,10 @@ def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in rows.columns if name not in keys])
 
 
-def split_in_order(rows: DataFrame, position: Column, count: int) -> list[tuple[Any, DataFrame]]:
+def split_in_order(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
     """All rows in `count` parts of equal width along `position`, an integer or a time that is never null.
 
-    Each part comes with the position up to which it reaches. Without rows, there are no parts.
+    Without rows, there are no parts.
     """
     extremes = rows.agg(F.min(position), F.max(position))
     low, high = extremes.first()
@@ -41,7 +40,7 @@ def split_in_order(rows: DataFrame, position: Column, count: int) -> list[tuple[
         return []
     ends = [low + (high - low) * part // count for part in range(1, count + 1)]
     up_to = [position <= F.lit(str(end)).cast(extremes.schema[0].dataType) for end in ends]
-    return [(end, rows.where(upper & ~lower)) for end, (lower, upper) in zip(ends, pairwise([F.lit(False), *up_to]))]
+    return [rows.where(upper & ~lower) for lower, upper in pairwise([F.lit(False), *up_to])]
 
 
 def digests(rows: DataFrame, day: Column) -> dict[date, str]:

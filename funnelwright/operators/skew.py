@@ -25,7 +25,7 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A set of `count` keys, which may include null, as a table with one column. It is false if it is empty."""
+    """A set of at most `count` keys, which may include null, as a table with one column. It is false if it is empty."""
 
     keys: DataFrame
     count: int
@@ -33,6 +33,11 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self.count > 0
 
+    def with_null(self) -> HotKeys:
+        """The set with null added."""
+        null = self.keys.sparkSession.range(1).select(F.lit(None).cast(self.keys.schema[0].dataType))
+        return HotKeys(self.keys.dropna().union(null), self.count + 1)
+
     def sized(self, rows: DataFrame) -> DataFrame:
         """`rows`, which has about one row per hot key, marked for broadcast if those are few enough."""
         return F.broadcast(rows) if self.count <= _MAX_BROADCAST_KEYS else rows

@@ -30,7 +30,7 @@ def backfill(job: StreamJob, rows: DataFrame, time: str, deliveries: int) -> Dat
         process(str(last))
         delivered = (f"{inbox}/delivery-{number}" for number in range(1, last + 1))
         pending = _not_yet_fed(rows, job.spark.read.schema(rows.schema).parquet(*delivered), time)
-    for number, (_, part) in enumerate(split_in_order(pending, F.col(time), deliveries), start=last + 1):
+    for number, part in enumerate(split_in_order(pending, F.col(time), deliveries), start=last + 1):
         part.write.mode("overwrite").parquet(f"{inbox}/delivery-{number}")
         written.record(str(number))
         process(str(number))
