@@ -16,7 +16,7 @@ from funnelwright.functions.distributions import chi_square_p_value, normal_p_va
 from funnelwright.functions.numbers import as_column, at_least, snap_to_zero, total
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import Sequences, largest_before, sum_before
-from funnelwright.operators.skew import COPIES, MAX_BROADCAST_ROWS
+from funnelwright.operators.skew import COPIES, MAX_BROADCAST_ROWS, HotKeys
 from funnelwright.workspace import materialize
 
 ALPHA = 0.05
@@ -279,7 +279,7 @@ def with_q_values(tests: DataFrame) -> DataFrame:
     falling = tested.select(F.lit(0).alias("family"), (-F.col("p_value")).alias("position"), "p_value")
     scaled = F.col("p_value") * count / (count - F.col("larger"))
     adjusted = (
-        Sequences.of(falling, "family", ["position"], hot=[0])
+        Sequences.of(falling, "family", ["position"], hot=HotKeys(tests.sparkSession.range(1), 1))
         .scan(larger=sum_before(COPIES))
         .scan(negated_minimum=largest_before(-scaled))
         .rows()
