@@ -28,11 +28,13 @@ def backfill(job: StreamJob, rows: DataFrame, time: str, deliveries: int) -> Dat
     pending, last = rows, len(written.names())
     if last:
         process(str(last))
+        # A run that was stopped ends in the parts it had left, rather than in ever smaller ones.
+        deliveries = written.read(str(last)).get("parts_left") or deliveries
         delivered = (f"{inbox}/delivery-{number}" for number in range(1, last + 1))
         pending = _not_yet_fed(rows, job.spark.read.schema(rows.schema).parquet(*delivered), time)
     for number, part in enumerate(split_in_order(pending, F.col(time), deliveries), start=last + 1):
         part.write.mode("overwrite").parquet(f"{inbox}/delivery-{number}")
-        written.record(str(number))
+        written.record(str(number), parts_left=last + deliveries - number)
         process(str(number))
     return job.result()
 
