@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,7 +71,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             leaders = materialize(_leaders(links, len(merges)), "leaders")
             merges.append(leaders)
             links = materialize(_contract(links, leaders), "links")
-        return keep(reduce(_follow, reversed(merges)), "components")
+        # Spark knows the size of a stored side, so it broadcasts a small one and splits the hot components of others.
+        components = merges.pop()
+        for earlier in reversed(merges):
+            components = _follow(materialize(components, "later-merges"), earlier)
+        return keep(components, "components")
 
 
 def _leaders(links: DataFrame, passes_done: int) -> DataFrame:
