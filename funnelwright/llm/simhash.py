@@ -79,12 +79,16 @@ def group_near_duplicates(
 def group_fingerprints(prints: DataFrame, max_distance: int = 2, shard_rows: int = 500_000) -> DataFrame:
     """The grouping of `group_near_duplicates`, for stored rows `(doc_id, fingerprint)` with unique ids."""
     with scratch_scope(prints.sparkSession) as keep:
-        distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
-        linked = connected_components(_links(distinct, max_distance, shard_rows))
+        distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
+        distinct = store(distinct, "distinct-fingerprints")
+        linked = connected_components(_links(distinct.drop("copies"), max_distance, shard_rows))
         smallest = store(linked.groupBy("component").agg(F.min("node").alias("smallest")), "component-ids")
-        labelled = distinct.join(linked.join(smallest, "component"), "node", "left")
-        labels = store(labelled.selectExpr("fingerprint", "coalesce(smallest, node) AS component_id"), "groups", keep)
-    return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+        members = store(linked.join(smallest, "component").select("node", "smallest"), "component-members")
+        # Most documents are alone in their group, and need no label.
+        shared = distinct.join(members, "node", "left").where("copies > 1 OR smallest < node")
+        labels = store(shared.selectExpr("fingerprint", "coalesce(smallest, node) AS label"), "groups", keep)
+    labelled = prints.join(labels, "fingerprint", "left")
+    return labelled.select("doc_id", "fingerprint", F.coalesce("label", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
