@@ -124,12 +124,13 @@ def _links(distinct: DataFrame, reach: int, shard_rows: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             homes = tree.homes(_unsigned(batch))
-            for rows, leaves in tree.visits(_unsigned(batch), reach):
+            for rows, leaves, gaps in tree.visits(_unsigned(batch), reach):
                 # Of two neighbours in different shards, only one has to travel.
                 is_needed = leaves >= homes[rows]
-                rows, leaves = rows[is_needed], leaves[is_needed]
-                dealt = batch.take(rows).append_column("shard", pa.array(leaves, pa.int32()))
-                yield dealt.append_column("visiting", pa.array((leaves != homes[rows]).astype(np.int8)))
+                rows, leaves, gaps = rows[is_needed], leaves[is_needed], gaps[is_needed]
+                arrival = leaves.astype(np.int32), (gaps != 0).astype(np.int8), gaps.view(np.int64)
+                names = [*batch.schema.names, "shard", "visiting", "gaps"]
+                yield pa.record_batch([*batch.take(rows).columns, *arrival], names)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in groups(batches, "shard"):
@@ -139,7 +140,7 @@ def _links(distinct: DataFrame, reach: int, shard_rows: int) -> DataFrame:
                 yield from _link_shard(pa.concat_batches([first, *arrivals]), next(roles, ()), reach)
 
     return (
-        distinct.mapInArrow(deal, "fingerprint long, node long, shard int, visiting byte")
+        distinct.mapInArrow(deal, "fingerprint long, node long, shard int, visiting byte, gaps long")
         .repartitionById(min(2 * shards, max(shards, spread_width(distinct))), "shard")
         .sortWithinPartitions("shard", "visiting", "node")
         .mapInArrow(link, "node long, other long")
@@ -153,7 +154,7 @@ def _link_shard(residents: pa.RecordBatch, visitors: Iterable[pa.RecordBatch], r
     for queries in chain([residents], visitors):
         # Each query is linked to one of its neighbours, and all its neighbours are united with that one.
         contacts, pairs, held = np.full(len(queries), -1), [], 0
-        for asked, found in index.neighbours(_unsigned(queries), reach):
+        for asked, found in index.neighbours(_unsigned(queries), reach, _unsigned(queries, "gaps")):
             contacts[asked] = np.where(contacts[asked] < 0, found, contacts[asked])
             pairs.append((contacts[asked], found))
             if (held := held + len(found)) >= _PAIRS_AT_ONCE:
@@ -176,5 +177,5 @@ def _distinct_ends(nodes: np.ndarray, others: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[nodes != others], "other": others[nodes != others]})
 
 
-def _unsigned(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return rows["fingerprint"].to_numpy().view(np.uint64)
+def _unsigned(rows: pa.RecordBatch | pa.Table, column: str = "fingerprint") -> np.ndarray:
+    return rows[column].to_numpy().view(np.uint64)

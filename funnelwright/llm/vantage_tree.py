@@ -1,4 +1,12 @@
-"""A vantage-point tree (Yianilos, 1993) over 64-bit fingerprints under the Hamming distance."""
+"""A vantage-point tree (Yianilos, 1993) over 64-bit fingerprints under the Hamming distance.
+
+Nearly all fingerprints lie about 32 bits from any vantage point, so one triangle bound on its own prunes little. But
+the Hamming distance is the sum of the distances within disjoint blocks of bits. Each node therefore measures in one
+block, and the bounds of different blocks add up: a search crosses boundaries in no more blocks than its reach.
+
+A search holds its bounds in one integer, its `gaps`, in which each block has as many low bits set as must differ there.
+The larger of two bounds is then their OR, and the bound on the whole distance is the number of set bits.
+"""
 
 from __future__ import annotations
 
@@ -9,57 +17,64 @@ import numpy as np
 
 from funnelwright.llm.batches import runs
 
-_DISTANCES = 65
-_VISITS_AT_ONCE = 1 << 19
+# An odd width has a radius that halves random bits exactly.
+_BLOCK_BITS = 7
+_BLOCK_STARTS = range(0, 65 - _BLOCK_BITS, _BLOCK_BITS)
+
+_VISITS_AT_ONCE = 1 << 18
 _COMPARISONS_AT_ONCE = 1 << 17
 
 
 class VantageTree:
     """Divides all fingerprints into at least `leaves` regions that hold about equally many of `points`.
 
-    Each node has a vantage point and a radius. Its first child is the ball, and its second child the rest.
+    Each node has a vantage point, a block of bits and a radius. Its first child is the ball, and its second the rest.
     """
 
     def __init__(self, points: np.ndarray, leaves: int):
-        self._levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self._levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         points, random = np.sort(points), np.random.default_rng(0)
         nodes = np.zeros(len(points), np.int64)
         for level in range(math.ceil(math.log2(max(leaves, 1)))):
-            vantages, drawn = np.zeros(1 << level, np.uint64), random.permutation(len(points))
-            vantages[nodes[drawn]] = points[drawn]
-            distances = np.bitwise_count(points ^ vantages[nodes])
-            histograms = np.bincount(nodes * _DISTANCES + distances, minlength=_DISTANCES << level)
-            within = histograms.reshape(-1, _DISTANCES).cumsum(axis=1)
-            radii = np.abs(2 * within - within[:, -1:]).argmin(axis=1).astype(np.int16)
-            self._levels.append((vantages, radii))
-            nodes = 2 * nodes + (distances > radii[nodes])
-
-    def visits(self, points: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of `points` and leaves, for every leaf that may hold a fingerprint within `reach` of a point.
-
-        By the triangle inequality, such a fingerprint's distance from a vantage point differs from the point's own by
-        at most `reach`, which rules out the other branches. With reach 0, each point visits the one leaf it lies in.
+            self._levels.append(_most_even_balls(points, nodes, 1 << level, random))
+            nodes = 2 * nodes + (self._beyond(level, points, nodes)[0] > 0)
+
+    def visits(
+        self, points: np.ndarray, reach: int, gaps: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows of `points`, leaves and gaps, for every leaf that may hold a fingerprint within `reach` of a point.
+
+        By the triangle inequality, a point differs from everything across a boundary by at least its own distance from
+        there. A branch is ruled out once these gaps exceed `reach`. They are 0 only in the leaf where the point lies.
+        Pass the `gaps` with which points arrived at a leaf of another tree to go on in a tree of that leaf's contents.
         """
-        pending = [(0, np.arange(len(points)), np.zeros(len(points), np.int64))]
+        gaps = np.zeros(len(points), np.uint64) if gaps is None else gaps
+        pending = [(0, np.arange(len(points)), np.zeros(len(points), np.int64), gaps)]
         while pending:
-            level, rows, nodes = pending.pop()
+            level, rows, nodes, gaps = pending.pop()
             if level == len(self._levels):
-                yield rows, nodes
+                yield rows, nodes, gaps
             elif len(rows) > _VISITS_AT_ONCE:
-                pending += [(level, *half) for half in zip(np.array_split(rows, 2), np.array_split(nodes, 2))]
+                pending += [(level, *half) for half in zip(*(np.array_split(part, 2) for part in (rows, nodes, gaps)))]
             else:
-                vantages, radii = self._levels[level]
-                beyond = np.bitwise_count(points[rows] ^ vantages[nodes]) - radii[nodes]
-                inner, outer = np.flatnonzero(beyond <= reach), np.flatnonzero(beyond > -reach)
-                children = np.concatenate([2 * nodes[inner], 2 * nodes[outer] + 1])
-                pending.append((level + 1, np.concatenate([rows[inner], rows[outer]]), children))
+                beyond, blocks = self._beyond(level, points[rows], nodes)
+                to_other_side = np.maximum(beyond, 1 - beyond).astype(np.uint64)
+                wider = gaps | ((1 << to_other_side) - 1) << blocks
+                own, cross = 2 * nodes + (beyond > 0), np.flatnonzero(np.bitwise_count(wider) <= reach)
+                both_sides = (rows, rows[cross]), (own, own[cross] ^ 1), (gaps, wider[cross])
+                pending.append((level + 1, *map(np.concatenate, both_sides)))
 
     def homes(self, points: np.ndarray) -> np.ndarray:
         """The leaf in which each point lies."""
-        homes = np.empty(len(points), np.int64)
-        for rows, leaves in self.visits(points, 0):
-            homes[rows] = leaves
-        return homes
+        nodes = np.zeros(len(points), np.int64)
+        for level in range(len(self._levels)):
+            nodes = 2 * nodes + (self._beyond(level, points, nodes)[0] > 0)
+        return nodes
+
+    def _beyond(self, level: int, points: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By how much each point's distance exceeds the radius of its node, and the first bit of that node's block."""
+        vantages, blocks, radii = (values[nodes] for values in self._levels[level])
+        return _block_distances(points, vantages, blocks) - radii, blocks
 
 
 class HammingIndex:
@@ -71,9 +86,14 @@ class HammingIndex:
         self._rows = np.argsort(homes)
         self._points, self._homes = points[self._rows], homes[self._rows]
 
-    def neighbours(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of `queries` and of the points, for all pairs within `reach`, a bounded number at a time."""
-        for rows, leaves in self._tree.visits(queries, reach):
+    def neighbours(
+        self, queries: np.ndarray, reach: int, gaps: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of `queries` and of the points, for all pairs within `reach`, a bounded number at a time.
+
+        `gaps` are bounds known to lie between each query and all the points; see `VantageTree.visits`.
+        """
+        for rows, leaves, _ in self._tree.visits(queries, reach, gaps):
             by_leaf = np.argsort(leaves)
             rows, leaves = rows[by_leaf], leaves[by_leaf]
             for start, end in runs(leaves):
@@ -83,3 +103,23 @@ class HammingIndex:
                     near = np.flatnonzero(np.bitwise_count(queries[asked, None] ^ self._points[first:last]) <= reach)
                     if len(near):
                         yield asked[near // (last - first)], self._rows[first + near % (last - first)]
+
+
+def _block_distances(points: np.ndarray, vantages: np.ndarray, blocks: np.ndarray | int) -> np.ndarray:
+    return np.bitwise_count(((points ^ vantages) >> blocks) & ((1 << _BLOCK_BITS) - 1))
+
+
+def _most_even_balls(
+    points: np.ndarray, nodes: np.ndarray, count: int, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of `count` nodes: one of its points, and the block and radius that come closest to halving them all."""
+    vantages, drawn = np.zeros(count, np.uint64), random.permutation(len(points))
+    vantages[nodes[drawn]] = points[drawn]
+    own_vantages, width = vantages[nodes], _BLOCK_BITS + 1
+    imbalances = []
+    for block in _BLOCK_STARTS:
+        cells = nodes * width + _block_distances(points, own_vantages, block)
+        within = np.bincount(cells, minlength=count * width).reshape(count, width).cumsum(axis=1)
+        imbalances.append(np.abs(2 * within - within[:, -1:]))
+    choices, radii = np.divmod(np.hstack(imbalances).argmin(axis=1), width)
+    return vantages, np.array(_BLOCK_STARTS, np.uint8)[choices], radii.astype(np.int16)

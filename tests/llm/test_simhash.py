@@ -60,7 +60,36 @@ def test_the_index_finds_exactly_the_pairs_within_reach(reach):
     assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(points[:, None] ^ points) <= reach)))
 
 
+def mean_visits(tree, points):
+    return sum(len(rows) for rows, _, _ in tree.visits(points, 2)) / len(points)
+
+
 def test_triangle_bounds_prune_most_leaves():
     points = np.random.default_rng(5).integers(0, 2**64, 20_000, np.uint64)
-    visits = sum(len(rows) for rows, _ in VantageTree(points, 512).visits(points, 2))
-    assert visits < 0.06 * 512 * len(points)
+    assert mean_visits(VantageTree(points, 512), points) < 0.06 * 512
+
+
+def test_bounds_add_up_so_that_deep_trees_prune_more():
+    points = np.random.default_rng(6).integers(0, 2**64, 1 << 18, np.uint64)
+    shallow, deep = (mean_visits(VantageTree(points, 1 << depth), points[:1000]) for depth in (8, 16))
+    # Bounds that don't add up let the visits grow by 1.38 a level, or 13 times over these eight.
+    assert deep < 6 * shallow
+
+
+def test_leaves_are_even_although_half_the_bits_never_vary():
+    points = np.random.default_rng(7).integers(0, 2**32, 20_000, np.uint64) << 16
+    assert np.bincount(VantageTree(points, 64).homes(points)).max() < 1.5 * len(points) / 64
+
+
+@pytest.mark.parametrize("reach", [1, 2, 9])
+def test_visitors_keep_their_bounds_and_lose_no_neighbour(reach):
+    points = np.unique(np.array(wandering_fingerprints(8), np.uint64))
+    shards, found = VantageTree(points, 16), []
+    rows, leaves, gaps = map(np.concatenate, zip(*shards.visits(points, reach)))
+    homes = shards.homes(points)
+    assert np.array_equal(gaps == 0, leaves == homes[rows])
+    for leaf in np.unique(homes):
+        residents, visitors = np.flatnonzero(homes == leaf), rows[leaves == leaf]
+        for asked, near in HammingIndex(points[residents], 2).neighbours(points[visitors], reach, gaps[leaves == leaf]):
+            found += zip(visitors[asked], residents[near])
+    assert sorted(found) == list(zip(*np.nonzero(np.bitwise_count(points[:, None] ^ points) <= reach)))
