@@ -92,23 +92,26 @@ def plan_bins(histogram: Mapping[int, int], capacity: int) -> list[tuple[Counter
     """Combinations of lengths, each with the number of bins that it fills, that together place every piece.
 
     A bin is opened with the longest piece left, and gets the fullest combination that fits beside it (Fleszar and
-    Hindi, 2002). That can leave a large group of copies over, which fills bins badly on its own. So a second plan opens
-    each bin with as many of the longest pieces as fit, and the plan with fewer bins wins.
+    Hindi, 2002). That can leave a large group of copies over, which fills bins badly on its own. So a second plan uses
+    up such groups while short pieces are still there to go with them, and the plan with fewer bins wins.
     """
-    plans = (list(fill_bins(histogram, capacity, openers)) for openers in (1, capacity))
+    plans = (list(fill_bins(histogram, capacity, with_company)) for with_company in (False, True))
     return min(plans, key=lambda plan: sum(bins for _, bins in plan))
 
 
-def fill_bins(histogram: Mapping[int, int], capacity: int, openers: int = 1) -> Iterator[tuple[Counter, int]]:
-    """The plan that opens each bin with up to `openers` pieces of the longest length left.
+def fill_bins(histogram: Mapping[int, int], capacity: int, with_company: bool = False) -> Iterator[tuple[Counter, int]]:
+    """The plan that opens each bin with the longest piece left, and fills the rest by subset sum.
 
+    `with_company` adds to the opening the longest length that fits beside that piece, as often as it fits.
     A combination stays the fullest while its pieces last, so all its bins are removed at once.
     """
     left = dict(sorted(histogram.items(), reverse=True))
     for longest in list(left):
         while longest in left:
-            opening = Counter({longest: min(openers, left[longest], capacity // longest)})
-            combination = _fullest_bin(opening, left, capacity - longest * opening[longest])
+            opening = Counter([longest])
+            if with_company:
+                opening += _company(longest, left, capacity - longest)
+            combination = _fullest_bin(opening, left, capacity - sum(opening.elements()))
             bins = min(left[length] // needed for length, needed in combination.items())
             for length, needed in combination.items():
                 left[length] -= bins * needed
@@ -117,6 +120,13 @@ def fill_bins(histogram: Mapping[int, int], capacity: int, openers: int = 1) ->
             yield combination, bins
 
 
+def _company(opener: int, left: Mapping[int, int], room: int) -> Counter:
+    for length in filter(room.__ge__, left):
+        if spare := left[length] - (length == opener):
+            return Counter({length: min(spare, room // length)})
+    return Counter()
+
+
 def _fullest_bin(opening: Counter, left: Mapping[int, int], room: int) -> Counter:
     """Subset sum, in which bit s of an integer says that sum s is possible. Short pieces are used only if need be."""
     sums, within_room, steps = 1, (2 << room) - 1, []
