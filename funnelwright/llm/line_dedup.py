@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.llm.corpus import WORD, broadcast_if_few, one_row_per_id, store
@@ -13,76 +11,65 @@ from funnelwright.operators.reshape import named
 from funnelwright.workspace import scratch_scope
 
 
-def line_chunks(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """Each text cut into chunks `(doc_id, first_line, n_lines, content)`. Lines end at line feeds and count from 0.
+def line_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """Every `min_lines` consecutive lines of each text, as chunks `(doc_id, first_line, n_lines, content)`.
 
-    A rolling hash runs over the hashes of `window` lines. A chunk begins where it is lower than at the `min_lines - 1`
-    places on either side. Cuts thus depend only on nearby lines, and a passage is cut alike wherever it stands.
-    Chunks have at least `min_lines` lines and about twice that on average; a text with fewer lines has no chunks.
+    Lines end at line feeds and count from 0. Chunks overlap, so a passage of at least `min_lines` lines is covered by
+    the same chunks wherever it stands, whatever its neighbours. A text with fewer lines has no chunks.
     """
-    if min_lines < 2 or not 1 <= window < 64:
-        raise ValueError("min_lines must be at least 2, and window between 1 and 63.")
-
-    def rolling(hashes: Column) -> Column:
-        def rotated(place: Column, age: int) -> Column:
-            earlier = F.coalesce(F.get(hashes, place - age), F.lit(0))
-            return F.shiftleft(earlier, age).bitwiseOR(F.shiftrightunsigned(earlier, 64 - age))
-
-        return F.transform(
-            hashes, lambda own, place: reduce(Column.bitwiseXOR, (rotated(place, age) for age in range(1, window)), own)
-        )
-
-    def cuts(values: Column) -> Column:
-        def is_cut(place: Column) -> Column:
-            is_inside = place.between(min_lines, F.size(values) - min_lines)
-            steps = [step for step in range(1 - min_lines, min_lines) if step]
-            is_lowest = reduce(Column.__and__, (F.get(values, place) < F.get(values, place + step) for step in steps))
-            return (place == 0) | (place == F.size(values)) | (is_inside & is_lowest)
-
-        return F.filter(F.sequence(F.lit(0), F.size(values)), is_cut)
+    if min_lines < 2:
+        raise ValueError("min_lines must be at least 2.")
 
     def chunks(lines: Column) -> Column:
-        def chunk(start: Column, end: Column) -> Column:
-            content = F.array_join(F.slice(lines, start + 1, end - start), "\n")
-            return F.struct(*named(first_line=start, n_lines=end - start, content=content))
-
-        def between(places: Column) -> Column:
-            return F.transform(F.slice(places, 2, F.size(places)), lambda end, index: chunk(places[index], end))
+        def chunk(start: Column) -> Column:
+            content = F.concat_ws("\n", *(lines[start + step] for step in range(min_lines)))
+            return F.struct(*named(first_line=start, n_lines=F.lit(min_lines), content=content))
 
-        places = let(let(F.transform(lines, lambda line: F.xxhash64(line)), rolling), cuts)
-        return F.when(F.size(lines) >= min_lines, let(places, between))
+        return F.when(F.size(lines) >= min_lines, F.transform(F.sequence(F.lit(0), F.size(lines) - min_lines), chunk))
 
     return docs.select("doc_id", F.inline(let(F.split("text", "\n"), chunks)))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, window: int = 2) -> DataFrame:
-    """`docs` without the `line_chunks` that occurred before: in a document with a smaller id, or earlier in the same.
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    """`docs` without the runs of `min_lines` or more lines that occurred before: under a smaller id, or further up.
 
-    `text` holds the remaining lines, and the new column `removed_chunks` lists the others as `(first_line, n_lines)`.
-    Hashes only pick out the chunks that may repeat; one is removed if its bytes equal those of an earlier one.
-    A line that repeats on its own stays, and so does a chunk of nothing but white space.
+    `text` holds the remaining lines, and the new column `removed_chunks` lists the others as runs
+    `(first_line, n_lines)` that don't overlap. Hashes only pick out the `line_chunks` that may repeat; one is removed
+    if its bytes equal those of one that ends before it begins. A line that repeats without a neighbour stays, and so
+    does a run of nothing but white space. Blank lines count as lines.
 
     Null and empty texts stay as they are, and a copy of an earlier text of several lines becomes empty. Rows without an
     id are left out, and rows with one id count as one document (see `one_row_per_id`). Other columns pass through,
     except that an existing `removed_chunks` is replaced.
     """
     docs = one_row_per_id(docs.drop("removed_chunks"))
-    chunks = line_chunks(docs, min_lines, window).withColumn("digest", F.xxhash64("content"))
-    place = F.struct("doc_id", "first_line")
+    chunks = line_chunks(docs, min_lines).withColumn("digest", F.xxhash64("content"))
+    start = F.struct("doc_id", F.col("first_line").alias("line"))
+    end = F.struct("doc_id", (F.col("first_line") + F.col("n_lines")).alias("line"))
     with scratch_scope(docs.sparkSession) as keep:
         digests = store(chunks.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
-        suspects = chunks.where(F.col("content").rlike(WORD)).join(broadcast_if_few(digests), "digest", "left_semi")
-        suspects = store(suspects.drop("digest"), "suspect-chunks")
-        originals = store(suspects.groupBy("content").agg(F.min(place).alias("original")), "original-chunks")
-        repeats = suspects.join(originals, "content").where(place != F.col("original"))
+        suspects = store(chunks.join(broadcast_if_few(digests), "digest", "left_semi").drop("digest"), "suspect-chunks")
+        originals = store(suspects.groupBy("content").agg(F.min(end).alias("original_end")), "original-chunks")
+        runs = _runs_with_words(suspects.join(originals, "content").where(start >= F.col("original_end")))
         spans = F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans")
-        removed = broadcast_if_few(store(repeats.groupBy("doc_id").agg(spans), "removed-chunks", keep), F.size("spans"))
+        removed = broadcast_if_few(store(runs.groupBy("doc_id").agg(spans), "removed-chunks", keep), F.size("spans"))
 
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(removed, "doc_id", "left")
     marked = rows.select("row.*", F.coalesce("spans", F.array()).alias("removed_chunks"))
     return marked.withColumn("text", _without(F.col("text"), F.col("removed_chunks")))
 
 
+def _runs_with_words(chunks: DataFrame) -> DataFrame:
+    """Overlapping `line_chunks` joined into runs `(doc_id, first_line, n_lines)`, without those of only white space."""
+    in_text = Window.partitionBy("doc_id").orderBy("first_line")
+    start, end = F.col("first_line"), F.col("first_line") + F.col("n_lines")
+    flags = named(has_word=F.col("content").rlike(WORD), opens=start >= F.lag(end, default=0).over(in_text))
+    flagged = chunks.select("doc_id", "first_line", "n_lines", *flags)
+    numbered = flagged.withColumn("run", F.count_if("opens").over(in_text))
+    extent = named(first_line=F.min(start), n_lines=F.max(end) - F.min(start), has_word=F.bool_or("has_word"))
+    return numbered.groupBy("doc_id", "run").agg(*extent).where("has_word").select("doc_id", "first_line", "n_lines")
+
+
 def _without(text: Column, spans: Column) -> Column:
     gone = F.flatten(F.transform(spans, lambda span: F.sequence(span.first_line, span.first_line + span.n_lines - 1)))
 

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,27 +16,54 @@ def corpus(seed):
     return dict(enumerate([*texts, f"{passage}\n{passage}", *ODD_TEXTS, *ODD_TEXTS]))
 
 
-def keep_first_occurrences(texts, chunks):
-    seen, lines = set(), {doc_id: dict(enumerate(text.split("\n"))) for doc_id, text in texts.items() if text}
-    for doc_id, first_line, n_lines, content in sorted(chunks):
-        if content in seen and words_in(content):
-            for line in range(first_line, first_line + n_lines):
-                del lines[doc_id][line]
-        seen.add(content)
-    return {doc_id: text and "\n".join(lines[doc_id].values()) for doc_id, text in texts.items()}
+def keep_first_occurrences(texts, min_lines):
+    """Tries every run of lines, of every length, against all that end before it."""
+    first_ends, kept = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines, repeats = (text or "").split("\n"), []
+        for start, end in combinations(range(len(lines) + 1), 2):
+            run = "\n".join(lines[start:end])
+            if end - start >= min_lines and first_ends.setdefault(run, (doc_id, end)) <= (doc_id, start):
+                if not repeats or start not in repeats[-1]:
+                    repeats.append(set())
+                repeats[-1].update(range(start, end))
+        gone = {line for run in repeats if any(words_in(lines[line]) for line in run) for line in run}
+        kept[doc_id] = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
+    return kept
 
 
-@pytest.mark.parametrize("min_lines, window", [(2, 2), (4, 3)])
-def test_chunks_cover_each_text_and_only_their_first_occurrences_stay(spark, min_lines, window):
+def deduplicated(spark, texts, min_lines=2):
+    return dict(remove_repeated_lines(documents(spark, texts.items()), min_lines).select("doc_id", "text").collect())
+
+
+@pytest.mark.parametrize("min_lines", [2, 4])
+def test_chunks_cover_each_text_and_only_their_first_occurrences_stay(spark, min_lines):
     texts = corpus(min_lines)
-    docs = documents(spark, texts.items())
-    chunks = sorted(line_chunks(docs, min_lines, window).collect())
-    assert all(chunk.n_lines == chunk.content.count("\n") + 1 >= min_lines for chunk in chunks)
+    chunks = sorted(line_chunks(documents(spark, texts.items()), min_lines).collect())
+    assert all(chunk.n_lines == chunk.content.count("\n") + 1 == min_lines for chunk in chunks)
     for doc_id, text in texts.items():
-        covered = "\n".join(chunk.content for chunk in chunks if chunk.doc_id == doc_id)
-        assert covered == (text if text and text.count("\n") + 1 >= min_lines else "")
-    result = remove_repeated_lines(docs, min_lines, window).select("doc_id", "text")
-    assert dict(result.collect()) == keep_first_occurrences(texts, chunks) != texts
+        lines = (text or "").split("\n")
+        covered = [(chunk.first_line, chunk.content.split("\n")) for chunk in chunks if chunk.doc_id == doc_id]
+        assert covered == [(start, lines[start : start + min_lines]) for start in range(len(lines) - min_lines + 1)]
+    assert deduplicated(spark, texts, min_lines) == keep_first_occurrences(texts, min_lines) != texts
+
+
+def test_every_shared_passage_of_two_to_eight_lines_goes_whole(spark):
+    rng, texts, expected = random.Random(3), {}, {}
+    for number, n_lines in enumerate([*range(2, 9)] * 20):
+        passage, n_before = paragraphs(rng, n_lines), rng.randint(1, 5)
+        before, after = paragraphs(rng, n_before), paragraphs(rng, rng.randint(1, 5))
+        texts[number] = f"{paragraphs(rng, 3)}\n{passage}\n{paragraphs(rng, 3)}"
+        texts[1000 + number] = f"{before}\n{passage}\n{after}"
+        expected |= {number: (texts[number], []), 1000 + number: (f"{before}\n{after}", [(n_before, n_lines)])}
+    result = remove_repeated_lines(documents(spark, texts.items())).collect()
+    assert {row.doc_id: (row.text, row.removed_chunks) for row in result} == expected
+
+
+def test_blank_lines_go_only_as_part_of_a_repeated_passage(spark):
+    gap = "\n" * 6
+    texts = {1: f"a{gap}b", 2: f"c{gap}d", 3: f"a{gap}b", 4: f"e\na{gap}b\nf", 5: gap, 6: gap}
+    assert deduplicated(spark, texts) == texts | {3: "", 4: "e\nf"}
 
 
 def test_a_shifted_passage_goes_and_everything_else_stays(spark):
@@ -47,7 +75,7 @@ def test_a_shifted_passage_goes_and_everything_else_stays(spark):
     assert result.pop(1) == texts[1]
     for doc_id, text in result.items():
         assert text.startswith(own[doc_id]) and text.endswith(footer)
-        assert len(set(text.split("\n")) & set(passage.split("\n"))) <= 8
+        assert not set(text.split("\n")) & set(passage.split("\n"))
 
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
