@@ -36,7 +36,8 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     `text` holds the remaining lines, and the new column `removed_chunks` lists the others as runs
     `(first_line, n_lines)` that don't overlap. Hashes only pick out the `line_chunks` that may repeat; one is removed
     if its bytes equal those of one that ends before it begins. A line that repeats without a neighbour stays, and so
-    does a run of nothing but white space. Blank lines count as lines.
+    does a run of nothing but white space. Blank lines count as lines. One line that stands `2 * min_lines` times or
+    more in a row repeats its own first `min_lines` lines, so at most those stay.
 
     Null and empty texts stay as they are, and a copy of an earlier text of several lines becomes empty. Rows without an
     id are left out, and rows with one id count as one document (see `one_row_per_id`). Other columns pass through,

@@ -97,3 +97,18 @@ def test_long_texts_and_odd_rows(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("min_lines", [2, 3])
+def test_a_long_run_of_one_line_keeps_only_its_first_chunk(spark, min_lines):
+    def run(line, times):
+        return "\n".join([line] * times)
+
+    texts = {
+        1: run("again", 1000),
+        2: f"before\n{run('again', 181)}\nafter",
+        3: run("twice", 2 * min_lines),
+        4: run("not quite twice", 2 * min_lines - 1),
+    }
+    changed = {1: run("again", min_lines), 2: "before\nafter", 3: run("twice", min_lines)}
+    assert deduplicated(spark, texts, min_lines) == texts | changed
