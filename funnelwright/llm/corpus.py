@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from typing import TypeVar
 
@@ -30,6 +31,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def lower_ascii(text: Column | str) -> Column:
+    """`text` with A to Z in lower case, and every other letter as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def words_of(text: Column) -> Column:
     """The words of `text`, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

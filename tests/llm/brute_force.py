@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter, defaultdict
@@ -103,3 +104,67 @@ def sequence_lengths(placed) -> list[int]:
         assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
     return list(filled.values())
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def is_one_edit_apart(one: str, other: str) -> bool:
+    shorter, longer = sorted((one, other), key=len)
+    fork = next((place for place, pair in enumerate(zip(shorter, longer)) if pair[0] != pair[1]), len(shorter))
+    return one != other and longer[fork + 1 :] == shorter[fork + (len(shorter) == len(longer)) :]
+
+
+def spelling_groups(occurrences, min_length: int = 5, min_count: int = 3) -> list[tuple]:
+    """Per word: its form, root, count, number of near words and its form's count."""
+    counts = {word: n for word, n in Counter(occurrences).items() if len(word) >= min_length and n >= min_count}
+    # One edit leaves the beginning or the end of a word as it is, so only such words are compared.
+    alike, near, edge = defaultdict(list), defaultdict(set), min_length // 2
+    for word in counts:
+        alike["begins", word[:edge]].append(word)
+        alike["ends", word[len(word) - edge :]].append(word)
+    for one, other in (pair for words in alike.values() for pair in combinations(words, 2)):
+        if abs(len(one) - len(other)) <= 1 and is_one_edit_apart(one, other):
+            near[one].add(other)
+            near[other].add(one)
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items()}
+    forms = {word: other for word, other in best.items() if counts[other] >= 2 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    return [
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
+    ]
+
+
+def letter_runs(text: str | None) -> list[str]:
+    return re.findall("[A-Za-z\u00c0-\u00ff]+", lower_ascii(text))
+
+
+def infilled(doc_id: int | None, text: str | None, seed: int = 1) -> tuple:
+    """A document's code points, form, prefix and middle lengths, and output."""
+    text, digest = text or "", sha256(f"{seed}:{'' if doc_id is None else doc_id}")
+    first, second, whether, how = (int(digest[start : start + 8], 16) for start in range(0, 32, 8))
+    if not text or re.search("<[PSM]>", text) or whether % 100 >= 90:
+        return len(text), "plain", None, None, text
+    start, end = sorted((first % (len(text) + 1), second % (len(text) + 1)))
+    prefix, middle, suffix = text[:start], text[start:end], text[end:]
+    if how % 100 < 20:
+        return len(text), "spm", start, end - start, f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(text), "psm", start, end - start, f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def chat_digests(turns) -> list[tuple]:
+    """Per conversation of the rows `(conv_id, turn, role, text)`: size and digest of turns and trained text."""
+    conversations = defaultdict(list)
+    for conv_id, turn, role, text in turns:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    results = []
+    for conv_id, own in conversations.items():
+        spoken = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(own))
+        learned = "".join(text for *_, role, text in sorted(own) if role == "assistant")
+        results.append((conv_id, len(own), sha256(spoken), len(learned), sha256(learned)))
+    return results
