@@ -1,4 +1,4 @@
-"""What the operators share inside tasks: Arrow batches as NumPy arrays, and encoding texts word by word."""
+"""What the operators share inside tasks: Arrow batches as NumPy arrays or rows, and encoding texts word by word."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _TEXT_BYTES_AT_ONCE = 8 << 20
+_ROW_BYTES_AT_ONCE = 1 << 21
 _WORD_BYTES_AT_ONCE = 1 << 18
 _REMEMBERED_WORD_BYTES = 8 << 20
 
@@ -46,6 +50,38 @@ def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.
     return (group for _, group in groupby(parts, key=lambda part: part[key][0].as_py()))
 
 
+def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Run the generator `step` over each partition's rows in their order, a few megabytes at a time.
+
+    This suits folds over sorted rows, whose groups may be larger than memory. Results are sent on as input is used up.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def as_batch(results: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*results)), schema=arrow_schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results, is_due = [], False
+
+        def given() -> Iterator[tuple]:
+            nonlocal is_due
+            for batch in batches:
+                at_once = 1 + len(batch) * _ROW_BYTES_AT_ONCE // (batch.nbytes + 1)
+                for start in range(0, len(batch), at_once):
+                    yield from zip(*(column.to_pylist() for column in batch.slice(start, at_once).columns))
+                    is_due = True
+
+        for result in step(given()):
+            results.append(result)
+            if is_due:
+                yield as_batch(results)
+                results, is_due = [], False
+        if results:
+            yield as_batch(results)
+
+    return rows.mapInArrow(run, schema)
+
+
 class WordwiseEncoder:
     """Encodes texts by encoding each distinct word once.
 
