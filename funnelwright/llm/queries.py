@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from funnelwright.llm.chat import as_events, format_chats
+from funnelwright.llm.infilling import fill_in_middle
 from funnelwright.llm.line_dedup import remove_repeated_lines
 from funnelwright.llm.lm_scoring import score_documents
 from funnelwright.llm.packing import pack, tokenize_pieces
@@ -15,6 +17,7 @@ from funnelwright.llm.quality_classifier import CompressionClassifier, fit_class
 from funnelwright.llm.quality_rules import judge_quality
 from funnelwright.llm.secret_scan import BASE_RULES, scan_secrets
 from funnelwright.llm.simhash import group_near_duplicates
+from funnelwright.llm.spelling import group_spellings, letter_runs
 from funnelwright.llm.suffix_dedup import remove_repeated_passages
 from funnelwright.llm.top_k import quantize, top_k_inner_products
 from funnelwright.operators.reshape import named
@@ -125,6 +128,21 @@ def lm_scoring(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = N
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each frequent word of the documents, with the more frequent spelling that it is a variant of."""
+    return group_spellings(letter_runs(_texts(spark, data_dir)))
+
+
+def infilling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the output and of its restoration."""
+    return fill_in_middle(_texts(spark, data_dir), with_output=False)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as training text, with the spans that the assistant wrote."""
+    return format_chats(as_events(read_table(spark, data_dir, "conversations")))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
