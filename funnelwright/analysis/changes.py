@@ -5,11 +5,10 @@ Each rule is a fixed order of precedence, so its result doesn't depend on how th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.analysis.cleaning import KEEP_FIRST_BY, clean_offers
-from funnelwright.operators.cleaning import first_per_key
+from funnelwright.analysis.cleaning import KEEP_FIRST_BY
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import Sequences, following, preceding, sum_before
 from funnelwright.sources.schemas import BIGINT, RAW_SCHEMAS, TIMESTAMP
@@ -17,10 +16,15 @@ from funnelwright.sources.schemas import BIGINT, RAW_SCHEMAS, TIMESTAMP
 _OFFER_COLUMNS = RAW_SCHEMAS["offers"].names
 
 
-def earliest_applications(rows: DataFrame) -> DataFrame:
-    """Per candidate, the raw row with the earliest application. Ties go to the earlier batch, and then by value."""
-    earliest, *by_value = map(F.asc_nulls_last, KEEP_FIRST_BY)
-    return first_per_key(rows, ["candidate_id"], [earliest, F.asc_nulls_first("batch_date"), *by_value])
+def earliest_application_first(entered_channel: str) -> list[Column]:
+    """The order of a candidate's rows. Ties go to the earlier batch, and then by the values as they were entered."""
+    earliest, *by_value = (entered_channel if name == "source_channel" else name for name in KEEP_FIRST_BY)
+    return [F.asc_nulls_last(earliest), F.asc_nulls_first("batch_date"), *map(F.asc_nulls_last, by_value)]
+
+
+def latest_change_first() -> list[Column]:
+    """The order of an offer's changes."""
+    return [F.desc_nulls_last("changed_at"), F.desc_nulls_last("change_id")]
 
 
 def as_initial_changes(offers: DataFrame) -> DataFrame:
@@ -29,16 +33,6 @@ def as_initial_changes(offers: DataFrame) -> DataFrame:
     return offers.select(*origin, *_OFFER_COLUMNS)
 
 
-def latest_changes(changes: DataFrame) -> DataFrame:
-    """Each offer's last change. Deletions stay, so that an older change arriving late can't undo one."""
-    return first_per_key(changes, ["offer_id"], [F.desc_nulls_last("changed_at"), F.desc_nulls_last("change_id")])
-
-
-def current_offers(latest: DataFrame) -> DataFrame:
-    """The clean offer table that the result of `latest_changes` describes."""
-    return clean_offers(latest.where(~F.col("is_deleted")).select(_OFFER_COLUMNS))
-
-
 def offer_version_history(offers: DataFrame, changes: DataFrame) -> DataFrame:
     """Every state that an offer has had, with the period in which it held. A change to the same state adds none."""
     deleted = F.col("is_deleted")

@@ -1,85 +1,89 @@
 """The clean candidates and offers as stored tables, kept current with imports and corrections.
 
-Beside each clean table lies one of versions: the raw row that wins so far for every id, deletions included. New rows
-compete with those, so the outcome doesn't depend on how they are batched, ordered or repeated.
+A stored row carries what decided that it wins: a candidate's channel as it was entered, an offer's last change. New rows
+compete with that, so the outcome doesn't depend on how they are batched, ordered or repeated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.analysis import changes
-from funnelwright.analysis.cleaning import with_standard_channel
+from funnelwright.analysis.cleaning import clean_offers, with_standard_channel
 from funnelwright.operators.reshape import digests, split_in_order
-from funnelwright.sources.batch_table import KeyedTable, Transform
+from funnelwright.sources.merged_table import MergedTable
 from funnelwright.sources.schemas import CLEAN_SCHEMAS, DATE, RAW_SCHEMAS
 
 
-@dataclass
 class _Store:
-    versions: KeyedTable
-    clean: KeyedTable
-    make_clean: Transform
+    def __init__(self, table: MergedTable):
+        self._table = table
 
-    def read(self) -> DataFrame:
-        """The clean table as stored."""
-        return self.clean.read()
+    def is_started(self) -> bool:
+        """Whether the starting table was written."""
+        return self._table.marker().batch >= 0
 
-    def _commit(self, batch: int, rows: DataFrame, **notes: Any) -> None:
-        self.versions.commit(batch, rows, **notes)
-        self._catch_up()
+    def revision(self) -> int:
+        """A number that rises whenever a stored row changes, and only then."""
+        return self._table.marker().revision
 
-    def _catch_up(self) -> int:
-        """Carry over to the clean table what a stop may have left behind, and return the number of the last batch."""
-        last, done = self.versions.last_batch(), self.clean.last_batch()
-        if last is None:
+    def _resume(self) -> dict[str, Any]:
+        """Finish what a stop may have left of the last batch, and return its notes."""
+        if not self.is_started():
             raise ValueError("The store has no starting table yet.")
-        for batch in range(0 if done is None else done + 1, last + 1):
-            changed = self.versions.written_by(batch)
-            self.clean.commit(batch, self.make_clean(changed), replacing=changed)
-        return last
+        self._table.recover()
+        return self._table.marker().notes
 
 
 class CandidateStore(_Store):
     """One clean row per candidate, with the `batch_date` of the import that it came from."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema, key = RAW_SCHEMAS["candidate_imports"], "candidate_id"
-        versions = KeyedTable(spark, f"{folder}/candidate_versions", schema, key, changes.earliest_applications)
-        super().__init__(versions, KeyedTable(spark, f"{folder}/candidates", schema, key), with_standard_channel)
+        schema = f"{RAW_SCHEMAS['candidate_imports'].toDDL()}, entered_channel string"
+        order = changes.earliest_application_first("entered_channel")
+        super().__init__(MergedTable(spark, f"{folder}/candidates", schema, "candidate_id", order))
+
+    def read(self) -> DataFrame:
+        """The clean table as stored."""
+        return self._table.read().drop("entered_channel")
 
     def start(self, candidates: DataFrame) -> None:
         """Write the starting table, unless there is one."""
-        self._commit(0, candidates.withColumn("batch_date", F.lit(None).cast(DATE)), merged={})
+        if not self.is_started():
+            self._merge_batch(candidates.withColumn("batch_date", F.lit(None).cast(DATE)), {})
 
     def merge(self, imports: DataFrame, one_by_one: bool = True) -> None:
         """Merge each batch date whose rows differ from what was merged under it before, in order or all at once."""
-        last = self._catch_up()
-        merged = self.versions.notes(last)["merged"]
+        merged = self._resume()["merged"]
         pending = _changed_days(imports, F.col("batch_date"), merged)
-        batches = [[day] for day in pending] if one_by_one or not pending else [list(pending)]
-        for number, days in enumerate(batches, start=last + 1):
+        for days in [[day] for day in pending] if one_by_one or not pending else [list(pending)]:
             merged |= {day: pending[day] for day in days}
-            self._commit(number, imports.where(F.col("batch_date").isin(days)), merged=merged)
+            self._merge_batch(imports.where(F.col("batch_date").isin(days)), merged)
+
+    def _merge_batch(self, rows: DataFrame, merged: Mapping[str, str]) -> None:
+        clean = with_standard_channel(rows.withColumn("entered_channel", F.col("source_channel")))
+        self._table.merge(clean, merged=merged)
 
 
 class OfferStore(_Store):
-    """One clean row per offer that exists."""
+    """One clean row per offer. That of a deleted one stays, marked `is_deleted`, so that no older change revives it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema, key = RAW_SCHEMAS["offer_changes"], "offer_id"
-        versions = KeyedTable(spark, f"{folder}/latest_offer_changes", schema, key, changes.latest_changes)
-        clean = KeyedTable(spark, f"{folder}/offers", CLEAN_SCHEMAS["offers"], key)
-        super().__init__(versions, clean, changes.current_offers)
+        schema = f"{CLEAN_SCHEMAS['offers'].toDDL()}, change_id bigint, changed_at timestamp_ntz, is_deleted boolean"
+        super().__init__(MergedTable(spark, f"{folder}/offers", schema, "offer_id", changes.latest_change_first()))
+
+    def read(self) -> DataFrame:
+        """The clean table of the offers that exist."""
+        return self._table.read().where(~F.col("is_deleted")).select(CLEAN_SCHEMAS["offers"].names)
 
     def start(self, offers: DataFrame) -> None:
         """Write the starting table, unless there is one."""
-        self._commit(0, changes.as_initial_changes(offers), merged={})
+        if not self.is_started():
+            self._table.merge(clean_offers(changes.as_initial_changes(offers)), merged={})
 
     def merge(self, offer_changes: DataFrame, batches: int = 1) -> None:
         """Apply, in order of arrival, the changes of each day whose rows differ from what was applied before.
@@ -87,15 +91,14 @@ class OfferStore(_Store):
         After a stop, the same changes go on with the first unfinished of their `batches`. If they have grown since, all
         their batches are applied again, which does no harm.
         """
-        last, day = self._catch_up(), F.to_date("changed_at")
-        notes = self.versions.notes(last)
+        notes, day = self._resume(), F.to_date("changed_at")
         pending = _changed_days(offer_changes, day, notes["merged"])
         plan = {"days": pending, "batches": batches}
         done = notes["step"] if notes.get("plan") == plan else 0
         parts = split_in_order(offer_changes.where(day.isin(list(pending))), F.col("change_id"), batches)
         for step, part in enumerate(parts[done:], start=done + 1):
             merged = notes["merged"] | (pending if step == batches else {})
-            self._commit(last + step - done, part, merged=merged, plan=plan, step=step)
+            self._table.merge(clean_offers(part), merged=merged, plan=plan, step=step)
 
 
 def _changed_days(rows: DataFrame, day: Column, merged: Mapping[str, str]) -> dict[str, str]:

@@ -44,3 +44,9 @@ def period_range(first: Column | str, last: Column | str, grain: str) -> Column:
     """The array of all periods from `first` up to `last`, both included."""
     steps = F.sequence(F.lit(0), periods_between(first, last, grain))
     return F.transform(steps, lambda step: add_periods(first, step, grain))
+
+
+def microseconds_since(day: Column | str, moment: Column | str) -> Column:
+    """From the midnight that starts `day` to a `moment` without time zone. Every day has 24 hours, in any session."""
+    minutes = (F.datediff(F.to_date(moment), day).cast("long") * 24 + F.hour(moment)) * 60 + F.minute(moment)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), moment) * 1_000_000).cast("long")

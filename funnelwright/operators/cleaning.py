@@ -26,12 +26,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
-def not_yet_in(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """One row of `batch` for each `key` that `stored` lacks. Rows with one key must be copies."""
-    # Unlike `distinct`, this shuffles by the key alone, so the join needs no second shuffle.
-    return first_per_key(batch, [key], [F.col(key)]).join(stored, key, "left_anti")
-
-
 def dedup_earliest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first row of each key by `order_by`, nulls last. The other columns break ties, so the choice is stable."""
     return first_per_key(rows, keys, _earliest_first(rows, order_by))

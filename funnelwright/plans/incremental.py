@@ -34,16 +34,16 @@ def restate(spark: SparkSession, store: str, deliveries: Tables, report_folder:
     """Apply the imports and offer changes of `deliveries` to `store`, and write how the published figures moved.
 
     `store` is the output folder of `merge_candidate_imports` and `upsert_offer_changes`. Each state of it is published
-    once, as `edition-<n>` in `report_folder`, and earlier editions stay. The last two are compared, so repeating a
-    delivery changes nothing.
+    once, as `edition-<n>` in `report_folder`, and earlier editions stay. The last two are compared. Rows that were
+    delivered before change no stored row, so repeating any of them leaves the editions and the comparison as they are.
     """
     candidates, offers = CandidateStore(spark, store), OfferStore(spark, store)
+    if not (candidates.is_started() and offers.is_started()):
+        raise ValueError(f"{store} doesn't hold both the candidates and the offers.")
     editions = Ledger(spark, f"{report_folder}/_editions")
 
     def publish() -> int:
-        number, state = len(editions.names()), [candidates.clean.last_batch(), offers.clean.last_batch()]
-        if None in state:
-            raise ValueError(f"{store} doesn't hold both the candidates and the offers.")
+        number, state = len(editions.names()), [candidates.revision(), offers.revision()]
         if number and editions.read(str(number))["state"] == state:
             return number
         reports = offer_reports(candidates.read(), offers.read())

@@ -37,8 +37,8 @@ def stream_clean_events(
     spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Clean events as they arrive: drop repeats, label missing reasons and add the recruiter's name."""
-    recruiters = Tables.from_parquet(spark, data_dir).recruiters
-    job = CleanEvents(spark, output_folder(spark, output, "clean-events"), recruiters)
+    raw = Tables.from_parquet(spark, data_dir)
+    job = CleanEvents(spark, output_folder(spark, output, "clean-events"), raw.recruiters, raw.stage_events)
     return job.catch_up(Tables.as_streams(spark, data_dir, files_per_batch).stage_events)
 
 

@@ -23,6 +23,7 @@ class Ledger:
     def __init__(self, spark: SparkSession, folder: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files, self._folder = resolve(spark, folder)
+        self._last_number: int | None = None
 
     def names(self) -> list[str]:
         """The names of all entries, sorted."""
@@ -31,6 +32,14 @@ class Ledger:
         files = [status.getPath().getName() for status in self._files.listStatus(self._folder)]
         return sorted(file.removesuffix(_SUFFIX) for file in files if file.endswith(_SUFFIX))
 
+    def last_number(self) -> int | None:
+        """The highest name, if the entries are numbered consecutively. Only the first call lists them all."""
+        if self._last_number is None:
+            self._last_number = max(map(int, self.names()), default=None)
+        while self._last_number is not None and self.has(str(self._last_number + 1)):
+            self._last_number += 1
+        return self._last_number
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self._folder, name + _SUFFIX))
 

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from funnelwright.analysis.cleaning import with_standard_channel
+from funnelwright.sources.batch_output import BatchLog
 from funnelwright.sources.feeds import BAD_VALUE, OK, number_lines, parse_lines, scan_lines, typed_fields
 from funnelwright.sources.schemas import FEED_SCHEMAS
-from funnelwright.streaming.job import StreamJob
+from funnelwright.streaming.job import BatchwiseJob
 from funnelwright.workspace import cached
 
 _FEED = "candidates"
 
 
-class CandidateFiles(StreamJob):
+class CandidateFiles(BatchwiseJob):
     """Type and standardise the lines of candidate files as they arrive. Unreadable lines go to a quarantine.
 
     `watch` takes the files themselves; `start` takes a stream of their numbered lines.
@@ -25,8 +26,9 @@ class CandidateFiles(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._candidates = self._table("candidates", f"file_name string, {FEED_SCHEMAS[_FEED].toDDL()}")
-        self._quarantine = self._table("quarantine", "file_name string, line_no int, line_text string, reason string")
+        self._candidates = BatchLog(spark, f"{output}/candidates", f"file_name string, {FEED_SCHEMAS[_FEED].toDDL()}")
+        refusal = "file_name string, line_no int, line_text string, reason string"
+        self._quarantine = BatchLog(spark, f"{output}/quarantine", refusal)
 
     def result(self) -> DataFrame:
         return self._candidates.read()

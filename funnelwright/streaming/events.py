@@ -1,72 +1,62 @@
-"""Jobs on the stream of stage events.
-
-A repeat may arrive any time after its original, so no watermark could expire the ids that a streaming `dropDuplicates`
-holds. The jobs that count an event once look its id up in a stored table instead. That keeps no state on the executors,
-and folds the copies within a batch before they are shuffled.
-"""
+"""Jobs on the stream of stage events. Those that count an event once leave the ids they have seen to Spark's state."""
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from funnelwright.analysis.cleaning import application_dates, clean_stage_events
 from funnelwright.analysis.events import join_recruiters, recruiter_names
 from funnelwright.analysis.vocabulary import FAIL, OUTCOME_COUNTS
 from funnelwright.functions.numbers import percent
 from funnelwright.functions.periods import period_start
-from funnelwright.operators.cleaning import not_yet_in
-from funnelwright.operators.reshape import add_up, named
-from funnelwright.sources.batch_table import BatchTable, KeyedTable
+from funnelwright.operators.reshape import add_up, named, no_rows
+from funnelwright.sources.batch_output import BatchLog, Snapshot
+from funnelwright.sources.merged_table import MergedTable
+from funnelwright.sources.parquet import read_parquet
+from funnelwright.sources.paths import exists
 from funnelwright.sources.schemas import RAW_SCHEMAS
-from funnelwright.streaming.job import StreamJob
+from funnelwright.streaming.job import BatchwiseJob, StreamJob
+from funnelwright.streaming.state import first_deliveries
 from funnelwright.workspace import cached
 
 
-class _CountsEventsOnce(StreamJob):
-    """A job that keeps the ids it has seen, and derives its tables' updates from the events that are new."""
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self._seen = self._keyed_table("seen_events", "event_id bigint", "event_id")
-
-    @abstractmethod
-    def _updates(self, events: DataFrame) -> dict[BatchTable | KeyedTable, DataFrame]:
-        """What each table gains from events that no earlier batch held."""
-
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        with cached(not_yet_in(self._seen.near(batch, before=number), batch, "event_id")) as events:
-            self._commit_all(number, {self._seen: events, **self._updates(events)})
+class CleanEvents(StreamJob):
+    """Append each event once, with missing reasons labelled and the recruiter's name added.
 
+    The table is written by Spark's file sink, and no file of it is ever rewritten. Give some `past_events` to have the
+    join spread the rows of the recruiters who are busiest in them, such as an intake desk.
+    """
 
-class CleanEvents(StreamJob):
-    """Append each event once, with missing reasons labelled and the recruiter's name added."""
+    _SCHEMA = (
+        "event_id bigint, candidate_id bigint, stage_name string, event_date date, recruiter_id bigint,"
+        " recruiter_name string, outcome string, reject_reason string"
+    )
 
-    def __init__(self, spark: SparkSession, output: str, recruiters: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, recruiters: DataFrame, past_events: DataFrame | None = None):
         super().__init__(spark, output)
         self._names = recruiter_names(recruiters)
-        self._events = self._keyed_table(
-            "events",
-            "event_id bigint, candidate_id bigint, stage_name string, event_date date, recruiter_id bigint,"
-            " recruiter_name string, outcome string, reject_reason string",
-            "event_id",
-        )
+        self._past_events = no_rows(spark, RAW_SCHEMAS["stage_events"]) if past_events is None else past_events
+        self._folder, self._schema = f"{output}/events", StructType.fromDDL(self._SCHEMA)
 
     def result(self) -> DataFrame:
-        return self._events.read()
+        if not exists(self.spark, self._folder):
+            return no_rows(self.spark, self._schema)
+        return read_parquet(self.spark, self._folder, self._schema)
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return clean_stage_events(events.drop("recorded_at"))
+        new = clean_stage_events(first_deliveries(events.drop("recorded_at"), "event_id"))
+        return join_recruiters(new, self._names, self._past_events, "left").select(self._schema.names)
 
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        events = not_yet_in(self._events.near(batch, before=number), batch, "event_id")
-        self._events.commit(number, join_recruiters(events, self._names, batch, "left"))
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode("append").format("parquet").option("path", self._folder)
 
 
-class WeeklyStageCounts(_CountsEventsOnce):
+class WeeklyStageCounts(BatchwiseJob):
     """Count outcomes per week and stage. Events entered more than `late_days` after their date are set aside.
 
     Lateness is judged on each event's own two dates, not on a watermark, so it doesn't depend on the batches.
@@ -77,13 +67,9 @@ class WeeklyStageCounts(_CountsEventsOnce):
     def __init__(self, spark: SparkSession, output: str, late_days: int = 7):
         super().__init__(spark, output)
         self._late_days = late_days
-        self._late = self._table("late_events", RAW_SCHEMAS["stage_events"])
-        self._counts = self._table(
-            "weekly_counts",
-            "week_start date, stage_name string, events bigint, passed bigint, failed bigint, withdrawn bigint",
-            merge=lambda rows: add_up(rows, self._KEYS),
-            fan_in=1,
-        )
+        self._late = BatchLog(spark, f"{output}/late_events", RAW_SCHEMAS["stage_events"])
+        counts = "week_start date, stage_name string, events bigint, passed bigint, failed bigint, withdrawn bigint"
+        self._counts = Snapshot(spark, f"{output}/weekly_counts", counts)
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -94,53 +80,49 @@ class WeeklyStageCounts(_CountsEventsOnce):
 
     def _prepare(self, events: DataFrame) -> DataFrame:
         is_late = F.datediff(F.col("recorded_at").cast("date"), "event_date") > self._late_days
-        return events.where(F.col("event_date").isNotNull()).withColumn("is_late", is_late)
+        dated = events.where(F.col("event_date").isNotNull())
+        return first_deliveries(dated, "event_id").withColumn("is_late", is_late)
 
-    def _updates(self, events: DataFrame) -> dict[BatchTable | KeyedTable, DataFrame]:
+    def _apply(self, batch: DataFrame, number: int) -> None:
         outcomes = [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in OUTCOME_COUNTS.items()]
-        timely = events.where(~F.col("is_late")).withColumn("week_start", period_start("event_date", "week"))
-        counts = timely.groupBy(*self._KEYS).agg(F.count("*").alias("events"), *outcomes)
-        return {self._counts: counts, self._late: events.where("is_late")}
+        with cached(batch):
+            timely = batch.where(~F.col("is_late")).withColumn("week_start", period_start("event_date", "week"))
+            added = timely.groupBy(*self._KEYS).agg(F.count("*").alias("events"), *outcomes)
+            counts = add_up(self._counts.read().unionByName(added), self._KEYS)
+            self._commit_all(number, {self._counts: counts, self._late: batch.where("is_late").hint("rebalance")})
 
 
-class CandidateStatus(_CountsEventsOnce):
-    """Keep each candidate's latest stage and outcome, from events that arrive in any order."""
+class CandidateStatus(BatchwiseJob):
+    """Keep each candidate's latest stage and outcome, from events that arrive in any order.
 
-    _LATEST = ("event_date", "event_id", "stage_name", "outcome", "recruiter_id")
+    A streaming aggregation emits the candidates whom a batch concerns, and these are merged into the status table.
+    """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._status = self._keyed_table(
-            "status",
-            "candidate_id bigint, events bigint, first_date date,"
-            " event_date date, event_id bigint, stage_name string, outcome string, recruiter_id bigint",
-            "candidate_id",
-            merge=self._combine,
+        status = (
+            "candidate_id bigint, stage_name string, outcome string, recruiter_id bigint,"
+            " last_event_date date, events bigint, days_in_process int"
         )
+        self._status = MergedTable(spark, f"{output}/status", status, "candidate_id", [F.desc("events")])
 
     def result(self) -> DataFrame:
-        return self._status.read().select(
-            "candidate_id",
-            "stage_name",
-            "outcome",
-            "recruiter_id",
-            F.col("event_date").alias("last_event_date"),
-            "events",
-            F.datediff("event_date", "first_date").alias("days_in_process"),
-        )
+        return self._status.read()
 
     def _prepare(self, events: DataFrame) -> DataFrame:
-        return events.select("candidate_id", *self._LATEST).dropna(subset=["candidate_id", "event_date"])
-
-    def _updates(self, events: DataFrame) -> dict[BatchTable | KeyedTable, DataFrame]:
-        return {self._status: events.withColumns({"events": F.lit(1), "first_date": F.col("event_date")})}
+        in_order = "event_date", "event_id", "stage_name", "outcome", "recruiter_id"
+        dated = events.select("candidate_id", *in_order).dropna(subset=["candidate_id", "event_date"])
+        summary = named(events=F.count("*"), first_date=F.min("event_date"), latest=F.max(F.struct(*in_order)))
+        dates = named(last_event_date="latest.event_date", days_in_process=F.datediff("latest.event_date", "first_date"))
+        candidates = first_deliveries(dated, "event_id").groupBy("candidate_id").agg(*summary)
+        return candidates.select("candidate_id", "latest.*", "events", *dates)
 
-    def _combine(self, statuses: DataFrame) -> DataFrame:
-        combined = named(events=F.sum("events"), first_date=F.min("first_date"), latest=F.max(F.struct(*self._LATEST)))
-        return statuses.groupBy("candidate_id").agg(*combined).select("*", "latest.*").drop("latest")
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            self._status.merge(batch)
 
 
-class MissingReasons(StreamJob):
+class MissingReasons(BatchwiseJob):
     """Watch record keeping: the share of rejections that were entered without a reason, per day of entry.
 
     Every delivery counts, repeats too. The counts add up, so events may come in any order and however late.
@@ -148,12 +130,8 @@ class MissingReasons(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._days = self._table(
-            "daily_missing_reasons",
-            "entry_date date, failures bigint, failures_without_reason bigint",
-            merge=lambda rows: add_up(rows, ["entry_date"]),
-            fan_in=1,
-        )
+        counts = "entry_date date, failures bigint, failures_without_reason bigint"
+        self._days = Snapshot(spark, f"{output}/daily_missing_reasons", counts)
 
     def result(self) -> DataFrame:
         return self._days.read().withColumn("missing_pct", percent("failures_without_reason", "failures"))
@@ -163,10 +141,10 @@ class MissingReasons(StreamJob):
         return events.where(F.col("outcome") == FAIL).select(F.to_date("recorded_at").alias("entry_date"), *counts)
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._days.commit(number, batch)
+        self._days.commit(number, add_up(self._days.read().unionByName(batch), ["entry_date"]))
 
 
-class UncontactedAlerts(StreamJob):
+class UncontactedAlerts(BatchwiseJob):
     """Alert on each candidate for whom no event was entered within `grace_days` of their application.
 
     The stream should come in order of `recorded_at`; its clock is the latest date seen. A batch settles the candidates
@@ -178,10 +156,10 @@ class UncontactedAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, candidates: DataFrame, grace_days: int = 3):
         super().__init__(spark, output)
-        self._deadlines = self._table("deadlines", self._DEADLINE)
-        self._contacted = self._table("contacted", "candidate_id bigint, due_date date")
-        self._alerts = self._table("alerts", self._DEADLINE)
-        self._voided = self._table("voided_alerts", self._DEADLINE)
+        self._deadlines = BatchLog(spark, f"{output}/deadlines", self._DEADLINE)
+        self._contacted = BatchLog(spark, f"{output}/contacted", "candidate_id bigint, due_date date")
+        self._alerts = BatchLog(spark, f"{output}/alerts", self._DEADLINE)
+        self._voided = BatchLog(spark, f"{output}/voided_alerts", self._DEADLINE)
         dated = application_dates(candidates.where(F.col("application_date").isNotNull()))
         # Sorted files let each batch skip the due dates that don't concern it.
         deadlines = dated.withColumn("due_date", F.date_add("application_date", grace_days))

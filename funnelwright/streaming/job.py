@@ -8,19 +8,15 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from funnelwright.session import run_together
-from funnelwright.sources.batch_table import BatchTable, KeyedTable
+from funnelwright.session import run_together, session_settings
+from funnelwright.sources.batch_output import BatchOutput
+from funnelwright.streaming.state import STATE_SETTINGS
 
 
 class StreamJob(ABC):
-    """A streaming query whose checkpoint and tables live in one `output` folder.
-
-    Spark hands a batch over again if it stopped before recording it. The tables ignore a batch number that they hold
-    already, so every input row takes effect exactly once.
-    """
+    """A streaming query whose checkpoint, state and tables live in one `output` folder."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -28,38 +24,46 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table after the batches so far."""
+        """The job's main table after the batches so far. Ask for it anew after further batches."""
 
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start on streaming DataFrames from any source. Without a `trigger`, stop once all waiting input is done."""
-        return (
-            self._prepare(*streams)
-            .writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: self._apply(batch, batch_id + 1))
-            .option("checkpointLocation", f"{self.output}/checkpoint")
-            .trigger(**(trigger or {"availableNow": True}))
-            .start()
-        )
+        writer = self._sink(self._prepare(*streams).writeStream)
+        writer = writer.option("checkpointLocation", f"{self.output}/checkpoint")
+        with session_settings(self.spark, STATE_SETTINGS):
+            return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Work through all input that the job hasn't seen yet, and return its result."""
         self.start(*streams).awaitTermination()
         return self.result()
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    @abstractmethod
+    def _prepare(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that Spark keeps for it."""
-        return stream
 
     @abstractmethod
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        """Bring the tables up to date with one batch. Numbers start at 1; 0 is free for a table's starting rows."""
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Where the prepared stream goes."""
+
 
-    def _table(self, name: str, schema: StructType | str, **options: Any) -> BatchTable:
-        return BatchTable(self.spark, f"{self.output}/{name}", schema, **options)
+class BatchwiseJob(StreamJob):
+    """A job that writes its tables itself, batch by batch.
 
-    def _keyed_table(self, name: str, schema: StructType | str, key: str, **options: Any) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output}/{name}", schema, key, **options)
+    Spark hands a batch over again if it stopped before recording it. The tables ignore what they hold already, so every
+    input row takes effect exactly once. Spark saves state only when a batch is computed, so a job that has any must
+    compute each batch in full, even one that its tables ignore.
+    """
+
+    _OUTPUT_MODE = "update"
+
+    def _sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.outputMode(self._OUTPUT_MODE).foreachBatch(lambda rows, batch_id: self._apply(rows, batch_id + 1))
+
+    @abstractmethod
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        """Bring the tables up to date with one batch. Numbers start at 1; 0 is free for a table's starting rows."""
 
-    def _commit_all(self, number: int, updates: Mapping[BatchTable | KeyedTable, DataFrame]) -> None:
+    def _commit_all(self, number: int, updates: Mapping[BatchOutput, DataFrame]) -> None:
         """Commit one batch to several tables at once."""
         run_together(self.spark, {table: partial(table.commit, number, rows) for table, rows in updates.items()})

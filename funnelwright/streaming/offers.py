@@ -1,124 +1,88 @@
 """Reports that must take figures back when a correction arrives.
 
-A streaming aggregation can only add. So each batch looks up the stored rows of the ids that it touches, and adds to
-the report what those ids contribute now, less what they contributed before.
+Spark's state holds the row that counts for each id. A correction retracts what that row contributed and adds its own,
+and a streaming aggregation sums both. A batch writes the state of the ids that it touches, and the report.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.acceptance import acceptance_trend
-from funnelwright.analysis.changes import as_initial_changes, current_offers, latest_changes
-from funnelwright.analysis.cleaning import first_applications
+from funnelwright.analysis.changes import as_initial_changes
+from funnelwright.analysis.cleaning import KEEP_FIRST_BY
 from funnelwright.analysis.offers import days_to_offer
-from funnelwright.functions.numbers import percent
-from funnelwright.functions.periods import period_start
-from funnelwright.operators.reshape import add_up, named, stack
-from funnelwright.sources.schemas import RAW_SCHEMAS
-from funnelwright.streaming.job import StreamJob
+from funnelwright.functions.numbers import percent, total
+from funnelwright.functions.periods import microseconds_since, period_start
+from funnelwright.operators.reshape import named
+from funnelwright.sources.batch_output import BatchLog, Snapshot
+from funnelwright.streaming.job import BatchwiseJob
+from funnelwright.streaming.state import WEIGHT, changelog
 from funnelwright.workspace import cached
 
 
-def _difference(now: DataFrame, before: DataFrame, counts: Sequence[str]) -> DataFrame:
-    return now.unionByName(before.withColumns({name: -F.col(name) for name in counts}))
-
+class _Report(BatchwiseJob):
+    """A job whose stream is a whole small report after every batch."""
 
-class AcceptanceTrend(StreamJob):
-    """Keep the monthly acceptance report current, starting from `offers`, under a stream of offer changes."""
+    _OUTPUT_MODE = "complete"
 
-    def __init__(self, spark: SparkSession, output: str, offers: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, name: str, schema: str):
         super().__init__(spark, output)
-        self._offers = self._keyed_table("offers", RAW_SCHEMAS["offer_changes"], "offer_id", merge=latest_changes)
-        self._report = self._table(
-            "monthly_acceptance",
-            "month date, offers_extended bigint, accepted bigint, acceptance_rate_pct double",
-            merge=self._totals,
-            fan_in=1,
-        )
-        self._offers.commit(0, as_initial_changes(offers))
-        self._report.commit(0, self._figures(self._offers.read(before=1)))
+        self._report = Snapshot(spark, f"{output}/{name}", schema)
 
     def result(self) -> DataFrame:
         return self._report.read()
 
     def _apply(self, batch: DataFrame, number: int) -> None:
-        self._offers.commit(number, batch)
-        with cached(self._offers.find(batch, before=number)) as before:
-            now = latest_changes(before.unionByName(batch))
-            change = _difference(self._figures(now), self._figures(before), ["offers_extended", "accepted"])
-            self._report.commit(number, change)
-
-    @staticmethod
-    def _figures(latest: DataFrame) -> DataFrame:
-        return acceptance_trend(current_offers(latest))
-
-    @staticmethod
-    def _totals(rows: DataFrame) -> DataFrame:
-        months = add_up(rows.drop("acceptance_rate_pct"), ["month"]).where(F.col("offers_extended") > 0)
+        with cached(batch):
+            self._report.commit(number, batch.hint("rebalance"))
+
+
+class AcceptanceTrend(_Report):
+    """Keep the monthly acceptance report current, starting from `offers`, under a stream of offer changes."""
+
+    _CHANGE = (
+        "change_id bigint, changed_at timestamp_ntz, is_deleted boolean,"
+        " offer_id bigint, offer_date date, accepted boolean"
+    )
+
+    def __init__(self, spark: SparkSession, output: str, offers: DataFrame):
+        figures = "month date, offers_extended bigint, accepted bigint, acceptance_rate_pct double"
+        super().__init__(spark, output, "monthly_acceptance", figures)
+        self._start = BatchLog(spark, f"{output}/starting_offers", self._CHANGE)
+        self._start.commit(0, as_initial_changes(offers))
+        self._report.commit(0, acceptance_trend(self._start.read()))
+
+    def _prepare(self, changes: DataFrame) -> DataFrame:
+        starting = self.spark.readStream.schema(self._start.schema).parquet(self._start.folder_of(0))
+        changed = microseconds_since(F.lit("1970-01-01").cast("date"), "changed_at")
+        latest_first = [F.bitwise_not(changed), F.bitwise_not("change_id")]
+        state = "is_deleted", period_start("offer_date", "month").alias("month"), "accepted"
+        offers = changelog(starting.union(changes.select(starting.columns)), "offer_id", latest_first, state)
+        counts = named(offers_extended=total(WEIGHT), accepted=total(F.when(F.col("accepted"), F.col(WEIGHT))))
+        months = offers.where(~F.col("is_deleted")).groupBy("month").agg(*counts).where(F.col("offers_extended") > 0)
         return months.withColumn("acceptance_rate_pct", percent("accepted", "offers_extended"))
 
 
-class TimeToHire(StreamJob):
+class TimeToHire(_Report):
     """Keep mean time to hire per department and month current, from a stream of candidates and one of offers.
 
     Either side may come first, by any distance, and an earlier application may replace a candidate's row later on.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self._applications = self._keyed_table(
-            "applications", RAW_SCHEMAS["candidates"], "candidate_id", merge=first_applications
-        )
-        self._hires = self._keyed_table(
-            "hires",
-            "candidate_id bigint, hire_days array<struct<offer_date: date, accepted: bigint>>",
-            "candidate_id",
-            merge=self._add_hires,
-        )
-        self._report = self._table(
-            "time_to_hire",
-            "department string, month date, hires bigint, days bigint",
-            merge=lambda rows: add_up(rows, ["department", "month"]).where(F.col("hires") > 0),
-            fan_in=1,
-        )
-
-    def result(self) -> DataFrame:
-        return self._report.read().withColumn("mean_tth_days", F.col("days") / F.col("hires")).drop("days")
+        figures = "department string, month date, hires bigint, mean_tth_days double"
+        super().__init__(spark, output, "time_to_hire", figures)
 
     def _prepare(self, candidates: DataFrame, offers: DataFrame) -> DataFrame:
-        hires = offers.where("accepted").select("candidate_id", "offer_date", F.lit(1).alias("accepted")).dropna()
-        return stack([candidates, hires])
-
-    def _apply(self, batch: DataFrame, number: int) -> None:
-        is_hire = F.col("accepted").isNotNull()
-        applications = batch.where(~is_hire).select(RAW_SCHEMAS["candidates"].names)
-        hire_day = F.struct("offer_date", F.col("accepted").cast("long").alias("accepted"))
-        hires = batch.where(is_hire).select("candidate_id", F.array(hire_day).alias("hire_days"))
-        self._commit_all(number, {self._applications: applications, self._hires: hires})
-        with (
-            cached(self._applications.find(batch, before=number)) as applied,
-            cached(self._hires.find(batch, before=number)) as hired,
-        ):
-            now = self._figures(first_applications(applied.unionByName(applications)), hired.unionByName(hires))
-            self._report.commit(number, _difference(now, self._figures(applied, hired), ["hires", "days"]))
-
-    @staticmethod
-    def _hires_per_day(hires: DataFrame) -> DataFrame:
-        return add_up(hires.select("candidate_id", F.inline("hire_days")), ["candidate_id", "offer_date"])
-
-    def _add_hires(self, hires: DataFrame) -> DataFrame:
-        """One row per candidate. The calendar bounds its list of days."""
-        days = F.collect_list(F.struct("offer_date", "accepted")).alias("hire_days")
-        return self._hires_per_day(hires).groupBy("candidate_id").agg(days)
-
-    def _figures(self, applications: DataFrame, hires: DataFrame) -> DataFrame:
-        return (
-            applications.where(F.col("application_date").isNotNull())
-            .join(self._hires_per_day(hires), "candidate_id")
+        applied, *by_value = KEEP_FIRST_BY
+        earliest_first = [F.unix_date(applied), *map(F.col, by_value)]
+        accepted = offers.where("accepted").select("candidate_id", "offer_date").dropna()
+        hires = changelog(candidates, "candidate_id", earliest_first, ["department", applied], facts=accepted)
+        sums = (
+            hires.where(F.col(applied).isNotNull())
             .groupBy("department", period_start("offer_date", "month").alias("month"))
-            .agg(*named(hires=F.sum("accepted"), days=F.sum(F.col("accepted") * days_to_offer())))
+            .agg(*named(hires=total(WEIGHT), days=total(F.col(WEIGHT) * days_to_offer())))
         )
+        return sums.where(F.col("hires") > 0).withColumn("mean_tth_days", F.col("days") / F.col("hires"))

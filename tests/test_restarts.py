@@ -11,10 +11,11 @@ from funnelwright.plans import incremental, streams
 from funnelwright.plans.index import all_queries
 from funnelwright.sources.ledger import Ledger
 from funnelwright.sources.schemas import RAW_SCHEMAS
+from funnelwright.sources.tables import Tables
 from funnelwright.streaming.candidates import CandidateFiles
 from funnelwright.streaming.events import CandidateStatus, CleanEvents, UncontactedAlerts, WeeklyStageCounts
 from funnelwright.streaming.offers import AcceptanceTrend, TimeToHire
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.datasets import add_files, awkward_tables, day, frame, moment
 
 QUERIES = all_queries()
@@ -48,7 +49,8 @@ def scattered_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.mark.parametrize("name", RESUMABLE)
+# The clean events have no markers of the library's; Spark's file sink commits them. The next test stops that job.
+@pytest.mark.parametrize("name", [name for name in RESUMABLE if name != "stream_clean_events"])
 def test_repeated_crashes_neither_lose_nor_double_rows(spark, awkward_dir, scattered_dir, tmp_path, monkeypatch, name):
     record, calls = Ledger.record, count(1)
     small_batches = {"files_per_batch": 1} if name in FILE_STREAMS else {}
@@ -70,6 +72,27 @@ def test_repeated_crashes_neither_lose_nor_double_rows(spark, awkward_dir, scatt
     assert_matches_sql(result, name, awkward_dir)
 
 
+def test_clean_events_are_only_appended_also_after_a_stop_within_a_batch(spark, awkward_dir, scattered_dir, tmp_path):
+    raw, table = Tables.from_parquet(spark, scattered_dir), tmp_path / "events"
+    arriving = Tables.as_streams(spark, scattered_dir, files_per_batch=1).stage_events
+    files = [spark.read.parquet(f"{scattered_dir}/stage_events.parquet/part-{part}.parquet") for part in range(3)]
+    last_new = files[2].subtract(files[0]).subtract(files[1]).first().event_id
+
+    class FailsWhileWriting(CleanEvents):
+        def _prepare(self, events):
+            outcome = F.when(F.col("event_id") == last_new, F.raise_error("connection lost")).otherwise(F.col("outcome"))
+            return super()._prepare(events).withColumn("outcome", outcome)
+
+    with pytest.raises(StreamingQueryException, match="connection lost"):
+        FailsWhileWriting(spark, str(tmp_path), raw.recruiters).catch_up(arriving)
+    job = CleanEvents(spark, str(tmp_path), raw.recruiters)
+    assert job.result().count() == files[0].union(files[1]).distinct().count()
+    committed = set(job.result().inputFiles())
+    assert_matches_sql(job.catch_up(arriving), "stream_clean_events", awkward_dir)
+    assert committed < set(job.result().inputFiles()) and (table / "_spark_metadata").exists()
+    assert list(tmp_path.glob("checkpoint/state/0/*/*.changelog"))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -121,9 +144,22 @@ def test_a_second_delivery_under_a_merged_date_is_merged_too(spark, dataset, tmp
     assert_rows(merged.select("candidate_id", "source_channel"), [(1, "LinkedIn"), (2, "Fairs")])
 
 
-@pytest.mark.parametrize("name", ["merge_candidate_imports", "upsert_offer_changes"])
-def test_the_stored_files_are_the_merged_table(spark, awkward_dir, name):
-    assert_matches_sql(spark.read.parquet(*QUERIES[name](spark, awkward_dir).inputFiles()), name, awkward_dir)
+@pytest.mark.parametrize(("name", "exists"), [("merge_candidate_imports", "true"), ("upsert_offer_changes", "!is_deleted")])
+def test_the_stored_files_are_the_merged_table_and_hold_no_earlier_version(spark, awkward_dir, tmp_path, name, exists):
+    merged = QUERIES[name](spark, awkward_dir, str(tmp_path))
+    every_file = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    assert every_file.count() == every_file.select(merged.columns[0]).distinct().count()
+    assert_matches_sql(every_file.where(exists).select(merged.columns), name, awkward_dir)
+
+
+def test_no_replay_of_delivered_rows_disturbs_a_restatement(spark, dataset, tmp_path):
+    tables = awkward_tables(seed=1)
+    moved = rows_of(incremental.restate_published_reports(spark, dataset(**tables), str(tmp_path)))
+    assert {row[-1] for row in moved} > {"unchanged"}
+    for replayed in (lambda rows: rows + rows[:1], lambda rows: rows[::3]):
+        replay = {name: replayed(tables[name]) for name in ("candidate_imports", "offer_changes")}
+        assert_rows(incremental.restate_published_reports(spark, dataset(**tables | replay), str(tmp_path)), moved)
+    assert sorted(path.name for path in tmp_path.glob("reports/edition-*")) == ["edition-1", "edition-2"]
 
 
 def test_a_restatement_keeps_the_old_edition_and_ignores_a_repeated_delivery(spark, dataset, tmp_path):

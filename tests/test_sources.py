@@ -6,12 +6,10 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
-from funnelwright.operators.reshape import add_up
 from funnelwright.session import run_together, session_settings
 from funnelwright.sources import jdbc
-from funnelwright.sources.batch_table import PART_ROWS_SETTING, BatchTable, KeyedTable
+from funnelwright.sources.batch_output import BatchLog, Snapshot
 from funnelwright.sources.csv_files import read_csv_by_name, read_csv_inferred, read_csv_typed, write_csv
 from funnelwright.sources.feeds import read_lines
 from funnelwright.sources.jdbc import SqlDatabase, drop_with_dependants, list_objects, read_jdbc, write_jdbc
@@ -139,49 +137,28 @@ def test_ledger_entries_outlive_their_writer(spark, tmp_path):
     assert ledger.read("clean") == {"rows": 2**40, "note": "é"}
 
 
-@pytest.mark.parametrize(("fan_in", "folders"), [(1, 1), (2, 2), (16, 5)])
-def test_a_batch_table_reads_the_same_however_it_is_compacted(spark, tmp_path, fan_in, folders):
+@pytest.mark.parametrize(("kind", "kept", "folders"), [(BatchLog, [1, 2, 3, 4, 5], 5), (Snapshot, [5], 2)])
+def test_a_batch_that_is_handed_over_again_takes_effect_once(spark, tmp_path, kind, kept, folders):
     def table():
-        return BatchTable(spark, str(tmp_path), "key int, n bigint", lambda rows: add_up(rows, ["key"]), fan_in)
+        return kind(spark, str(tmp_path), "key int, n bigint")
 
     assert rows_of(table().read()) == []
     for batch in (1, 2, 2, 3, 4, 1, 5):
-        table().commit(batch, frame(spark, "n int, key int", [(1, 0), (batch, batch % 2)]), mark=batch)
-    assert_rows(table().read(), [(0, 11), (1, 9)])
-    assert_rows(table().read(before=3).where("key = 0"), [(0, 4)])
-    assert_rows(table().read(before=1), [])
-    assert len({path.rsplit("/", 1)[0] for path in table().read().inputFiles()}) == folders
-    assert (table().last_batch(), table().notes(3)) == (5, {"mark": 3})
+        table().commit(batch, frame(spark, "n int, key int", [(batch, 0)]), mark=batch)
+    assert_rows(table().read(), [(0, batch) for batch in kept])
+    assert table().notes(3) == {"mark": 3} and len({path.parent for path in tmp_path.rglob("*.parquet")}) == folders
     with pytest.raises(ValueError, match="can't follow"):
         table().commit(7, table().read())
 
 
-def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id bigint")
+@pytest.mark.parametrize(("kind", "finally_held"), [(BatchLog, [(0,), (1,)]), (Snapshot, [(1,)])])
+def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path, kind, finally_held):
+    table = kind(spark, str(tmp_path), "id bigint")
     table.commit(0, spark.range(1))
-    spark.range(50, 60).write.parquet(f"{tmp_path}/batch-00000001")
+    spark.range(50, 60).write.parquet(table.folder_of(1))
     assert_rows(table.read(), [(0,)])
     table.commit(1, spark.range(1, 2))
-    assert_rows(table.read(), [(0,), (1,)])
-
-
-def test_scattered_keys_cost_only_their_parts_of_a_keyed_table(spark, tmp_path, capsys):
-    table = KeyedTable(spark, f"{tmp_path}/with space", "id long, n long", "id", lambda rows: add_up(rows, ["id"]))
-    batch = frame(spark, "id long, n long", [(-5, 7), (50_000, 7), (2**40, 7)])
-    with session_settings(spark, {PART_ROWS_SETTING: "4000"}):
-        table.commit(0, spark.range(100_000).withColumn("n", F.lit(1)))
-        for _ in range(2):
-            table.commit(1, batch)
-    before, after = (set(table.read(number).inputFiles()) for number in (1, 2))
-    assert len(before) == 25 and len(before - after) == len(table.near(batch, before=1).inputFiles()) == 3
-    assert_rows(table.find(batch, before=1), [(50_000, 1)])
-    assert_rows(table.find(batch), [(-5, 7), (50_000, 8), (2**40, 7)])
-    table.read().explain()
-    assert "Exchange" not in capsys.readouterr().out
-
-    table.commit(2, batch.limit(0), replacing=spark.range(-5, 60_000))
-    table.commit(3, batch)
-    assert table.read().agg(F.count("*"), F.sum("n")).first() == (40_003, 40_028)
+    assert_rows(table.read(), finally_held)
 
 
 def test_a_scope_releases_its_own_scratch_tables_and_no_others(spark):
