@@ -12,15 +12,16 @@ from funnelwright.analysis.cleaning import (
     first_applications,
     with_standard_channel,
 )
-from funnelwright.analysis.events import is_final_pass, is_loss, timelines
+from funnelwright.analysis.events import is_final_pass, is_loss, join_recruiters, timelines
 from funnelwright.analysis.offers import offer_counts
 from funnelwright.analysis.vocabulary import FAIL, LINKEDIN
 from funnelwright.functions.numbers import total
-from funnelwright.functions.periods import period_start
+from funnelwright.functions.periods import microseconds_since, period_start
 from funnelwright.functions.text import fold, fold_spacing
 from funnelwright.operators.cleaning import flag_has_children, missing_rate
 from funnelwright.operators.constraints import Constraints
 from funnelwright.operators.graphs import connected_components, one_edit_links
+from funnelwright.operators.quantiles import MEDIAN, describe, interpolated
 from funnelwright.operators.reshape import add_up, metrics, named, stack
 from funnelwright.operators.sequences import largest_before
 from funnelwright.operators.skew import COPIES, broadcast_if_small, count_hot_copies, hot_keys, lookup
@@ -260,3 +261,17 @@ def offer_reconciliation(events: DataFrame, offers: DataFrame) -> DataFrame:
         "first_offer_date",
         F.coalesce("offers", F.lit(0)).alias("offers"),
     )
+
+
+def entry_delay_percentiles(events: DataFrame, recruiters: DataFrame) -> DataFrame:
+    """The hours from the start of an event's date to its entry, overall and per team. Repeated deliveries count once.
+
+    Nearly all delays differ, and the percentiles are exact. Events without a known recruiter have the null team.
+    """
+    hours = (microseconds_since("event_date", "recorded_at") / 3_600_000_000).alias("hours")
+    dated = events.where(F.col("event_date").isNotNull()).select("event_id", "recruiter_id", hours).distinct()
+    delays = join_recruiters(dated, recruiters.select("recruiter_id", "team"), events, "left")
+    scopes = F.stack(F.lit(2), F.lit("all"), F.lit(None).cast("string"), F.lit("team"), "team").alias("scope", "team")
+    percentiles = {"median_hours": MEDIAN, "p90_hours": interpolated(0.9), "p99_hours": interpolated(0.99)}
+    groups = describe(delays.select(scopes, "hours"), ["scope", "team"], "hours", **percentiles)
+    return groups.select("scope", "team", *named(events="n", mean_hours=F.col("total") / F.col("n")), *percentiles)

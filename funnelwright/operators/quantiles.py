@@ -1,37 +1,46 @@
-"""Exact quantiles from histograms.
+"""Exact quantiles, read off the running total of each group's histogram.
 
-Day counts have few distinct values. Counting rows per value ahead of the shuffle leaves each group a histogram that
-the calendar bounds, however many rows it stands for, and the quantiles are read off its running total.
+Day counts have few distinct values. Counting rows per value ahead of the shuffle leaves each group a histogram that the
+calendar bounds, however many rows it stands for. Continuous values may all differ, so their histogram is condensed by
+`operators.selection`, which keeps single values only where a quantile needs them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, IntegerType, ShortType
 
 from funnelwright.functions.numbers import as_column, total
+from funnelwright.operators.reshape import add_up, named
+from funnelwright.operators.selection import condensed_histogram
 
-# An aggregate over a histogram, given each bar's value, the rows up to and including that bar, and all rows.
-Quantile = Callable[[Column, Column, Column], Column]
+
+class Quantile(NamedTuple):
+    """`read` aggregates a histogram, given each bar's value, the rows up to and including that bar, and all rows."""
+
+    fraction: float
+    read: Callable[[Column, Column, Column], Column]
 
 
 def interpolated(fraction: float) -> Quantile:
     """The quantile at zero-based position `fraction * (n - 1)`, interpolated linearly between its neighbours."""
 
-    def aggregate(value: Column, up_to: Column, n: Column) -> Column:
-        position = (n - 1) * fraction
-        lower = F.min(F.when(up_to > F.floor(position), value))
+    def read(value: Column, up_to: Column, n: Column) -> Column:
+        position = (n - 1) * float(fraction)
+        lower = F.min(F.when(up_to > F.floor(position), value)).cast("double")
         upper = F.min(F.when(up_to > F.ceil(position), value))
-        return lower + (upper - lower) * F.max(position - F.floor(position))
+        return F.when(lower == upper, lower).otherwise(lower + (upper - lower) * F.max(position - F.floor(position)))
 
-    return aggregate
+    return Quantile(fraction, read)
 
 
 def nearest_rank(fraction: float) -> Quantile:
     """The smallest value with at least `fraction` of the rows at or below it."""
-    return lambda value, up_to, n: F.min(F.when(F.try_divide(up_to, n) >= fraction, value))
+    return Quantile(fraction, lambda value, up_to, n: F.min(F.when(F.try_divide(up_to, n) >= fraction, value)))
 
 
 MEDIAN = interpolated(0.5)
@@ -48,12 +57,20 @@ def describe(
     """One row per group: `n` and `total` of the non-null values, and one column per quantile.
 
     A row counts `weight` times. The columns in `sums` are added up along the way, also where the value is null.
+
+    An `int` or narrower value, such as a difference of dates, is taken to have few distinct values, and needs one pass.
+    Any wider type is taken as continuous: it needs a few passes, which run at once, and its `total` is a double.
     """
-    bars = rows.groupBy(*by, as_column(value).alias("_value")).agg(
-        total(F.lit(1) if weight is None else weight).alias("_rows"), *[F.sum(name).alias(name) for name in sums]
-    )
-    bar = F.col("_value")
-    height = F.when(bar.isNotNull() & (F.col("_rows") > 0), F.col("_rows"))
+    bar, count = F.col("_value"), F.col("_rows")
+    values = rows.select(*by, *named(_value=value, _rows=F.lit(1) if weight is None else weight), *sums)
+    height = F.when(bar.isNotNull() & (count > 0), count)
+    if values.schema["_value"].dataType in (ByteType(), ShortType(), IntegerType()):
+        bars = add_up(values, [*by, "_value"]).withColumn("_total", bar * height)
+    else:
+        parts = named(_group=F.struct(F.lit(True).alias("_is_group"), *by), _total=bar.cast("double") * height)
+        fractions = {quantile.fraction for quantile in quantiles.values()}
+        bars = condensed_histogram(values.select(*parts, bar, count, *sums), fractions, ["_total", *sums])
+        bars = bars.select("*", "_group.*")
     rising = Window.partitionBy(*by).orderBy(bar)
     histogram = bars.withColumns(
         {
@@ -63,7 +80,7 @@ def describe(
     )
     return histogram.groupBy(*by).agg(
         total(height).alias("n"),
-        F.sum(bar * height).alias("total"),
-        *[quantile(bar, F.col("_up_to"), F.col("_n")).alias(name) for name, quantile in quantiles.items()],
+        F.sum("_total").alias("total"),
+        *[quantile.read(bar, F.col("_up_to"), F.col("_n")).alias(name) for name, quantile in quantiles.items()],
         *[total(name).alias(name) for name in sums],
     )

@@ -110,7 +110,7 @@ def lookup(
     hot: HotKeys | None = None,
     also_on: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner or left join of `facts` to a `dimension` that has at most one row per `key` and `also_on` columns.
+    """An inner or left join of `facts` to a `dimension` that has one or a few rows per `key` and `also_on` columns.
 
     Adaptive execution can't split a skewed join whose other side comes straight from an aggregation or a window, as
     most dimensions here do. So the facts of hot keys are salted by their content and the partition they come from, and
@@ -125,3 +125,9 @@ def lookup(
     salted = hot.mark(facts, key).withColumn("_salt", salt).drop("_hot")
     repeated = hot.mark(dimension, key).withColumn("_salt", every_salt).drop("_hot")
     return salted.join(repeated, [key, *also_on, "_salt"], how).drop("_salt")
+
+
+def lookup_by_size(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A broadcast join if the stored `dimension` is small, and otherwise a `lookup`."""
+    few = broadcast_if_small(dimension)
+    return lookup(facts, dimension, key, how) if few is dimension else facts.join(few, key, how)

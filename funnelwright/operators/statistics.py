@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.distributions import chi_square_p_value, normal_p_value, student_t_p_value
 from funnelwright.functions.numbers import as_column, at_least, snap_to_zero, total
+from funnelwright.operators.quantiles import MEDIAN, describe
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import Sequences, largest_before, sum_before
 from funnelwright.operators.skew import COPIES, MAX_BROADCAST_ROWS, HotKeys
@@ -28,8 +29,8 @@ _LABELS_PER_BLOCK = 100
 class _Moments(NamedTuple):
     """The count, sum and sum of squares of a sample. Whole numbers add up exactly, so samples can be subtracted.
 
-    Values are measured from the column `_origin`, which `_with_origin` adds. Squares of large values would drown the
-    differences between them.
+    Values are measured from the column `_origin`, which `_centred_histogram` adds. Squares of large values would drown
+    the differences between them.
     """
 
     n: Column
@@ -37,10 +38,10 @@ class _Moments(NamedTuple):
     squares: Column
 
     @staticmethod
-    def aggregate(value: Column, weight: Column) -> Column:
-        x = value.cast("double") - F.col("_origin")
-        n = total(F.when(x.isNotNull(), weight))
-        return F.struct(*named(n=n, total=total(x * weight), squares=total(x * x * weight)))
+    def aggregate(n: str, counts: Column) -> Column:
+        """Add up the rows of a `_centred_histogram`, or sums of them, for which `counts` holds."""
+        parts = {"n": n, "total": "_offsets", "squares": "_squares"}
+        return F.struct(*(total(F.when(counts, F.col(part))).alias(name) for name, part in parts.items()))
 
     @classmethod
     def of(cls, column: str) -> _Moments:
@@ -63,10 +64,16 @@ def _weight(weight: Column | str | None) -> Column:
     return F.lit(1) if weight is None else as_column(weight)
 
 
-def _with_origin(rows: DataFrame, value: str) -> DataFrame:
-    """The rows that have a `value`, with the lowest of all as `_origin`."""
-    observed = rows.where(F.col(value).isNotNull())
-    return observed.withColumn("_origin", observed.agg(F.min(value).cast("double")).scalar())
+def _centred_histogram(rows: DataFrame, value: str, by: Sequence[str], weight: str | None) -> DataFrame:
+    """The `_count` of each `value` per group, with the lowest of all as `_origin` and their moments about it.
+
+    The origin is read from the same shuffled counts, so `rows` is computed once.
+    """
+    count = F.col("_count")
+    bars = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(total(_weight(weight)).alias("_count"))
+    origin = bars.agg(F.min(F.when(count > 0, F.col(value))).cast("double")).scalar()
+    offset = F.col(value).cast("double") - F.col("_origin")
+    return bars.withColumn("_origin", origin).withColumns({"_offsets": offset * count, "_squares": offset**2 * count})
 
 
 def _with_pooled_t(rows: DataFrame, first: _Moments, second: _Moments) -> DataFrame:
@@ -83,15 +90,16 @@ def two_sample_ttest(
     rows: DataFrame, value: str, in_cohort: Column, by: Sequence[str] = (), weight: str | None = None
 ) -> DataFrame:
     """The columns of `cohort_summary`, with a two-sided pooled-variance t-test of the cohort against the rest."""
-    member = F.coalesce(in_cohort, F.lit(False))
-    sides = {"cohort": F.when(member, F.col(value)), "rest": F.when(~member, F.col(value))}
+    keys, member = [*by, "_member"], F.col("_member")
+    bars = _centred_histogram(rows.withColumn("_member", F.coalesce(in_cohort, F.lit(False))), value, keys, weight)
+    sides = describe(bars, [*keys, "_origin"], value, "_count", sums=["_offsets", "_squares"], _median=MEDIAN)
     aggregates, summary = [], []
-    for side, sample in sides.items():
-        aggregates.append(_Moments.aggregate(sample, _weight(weight)).alias(side))
-        aggregates.append(F.percentile(sample, 0.5, _weight(weight)).alias(f"{side}_median"))
+    for side, is_own in {"cohort": member, "rest": ~member}.items():
+        aggregates.append(_Moments.aggregate("n", is_own).alias(side))
+        aggregates.append(F.max(F.when(is_own, F.col("_median"))).alias(f"{side}_median"))
         moments = _Moments.of(side)
         summary += [moments.n.alias(f"{side}_n"), f"{side}_median", moments.mean().alias(f"{side}_mean")]
-    groups = _with_origin(rows, value).groupBy(*by).agg(F.max("_origin").alias("_origin"), *aggregates)
+    groups = sides.groupBy(*by).agg(F.max("_origin").alias("_origin"), *aggregates)
     tested = _with_pooled_t(groups, _Moments.of("cohort"), _Moments.of("rest"))
     return tested.select(*by, *summary, "t_statistic", "dof", "p_value")
 
@@ -109,9 +117,9 @@ def segment_vs_rest_ttest(rows: DataFrame, value: str, segment: str, weight: str
     Returns `n`, `mean`, `rest_n`, `rest_mean`, `t_statistic`, `dof` and `p_value`. Rows with a null segment count
     towards every rest, but are not tested themselves.
     """
-    moments = _Moments.aggregate(F.col(value), _weight(weight)).alias("own")
-    origin = F.max("_origin").alias("_origin")
-    segments = materialize(_with_origin(rows, value).groupBy(segment).agg(origin, moments), "segment-moments")
+    moments = named(_origin=F.max("_origin"), own=_Moments.aggregate("_count", F.lit(True)))
+    bars = _centred_histogram(rows, value, [segment], weight)
+    segments = materialize(bars.groupBy(segment).agg(*moments), "segment-moments")
     own = _Moments.of("own")
     overall = segments.select(F.struct(*[F.sum(part).alias(name) for name, part in own._asdict().items()]))
     rest = _Moments.of("overall").without(own)

@@ -64,3 +64,9 @@ def offer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidates whose offers and final passes don't match."""
     raw = Tables.from_parquet(spark, data_dir)
     return quality.offer_reconciliation(raw.stage_events, raw.offers)
+
+
+def entry_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after an event it is entered, overall and per team: when are a period's figures complete?"""
+    raw = Tables.from_parquet(spark, data_dir)
+    return quality.entry_delay_percentiles(raw.stage_events, raw.recruiters)
