@@ -1,104 +1,143 @@
-"""The chance of eventual success in many absorbing Markov chains at once."""
+"""The chance of eventual success in many absorbing Markov chains at once, by eliminating states.
+
+To eliminate a state, whatever moves into it is passed on to where it leads. No subtraction is needed, so tiny chances
+stay accurate (Grassmann, Taksar and Heyman, 1985), and the result is exact rather than the limit of an iteration.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from funnelwright.operators.reshape import named
+from funnelwright.operators.reshape import add_up, named, stack
 from funnelwright.operators.skew import lookup
 from funnelwright.workspace import materialize, scratch_scope
 
 BLOCK_STATES = 500
 
+# Nodes are the states of all chains, named by JSON objects. This one stands for success, and null for loss.
+_WON = "won"
+
 
-def success_probability(moves: DataFrame, block_states: int = BLOCK_STATES, tolerance: float = 1e-8) -> DataFrame:
-    """Per `chain` and `state` with moves, the `probability` of ever reaching success, within a relative `tolerance`.
+def success_probability(moves: DataFrame, block_states: int = BLOCK_STATES) -> DataFrame:
+    """Per `chain` and `state` with moves, the `probability` of ever reaching success. It is exactly 0 if that can't be.
 
     A row of `moves` counts `weight` moves of a `chain` from `state` to `target`. Where the target is null they end the
     process, and `gain` of them in success. A target without moves of its own is a dead end.
 
-    This is value iteration by blocks. A chain's states are dealt into blocks of about `block_states`, the busiest ones
-    together. Each sweep solves every block exactly from the other blocks' last values, and tracks how much probability
-    is still undecided. So the sweeps depend on how often paths change blocks, not on the number of states, and a chain
-    of one block takes one sweep. Where success is impossible, the result is exactly 0.
+    Each round takes from every chain its `block_states` least connected states, which one task eliminates together, and
+    all further states that are less connected than each of their neighbours. So n states never take more than
+    n / `block_states` rounds, and rings, paths, trees and stars take about log n at most.
     """
     with scratch_scope(moves.sparkSession) as keep:
-        edges = materialize(_in_blocks(materialize(_combine(moves), "chain-moves"), block_states), "chain-edges")
-        first = materialize(_solve_blocks(edges.withColumns({"won": F.lit(0.0), "open": F.lit(1.0)})), "chain-values")
-        unsettled = first.where(F.col("open") > 0).select("chain").distinct()
-        if not unsettled.isEmpty():
-            edges, values = (rows.join(unsettled, "chain", "left_semi") for rows in (edges, first))
-            values = _iterate(materialize(edges, "chain-edges"), values, tolerance)
-            first = first.join(unsettled, "chain", "left_anti").unionByName(values)
-        return keep(first.select("chain", "state", F.col("won").alias("probability")), "chain-solution")
-
-
-def _combine(moves: DataFrame) -> DataFrame:
-    """One edge per state and target. `origin` and `target` name states as text, whatever their type."""
-    target = F.when(F.col("target").isNotNull(), F.to_json(F.array("target")))
-    sums = named(weight=F.sum("weight").cast("double"), gain=F.sum("gain").cast("double"))
-    return moves.groupBy("chain", "state", *named(origin=F.to_json(F.array("state")), target=target)).agg(*sums)
-
-
-def _in_blocks(edges: DataFrame, block_states: int) -> DataFrame:
-    """The edges with their origin's `block`, and whether they `cross` to another."""
-    states = edges.groupBy("chain", "origin").agg(F.sum("weight").alias("moves"))
-    chains = states.groupBy("chain").agg(*named(blocks=F.ceil(F.count("*") / block_states), all_moves=F.sum("moves")))
-    is_busy = F.col("moves") * block_states >= F.col("all_moves")
-    block = F.when(is_busy, 0).otherwise(F.pmod(F.xxhash64("origin"), "blocks")).alias("block")
-    places = materialize(lookup(states, chains, "chain").select("chain", "origin", block), "chain-blocks")
-    placed = edges.join(places, ["chain", "origin"])
-    placed = placed.join(places.toDF("chain", "target", "target_block"), ["chain", "target"], "left")
-    return placed.withColumn("cross", F.col("target_block") != F.col("block")).drop("target_block")
-
-
-def _iterate(edges: DataFrame, values: DataFrame, tolerance: float) -> DataFrame:
-    """Go on until every chance is known well enough. Once no further state gets one, those without never will."""
-    won, undecided = F.col("won"), F.col("open")
-    hopeful_before = None
-    while True:
-        hopeful, vague = values.agg(F.count_if(won > 0), F.count_if((won > 0) & (undecided > tolerance * won))).first()
-        if hopeful == hopeful_before:
-            if not vague:
-                return values
-            values = values.withColumn("open", F.when(won > 0, undecided).otherwise(0.0))
-        onward = values.select("chain", F.col("origin").alias("target"), "won", "open")
-        values = materialize(_solve_blocks(edges.join(onward, ["chain", "target"], "left")), "chain-values")
-        hopeful_before = hopeful
-
-
-def _solve_blocks(edges: DataFrame) -> DataFrame:
-    """Each state's chances `won` and still `open`, given those of the targets of the edges that cross blocks.
-
-    States are eliminated one by one: whatever moves into a state is spread over that state's exits. As Grassmann,
-    Taksar and Heyman (1985) noted, this needs no subtraction, so tiny chances stay accurate.
+        moves = materialize(moves.withColumn("node", _node("state")), "chain-moves")
+        edges, rounds = _edges(moves), []
+        while not rounds or not edges.isEmpty():
+            chosen = materialize(_choose_states(edges, block_states, len(rounds)), "chain-states")
+            rounds.append(materialize(_exits(edges, chosen), "chain-exits"))
+            edges = materialize(_bypass(edges.join(chosen, "node", "left_anti"), rounds[-1]), "chain-edges")
+        chances = []
+        for exits in reversed(rounds):
+            chances.append(materialize(_chances(exits, chances), "chain-chances"))
+        states = moves.select("chain", "state", "node").distinct().join(stack(chances), "node", "left")
+        return keep(states.select("chain", "state", "probability").fillna({"probability": 0.0}), "chain-solution")
+
+
+def _node(state: str) -> Column:
+    return F.to_json(F.struct("chain", F.col(state).alias("state")))
+
+
+def _edges(moves: DataFrame) -> DataFrame:
+    """`(chain, node, target, weight)` for all moves."""
+    target = F.when(F.col("target").isNotNull(), _node("target"))
+    weight, gain = (F.col(name).cast("double") for name in ("weight", "gain"))
+    ends = F.stack(F.lit(2), target, weight - gain, F.lit(_WON), gain).alias("target", "weight")
+    return _without_loops(moves.select("chain", "node", ends))
+
+
+def _without_loops(edges: DataFrame) -> DataFrame:
+    """Staying in a state only delays what comes next. A state that has no other edge becomes a dead end."""
+    return edges.where(~F.col("target").eqNullSafe(F.col("node")) & (F.col("weight") > 0))
+
+
+def _choose_states(edges: DataFrame, block_states: int, seed: int) -> DataFrame:
+    """The `node`s to eliminate in one round. Those that aren't `in_block` have no edge to any other of them."""
+    ends = edges.select("chain", F.posexplode(F.array("node", "target")).alias("side", "node"))
+    rank = F.struct(*named(degree=F.floor(F.log2(F.count("*"))), draw=F.xxhash64("node", F.lit(seed))), "node")
+    nodes = ends.groupBy("chain", "node").agg(*named(rank=rank, has_moves=F.min("side") == 0))
+    states = materialize(nodes.where("has_moves"), "chain-ranks")
+
+    place = F.row_number().over(Window.partitionBy("chain").orderBy("rank"))
+    block = states.withColumn("place", place).where(F.col("place") <= block_states)
+    ranks = states.select("node", "rank")
+    between_states = edges.where(F.col("target") != _WON)
+    links = between_states.join(ranks, "node").join(ranks.toDF("target", "target_rank"), "target")
+    outranked = links.select(F.greatest("rank", "target_rank")["node"].alias("node")).distinct()
+    marked = stack([block.withColumn("in_block", F.lit(True)), states.join(outranked, "node", "left_anti")])
+    return marked.groupBy("node").agg((F.count("in_block") > 0).alias("in_block"))
+
+
+def _exits(edges: DataFrame, chosen: DataFrame) -> DataFrame:
+    """For each chosen `node`, the `chance` of each `target` being the first thing it reaches that isn't chosen."""
+    block = chosen.where("in_block").select(named(target="node", inner="node"))
+    own = materialize(lookup(edges.join(chosen, "node"), block, "target"), "chain-edges")
+    outward = own.where(F.col("inner").isNull())
+    totals = outward.groupBy("node").agg(F.sum("weight").alias("outward"))
+    share = named(door="node", target="target", share=F.col("weight") / F.col("outward"))
+    shares = lookup(outward, totals, "node").select(share)
+
+    alone = chosen.where(~F.col("in_block")).select("node", *named(door="node", chance=F.lit(1.0)))
+    within = add_up(own.where("in_block").select("chain", "node", "inner", "weight"), ["chain", "node", "inner"])
+    paths = stack([alone, _doors(within)]).join(shares, "door", "left")
+    return paths.groupBy("node", "target").agg(F.sum(F.col("chance") * F.coalesce("share", F.lit(1.0))).alias("chance"))
+
+
+def _doors(edges: DataFrame) -> DataFrame:
+    """The `chance` that a walk from `node` leaves its chain's block from the state `door`, or never: then that is null.
+
+    `edges` holds the `weight` from each `node` to each `inner` state of the block, and under null to all the rest.
     """
 
     def solve(block: pa.Table) -> pa.Table:
-        names = pc.unique(block["origin"])
-        origins, targets = (pc.index_in(block[end], names).fill_null(-1).to_numpy() for end in ("origin", "target"))
-        # A row holds a state's weights to each state of the block, and then to success, undecided and loss.
-        matrix = np.zeros((len(names), len(names) + 3))
-        for column, weights in (-3, "to_won"), (-2, "to_open"), (targets, "rest"):
-            np.add.at(matrix, (origins, column), block[weights].to_numpy())
-        for pivot, exits in enumerate(matrix):
-            exits[pivot] = 0
-            exits[-1] += not exits.any()
-            exits /= exits.sum()
+        nodes = pc.unique(block["node"])
+        origins, targets = (pc.index_in(block[end], nodes).fill_null(-1).to_numpy() for end in ("node", "inner"))
+        # A row holds a state's weights to each state, then to each door, and last to being caught in the block.
+        matrix = np.zeros((len(nodes), 2 * len(nodes) + 1))
+        matrix[origins, np.where(targets < 0, len(nodes) + origins, targets)] = block["weight"].to_numpy()
+        for pivot, onward in enumerate(matrix):
+            onward[pivot] = 0
+            onward[-1] += not onward.any()
+            onward /= onward.sum()
             entering = np.flatnonzero(matrix[:, pivot])
-            matrix[entering] += np.outer(matrix[entering, pivot], exits)
+            matrix[entering] += np.outer(matrix[entering, pivot], onward)
             matrix[entering, pivot] = 0
-        states = block.select(["chain", "state", "origin"]).take(np.unique(origins, return_index=True)[1])
-        return states.append_column("won", pa.array(matrix[:, -3])).append_column("open", pa.array(matrix[:, -2]))
-
-    weight = F.col("weight")
-    to_won = F.when(F.col("cross"), weight * F.col("won")).otherwise(F.col("gain"))
-    to_open = F.when(F.col("cross"), weight * F.col("open")).otherwise(0.0)
-    shares = named(to_won=to_won, to_open=to_open, rest=F.greatest(weight - to_won - to_open, F.lit(0.0)))
-    schema = edges.select("chain", "state", "origin", "won", "open").schema.toNullable()
-    blocks = edges.select("chain", "block", "state", "origin", "target", *shares).groupBy("chain", "block")
-    return blocks.applyInArrow(solve, schema)
+        chances = matrix[:, len(nodes) :]
+        starts, doors = np.nonzero(chances)
+        names = pa.concat_arrays([nodes, pa.nulls(1, nodes.type)])
+        return pa.table({"node": nodes.take(starts), "door": names.take(doors), "chance": chances[starts, doors]})
+
+    return edges.groupBy("chain").applyInArrow(solve, "node string, door string, chance double")
+
+
+def _bypass(edges: DataFrame, exits: DataFrame) -> DataFrame:
+    """`edges`, with those into an eliminated state passed on to its exits."""
+    is_inner = F.coalesce(F.col("target") != _WON, F.lit(False))
+    passed = edges.where(is_inner).join(exits.toDF("target", "onward", "chance"), "target", "left")
+    stays = F.col("chance").isNull()
+    ends = named(
+        target=F.when(stays, F.col("target")).otherwise(F.col("onward")),
+        weight=F.col("weight") * F.when(stays, 1.0).otherwise(F.col("chance")),
+    )
+    rerouted = edges.where(~is_inner).unionByName(passed.select("chain", "node", *ends))
+    return add_up(_without_loops(rerouted), ["chain", "node", "target"])
+
+
+def _chances(exits: DataFrame, later: list[DataFrame]) -> DataFrame:
+    """The `probability` of success of one round's nodes, given that of the nodes of all `later` rounds."""
+    terms = [exits.where(F.col("target") == _WON).withColumn("probability", F.lit(1.0))]
+    if later:
+        terms.append(exits.where(F.col("target") != _WON).join(stack(later).toDF("target", "probability"), "target"))
+    return stack(terms).groupBy("node").agg(F.sum(F.col("chance") * F.col("probability")).alias("probability"))

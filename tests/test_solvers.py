@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from funnelwright.operators import markov
 from funnelwright.operators.effects import unit_effects
 from funnelwright.operators.graphs import connected_components, one_edit_links
 from funnelwright.operators.markov import success_probability
@@ -111,6 +112,30 @@ def test_small_and_large_connected_chains_are_solved_alike(spark):
     assert solved == pytest.approx(chances(moves), rel=1e-7, abs=0)
 
 
+@pytest.mark.parametrize(("size", "most_rounds"), [(501, 2), (5_000, 6)])
+def test_rings_paths_and_stars_take_few_rounds(spark, monkeypatch, size, most_rounds):
+    choose, rounds = markov._choose_states, []
+    monkeypatch.setattr(markov, "_choose_states", lambda *arguments: rounds.append(1) or choose(*arguments))
+    states, half = range(size), size // 2
+    ring = [(0, state, (state + 1) % size, 1, 0) for state in states] + [(0, 0, None, 1, 1), (0, half, None, 1, 0)]
+    path = [(1, state, state + step, 1, 0) for state in states[:-1] for step in (-1, 1)] + [(1, size - 1, None, 1, 1)]
+    star = [(2, *ends, 1, 0) for state in states[1:] for ends in ((0, state), (state, 0))] + [(2, 0, None, 4, 1)]
+    edges = frame(spark, "chain int, state int, target int, weight long, gain long", ring + path + star)
+    expected = [(0, state, 1 / 3 if 0 < state <= half else 2 / 3) for state in states]
+    expected += [(1, state, (state + 1) / size) for state in states] + [(2, state, 0.25) for state in states]
+    assert_rows(success_probability(edges), expected)
+    assert len(rounds) <= most_rounds
+
+
+def test_a_tangled_chain_beyond_one_block_is_solved_exactly(spark):
+    rng = random.Random(6)
+    moves = [(0, state, rng.randrange(420), rng.randint(1, 9), 0) for state in range(400) for _ in range(3)]
+    moves += [(0, state, None, 2, state % 3) for state in range(0, 400, 50)]
+    edges = frame(spark, "chain int, state int, target int, weight long, gain long", moves)
+    solved = {(chain, state): chance for chain, state, chance in rows_of(success_probability(edges, block_states=100))}
+    assert solved == pytest.approx(chances(moves), rel=1e-9, abs=0)
+
+
 def test_stage_completion_probability(spark, data_dir):
     moves, counts = [], Counter()
     for recruiter, stage, outcome, _, gap, next_stage in connect(data_dir).sql(STEPS).fetchall():
