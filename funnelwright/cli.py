@@ -11,24 +11,27 @@ from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from funnelwright.analysis.forecasts import QUARTER_TARGET
 from funnelwright.functions.parsing import NULL_SPELLINGS
 from funnelwright.operators.reshape import stack
 from funnelwright.plans.cleaning import clean_csv_folders
 from funnelwright.plans.forecasts import write_forecast
+from funnelwright.plans.importing import import_tables, load_csv_export, load_csv_files
 from funnelwright.plans.incremental import restate
 from funnelwright.plans.index import all_queries, options_of
 from funnelwright.plans.ingestion import ingest_lines
-from funnelwright.plans.loading import load_catalog, load_inferred, publish
+from funnelwright.plans.loading import load_catalog, load_inferred, publish, republish
+from funnelwright.plans.monthly import load_event_delivery, monthly_events
 from funnelwright.plans.refresh import STEPS, full_refresh
 from funnelwright.plans.reports import write_reports
 from funnelwright.plans.significance import write_test_report
 from funnelwright.session import build_session
 from funnelwright.sources.feeds import read_lines
 from funnelwright.sources.jdbc import SqlDatabase
-from funnelwright.sources.parquet import write_parquet
-from funnelwright.sources.schemas import FEED_SCHEMAS
+from funnelwright.sources.parquet import read_parquet, write_parquet
+from funnelwright.sources.schemas import FEED_SCHEMAS, RAW_SCHEMAS
 from funnelwright.sources.tables import Tables
 from funnelwright.workspace import scratch_scope
 
@@ -99,19 +102,37 @@ def _parser() -> argparse.ArgumentParser:
     load = on_clean_tables("load", _load, "replace the five tables of a catalog database")
     load.add_argument("database")
     load.add_argument("location", help="the folder for the tables' files")
-    load.add_argument("--buckets", type=int, help="bucket by candidate, so that reports needn't shuffle by candidate")
+    layout = load.add_mutually_exclusive_group()
+    layout.add_argument("--buckets", type=int, help="bucket by candidate, so that reports needn't shuffle by candidate")
+    layout.add_argument("--by-month", action="store_true", help="partition by month, so that reports can skip months")
 
     infer = command("load-csv", _load_csv, "replace a catalog table by CSV files of unknown layout")
     infer.add_argument("path", help="a headered CSV file, or a folder of them")
-    infer.add_argument("database")
-    infer.add_argument("table")
-    infer.add_argument("location", help="the folder for the table's files and for refused lines")
+    infer.add_argument("--by-line", action="store_true", help="let no record span lines, and skip repeated headers")
+
+    export = command("load-export", _load_export, "replace a catalog table by one large CSV file, read in parallel")
+    export.add_argument("path", help="a headered CSV file")
+    export.add_argument("schema", help="the name of a hiring table, or columns such as 'id bigint, note string'")
+
+    delivery = command("load-events", _load_events, "add a delivery of events to a table that is divided by month")
+    delivery.add_argument("path", help="a Parquet file or folder of raw events")
+    delivery.add_argument("delivery", help="the delivery's name; loading it again replaces its rows")
+
+    for job in (infer, export, delivery):
+        job.add_argument("database")
+        job.add_argument("table")
+        job.add_argument("location", help="the folder under which the table's files go")
 
     to_sql = on_clean_tables("publish", _publish, "replace the five tables of a SQL database")
-    to_sql.add_argument("url", help="the JDBC address")
-    to_sql.add_argument("--user")
-    to_sql.add_argument("--password-variable", metavar="NAME", help="the environment variable that holds the password")
     to_sql.add_argument("--drop-dependants", action="store_true", help="also drop views and foreign keys on the tables")
+    from_sql = command("import", _import, "copy the five tables of a SQL database into the catalog")
+    for job in (to_sql, from_sql):
+        job.add_argument("url", help="the JDBC address")
+        job.add_argument("--user")
+        job.add_argument("--password-variable", metavar="NAME", help="the environment variable that holds the password")
+        job.add_argument("--connections", type=int, default=SqlDatabase.max_connections, help="the most per table")
+    from_sql.add_argument("database")
+    from_sql.add_argument("location", help="the folder for the tables' files")
 
     follow_up = command("restate", _restate, "apply late deliveries, republish the reports and compare the figures")
     follow_up.add_argument("store", help="the output folder of merge_candidate_imports and upsert_offer_changes")
@@ -175,22 +196,45 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return load_catalog(spark, _clean_tables(spark, options), options.database, options.location, options.buckets)
+    target = options.database, options.location
+    return load_catalog(spark, _clean_tables(spark, options), *target, options.buckets, options.by_month)
 
 
 def _load_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return load_inferred(read_lines(spark, options.path, options.table.lower()), options.database, options.location)
+    table, target = options.table.lower(), (options.database, options.location)
+    if options.by_line:
+        return load_inferred(read_lines(spark, options.path, table), *target)
+    return load_csv_files(spark, {table: options.path}, *target)
+
+
+def _load_export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    schema = RAW_SCHEMAS.get(options.schema) or StructType.fromDDL(options.schema)
+    return load_csv_export(spark, options.path, schema, options.database, options.table, options.location)
+
+
+def _load_events(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    table = monthly_events(spark, options.database, options.table, options.location)
+    return load_event_delivery(read_parquet(spark, options.path, RAW_SCHEMAS["stage_events"]), options.delivery, table)
 
 
 def _restate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return restate(spark, options.store, Tables.from_parquet(spark, options.deliveries), options.report_folder)
 
 
-def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _sql_database(options: argparse.Namespace) -> SqlDatabase:
     credentials = {"user": options.user} if options.user else {}
     if options.password_variable:
         credentials["password"] = os.environ[options.password_variable]
-    return publish(spark, _clean_tables(spark, options), SqlDatabase(options.url, credentials), options.drop_dependants)
+    return SqlDatabase(options.url, credentials, options.connections)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    job = republish if options.drop_dependants else publish
+    return job(spark, _clean_tables(spark, options), _sql_database(options))
+
+
+def _import(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return import_tables(spark, _sql_database(options), options.database, options.location)
 
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

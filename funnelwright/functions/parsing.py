@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One RFC 4180 field. The possessive quantifiers keep matching linear and off the stack, however long the line.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
+_UNCLOSED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'{_UNCLOSED}"|[^",\r\n]*+'
 
 # The one accepted spelling of each SQL type.
 SPELLINGS = {
@@ -40,14 +41,24 @@ def read_as(text: Column, type_name: str) -> Column:
 
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null unless it is one record with valid RFC 4180 quoting."""
-    terminated = F.concat(line, F.lit(","))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
     is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
-    return F.when(is_plain, F.split(line, ",")).when(
-        is_spelled(terminated, f"(?:(?:{_FIELD}),)++"), F.transform(quoted_fields, _unquote)
-    )
+    is_record = is_spelled(F.concat(line, F.lit(",")), f"(?:(?:{_FIELD}),)++")
+    return F.when(is_plain, F.split(line, ",")).when(is_record, F.transform(fields_as_written(line), unquote))
 
 
-def _unquote(field: Column) -> Column:
+def fields_as_written(record: Column) -> Column:
+    """The fields of a valid record, with their quotes."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def could_begin_record(line: Column) -> Column:
+    """Whether a line is a valid record, perhaps followed by CR, or the beginning of one that breaks off in quotes."""
+    is_plain = ~(line.contains('"') | line.contains("\r"))
+    return is_plain | is_spelled(line, rf"(?:(?:{_FIELD}),)*+(?:(?:{_FIELD})\r?|{_UNCLOSED})")

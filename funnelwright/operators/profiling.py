@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from funnelwright.functions.numbers import total
 from funnelwright.functions.text import fold
@@ -12,6 +12,8 @@ from funnelwright.operators.reshape import column_called, named, stack
 
 COUNTS = ("row_count", "null_count", "distinct_count")
 
+_LOAD_FIGURES = ("min_date", "max_date", "total_length", "multiline_rows", "multiline_length")
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per `column_name`, the `COUNTS`, and these figures over the values that aren't null:
@@ -21,7 +23,28 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     - For text only: the `folded_count` of distinct values without case and outer white space, the `blank_count` of rows
       that are then empty, and the `max_length`.
     """
-    types = list(dict.fromkeys([StringType(), *(field.dataType for field in rows.schema)]))
+    return _all_figures(rows).drop(*_LOAD_FIGURES)
+
+
+def count_columns(rows: DataFrame) -> DataFrame:
+    """Per `column_name`, just the `COUNTS`."""
+    return _all_figures(rows).select("column_name", *COUNTS)
+
+
+def control_totals(rows: DataFrame) -> DataFrame:
+    """What shows whether a table was copied whole. Per `column_name`, its `position` from 1, `data_type` and `COUNTS`,
+
+    - for dates, `min_date` and `max_date`; for text, the `total_length` in code points; all null without values;
+    - the `multiline_rows` whose value holds a line break, and the `multiline_length` of those values.
+    """
+    position = F.array_position(F.lit(rows.columns), F.col("column_name")).cast("int")
+    layout = named(position=position, data_type=F.element_at(F.lit([kind for _, kind in rows.dtypes]), position))
+    return _all_figures(rows).select("column_name", *layout, *COUNTS, *_LOAD_FIGURES)
+
+
+def _all_figures(rows: DataFrame) -> DataFrame:
+    """Spark computes only those of them that the caller selects."""
+    types = list(dict.fromkeys([StringType(), DateType(), *(field.dataType for field in rows.schema)]))
     # A value sits in the slot of its type, and the other slots are null.
     slots = [f"slot_{place}" for place in range(len(types))]
     cells = [
@@ -40,7 +63,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     spellings = [F.col(slot).cast("string") for slot in slots]
     is_time = [kind in (TimestampType(), TimestampNTZType()) for kind in types]
     text = F.coalesce(*(F.substring_index(own, ".", 1) if cut else own for own, cut in zip(spellings, is_time)))
-    count, string = F.col("count"), F.col(slots[0])
+    count, string, day = F.col("count"), F.col(slots[0]), F.col(slots[1])
+    length, is_multiline = count * F.length(string), string.contains("\n") | string.contains("\r")
     value = F.when(text.isNotNull(), F.struct(*slots, text.alias("text")))
     top = F.min(F.when(text.isNotNull(), F.struct(*named(rarity=-count, value=value))))
     is_text = F.col("column_name").isin([field.name for field in rows.schema if field.dataType == StringType()])
@@ -55,10 +79,10 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         folded_count=F.when(is_text, F.count_distinct(fold(string))),
         blank_count=F.when(is_text, total(F.when(fold(string) == "", count))),
         max_length=F.max(F.length(string)),
+        min_date=F.min(day),
+        max_date=F.max(day),
+        total_length=F.sum(length),
+        multiline_rows=total(F.when(is_multiline, count)),
+        multiline_length=total(F.when(is_multiline, length)),
     )
     return stack([counted, every_column]).groupBy("column_name").agg(*figures)
-
-
-def count_columns(rows: DataFrame) -> DataFrame:
-    """Per `column_name`, just the `COUNTS`."""
-    return profile_columns(rows).select("column_name", *COUNTS)

@@ -66,7 +66,7 @@ class BatchLog(BatchOutput):
 
 
 class Snapshot(BatchOutput):
-    """A report that each batch replaces. Two folders take turns, so the last edition stays while the next is written."""
+    """A report that each batch replaces. Two folders take turns, so one edition stays while the next is written."""
 
     def folder_of(self, batch: int) -> str:
         return f"{self._folder}/{'odd' if batch % 2 else 'even'}-batches"

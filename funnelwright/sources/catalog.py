@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from funnelwright.functions.periods import period_start
 from funnelwright.operators.reshape import column_called, no_rows
-from funnelwright.sources.paths import absolute
+from funnelwright.session import session_settings
+from funnelwright.sources.paths import absolute, exists
+
+MONTH, DELIVERY = "month", "delivery"
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class Buckets(NamedTuple):
@@ -18,13 +26,32 @@ class Buckets(NamedTuple):
     number: int
     key: str
 
+    def declare(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.bucketBy(self.number, self.key).sortBy(self.key)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """One task per bucket writes one file; otherwise every task would write a file for every bucket."""
+        return rows.repartition(self.number, self.key)
+
+
+class Months(NamedTuple):
+    """Storage in one partition per calendar month of `day`. A filter on the added column `month` skips the others."""
+
+    day: str
+
+    def declare(self, rows: DataFrame) -> DataFrameWriter:
+        return self.arrange(rows).write.partitionBy(MONTH)
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Each month's rows together, in as many tasks as their size calls for. Undated rows form a null month."""
+        return rows.withColumn(MONTH, period_start(self.day, "month")).hint("rebalance", MONTH)
+
+
+Layouts = Mapping[str, Buckets | Months]
+
 
 def reset_tables(
-    spark: SparkSession,
-    schemas: Mapping[str, StructType],
-    database: str,
-    location: str,
-    buckets: Mapping[str, Buckets] | None = None,
+    spark: SparkSession, schemas: Mapping[str, StructType], database: str, location: str, layouts: Layouts | None = None
 ) -> None:
     """Drop the tables, children first, and create them typed and empty under `location`.
 
@@ -36,21 +63,73 @@ def reset_tables(
     for name in reversed(list(schemas)):
         spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", args={"name": f"{database}.{name}"})
     for name, schema in schemas.items():
-        writer = no_rows(spark, schema).write
-        if buckets and name in buckets:
-            writer = writer.bucketBy(*buckets[name]).sortBy(buckets[name].key)
-        writer.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=f"{location}/{name}")
+        empty = no_rows(spark, schema)
+        writer = layouts[name].declare(empty) if layouts and name in layouts else empty.write
+        with session_settings(spark, {_OVERWRITE_MODE: "static"}):
+            writer.saveAsTable(f"{database}.{name}", format="parquet", mode="overwrite", path=f"{location}/{name}")
 
 
-def load_tables(tables: Mapping[str, DataFrame], database: str, buckets: Mapping[str, Buckets] | None = None) -> None:
+def load_tables(tables: Mapping[str, DataFrame], database: str, layouts: Layouts | None = None) -> None:
     """Replace the rows of existing tables, in the order given. Columns are matched by name."""
     for name, rows in tables.items():
-        if buckets and name in buckets:
-            # One task per bucket writes one file; otherwise every task would write a file for every bucket.
-            rows = rows.repartition(*buckets[name])
-        target = f"{database}.{name}"
-        columns = map(column_called, rows.sparkSession.table(target).columns)
-        rows.select(*columns).write.insertInto(target, overwrite=True)
+        _overwrite(layouts[name].arrange(rows) if layouts and name in layouts else rows, f"{database}.{name}", "static")
+
+
+def replace_tables(tables: Mapping[str, DataFrame], database: str, location: str) -> dict[str, DataFrame]:
+    """Make each frame a table with its own columns, whatever was there before, and return the tables as stored."""
+    spark = next(iter(tables.values())).sparkSession
+    reset_tables(spark, {name: rows.schema for name, rows in tables.items()}, database, location)
+    load_tables(tables, database)
+    return {name: spark.table(f"{database}.{name}") for name in tables}
+
+
+class MonthlyTable:
+    """A table that grows by named deliveries. It is partitioned by the `month` of `day`, and within that by `delivery`.
+
+    A delivery owns its partitions. So it never rewrites another's rows, however old its months are, and loading it
+    again, also after a stop, just replaces its own. The table is created under `location`, or found again there.
+    """
+
+    def __init__(self, spark: SparkSession, schema: StructType, day: str, database: str, name: str, location: str):
+        self._spark, self._name, self._months = spark, f"{database}.{name}", Months(day)
+        self._empty = no_rows(spark, schema)
+        if not spark.catalog.tableExists(self._name):
+            location = absolute(spark, location)
+            _create_database(spark, database, location)
+            spark.sql(
+                f"CREATE TABLE IDENTIFIER(:name) ({schema.toDDL()}, {MONTH} date, {DELIVERY} string) USING parquet"
+                f" PARTITIONED BY ({MONTH}, {DELIVERY}) OPTIONS (partitionOverwriteMode 'dynamic')"
+                f" LOCATION {_literal(f'{location}/{name}')}",
+                args={"name": self._name},
+            )
+            if exists(spark, f"{location}/{name}"):
+                spark.catalog.recoverPartitions(self._name)
+
+    def read(self, months: Collection[date | None] | None = None) -> DataFrame:
+        """All rows, or those of the `months` with the given first days. Spark opens no file of another month."""
+        rows, month = self._spark.table(self._name), F.col(MONTH)
+        if months is None:
+            return rows
+        return rows.where(month.isin([str(day) for day in months if day]) | (month.isNull() & F.lit(None in months)))
+
+    def empty(self) -> None:
+        """Withdraw every delivery."""
+        for delivery in _distinct(self.read(), F.col(DELIVERY)):
+            self.load(self._empty, delivery)
+
+    def load(self, rows: DataFrame, delivery: str) -> set[date | None]:
+        """Make `rows` the content of the named `delivery`, and return the months that it has rows in."""
+        if not delivery:
+            raise ValueError("A delivery needs a name.")
+        arranged = self._months.arrange(rows.withColumn(DELIVERY, F.lit(delivery)))
+        months = _distinct(rows, period_start(self._months.day, "month"))
+        _overwrite(arranged, self._name, "dynamic")
+        # A corrected delivery may lack a month that it had before, and a dynamic overwrite doesn't reach that.
+        for month in _distinct(self.read().where(F.col(DELIVERY) == delivery), F.col(MONTH)) - months:
+            partition = f"{MONTH} = {_literal(str(month)) if month else 'NULL'}, {DELIVERY} = :delivery"
+            statement = f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({partition}) SELECT * FROM {{nothing}}"
+            self._spark.sql(statement, args={"name": self._name, "delivery": delivery}, nothing=self._empty)
+        return months
 
 
 def attach_tables(spark: SparkSession, schemas: Mapping[str, StructType], database: str, location: str) -> None:
@@ -62,6 +141,18 @@ def attach_tables(spark: SparkSession, schemas: Mapping[str, StructType], databa
             spark.catalog.createTable(f"{database}.{name}", f"{location}/{name}", "parquet", schema)
 
 
+def _overwrite(rows: DataFrame, table: str, mode: str) -> None:
+    with session_settings(rows.sparkSession, {_OVERWRITE_MODE: mode}):
+        rows.select(*map(column_called, rows.sparkSession.table(table).columns)).write.insertInto(table, overwrite=True)
+
+
+def _distinct(rows: DataFrame, partition: Column) -> set:
+    return {value for (value,) in rows.select(partition).distinct().collect()}
+
+
 def _create_database(spark: SparkSession, database: str, location: str) -> None:
-    quoted = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION '{quoted}'", args={"name": database})
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {_literal(location)}", args={"name": database})
+
+
+def _literal(text: str) -> str:
+    return "'{}'".format(text.replace("\\", "\\\\").replace("'", "\\'"))

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 import csv
-import re
 import uuid
 from collections.abc import Collection, Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from funnelwright.functions.parsing import fields_as_written, unquote
 from funnelwright.operators.reshape import column_called, no_rows, stack
-from funnelwright.sources.paths import refuse_to_overwrite_input
+from funnelwright.sources.csv_records import read_records
+from funnelwright.sources.paths import exact_path, refuse_to_overwrite_input
 
-# A quoted value may hold line breaks, so a file can't be split among readers. Bounded files keep reads parallel.
+# A quoted value may hold line breaks, so sharing a file among tasks costs an extra step. Bounded files don't need it.
 MAX_RECORDS_PER_FILE = 2_000_000
 
+# A file of more than this many times `spark.sql.files.maxPartitionBytes` is worth that step.
+_MAX_BLOCKS_PER_TASK = 2
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # The reader puts this in place of an unquoted empty field and then turns it into null. With the default, empty text,
@@ -32,7 +35,38 @@ def read_csv_typed(
 
     `null_values` lists further spellings of null, such as `NA`. A header that differs from the schema or a value that
     doesn't fit its type stops the read; use `sources.feeds` for files that may be damaged.
+
+    A small file is one task's work. A large one is shared among tasks, which gives the same rows, provided that its
+    quoting strictly follows RFC 4180. That is found out at once; if it doesn't, the file too is left to one task.
+    """
+    block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_large = (F.col("length") > _MAX_BLOCKS_PER_TASK * block_bytes).alias("is_large")
+    listing = spark.read.format("binaryFile").load(path).select("_metadata.file_path", is_large)
+    large = {file for file, _ in listing.where("is_large").collect()}
+    if not large:
+        return _read_file_by_file(spark, path, schema, null_values)
+    records = read_records(spark, sorted(map(exact_path, large)))
+    shared = large - {file for (file,) in records.damaged.collect()}
+    parts = [_typed_records(records.rows, schema, null_values).select("values.*")]
+    if others := [exact_path(file) for file, _ in listing.collect() if file not in shared]:
+        parts.append(_read_file_by_file(spark, others, schema, null_values))
+    return stack(parts)
+
+
+def read_csv_numbered(spark: SparkSession, path: str, schema: StructType, null_values: Sequence[str] = ()) -> DataFrame:
+    """Like `read_csv_typed`, with each record's position in its file as `record_no`, from 1 after the header.
+
+    Every file is shared among tasks, and one with invalid quoting is refused.
     """
+    records = read_records(spark, path)
+    if damaged := records.damaged.first():
+        raise ValueError(f"{damaged.file_name} has a stray or unclosed quote, so its records can't be told apart.")
+    return _typed_records(records.rows, schema, null_values).select("record_no", "values.*")
+
+
+def _read_file_by_file(
+    spark: SparkSession, path: str | list[str], schema: StructType, null_values: Sequence[str] = ()
+) -> DataFrame:
     reader = spark.read.options(**_DIALECT, multiLine=True, nullValue=_NULL_TOKEN, enforceSchema=False, mode="FAILFAST")
     if not null_values:
         return reader.schema(schema).csv(path)
@@ -41,6 +75,29 @@ def read_csv_typed(
     return text.select([F.when(~raw.isin(*null_values), raw.cast(to.dataType)).alias(to.name) for raw, to in values])
 
 
+def _typed_records(records: DataFrame, schema: StructType, null_values: Sequence[str]) -> DataFrame:
+    """The `record_no` and the typed `values` of all records but the headers."""
+    fields = F.col("fields")
+
+    def refusal(fault: str) -> Column:
+        return F.raise_error(F.format_string("Line %d of %s %s.", "line_no", "file_name", F.lit(fault)))
+
+    def value(place: int, column: StructField) -> Column:
+        text = unquote(fields[place])
+        typed = F.coalesce(text.try_cast(column.dataType), refusal(f"has an unreadable {column.name}"))
+        return F.when((fields[place] != "") & ~text.isin(*null_values), typed).alias(column.name)
+
+    names = F.transform(fields, lambda field: F.lower(unquote(field)))
+    is_data = (
+        F.when(F.size(fields) != len(schema), refusal(f"doesn't have {len(schema)} fields"))
+        .when(F.col("record_no") > 0, True)
+        .when(names != F.lit([name.lower() for name in schema.names]), refusal("isn't the header of the schema"))
+    )
+    # Behind a generator, the optimizer can't copy the splitting into every value.
+    split = records.withColumn("fields", F.explode(F.array(fields_as_written(F.col("text")))))
+    return split.where(is_data).select("record_no", F.struct(*map(value, range(len(schema)), schema)).alias("values"))
+
+
 def read_csv_by_name(
     spark: SparkSession,
     path: str,
@@ -70,7 +127,7 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     layouts = {}
     for file, line in sorted(lines.groupBy("file_path").agg(F.min_by("value", "position")).collect()):
         header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
-        layouts.setdefault(header, []).append(re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file)))
+        layouts.setdefault(header, []).append(exact_path(file))
     return layouts
 
 
@@ -88,4 +145,4 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("overwrite").options(
         **_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", maxRecordsPerFile=MAX_RECORDS_PER_FILE
     ).csv(path)
-    return read_csv_typed(rows.sparkSession, path, rows.schema)
+    return _read_file_by_file(rows.sparkSession, path, rows.schema)

@@ -54,7 +54,8 @@ class Marker:
 class MergedTable:
     """The table `<folder>/rows`. Of all rows with one `key`, an integer that is never null, the first by `order` stays.
 
-    That rule makes the result independent of how the rows are batched, ordered or repeated. One job may write at a time.
+    That rule makes the result independent of how the rows are batched, ordered or repeated. One job may write at a
+    time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: str, order: Sequence[Column]):

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from urllib.parse import urlparse
+import re
+from urllib.parse import unquote, urlparse
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(target) and files.getFileStatus(target).isFile()
 
 
+def exact_path(file_name: str) -> str:
+    """The path under which a reader finds just the file whose `_metadata.file_path` is `file_name`."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(file_name))
+
+
 def refuse_to_overwrite_input(rows: DataFrame, path: str) -> None:
     """Raise if `rows` is read from `path`. Spark empties a folder before it writes, so the input would be lost."""
     files, target = resolve(rows.sparkSession, path)

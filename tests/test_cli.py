@@ -64,14 +64,15 @@ def test_exports_of_other_systems_can_be_cleaned(spark, tmp_path):
     assert_rows(candidates, [(1, "Kim", "Unknown", None, None, None, False, "East")])
 
 
-def test_files_of_unknown_layout_replace_a_table(spark, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--by-line"]])
+def test_files_of_unknown_layout_replace_a_table(spark, tmp_path, options):
     # The records and the damaged line are made up for the test.
     deliveries = {"old": ["other\nx\n"], "new": ["id,a.b,ok\n1,2,true\n\n3\n", "when,id,a.b\n2024-01-05,NA,2.5\n"]}
     for folder, files in deliveries.items():
         (tmp_path / folder).mkdir()
         for number, text in enumerate(files):
             (tmp_path / folder / f"{number}.csv").write_text(text)
-        main(["load-csv", f"{tmp_path}/{folder}", "landing", "things", f"{tmp_path}/tables"])
+        main(["load-csv", f"{tmp_path}/{folder}", "landing", "things", f"{tmp_path}/tables", *options])
     table = spark.table("landing.things")
     assert table.dtypes == [("id", "bigint"), ("when", "string"), ("a.b", "double"), ("ok", "boolean")]
     assert_rows(table, [(1, None, 2.0, True), (None, "2024-01-05", 2.5, None)])
@@ -94,6 +95,8 @@ def test_the_jobs_hand_over_through_folders_and_tables(spark, small_dir, tmp_pat
     credentials = ["--user", "app", "--password-variable", "WAREHOUSE_PASSWORD"]
     main(["publish", "--from-database", "by_hand", database.url, *credentials])
     assert_matches_sql(read_jdbc(spark, database, "offers"), "clean_offers", small_dir)
+    main(["import", database.url, "copied_back", f"{tmp_path}/copies", *credentials, "--connections", "2"])
+    assert_matches_sql(spark.table("copied_back.offers"), "clean_offers", small_dir)
 
 
 @pytest.mark.parametrize(
@@ -109,3 +112,17 @@ def test_the_jobs_hand_over_through_folders_and_tables(spark, small_dir, tmp_pat
 def test_mistakes_are_refused_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         main(arguments.split())
+
+
+def test_one_export_is_loaded_by_a_table_name_or_by_its_columns(spark, tmp_path):
+    (tmp_path / "stages.csv").write_text('stage_name,stage_order\n"Phone\nScreen",2\n')
+    for schema in ("funnel_stages", "stage_name string, stage_order int"):
+        main(["load-export", f"{tmp_path}/stages.csv", schema, "landing", "stages", f"{tmp_path}/tables"])
+        assert_rows(spark.table("landing.stages"), [(1, "Phone\nScreen", 2)])
+
+
+def test_named_deliveries_of_events_add_up(spark, dataset, tmp_path):
+    for name, when in [("week 1", 0), ("week 6", 35), ("week 1", 0)]:
+        events = f"{dataset(stage_events=events_from([(1, 'Phone Screen', when)]))}/stage_events.parquet"
+        main(["load-events", events, name, "delivered", "events", str(tmp_path)])
+    assert_rows(spark.table("delivered.events").select("month", "delivery"), [(day(0), "week 1"), (day(31), "week 6")])
