@@ -1,7 +1,7 @@
 """The clean candidates and offers as stored tables, kept current with imports and corrections.
 
-A stored row carries what decided that it wins: a candidate's channel as it was entered, an offer's last change. New rows
-compete with that, so the outcome doesn't depend on how they are batched, ordered or repeated.
+A stored row carries what decided that it wins: a candidate's channel as it was entered, an offer's last change. New
+rows compete with that, so the outcome doesn't depend on how they are batched, ordered or repeated.
 """
 
 from __future__ import annotations

@@ -113,7 +113,8 @@ class CandidateStatus(BatchwiseJob):
         in_order = "event_date", "event_id", "stage_name", "outcome", "recruiter_id"
         dated = events.select("candidate_id", *in_order).dropna(subset=["candidate_id", "event_date"])
         summary = named(events=F.count("*"), first_date=F.min("event_date"), latest=F.max(F.struct(*in_order)))
-        dates = named(last_event_date="latest.event_date", days_in_process=F.datediff("latest.event_date", "first_date"))
+        last_date = F.col("latest.event_date")
+        dates = named(last_event_date=last_date, days_in_process=F.datediff(last_date, "first_date"))
         candidates = first_deliveries(dated, "event_id").groupBy("candidate_id").agg(*summary)
         return candidates.select("candidate_id", "latest.*", "events", *dates)
 

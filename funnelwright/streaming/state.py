@@ -51,7 +51,11 @@ def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
 
 
 def changelog(
-    versions: DataFrame, key: str, rank: Sequence[Column], columns: Sequence[Column | str], facts: DataFrame | None = None
+    versions: DataFrame,
+    key: str,
+    rank: Sequence[Column],
+    columns: Sequence[Column | str],
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """How the table of each key's winning version changes, as rows of `columns` with a signed `weight`.
 

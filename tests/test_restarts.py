@@ -80,8 +80,8 @@ def test_clean_events_are_only_appended_also_after_a_stop_within_a_batch(spark,
 
     class FailsWhileWriting(CleanEvents):
         def _prepare(self, events):
-            outcome = F.when(F.col("event_id") == last_new, F.raise_error("connection lost")).otherwise(F.col("outcome"))
-            return super()._prepare(events).withColumn("outcome", outcome)
+            failure = F.when(F.col("event_id") == last_new, F.raise_error("connection lost"))
+            return super()._prepare(events).withColumn("outcome", failure.otherwise(F.col("outcome")))
 
     with pytest.raises(StreamingQueryException, match="connection lost"):
         FailsWhileWriting(spark, str(tmp_path), raw.recruiters).catch_up(arriving)
@@ -144,7 +144,7 @@ def test_a_second_delivery_under_a_merged_date_is_merged_too(spark, dataset, tmp
     assert_rows(merged.select("candidate_id", "source_channel"), [(1, "LinkedIn"), (2, "Fairs")])
 
 
-@pytest.mark.parametrize(("name", "exists"), [("merge_candidate_imports", "true"), ("upsert_offer_changes", "!is_deleted")])
+@pytest.mark.parametrize("name, exists", [("merge_candidate_imports", "true"), ("upsert_offer_changes", "!is_deleted")])
 def test_the_stored_files_are_the_merged_table_and_hold_no_earlier_version(spark, awkward_dir, tmp_path, name, exists):
     merged = QUERIES[name](spark, awkward_dir, str(tmp_path))
     every_file = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))

@@ -60,7 +60,7 @@ def test_the_weights_add_up_to_the_join_after_every_batch(spark, tmp_path):
         key = rng.choice([0, rng.randrange(-70, 70), 2**63 - 1 - rng.randrange(3)])
         if rng.random() < 0.5:
             return key, True, None, None, day(rng.randrange(3))
-        return key, False, rng.choice([None, *range(30)]), rng.choice([None, "", "z", "é", "￿", "😀", '"']), None
+        return key, False, rng.choice([None, *range(30)]), rng.choice([None, "", "z", "é", "\uffff", "😀", '"']), None
 
     def joined(rows):
         facts = rows.where("is_fact").select("id", "day")
@@ -73,14 +73,14 @@ def test_the_weights_add_up_to_the_join_after_every_batch(spark, tmp_path):
         seen += rows
         for text, when, weight in changes:
             table[text, when] += weight
-        versions = [(rank is None, rank, text is None, text, key) for key, is_fact, rank, text, _ in seen if not is_fact]
+        versions = [(rank is None, rank, text is None, text, key) for key, fact, rank, text, _ in seen if not fact]
         winners = {key: text for *_, text, key in sorted(versions, reverse=True)}
         assert table == Counter((winners[key], when) for key, is_fact, *_, when in seen if is_fact and key in winners)
     assert any(weight < 0 for changes in emitted for *_, weight in changes)
 
 
 def test_what_a_batch_of_offer_changes_writes_does_not_grow_with_the_offers(spark, tmp_path):
-    offers = frame(spark, RAW_SCHEMAS["offers"], [(number, 1, day(number % 60), None, True) for number in range(60_000)])
+    offers = frame(spark, RAW_SCHEMAS["offers"], [(key, 1, day(key % 60), None, True) for key in range(60_000)])
     changes = [(change, moment(90), True, 6_001 * change) for change in range(10)]
     deliveries = [frame(spark, RAW_SCHEMAS["offer_changes"], rows) for rows in ([], changes)]
     job = AcceptanceTrend(spark, str(tmp_path), offers)
