@@ -17,7 +17,8 @@ T = TypeVar("T")
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-MAX_BROADCAST_VALUES = 2_000_000
+BROADCAST_VALUES_SETTING = "spark.funnelwright.maxBroadcastValues"
+DEFAULT_BROADCAST_VALUES = 2_000_000
 
 _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -66,12 +67,14 @@ def store(rows: DataFrame, purpose: str, write: Callable[[DataFrame, str], DataF
 
 
 def broadcast_if_few(stored: DataFrame, values_per_row: Column | None = None) -> DataFrame:
-    """Mark a stored table of small fixed-size values for broadcast if it holds at most `MAX_BROADCAST_VALUES`.
+    """Mark a stored table of small fixed-size values for the way in which it is joined to texts.
 
-    That spares the texts it is joined to a shuffle. A larger table is left to a shuffle join.
+    Up to `spark.funnelwright.maxBroadcastValues` are broadcast, which spares the texts a shuffle. More are joined by a
+    shuffle and a hash table, which at least spares them a sort. The result is the same.
     """
+    most = int(stored.sparkSession.conf.get(BROADCAST_VALUES_SETTING, str(DEFAULT_BROADCAST_VALUES)))
     values = stored.count() if values_per_row is None else stored.agg(F.sum(values_per_row)).first()[0] or 0
-    return F.broadcast(stored) if values <= MAX_BROADCAST_VALUES else stored
+    return F.broadcast(stored) if values <= most else stored.hint("shuffle_hash")
 
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *ingredients: object) -> Callable[[], T]:

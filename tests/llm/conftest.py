@@ -1,6 +1,9 @@
 import pytest
 
 from funnelwright.llm import queries
+from funnelwright.llm.corpus import BROADCAST_VALUES_SETTING
+from funnelwright.operators import skew
+from funnelwright.session import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -11,3 +14,11 @@ def piece_model() -> str:
 @pytest.fixture(scope="session")
 def word_tokenizer() -> str:
     return queries.tokenizer_file(queries.PACKING_TOKENIZER)
+
+
+@pytest.fixture
+def nothing_broadcast(spark, monkeypatch):
+    """Makes every table too large to broadcast, so that small data takes the joins that a large corpus does."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
+    with session_settings(spark, {BROADCAST_VALUES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -59,6 +59,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, planted, word_tokenize
     assert b"".join(row.ids for row in pieces) == np.concatenate(expected).astype("<u4").tobytes()
 
 
+def test_a_corpus_too_large_for_broadcasts_gives_the_same_sequences(spark, planted, request):
+    folder, _ = planted
+    with_broadcasts = sorted(corpus_pipeline.run(spark, folder).collect())
+    request.getfixturevalue("nothing_broadcast")
+    assert sorted(corpus_pipeline.run(spark, folder).collect()) == with_broadcasts
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for _, stage in corpus_pipeline.STAGES[1:4]:
+        plan = stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_odd_rows_and_empty_tables(spark, planted, name, stage):
     folder, texts = planted
