@@ -1,74 +1,173 @@
-"""Removing runs of lines that repeat across a corpus, with built-in Spark functions only."""
+"""Removing runs of lines that repeat across a corpus, with built-in Spark functions only.
+
+A rolling hash over the hashes of a text's lines cuts it into chunks. The cuts depend on nearby lines alone, so a
+passage falls into the same chunks wherever it stands, and those that occurred before are removed. That leaves the ends
+of the passage, which share their chunks with other lines. There the match is extended line by line, by the rolling
+hashes that are at hand, which also finds the passages that are too short to hold a chunk. Nothing goes before its bytes
+are compared.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from funnelwright.llm.corpus import WORD, broadcast_if_few, one_row_per_id, store
 from funnelwright.llm.expressions import let
 from funnelwright.operators.reshape import named
+from funnelwright.operators.skew import lookup
 from funnelwright.workspace import scratch_scope
 
+_SPAN = ("doc_id", "first_line", "n_lines")
+
+# A chunk has at most this many times `min_lines` lines.
+_MAX_WINDOWS_PER_CHUNK = 4
+
 
 def line_chunks(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Every `min_lines` consecutive lines of each text, as chunks `(doc_id, first_line, n_lines, content)`.
+    """Each text of at least `min_lines` lines, cut into chunks `(doc_id, first_line, n_lines, digest, windows)`.
 
-    Lines end at line feeds and count from 0. Chunks overlap, so a passage of at least `min_lines` lines is covered by
-    the same chunks wherever it stands, whatever its neighbours. A text with fewer lines has no chunks.
+    Lines end at line feeds and count from 0. `windows` holds the rolling hash of the `min_lines` lines from each line
+    on. A chunk begins where that is the lowest within `min_lines` lines to either side, or where it stops changing, as
+    it does in a run of equal lines. A stretch without such a place is cut at fixed steps from its own beginning.
     """
     if min_lines < 2:
         raise ValueError("min_lines must be at least 2.")
 
-    def chunks(lines: Column) -> Column:
-        def chunk(start: Column) -> Column:
-            content = F.concat_ws("\n", *(lines[start + step] for step in range(min_lines)))
-            return F.struct(*named(first_line=start, n_lines=F.lit(min_lines), content=content))
+    def chunks(hashes: Column, windows: Column) -> Column:
+        def chunk(start: Column, end: Column) -> Column:
+            own_hashes, own_windows = (F.slice(values, start + 1, end - start) for values in (hashes, windows))
+            parts = named(first_line=start, n_lines=end - start, digest=F.xxhash64(own_hashes), windows=own_windows)
+            return F.struct(*parts)
 
-        return F.when(F.size(lines) >= min_lines, F.transform(F.sequence(F.lit(0), F.size(lines) - min_lines), chunk))
+        def stretch(start: Column, end: Column) -> Column:
+            step = _MAX_WINDOWS_PER_CHUNK * min_lines
+            return F.transform(F.sequence(start, end - 1, F.lit(step)), lambda at: chunk(at, F.least(at + step, end)))
 
-    return docs.select("doc_id", F.inline(let(F.split("text", "\n"), chunks)))
+        def between(cuts: Column) -> Column:
+            return F.flatten(F.zip_with(cuts, F.array_append(F.slice(cuts, 2, F.size(cuts)), F.size(hashes)), stretch))
 
+        return let(_cuts(windows, min_lines), between)
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+    def of_lines(hashes: Column) -> Column:
+        windows = _rolling_hashes(hashes, min_lines)
+        return F.when(F.size(hashes) >= min_lines, let(windows, lambda rolled: chunks(hashes, rolled)))
+
+    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    return docs.select("doc_id", F.inline(let(line_hashes, of_lines)))
+
+
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, extend: bool = True) -> DataFrame:
     """`docs` without the runs of `min_lines` or more lines that occurred before: under a smaller id, or further up.
 
     `text` holds the remaining lines, and the new column `removed_chunks` lists the others as runs
-    `(first_line, n_lines)` that don't overlap. Hashes only pick out the `line_chunks` that may repeat; one is removed
-    if its bytes equal those of one that ends before it begins. A line that repeats without a neighbour stays, and so
-    does a run of nothing but white space. Blank lines count as lines. One line that stands `2 * min_lines` times or
-    more in a row repeats its own first `min_lines` lines, so at most those stay.
-
-    Null and empty texts stay as they are, and a copy of an earlier text of several lines becomes empty. Rows without an
-    id are left out, and rows with one id count as one document (see `one_row_per_id`). Other columns pass through,
-    except that an existing `removed_chunks` is replaced.
+    `(first_line, n_lines)` that don't overlap. Hashes only pick out what may repeat; it is removed if its bytes equal
+    those of lines that end before it begins. Without `extend`, only whole `line_chunks` are, which is cheaper.
+
+    A line that repeats without a neighbour stays, and so does a run of nothing but white space. Blank lines count as
+    lines. One line that stands `2 * min_lines` times or more in a row repeats its own first `min_lines` lines, so at
+    most those stay.
+
+    Null and empty texts stay as they are, a text of any length is searched whole, and a copy of an earlier text of
+    several lines becomes empty. Rows without an id are left out, and rows with one id count as one document (see
+    `one_row_per_id`). Other columns pass through, but for an existing `removed_chunks`. An empty table stays empty.
     """
     docs = one_row_per_id(docs.drop("removed_chunks"))
-    chunks = line_chunks(docs, min_lines).withColumn("digest", F.xxhash64("content"))
-    start = F.struct("doc_id", F.col("first_line").alias("line"))
-    end = F.struct("doc_id", (F.col("first_line") + F.col("n_lines")).alias("line"))
     with scratch_scope(docs.sparkSession) as keep:
-        digests = store(chunks.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
-        suspects = store(chunks.join(broadcast_if_few(digests), "digest", "left_semi").drop("digest"), "suspect-chunks")
-        originals = store(suspects.groupBy("content").agg(F.min(end).alias("original_end")), "original-chunks")
-        runs = _runs_with_words(suspects.join(originals, "content").where(start >= F.col("original_end")))
-        spans = F.sort_array(F.collect_list(F.struct("first_line", "n_lines"))).alias("spans")
-        removed = broadcast_if_few(store(runs.groupBy("doc_id").agg(spans), "removed-chunks", keep), F.size("spans"))
+        chunks = _with_first_occurrences(store(line_chunks(docs, min_lines), "line-chunks"), min_lines)
+        suspects = chunks.where(F.col("first_end").isNotNull()).select(*_SPAN)
+        if extend:
+            suspects = suspects.union(_repeated_windows(chunks, min_lines))
+        runs = _runs_with_words(_confirmed(docs, store(_per_document(suspects), "suspect-lines")))
+        removed = broadcast_if_few(store(_per_document(runs), "removed-chunks", keep), F.size("spans"))
 
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(removed, "doc_id", "left")
     marked = rows.select("row.*", F.coalesce("spans", F.array()).alias("removed_chunks"))
     return marked.withColumn("text", _without(F.col("text"), F.col("removed_chunks")))
 
 
+def _rolling_hashes(hashes: Column, width: int) -> Column:
+    """The cyclic polynomial of every `width` consecutive hashes (Cohen, 1997)."""
+
+    def rotated(value: Column, bits: int) -> Column:
+        return F.shiftleft(value, bits % 64).bitwiseOR(F.shiftrightunsigned(value, -bits % 64))
+
+    def window(start: Column) -> Column:
+        return reduce(Column.bitwiseXOR, (rotated(hashes[start + step], width - 1 - step) for step in range(width)))
+
+    return F.transform(F.sequence(F.lit(0), F.size(hashes) - width), window)
+
+
+def _cuts(windows: Column, reach: int) -> Column:
+    def is_cut(line: Column) -> Column:
+        own = windows[line]
+        sides = [own < F.get(windows, line - step) for step in range(1, reach + 1)]
+        sides += [own <= F.get(windows, line + step) for step in range(1, reach + 1)]
+        is_lowest = reduce(and_, (F.coalesce(side, F.lit(False)) for side in sides))
+        begins_run = own.eqNullSafe(F.get(windows, line + 1)) & ~own.eqNullSafe(F.get(windows, line - 1))
+        return (line == 0) | is_lowest | begins_run
+
+    return F.filter(F.sequence(F.lit(0), F.size(windows) - 1), is_cut)
+
+
+def _first_end() -> Column:
+    return F.min(F.struct("doc_id", (F.col("first_line") + F.col("n_lines")).alias("line"))).alias("first_end")
+
+
+def _occurred_before() -> Column:
+    return F.coalesce(F.struct("doc_id", F.col("first_line").alias("line")) >= F.col("first_end"), F.lit(False))
+
+
+def _with_first_occurrences(chunks: DataFrame, min_lines: int) -> DataFrame:
+    """`chunks` with the `first_end` of their digest, if they have `min_lines` or more and it occurs several times."""
+    long_enough = chunks.where(F.col("n_lines") >= min_lines)
+    digests = long_enough.groupBy("digest").agg(_first_end(), F.count("*").alias("copies"))
+    repeated = store(digests.where("copies > 1").drop("copies"), "repeated-chunks")
+    return store(lookup(chunks, repeated, "digest"), "line-chunks")
+
+
+def _repeated_windows(chunks: DataFrame, min_lines: int) -> DataFrame:
+    """The windows that share their rolling hash with another, leaving out those inside a chunk that occurred before."""
+    is_settled = _occurred_before() & (F.col("step") + min_lines <= F.col("n_lines"))
+    window = named(first_line=F.col("first_line") + F.col("step"), n_lines=F.lit(min_lines))
+    windows = chunks.select("*", F.posexplode("windows").alias("step", "rolled")).where(~is_settled)
+    windows = windows.select("doc_id", *window, "rolled")
+    repeated = store(windows.groupBy("rolled").count().where("count > 1").drop("count"), "repeated-windows")
+    return lookup(windows, repeated, "rolled", "inner").select(*_SPAN)
+
+
+def _per_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("first_line", "n_lines"))).alias("spans"))
+
+
+def _confirmed(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Those of each document's suspect `spans` whose bytes equal an earlier one's, with their `content`."""
+
+    def quoted(lines: Column) -> Column:
+        def with_content(span: Column) -> Column:
+            return span.withField("content", F.array_join(F.slice(lines, span.first_line + 1, span.n_lines), "\n"))
+
+        return F.transform("spans", with_content)
+
+    texts = docs.select("doc_id", "text").join(broadcast_if_few(suspects, F.size("spans")), "doc_id")
+    quotes = texts.select("doc_id", F.inline(let(F.split("text", "\n"), quoted)))
+    quotes = store(quotes.withColumn("digest", F.xxhash64("content")), "suspect-chunks")
+    originals = store(quotes.groupBy("digest", "content").agg(_first_end()), "original-chunks")
+    return lookup(quotes, originals, "digest", "inner", also_on=["content"]).where(_occurred_before())
+
+
 def _runs_with_words(chunks: DataFrame) -> DataFrame:
-    """Overlapping `line_chunks` joined into runs `(doc_id, first_line, n_lines)`, without those of only white space."""
-    in_text = Window.partitionBy("doc_id").orderBy("first_line")
+    """Overlapping chunks joined into runs `(doc_id, first_line, n_lines)`, without those of only white space."""
+    in_text = Window.partitionBy("doc_id").orderBy("first_line", "n_lines")
     start, end = F.col("first_line"), F.col("first_line") + F.col("n_lines")
-    flags = named(has_word=F.col("content").rlike(WORD), opens=start >= F.lag(end, default=0).over(in_text))
-    flagged = chunks.select("doc_id", "first_line", "n_lines", *flags)
+    reached = F.coalesce(F.max(end).over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    flagged = chunks.select(*_SPAN, *named(has_word=F.col("content").rlike(WORD), opens=start >= reached))
     numbered = flagged.withColumn("run", F.count_if("opens").over(in_text))
     extent = named(first_line=F.min(start), n_lines=F.max(end) - F.min(start), has_word=F.bool_or("has_word"))
-    return numbered.groupBy("doc_id", "run").agg(*extent).where("has_word").select("doc_id", "first_line", "n_lines")
+    return numbered.groupBy("doc_id", "run").agg(*extent).where("has_word").select(*_SPAN)
 
 
 def _without(text: Column, spans: Column) -> Column:

@@ -5,10 +5,14 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import unicodedata
 from collections import Counter, defaultdict
-from itertools import combinations
+from functools import cache
+from itertools import combinations, pairwise
 
+import numpy as np
 import xxhash
+import zstandard
 
 from tests.llm.corpora import lower_ascii, words_in
 
@@ -168,3 +172,109 @@ def chat_digests(turns) -> list[tuple]:
         learned = "".join(text for *_, role, text in sorted(own) if role == "assistant")
         results.append((conv_id, len(own), sha256(spoken), len(learned), sha256(learned)))
     return results
+
+
+def without_repeated_lines(texts: dict[int, str | None], min_lines: int, max_lines: int | None = None) -> dict:
+    """Tries every run of lines, of every length up to `max_lines`, against all that end before it."""
+    first_ends, kept = {}, {}
+    for doc_id, text in sorted(texts.items()):
+        lines, repeats = (text or "").split("\n"), []
+        for start in range(len(lines)):
+            for end in range(start + min_lines, min(len(lines), start + (max_lines or len(lines))) + 1):
+                if first_ends.setdefault("\n".join(lines[start:end]), (doc_id, end)) <= (doc_id, start):
+                    if not repeats or start not in repeats[-1]:
+                        repeats.append(set())
+                    repeats[-1].update(range(start, end))
+        gone = {line for run in repeats if any(words_in(lines[line]) for line in run) for line in run}
+        kept[doc_id] = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
+    return kept
+
+
+def compression_scores(texts, dictionaries, weights) -> list[float]:
+    """The logistic function of each text's compressed sizes, a kilobyte at a time and without the frames' 9 bytes."""
+    options = {"level": 3, "write_dict_id": False, "write_content_size": False}
+    sizes = np.zeros((len(texts), 2))
+    for pair in dictionaries:
+        for label, dictionary in enumerate(pair):
+            compress = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), **options).compress
+            for row, data in zip(sizes, map(str.encode, texts)):
+                size = sum(len(compress(data[start : start + 1024])) - 9 for start in range(0, len(data), 1024))
+                row[label] += size / len(data) / len(dictionaries)
+    return [1 / (1 + math.exp(-np.dot(weights, [1, bad - good, (bad + good) / 2]))) for bad, good in sizes]
+
+
+def lattice_scores(texts, probabilities: dict[str, float], rarest: float) -> list[float]:
+    """Each text's log10 probability by the forward recursion. The unknown piece and the end have that of `rarest`."""
+
+    @cache
+    def of_word(word: str) -> float:
+        forward = [0.0]
+        for end in range(1, len(word) + 1):
+            pieces = {start: probabilities.get(word[start:end]) for start in range(end)}
+            pieces[end - 1] = pieces[end - 1] or rarest / 0x110000
+            paths = [forward[start] + math.log(weight) for start, weight in pieces.items() if weight]
+            forward.append(max(paths) + math.log(sum(math.exp(path - max(paths)) for path in paths)))
+        return forward[-1] / math.log(10)
+
+    return [math.log10(rarest) + sum(of_word(f" {word}") for word in words_in(lower_ascii(text))) for text in texts]
+
+
+def text_vector(text: str) -> tuple[float, ...]:
+    """A text's six transformed statistics, followed by their sampling variances."""
+    words, kinds = words_in(text), [unicodedata.category(letter) for letter in text]
+    chars, lines = sum(map(len, words)), [line for line in text.split("\n") if words_in(line)]
+    shares = [
+        (sum(len(word) <= 3 for word in words), len(words) + 5),
+        (sum(one == other for one, other in pairwise(words)), len(words) + 5),
+        (kinds.count("Lu"), chars + 5),
+        (sum(kind[0] in "PS" for kind in kinds), chars + 5),
+        (len(lines) - len(set(lines)), len(lines) + 5),
+    ]
+    vector = math.log(chars / len(words)), *(math.asin(math.sqrt(count / total)) for count, total in shares)
+    return *vector, 1 / chars, *(1 / (4 * total) for _, total in shares)
+
+
+def squared_distances(vectors: np.ndarray, center: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    return np.einsum("...j,jk,...k->...", vectors - center, np.linalg.inv(covariance), vectors - center)
+
+
+def mcd(vectors: np.ndarray, noise: np.ndarray, consistency: float) -> tuple[np.ndarray, np.ndarray]:
+    """The center and regularised covariance of the tightest three quarters, by sorting and estimating thirty times."""
+    (count, size), found = vectors.shape, []
+
+    def regularised(plain: np.ndarray) -> np.ndarray:
+        return plain + np.diag(np.maximum(noise - np.diag(plain), 0) + noise * size / count)
+
+    low, median, high = np.quantile(vectors, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    deviations, shares = vectors - vectors.mean(axis=0), np.clip(0.75 * count - np.arange(count), 0, 1) / (0.75 * count)
+    starts = (vectors.mean(axis=0), deviations.T @ deviations / count), (median, np.diag(((high - low) / 1.349) ** 2))
+    for center, plain in starts:
+        for _ in range(30):
+            nearest = vectors[np.argsort(squared_distances(vectors, center, regularised(plain)))]
+            center = shares @ nearest
+            plain = consistency * ((nearest - center).T * shares) @ (nearest - center)
+        found.append((center, regularised(plain)))
+    return min(found, key=lambda estimate: np.linalg.det(estimate[1]))
+
+
+def outlier_distances(rows, prior_rows: int = 100) -> list[float]:
+    """The distance of each of the rows `(text, lang, source)` from the estimate of its source, language and corpus."""
+    measured = [(text_vector(text), cohort) for text, *cohort in rows]
+
+    @cache
+    def estimate(*cohort) -> tuple[np.ndarray, ...]:
+        members = {(own, *labels) for own, labels in measured if tuple(labels[: len(cohort)]) == cohort}
+        vectors, noises = np.hsplit(np.array([own for own, *_ in members]), 2)
+        noise = np.exp(np.log(noises).mean(axis=0))
+        # The nearest three quarters of a normal sample in six dimensions have 1 / 1.361 of its variance.
+        own = *mcd(vectors, noise, 1.361), noise
+        parent, weight = estimate(*cohort[:-1]) if cohort else own, len(members) / (len(members) + prior_rows)
+        center, covariance, noise = (weight * mine + (1 - weight) * theirs for mine, theirs in zip(own, parent))
+        return center, covariance + weight * (1 - weight) * np.outer(own[0] - parent[0], own[0] - parent[0]), noise
+
+    distances = []
+    for own, cohort in measured:
+        center, covariance, noise = estimate(*cohort)
+        widening = max(1, np.mean(np.array(own[6:]) / noise))
+        distances.append(math.sqrt(squared_distances(np.array(own[:6]), center, widening * covariance)))
+    return distances

@@ -1,11 +1,11 @@
 import random
-from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from funnelwright.llm.line_dedup import line_chunks, remove_repeated_lines
-from tests.llm.corpora import ODD_TEXTS, documents, paragraphs, with_clashing_columns, words_in
+from tests.llm import brute_force
+from tests.llm.corpora import ODD_TEXTS, documents, paragraphs, with_clashing_columns
 
 
 def corpus(seed):
@@ -16,36 +16,54 @@ def corpus(seed):
     return dict(enumerate([*texts, f"{passage}\n{passage}", *ODD_TEXTS, *ODD_TEXTS]))
 
 
-def keep_first_occurrences(texts, min_lines):
-    """Tries every run of lines, of every length, against all that end before it."""
-    first_ends, kept = {}, {}
-    for doc_id, text in sorted(texts.items()):
-        lines, repeats = (text or "").split("\n"), []
-        for start, end in combinations(range(len(lines) + 1), 2):
-            run = "\n".join(lines[start:end])
-            if end - start >= min_lines and first_ends.setdefault(run, (doc_id, end)) <= (doc_id, start):
-                if not repeats or start not in repeats[-1]:
-                    repeats.append(set())
-                repeats[-1].update(range(start, end))
-        gone = {line for run in repeats if any(words_in(lines[line]) for line in run) for line in run}
-        kept[doc_id] = text and "\n".join(line for number, line in enumerate(lines) if number not in gone)
-    return kept
+def deduplicated(spark, texts, min_lines=2, **options):
+    result = remove_repeated_lines(documents(spark, texts.items()), min_lines, **options)
+    return dict(result.select("doc_id", "text").collect())
 
 
-def deduplicated(spark, texts, min_lines=2):
-    return dict(remove_repeated_lines(documents(spark, texts.items()), min_lines).select("doc_id", "text").collect())
+def cuts_of(spark, *texts):
+    chunks = sorted(line_chunks(documents(spark, enumerate("\n".join(lines) for lines in texts))).collect())
+    return [[chunk.first_line for chunk in chunks if chunk.doc_id == doc_id] for doc_id in range(len(texts))]
 
 
 @pytest.mark.parametrize("min_lines", [2, 4])
 def test_chunks_cover_each_text_and_only_their_first_occurrences_stay(spark, min_lines):
     texts = corpus(min_lines)
     chunks = sorted(line_chunks(documents(spark, texts.items()), min_lines).collect())
-    assert all(chunk.n_lines == chunk.content.count("\n") + 1 == min_lines for chunk in chunks)
+    assert all(1 <= chunk.n_lines <= 4 * min_lines for chunk in chunks)
     for doc_id, text in texts.items():
-        lines = (text or "").split("\n")
-        covered = [(chunk.first_line, chunk.content.split("\n")) for chunk in chunks if chunk.doc_id == doc_id]
-        assert covered == [(start, lines[start : start + min_lines]) for start in range(len(lines) - min_lines + 1)]
-    assert deduplicated(spark, texts, min_lines) == keep_first_occurrences(texts, min_lines) != texts
+        n_lines = (text or "").count("\n") + 1
+        covered = [own.first_line + step for own in chunks if own.doc_id == doc_id for step in range(own.n_lines)]
+        assert covered == list(range(n_lines if n_lines >= min_lines else 0))
+    assert deduplicated(spark, texts, min_lines) == brute_force.without_repeated_lines(texts, min_lines) != texts
+
+
+def test_shuffles_and_salted_joins_give_the_same_result(spark, nothing_broadcast, hot_keys_everywhere):
+    assert deduplicated(spark, corpus(1)) == brute_force.without_repeated_lines(corpus(1), 2)
+
+
+def test_an_inserted_line_moves_only_the_cuts_beside_it(spark):
+    lines = paragraphs(random.Random(4), 400).split("\n")
+    before, after = cuts_of(spark, lines, [*lines[:200], "An inserted line.", *lines[200:]])
+    assert 60 < len(before) < 100
+    moved = set(before) ^ {cut - (cut > 200) for cut in after}
+    assert all(abs(cut - 200) <= 10 for cut in moved)
+
+
+def test_a_run_of_equal_lines_is_cut_from_its_own_beginning(spark):
+    rng = random.Random(5)
+    openings = [paragraphs(rng, n_lines).split("\n") for n_lines in range(3, 12)]
+    for opening, cuts in zip(openings, cuts_of(spark, *(opening + ["again"] * 40 for opening in openings))):
+        assert [cut - len(opening) for cut in cuts if cut >= len(opening)] == [0, 8, 16, 24, 32]
+
+
+def test_whole_chunks_remove_a_shifted_passage_but_for_its_ends(spark):
+    rng = random.Random(6)
+    passage = paragraphs(rng, 100)
+    texts = {doc_id: f"{paragraphs(rng, doc_id)}\n{passage}\n{paragraphs(rng, 3)}" for doc_id in range(1, 9)}
+    left = deduplicated(spark, texts, extend=False)
+    remains = [len(set(left[doc_id].split("\n")) & set(passage.split("\n"))) for doc_id in sorted(texts)]
+    assert remains[0] == 100 and 0 < max(remains[1:]) <= 20
 
 
 def test_every_shared_passage_of_two_to_eight_lines_goes_whole(spark):
@@ -80,7 +98,7 @@ def test_a_shifted_passage_goes_and_everything_else_stays(spark):
 
 def test_equal_hashes_alone_remove_nothing(spark, monkeypatch):
     real = F.xxhash64
-    monkeypatch.setattr(F, "xxhash64", lambda value: real(value) % 2 if isinstance(value, str) else real(value))
+    monkeypatch.setattr(F, "xxhash64", lambda value: real(value) % 2)
     texts = {1: "a\nb", 2: "a\nc", 3: "a\nd", 4: "a\nB", 5: "a\nb"}
     result = remove_repeated_lines(documents(spark, texts.items())).select("doc_id", "text")
     assert dict(result.collect()) == texts | {5: ""}
