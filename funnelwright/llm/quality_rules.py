@@ -9,20 +9,30 @@ from pyspark.sql import functions as F
 
 from funnelwright.llm.corpus import WORD, store, text_or_empty, words_of
 from funnelwright.llm.expressions import let
-from funnelwright.llm.robust_covariance import chi_square_quantile, fit_mcd, squared_distance
+from funnelwright.llm.robust_covariance import (
+    chi_square_quantile,
+    excess_noise,
+    fit_mcd,
+    shrink,
+    squared_distance,
+    with_precision,
+)
 from funnelwright.operators.reshape import named
+from funnelwright.operators.skew import lookup_by_size
+from funnelwright.workspace import scratch_scope
 
 WINDOW_WORDS = 5
+SHORT_WORD_CHARS = 3
 
-# Each share that enters the distance: its count, its total, and the spread that is always allowed after the transform.
+# Each share that enters the distance, as its count and its total.
 _SHARES = (
-    ("n_symbols", "word_chars", 0.03),
-    ("n_capitals", "word_chars", 0.04),
-    ("n_echo_words", "n_words", 0.04),
-    ("n_repeat_words", "n_words", 0.12),
-    ("n_dup_lines", "n_lines", 0.12),
+    ("n_short_words", "n_words"),
+    ("n_echo_words", "n_words"),
+    ("n_capitals", "word_chars"),
+    ("n_marks", "word_chars"),
+    ("n_dup_lines", "n_lines"),
 )
-_WORD_LENGTH_FLOOR = 0.06
+_DIMENSIONS = 1 + len(_SHARES)
 
 # Added to every total, so that one odd word doesn't make a short text extreme.
 _PSEUDO_COUNT = 5
@@ -31,8 +41,8 @@ _PSEUDO_COUNT = 5
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Per row `doc_id`, `lang`, `source` and these counts over the whole text:
 
-    - `n_words`, and `word_chars`: the code points in them.
-    - `n_symbols`: characters among `#*$%&|<>`. `n_capitals`: upper-case letters.
+    - `n_words`, and `word_chars`: the code points in them. `n_short_words`: those of up to three.
+    - `n_marks`: punctuation and symbols. `n_symbols`: those among `#*$%&|<>`. `n_capitals`: upper-case letters.
     - `n_lines`: lines with a word. `n_dup_lines`: those of them that equal an earlier one.
     - `n_repeat_words`: words in a window of five that occurs twice or more. `n_echo_words`: words equal to the last.
     """
@@ -45,6 +55,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
             word_chars=F.length(F.concat_ws("", words)),
             n_repeat_words=_repeated_words(words),
             n_echo_words=F.size(echoes),
+            n_short_words=F.size(F.filter(words, lambda word: F.length(word) <= SHORT_WORD_CHARS)),
         )
         return F.struct(*counts)
 
@@ -52,8 +63,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         return F.struct(*named(n_lines=F.size(lines), n_dup_lines=F.size(lines) - F.size(F.array_distinct(lines))))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    of_characters = named(n_symbols=F.regexp_count(text, F.lit("[#*$%&|<>]")))
-    of_characters += named(n_capitals=F.regexp_count(text, F.lit(r"\p{Lu}")))
+    kinds = {"n_marks": r"[\p{P}\p{S}]", "n_symbols": "[#*$%&|<>]", "n_capitals": r"\p{Lu}"}
+    of_characters = [F.regexp_count(text, F.lit(kind)).alias(name) for name, kind in kinds.items()]
     keys = ["doc_id", "lang", "source"]
     parts = named(words=let(words_of(text), of_words), lines=let(lines, of_lines))
     counts = docs.select(*keys, *of_characters, *parts).select("*", "words.*", "lines.*").drop("words", "lines")
@@ -66,41 +77,56 @@ def judge_quality(
     max_repeat_percent: int = 20,
     confidence: float = 0.9999,
     support: float = 0.75,
-    min_cohort: int = 50,
+    prior_rows: float = 100,
 ) -> DataFrame:
     """The `text_statistics` of each row, with `base_failed`, `distance` and the verdict `kept`.
 
     A text fails the base rules if it has fewer than `min_words`, or if more than `max_repeat_percent` of its words lie
     in repeated windows. The others get a vector: the log of the mean word length, and the arcsine roots of the shares
-    of symbols, capitals, echoed words, repeated words and repeated lines. `distance` is its Mahalanobis distance from
-    the minimum-covariance-determinant estimate over the share `support` of all texts of that language and source.
-    A text is kept unless it lies further out than a normal vector would with probability `confidence`.
+    of short words, echoed words, capitals, marks and repeated lines. `distance` is its Mahalanobis distance from the
+    minimum-covariance-determinant estimate over the share `support` of the texts of that language and source. For a
+    text that is shorter than usual there, the covariance is widened as much as its statistics are noisier. A text is
+    kept unless it lies further out than a normal vector would with probability `confidence`.
 
-    A source with fewer than `min_cohort` such texts is judged by its whole language. If that has too few as well,
-    the distance is null and the text is kept. A null language or source is a value of its own.
+    Every source's estimate is pooled with its language's, and that with the corpus's, each time with the weight of
+    `prior_rows` texts. So every text gets a verdict, even the only one of its source. Texts with equal statistics count
+    once in an estimate, so that copies can't define what is usual. A null language or source is a value of its own.
 
-    Every row counts and is returned, repeated rows and rows without an id too; equal rows get equal verdicts. A null or
-    empty text has no words and fails. Other columns are ignored.
+    Every row is returned, repeated rows and rows without an id too; equal rows get equal verdicts. A null or empty text
+    has no words and fails, and a long one is counted whole. Other columns are ignored, and an empty table stays empty.
     """
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < max(min_words, 1)) | (100 * repeated > max_repeat_percent * words)
     counts = store(text_statistics(docs), "text-statistics").withColumn("base_failed", base_failed)
 
-    shares = [F.asin(F.sqrt(F.col(count) / (F.col(total) + _PSEUDO_COUNT))) for count, total, _ in _SHARES]
-    floors = [_WORD_LENGTH_FLOOR, *(floor for _, _, floor in _SHARES)]
-    rows = counts.withColumn("vector", F.when(~base_failed, F.array(F.log(F.try_divide("word_chars", words)), *shares)))
-    lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
-    cohorts = [F.to_json(F.array(lang, source)), F.to_json(F.array(lang))]
-    points = rows.where(~base_failed).select(F.explode(F.array(*cohorts)).alias("cohort"), "vector")
-    estimates = fit_mcd(points, floors, support, min_cohort)
-
-    rows = rows.withColumn("distance", F.lit(None).cast("double"))
-    distance = F.coalesce("distance", F.sqrt(F.abs(squared_distance(len(floors)))))
-    for cohort in cohorts:
-        matched = rows.join(estimates.alias("own"), cohort == F.col("own.cohort"), "left")
-        rows = matched.withColumn("distance", distance).select(rows.columns)
-    is_outlier = F.coalesce(F.col("distance") > math.sqrt(chi_square_quantile(confidence, len(floors))), F.lit(False))
-    return rows.drop("vector").withColumn("kept", ~F.col("base_failed") & ~is_outlier)
+    # After these transforms, the variance that sampling gives to a statistic depends on the text's length alone.
+    totals = [F.col(total) + _PSEUDO_COUNT for _, total in _SHARES]
+    shares = [F.asin(F.sqrt(F.col(count) / total)) for (count, _), total in zip(_SHARES, totals)]
+    measures = {
+        "vector": F.when(~base_failed, F.array(F.log(F.try_divide("word_chars", words)), *shares)),
+        "noise": F.array(F.try_divide(F.lit(1), "word_chars"), *(1 / (4 * total) for total in totals)),
+        "cohort": F.array(F.col("lang").cast("string"), F.col("source").cast("string")),
+    }
+    rows = counts.withColumns(measures)
+    estimates = _estimates(rows.where(~base_failed).select(*measures), support, prior_rows)
+
+    distance = F.sqrt(F.abs(squared_distance(_DIMENSIONS)) / excess_noise(_DIMENSIONS)).alias("distance")
+    is_usual = F.col("distance") <= math.sqrt(chi_square_quantile(confidence, _DIMENSIONS))
+    judged = lookup_by_size(rows, estimates, "cohort").select(*counts.columns, distance)
+    return judged.withColumn("kept", ~F.col("base_failed") & is_usual)
+
+
+def _estimates(points: DataFrame, support: float, prior_rows: float) -> DataFrame:
+    """The estimate of each `cohort` `[lang, source]`. Its parent is `[lang]`, and that one's is the corpus, `[]`."""
+    cohort, depth = F.col("cohort"), F.size("cohort")
+    with scratch_scope(points.sparkSession) as keep:
+        lineage = F.explode(F.array(*(F.slice(cohort, 1, length) for length in range(3))))
+        fitted = fit_mcd(store(points.distinct(), "text-vectors").withColumn("cohort", lineage), _DIMENSIONS, support)
+        pooled = fitted.where(depth == 0)
+        for length in (1, 2):
+            children = fitted.where(depth == length).withColumn("parent", F.slice(cohort, 1, length - 1))
+            pooled = store(shrink(children, pooled, _DIMENSIONS, prior_rows), "covariances")
+        return keep(with_precision(pooled, _DIMENSIONS).drop("covariance"), "covariances")
 
 
 def _repeated_words(words: Column) -> Column:

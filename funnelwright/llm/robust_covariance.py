@@ -3,12 +3,15 @@
 This is the concentration algorithm of Rousseeuw and Van Driessen (1999), from two deterministic starts. A step keeps
 the rows nearest to the current estimate and estimates again from them. Rows are never sorted or gathered: each step
 adds up their moments in narrow bands of distance, and takes the nearest bands, the last one in part.
+
+A row has a `vector`, and in `noise` the variance that measuring alone gives to each of its components. An estimate has
+a `center`, a `covariance` matrix, row by row, and the `usual_noise` of its `n` rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable
 from itertools import combinations_with_replacement, product
 from statistics import NormalDist
 
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.llm.corpus import store
 from funnelwright.operators.reshape import named
+from funnelwright.operators.skew import lookup_by_size
 from funnelwright.workspace import scratch_scope
 
 _BANDS_PER_DOUBLING = 32
@@ -24,6 +28,8 @@ _BANDS_PER_DOUBLING = 32
 # The interquartile range of the standard normal distribution.
 _NORMAL_QUARTILE_RANGE = 1.349
 
+_ESTIMATE = ("n", "usual_noise", "center", "covariance")
+
 
 def chi_square_quantile(probability: float, dimensions: int) -> float:
     """The squared distance within which a normal vector lies with `probability` (Wilson and Hilferty, 1931)."""
@@ -31,18 +37,16 @@ def chi_square_quantile(probability: float, dimensions: int) -> float:
 
 
 def fit_mcd(
-    points: DataFrame,
-    floors: Sequence[float],
-    support: float = 0.75,
-    min_rows: int = 50,
-    tolerance: float = 0.02,
-    max_steps: int = 20,
+    points: DataFrame, dimensions: int, support: float = 0.75, tolerance: float = 0.02, max_steps: int = 20
 ) -> DataFrame:
-    """The robust `center` and `precision` matrix, row by row, of the `vector`s of each `cohort` of `min_rows` or more.
+    """An estimate for each `cohort` of `points`, however few rows it has.
+
+    It describes the share `support` of the cohort whose covariance has the smallest determinant that was found. Steps
+    end when no log-determinant changes by more than `tolerance`.
 
-    They describe the share `support` of the cohort whose covariance has the smallest determinant that was found.
-    `floors` holds a standard deviation per dimension that is added to every covariance, so that a dimension in which
-    most rows are equal doesn't make it singular. Steps end when no log-determinant changes by more than `tolerance`.
+    Rows that agree in a dimension, or are too few, would make the covariance singular. It is regularised by the
+    cohort's own usual noise, the geometric mean of its rows': no variance is less than that, and each gains
+    `dimensions / n` of it.
     """
     if not 0.5 <= support < 1:
         raise ValueError("support must be at least 0.5 and below 1.")
@@ -51,16 +55,56 @@ def fit_mcd(
     is_moving = F.abs(F.col("previous") - F.col("log_determinant")) > tolerance
     with scratch_scope(points.sparkSession) as keep:
         points = points.coalesce(cores)
-        estimates = store(_starts(points, floors, min_rows).coalesce(cores), "covariances")
+        estimates = store(_starts(points, dimensions).coalesce(cores), "covariances")
         for _ in range(max_steps):
-            estimates = store(_concentrate(points, estimates, floors, support).coalesce(cores), "covariances")
+            estimates = store(_concentrate(points, estimates, dimensions, support).coalesce(cores), "covariances")
             if estimates.where(is_moving).isEmpty():
                 break
-        best = F.min_by(F.struct("center", "precision"), F.struct("log_determinant", "start")).alias("best")
+        best = F.min_by(F.struct(*_ESTIMATE), F.struct("log_determinant", "start")).alias("best")
         chosen = estimates.groupBy("cohort").agg(best).select("cohort", "best.*")
         return store(chosen.coalesce(cores), "covariances", keep)
 
 
+def shrink(estimates: DataFrame, parents: DataFrame, dimensions: int, prior_rows: float) -> DataFrame:
+    """Each of `estimates`, pooled with `prior_rows` imagined rows like those of its `parent` cohort among `parents`.
+
+    This is the posterior mean under a normal-inverse-Wishart prior. It passes smoothly from the parent's estimate, for
+    a cohort of one row, to a large cohort's own.
+    """
+    own = f"(n / (n + {float(prior_rows)}D))"
+
+    def mixed(name: str, place: int) -> str:
+        return f"{own} * {name}[{place}] + (1 - {own}) * prior.{name}[{place}]"
+
+    def cell(i: int, j: int) -> str:
+        apart = f"(center[{i}] - prior.center[{i}]) * (center[{j}] - prior.center[{j}])"
+        return f"{mixed('covariance', i * dimensions + j)} + {own} * (1 - {own}) * {apart}"
+
+    vectors = (f"{_array(mixed(name, i) for i in range(dimensions))} AS {name}" for name in ("usual_noise", "center"))
+    covariance = f"{_array(cell(i, j) for i, j in product(range(dimensions), repeat=2))} AS covariance"
+    priors = parents.select(named(parent="cohort", prior=F.struct(*_ESTIMATE)))
+    return lookup_by_size(estimates, priors, "parent", "inner").selectExpr("cohort", "n", *vectors, covariance)
+
+
+def with_precision(estimates: DataFrame, dimensions: int) -> DataFrame:
+    """Add the covariance's inverse as `precision`, and its `log_determinant`. Sweeping all pivots gives both."""
+    row, column, pivot = f"int(at div {dimensions})", f"at % {dimensions}", f"done.cells[k * {dimensions + 1}]"
+    swept = f"""
+        aggregate(
+            sequence(0, {dimensions - 1}),
+            named_struct('cells', covariance, 'log_determinant', 0D),
+            (done, k) -> named_struct(
+                'cells', transform(done.cells, (cell, at) -> CASE
+                    WHEN {row} = k AND {column} = k THEN -1 / cell
+                    WHEN {row} = k OR {column} = k THEN cell / {pivot}
+                    ELSE cell - done.cells[{row} * {dimensions} + k] * done.cells[k * {dimensions} + {column}] / {pivot}
+                END),
+                'log_determinant', done.log_determinant + ln({pivot})))
+    """
+    parts = named(precision=F.transform("swept.cells", lambda cell: -cell), log_determinant="swept.log_determinant")
+    return estimates.withColumn("swept", F.expr(swept)).select("*", *parts).drop("swept")
+
+
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of `vector` from `center` under `precision`."""
     terms = (
@@ -70,6 +114,12 @@ def squared_distance(dimensions: int) -> Column:
     return F.expr(" + ".join(terms))
 
 
+def excess_noise(dimensions: int) -> Column:
+    """How many times noisier than usual a row is, on average over its components; at least 1."""
+    ratios = " + ".join(f"noise[{i}] / usual_noise[{i}]" for i in range(dimensions))
+    return F.expr(f"greatest(1D, ({ratios}) / {dimensions})")
+
+
 def _cube_root_of_chi_square(dimensions: int) -> NormalDist:
     return NormalDist(1 - 2 / (9 * dimensions), math.sqrt(2 / (9 * dimensions)))
 
@@ -78,6 +128,10 @@ def _pairs(dimensions: int) -> list[tuple[int, int]]:
     return list(combinations_with_replacement(range(dimensions), 2))
 
 
+def _array(cells: Iterable[str]) -> str:
+    return f"array({', '.join(cells)})"
+
+
 def _moments(dimensions: int) -> dict[str, str]:
     first = {f"m_{i}": f"vector[{i}]" for i in range(dimensions)}
     return first | {f"m_{i}_{j}": f"vector[{i}] * vector[{j}]" for i, j in _pairs(dimensions)}
@@ -86,63 +140,50 @@ def _moments(dimensions: int) -> dict[str, str]:
 def _from_moments(dimensions: int, scale: float) -> tuple[str, str]:
     """SQL for the mean and the scaled covariance, given the averages of `_moments`."""
     cells = (f"{scale}D * (m_{min(i, j)}_{max(i, j)} - m_{i} * m_{j})" for i, j in product(range(dimensions), repeat=2))
-    return f"array({', '.join(f'm_{i}' for i in range(dimensions))})", f"array({', '.join(cells)})"
+    return _array(f"m_{i}" for i in range(dimensions)), _array(cells)
 
 
-def _starts(points: DataFrame, floors: Sequence[float], min_rows: int) -> DataFrame:
+def _starts(points: DataFrame, size: int) -> DataFrame:
     """Two first estimates per cohort: mean and covariance, and the median and quartile range of each dimension."""
-    size = len(floors)
-    quartiles = ", ".join(f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 1000)" for i in range(size))
-    averages = (F.expr(f"avg({term}) AS {name}") for name, term in _moments(size).items())
-    cohorts = points.groupBy("cohort").agg(F.expr("count(*) AS n"), F.expr(f"array({quartiles}) AS q"), *averages)
+    summary = {
+        "n": "count(*)",
+        "usual_noise": _array(f"exp(avg(ln(noise[{i}])))" for i in range(size)),
+        "q": _array(f"percentile_approx(vector[{i}], array(0.25, 0.5, 0.75), 1000)" for i in range(size)),
+        **{name: f"avg({term})" for name, term in _moments(size).items()},
+    }
+    cohorts = points.groupBy("cohort").agg(*(F.expr(text).alias(name) for name, text in summary.items()))
     mean, covariance = _from_moments(size, 1.0)
-    spreads = (
+    spreads = _array(
         f"pow((q[{i}][2] - q[{i}][0]) / {_NORMAL_QUARTILE_RANGE}D, 2)" if i == j else "0D"
         for i, j in product(range(size), repeat=2)
     )
-    both = f"stack(2, 0, {mean}, {covariance}, 1, transform(q, own -> own[1]), array({', '.join(spreads)}))"
-    large = cohorts.where(F.col("n") >= min_rows)
-    return _invert(large.selectExpr("cohort", f"{both} AS (start, center, covariance)"), floors)
+    both = f"stack(2, 0, {mean}, {covariance}, 1, transform(q, own -> own[1]), {spreads})"
+    starts = cohorts.selectExpr("cohort", "n", "usual_noise", f"{both} AS (start, center, covariance)")
+    return _regularised(starts, size)
 
 
-def _concentrate(points: DataFrame, estimates: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
-    size, moments = len(floors), _moments(len(floors))
+def _concentrate(points: DataFrame, estimates: DataFrame, size: int, support: float) -> DataFrame:
+    moments, keys = _moments(size), ("cohort", "start", "n", "usual_noise", "previous")
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(F.greatest(squared_distance(size), F.lit(1e-9)))).alias("band")
     sums = (F.expr(f"sum({term}) AS {name}") for name, term in moments.items())
-    bands = (
-        points.join(estimates, "cohort")
-        .groupBy("cohort", "start", F.col("log_determinant").alias("previous"), band)
-        .agg(F.count("*").alias("n"), *sums)
-    )
-    wanted = f"{support}D * sum(n) OVER (PARTITION BY cohort, start)"
-    nearer = "sum(n) OVER (PARTITION BY cohort, start ORDER BY band) - n"
-    taken = bands.selectExpr("*", f"least(1D, greatest(0D, ({wanted} - ({nearer})) / n)) AS share")
-    averages = (F.expr(f"sum(share * {name}) / sum(share * n) AS {name}") for name in moments)
+    current = estimates.withColumn("previous", F.col("log_determinant"))
+    measured = lookup_by_size(points.drop("noise"), current, "cohort", "inner")
+    bands = measured.groupBy(*keys, band).agg(F.count("*").alias("members"), *sums)
+    nearer = "sum(members) OVER (PARTITION BY cohort, start ORDER BY band) - members"
+    taken = bands.selectExpr("*", f"least(1D, greatest(0D, ({support}D * n - ({nearer})) / members)) AS share")
+    averages = (F.expr(f"sum(share * {name}) / sum(share * members) AS {name}") for name in moments)
     # The nearest rows of a normal sample scatter less than the whole; this factor makes up for it.
     radius = chi_square_quantile(support, size)
     consistency = support / _cube_root_of_chi_square(size + 2).cdf((radius / (size + 2)) ** (1 / 3))
     mean, covariance = _from_moments(size, consistency)
-    keys = "cohort", "start", "previous"
     subsets = taken.groupBy(*keys).agg(*averages)
-    return _invert(subsets.selectExpr(*keys, f"{mean} AS center", f"{covariance} AS covariance"), floors)
+    return _regularised(subsets.selectExpr(*keys, f"{mean} AS center", f"{covariance} AS covariance"), size)
 
 
-def _invert(estimates: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Replace `covariance` by `precision` and `log_determinant`. Sweeping all pivots gives the negated inverse."""
-    size = len(floors)
-    ridge = ", ".join(f"{floors[i] ** 2 * (i == j)}D" for i, j in product(range(size), repeat=2))
-    row, column, pivot = f"int(at div {size})", f"at % {size}", f"done.cells[k * {size + 1}]"
-    swept = f"""
-        aggregate(
-            sequence(0, {size - 1}),
-            named_struct('cells', zip_with(covariance, array({ridge}), (a, b) -> a + b), 'log_determinant', 0D),
-            (done, k) -> named_struct(
-                'cells', transform(done.cells, (cell, at) -> CASE
-                    WHEN {row} = k AND {column} = k THEN -1 / cell
-                    WHEN {row} = k OR {column} = k THEN cell / {pivot}
-                    ELSE cell - done.cells[{row} * {size} + k] * done.cells[k * {size} + {column}] / {pivot}
-                END),
-                'log_determinant', done.log_determinant + ln({pivot})))
-    """
-    parts = named(precision=F.transform("swept.cells", lambda cell: -cell), log_determinant="swept.log_determinant")
-    return estimates.withColumn("swept", F.expr(swept)).select("*", *parts).drop("swept", "covariance")
+def _regularised(estimates: DataFrame, size: int) -> DataFrame:
+    def cell(i: int, j: int) -> str:
+        plain = f"covariance[{i * size + j}]"
+        return f"greatest({plain}, usual_noise[{i}]) + usual_noise[{i}] * {size} / n" if i == j else plain
+
+    covariance = F.expr(_array(cell(i, j) for i, j in product(range(size), repeat=2)))
+    return with_precision(estimates.withColumn("covariance", covariance), size)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.llm.quality_rules import judge_quality, text_statistics
 from funnelwright.llm.robust_covariance import chi_square_quantile, fit_mcd
+from tests.datasets import frame
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, junk, paragraphs, prose, with_clashing_columns
 
@@ -23,8 +24,8 @@ def test_statistics_equal_brute_force(spark):
         assert {name: row[name] for name in expected} == expected
 
 
-def test_texts_are_judged_against_their_own_language_and_source(spark):
-    rng = random.Random(2)
+def sources(rng):
+    """Texts `(text, lang, source)` of a large source, a source of tables and one without a name, and some strays."""
 
     def clean():
         return paragraphs(rng, rng.randint(3, 12))
@@ -32,41 +33,75 @@ def test_texts_are_judged_against_their_own_language_and_source(spark):
     def table():
         return clean().replace(" ", " | ")
 
-    cases = [
-        *((clean(), "en", "web", True) for _ in range(300)),
-        *((junk(rng, 80), "en", "web", False) for _ in range(20)),
-        *((table(), "en", "tables", True) for _ in range(55)),
-        *((clean(), None, None, True) for _ in range(55)),
-        (table(), "en", "web", False),
-        (clean(), "en", "tables", False),
-        (table(), None, None, False),
-        (clean(), "en", "rare source", True),
-        (table(), "en", "rare source", False),
-        (table(), "rare language", "web", True),
-        ("too short", "en", "web", False),
-        (None, "en", "web", False),
-        (2 * f"{clean()} ", "en", "web", False),
-    ]
-    rows = [(place, *case[:3]) for place, case in enumerate(cases)]
-    docs = spark.createDataFrame([*rows, rows[0], (None, *cases[0][:3])], DOCUMENTS)
-    judged = judge_quality(with_clashing_columns(docs, "kept", "distance", "n_words")).collect()
-    assert len(judged) == len(cases) + 2
-    assert [row.doc_id for row in judged if row.kept != cases[row.doc_id or 0][3]] == []
-    assert all((row.distance is None) == (row.base_failed or row.lang == "rare language") for row in judged)
+    return {
+        "web": [(clean(), "en", "web") for _ in range(300)],
+        "junk": [(junk(rng, 80), "en", "web") for _ in range(20)],
+        "tables": [(table(), "en", "tables") for _ in range(55)],
+        "unnamed": [(clean(), None, None) for _ in range(55)],
+        "stray tables": [(table(), "en", "web"), (table(), None, None)],
+        "prose among tables": [(clean(), "en", "tables")],
+        "rare prose": [(clean(), "en", "rare source"), (clean(), "another language", "web")],
+        "rare tables": [(table(), "en", "rare source"), (table(), "rare language", "web")],
+        "unfit": [(text, "en", "web") for text in ("too short", None, 2 * f"{clean()} ")],
+    }
+
+
+def verdicts(spark, **options):
+    cases = [(kind, row) for kind, rows in sources(random.Random(2)).items() for row in rows]
+    rows = [(place, *row) for place, (_, row) in enumerate(cases)]
+    docs = frame(spark, DOCUMENTS, [*rows, *[rows[300]] * 400, (None, *rows[0][1:])])
+    judged = judge_quality(with_clashing_columns(docs, "kept", "distance", "n_words"), **options).collect()
+    assert len(judged) == len(cases) + 401 and all((row.distance is None) == row.base_failed for row in judged)
+    return {kind: {row.kept for row in judged if cases[row.doc_id or 0][0] == kind} for kind, _ in cases}
+
+
+def test_texts_are_judged_against_their_own_language_and_source(spark, nothing_broadcast, hot_keys_everywhere):
+    kept = verdicts(spark, prior_rows=0)
+    assert kept["web"] == kept["tables"] == kept["unnamed"] == {True}
+    assert kept["junk"] == kept["stray tables"] == kept["prose among tables"] == kept["unfit"] == {False}
+
+
+def test_a_source_of_any_size_is_judged_with_the_help_of_its_language_and_the_corpus(spark):
+    kept = verdicts(spark)
+    assert kept["web"] == kept["tables"] == kept["unnamed"] == kept["rare prose"] == {True}
+    assert kept["junk"] == kept["stray tables"] == kept["rare tables"] == kept["unfit"] == {False}
+
+
+def test_an_outlier_that_only_a_correlation_reveals_is_rejected(spark):
+    rng = random.Random(4)
+
+    def text(capitals, full_stops):
+        words = enumerate(prose(rng, 400).split())
+        return " ".join((word.title() if at < capitals else word) + "." * (at < full_stops) for at, word in words)
+
+    # Usually a text has as many full stops as capitals. The last has a usual number of each, but not of both.
+    texts = [text(sentences, sentences) for sentences in rng.choices(range(10, 200), k=400)] + [text(50, 150)]
+    rows = [(doc_id, own, "en", "web") for doc_id, own in enumerate(texts)]
+    judged = sorted(judge_quality(frame(spark, DOCUMENTS, rows)).collect())
+    assert [row.doc_id for row in judged if not row.kept] == [400]
+    vectors = np.array([brute_force.text_vector(own)[:5] for own in texts])
+    assert np.abs((vectors[-1] - vectors.mean(axis=0)) / vectors.std(axis=0)).max() < 2.5
+    expected = brute_force.outlier_distances([row[1:] for row in rows])
+    assert [row.distance for row in judged] == pytest.approx(expected, rel=0.1)
 
 
 def test_the_estimate_resists_a_cluster_of_outliers(spark):
     rng = np.random.default_rng(3)
-    covariance = np.array([[4.0, 1.6], [1.6, 1.0]])
+    covariance, noise = np.array([[4.0, 1.6], [1.6, 1.0]]), [1e-6, 1e-6]
     normal = rng.multivariate_normal([1, -2], covariance, 4000)
-    samples = {"clean": normal, "tainted": np.vstack([normal, rng.normal([4, -9], 0.1, (900, 2))]), "small": normal[:9]}
-    rows = [(cohort, vector) for cohort, sample in samples.items() for vector in sample.tolist()]
-    fitted = fit_mcd(spark.createDataFrame(rows, "cohort string, vector array<double>"), [0.001, 0.001]).collect()
-    scatter = {row.cohort: np.linalg.inv(np.reshape(row.precision, (2, 2))) for row in fitted}
-    assert set(scatter) == {"clean", "tainted"}
-    assert all(row.center == pytest.approx([1, -2], abs=0.15) for row in fitted)
+    samples = {"clean": normal, "tainted": np.vstack([normal, rng.normal([4, -9], 0.1, (900, 2))]), "alone": normal[:1]}
+    rows = [(cohort, vector, noise) for cohort, sample in samples.items() for vector in sample.tolist()]
+    points = frame(spark, "cohort string, vector array<double>, noise array<double>", rows)
+    fitted = {row.cohort: row for row in fit_mcd(points, 2, tolerance=1e-4).collect()}
+    scatter = {cohort: np.reshape(row.covariance, (2, 2)) for cohort, row in fitted.items()}
+    assert scatter["alone"] == pytest.approx(3 * np.diag(noise), abs=1e-12)
     assert scatter["clean"] == pytest.approx(covariance, rel=0.12)
     assert scatter["tainted"] / scatter["tainted"][1, 1] == pytest.approx(covariance, rel=0.12)
+    for cohort in ("clean", "tainted"):
+        # The nearest three quarters of a normal sample in two dimensions have 1 / 1.859 of its variance.
+        center, plain = brute_force.mcd(samples[cohort], np.array(noise), 1.859)
+        assert fitted[cohort].center == pytest.approx(center, abs=0.02) and center == pytest.approx([1, -2], abs=0.15)
+        assert scatter[cohort] == pytest.approx(plain, rel=0.02)
 
 
 def test_chi_square_quantiles_match_tables():
