@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,8 +18,8 @@ from funnelwright.workspace import scratch_scope
 # Texts are compressed in chunks. Further into a long text, its own beginning would matter more than the dictionary.
 CHUNK_BYTES = 1024
 
-_TRAINING_CHUNKS_PER_TEXT = 4
-_MIN_CHUNKS_TO_TRAIN = 16
+# The trainer refuses a smaller sample, so one that falls short is shown to it several times.
+_MIN_SAMPLE_BYTES = 16 * CHUNK_BYTES
 _SAMPLE_BYTES_PER_DICTIONARY_BYTE = 6
 _FRAME_BYTES = 9
 _FOLDS = 2
@@ -35,7 +36,7 @@ class CompressionClassifier:
         """`docs` with the column `score`: the probability, from the whole `text` alone, that it is good.
 
         Every row is scored on its own, repeated rows and rows without an id too. A null or empty text scores 0.
-        Other columns pass through, except that an existing `score` is replaced.
+        Other columns pass through, except that an existing `score` is replaced. An empty table stays empty.
         """
         compressors = per_worker(docs.sparkSession, _compressors, list(self.dictionaries))
         weights = np.array(self.weights)
@@ -54,8 +55,8 @@ def fit_classifier(
 ) -> CompressionClassifier:
     """Learn from the documents that `labels (doc_id, label)` marks as good (1) or bad (0).
 
-    At most `examples_per_class` documents of each class are used, chosen by a hash of the id. Each gives up to four
-    chunks, spread over its length, to the dictionary of its class, so the defaults collect at most 32 MB.
+    At most `examples_per_class` documents of each class are used, chosen by a hash of the id. That is the only bound:
+    every example is used whole. Each dictionary is trained by one task, and only the dictionaries are collected.
 
     The examples form two folds, and each is measured with the dictionaries of the other. A logistic curve is fitted to
     those measurements (Platt, 1999): to the difference of the two compressed sizes per byte of text, allowing for how
@@ -68,13 +69,14 @@ def fit_classifier(
         chosen = _choose_examples(docs, labels, examples_per_class)
         examples = docs.select("doc_id", "text").where(F.col("text") != "").join(F.broadcast(chosen), "doc_id")
         examples = one_row_per_id(store(examples, "quality-examples")).withColumn("text", _text_bytes())
-        chunks = sorted(examples.select("doc_id", "fold", "label", _training_chunks().alias("chunk")).collect())
 
-        def dictionary(fold: int, label: int) -> bytes:
-            own = [bytes(row.chunk) for row in chunks if (row.fold, row.label) == (fold, label)]
-            return _dictionary(own, dictionary_bytes)
+        def train(own: pa.Table) -> pa.Table:
+            dictionary = _dictionary(own.sort_by("doc_id")["text"].to_pylist(), dictionary_bytes)
+            return own.select(["fold", "label"])[:1].append_column("dictionary", pa.array([dictionary]))
 
-        dictionaries = [(dictionary(fold, 0), dictionary(fold, 1)) for fold in range(_FOLDS)]
+        trained = examples.groupBy("fold", "label").applyInArrow(train, "fold int, label int, dictionary binary")
+        found = {(fold, label): bytes(dictionary) for fold, label, dictionary in trained.collect()}
+        dictionaries = [(found.get((fold, 0), b""), found.get((fold, 1), b"")) for fold in range(_FOLDS)]
 
         def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             compressors = _compressors(dictionaries)
@@ -102,18 +104,15 @@ def _choose_examples(docs: DataFrame, labels: DataFrame, per_class: int) -> Data
     return bad.union(good).select("doc_id", F.col("label").cast("int"), fold.alias("fold"))
 
 
-def _training_chunks() -> Column:
-    size = F.length("text")
-    stride = F.greatest(F.lit(CHUNK_BYTES), F.ceil(size / _TRAINING_CHUNKS_PER_TEXT).cast("int"))
-    return F.explode(F.transform(F.sequence(F.lit(1), size, stride), lambda at: F.substring("text", at, CHUNK_BYTES)))
+def _chunks(text: bytes) -> list[bytes]:
+    return [text[start : start + CHUNK_BYTES] for start in range(0, len(text), CHUNK_BYTES)]
 
 
-def _dictionary(chunks: list[bytes], max_bytes: int) -> bytes:
-    """A trained dictionary, or the examples themselves where they are too few to train one."""
-    size = min(max_bytes, sum(map(len, chunks)) // _SAMPLE_BYTES_PER_DICTIONARY_BYTE)
-    if len(chunks) < _MIN_CHUNKS_TO_TRAIN or size < CHUNK_BYTES:
-        return b"".join(chunks)[:max_bytes]
-    return zstandard.train_dictionary(size, chunks, k=256, d=8).as_bytes()
+def _dictionary(texts: list[bytes], max_bytes: int) -> bytes:
+    repeats = math.ceil(_MIN_SAMPLE_BYTES / sum(map(len, texts)))
+    sample = [chunk for text in texts for chunk in _chunks(text)] * repeats
+    size = min(max_bytes, sum(map(len, sample)) // _SAMPLE_BYTES_PER_DICTIONARY_BYTE)
+    return zstandard.train_dictionary(size, sample, k=256, d=8, split_point=1.0).as_bytes()
 
 
 def _compressors(dictionaries: Sequence[tuple[bytes, bytes]]) -> list[list[zstandard.ZstdCompressor]]:
@@ -128,7 +127,7 @@ def _evidence(texts: pa.Array, bad: zstandard.ZstdCompressor, good: zstandard.Zs
     """Per text: 1, the normalised difference of its compressed sizes, and its mean compression ratio."""
     evidence = np.ones((len(texts), 3))
     for row, text in zip(evidence, map(pa.BinaryScalar.as_py, texts)):
-        chunks = [text[start : start + CHUNK_BYTES] for start in range(0, len(text), CHUNK_BYTES)]
+        chunks = _chunks(text)
         as_bad, as_good = (sum(len(side.compress(chunk)) - _FRAME_BYTES for chunk in chunks) for side in (bad, good))
         size = max(len(text), 1)
         row[1:] = (as_bad - as_good) / size, (as_bad + as_good) / (2 * size)

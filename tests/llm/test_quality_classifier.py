@@ -1,8 +1,11 @@
 import random
 
 import pytest
+import zstandard
 
+from funnelwright.llm import quality_classifier
 from funnelwright.llm.quality_classifier import fit_classifier
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, junk, paragraphs, with_clashing_columns
 
 LABELS = "doc_id long, label int"
@@ -29,6 +32,27 @@ def test_unseen_texts_get_accurate_and_calibrated_scores(spark, model):
     assert sum(scores.values()) == pytest.approx(sum(labels), rel=0.03)
 
 
+def test_scores_equal_plain_compression_under_the_fitted_dictionaries(spark, model):
+    rng = random.Random(5)
+    texts = [paragraphs(rng, 30 - spoiled) + junk(rng, 12 * spoiled) for spoiled in range(30)]
+    scores = [row.score for row in sorted(model.score(documents(spark, enumerate(texts))).collect())]
+    assert scores == pytest.approx(brute_force.compression_scores(texts, model.dictionaries, model.weights), rel=1e-9)
+    assert min(scores) < 0.1 < 0.9 < max(scores)
+
+
+def test_every_part_of_a_long_example_reaches_its_dictionary(spark):
+    rng, motto = random.Random(6), "A motto that only the last kilobytes hold. "
+    texts = [rng.randbytes(15_000).hex() + motto * 50 for _ in range(12)]
+    labels = spark.createDataFrame([(doc_id, 1) for doc_id in range(12)], LABELS)
+    fitted = fit_classifier(documents(spark, enumerate(texts)), labels)
+    assert all(motto.encode() in good for _, good in fitted.dictionaries)
+
+
+@pytest.mark.parametrize("text", [text for text in ODD_TEXTS if text])
+def test_a_dictionary_is_trained_from_as_little_as_one_example(text):
+    assert zstandard.ZstdCompressionDict(quality_classifier._dictionary([text.encode()], 110 << 10)).dict_id()
+
+
 def test_every_row_is_scored_by_its_text_alone(spark, model):
     good = paragraphs(random.Random(3), 10)
     rows = [*enumerate(ODD_TEXTS), (None, good), (50, good), (50, good)]
