@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelwright.llm.batches import groups, runs
 from funnelwright.llm.corpus import one_row_per_id
+from funnelwright.operators.reshape import named, stack
 
+_MIN_SHARD_VALUES = 1 << 19
 _QUERIES_AT_ONCE = 256
 _CANDIDATES_AT_ONCE = 4096
 
@@ -30,106 +34,143 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return rows.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def top_k_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, block_values: int = 1 << 20) -> DataFrame:
+def top_k_inner_products(
+    vectors: DataFrame, queries: DataFrame, k: int = 5, shard_values: int = 1 << 23, block_values: int = 1 << 18
+) -> DataFrame:
     """The `k` highest inner products of each query with the vectors, as `(query_id, rank, vec_id, score)`.
 
-    Both inputs are like the result of `quantize`: a unique `vec_id` and an integer `vector`. A query skips the vector
-    with its own id, and gets all others if there are fewer than `k`. Ranks start at 1, and ties go to the smaller id.
-    Shorter vectors count as padded with zeros. Scores are exact; beyond 64 bits they stop at the nearest that fits.
+    Both inputs are like the result of `quantize`: a unique `vec_id` and an integer `vector` of any length. A query
+    skips the vector with its own id, and gets all others if there are fewer than `k`. Ranks start at 1, and ties go to
+    the smaller id. Shorter vectors count as padded with zeros. Scores are exact; beyond 64 bits they stop at the
+    nearest that fits. Without queries or vectors there are no hits.
 
-    Vectors and queries are cut into blocks of about `block_values` components. A task searches one block of vectors for
-    one block of queries, and only its `k` best hits per query are merged. Nothing is broadcast.
+    Each vector is shuffled once, to a shard of at most about `shard_values` components, whose lists are sorted once.
+    The queries stream past every shard in compressed blocks of about `block_values` components, and only each shard's
+    `k` best hits per query are merged. Nothing is broadcast.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-
-    def blocks_needed(rows: DataFrame) -> int:
-        count, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-        return max(1, math.ceil(count * (width or 1) / block_values))
-
-    def search(own_vectors: pa.Table, own_queries: pa.Table) -> pa.Table:
-        return _search_block(own_vectors.sort_by("id"), own_queries, k)
-
-    shards, batches = blocks_needed(vectors), blocks_needed(queries)
-    indexed = _deal(vectors, "shard", shards, "batch", batches).groupBy("shard", "batch")
-    asked = _deal(queries, "batch", batches, "shard", shards).groupBy("shard", "batch")
-    hits = indexed.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
+    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    size, cores = count * (width or 1), vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(size / shard_values), min(cores, size // _MIN_SHARD_VALUES), 1)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            padded = np.maximum(pc.list_value_length(batch["values"]).to_numpy(), width or 1)
+            for start, end in runs(np.cumsum(padded) // block_values):
+                yield pa.record_batch({"queries": [_compressed(batch[start:end])]})
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in groups(batches, "shard"):
+            yield from search_shard(shard, k)
+
+    typed = named(id=F.col("vec_id").cast("long"), values=F.col("vector").cast("array<long>"))
+    residents = vectors.select(*typed, F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"))
+    blocks = queries.select(typed).mapInArrow(pack, "queries binary")
+    visitors = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    dealt = stack([residents, visitors]).repartitionById(shards, "shard")
+    in_order = dealt.sortWithinPartitions("shard", F.col("queries").isNotNull())
+    hits = in_order.mapInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
+def search_shard(batches: Iterable[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The hits in one shard. Its rows hold first the vectors `(id, values)`, and then blocks of `queries`."""
+    residents, ids, lists = [], None, None
+    for batch in batches:
+        if batch["queries"].null_count:
+            residents.append(batch.filter(batch["queries"].is_null()))
+        for block in batch["queries"].drop_null():
+            if residents:
+                (ids, lists), residents = _index(residents), []
+            if lists:
+                yield _hits(ids, lists, pa.ipc.open_stream(block.as_buffer()).read_next_batch(), k)
+
+
 class SortedLists:
-    """The rows of `vectors` in order of each dimension. `accesses` counts the inner products computed so far."""
+    """The rows of `vectors` in order of each dimension and of their norm. `accesses` counts the products computed."""
 
     def __init__(self, vectors: np.ndarray):
-        self._vectors = vectors
-        self._rising = np.argsort(vectors, axis=0)
-        self._falling = self._rising[::-1]
+        self.vectors = vectors
+        self.norms = _norms(vectors)
         self.accesses = 0
+        self._rising = np.argsort(vectors, axis=0).astype(np.int32)
+        self._falling = self._rising[::-1]
+        self._longest = np.argsort(-self.norms)
 
     def search(self, queries: np.ndarray, skipped: np.ndarray, k: int) -> np.ndarray:
         """Each query's `k` best keys `score * rows - row`, without its `skipped` row. Missing hits are minus infinity.
 
         The lists are read in step, from the end that a query's weight favours, and every row met is scored in full.
         No unseen row can beat the values last read, so a query stops once its kth key reaches their combined key.
-        The row number is one more list, which settles ties.
+        The row number is one more list, which settles ties. So is the norm: no unseen row scores more than the norm
+        last read times the query's.
         """
-        count, dimensions = self._vectors.shape[0], np.arange(self._vectors.shape[1])
-        best = np.full((len(queries), k), -math.inf, queries.dtype)
+        count, dimensions = self.vectors.shape[0], np.arange(self.vectors.shape[1])
+        best, reach = np.full((len(queries), k), -math.inf, queries.dtype), _norms(queries) * (1 + 1e-9)
         active, is_seen, depth = np.arange(len(queries)), np.zeros(count, bool), 0
         while len(active) and not is_seen.all():
             weights = queries[active]
             read = slice(depth, depth := min(count, depth + depth // 2 + k))
             is_met = np.zeros(count, bool)
-            for rows in self._falling[read, (weights > 0).any(0)], self._rising[read, (weights < 0).any(0)], read:
-                is_met[rows] = True
+            is_met[read] = is_met[self._longest[read]] = True
+            is_met[self._falling[read, (weights > 0).any(0)]] = is_met[self._rising[read, (weights < 0).any(0)]] = True
             fresh = np.flatnonzero(is_met & ~is_seen)
             is_seen |= is_met
             self.accesses += len(active) * len(fresh)
             for start in range(0, len(fresh), _CANDIDATES_AT_ONCE):
                 rows = fresh[start : start + _CANDIDATES_AT_ONCE]
-                keys = _clamped(weights @ self._vectors[rows].T) * count - rows.astype(queries.dtype)
+                scores = _clamped(weights @ self.vectors[rows].astype(queries.dtype).T)
+                keys = scores * count - rows.astype(queries.dtype)
                 keys[skipped[active, None] == rows] = -math.inf
                 best[active] = np.partition(np.hstack([best[active], keys]), -k)[:, -k:]
-            highest, lowest = (self._vectors[order[depth - 1], dimensions] for order in (self._falling, self._rising))
+            ends = (self.vectors[order[depth - 1], dimensions] for order in (self._falling, self._rising))
+            highest, lowest = (values.astype(queries.dtype) for values in ends)
             threshold = _clamped(np.maximum(weights, 0) @ highest + np.minimum(weights, 0) @ lowest)
-            active = active[best[active].min(axis=1) < threshold * count - depth]
+            kth, by_norm = best[active].min(axis=1), reach[active] * self.norms[self._longest[depth - 1]]
+            active = active[(kth < threshold * count - depth) & (kth.astype(float) <= by_norm * count)]
         return best
 
 
-def _deal(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in one of its `own` blocks, repeated for every block of the `other` side."""
-    home = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
-    partners = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
-    typed = F.col("vec_id").cast("long").alias("id"), F.col("vector").cast("array<long>").alias("values")
-    return rows.select(*typed, home, partners)
-
+def _index(residents: list[pa.RecordBatch]) -> tuple[pa.Array, SortedLists]:
+    vectors = pa.Table.from_batches(residents).sort_by("id")
+    return vectors["id"].combine_chunks(), SortedLists(_matrix(vectors["values"]))
 
-def _clamped(scores: np.ndarray) -> np.ndarray:
-    return np.clip(scores, -(1 << 63), (1 << 63) - 1) if scores.dtype == object else scores
 
-
-def _search_block(vectors: pa.Table, queries: pa.Table, k: int) -> pa.Table:
-    if not len(vectors) or not len(queries):
-        return _HITS.empty_table()
-    count, width = len(vectors), pc.max(pc.list_value_length(vectors["values"])).as_py()
-    candidates, weights = _matrix(vectors["values"], width), _matrix(queries["values"], width)
+def _hits(ids: pa.Array, lists: SortedLists, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    count, width = lists.vectors.shape
+    weights = _matrix(queries["values"], width)
     # Doubles hold integers exactly below 2 ** 53. Larger keys need Python's own integers.
-    largest = math.prod(np.abs(side.astype(float)).max(initial=1) for side in (candidates, weights))
-    exact = float if largest * (width + 1) * count < 2**53 else object
-    lists, weights = SortedLists(candidates.astype(exact)), weights.astype(exact)
-    own = pc.index_in(queries["id"], vectors["id"].combine_chunks()).fill_null(-1).to_numpy()
+    largest = max(lists.norms.max(), 1) * np.abs(weights.astype(float)).sum(axis=1).max()
+    weights = weights.astype(float if (largest + 1) * count < 2**52 else object)
+    own = pc.index_in(queries["id"], ids).fill_null(-1).to_numpy()
     parts = [slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(own), _QUERIES_AT_ONCE)]
     keys = np.vstack([lists.search(weights[part], own[part], k) for part in parts])
     asked, place = np.nonzero(keys != -math.inf)
     negated = -keys[asked, place]
     rows, scores = (negated % count).astype(np.int64), (-(negated // count)).astype(np.int64)
-    return pa.table([queries["id"].take(asked), vectors["id"].take(rows), scores], schema=_HITS)
+    return pa.record_batch([queries["id"].take(asked), ids.take(rows), scores], schema=_HITS)
+
+
+def _compressed(batch: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _clamped(scores: np.ndarray) -> np.ndarray:
+    return np.clip(scores, -(1 << 63), (1 << 63) - 1) if scores.dtype == object else scores
+
+
+def _norms(vectors: np.ndarray) -> np.ndarray:
+    return np.linalg.norm(vectors.astype(float), axis=1)
 
 
-def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
-    """The lists as rows, padded with zeros or cut to `width`."""
+def _matrix(lists: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
+    """The lists as rows, padded with zeros or cut to `width`, by default that of the longest."""
     sizes = pc.list_value_length(lists).to_numpy()
-    matrix = np.zeros((len(sizes), max(width, sizes.max())), np.int64)
+    matrix = np.zeros((len(sizes), max(width or 0, sizes.max())), np.int64)
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = pc.list_flatten(lists).to_numpy()
     return matrix[:, :width]

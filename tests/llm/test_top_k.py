@@ -2,9 +2,12 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from funnelwright.llm import top_k
 from funnelwright.llm.top_k import SortedLists, quantize, top_k_inner_products
+from tests.datasets import frame
 from tests.llm import brute_force
 from tests.llm.corpora import with_clashing_columns
 
@@ -12,7 +15,7 @@ VECTORS = "vec_id long, vector array<long>"
 
 
 def search(spark, vectors, **options):
-    rows = spark.createDataFrame(list(vectors.items()), VECTORS)
+    rows = frame(spark, VECTORS, vectors.items())
     return sorted(map(tuple, top_k_inner_products(rows, rows.where("vec_id % 5 = 0"), **options).collect()))
 
 
@@ -23,7 +26,7 @@ def test_hits_equal_brute_force_with_ties_and_a_hot_vector(spark, dimensions, sp
     drawn += [drawn[0]] * 100 + [[0] * dimensions] * 10
     vectors = dict(zip(rng.sample(range(-400, 400), len(drawn)), drawn))
     expected = brute_force.top_k(vectors, [key for key in vectors if key % 5 == 0], 5)
-    assert search(spark, vectors, k=5, block_values=block_values) == expected
+    assert search(spark, vectors, k=5, shard_values=block_values, block_values=block_values // 4) == expected
 
 
 @pytest.mark.parametrize(
@@ -59,3 +62,43 @@ def test_the_threshold_stops_the_search_early():
     keys = queries @ vectors.T * len(vectors) - np.arange(len(vectors))
     assert np.array_equal(np.sort(best), np.sort(keys)[:, -5:])
     assert lists.accesses < keys.size / 3
+
+
+def test_the_norms_stop_the_search_early_in_many_dimensions():
+    rng = np.random.default_rng(2)
+    vectors, queries = (np.rint(rng.normal(0, 30, (n, 64)) * rng.lognormal(0, 1, (n, 1))) for n in (20_000, 10))
+    lists = SortedLists(vectors)
+    best = lists.search(queries, np.full(10, -1), 5)
+    keys = queries @ vectors.T * len(vectors) - np.arange(len(vectors))
+    assert np.array_equal(np.sort(best), np.sort(keys)[:, -5:])
+    assert lists.accesses < keys.size / 2
+
+
+def test_vectors_longer_than_a_shard_or_a_block(spark):
+    rng = random.Random(3)
+    vectors = {key: rng.choices(range(-9, 10), k=rng.choice([3, 100_000])) for key in range(8)}
+    assert search(spark, vectors, shard_values=1000, block_values=1000) == brute_force.top_k(vectors, [0, 5], 5)
+
+
+def test_each_vector_is_shuffled_once_however_many_blocks_of_queries_there_are(spark, monkeypatch):
+    vectors, blocks = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def count_arrivals(batches, _):
+        for batch in batches:
+            vectors.add(batch["queries"].null_count)
+            blocks.add(batch["id"].null_count)
+        return []
+
+    monkeypatch.setattr(top_k, "search_shard", count_arrivals)
+    search(spark, {key: [key, 1] for key in range(300)}, shard_values=200, block_values=2)
+    assert (vectors.value, blocks.value) == (300, 3 * 60)
+
+
+def test_a_shard_sorts_its_lists_once_for_all_blocks(monkeypatch):
+    built = []
+    monkeypatch.setattr(top_k, "SortedLists", lambda vectors: built.append(len(vectors)) or SortedLists(vectors))
+    residents = pa.record_batch({"id": range(10), "values": [[key] for key in range(10)]})
+    rows = residents.to_pylist() + [{"queries": top_k._compressed(residents[key : key + 1])} for key in range(1, 8)]
+    batches = pa.Table.from_pylist(rows, residents.schema.append(pa.field("queries", pa.binary()))).to_batches(4)
+    hits = pa.Table.from_batches(top_k.search_shard(batches, 1))
+    assert hits["score"].to_pylist() == [9 * key for key in range(1, 8)] and built == [10]
