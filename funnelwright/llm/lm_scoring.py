@@ -7,9 +7,8 @@ recursion therefore runs once per distinct word of the corpus, and documents are
 from __future__ import annotations
 
 import math
-import string
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.llm.batches import slices
-from funnelwright.llm.corpus import one_row_per_id, per_worker, store, text_or_empty, words_of
+from funnelwright.llm.corpus import lower_ascii, one_row_per_id, per_worker, store, text_or_empty, words_of
 from funnelwright.llm.lattice import Lattice, Vocabulary
 from funnelwright.operators.reshape import named
 from funnelwright.operators.skew import spread_width
@@ -46,23 +45,25 @@ def score_documents(
     """Score every whole text, learning from the documents for which `is_training` holds.
 
     A text's tokens are its words, with A to Z in lower case, and then one end mark. Returns per document `doc_id`,
-    `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (all training tokens), and two log10 probabilities:
+    `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (all training tokens), and log10 probabilities:
 
-    - `score` sums over all segmentations into the pieces of the SentencePiece model in `model_file`. Pieces start with
-      the vocabulary's own scores; those of a BPE model are ranks, and are read as a Zipf distribution. Each of
-      `adaptation_passes` moves them to their expected frequency in all training texts, against which the vocabulary's
-      scores weigh as `prior_pieces` occurrences. With 0 passes they are used as they are. The pieces never change.
+    - `score` sums over all segmentations into the pieces of the SentencePiece model in `model_file`. Pieces are
+      weighted by the vocabulary's own scores; those of a BPE model are ranks, and are read as a Zipf distribution.
+    - `adapted_score` is the same sum under weights that suit the corpus. Each of `adaptation_passes` moves them to
+      their expected frequency in all training texts, against which the vocabulary's scores weigh as `prior_pieces`
+      occurrences.
     - `base_score` is a word unigram model with additive `smoothing`, as a yardstick.
 
     The `broadcast_words` most frequent words are broadcast, which keeps hot words out of the shuffle. All others are
     joined by a shuffle, so the number changes the plan and never the result.
 
-    A null text is empty and has only the end mark. A null `is_training` counts as false. Rows without an id are left
-    out, rows with one id count as one document (see `one_row_per_id`), and other columns are ignored.
+    A null text is empty and has only the end mark, and no length makes a score underflow. A null `is_training` counts
+    as false. Rows without an id are left out, rows with one id count as one document (see `one_row_per_id`), and other
+    columns are ignored. An empty table stays empty.
     """
     spark, model_bytes = docs.sparkSession, Path(model_file).read_bytes()
     texts = one_row_per_id(docs.select("doc_id", "text", is_training.alias("is_training")))
-    words = words_of(F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase))
+    words = words_of(lower_ascii(text_or_empty()))
     tokens = texts.select("doc_id", "is_training", F.explode(F.array_append(words, _END)).alias("token"))
     vocabulary, trained = per_worker(spark, Vocabulary, model_bytes), F.col("trained")
 
@@ -77,14 +78,15 @@ def score_documents(
         for _ in range(adaptation_passes):
             expected = np.append(_expected_pieces(counts, vocabulary, probabilities), ends) + prior_pieces * prior
             probabilities = expected / expected.sum()
-        entry = F.struct(trained, _log10_probability(vocabulary, probabilities).alias("score")).alias("entry")
+        scores = _log10_probabilities(vocabulary, {"score": prior, "adapted_score": probabilities})
+        entry = F.struct(trained, scores.alias("scores")).alias("entry")
         entries = store(counts.select("token", "occurrences", entry), "word-scores", keep)
 
     short = entries.where(F.octet_length("token") <= _MAX_BROADCAST_WORD_BYTES)
     frequent = short.where(F.col("occurrences") > _frequency_cutoff(short, broadcast_words)).select("token", "entry")
     sums = _sum_entries(tokens, frequent, entries, smoothing, train_tokens + smoothing * (distinct + 1))
     total = F.lit(train_tokens).cast("long").alias("train_tokens")
-    return sums.select("doc_id", "n_tokens", "n_known", total, "base_score", "score")
+    return sums.select("doc_id", "n_tokens", "n_known", total, "base_score", "score", "adapted_score")
 
 
 def _prior(vocabulary: Vocabulary) -> np.ndarray:
@@ -140,17 +142,21 @@ def _expected_pieces(counts: DataFrame, vocabulary: Callable[[], Vocabulary], pr
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(probabilities) - 1)
 
 
-def _log10_probability(vocabulary: Callable[[], Vocabulary], probabilities: np.ndarray) -> Column:
+def _log10_probabilities(vocabulary: Callable[[], Vocabulary], models: Mapping[str, np.ndarray]) -> Column:
+    """A struct of each token's marginal probability under each of `models`, from one lattice."""
+
     def marginal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        weights = _edge_weights(vocabulary(), probabilities)
+        weightings = [_edge_weights(vocabulary(), probabilities) for probabilities in models.values()]
         for batch in batches:
             for words in slices(batch, _WORD_BYTES_AT_ONCE):
                 lattice = Lattice(words, vocabulary())
-                forward = _sweep(lattice.nodes, lattice.first, lattice.edges(), weights)
-                yield pa.array(forward[lattice.last] / math.log(10))
+                blocks = list(lattice.edges())
+                sweeps = (_sweep(lattice.nodes, lattice.first, blocks, weights) for weights in weightings)
+                yield pa.StructArray.from_arrays([own[lattice.last] / math.log(10) for own in sweeps], list(models))
 
-    of_word = F.arrow_udf(marginal, "double")(_spaced())
-    return F.when(F.col("token") == _END, math.log10(probabilities[-1])).otherwise(of_word)
+    of_word = F.arrow_udf(marginal, ", ".join(f"{name} double" for name in models))(_spaced())
+    of_end = F.struct(*(F.lit(math.log10(probabilities[-1])).alias(name) for name, probabilities in models.items()))
+    return F.when(F.col("token") == _END, of_end).otherwise(of_word)
 
 
 def _spaced() -> Column:
@@ -175,7 +181,8 @@ def _sum_entries(
     terms = {
         "n_known": (trained > 0).cast("long"),
         "base_score": F.log10((trained + smoothing) / mass),
-        "score": F.col("entry.score"),
+        "score": F.col("entry.scores.score"),
+        "adapted_score": F.col("entry.scores.adapted_score"),
     }
     # A document's frequent words travel as one row, under a key of its own that matches no word.
     pending = F.when(F.col("entry").isNull(), F.col("token")).alias("pending")

@@ -53,10 +53,11 @@ def test_the_score_sums_over_all_segmentations(spark, tiny_model, passes):
                 for piece in pieces:
                     expected[piece] += weight / sum(own for _, own in paths)
         probabilities = {piece: count / expected.total() for piece, count in expected.items()}
-    totals = [math.log10(sum(weight for _, weight in weighted_segmentations(text, probabilities))) for text in texts]
     docs = documents(spark, enumerate(texts))
-    scored = score_documents(docs, F.col("doc_id") < 5, tiny_model, passes, prior_pieces=3)
-    assert [row.score for row in sorted(scored.collect())] == pytest.approx(totals, rel=1e-6)
+    scored = sorted(score_documents(docs, F.col("doc_id") < 5, tiny_model, passes, prior_pieces=3).collect())
+    for column, weights in {"score": PRIOR, "adapted_score": probabilities}.items():
+        totals = [math.log10(sum(weight for _, weight in weighted_segmentations(text, weights))) for text in texts]
+        assert [row[column] for row in scored] == pytest.approx(totals, rel=1e-6)
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 30, 200_000])
@@ -83,7 +84,8 @@ def test_held_out_prose_is_likelier_than_its_shuffled_letters(spark, piece_model
     unseen = prose(rng, 200)
     texts = [unseen, "".join(rng.sample(unseen, len(unseen))), *(prose(rng, 200) for _ in range(100))]
     scored = sorted(score_documents(documents(spark, enumerate(texts)), F.col("doc_id") > 1, piece_model).collect())
-    assert 0 > scored[0].score > 0.7 * scored[1].score
+    assert 0 > scored[0].score > scored[1].score
+    assert 0 > scored[0].adapted_score > 0.7 * scored[1].adapted_score
 
 
 def test_empty_table(spark, tiny_model):
