@@ -57,12 +57,13 @@ def format_chats(
 ) -> DataFrame:
     """Each conversation's final messages in `template`, as `(conv_id, part, text, loss_spans, is_whole)`.
 
-    `loss_spans` lists the `(start, end)` code points of `text` that the `trained_roles` wrote. Messages go by turn, with
-    null last, and then by role and text. A null role is empty. Events that are equal in every column count once.
+    `loss_spans` lists the `(start, end)` code points of `text` that the `trained_roles` wrote. Messages go by turn,
+    with null last, and then by role and text. A null role is empty. Events that are equal in every column count once.
 
     A conversation is one row, with `is_whole` set, unless it is very long. Then it is cut between turns into rows that
     go by `part`: after `part_chars` code points, and wherever tasks share it because it holds too many events for one.
-    A message is never cut. Conversations without messages give no row, nor does an empty log. Other columns are ignored.
+    A message is never cut. Conversations without messages give no row, nor does an empty log. Other columns are
+    ignored.
     """
     absent = {name: F.lit(None) for name in _OPTIONAL if name not in events.columns}
     typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(EVENT_SCHEMA)]

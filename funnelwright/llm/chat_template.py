@@ -12,8 +12,8 @@ from functools import cached_property
 class ChatTemplate:
     """A turn is `opening`, the role, `separator`, the text and `closing`.
 
-    These three and the `reserved` strings, which a tokenizer may also take for control tokens, never occur inside a role
-    or a text. There their first character is written as a numeric character reference: `</s>` becomes `&#60;/s>`.
+    These three and the `reserved` strings, which a tokenizer may also take for control tokens, never occur inside a
+    role or a text. There their first character is written as a numeric character reference: `</s>` becomes `&#60;/s>`.
     """
 
     opening: str = "<|role|>"

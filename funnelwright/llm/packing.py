@@ -32,7 +32,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096,
     document's ids before it), `length`, and `ids` as little-endian unsigned 32-bit integers.
 
     Every row is a document, repeated rows and rows without an id too. A null or empty text is just the end id.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table stays empty.
     """
     encoder = per_worker(docs.sparkSession, _encoder, Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -60,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
 
     Every row gets a place of its own, repeated rows too. Pieces of equal length take their places in an order that
     `doc_id` and `piece` fix. Lengths must lie between 1 and `capacity`. Other columns pass through, except that an
-    existing `sequence_id` or `offset` is replaced.
+    existing `sequence_id` or `offset` is replaced. An empty table stays empty.
     """
     pieces = store(pieces.drop("sequence_id", "offset"), "pieces")
     histogram = dict(pieces.groupBy("length").count().take(capacity + 1))

@@ -44,7 +44,7 @@ def encode(docs: DataFrame, model_file: str, output: str = "ids") -> DataFrame:
     Of segmentations with equal scores, the one with the longer last piece wins.
 
     Every row is encoded on its own, repeated rows and rows without an id too. A null or empty text has no ids.
-    Other columns pass through, except that an existing `output` is replaced.
+    Other columns pass through, except that an existing `output` is replaced. An empty table stays empty.
     """
     encoder = per_worker(docs.sparkSession, _Encoder, _checked_model(model_file))
 
@@ -73,7 +73,7 @@ def encode_and_verify(docs: DataFrame, model_file: str) -> DataFrame:
     """Per row `doc_id`, the `ids` of `encode`, and `round_trip`: whether they `decode` to the text again.
 
     That fails where the model's normalisation or unknown characters lose something. Both steps run in one task, so the
-    ids leave Python only once. A null text is empty, and other columns are ignored.
+    ids leave Python only once. A null text is empty, other columns are ignored, and an empty table stays empty.
     """
     model_bytes = _checked_model(model_file)
     encoder, decoder = (per_worker(docs.sparkSession, coder, model_bytes) for coder in (_Encoder, _Decoder))

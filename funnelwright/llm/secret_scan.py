@@ -66,7 +66,8 @@ def scan_secrets(
     otherwise the trigrams that the rules mention are indexed now.
 
     Every row is returned, repeated rows and rows without an id too. A null or empty text has no secrets, and a long one
-    is searched whole. Other columns pass through, except that an existing `secrets` is replaced.
+    is searched whole. Other columns pass through, except that an existing `secrets` is replaced. An empty table stays
+    empty.
     """
     queries = {rule: query for rule in rules if (query := trigram_query(rule.pattern)) != ANY_TEXT}
     rows = docs.drop("secrets").select(F.struct("*").alias("row"), document_slot().alias("slot"))

@@ -68,8 +68,9 @@ def group_near_duplicates(
     Fingerprints link if they differ in at most `max_distance` bits. `shard_rows` is about how many distinct
     fingerprints a task indexes; it changes the plan, never the result.
 
-    Null and empty texts have the fingerprint 0, which links like any other. Rows without an id are left out, rows with
-    one id count as one document (see `one_row_per_id`), and other columns are ignored.
+    Null and empty texts have the fingerprint 0, which links like any other, and every shingle of a very long one votes.
+    Rows without an id are left out, rows with one id count as one document (see `one_row_per_id`), and other columns
+    are ignored. An empty table stays empty.
     """
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
     prints = texts.select("doc_id", fingerprint(text_or_empty(), shingle_words).alias("fingerprint"))

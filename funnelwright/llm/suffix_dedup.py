@@ -67,8 +67,9 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, bucket_bytes:
     documents. Repeats within one document stay. `bucket_bytes` is the amount of text whose suffixes a task sorts at
     once; it changes the plan, never the result.
 
-    A null text is empty, and texts shorter than `min_bytes` stay whole. Rows without an id are left out, rows with one
-    id count as one document (see `one_row_per_id`), and other columns are ignored.
+    A null text is empty, texts shorter than `min_bytes` stay whole, and a very long one is searched from end to end.
+    Rows without an id are left out, rows with one id count as one document (see `one_row_per_id`), and other columns
+    are ignored. An empty table stays empty.
     """
     if not ANCHOR_BYTES <= min_bytes <= MAX_MIN_BYTES:
         raise ValueError(f"min_bytes must lie between {ANCHOR_BYTES} and {MAX_MIN_BYTES}.")

@@ -48,12 +48,13 @@ ANY_TEXT = Query(True, frozenset())
 def trigram_query(pattern: str) -> Query:
     """A query that holds for every text in which `pattern` matches.
 
-    It is `ANY_TEXT` if no trigram is mandatory, or if the pattern uses syntax that only Java knows.
+    It is `ANY_TEXT` if no trigram is mandatory, or if Python can't parse the pattern, as with syntax that only Java
+    knows.
     """
     has_nested_class = re.search(r"\[[^\]]*(?:\[|&&)", re.sub(r"\\.", "", pattern))
     try:
         return ANY_TEXT if has_nested_class else _required(syntax.parse(pattern))
-    except re.error:
+    except (re.error, OverflowError, RecursionError):
         return ANY_TEXT
 
 
