@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)` and works on everything the one before it kept. All but the last return the
-columns of `docs`, with `n_chars`, where there is one, counted anew for a changed text. An empty table stays empty.
+columns of `docs`, with `n_chars`, where there is one, counted anew for a changed text.
+
+Every stage reads each text whole, however long it is, and turns an empty table into an empty table. Further columns
+never disturb a stage, whatever they are called: they pass through unchanged, until the last stage leaves them out.
 """
 
 from __future__ import annotations
@@ -19,19 +22,28 @@ from funnelwright.workspace import scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the compression classifier rejects, which include null and empty texts."""
+    """Drop the rows that the compression classifier rejects, which include null and empty texts.
+
+    Each row is judged by its whole text alone, so repeated rows fare alike, and a row needs no id.
+    """
     model = queries.fit_quality_model(docs, queries.read_table(spark, sf_dir, "labels"))
     return model.score(_wrapped(docs)).where(F.col("score") >= queries.QUALITY_THRESHOLD).transform(_unwrapped, docs)
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated runs of lines, and the documents that had nothing else. One row per id remains."""
+    """Remove repeated runs of lines, and the documents that had nothing else. Null and empty texts stay.
+
+    Rows without an id are dropped, and of rows that share one, that with the greatest text remains.
+    """
     trimmed = remove_repeated_lines(_wrapped(docs)).withColumn("changed", F.size("removed_chunks") > 0)
     return trimmed.where(~F.col("changed") | (F.col("text") != "")).transform(_unwrapped, docs)
 
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near-duplicates. Texts without words form one group."""
+    """Keep the smallest id of each group of near-duplicates. Null texts and others without words form one group.
+
+    Rows without an id are dropped, and of rows that share one, that with the greatest text remains.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
