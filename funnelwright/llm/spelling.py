@@ -16,11 +16,14 @@ LETTER_RUN = "[A-Za-zÀ-ÿ]+"
 
 
 def letter_runs(docs: DataFrame, pattern: str = LETTER_RUN) -> DataFrame:
-    """One row `(doc_id, word)` per match of `pattern` in each whole text, after A to Z were put in lower case.
+    """One row `(doc_id, word)` per match of `pattern` in each whole text, with A to Z in lower case.
 
     A null or empty text has none. Repeated rows and rows without an id count too; other columns are ignored.
     """
-    return docs.select("doc_id", F.explode(F.regexp_extract_all(lower_ascii("text"), F.lit(pattern), 0)).alias("word"))
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(pattern), 0)).alias("word"))
+    # On ASCII, `lower` does the same much faster.
+    is_ascii = F.octet_length("word") == F.length("word")
+    return runs.withColumn("word", F.when(is_ascii, F.lower("word")).otherwise(lower_ascii("word")))
 
 
 def group_spellings(

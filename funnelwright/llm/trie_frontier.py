@@ -18,11 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.llm.corpus import store
+from funnelwright.llm.corpus import broadcast_if_few, store
 from funnelwright.operators.reshape import named, stack
 from funnelwright.workspace import scratch_scope
 
 _LENGTHS_PER_BAND = 4
+_VALUES_PER_EDGE = 5
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
@@ -33,7 +34,9 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     with scratch_scope(words.sparkSession) as keep:
         levels = [store(starting_states(words), "trie-states")]
         while not (frontier := levels[-1].where(~F.col("is_terminal"))).isEmpty():
-            edges = store(next_edges(frontier), "trie-edges")
+            # Near the root, few edges meet very many states, and are broadcast. Their text counts towards the bound.
+            size = _VALUES_PER_EDGE + F.octet_length(F.concat("node", "label"))
+            edges = broadcast_if_few(store(next_edges(frontier), "trie-edges"), size)
             levels.append(store(advance(frontier, edges), "trie-states"))
         found = stack(levels).where(F.col("is_terminal") & (F.col("edits") == 1))
         return keep(found.select(named(word=_oriented("word"), neighbour=_oriented("node"))).distinct(), "near-words")
@@ -55,7 +58,7 @@ def next_edges(frontier: DataFrame) -> DataFrame:
     letter have in common. A word that ends at the node has a leaf with an empty label.
     """
     least, greatest = F.col("least"), F.col("greatest")
-    groups = frontier.where(F.col("edits") == 0).groupBy("trie", "node", _first(_unread()).alias("letter"))
+    groups = frontier.where(F.col("edits") == 0).groupBy("node", "trie", _first(_unread()).alias("letter"))
     edges = groups.agg(*named(least=F.min(_unread()), greatest=F.max(_unread())))
     agreement = F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda one, other: one.eqNullSafe(other))
     shared = F.left(least, F.array_position(agreement, False).cast("int") - 1)
@@ -69,15 +72,17 @@ def advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     Nearness is mutual, so a word only looks for what it becomes by a deletion, or by a replacement with a lower letter.
     """
     unread, label, letter, position = _unread(), F.col("label"), F.col("letter"), F.col("position")
+    may_edit = (F.col("edits") == 0) & (2 * position + 1 >= F.length("word")) & (position < F.length("word"))
+    states = frontier.withColumns({"due": _first(unread), "may_edit": may_edit})
+    is_exact = letter == F.col("due")
+    meetings = states.join(edges, ["node", "trie"]).where(is_exact | F.col("may_edit"))
 
     def spells(text: Column, along: Column) -> Column:
         return F.when(F.col("is_leaf"), text == along).otherwise(text.startswith(along))
 
-    is_exact = letter == _first(unread)
-    may_edit = ~is_exact & (F.col("edits") == 0) & (2 * position + 1 >= F.length("word")) & (unread != "")
     follows = is_exact & spells(unread, label)
-    replaces = may_edit & (letter != "") & (letter < _first(unread)) & spells(_rest(unread), _rest(label))
-    deletes = may_edit & spells(_rest(unread), label)
+    replaces = (letter != "") & (letter < F.col("due")) & spells(_unread(1), F.substr(label, F.lit(2)))
+    deletes = ~is_exact & spells(_unread(1), label)
     skipped = F.explode(F.array(F.when(follows | replaces, 0), F.when(deletes, 1)))
     state = named(
         position=position + F.col("skipped") + F.length(label),
@@ -85,21 +90,16 @@ def advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
         edits=F.col("edits") + (~is_exact).cast("int"),
         is_terminal="is_leaf",
     )
-    moves = frontier.join(edges, ["trie", "node"]).where(is_exact | may_edit).withColumn("skipped", skipped)
-    return moves.where(F.col("skipped").isNotNull()).select("trie", "word", *state)
+    return meetings.withColumn("skipped", skipped).where(F.col("skipped").isNotNull()).select("trie", "word", *state)
 
 
 def _oriented(text: str) -> Column:
     return F.when(F.col("trie") % 2 == 1, F.reverse(text)).otherwise(F.col(text))
 
 
-def _unread() -> Column:
-    return F.substr("word", F.col("position") + 1)
+def _unread(skipped: int = 0) -> Column:
+    return F.substr("word", F.col("position") + 1 + skipped, F.octet_length("word"))
 
 
 def _first(text: Column) -> Column:
     return F.substring(text, 1, 1)
-
-
-def _rest(text: Column) -> Column:
-    return F.substr(text, F.lit(2))
