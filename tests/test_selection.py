@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from funnelwright.analysis.quality import entry_delay_percentiles
 from funnelwright.operators import selection, skew
-from funnelwright.operators.quantiles import MEDIAN, describe, interpolated, nearest_rank
+from funnelwright.operators.quantiles import describe, interpolated, nearest_rank
 from funnelwright.operators.statistics import cohort_summary
 from funnelwright.session import session_settings
 from funnelwright.sources.schemas import RAW_SCHEMAS
