@@ -121,12 +121,17 @@ def _occurred_before() -> Column:
     return F.coalesce(F.struct("doc_id", F.col("first_line").alias("line")) >= F.col("first_end"), F.lit(False))
 
 
+def _hashed(table: DataFrame) -> DataFrame:
+    """A table that grows with the corpus is never broadcast. A hash table per partition spares both sides a sort."""
+    return table.hint("shuffle_hash")
+
+
 def _with_first_occurrences(chunks: DataFrame, min_lines: int) -> DataFrame:
     """`chunks` with the `first_end` of their digest, if they have `min_lines` or more and it occurs several times."""
     long_enough = chunks.where(F.col("n_lines") >= min_lines)
     digests = long_enough.groupBy("digest").agg(_first_end(), F.count("*").alias("copies"))
     repeated = store(digests.where("copies > 1").drop("copies"), "repeated-chunks")
-    return store(lookup(chunks, repeated, "digest"), "line-chunks")
+    return store(lookup(chunks, _hashed(repeated), "digest"), "line-chunks")
 
 
 def _repeated_windows(chunks: DataFrame, min_lines: int) -> DataFrame:
@@ -136,7 +141,7 @@ def _repeated_windows(chunks: DataFrame, min_lines: int) -> DataFrame:
     windows = chunks.select("*", F.posexplode("windows").alias("step", "rolled")).where(~is_settled)
     windows = windows.select("doc_id", *window, "rolled")
     repeated = store(windows.groupBy("rolled").count().where("count > 1").drop("count"), "repeated-windows")
-    return lookup(windows, repeated, "rolled", "inner").select(*_SPAN)
+    return lookup(windows, _hashed(repeated), "rolled", "inner").select(*_SPAN)
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
@@ -156,7 +161,7 @@ def _confirmed(docs: DataFrame, suspects: DataFrame) -> DataFrame:
     quotes = texts.select("doc_id", F.inline(let(F.split("text", "\n"), quoted)))
     quotes = store(quotes.withColumn("digest", F.xxhash64("content")), "suspect-chunks")
     originals = store(quotes.groupBy("digest", "content").agg(_first_end()), "original-chunks")
-    return lookup(quotes, originals, "digest", "inner", also_on=["content"]).where(_occurred_before())
+    return lookup(quotes, _hashed(originals), "digest", "inner", also_on=["content"]).where(_occurred_before())
 
 
 def _runs_with_words(chunks: DataFrame) -> DataFrame:
