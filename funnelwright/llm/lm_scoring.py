@@ -7,19 +7,19 @@ recursion therefore runs once per distinct word of the corpus, and documents are
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelwright.llm.batches import slices
-from funnelwright.llm.corpus import lower_ascii, one_row_per_id, per_worker, store, text_or_empty, words_of
+from funnelwright.llm.batches import bytes_and_offsets, runs, slices
+from funnelwright.llm.corpus import one_row_per_id, per_worker, store
 from funnelwright.llm.lattice import Lattice, Vocabulary
-from funnelwright.operators.reshape import named
+from funnelwright.operators.reshape import add_up
 from funnelwright.operators.skew import spread_width
 from funnelwright.workspace import scratch_scope
 
@@ -30,6 +30,7 @@ _END = "\n"
 _LOG_CODE_POINTS = math.log(0x110000)
 
 _MAX_BROADCAST_WORD_BYTES = 40
+_TEXT_BYTES_AT_ONCE = 4 << 20
 _WORD_BYTES_AT_ONCE = 1 << 18
 
 
@@ -62,14 +63,13 @@ def score_documents(
     columns are ignored. An empty table stays empty.
     """
     spark, model_bytes = docs.sparkSession, Path(model_file).read_bytes()
-    texts = one_row_per_id(docs.select("doc_id", "text", is_training.alias("is_training")))
-    words = words_of(lower_ascii(text_or_empty()))
-    tokens = texts.select("doc_id", "is_training", F.explode(F.array_append(words, _END)).alias("token"))
+    learns = F.coalesce(is_training, F.lit(False)).alias("is_training")
+    texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text", learns))
     vocabulary, trained = per_worker(spark, Vocabulary, model_bytes), F.col("trained")
 
     with scratch_scope(spark) as keep:
-        counts = tokens.groupBy("token").agg(*named(occurrences=F.count("*"), trained=F.count_if("is_training")))
-        counts = store(counts, "word-counts")
+        counts = texts.mapInArrow(_count_tokens, "token string, occurrences long, trained long")
+        counts = store(add_up(counts, ["token"]), "word-counts")
         totals = F.sum(trained), F.count_if(trained > 0), F.sum(F.when(F.col("token") == _END, trained))
         train_tokens, distinct, ends = (total or 0 for total in counts.agg(*totals).first())
         counts = counts.repartition(spread_width(counts), "token")
@@ -79,14 +79,39 @@ def score_documents(
             expected = np.append(_expected_pieces(counts, vocabulary, probabilities), ends) + prior_pieces * prior
             probabilities = expected / expected.sum()
         scores = _log10_probabilities(vocabulary, {"score": prior, "adapted_score": probabilities})
-        entry = F.struct(trained, scores.alias("scores")).alias("entry")
-        entries = store(counts.select("token", "occurrences", entry), "word-scores", keep)
-
-    short = entries.where(F.octet_length("token") <= _MAX_BROADCAST_WORD_BYTES)
-    frequent = short.where(F.col("occurrences") > _frequency_cutoff(short, broadcast_words)).select("token", "entry")
-    sums = _sum_entries(tokens, frequent, entries, smoothing, train_tokens + smoothing * (distinct + 1))
+        terms = {
+            "n_known": (trained > 0).cast("long"),
+            "base_score": F.log10((trained + smoothing) / (train_tokens + smoothing * (distinct + 1))),
+            "score": F.col("scores.score"),
+            "adapted_score": F.col("scores.adapted_score"),
+        }
+        entries = counts.withColumn("scores", scores).withColumns(terms).select("token", "occurrences", *terms)
+        entries = store(entries, "word-scores")
+
+        short = entries.where(F.octet_length("token") <= _MAX_BROADCAST_WORD_BYTES)
+        frequent = short.where(F.col("occurrences") > _frequency_cutoff(short, broadcast_words))
+        sums = store(_sum_terms(texts, frequent, entries, list(terms)), "document-scores", keep)
     total = F.lit(train_tokens).cast("long").alias("train_tokens")
-    return sums.select("doc_id", "n_tokens", "n_known", total, "base_score", "score", "adapted_score")
+    return sums.select("doc_id", "n_tokens", F.col("n_known").cast("long"), total, *list(terms)[1:])
+
+
+def _tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.Array, np.ndarray, np.ndarray]]:
+    """A few megabytes of documents at a time, their distinct tokens, and each occurrence's row and token number."""
+    for batch in batches:
+        for start, end in runs(bytes_and_offsets(batch["text"])[1][:-1] // _TEXT_BYTES_AT_ONCE):
+            split = pc.ascii_split_whitespace(pc.ascii_lower(batch["text"][start:end]))
+            words = split.flatten()
+            is_word, ends = pc.not_equal(words, ""), pa.repeat(pa.scalar(_END, words.type), end - start)
+            tokens = pa.concat_arrays([words.filter(is_word), ends]).dictionary_encode()
+            rows = np.append(pc.list_parent_indices(split).filter(is_word).to_numpy(), np.arange(end - start))
+            yield batch[start:end], tokens.dictionary, rows, tokens.indices.to_numpy()
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for docs, tokens, rows, numbers in _tokenized(batches):
+        learned = numbers[docs["is_training"].to_numpy(zero_copy_only=False)[rows]]
+        counts = {"occurrences": np.bincount(numbers), "trained": np.bincount(learned, minlength=len(tokens))}
+        yield pa.record_batch({"token": tokens, **counts})
 
 
 def _prior(vocabulary: Vocabulary) -> np.ndarray:
@@ -105,15 +130,22 @@ def _edge_weights(vocabulary: Vocabulary, probabilities: np.ndarray) -> np.ndarr
     return weights
 
 
-def _sweep(nodes: int, origins: np.ndarray, blocks: Iterable[tuple], weights: np.ndarray) -> np.ndarray:
-    """The log of the summed weight of all paths from an origin to each node. Edges must be sorted by source."""
-    totals, exp, log1p = array("d", [-math.inf]) * nodes, math.exp, math.log1p
-    np.asarray(totals)[origins] = 0
+def _sweep(lattice: Lattice, origins: np.ndarray, blocks: Iterable[tuple], weights: np.ndarray) -> np.ndarray:
+    """The log of the summed weight of all paths from its word's origin to each node. Blocks must lead away from there.
+
+    Edges whose sources lie equally far from their origins never share a target, so all words take each step together.
+    """
+    totals = np.full(lattice.nodes, -math.inf)
+    totals[origins] = 0
+    depths = np.abs(np.arange(lattice.nodes) - np.repeat(origins, lattice.last - lattice.first + 1))
+    depths = depths.astype(np.min_scalar_type(depths.max()))
     for sources, targets, pieces in blocks:
-        for source, target, weight in zip(*map(memoryview, (sources, targets, weights[pieces]))):
-            new, old = totals[source] + weight, totals[target]
-            totals[target] = new + log1p(exp(old - new)) if new > old else old + log1p(exp(new - old))
-    return np.asarray(totals)
+        order = np.argsort(depths[sources], kind="stable")
+        sources, targets, own_weights = sources[order], targets[order], weights[pieces[order]]
+        for start, end in runs(depths[sources]):
+            reached = targets[start:end]
+            totals[reached] = np.logaddexp(totals[reached], totals[sources[start:end]] + own_weights[start:end])
+    return totals
 
 
 def _expected_pieces(counts: DataFrame, vocabulary: Callable[[], Vocabulary], probabilities: np.ndarray) -> np.ndarray:
@@ -129,8 +161,8 @@ def _expected_pieces(counts: DataFrame, vocabulary: Callable[[], Vocabulary], pr
                 lattice = Lattice(words, vocabulary())
                 blocks = list(lattice.edges())
                 mirrored = ((ends[::-1], starts[::-1], pieces[::-1]) for starts, ends, pieces in reversed(blocks))
-                forward = _sweep(lattice.nodes, lattice.first, blocks, weights)
-                backward = _sweep(lattice.nodes, lattice.last, mirrored, weights)
+                forward = _sweep(lattice, lattice.first, blocks, weights)
+                backward = _sweep(lattice, lattice.last, mirrored, weights)
                 backward += np.repeat(own - forward[lattice.last], lattice.last - lattice.first + 1)
                 for starts, ends, pieces in blocks:
                     shares = np.exp(forward[starts] + weights[pieces] + backward[ends])
@@ -151,7 +183,7 @@ def _log10_probabilities(vocabulary: Callable[[], Vocabulary], models: Mapping[s
             for words in slices(batch, _WORD_BYTES_AT_ONCE):
                 lattice = Lattice(words, vocabulary())
                 blocks = list(lattice.edges())
-                sweeps = (_sweep(lattice.nodes, lattice.first, blocks, weights) for weights in weightings)
+                sweeps = (_sweep(lattice, lattice.first, blocks, weights) for weights in weightings)
                 yield pa.StructArray.from_arrays([own[lattice.last] / math.log(10) for own in sweeps], list(models))
 
     of_word = F.arrow_udf(marginal, ", ".join(f"{name} double" for name in models))(_spaced())
@@ -173,24 +205,28 @@ def _frequency_cutoff(entries: DataFrame, most_words: int) -> int:
     return int(beyond.max(initial=0))
 
 
-def _sum_entries(
-    tokens: DataFrame, frequent: DataFrame, entries: DataFrame, smoothing: float, mass: float
-) -> DataFrame:
-    """Add up each document's entries: those of `frequent` words where the text lies, the others after a shuffle."""
-    trained = F.col("entry.trained")
-    terms = {
-        "n_known": (trained > 0).cast("long"),
-        "base_score": F.log10((trained + smoothing) / mass),
-        "score": F.col("entry.scores.score"),
-        "adapted_score": F.col("entry.scores.adapted_score"),
-    }
+def _sum_terms(texts: DataFrame, frequent: DataFrame, entries: DataFrame, terms: list[str]) -> DataFrame:
+    """Add up each document's `terms`: those of `frequent` words where the text lies, the others after a shuffle."""
+    at_hand = per_worker(texts.sparkSession, pa.Table.combine_chunks, frequent.select("token", *terms).toArrow())
+
+    def add_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", "token", "n_tokens", *terms]
+        for docs, tokens, rows, numbers in _tokenized(batches):
+            places = pc.index_in(tokens, at_hand()["token"]).fill_null(-1).to_numpy()[numbers]
+            is_rare = places < 0
+            owners, places = rows[~is_rare], places[~is_rare]
+            sums = (np.bincount(owners, at_hand()[term].to_numpy()[places], len(docs)).astype(float) for term in terms)
+            counts = np.bincount(owners, minlength=len(docs))
+            yield pa.record_batch([docs["doc_id"], pa.nulls(len(docs), tokens.type), counts, *sums], names)
+
+            pairs, counts = np.unique(rows[is_rare] * len(tokens) + numbers[is_rare], return_counts=True)
+            rare = docs["doc_id"].take(pairs // len(tokens)), tokens.take(pairs % len(tokens))
+            yield pa.record_batch([*rare, counts, *[pa.nulls(len(pairs), pa.float64())] * len(terms)], names)
+
+    doubles = ", ".join(f"{term} double" for term in terms)
+    partial = texts.mapInArrow(add_frequent, f"doc_id long, token string, n_tokens long, {doubles}")
     # A document's frequent words travel as one row, under a key of its own that matches no word.
-    pending = F.when(F.col("entry").isNull(), F.col("token")).alias("pending")
-    partial = (
-        tokens.join(F.broadcast(frequent), "token", "left")
-        .groupBy("doc_id", pending)
-        .agg(F.count("*").alias("n_tokens"), *(F.sum(term).alias(name) for name, term in terms.items()))
-        .withColumn("token", F.coalesce("pending", F.concat(F.lit(" "), "doc_id")))
-    )
-    sums = (F.sum(F.coalesce(name, F.col("n_tokens") * term)).alias(name) for name, term in terms.items())
-    return partial.join(entries, "token", "left").groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *sums)
+    partial = partial.withColumn("token", F.coalesce("token", F.concat(F.lit(" "), "doc_id")))
+    joined = partial.join(entries.select("token", F.struct(*terms).alias("entry")), "token", "left")
+    sums = (F.sum(F.coalesce(term, F.col("n_tokens") * F.col("entry")[term])).alias(term) for term in terms)
+    return joined.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), *sums)
