@@ -5,7 +5,7 @@ the scan to the ranges that the batch falls into, and overwrites those in which
 
 Spark replaces partitions one after the other, and a stop in between would lose rows. So the new partitions are first
 written beside the table, and a marker commits the batch before they are copied in. A copy that was stopped is read
-around until the next merge repeats it.
+around until the next merge repeats it. Only then does a staged folder stay behind, and it can be removed after that.
 """
 
 from __future__ import annotations
@@ -107,7 +107,7 @@ class MergedTable:
         self._commit(marker)
 
     def _update(self, rows: DataFrame, marker: Marker) -> None:
-        key, table, staged = self._key, self._scan("rows"), f"staged-{uuid.uuid4().hex}"
+        key, table = self._key, self._scan("rows")
         with scratch_scope(self._spark):
             arrived = materialize(self._winners(rows, marker), "arrived-rows")
             rivals = table.where(_in_ranges_of(arrived)).join(arrived.select(key), key, "left_semi")
@@ -116,13 +116,20 @@ class MergedTable:
             changed = materialize(winners.where("_is_new").drop("_is_new"), "changed-rows")
             if changed.isEmpty():
                 self._commit(marker)
-                return
-            unchanged = table.where(_in_ranges_of(changed)).join(changed.select(key), key, "left_anti")
-            self._write(unchanged.unionByName(changed).hint("rebalance", ID_RANGE), staged, "static")
-        self._commit(replace(marker, revision=marker.revision + 1, staged=staged))
-        self.recover()
-        files, own_copy = resolve(self._spark, f"{self._folder}/{staged}")
-        files.delete(own_copy, True)
+            else:
+                unchanged = table.where(_in_ranges_of(changed)).join(changed.select(key), key, "left_anti")
+                self._replace_ranges(unchanged.unionByName(changed), marker)
+
+    def _replace_ranges(self, rows: DataFrame, marker: Marker) -> None:
+        staged = f"staged-{uuid.uuid4().hex}"
+        try:
+            self._write(rows.hint("rebalance", ID_RANGE), staged, "static")
+            self._commit(replace(marker, revision=marker.revision + 1, staged=staged))
+            self.recover()
+        finally:
+            if not self._awaits_copy(self.marker()):
+                files, own_folder = resolve(self._spark, f"{self._folder}/{staged}")
+                files.delete(own_folder, True)
 
     def _choose_ranges(self, rows: DataFrame) -> dict[str, int]:
         """The narrowest ranges that hold about `spark.funnelwright.partRows` rows each, however sparse the ids are."""
