@@ -13,19 +13,20 @@ from funnelwright.functions.numbers import percent, rounded_ratio
 from funnelwright.operators.intervals import occupancy
 from funnelwright.operators.quantiles import MEDIAN, describe
 from funnelwright.operators.reshape import add_up, named, stack
-from funnelwright.operators.skew import broadcast_if_small
+from funnelwright.operators.skew import is_small
 from funnelwright.workspace import materialize
 
 
 def recruiter_cycle_time(events: DataFrame, recruiters: DataFrame) -> DataFrame:
     """Median and mean days from a recruiter's first to their last event with a candidate, hired or not."""
-    names = recruiter_names(recruiters)
-    bars = engagements(events).groupBy("recruiter_id", "span").count().join(names, "recruiter_id")
+    names, pairs = recruiter_names(recruiters), engagements(events)
+    bars = pairs.groupBy("recruiter_id", "span").count().join(names, "recruiter_id")
     bars = bars.withColumn("candidates_handled", F.col("count"))
-    # A candidate whom several namesakes handled counts once for their name.
-    shared = _join_namesakes(events, _namesakes(names, ["recruiter_name"]), "inner")
-    pairs = shared.select("recruiter_name", "candidate_id", "recruiter_id").distinct()
-    surplus = pairs.groupBy("recruiter_name", "candidate_id").agg((1 - F.count("*")).alias("candidates_handled"))
+    # A candidate whom several namesakes handled counts once for their name. These rows weigh nothing in the median;
+    # they have a span only so that Spark can reuse the shuffle of the pairs.
+    shared = _join_namesakes(pairs, events, names, ["recruiter_name"], "inner")
+    correction = named(candidates_handled=1 - F.count("*"), span=F.min("span"))
+    surplus = shared.groupBy("recruiter_name", "candidate_id").agg(*correction)
     counted = stack([bars, surplus.where(F.col("candidates_handled") < 0)])
     names = describe(counted, ["recruiter_name"], "span", "count", sums=["candidates_handled"], median_tth_days=MEDIAN)
     average = rounded_ratio("total", "n", 1).alias("avg_tth_days")
@@ -77,16 +78,18 @@ def _namesakes(names: DataFrame, label: Sequence[str]) -> DataFrame:
     return labelled.join(shared.where(F.col("sharers") > 1), "label").select("recruiter_id", "first_id", *label)
 
 
-def _join_namesakes(events: DataFrame, namesakes: DataFrame, how: str) -> DataFrame:
+def _join_namesakes(rows: DataFrame, events: DataFrame, names: DataFrame, label: Sequence[str], how: str) -> DataFrame:
     """Namesakes are usually few enough to be broadcast even where all recruiters aren't. If not, the join is salted."""
-    pairs = events.select("recruiter_id", "candidate_id", "event_date").dropna(subset=["recruiter_id", "candidate_id"])
-    few = broadcast_if_small(namesakes)
-    return join_recruiters(pairs, namesakes, events, how) if few is namesakes else pairs.join(few, "recruiter_id", how)
+    namesakes = _namesakes(names, label)
+    if is_small(names) or is_small(namesakes):
+        return rows.join(F.broadcast(namesakes), "recruiter_id", how)
+    return join_recruiters(rows, namesakes, events, how)
 
 
 def _pooled_engagements(events: DataFrame, names: DataFrame, label: Sequence[str]) -> DataFrame:
     """Engagements in which the first of several namesakes stands for all of them."""
-    marked = _join_namesakes(events, _namesakes(names, label), "left")
+    pairs = events.select("recruiter_id", "candidate_id", "event_date").dropna(subset=["recruiter_id", "candidate_id"])
+    marked = _join_namesakes(pairs, events, names, label, "left")
     return engagements(marked.withColumn("recruiter_id", F.coalesce("first_id", "recruiter_id")))
 
 

@@ -93,13 +93,17 @@ def spread_width(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether there are at most `MAX_BROADCAST_ROWS`."""
+    return len(rows.select(F.lit(1)).take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark `rows` for broadcast if there are at most `MAX_BROADCAST_ROWS`; otherwise leave the join to Spark.
+    """Mark `rows` for broadcast if it `is_small`; otherwise leave the join to Spark.
 
     Meant for joins on a key with few values, which a shuffle would squeeze into as few tasks.
     """
-    is_small = len(rows.select(F.lit(1)).take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS
-    return F.broadcast(rows) if is_small else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def lookup(
@@ -129,5 +133,4 @@ def lookup(
 
 def lookup_by_size(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """A broadcast join if the stored `dimension` is small, and otherwise a `lookup`."""
-    few = broadcast_if_small(dimension)
-    return lookup(facts, dimension, key, how) if few is dimension else facts.join(few, key, how)
+    return facts.join(F.broadcast(dimension), key, how) if is_small(dimension) else lookup(facts, dimension, key, how)

@@ -8,6 +8,7 @@ from funnelwright.analysis.cleaning import clean_funnel_tables
 from funnelwright.analysis.funnel import source_quality
 from funnelwright.analysis.recruiters import recruiter_cycle_time
 from funnelwright.analysis.waits import time_in_stage
+from funnelwright.operators.statistics import two_sample_ttest
 from funnelwright.plans import loading
 from funnelwright.plans.index import all_queries
 from funnelwright.plans.loading import load_catalog
@@ -97,6 +98,19 @@ def test_cycle_time_shuffles_the_pairs_of_unique_names_once(spark, small_dir, ca
     assert "BroadcastHashJoin" in namesakes
 
 
+def test_cycle_time_and_t_tests_scan_their_large_table_once(spark, small_dir, capsys):
+    raw = Tables.from_parquet(spark, small_dir)
+    days = raw.stage_events.selectExpr("unix_date(event_date) AS days", "outcome")
+    reports = {
+        "candidate_id": recruiter_cycle_time(raw.stage_events, raw.recruiters),
+        "days": two_sample_ttest(days, "days", days.outcome == "pass"),
+    }
+    for shuffled, report in reports.items():
+        report.collect()
+        report.explain()
+        assert re.search(f"ReusedExchange .*{shuffled}#", capsys.readouterr().out)
+
+
 def test_the_database_writer_is_fed_by_plain_scans(spark, small_dir, monkeypatch, capsys):
     monkeypatch.setattr(loading, "write_jdbc", lambda rows, *_: rows.explain())
     monkeypatch.setattr(loading, "read_jdbc", lambda *_: spark.range(0))
