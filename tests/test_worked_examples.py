@@ -1,8 +1,9 @@
 """Queries on a few rows whose results were worked out by hand, independently of the SQL."""
 
+import math
 from datetime import date
 
-from funnelwright.plans import forecasts, funnel, incremental, outcomes, quality
+from funnelwright.plans import forecasts, funnel, incremental, ingestion, outcomes, quality, significance
 from tests.compare import assert_rows
 from tests.datasets import day, events_from, moment
 
@@ -134,3 +135,107 @@ def test_the_days_to_hire_are_shared_out_among_the_phases(spark, dataset):
     for phase, (winter, spring) in {**days, "other": (3.0, 0.0)}.items():
         expected += [("Sales", WINTER, phase, 1, winter, None), ("Sales", SPRING, phase, 1, spring, spring - winter)]
     assert_rows(outcomes.time_to_hire_breakdown(spark, data_dir), expected)
+
+
+def test_the_audit_counts_each_rule(spark, dataset):
+    candidates = [(1, "Kim", " li ", day(0)), (1, "Kim", "Fairs", day(2)), (2, "Lee", "LinkedIn"), (3, "Max", None)]
+    events = events_from([(1, "Screen", 1, 7, "pass"), (1, "Panel", 2, 7, "fail", "Pay"), (9, "Screen", 1, 7, "fail")])
+    offers = [(1, 1, day(9), None, True, day(8)), (2, 1, day(9), None, True, day(9)), (3, 2, None, None, True, day(1))]
+    audit = quality.cleaning_audit(spark, dataset(candidates=candidates, stage_events=events * 2, offers=offers))
+    expected = [(1, "duplicates_removed", 1), (1, "candidates_remaining", 3)]
+    expected += [(2, "channels_before", 2), (2, "channels_after", 2), (2, "linkedin_candidates", 2)]
+    expected += [(3, "orphaned_candidates", 2), (4, "reasons_labelled", 4), (5, "date_inversions", 1)]
+    assert_rows(audit, expected)
+
+
+def test_a_column_gets_the_narrowest_type_of_its_sound_records(spark, dataset):
+    # The damaged line is made up for the test.
+    texts = ["a,b,c,d", '1,TRUE,2,"x,y"', "a,b,c,d", "-2,,2.5,", 'no,"no,no,no', "", '"3",false,4,2024-01-05']
+    lines = [(number, "offers", "f.csv", number, text) for number, text in enumerate(texts, 1)]
+    types = ingestion.infer_csv_schema(spark, dataset(export_lines=[*lines, (99, "offers", "headless.csv", 2, "1")]))
+    expected = [(1, "a", "bigint", 3, 0), (2, "b", "boolean", 2, 1), (3, "c", "double", 3, 0), (4, "d", "string", 2, 1)]
+    assert_rows(types, [("f.csv", *column) for column in expected])
+
+
+def test_each_mismatch_of_offers_and_passes_is_a_finding(spark, dataset):
+    events = events_from([(person, "Offer Extended", 10, 7, "pass") for person in (1, 3, 4)])
+    offers = [(1, 2, day(5)), (2, 3, day(9), None, True), (3, 3, None, None, True), (4, 4, day(10), None, True)]
+    expected = [(1, "pass_without_offer", day(10), None, 0), (2, "offer_without_pass", None, day(5), 1)]
+    expected += [(3, finding, day(10), day(9), 2) for finding in ("offer_before_pass", "accepted_twice")]
+    assert_rows(quality.offer_reconciliation(spark, dataset(stage_events=events, offers=offers)), expected)
+
+
+def test_a_cohort_counts_each_hire_once_from_the_day_it_is_reached(spark, dataset):
+    hires = [(1, 30), (1, 31), (2, -1), (2, 61), (3, 121)]
+    offers = [(number, person, day(when), None, True) for number, (person, when) in enumerate(hires)]
+    curve = outcomes.cohort_hire_curve(spark, dataset(candidates=people(1, 2, 3), offers=offers))
+    steps = [(30, 1, 33.33), (45, 1, 33.33), (60, 1, 33.33), (90, 2, 66.67), (120, 2, 66.67)]
+    assert_rows(curve, [(WINTER, days, 3, hired, share) for days, hired, share in steps])
+
+
+def test_the_cube_keeps_a_null_group_apart_from_a_roll_up(spark, dataset):
+    offers = [(1, 1, day(10), None, True), (2, 1, day(20), None, True), (3, 3, day(60), None, True), (4, 2, day(5))]
+    data_dir = dataset(candidates=people(1, 2, 4) + people(3, department=None), offers=offers)
+    cube = outcomes.executive_kpi_cube(spark, data_dir)
+    expected = [("all", None, 4, 3, 2, 20.0), ("department", "Sales", 3, 2, 1, 15.0)]
+    expected += [("department", None, 1, 1, 1, 60.0)]
+    assert_rows(cube.where("role_level IS NULL AND quarter IS NULL").drop("role_level", "quarter"), expected)
+    assert cube.count() == 12
+
+
+def test_a_quarter_is_compared_only_with_the_one_just_before(spark, dataset):
+    offers = [(1, 1, day(50), None, True), (2, 1, day(60)), (3, 1, day(100), None, True), (4, 1, day(300), None, False)]
+    autumn, rate, days = date(2024, 10, 1), "acceptance_pct", "median_tth_days"
+    expected = [(rate, WINTER, 50.0, None, None), (rate, SPRING, 100.0, 50.0, 100.0), (rate, autumn, 0.0, None, None)]
+    expected += [(days, WINTER, 50.0, None, None), (days, SPRING, 100.0, 50.0, 100.0), (days, autumn, None, None, None)]
+    changes = outcomes.quarterly_change(spark, dataset(candidates=people(1), offers=offers))
+    assert_rows(changes, [("Sales", *row) for row in expected])
+
+
+def test_an_offer_leaves_the_rolling_rate_after_ninety_days(spark, dataset):
+    decisions = [(0, True), (0, None), (89, False), (90, True)]
+    offers = [(number, None, day(when), None, accepted) for number, (when, accepted) in enumerate(decisions)]
+    expected = [(None, day(0), 2, 1, 50.0), (None, day(89), 3, 1, 33.3), (None, day(90), 2, 1, 50.0)]
+    assert_rows(outcomes.rolling_acceptance_rate(spark, dataset(offers=offers)), expected)
+
+
+def test_a_channel_that_hires_twice_as_often_has_a_lift_of_two(spark, dataset):
+    candidates = [(person, "Kim", "Fairs" if person < 30 else "Ads", day(0)) for person in range(60)]
+    offers = [(person, person, day(9), None, True) for person in range(10, 40)]
+    lifts = significance.channel_hire_lift(spark, dataset(candidates=candidates, offers=offers))
+    # Every cell is 5 from its expected 15, and 4 * 4.5 ** 2 / 15 = 5.4.
+    expected = [("Fairs", 20, 2.0, 5.4, True), ("Ads", 10, 0.5, 5.4, True)]
+    assert_rows(lifts.select("source_channel", "hired", "lift", "chi_square", "significant"), expected)
+
+
+def test_only_a_significant_fall_in_acceptance_is_a_drop(spark, dataset):
+    quarters = [(0, 20), (100, 10), (200, 20)]
+    offers = [(when + n, 1, day(when), None, n < accepted) for when, accepted in quarters for n in range(30)]
+    drops = significance.acceptance_drop_test(spark, dataset(candidates=people(1), offers=offers))
+    expected = [(SPRING, 30, 10, 30, 20, 5.4, 0.020137, True), (date(2024, 7, 1), 30, 20, 30, 10, 5.4, 0.020137, False)]
+    assert_rows(drops, [("Mid", *row) for row in expected])
+
+
+def test_the_trend_of_three_months(spark, dataset):
+    fit = forecasts.monthly_trend_fit(spark, dataset(**monthly_history([1, 3, 2]))).drop("month")
+    expected = [("applications", number, 1, 1.0, 0.0, 1.0, 0.0, 1.0, 1.0) for number in range(3)]
+    points = [(0, 1, 1.5, -0.5), (1, 3, 2.0, 1.0), (2, 2, 2.5, -0.5)]
+    assert_rows(fit, expected + [("hires", *point, 2.0, 0.5, 1.5, 0.25) for point in points])
+
+
+def test_a_falling_segment_is_forecast_down_to_zero(spark, dataset):
+    forecast = forecasts.segment_forecasts(spark, dataset(**monthly_history([3, 1, 2])))
+    # The line is 2.5 - 0.5 * month, and the residuals are 0.5, -1 and 0.5.
+    steps = zip(range(4, 10), [1.0, 0.5, 0.0, 0.0, 0.0, 0.0], [1.0, 1.5, 1.5, 1.5, 1.5, 1.5])
+    expected = [(date(2024, month, 1), hires, so_far, math.sqrt(0.75)) for month, hires, so_far in steps]
+    assert_rows(forecast, [("Unknown", "Sales", "Mid", *row) for row in expected])
+
+
+def test_hires_that_follow_applications_by_a_week_correlate_at_that_lag(spark, dataset):
+    weeks = [0, 1, 1, 1, 2, 2, 3]
+    candidates = [row for person, week in enumerate(weeks) for row in people(person, applied=day(7 * week))]
+    offers = [(person, person, day(7 * week + 7), None, True) for person, week in enumerate(weeks)]
+    lags = forecasts.application_lead_correlation(spark, dataset(candidates=candidates, offers=offers))
+    # Applications are 1, 3, 2, 1 and hires 0, 1, 3, 2.
+    expected = [(0, 4, 0.5 / math.sqrt(2.75 * 5)), (1, 3, 1.0), (2, 2, -1.0), (3, 1, None)]
+    assert_rows(lags, [("Sales", *row) for row in expected + [(lag, 0, None) for lag in range(4, 13)]])
