@@ -103,6 +103,8 @@ class WordwiseEncoder:
             words = words.dictionary_encode()
             ids = self._look_up(words.dictionary).take(words.indices)
             yield pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+            # Arrow would keep what it freed, which is more than the worker needs otherwise, also while it is idle.
+            pa.default_memory_pool().release_unused()
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         data, offsets = bytes_and_offsets(texts)
