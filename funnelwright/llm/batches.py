@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 
@@ -17,6 +18,8 @@ _ROW_BYTES_AT_ONCE = 1 << 21
 _WORD_BYTES_AT_ONCE = 1 << 18
 _REMEMBERED_WORD_BYTES = 8 << 20
 
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+
 
 def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of `texts` in a row, and where each text starts, followed by the total. Null is empty."""
@@ -85,14 +88,16 @@ def map_rows(rows: DataFrame, step: Callable[[Iterator[tuple]], Iterable[tuple]]
 class WordwiseEncoder:
     """Encodes texts by encoding each distinct word once.
 
-    A word starts at each of the bytes `separators` that follows another kind of byte; without any, a text is one word.
-    `encode_words` maps an array of words to their lists of ids. The first few megabytes of distinct words are
-    remembered, and in natural text these include all frequent ones.
+    A word starts at each of the bytes `separators` that follows another kind of byte, and at each of the bytes `marks`
+    that follows an ASCII letter; without any, a text is one word. `encode_words` maps an array of words to their lists
+    of ids. The first few megabytes of distinct words are remembered, and in natural text these include all frequent
+    ones.
     """
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], separators: bytes):
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], separators: bytes, marks: bytes = b""):
         self._encode_words = encode_words
         self._is_separator = np.isin(np.arange(256), list(separators))
+        self._is_mark = np.isin(np.arange(256), list(marks))
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -112,12 +117,18 @@ class WordwiseEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = separates[1:] > separates[:-1]
         is_cut[offsets] = True
+        if self._is_mark.any():
+            before_marks = np.flatnonzero(self._is_mark[data[1:]])
+            is_cut[before_marks[_IS_LETTER[data[before_marks]]] + 1] = True
         cuts = np.flatnonzero(is_cut)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return words, np.searchsorted(cuts, offsets)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # Arrow builds a hash table of the second array for every call, and `words` is usually the smaller one.
+        recurring = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[recurring.drop_null().to_numpy()] = pc.indices_nonzero(recurring.is_valid()).to_numpy()
         is_new = places < 0
         new = words.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new))

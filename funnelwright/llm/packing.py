@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,10 @@ from funnelwright.operators.reshape import named
 from funnelwright.operators.skew import spread_width
 
 _WHITE_SPACE = " \t\n\v\f\r"
+_PUNCTUATION = '.,:;!?)"'
+
+_DIVIDER = " ~ "
+_WORDS_PER_CALL = 128
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -176,10 +181,47 @@ def _encoder(definition: str) -> WordwiseEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     # A tokenizer that splits at white space and drops it encodes each word alike wherever it stands.
-    word, *spaced = encode(["word", *(f"{space}word{space}word" for space in _WHITE_SPACE)])
-    separators = _WHITE_SPACE.encode() if all(ids == 2 * word for ids in spaced) else b""
-    return WordwiseEncoder(lambda words: pa.array(encode(words.to_pylist()), pa.list_(pa.int32())), separators)
+    word, *spaced = _ids(tokenizer, ["word", *(f"{space}word{space}word" for space in _WHITE_SPACE)])
+    if any(ids != 2 * word for ids in spaced):
+        return WordwiseEncoder(partial(_encode_apart, tokenizer), b"")
+    marks = "".join(mark for mark in _PUNCTUATION if _is_split_off(tokenizer, mark))
+    return WordwiseEncoder(partial(_encode_together, tokenizer), _WHITE_SPACE.encode(), marks.encode())
+
+
+def _is_split_off(tokenizer: tokenizers.Tokenizer, mark: str) -> bool:
+    """Whether letters and a `mark` after them are encoded apart, so that a word is known however its sentence ends."""
+    added = tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.pre_tokenizer is None or any(mark in token.content for token in added):
+        return False
+    together, apart = (tokenizer.pre_tokenizer.pre_tokenize_str(f"word{gap}{mark}") for gap in ("", " "))
+    return [part for part, _ in together] == [part for part, _ in apart]
+
+
+def _encode_together(tokenizer: tokenizers.Tokenizer, words: pa.Array) -> pa.Array:
+    """Each word's ids, from texts of many words with a divider after each, which share the cost of a call.
+
+    Where the words bring the divider's id along themselves, their ends can't be told, and they are encoded apart.
+    """
+    (divider,) = _ids(tokenizer, [_DIVIDER])
+    if len(divider) != 1:
+        return _encode_apart(tokenizer, words)
+
+    def encode(some: pa.Array) -> pa.Array:
+        ids = np.array(_ids(tokenizer, [_DIVIDER.join(some.to_pylist()) + _DIVIDER])[0], np.int32)
+        ends = np.flatnonzero(ids == divider[0])
+        if len(ends) != len(some):
+            return _encode_apart(tokenizer, some)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, ids[ids != divider[0]])
+
+    starts = range(0, len(words), _WORDS_PER_CALL)
+    return pa.concat_arrays([encode(words.slice(start, _WORDS_PER_CALL)) for start in starts])
+
+
+def _encode_apart(tokenizer: tokenizers.Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array(_ids(tokenizer, texts.to_pylist()), pa.list_(pa.int32()))
+
+
+def _ids(tokenizer: tokenizers.Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
