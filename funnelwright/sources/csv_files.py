@@ -21,6 +21,9 @@ MAX_RECORDS_PER_FILE = 2_000_000
 # A file of more than this many times `spark.sql.files.maxPartitionBytes` is worth that step.
 _MAX_BLOCKS_PER_TASK = 2
 
+# About what one core scans in the time that it takes to start a Spark job.
+_BYTES_PER_JOB_START = 4 << 20
+
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # The reader puts this in place of an unquoted empty field and then turns it into null. With the default, empty text,
@@ -122,15 +125,27 @@ def read_csv_by_name(
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The files of each layout. Executors read the headers, and return one row per file, as a listing does."""
-    openings = spark.read.text(path).where("_metadata.file_block_start = 0")
-    lines = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
     layouts = {}
-    for file, line in sorted(lines.groupBy("file_path").agg(F.min_by("value", "position")).collect()):
+    for file, line in sorted(_first_lines(spark, path).items()):
         header = tuple(next(csv.reader([line.removeprefix("\ufeff")])))
         layouts.setdefault(header, []).append(exact_path(file))
     return layouts
 
 
+def _first_lines(spark: SparkSession, path: str) -> dict[str, str]:
+    """The first line of each file that has one.
+
+    A scan can skip files, but not the blocks of a file. So only small files share one. A file that would keep all cores
+    busy for longer than a job takes to start gets a job of its own, which stops after one line.
+    """
+    is_large = F.col("_metadata.file_size") > _BYTES_PER_JOB_START * spark.sparkContext.defaultParallelism
+    large = spark.read.format("binaryFile").load(path).where(is_large).select("_metadata.file_path")
+    asked = {file: spark.read.text(exact_path(file)).first().value for (file,) in large.collect()}
+    openings = spark.read.text(path).where(~is_large).where("_metadata.file_block_start = 0")
+    lines = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
+    return asked | dict(lines.groupBy("file_path").agg(F.min_by("value", "position")).collect())
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown layout, at the price of an extra pass that infers the types."""
     return spark.read.options(**_DIALECT, multiLine=True, inferSchema=True).csv(path)

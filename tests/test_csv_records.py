@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from funnelwright.plans.cleaning import clean_csv_folders, export_csv_folders
 from funnelwright.plans.importing import load_csv_export, load_csv_files
 from funnelwright.session import session_settings
-from funnelwright.sources import csv_records
-from funnelwright.sources.csv_files import read_csv_numbered, read_csv_typed, write_csv
+from funnelwright.sources import csv_files, csv_records
+from funnelwright.sources.csv_files import read_csv_by_name, read_csv_numbered, read_csv_typed, write_csv
 from funnelwright.sources.csv_records import read_records
 from funnelwright.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -147,3 +147,23 @@ def test_no_record_or_column_of_an_unknown_layout_is_lost(spark, tmp_path):
     assert_rows(table, [("a", "a", None), ("x\ny", "z", "w"), ("kept", None, None)])
     refused = spark.read.parquet(f"{tmp_path}/tables/refused-lines/odd")
     assert_rows(refused.select("line_no", "line_text"), [(6, "too,few"), (2, '"unclosed')])
+
+
+def test_the_header_of_a_large_file_is_found_without_reading_on(spark, tmp_path, monkeypatch):
+    # The archive is cut short, so whoever reads to its end fails.
+    (tmp_path / "notes.csv.gz").write_bytes(gzip.compress(b"id,note\n" + b"1,a note\n" * 200_000)[:-100])
+    with pytest.raises(SPARK_FAILURE):
+        csv_files._files_by_header(spark, str(tmp_path))
+    monkeypatch.setattr(csv_files, "_BYTES_PER_JOB_START", 1)
+    assert list(csv_files._files_by_header(spark, str(tmp_path))) == [("id", "note")]
+
+
+def test_large_and_small_files_keep_their_own_layouts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "_BYTES_PER_JOB_START", 70 / spark.sparkContext.defaultParallelism)
+    (tmp_path / "empty.csv").touch()
+    for number in range(6):
+        header, line = ("id,note", f"{number},x") if number % 2 else ("note,id", f"x,{number}")
+        (tmp_path / f"{number}.csv").write_text("\n".join([header, *[line] * (5 * number)]))
+    with in_blocks_of(spark, 50):
+        notes = read_csv_by_name(spark, str(tmp_path), StructType.fromDDL(NOTES))
+    assert_rows(notes, [(number, "x") for number in range(6) for _ in range(5 * number)])
