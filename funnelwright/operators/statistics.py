@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from funnelwright.functions.distributions import chi_square_p_value, normal_p_value, student_t_p_value
 from funnelwright.functions.numbers import as_column, at_least, snap_to_zero, total
 from funnelwright.operators.quantiles import MEDIAN, describe
-from funnelwright.operators.reshape import named
+from funnelwright.operators.reshape import named, stack
 from funnelwright.operators.sequences import Sequences, largest_before, sum_before
 from funnelwright.operators.skew import COPIES, MAX_BROADCAST_ROWS, HotKeys
 from funnelwright.workspace import materialize
@@ -136,25 +136,23 @@ def rank_sum_test(
     """The Mann-Whitney test of a cohort against the rest, for values whose outliers would mislead a t-test.
 
     Returns each side's count and median, the `chance_larger` that a cohort value exceeds one of the rest (ties count
-    half), its `z_score` corrected for ties, and a two-sided `p_value`. Ranks are read off each group's histogram, so
-    the rows need no sort. That suits values like day counts.
+    half), its `z_score` corrected for ties, and a two-sided `p_value`. The values may be continuous: many tasks share
+    the ranking of a large group.
     """
-    member, cohort, rest = F.coalesce(in_cohort, F.lit(False)), F.col("cohort"), F.col("rest")
-    heights = named(cohort=total(F.when(member, _weight(weight))), rest=total(F.when(~member, _weight(weight))))
-    sides = {
-        "cohort_n": total(cohort),
-        "cohort_median": F.percentile(value, 0.5, cohort),
-        "rest_n": total(rest),
-        "rest_median": F.percentile(value, 0.5, rest),
-    }
-    groups = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(*heights)
-        .withColumn("outranked", F.sum(rest).over(Window.partitionBy(*by).orderBy(value)) - rest / 2)
-        .groupBy(*by)
-        .agg(*named(**sides, wins=F.sum(cohort * F.col("outranked")), cubed_ties=F.sum((cohort + rest) ** 3)))
-    )
+    member = F.coalesce(in_cohort, F.lit(False))
+    heights = named(_cohort=total(F.when(member, _weight(weight))), _rest=total(F.when(~member, _weight(weight))))
+    bars = rows.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).alias("_value")).agg(*heights)
+    bars = materialize(bars.repartitionByRange(*by, "_value").withColumn("_slice", F.spark_partition_id()), "rank-bars")
+
+    by_side = bars.unpivot([*by, "_value"], ["_cohort", "_rest"], "_side", "_height")
+    described, sides = describe(by_side, [*by, "_side"], "_value", "_height", _median=MEDIAN), {}
+    for side in "cohort", "rest":
+        is_own = F.col("_side") == f"_{side}"
+        sides[f"{side}_n"] = total(F.when(is_own, F.col("n")))
+        sides[f"{side}_median"] = F.max(F.when(is_own, F.col("_median")))
+    ranks = named(wins=F.sum("_wins"), cubed_ties=F.sum("_cubed_ties"))
+    groups = stack([described, _wins_by_slice(bars, by)]).groupBy(*by).agg(*named(**sides), *ranks)
+
     first, second = F.col("cohort_n").cast("double"), F.col("rest_n")
     n, pairs = first + second, first * second
     variance = F.try_divide(pairs * (n**3 - F.col("cubed_ties")), 12 * n * (n - 1))
@@ -163,6 +161,25 @@ def rank_sum_test(
     return tested.withColumn("p_value", normal_p_value(F.col("z_score")))
 
 
+def _wins_by_slice(bars: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each `_slice` of a group's rising values, the pairs that the cohort's values in it win, and its cubed ties.
+
+    A value beats the rest's lower values in its own slice, which one task ranks, and all of those in earlier slices,
+    for which their counts suffice.
+    """
+    cohort, rest = F.col("_cohort").cast("double"), F.col("_rest")
+    outranked = F.sum(rest).over(Window.partitionBy(*by, "_slice").orderBy("_value")) - rest / 2
+    sums = named(
+        _cohort=F.sum(cohort),
+        _rest=F.sum(rest),
+        _wins=F.sum(cohort * F.col("_outranked")),
+        _cubed_ties=F.sum((cohort + rest) ** 3),
+    )
+    slices = bars.withColumn("_outranked", outranked).groupBy(*by, "_slice").agg(*sums)
+    earlier = F.sum(rest).over(Window.partitionBy(*by).orderBy("_slice")) - rest
+    return slices.withColumn("_wins", F.col("_wins") + cohort * earlier)
+
+
 def _observed_cells(rows: DataFrame, row: str, column: str, by: Sequence[str], weight: str | None) -> DataFrame:
     labelled = rows.dropna(subset=[row, column])
     return labelled.groupBy(*by, row, column).agg(total(_weight(weight)).alias("observed"))
