@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 _UNCLOSED = r'"[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'{_UNCLOSED}"|[^",\r\n]*+'
 
+# A field as CSV readers take it: only a quote at its start opens quoting, so the one in `5" disk` is text.
+_READABLE_FIELD = rf'{_UNCLOSED}"|(?!")[^,\r\n]*+'
+
 # The one accepted spelling of each SQL type.
 SPELLINGS = {
     "bigint": r"-?[0-9]+",
@@ -42,13 +45,12 @@ def read_as(text: Column, type_name: str) -> Column:
 def csv_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null unless it is one record with valid RFC 4180 quoting."""
     is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
-    is_record = is_spelled(F.concat(line, F.lit(",")), f"(?:(?:{_FIELD}),)++")
-    return F.when(is_plain, F.split(line, ",")).when(is_record, F.transform(fields_as_written(line), unquote))
+    return F.when(is_plain, F.split(line, ",")).when(_is_strict(line), F.transform(fields_as_written(line), unquote))
 
 
 def fields_as_written(record: Column) -> Column:
-    """The fields of a valid record, with their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    """The fields of a readable record, with their quotes."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_READABLE_FIELD}),"), 1)
     return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
@@ -58,7 +60,30 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def could_begin_record(line: Column) -> Column:
-    """Whether a line is a valid record, perhaps followed by CR, or the beginning of one that breaks off in quotes."""
-    is_plain = ~(line.contains('"') | line.contains("\r"))
-    return is_plain | is_spelled(line, rf"(?:(?:{_FIELD}),)*+(?:(?:{_FIELD})\r?|{_UNCLOSED})")
+def strictly_quoted(record: Column) -> Column:
+    """A readable record as RFC 4180 spells it, which quotes every field that holds a quote."""
+
+    def quoted(field: Column) -> Column:
+        escaped = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(F.instr(field, '"') > 1, escaped).otherwise(field)
+
+    respelled = F.array_join(F.transform(fields_as_written(record), quoted), ",")
+    return F.when(record.contains('"') & ~_is_strict(record), respelled).otherwise(record)
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a line breaks off inside a quoted value, or else ends its record, perhaps with CR.
+
+    Null if it does neither, because text follows a closing quote or CR stands inside an unquoted field.
+    """
+    whole = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    earlier_fields = f"(?:(?:{_READABLE_FIELD}),)*+"
+    return (
+        F.when(~(line.contains('"') | line.contains("\r")), starts_in_quotes)
+        .when(is_spelled(whole, rf"{earlier_fields}(?:{_READABLE_FIELD})\r?"), False)
+        .when(is_spelled(whole, earlier_fields + _UNCLOSED), True)
+    )
+
+
+def _is_strict(record: Column) -> Column:
+    return is_spelled(F.concat(record, F.lit(",")), f"(?:(?:{_FIELD}),)++")

@@ -39,8 +39,8 @@ def read_csv_typed(
     `null_values` lists further spellings of null, such as `NA`. A header that differs from the schema or a value that
     doesn't fit its type stops the read; use `sources.feeds` for files that may be damaged.
 
-    A small file is one task's work. A large one is shared among tasks, which gives the same rows, provided that its
-    quoting strictly follows RFC 4180. That is found out at once; if it doesn't, the file too is left to one task.
+    A small file is one task's work. A large one is shared among tasks, which gives the same rows. Only if its quoting
+    is too damaged to tell its records apart, which is found out at once, is it too left to one task.
     """
     block_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     is_large = (F.col("length") > _MAX_BLOCKS_PER_TASK * block_bytes).alias("is_large")
@@ -59,7 +59,7 @@ def read_csv_typed(
 def read_csv_numbered(spark: SparkSession, path: str, schema: StructType, null_values: Sequence[str] = ()) -> DataFrame:
     """Like `read_csv_typed`, with each record's position in its file as `record_no`, from 1 after the header.
 
-    Every file is shared among tasks, and one with invalid quoting is refused.
+    Every file is shared among tasks, and one with damaged quoting is refused.
     """
     records = read_records(spark, path)
     if damaged := records.damaged.first():

@@ -1,9 +1,13 @@
 """Reading one large CSV file with many tasks, although its quoted values may hold line breaks.
 
-A line break ends a record exactly if an even number of quotes precede it. A task that starts in the middle of a file
-can't know that number, so it works out both cases for its block: where records would start, and whether the quoting
-would be valid. A prefix scan over one summary row per block then tells each block which case is true, and how many
-records lie before it. The file is read once, and only the lines of records that span several are shuffled.
+A line break ends a record unless it lies in quotes. A task that starts in the middle of a file can't know whether it
+starts in quotes, so it works out both cases for its block: where records would start, whether they would be readable,
+and how the block would end. A prefix scan over one summary row per block then tells each block which case is true, and
+how many records lie before it. The file is read once, and only the lines of records that span several are shuffled.
+
+Counting quotes isn't enough, since one inside an unquoted field, as in `5" disk`, is mere text. But a line or a block
+can only keep the state, flip it, or settle it whatever it was. So the state anywhere is the last one that was settled,
+flipped by the parity of the flips since.
 """
 
 from __future__ import annotations
@@ -17,22 +21,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from funnelwright.functions.parsing import could_begin_record
+from funnelwright.functions.parsing import ends_in_quotes
 from funnelwright.operators.reshape import named
 from funnelwright.session import session_settings
 from funnelwright.workspace import materialize
 
 _BLOCK = ["file_name", "block"]
 
+# The two cases, by whether a line or a block starts in quotes.
+_CASES = {"outside": False, "inside": True}
+
 # Spark cuts no block smaller than this. Its default would leave a file of a few megabytes to one task.
 _WHILE_SCANNING = {"spark.sql.files.openCostInBytes": str(128 << 10)}
 
 
 class Records(NamedTuple):
-    """`rows` holds `(file_name, record_no, line_no, text)` for each record of the files whose quoting is valid.
+    """`rows` holds `(file_name, record_no, line_no, text)` for each record of the files whose quoting is readable.
 
     A file's header is record 0, and `line_no` is the line on which a record starts, from 1. `damaged` lists the
-    `file_name` of the other files. After a stray quote nobody can tell where records end, so they give no rows.
+    `file_name` of the other files, in which a quoted value is never closed or is followed by more text, or lines end in
+    a bare CR. Nobody can tell where their records end, so they give no rows.
     """
 
     rows: DataFrame
@@ -40,7 +48,7 @@ class Records(NamedTuple):
 
 
 def read_records(spark: SparkSession, path: str | list[str]) -> Records:
-    """The RFC 4180 records of UTF-8 files, unparsed. A record ends at LF or CR LF, and empty lines are skipped.
+    """The CSV records of UTF-8 files, unparsed. A record ends at LF or CR LF, and empty lines are skipped.
 
     `spark.sql.files.maxPartitionBytes` bounds what a task reads. It changes the plan, never the result.
     """
@@ -49,12 +57,11 @@ def read_records(spark: SparkSession, path: str | list[str]) -> Records:
         lines = materialize(_scan_blocks(spark, path), "csv-lines")
     blocks = materialize(_block_starts(lines), "csv-blocks")
 
-    continues = F.col("flipped") != F.col("starts_in_quotes")
-    begun_in_block = F.when(F.col("starts_in_quotes"), F.col("flipped_lines")).otherwise(F.col("unflipped_lines"))
+    continues, begun_in_block = (_in_case(F.col("starts_in_quotes"), name) for name in ("continues", "begun"))
     place = named(
         record_no=F.col("records_before") + begun_in_block - 1,
         line_no=F.col("lines_before") + F.col("lines"),
-        is_part=continues | F.col("flips"),
+        is_part=continues | F.col("open_outside"),
     )
     placed = lines.join(blocks.where("is_valid"), _BLOCK).where(continues | F.col("is_filled"))
     placed = placed.select("file_name", *place, "text")
@@ -67,69 +74,84 @@ def read_records(spark: SparkSession, path: str | list[str]) -> Records:
     return Records(records.withColumn("text", unterminated), damaged)
 
 
+def _in_case(starts_in_quotes: Column, name: str) -> Column:
+    """Whichever of the columns `<name>_inside` and `<name>_outside` applies."""
+    return F.when(starts_in_quotes, F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
+
+
 def _scan_blocks(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Each line with all that its block alone tells about it.
 
-    A line `flips` if it has an odd number of quotes, and is `flipped` if an odd number of those precede it in the
-    block.
+    By how the line starts, that is whether it leaves a value `open`. By how the block starts, it is whether the line
+    `continues` a record, and how many records have `begun` in the block up to and including it.
     """
     text = F.col("value")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     facts = named(
         file_name="_metadata.file_path",
         block="_metadata.file_block_start",
         text=text,
-        flips=quotes % 2 == 1,
         is_filled=~text.isin("", "\r"),
-        fits_outside=could_begin_record(text),
-        fits_inside=(quotes == 0) | could_begin_record(F.concat(F.lit('"'), text)),
+        **{f"open_{case}": ends_in_quotes(text, start) for case, start in _CASES.items()},
     )
     lines = spark.read.text(path, lineSep="\n").select(facts)
-    counted = lines.withColumn("so_far", _running_counts(F.xxhash64(*_BLOCK), F.col("flips"), F.col("is_filled")))
+    endings = (F.coalesce(f"open_{case}", F.lit(False)) for case in _CASES)
+    counted = lines.withColumn("so_far", _running_counts(F.xxhash64(*_BLOCK), F.col("is_filled"), *endings))
     return counted.select(*lines.columns, "so_far.*")
 
 
-def _running_counts(block: Column, flips: Column, is_filled: Column) -> Column:
-    """Whether a line is flipped, and its block's lines up to and including it: all, and the filled ones of either kind.
+def _running_counts(block: Column, is_filled: Column, open_outside: Column, open_inside: Column) -> Column:
+    """The `lines` of the block up to and including this one, with `continues` and `begun` for either case.
 
     A window would shuffle the lines. This takes them in the order of the scan, and their text stays in the JVM.
     """
+    names = ["lines", *(f"{name}_{case}" for name in ("continues", "begun") for case in _CASES)]
 
-    def count(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        current, carried = None, None
+    def states_after(starts: np.ndarray, outside: np.ndarray, inside: np.ndarray) -> np.ndarray:
+        flips = np.cumsum(outside & ~inside)
+        settling = np.maximum.accumulate(np.where(outside == inside, np.arange(len(flips)), -1))
+        return (np.where(settling >= 0, outside[settling] + flips[settling], starts) + flips) % 2 == 1
+
+    def count(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        current = None
         for batch in batches:
-            blocks, flipping, filled = (column.to_numpy(zero_copy_only=False) for column in batch)
+            blocks, *facts = (column.to_numpy(zero_copy_only=False) for column in batch)
             for start, end in pairwise([0, *np.flatnonzero(blocks[1:] != blocks[:-1]) + 1, len(blocks)]):
                 if blocks[start] != current:
-                    current, carried = blocks[start], np.zeros(4, np.int64)
-                own_flips, own_filled = flipping[start:end], filled[start:end]
-                flipped = (carried[0] + np.cumsum(own_flips) - own_flips) % 2 == 1
-                steps = own_flips, np.ones_like(flipped), own_filled & ~flipped, own_filled & flipped
-                totals = carried[:, None] + np.cumsum(steps, axis=1)
-                carried = totals[:, -1]
-                names = "flipped", "lines", "unflipped_lines", "flipped_lines"
-                yield pa.StructArray.from_arrays([flipped, *totals[1:]], names)
+                    current, lines = blocks[start], np.zeros(1, np.int64)
+                    states, begun = np.array([[False], [True]]), np.zeros((2, 1), np.int64)
+                filled, outside, inside = (fact[start:end] for fact in facts)
+                states = np.hstack([states[:, -1:], states_after(states[:, -1:], outside, inside)])
+                begun = begun[:, -1:] + np.cumsum(filled & ~states[:, :-1], axis=1)
+                lines = lines[-1] + np.arange(1, end - start + 1)
+                yield pa.StructArray.from_arrays([lines, *states[:, :-1], *begun], names)
 
-    counts = "struct<flipped: boolean, lines: long, unflipped_lines: long, flipped_lines: long>"
-    return F.arrow_udf(count, counts).asNondeterministic()(block, flips, is_filled)
+    counts = "struct<{}: long, {}: boolean, {}: boolean, {}: long, {}: long>".format(*names)
+    return F.arrow_udf(count, counts).asNondeterministic()(block, is_filled, open_outside, open_inside)
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
     """The prefix scan: the state in which each block starts, and whether its whole file `is_valid`."""
-
-    def supposing(starts_in_quotes: bool) -> Column:
-        continues = F.col("flipped") != starts_in_quotes
-        fits = F.when(continues, F.col("fits_inside")).otherwise(F.col("fits_outside"))
-        return F.struct(*named(records=F.count_if(F.col("is_filled") & ~continues), fits=F.bool_and(fits)))
-
+    summary = {"lines": F.count("*")}
+    for case in _CASES:
+        is_open = _in_case(F.col(f"continues_{case}"), "open")
+        summary[f"records_{case}"] = F.max(f"begun_{case}")
+        summary[f"fits_{case}"] = F.bool_and(is_open.isNotNull())
+        summary[f"open_{case}"] = F.max_by(F.coalesce(is_open, F.lit(False)), "lines")
     whole_file = Window.partitionBy("file_name")
-
-    def before(amount: Column) -> Column:
-        return F.sum(amount).over(whole_file.orderBy("block")) - amount
-
-    summary = named(lines=F.count("*"), flips=F.count_if("flips"), outside=supposing(False), inside=supposing(True))
-    blocks = lines.groupBy(*_BLOCK).agg(*summary).withColumn("starts_in_quotes", before(F.col("flips")) % 2 == 1)
-    actual = F.when(F.col("starts_in_quotes"), F.col("inside")).otherwise(F.col("outside"))
-    is_valid = F.bool_and(actual.fits).over(whole_file) & (F.sum("flips").over(whole_file) % 2 == 0)
-    starts = named(lines_before=before(F.col("lines")), records_before=before(actual.records), is_valid=is_valid)
+    earlier = whole_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def before(aggregate: Column) -> Column:
+        return F.coalesce(aggregate.over(earlier), F.lit(0))
+
+    outside, inside, flips = F.col("open_outside"), F.col("open_inside"), F.col("flips_before")
+    settled = F.last(F.when(outside == inside, outside.cast("int") + flips), ignorenulls=True)
+    blocks = (
+        lines.groupBy(*_BLOCK)
+        .agg(*named(**summary))
+        .withColumn("flips_before", before(F.count_if(outside & ~inside)))
+        .withColumn("starts_in_quotes", (before(settled) + flips) % 2 == 1)
+    )
+    records, fits, is_open = (_in_case(F.col("starts_in_quotes"), name) for name in ("records", "fits", "open"))
+    is_valid = F.bool_and(fits).over(whole_file) & ~F.max_by(is_open, "block").over(whole_file)
+    starts = named(lines_before=before(F.sum("lines")), records_before=before(F.sum(records)), is_valid=is_valid)
     return blocks.select(*_BLOCK, "starts_in_quotes", *starts)

@@ -81,7 +81,7 @@ def test_the_cleaning_job_shares_large_exports(spark, awkward_dir, tmp_path, blo
 
 
 def test_files_with_broken_quoting_are_named_and_give_no_records(spark, tmp_path):
-    files = {"stray": '1,5" disk\n2,3" disk\n', "unclosed": '1,"a\n2,b\n'}
+    files = {"stray": '1,"5" disk"\n2,"3" disk"\n', "unclosed": '1,"a\n2,b\n'}
     files |= {"trailing": '1,"a\nb"c\n', "bare": "1,a\r2,b\n"}
     for name, text in files.items():
         (tmp_path / name).write_text(f"id,note\n{text}", newline="")
@@ -93,9 +93,34 @@ def test_files_with_broken_quoting_are_named_and_give_no_records(spark, tmp_path
 
     with pytest.raises(ValueError, match="stray or unclosed quote"):
         read_csv_numbered(spark, f"{tmp_path}/unclosed", StructType.fromDDL(NOTES))
-    with in_blocks_of(spark, 12):
+    with in_blocks_of(spark, 7):
         left_to_one_task = read_csv_typed(spark, f"{tmp_path}/stray", StructType.fromDDL(NOTES))
-    assert_rows(left_to_one_task, [(1, '5" disk'), (2, '3" disk')])
+    assert_rows(left_to_one_task, [(1, '"5" disk"'), (2, '"3" disk"')])
+
+
+@pytest.mark.parametrize("block_bytes", [47, 400])
+def test_quotes_inside_unquoted_fields_are_text_however_the_file_is_divided(spark, tmp_path, blocks, block_bytes):
+    rng, schema = random.Random(block_bytes), StructType.fromDDL(f"{NOTES}, other string")
+
+    def field():
+        if rng.random() < 0.5:
+            return rng.choice(["5", " ", "é"]) + "".join(rng.choices(['"', " disk"], k=rng.randint(0, 3)))
+        return '"{}"'.format("".join(rng.choices(['""', ",", "\n", "x", '\n7,3"",'], k=rng.randint(0, 4))))
+
+    text = "id,note,other\n" + "".join(f"{number},{field()},{field()}\n" for number in range(200))
+    (tmp_path / "notes.csv").write_text(text)
+    expected = [(int(number), *notes) for number, *notes in list(csv.reader(io.StringIO(text)))[1:]]
+    assert_rows(read_csv_typed(spark, str(tmp_path), schema), expected)
+    with in_blocks_of(spark, block_bytes):
+        assert_rows(read_csv_typed(spark, str(tmp_path), schema), expected)
+    assert len(blocks[0]) > 3_000 // block_bytes and all(block.is_valid for block in blocks[0])
+
+
+def test_one_bare_quote_costs_a_file_of_unknown_layout_no_record(spark, tmp_path):
+    (tmp_path / "parts.csv").write_text('id,size",note\n1,5" disk,"two\n2,3,lines"\n3,8",\n')
+    load_csv_files(spark, {"parts": f"{tmp_path}/parts.csv"}, "unknown", f"{tmp_path}/tables")
+    assert spark.table("unknown.parts").columns == ["id", 'size"', "note"]
+    assert_rows(spark.table("unknown.parts"), [(1, '5" disk', "two\n2,3,lines"), (3, '8"', None)])
 
 
 @pytest.mark.parametrize(
@@ -125,6 +150,17 @@ def test_an_export_replaces_its_table_but_never_its_own_file(spark, tmp_path):
         load_csv_files(spark, {"notes": str(export)}, "exports", str(tmp_path))
 
 
+def test_an_export_that_does_not_fit_leaves_the_earlier_table(spark, tmp_path):
+    def load(text):
+        (tmp_path / "export.csv").write_text(text)
+        load_csv_export(spark, f"{tmp_path}/export.csv", StructType.fromDDL(NOTES), "exports", "kept", str(tmp_path))
+
+    load("id,note\n1,old\n")
+    with pytest.raises(SPARK_FAILURE, match="Line 3 .* id"):
+        load("id,note\n2,new\nthree,new\n")
+    assert_rows(spark.table("exports.kept"), [(1, 1, "old")])
+
+
 def test_what_the_library_writes_loads_without_its_schema(spark, tmp_path):
     rows = [(1, True, 0.5, "two\nlines"), (2, None, 3.0, 'a\r\n"b"'), (2, False, None, "NA"), (3, True, 1.0, "\r")]
     write_csv(frame(spark, "id int, flag boolean, `share, %` double, note string", rows * 2), f"{tmp_path}/files")
