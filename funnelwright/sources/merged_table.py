@@ -1,7 +1,8 @@
 """A Parquet table with one row per id, into which batches of rows are merged.
 
 It is an ordinary table, partitioned by a range of ids, and holds nothing but its current rows. A merge lets Spark prune
-the scan to the ranges that the batch falls into, and overwrites those in which a row changes.
+the scan to the ranges that the batch falls into, and overwrites those in which a row changes. Ranges that suit a small
+first batch would be far too wide later on, so they are chosen anew whenever the table has grown fourfold.
 
 Spark replaces partitions one after the other, and a stop in between would lose rows. So the new partitions are first
 written beside the table, and a marker commits the batch before they are copied in. A copy that was stopped is read
@@ -16,7 +17,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,8 +32,9 @@ ID_RANGE = "id_range"
 PART_ROWS_SETTING = "spark.funnelwright.partRows"
 DEFAULT_PART_ROWS = 1_000_000
 
-# Ranges wrap around after this many times the starting number, or the minimum, however later ids are scattered.
-_ROOM_TO_GROW = 8
+_GROWTH_PER_LAYOUT = 4
+
+# Ranges wrap around after the number that this growth calls for, or the minimum, however later ids are scattered.
 _MIN_RANGES = 1024
 
 
@@ -40,14 +42,18 @@ _MIN_RANGES = 1024
 class Marker:
     """What a batch leaves behind. A row lies in range `(id >> shift) mod ranges`; an empty table has no ranges yet.
 
-    `revision` counts the batches that changed a row, and `staged` names the folder of this batch's new partitions.
+    The table holds `rows`, and keeps its ranges up to `max_rows`. `revision` counts the batches that changed a row.
+    `staged` names the folder of this batch's new partitions, which replace all others if it `is_whole`.
     """
 
     batch: int = -1
     revision: int = 0
     shift: int = 0
     ranges: int = 0
+    rows: int = 0
+    max_rows: int = 0
     staged: str | None = None
+    is_whole: bool = False
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -77,17 +83,18 @@ class MergedTable:
         last = self.marker()
         if not last.ranges:
             return no_rows(self._spark, self._schema)
-        rows = self._scan("rows")
-        if self._awaits_copy(last):
-            staged = self._scan(last.staged)
-            rows = rows.where(~_in_ranges_of(staged)).unionByName(staged)
+        if not self._awaits_copy(last):
+            return self._scan("rows").drop(ID_RANGE)
+        rows = self._scan(last.staged)
+        if not last.is_whole:
+            rows = self._scan("rows").where(~_in_ranges_of(rows)).unionByName(rows)
         return rows.drop(ID_RANGE)
 
     def merge(self, rows: DataFrame, **notes: Any) -> None:
         """Merge `rows` in as the next batch, and keep `notes`, such as how far the source was read, in its marker."""
         self.recover()
         last, rows = self.marker(), rows.to(self._schema)
-        marker = replace(last, batch=last.batch + 1, staged=None, notes=notes)
+        marker = replace(last, batch=last.batch + 1, staged=None, is_whole=False, notes=notes)
         if last.ranges:
             self._update(rows, marker)
         else:
@@ -97,28 +104,42 @@ class MergedTable:
         """Copy the last batch's partitions into the table, if a stop kept that from finishing."""
         last = self.marker()
         if self._awaits_copy(last):
-            self._write(self._scan(last.staged), "rows", "dynamic")
+            self._write(self._scan(last.staged), "rows", "static" if last.is_whole else "dynamic")
             self._copied.record(str(last.batch))
 
     def _fill(self, rows: DataFrame, marker: Marker) -> None:
         if marker.ranges:
             self._write(self._winners(rows, marker).hint("rebalance", ID_RANGE), "rows", "static")
-            marker = replace(marker, revision=marker.revision + 1)
+            count = self._scan("rows").count()
+            marker = replace(marker, revision=marker.revision + 1, rows=count, max_rows=self._max_rows(count))
         self._commit(marker)
 
     def _update(self, rows: DataFrame, marker: Marker) -> None:
         key, table = self._key, self._scan("rows")
         with scratch_scope(self._spark):
-            arrived = materialize(self._winners(rows, marker), "arrived-rows")
-            rivals = table.where(_in_ranges_of(arrived)).join(arrived.select(key), key, "left_semi")
-            contest = stack([rivals, arrived.withColumn("_is_new", F.lit(True))])
-            winners = first_per_key(contest, [key], [*self._order, F.asc_nulls_first("_is_new")])
-            changed = materialize(winners.where("_is_new").drop("_is_new"), "changed-rows")
-            if changed.isEmpty():
+            changed = materialize(self._changed_rows(rows, table, marker), "changed-rows")
+            changes, inserts = changed.agg(F.count("*"), F.count_if("_is_insert")).first()
+            changed, marker = changed.drop("_is_insert"), replace(marker, rows=marker.rows + inserts)
+            if not changes:
                 self._commit(marker)
-            else:
+            elif marker.rows <= marker.max_rows:
                 unchanged = table.where(_in_ranges_of(changed)).join(changed.select(key), key, "left_anti")
                 self._replace_ranges(unchanged.unionByName(changed), marker)
+            else:
+                self._divide_anew(table.join(changed.select(key), key, "left_anti").unionByName(changed), marker)
+
+    def _changed_rows(self, rows: DataFrame, table: DataFrame, marker: Marker) -> DataFrame:
+        """The rows that beat the stored row of their id, or have none and are marked `_is_insert`."""
+        key, arrived = self._key, materialize(self._winners(rows, marker), "arrived-rows")
+        rivals = table.where(_in_ranges_of(arrived)).join(arrived.select(key), key, "left_semi")
+        contest = stack([rivals, arrived.withColumn("_is_new", F.lit(True))])
+        contest = contest.withColumn("_is_insert", F.count("*").over(Window.partitionBy(key)) == 1)
+        winners = first_per_key(contest, [key], [*self._order, F.asc_nulls_first("_is_new")])
+        return winners.where("_is_new").drop("_is_new")
+
+    def _divide_anew(self, rows: DataFrame, marker: Marker) -> None:
+        marker = replace(marker, **self._choose_ranges(rows), max_rows=self._max_rows(marker.rows), is_whole=True)
+        self._replace_ranges(self._with_range(rows, marker), marker)
 
     def _replace_ranges(self, rows: DataFrame, marker: Marker) -> None:
         staged = f"staged-{uuid.uuid4().hex}"
@@ -133,7 +154,7 @@ class MergedTable:
 
     def _choose_ranges(self, rows: DataFrame) -> dict[str, int]:
         """The narrowest ranges that hold about `spark.funnelwright.partRows` rows each, however sparse the ids are."""
-        part_rows = int(self._spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+        part_rows = self._part_rows()
         shifts = range(round(math.log2(part_rows)), 64, 2)
         narrowest = rows.groupBy(F.shiftright(self._key, shifts[0]).alias("range")).count()
         filled = (F.approx_count_distinct(F.shiftright("range", shift - shifts[0]), 0.1) for shift in shifts)
@@ -142,11 +163,20 @@ class MergedTable:
             return {}
         wanted = math.ceil(count / part_rows)
         shift = next((shift for shift, used in zip(shifts, ranges_in_use) if used <= 2 * wanted), shifts[-1])
-        return {"shift": shift, "ranges": max(_ROOM_TO_GROW * wanted, _MIN_RANGES)}
+        return {"shift": shift, "ranges": max(2 * wanted * _GROWTH_PER_LAYOUT, _MIN_RANGES)}
+
+    def _part_rows(self) -> int:
+        return int(self._spark.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
+
+    def _max_rows(self, count: int) -> int:
+        return _GROWTH_PER_LAYOUT * max(count, self._part_rows())
 
     def _winners(self, rows: DataFrame, marker: Marker) -> DataFrame:
-        id_range = F.pmod(F.shiftright(self._key, marker.shift), F.lit(marker.ranges)).cast("int")
-        return first_per_key(rows, [self._key], self._order).withColumn(ID_RANGE, id_range)
+        return self._with_range(first_per_key(rows, [self._key], self._order), marker)
+
+    def _with_range(self, rows: DataFrame, marker: Marker) -> DataFrame:
+        id_range = F.pmod(F.shiftright(self._key, marker.shift), F.lit(marker.ranges))
+        return rows.withColumn(ID_RANGE, id_range.cast("int"))
 
     def _awaits_copy(self, marker: Marker) -> bool:
         return marker.staged is not None and not self._copied.has(str(marker.batch))

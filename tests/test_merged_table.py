@@ -97,3 +97,41 @@ def test_sparse_ids_fill_about_as_many_ranges_as_dense_ones(spark, open_table, t
         table.merge(frame(spark, SCHEMA, rows))
     assert 4 <= len(files_by_range(tmp_path)) <= 25 and table.read().count() == 10_000
     assert_rows(revised(table), [(key, 2) for key in ids[::1000]])
+
+
+def outgrow_a_tiny_start(spark, table):
+    """Three far ids call for ranges so wide that one of them would take all of the 20,480 that follow."""
+    table.merge(frame(spark, SCHEMA, [(0, 1), (2**40, 1), (2**50, 1)] * 2))
+    table.merge(spark.range(20_480).withColumn("version", F.when(F.col("id") == 0, 2).otherwise(1)))
+
+
+def test_a_table_that_outgrows_its_first_batch_gets_ranges_that_prune_again(spark, open_table, tmp_path):
+    outgrow_a_tiny_start(spark, open_table())
+    sizes = spark.read.parquet(f"{tmp_path}/rows").groupBy("id_range").count().collect()
+    assert max(size for _, size in sizes) < 2 * 1024
+    assert sum(size for _, size in sizes) == open_table().marker().rows == 20_482
+
+    before = files_by_range(tmp_path)
+    open_table().merge(frame(spark, SCHEMA, [(5_000, 2), (20_480, 3)]))
+    after = files_by_range(tmp_path)
+    assert {number for number in after if after[number] != before.get(number)} == {4, 20}
+    assert_rows(revised(open_table()), [(0, 2), (5_000, 2), (20_480, 3)])
+    assert open_table().marker().rows == 20_483 and not list(tmp_path.glob("staged-*"))
+
+
+def test_a_stop_while_the_table_is_divided_anew_loses_nothing(spark, open_table, tmp_path, monkeypatch):
+    write = MergedTable._write
+
+    def half_copied(self, rows, name, mode):
+        is_copy = name == "rows" and self.marker().is_whole
+        write(self, rows.where("id < 500") if is_copy else rows, name, mode)
+        assert not is_copy, "connection lost"
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="connection lost"):
+        patch.setattr(MergedTable, "_write", half_copied)
+        outgrow_a_tiny_start(spark, open_table())
+    assert spark.read.parquet(f"{tmp_path}/rows").count() < open_table().read().count() == 20_482
+
+    open_table().merge(frame(spark, SCHEMA, [(2**50, 2)]))
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == 20_482
+    assert_rows(revised(open_table()), [(0, 2), (2**50, 2)])
