@@ -17,7 +17,7 @@ from funnelwright.operators.durations import survival_curve
 from funnelwright.operators.markov import success_probability
 from funnelwright.operators.reshape import named
 from funnelwright.operators.sequences import following, joined, last, summed
-from funnelwright.operators.skew import broadcast_if_small
+from funnelwright.operators.skew import broadcast_if_small, lookup
 from funnelwright.workspace import materialize
 
 # A channel with fewer applicants than this has rates that are too noisy to report.
@@ -172,18 +172,23 @@ def candidate_journeys(candidates: DataFrame, events: DataFrame, offers: DataFra
 def expected_hires_in_flight(applicants: DataFrame, events: DataFrame, offers: DataFrame) -> DataFrame:
     """Hires to expect from open candidates, at the rate of their department's finished cases at the same stage."""
     latest = F.max(F.struct("event_date", "event_id", "stage_name", is_loss().alias("lost")))
-    logs = (
-        events.where(F.col("event_date").isNotNull())
-        .groupBy("candidate_id")
-        .agg(*named(latest=latest, visited=F.collect_set(F.struct("stage_name"))))
-    )
-    hired = F.coalesce(F.col("accepted") > 0, F.lit(False))
-    lost = F.coalesce(F.col("declined") == F.col("offers"), "latest.lost")
-    is_current = F.col("stage_name").eqNullSafe(F.col("latest.stage_name"))
-    stages = (
-        logs.join(applicants, "candidate_id")
+    dated = events.dropna(subset=["candidate_id", "event_date"])
+    visits = materialize(dated.groupBy("candidate_id", "stage_name").agg(latest.alias("latest")), "stage-visits")
+    fate = named(
+        current_stage="latest.stage_name",
+        hired=F.coalesce(F.col("accepted") > 0, F.lit(False)),
+        lost=F.coalesce(F.col("declined") == F.col("offers"), "latest.lost"),
+    )
+    cases = (
+        visits.groupBy("candidate_id")
+        .agg(F.max("latest").alias("latest"))
+        .join(applicants, "candidate_id")
         .join(offer_counts(offers), "candidate_id", "left")
-        .select("*", F.inline("visited"))
+        .select("candidate_id", "department", *fate)
+    )
+    hired, lost, is_current = F.col("hired"), F.col("lost"), F.col("stage_name").eqNullSafe(F.col("current_stage"))
+    stages = (
+        lookup(visits.drop("latest"), cases, "candidate_id", "inner")
         .groupBy("department", "stage_name")
         .agg(
             F.count_if(is_current & ~hired & ~lost).alias("open_candidates"),

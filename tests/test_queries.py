@@ -18,6 +18,7 @@ SKEW_AWARE = [
     "decline_survey_list",
     "duplicate_candidate_log",
     "event_log_anomalies",
+    "expected_hires_in_flight",
     "hire_durations",
     "load_csv_without_schema",
     "load_with_quarantine",
