@@ -4,13 +4,16 @@ The trie is a table of edges, and the walk a table of states `(word, position, n
 points of `word` lead to `node` at the price of `edits`. One join advances every state by one level. A node is named by
 the text that spells it.
 
-Three things keep the frontier small and the levels few:
+Four things keep the frontier small and the levels few:
 
 - An edge spans all code points up to the next fork, so a long word costs no more levels than a short one. Two words
   first differ at a fork, so that is the only place where an edit has to be tried.
 - Each word also walks backwards, through a trie of reversed words, and either walk may only edit in its second half
   (Mihov and Schulz, 2004). No state branches near the root, where every letter has an edge.
-- Words of distant lengths can't be neighbours, so each band of lengths has a trie of its own.
+- Words of distant lengths can't be neighbours, so each length of that first half has a trie of its own. Its words take
+  the first half in one step.
+- An edge carries a 64-bit Bloom filter of the endings below it. A state that has spent its edit takes an edge only if
+  its own ending may be among them.
 """
 
 from __future__ import annotations
@@ -22,8 +25,7 @@ from funnelwright.llm.corpus import broadcast_if_few, store
 from funnelwright.operators.reshape import named, stack
 from funnelwright.workspace import scratch_scope
 
-_LENGTHS_PER_BAND = 4
-_VALUES_PER_EDGE = 5
+_VALUES_PER_EDGE = 6
 
 
 def one_edit_pairs(words: DataFrame) -> DataFrame:
@@ -34,55 +36,66 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
     with scratch_scope(words.sparkSession) as keep:
         levels = [store(starting_states(words), "trie-states")]
         while not (frontier := levels[-1].where(~F.col("is_terminal"))).isEmpty():
-            # Near the root, few edges meet very many states, and are broadcast. Their text counts towards the bound.
+            # The text of the edges counts towards the bound on a broadcast.
             size = _VALUES_PER_EDGE + F.octet_length(F.concat("node", "label"))
             edges = broadcast_if_few(store(next_edges(frontier), "trie-edges"), size)
             levels.append(store(advance(frontier, edges), "trie-states"))
-        found = stack(levels).where(F.col("is_terminal") & (F.col("edits") == 1))
+        found = stack(levels).where("is_terminal")
         return keep(found.select(named(word=_oriented("word"), neighbour=_oriented("node"))).distinct(), "near-words")
 
 
 def starting_states(words: DataFrame) -> DataFrame:
-    """Each word at the root of its forward and its backward `trie`. A length at the end of a band lies in two."""
-    length = F.length("word")
-    bands = F.array_distinct(F.array(*(F.floor((length + step) / _LENGTHS_PER_BAND) for step in (0, 1))))
-    tries = F.flatten(F.transform(bands, lambda band: F.array(2 * band, 2 * band + 1))).cast("array<int>")
-    state = named(word=_oriented("word"), position=F.lit(0), node=F.lit(""), edits=F.lit(0), is_terminal=F.lit(False))
-    return words.select("word", F.explode(tries).alias("trie")).select("trie", *state)
+    """Each word, halfway into its forward and its backward `trie`, and into those of words one code point longer."""
+    tries = F.array(*(_trie_of(F.length("word") + extra, backwards) for extra in (0, 1) for backwards in (0, 1)))
+    half = F.shiftright("trie", 1)
+    state = named(position=half, node=F.left("word", half), edits=F.lit(0), is_terminal=F.lit(False))
+    placed = words.select(F.explode(F.array_distinct(tries)).alias("trie"), "word")
+    return placed.withColumn("word", _oriented("word")).select("*", *state)
 
 
 def next_edges(frontier: DataFrame) -> DataFrame:
-    """The edges `(trie, node, letter, label, is_leaf)` that leave the nodes of `frontier`. `letter` begins `label`.
+    """The edges `(trie, node, letter, label, endings, is_leaf)` that leave the nodes of `frontier`.
 
-    The unedited states at a node are the words below it, so an edge is what the least and the greatest word with its
-    letter have in common. A word that ends at the node has a leaf with an empty label.
+    The unedited states at a node are the words below it, so an edge's `label` is what the least and the greatest word
+    with its `letter` have in common. `endings` has a bit for what follows that letter in each of them. A word that ends
+    at the node has a leaf with an empty label.
     """
     least, greatest = F.col("least"), F.col("greatest")
+    ending = F.call_function("shiftleft", F.lit(1).cast("long"), _bit_of(_unread(1)))
     groups = frontier.where(F.col("edits") == 0).groupBy("node", "trie", _first(_unread()).alias("letter"))
-    edges = groups.agg(*named(least=F.min(_unread()), greatest=F.max(_unread())))
+    edges = groups.agg(*named(least=F.min(_unread()), greatest=F.max(_unread()), endings=F.bit_or(ending)))
     agreement = F.zip_with(F.split(least, ""), F.split(greatest, ""), lambda one, other: one.eqNullSafe(other))
     shared = F.left(least, F.array_position(agreement, False).cast("int") - 1)
     label = F.when(least == greatest, least).otherwise(shared)
-    return edges.select("trie", "node", "letter", *named(label=label, is_leaf=least == greatest))
+    return edges.select("trie", "node", "letter", *named(label=label, endings="endings", is_leaf=least == greatest))
 
 
 def advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     """The states one level further on. A state meets at most one edge per letter of the alphabet.
 
     Nearness is mutual, so a word only looks for what it becomes by a deletion, or by a replacement with a lower letter.
+    A word that reaches its own leaf is done, so every terminal state has one edit.
     """
     unread, label, letter, position = _unread(), F.col("label"), F.col("letter"), F.col("position")
-    may_edit = (F.col("edits") == 0) & (2 * position + 1 >= F.length("word")) & (position < F.length("word"))
-    states = frontier.withColumns({"due": _first(unread), "may_edit": may_edit})
-    is_exact = letter == F.col("due")
-    meetings = states.join(edges, ["node", "trie"]).where(is_exact | F.col("may_edit"))
+    is_at_home = F.col("trie") == _trie_of(F.length("word"), F.col("trie") % 2)
+    ahead = {
+        "due": _first(unread),
+        "due_next": _first(_unread(1)),
+        "ending": _bit_of(_unread(1)),
+        "may_edit": (F.col("edits") == 0) & is_at_home & (unread != ""),
+    }
+    is_exact, is_next = letter == F.col("due"), letter == F.col("due_next")
+    may_end_alike = F.bit_get("endings", "ending") == 1
+    is_promising = F.when(F.col("may_edit"), may_end_alike | is_next).otherwise(may_end_alike & is_exact)
+    meetings = frontier.withColumns(ahead).join(edges, ["node", "trie"]).where(is_promising)
 
     def spells(text: Column, along: Column) -> Column:
         return F.when(F.col("is_leaf"), text == along).otherwise(text.startswith(along))
 
-    follows = is_exact & spells(unread, label)
-    replaces = (letter != "") & (letter < F.col("due")) & spells(_unread(1), F.substr(label, F.lit(2)))
-    deletes = ~is_exact & spells(_unread(1), label)
+    follows = is_exact & F.when(F.col("edits") == 0, ~F.col("is_leaf")).otherwise(spells(unread, label))
+    is_lower = (letter != "") & (letter < F.col("due"))
+    replaces = is_lower & may_end_alike & spells(_unread(1), F.substr(label, F.lit(2)))
+    deletes = is_next & ~is_exact & (F.bit_get("endings", _bit_of(_unread(2))) == 1) & spells(_unread(1), label)
     skipped = F.explode(F.array(F.when(follows | replaces, 0), F.when(deletes, 1)))
     state = named(
         position=position + F.col("skipped") + F.length(label),
@@ -93,6 +106,15 @@ def advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     return meetings.withColumn("skipped", skipped).where(F.col("skipped").isNotNull()).select("trie", "word", *state)
 
 
+def _trie_of(length: Column, backwards: Column | int) -> Column:
+    """Twice the code points that a word must match before it may edit, plus 1 if it walks backwards."""
+    return 2 * F.shiftright(length + backwards, 1) + backwards
+
+
+def _bit_of(ending: Column) -> Column:
+    return F.hash(ending).bitwiseAND(63)
+
+
 def _oriented(text: str) -> Column:
     return F.when(F.col("trie") % 2 == 1, F.reverse(text)).otherwise(F.col(text))
 

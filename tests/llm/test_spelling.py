@@ -21,7 +21,10 @@ def repeated(**counts):
     return [word for word, count in counts.items() for _ in range(count)]
 
 
-def test_the_walk_finds_the_pairs_that_comparing_all_words_finds(spark):
+@pytest.mark.parametrize("is_large", [False, True])
+def test_the_walk_finds_the_pairs_that_comparing_all_words_finds(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_broadcast")
     rng = random.Random(1)
     vocabulary = {"".join(rng.choices("abé😀", [5, 5, 1, 1], k=rng.randint(0, 10))) for _ in range(1200)}
     near = (pair for pair in combinations(vocabulary, 2) if brute_force.is_one_edit_apart(*pair))
@@ -31,15 +34,24 @@ def test_the_walk_finds_the_pairs_that_comparing_all_words_finds(spark):
 
 
 def test_each_level_joins_the_states_with_the_edges_that_leave_their_nodes(spark):
-    frontier = starting_states(words(spark, ["color", "colour", "colon", "cable"])).where("trie % 2 = 0")
+    vocabulary = words(spark, ["colors", "colours", "colons", "cables"])
+    frontier = starting_states(vocabulary).where("trie = 6")
+    assert {row.node for row in frontier.collect()} == {"col", "cab"}
     labels = []
-    for _ in range(3):
+    for _ in range(2):
         edges = next_edges(frontier.where("not is_terminal"))
         labels.append({row.label for row in edges.collect()})
         frontier = spark.createDataFrame(advance(frontier.where("not is_terminal"), edges).toArrow())
-    assert labels == [{"c"}, {"able", "olo"}, {"n", "r", "ur"}]
-    edited = frontier.where("edits = 1").select("word", "position", "node", "is_terminal")
-    assert_rows(edited, [("color", 5, "colon", True), ("colour", 6, "color", True)])
+    assert labels == [{"les", "o"}, {"ns", "rs", "urs"}]
+    assert_rows(frontier.drop("trie"), [("colors", 6, "colons", 1, True), ("colours", 7, "colors", 1, True)])
+
+
+def test_an_edit_towards_words_that_end_differently_is_seldom_tried(spark):
+    rng, letters = random.Random(3), "abcdefghijklmnopqrstuvwxyz"
+    vocabulary = [f"stem{fork}{after}{rng.randrange(1000):03}" for fork in letters for after in "xy"]
+    frontier = starting_states(words(spark, vocabulary)).where("trie = 8")
+    replacements = 2 * len(list(combinations(letters, 2)))
+    assert advance(frontier, next_edges(frontier)).where("edits = 1").count() < replacements / 10
 
 
 def test_long_and_drawn_out_words_take_few_levels(spark, monkeypatch):
