@@ -1,7 +1,8 @@
 """Scoring texts by a unigram language model over subword pieces, summed over all segmentations.
 
 Pieces don't cross words, so the probability of a text is the product of its words' and an end mark's. The forward
-recursion therefore runs once per distinct word of the corpus, and documents are scored by a join.
+recursion therefore runs once per distinct word of the corpus, and documents are scored by a join. A vocabulary cuts
+even common words of another corpus into several pieces, so the model also learns the training words as whole pieces.
 """
 
 from __future__ import annotations
@@ -42,17 +43,21 @@ def score_documents(
     prior_pieces: float = 10_000.0,
     smoothing: float = 0.1,
     broadcast_words: int = 200_000,
+    discount: float = 0.75,
 ) -> DataFrame:
     """Score every whole text, learning from the documents for which `is_training` holds.
 
     A text's tokens are its words, with A to Z in lower case, and then one end mark. Returns per document `doc_id`,
     `n_tokens`, `n_known` (tokens seen in training), `train_tokens` (all training tokens), and log10 probabilities:
 
-    - `score` sums over all segmentations into the pieces of the SentencePiece model in `model_file`. Pieces are
-      weighted by the vocabulary's own scores; those of a BPE model are ranks, and are read as a Zipf distribution.
+    - `vocabulary_score` sums over all segmentations into the pieces of the SentencePiece model in `model_file`. Pieces
+      are weighted by the vocabulary's own scores; those of a BPE model are ranks, and are read as a Zipf distribution.
     - `adapted_score` is the same sum under weights that suit the corpus. Each of `adaptation_passes` moves them to
       their expected frequency in all training texts, against which the vocabulary's scores weigh as `prior_pieces`
       occurrences.
+    - `score` is that of the full model, in which every training token is also a piece of its own: one more path through
+      its word. That piece weighs the token's count less `discount`. What the discounts free, and one occurrence more,
+      goes to the segmentations of `adapted_score`, so a word that training never saw is scored by its spelling.
     - `base_score` is a word unigram model with additive `smoothing`, as a yardstick.
 
     The `broadcast_words` most frequent words are broadcast, which keeps hot words out of the shuffle. All others are
@@ -62,6 +67,8 @@ def score_documents(
     as false. Rows without an id are left out, rows with one id count as one document (see `one_row_per_id`), and other
     columns are ignored. An empty table stays empty.
     """
+    if not 0 <= discount < 1:
+        raise ValueError("The discount must be at least 0 and less than 1.")
     spark, model_bytes = docs.sparkSession, Path(model_file).read_bytes()
     learns = F.coalesce(is_training, F.lit(False)).alias("is_training")
     texts = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text", learns))
@@ -78,12 +85,13 @@ def score_documents(
         for _ in range(adaptation_passes):
             expected = np.append(_expected_pieces(counts, vocabulary, probabilities), ends) + prior_pieces * prior
             probabilities = expected / expected.sum()
-        scores = _log10_probabilities(vocabulary, {"score": prior, "adapted_score": probabilities})
+        scores = _log10_probabilities(vocabulary, {"vocabulary_score": prior, "adapted_score": probabilities})
         terms = {
             "n_known": (trained > 0).cast("long"),
             "base_score": F.log10((trained + smoothing) / (train_tokens + smoothing * (distinct + 1))),
-            "score": F.col("scores.score"),
+            "score": _whole_or_spelled(trained, F.col("scores.adapted_score"), train_tokens, distinct, discount),
             "adapted_score": F.col("scores.adapted_score"),
+            "vocabulary_score": F.col("scores.vocabulary_score"),
         }
         entries = counts.withColumn("scores", scores).withColumns(terms).select("token", "occurrences", *terms)
         entries = store(entries, "word-scores")
@@ -191,6 +199,16 @@ def _log10_probabilities(vocabulary: Callable[[], Vocabulary], models: Mapping[s
     return F.when(F.col("token") == _END, of_end).otherwise(of_word)
 
 
+def _whole_or_spelled(count: Column, spelled: Column, tokens: int, distinct: int, discount: float) -> Column:
+    """The log10 probability of a token as one piece, seen `count` times, or by any of its `spelled` segmentations.
+
+    The spelling of an unseen word stays a logarithm, since that of a long one would underflow.
+    """
+    in_pieces = spelled + math.log10(1 + discount * distinct)
+    either = F.when(count > 0, F.log10(count - discount + F.pow(10.0, in_pieces))).otherwise(in_pieces)
+    return either - math.log10(tokens + 1)
+
+
 def _spaced() -> Column:
     return F.concat(F.lit(" "), "token")
 

@@ -7,6 +7,7 @@ import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
+from decimal import Decimal
 from functools import cache
 from itertools import combinations, pairwise
 
@@ -219,6 +220,48 @@ def lattice_scores(texts, probabilities: dict[str, float], rarest: float) -> lis
     return [math.log10(rarest) + sum(of_word(f" {word}") for word in words_in(lower_ascii(text))) for text in texts]
 
 
+def adapted_spelling(training, prior: dict[str, float], rarest: float):
+    """A function for a word's log10 probability, or the end's for None, after one expectation pass over `training`."""
+    unknown, end = 0, None
+    prior = prior | {unknown: rarest, end: rarest}
+
+    def paths(word: str, weights: dict) -> tuple[list, list, list]:
+        text, edges = f" {word}", []
+        for start, stop in combinations(range(len(text) + 1), 2):
+            if text[start:stop] in weights:
+                edges.append((start, stop, text[start:stop], Decimal(weights[text[start:stop]])))
+            elif stop == start + 1:
+                edges.append((start, stop, unknown, Decimal(weights[unknown]) / 0x110000))
+        forward, backward = [1] + [0] * len(text), [0] * len(text) + [1]
+        for start, stop, _, weight in edges:
+            forward[stop] += forward[start] * weight
+        for start, stop, _, weight in reversed(edges):
+            backward[start] += weight * backward[stop]
+        return edges, forward, backward
+
+    expected = Counter({piece: 10_000 * probability for piece, probability in prior.items()})
+    expected[end] += len(training)
+    for word, count in Counter(word for text in training for word in words_in(lower_ascii(text))).items():
+        edges, forward, backward = paths(word, prior)
+        for start, stop, piece, weight in edges:
+            expected[piece] += count * float(forward[start] * weight * backward[stop] / forward[-1])
+    total = expected.total()
+    adapted = {piece: count / total for piece, count in expected.items()}
+    return cache(lambda word: float(paths(word, adapted)[1][-1].log10()) if word else math.log10(adapted[end]))
+
+
+def with_whole_words(texts, training, spelled) -> list[float]:
+    """Each text's log10 probability if a token is one of `training`, discounted by 0.75, or is `spelled` in pieces."""
+    counts = Counter(token for text in training for token in [*words_in(lower_ascii(text)), None])
+    freed, total = Decimal(1 + 0.75 * len(counts)), counts.total() + 1
+
+    @cache
+    def of_token(token: str | None) -> float:
+        return float(((Decimal(max(counts[token] - 0.75, 0)) + freed * 10 ** Decimal(spelled(token))) / total).log10())
+
+    return [sum(map(of_token, [*words_in(lower_ascii(text)), None])) for text in texts]
+
+
 def text_vector(text: str) -> tuple[float, ...]:
     """A text's six transformed statistics, followed by their sampling variances."""
     words, kinds = words_in(text), [unicodedata.category(letter) for letter in text]

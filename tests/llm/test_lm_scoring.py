@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,10 +56,33 @@ def test_the_score_sums_over_all_segmentations(spark, tiny_model, passes):
         probabilities = {piece: count / expected.total() for piece, count in expected.items()}
     docs = documents(spark, enumerate(texts))
     scored = sorted(score_documents(docs, F.col("doc_id") < 5, tiny_model, passes, prior_pieces=3).collect())
-    for column, weights in {"score": PRIOR, "adapted_score": probabilities}.items():
+    for column, weights in {"vocabulary_score": PRIOR, "adapted_score": probabilities}.items():
         totals = [math.log10(sum(weight for _, weight in weighted_segmentations(text, weights))) for text in texts]
         assert [row[column] for row in scored] == pytest.approx(totals, rel=1e-6)
 
+    def spelled(word):
+        with_end = sum(weight for _, weight in weighted_segmentations(word, probabilities))
+        return math.log10(with_end / probabilities["end"] if word else with_end)
+
+    totals = brute_force.with_whole_words(texts, texts[:5], spelled)
+    assert [row.score for row in scored] == pytest.approx(totals, rel=1e-6)
+
+
+def test_held_out_texts_of_familiar_words_score_as_well_as_under_the_word_model(spark, tiny_model):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("ab", k=12)) for _ in range(30)]
+    texts = [" ".join(rng.choices(words, k=100)) for _ in range(40)]
+    scored = score_documents(documents(spark, enumerate(texts)), F.col("doc_id") > 3, tiny_model)
+    held_out = sorted(scored.collect())[:4]
+    assert [row.score for row in held_out] == pytest.approx([row.base_score for row in held_out], rel=0.01)
+
+
+def test_the_probabilities_of_all_tokens_add_up_to_no_more_than_one(spark, tiny_model):
+    words = ["".join(letters) for size in range(1, 8) for letters in product("ab", repeat=size)]
+    docs = documents(spark, [(-1, "ab ab abba b ab b"), *enumerate(["", *words])])
+    _, end, *single_words = sorted(score_documents(docs, F.col("doc_id") < 0, tiny_model).collect())
+    assert 0.5 < 10**end.score + sum(10 ** (row.score - end.score) for row in single_words) <= 1
+
 
 @pytest.mark.parametrize("broadcast_words", [0, 30, 200_000])
 def test_the_word_model_is_exact_however_many_words_are_broadcast(spark, tiny_model, broadcast_words):
