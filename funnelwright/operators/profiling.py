@@ -1,14 +1,23 @@
-"""Exact profiles of all columns of a table, from one pass that counts each column's values."""
+"""Exact profiles of all columns of a table, read off the counts of each column's values.
+
+A first pass estimates how many values each column has. Columns with few are counted together, before the shuffle. One
+with many would fill a task's memory that way, so it is shuffled first, into as many tasks as its rows call for. The
+estimates only choose the plan. As the table is read several times, it should be stored in a columnar format.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, StringType, StructField, TimestampNTZType, TimestampType
 
 from funnelwright.functions.numbers import total
 from funnelwright.functions.text import fold
-from funnelwright.operators.reshape import column_called, named, stack
+from funnelwright.operators.reshape import add_up, column_called, named, stack
+from funnelwright.operators.skew import COPIES, count_hot_copies, hot_keys, in_bounded_tasks, task_rows
 
 COUNTS = ("row_count", "null_count", "distinct_count")
 
@@ -23,7 +32,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     - For text only: the `folded_count` of distinct values without case and outer white space, the `blank_count` of rows
       that are then empty, and the `max_length`.
     """
-    return _all_figures(rows).drop(*_LOAD_FIGURES)
+    return _all_figures(rows, by_folded=True).drop(*_LOAD_FIGURES)
 
 
 def count_columns(rows: DataFrame) -> DataFrame:
@@ -42,24 +51,56 @@ def control_totals(rows: DataFrame) -> DataFrame:
     return _all_figures(rows).select("column_name", *layout, *COUNTS, *_LOAD_FIGURES)
 
 
-def _all_figures(rows: DataFrame) -> DataFrame:
-    """Spark computes only those of them that the caller selects."""
-    types = list(dict.fromkeys([StringType(), DateType(), *(field.dataType for field in rows.schema)]))
-    # A value sits in the slot of its type, and the other slots are null.
-    slots = [f"slot_{place}" for place in range(len(types))]
-    cells = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            *(
-                (column_called(field.name) if kind == field.dataType else F.lit(None).cast(kind)).alias(slot)
-                for slot, kind in zip(slots, types)
-            ),
-        )
-        for field in rows.schema
-    ]
-    counted = rows.select(F.inline(F.array(*cells))).groupBy("column_name", *slots).count()
-    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+def _all_figures(rows: DataFrame, by_folded: bool = False) -> DataFrame:
+    """Spark computes only those of them that the caller selects. One who selects `folded_count` sets `by_folded`."""
+    estimates = (F.approx_count_distinct(column_called(name), 0.1) for name in rows.columns)
+    size, *varieties = rows.agg(F.count("*"), *estimates).first()
+    bound, groups = task_rows(rows), {}
+    few = {name: variety for name, variety in zip(rows.columns, varieties) if variety <= bound}
+    for name, so_far in zip(few, accumulate(few.values())):
+        groups.setdefault(so_far // bound, []).append(rows.schema[name])
+    counts = [(_count_together(rows, fields), fields) for fields in groups.values()]
+    counts += [(_count_apart(rows, field, size, by_folded), [field]) for field in rows.schema if field.name not in few]
+    return stack(_figures(counted, fields) for counted, fields in counts)
+
+
+def _slots(fields: Sequence[StructField]) -> dict[str, DataType]:
+    """One slot per type, beginning with text and dates."""
+    types = dict.fromkeys([StringType(), DateType(), *(field.dataType for field in fields)])
+    return {f"slot_{place}": kind for place, kind in enumerate(types)}
 
+
+def _cell(value: Column, field: StructField, slots: dict[str, DataType]) -> list[Column]:
+    """A value sits in the slot of its type, and the other slots are null."""
+    filled = {slot: value if kind == field.dataType else F.lit(None).cast(kind) for slot, kind in slots.items()}
+    return named(column_name=F.lit(field.name), **filled)
+
+
+def _count_together(rows: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    """The `count` of each distinct cell of columns with few values. Every column has a row, even in an empty table."""
+    slots, names = _slots(fields), [field.name for field in fields]
+    cells = [F.struct(*_cell(column_called(field.name), field, slots)) for field in fields]
+    counted = rows.select(F.inline(F.array(*cells))).groupBy("column_name", *slots).count()
+    every_column = rows.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"))
+    return stack([counted, every_column]).withColumn("folded", fold("slot_0"))
+
+
+def _count_apart(rows: DataFrame, field: StructField, size: int, by_folded: bool) -> DataFrame:
+    """The same for one column with many values. With `by_folded`, texts that fold alike meet in one task."""
+    values, value = rows.select(column_called(field.name).alias("value")), F.col("value")
+    copies = count_hot_copies(values, "value", hot_keys(values, "value"))
+    is_text = field.dataType == StringType()
+    folded = fold(value) if is_text else F.lit(None).cast("string")
+    if is_text and by_folded:
+        spread = in_bounded_tasks(copies.withColumn("folded", folded), "folded", size)
+        counted = add_up(spread, ["folded", "value"])
+    else:
+        counted = add_up(in_bounded_tasks(copies, "value", size), ["value"]).withColumn("folded", folded)
+    return counted.select(*_cell(value, field, _slots([field])), F.col(COPIES).alias("count"), "folded")
+
+
+def _figures(counted: DataFrame, fields: Sequence[StructField]) -> DataFrame:
+    slots, types = zip(*_slots(fields).items())
     spellings = [F.col(slot).cast("string") for slot in slots]
     is_time = [kind in (TimestampType(), TimestampNTZType()) for kind in types]
     text = F.coalesce(*(F.substring_index(own, ".", 1) if cut else own for own, cut in zip(spellings, is_time)))
@@ -67,7 +108,7 @@ def _all_figures(rows: DataFrame) -> DataFrame:
     length, is_multiline = count * F.length(string), string.contains("\n") | string.contains("\r")
     value = F.when(text.isNotNull(), F.struct(*slots, text.alias("text")))
     top = F.min(F.when(text.isNotNull(), F.struct(*named(rarity=-count, value=value))))
-    is_text = F.col("column_name").isin([field.name for field in rows.schema if field.dataType == StringType()])
+    is_text = F.col("column_name").isin([field.name for field in fields if field.dataType == StringType()])
     figures = named(
         row_count=total(count),
         null_count=total(F.when(text.isNull(), count)),
@@ -76,8 +117,8 @@ def _all_figures(rows: DataFrame) -> DataFrame:
         max_value=F.max(value)["text"],
         top_value=top["value"]["text"],
         top_count=F.coalesce(-top["rarity"], F.lit(0)),
-        folded_count=F.when(is_text, F.count_distinct(fold(string))),
-        blank_count=F.when(is_text, total(F.when(fold(string) == "", count))),
+        folded_count=F.when(is_text, F.count_distinct("folded")),
+        blank_count=F.when(is_text, total(F.when(F.col("folded") == "", count))),
         max_length=F.max(F.length(string)),
         min_date=F.min(day),
         max_date=F.max(day),
@@ -85,4 +126,4 @@ def _all_figures(rows: DataFrame) -> DataFrame:
         multiline_rows=total(F.when(is_multiline, count)),
         multiline_length=total(F.when(is_multiline, length)),
     )
-    return stack([counted, every_column]).groupBy("column_name").agg(*figures)
+    return counted.groupBy("column_name").agg(*figures)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,9 @@ COPIES = "copies"
 HOT_KEY_ROWS_SETTING = "spark.funnelwright.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
+TASK_ROWS_SETTING = "spark.funnelwright.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 MAX_BROADCAST_ROWS = 10_000
 
 # Hot keys are a single column, so more of them can be broadcast than whole rows.
@@ -93,6 +97,21 @@ def spread_width(rows: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
 
 
+def task_rows(rows: DataFrame) -> int:
+    """About how many rows one task should have to sort or group. It changes plans, never results."""
+    return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def in_bounded_tasks(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """`rows`, of which there are about `size`, shuffled by `key` into tasks of about `task_rows` at most.
+
+    Adaptive execution sizes tasks by compressed bytes, which can be a tenth of what a sort or a hash table needs for
+    the same rows, and it never makes more tasks than there are shuffle partitions. Hot keys must be out of the way.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(math.ceil(size / task_rows(rows)), cores), key)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether there are at most `MAX_BROADCAST_ROWS`."""
     return len(rows.select(F.lit(1)).take(MAX_BROADCAST_ROWS + 1)) <= MAX_BROADCAST_ROWS

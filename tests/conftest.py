@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from funnelwright.operators.skew import HOT_KEY_ROWS_SETTING
+from funnelwright.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from funnelwright.session import build_session, session_settings
 from tests.datasets import awkward_tables, write_tables
 
@@ -68,3 +68,10 @@ def hot_keys_everywhere(spark):
     """Treats every key with a few rows as hot, so that small data takes the paths meant for skew."""
     with session_settings(spark, {HOT_KEY_ROWS_SETTING: "4"}):
         yield
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Allows a task 100 rows, so that small data takes the paths meant for large tables."""
+    with session_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        yield
