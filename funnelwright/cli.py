@@ -78,6 +78,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--file", action="append", default=[], type=_table_path, metavar="TABLE=NAME", help=renamed)
         added.add_argument("--null", action="append", default=[], metavar="TEXT", help="a spelling of a missing value")
         added.add_argument("--common-nulls", action="store_true", help="read NA, N/A, null and the like as missing")
+        added.add_argument("--gzip", action="store_true", help="compress the clean CSV files")
         return added
 
     def on_clean_tables(name: str, run: Command, summary: str) -> argparse.ArgumentParser:
@@ -192,7 +193,8 @@ def _null_values(options: argparse.Namespace) -> list[str]:
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return clean_csv_folders(spark, options.raw_folder, options.clean_folder, dict(options.file), _null_values(options))
+    folders = options.raw_folder, options.clean_folder
+    return clean_csv_folders(spark, *folders, dict(options.file), _null_values(options), options.gzip)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -251,5 +253,5 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     choices = {"database": options.database, "stop_after": options.stop_after, "target": options.target}
-    layout = {"files": dict(options.file), "null_values": _null_values(options)}
+    layout = {"files": dict(options.file), "null_values": _null_values(options), "compressed": options.gzip}
     return full_refresh(spark, options.raw_folder, options.output, **layout, **choices)

@@ -37,9 +37,11 @@ class _Steps:
     output: str
     database: str
     target: float
+    compressed: bool
 
     def clean(self) -> int:
-        summary = clean_csv_folders(self.spark, self.raw_folder, f"{self.output}/clean", self.files, self.null_values)
+        folders = self.raw_folder, f"{self.output}/clean"
+        summary = clean_csv_folders(self.spark, *folders, self.files, self.null_values, self.compressed)
         return summary.where(F.col("metric").isin(*LOAD_ORDER)).agg(F.sum("value")).first()[0]
 
     def load(self) -> int:
@@ -70,18 +72,21 @@ def full_refresh(
     files: Mapping[str, str] | None = None,
     target: float = QUARTER_TARGET,
     null_values: Sequence[str] = (),
+    compressed: bool = False,
 ) -> DataFrame:
     """Run the steps that `output` doesn't yet record as finished, up to `stop_after`, and list all finished steps.
 
     A step is recorded only after all its output is written, and an unrecorded step replaces whatever it left behind.
-    Each new set of exports needs an output folder of its own. `files` and `null_values` go to `clean_csv_folders`.
+    Each new set of exports needs an output folder of its own. `files`, `null_values` and `compressed` go to
+    `clean_csv_folders`.
     """
     wanted = STEPS[: STEPS.index(stop_after) + 1] if stop_after else STEPS
     runs, finished = Ledger(spark, f"{output}/progress/runs"), Ledger(spark, f"{output}/progress/steps")
     run = len(runs.names()) + 1
     runs.record(str(run), application_id=spark.sparkContext.applicationId)
 
-    steps = _Steps(spark, raw_folder, files, null_values, output, database or database_for(spark, output), target)
+    database = database or database_for(spark, output)
+    steps = _Steps(spark, raw_folder, files, null_values, output, database, target, compressed)
     for name in wanted:
         if finished.has(name):
             logger.info("Run %d: step %s is finished already", run, name)
@@ -106,6 +111,6 @@ def _entry(step: str, finished_in_run: int, row_count: int) -> Column:
 def full_refresh_with_restart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The full refresh in two runs: the first stops once the tables are loaded, and the second does the rest."""
     output = output_folder(spark, output, "refresh")
-    export_csv_folders(spark, data_dir, f"{output}/raw")
-    full_refresh(spark, f"{output}/raw", output, stop_after="load")
-    return full_refresh(spark, f"{output}/raw", output)
+    export_csv_folders(spark, data_dir, f"{output}/raw", compressed=True)
+    full_refresh(spark, f"{output}/raw", output, stop_after="load", compressed=True)
+    return full_refresh(spark, f"{output}/raw", output, compressed=True)

@@ -1,6 +1,7 @@
 """What the jobs leave written, and what happens when they run again or are stopped."""
 
 import csv
+import gzip
 import os
 from pathlib import Path
 
@@ -26,6 +27,13 @@ def csv_records(folder) -> list[dict[str, str]]:
     return records
 
 
+def stored_share(folder) -> float:
+    """The bytes of the CSV files under `folder`, as a share of the bytes of their text."""
+    stored = {path: path.read_bytes() for path in Path(folder).rglob("part-*.csv*")}
+    texts = [gzip.decompress(content) if path.suffix == ".gz" else content for path, content in stored.items()]
+    return sum(map(len, stored.values())) / sum(map(len, texts))
+
+
 @pytest.fixture(scope="module")
 def clean_rows(spark, awkward_dir):
     clean = clean_funnel_tables(Tables.from_parquet(spark, awkward_dir))
@@ -177,6 +185,7 @@ def test_a_refresh_goes_on_after_a_crash_within_a_step(spark, awkward_dir, clean
         ("tests", 4, 2, 3),
         ("forecast", 5, 2, forecasts.hiring_forecast(spark, awkward_dir).count()),
     ]
+    assert stored_share(f"{planned}/raw") < 0.4 and stored_share(f"{planned}/clean") < 0.4
 
     def crash(_, output):
         spark.range(5).write.csv(f"{output}/stage_conversion")

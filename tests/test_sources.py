@@ -1,5 +1,6 @@
 """Readers and writers. The odd text and the credentials here are made up for the tests."""
 
+import gzip
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -37,6 +38,15 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert_rows(write_csv(frame(spark, SCHEMA, ROWS), str(tmp_path)), ROWS)
 
 
+def test_compressed_csv_holds_the_same_text(spark, tmp_path):
+    rows = frame(spark, SCHEMA, ROWS).coalesce(1)
+    write_csv(rows, f"{tmp_path}/plain")
+    assert_rows(write_csv(rows, f"{tmp_path}/packed", compressed=True), ROWS)
+    assert_rows(read_csv_by_name(spark, f"{tmp_path}/packed", rows.schema), ROWS)
+    (plain,), (packed,) = tmp_path.glob("plain/*.csv"), tmp_path.glob("packed/*.csv.gz")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+
+
 def test_csv_from_other_tools(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes(b'id,day,flag,note\r\n1,2024-01-05,True,"a,""b"""\r\n2,,False,\r\n')
