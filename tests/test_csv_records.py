@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from funnelwright.plans.cleaning import clean_csv_folders, export_csv_folders
 from funnelwright.plans.importing import load_csv_export, load_csv_files
 from funnelwright.session import session_settings
-from funnelwright.sources import csv_files, csv_records
+from funnelwright.sources import csv_files, csv_records, feeds
 from funnelwright.sources.csv_files import read_csv_by_name, read_csv_numbered, read_csv_typed, write_csv
 from funnelwright.sources.csv_records import read_records
 from funnelwright.sources.tables import Tables
@@ -203,3 +204,23 @@ def test_large_and_small_files_keep_their_own_layouts(spark, tmp_path, monkeypat
     with in_blocks_of(spark, 50):
         notes = read_csv_by_name(spark, str(tmp_path), StructType.fromDDL(NOTES))
     assert_rows(notes, [(number, "x") for number in range(6) for _ in range(5 * number)])
+
+
+def test_a_late_value_decides_the_type_of_its_column(spark, tmp_path):
+    early = "1,1,true,,,1\n" * 3_000
+    (tmp_path / "late.csv").write_text(f"wider,text,flag,filled,empty,whole\n{early}1.5,x,1,7,,2\n")
+    tables, _ = feeds.infer_tables(feeds.read_joined_lines(spark, str(tmp_path), "late"), verbatim=True)
+    assert [kind for _, kind in tables["late"].dtypes] == ["double", "string", "string", "bigint", "string", "bigint"]
+    assert_rows(tables["late"], [(1.0, "1", "true", None, None, 1)] * 3_000 + [(1.5, "x", "1", 7, None, 2)])
+
+
+def test_lines_are_parsed_where_they_lie_into_plain_columns(spark, tmp_path, hot_keys_everywhere, monkeypatch, capsys):
+    store, stored = feeds.materialize, {}
+    monkeypatch.setattr(feeds, "materialize", lambda rows, purpose: store(stored.setdefault(purpose, rows), purpose))
+    (tmp_path / "notes.csv").write_text("id,note\n" + '1,"a\nb"\n2,c\n' * 20)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        tables, _ = feeds.infer_tables(feeds.read_joined_lines(spark, str(tmp_path), "notes"), verbatim=True)
+        stored["parsed-lines"].explain()
+    assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {"BroadcastHashJoin"}
+    assert "array" not in stored["parsed-lines"].schema.simpleString()
+    assert_rows(tables["notes"], [(1, "a\nb"), (2, "c")] * 20)
