@@ -48,6 +48,11 @@ def test_cleaning_through_csv_loses_nothing_and_is_idempotent(spark, awkward_dir
             assert_rows(rows, clean_rows[name])
 
 
+def test_the_cleaning_job_stores_a_fraction_of_its_text(spark, small_dir, tmp_path):
+    assert_matches_sql(cleaning.clean_hiring_data(spark, small_dir, str(tmp_path)), "clean_hiring_data", small_dir)
+    assert stored_share(tmp_path / "raw") < 0.4 and stored_share(tmp_path / "clean") < 0.4
+
+
 def test_flagged_offers_are_listed(spark, dataset, tmp_path):
     offers = [(1, 1, day(9), None, True, day(2)), (2, 2, day(2), None, True, day(9))]
     cleaning.clean_offers(spark, dataset(offers=offers), str(tmp_path))
