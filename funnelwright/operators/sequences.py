@@ -20,7 +20,16 @@ from pyspark.sql import functions as F
 
 from funnelwright.functions.numbers import as_column
 from funnelwright.operators.reshape import named
-from funnelwright.operators.skew import COPIES, HotKeys, as_single_copies, count_copies, hot_keys, spread_width
+from funnelwright.operators.skew import (
+    COPIES,
+    HotKeys,
+    as_single_copies,
+    count_copies,
+    hot_keys,
+    in_bounded_tasks,
+    spread_width,
+    task_rows,
+)
 from funnelwright.workspace import materialize
 
 _SLICE = "_slice"
@@ -130,10 +139,13 @@ class Sequences:
         Without `distinct`, that happens for hot keys only, which saves a window over all other rows.
 
         Select the needed columns first. Runs a job to find the `hot` keys unless they are given, and stores their rows.
+        The other rows are dealt to as many tasks as their number calls for, unless the table is bucketed by `key`.
         """
         rows = rows.where(F.col(key).isNotNull())
         hot = hot_keys(rows, key) if hot is None else hot
         ordinary, heavy = hot.split(rows, key) if hot else (rows, None)
+        if hot.other_rows > task_rows(rows) and not _is_bucketed(rows, key):
+            ordinary = in_bounded_tasks(ordinary, key, hot.other_rows)
         whole = _fold_copies(ordinary, key, order) if distinct else as_single_copies(ordinary)
         return cls(key, tuple(order), hot, whole, _cut(heavy, key, order) if hot else None)
 
@@ -194,6 +206,12 @@ class Sequences:
         return self._spread(rows).join(carried, [self.key, _SLICE]).withColumns(columns).drop("_carry")
 
 
+def _is_bucketed(rows: DataFrame, key: str) -> bool:
+    """Whether the rows of each key already lie together, so that grouping them needs no shuffle."""
+    plan = rows.groupBy(key).count()._jdf.queryExecution().simpleString()
+    return "Bucketed: true" in plan and f"Exchange hashpartitioning({key}#" not in plan
+
+
 def _fold(rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """An aggregation, not a window: that would copy a sequence's collected values onto every one of its rows."""
     position = F.struct(*order)

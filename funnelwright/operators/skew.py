@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,10 +29,14 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A set of at most `count` keys, which may include null, as a table with one column. It is false if it is empty."""
+    """A set of at most `count` keys, which may include null, as a table with one column. It is false if it is empty.
+
+    `other_rows` estimates the rows of all other keys in the table where these were found.
+    """
 
     keys: DataFrame
     count: int
+    other_rows: int = 0
 
     def __bool__(self) -> bool:
         return self.count > 0
@@ -40,7 +44,7 @@ class HotKeys:
     def with_null(self) -> HotKeys:
         """The set with null added."""
         null = self.keys.sparkSession.range(1).select(F.lit(None).cast(self.keys.schema[0].dataType))
-        return HotKeys(self.keys.dropna().union(null), self.count + 1)
+        return replace(self, keys=self.keys.dropna().union(null), count=self.count + 1)
 
     def sized(self, rows: DataFrame) -> DataFrame:
         """`rows`, which has about one row per hot key, marked for broadcast if those are few enough."""
@@ -66,11 +70,13 @@ def hot_keys(rows: DataFrame, key: str) -> HotKeys:
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / threshold)
     counts = rows.select(key).sample(fraction=fraction, seed=0).groupBy(key).count()
-    heavy = counts.where(F.col("count") >= threshold * fraction).select(key)
-    if heavy.isEmpty():
-        return HotKeys(heavy.limit(0), 0)
+    is_heavy = F.col("count") >= threshold * fraction
+    found, others = counts.agg(F.count_if(is_heavy), F.sum(F.when(~is_heavy, F.col("count")))).first()
+    heavy, other_rows = counts.where(is_heavy).select(key), round((others or 0) / fraction)
+    if not found:
+        return HotKeys(heavy.limit(0), 0, other_rows)
     heavy = materialize(heavy, "hot-keys")
-    return HotKeys(heavy, heavy.count())
+    return HotKeys(heavy, heavy.count(), other_rows)
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

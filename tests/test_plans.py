@@ -5,7 +5,7 @@ import re
 import pytest
 
 from funnelwright.analysis.cleaning import clean_funnel_tables
-from funnelwright.analysis.funnel import source_quality
+from funnelwright.analysis.funnel import source_quality, stage_transitions
 from funnelwright.analysis.recruiters import recruiter_cycle_time
 from funnelwright.analysis.waits import time_in_stage
 from funnelwright.operators.statistics import two_sample_ttest
@@ -81,6 +81,28 @@ def test_bucketed_tables_need_no_shuffle_by_candidate(spark, small_dir, tmp_path
             assert_matches_sql(report, name, small_dir)
 
 
+def event_log(spark, size):
+    """Three events on consecutive days for each candidate."""
+    ids = "id AS event_id", "id DIV 3 AS candidate_id", "id % 2 AS recruiter_id"
+    return spark.range(size).selectExpr(*ids, "date_from_unix_date(id % 3) AS event_date", "'Screen' AS stage_name")
+
+
+@pytest.mark.parametrize("size", [30_000, 90_000])
+def test_a_longer_log_takes_more_tasks_instead_of_larger_ones(spark, small_tasks, hot_keys_everywhere, capsys, size):
+    stage_transitions(event_log(spark, size)).explain()
+    assert re.findall(r"hashpartitioning\(candidate_id#\w+, (\d+)\)", capsys.readouterr().out) == [str(size // 100)]
+
+
+def test_the_size_of_the_tasks_changes_no_transition(spark, awkward_dir, small_tasks):
+    assert_matches_sql(QUERIES["stage_transitions"](spark, awkward_dir), "stage_transitions", awkward_dir)
+
+
+def test_a_long_bucketed_log_needs_no_shuffle_by_candidate(spark, small_tasks, hot_keys_everywhere, tmp_path, capsys):
+    event_log(spark, 3_000).write.bucketBy(4, "candidate_id").saveAsTable("long_log", path=str(tmp_path / "log"))
+    stage_transitions(spark.table("long_log")).explain()
+    assert "hashpartitioning(candidate_id" not in capsys.readouterr().out
+
+
 def test_a_table_with_a_hot_candidate_is_not_bucketed(spark, awkward_dir, tmp_path, hot_keys_everywhere, caplog):
     load_catalog(spark, clean_funnel_tables(Tables.from_parquet(spark, awkward_dir)), "skewed", str(tmp_path), 4)
     layouts = {name: spark.sql(f"SHOW CREATE TABLE skewed.{name}").first()[0] for name in LOAD_ORDER}
