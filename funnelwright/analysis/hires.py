@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from funnelwright.analysis.cleaning import application_dates
+from funnelwright.analysis.events import timelines
 from funnelwright.analysis.offers import activity, applicant_hires, days_to_offer, offer_counts
 from funnelwright.analysis.vocabulary import SEED
 from funnelwright.functions.numbers import percent, rounded_ratio, total
@@ -16,7 +17,9 @@ from funnelwright.functions.periods import period_start
 from funnelwright.operators.durations import bootstrap_mean
 from funnelwright.operators.quantiles import MEDIAN, describe
 from funnelwright.operators.reshape import named, stack
+from funnelwright.operators.sequences import following
 from funnelwright.operators.trends import in_previous_period
+from funnelwright.workspace import materialize
 
 BEFORE_CONTACT, OTHER_STAGE = "before_contact", "other"
 
@@ -91,23 +94,28 @@ def time_to_hire_breakdown(applicants: DataFrame, events: DataFrame, offers: Dat
         F.sum("hires"), F.collect_list(F.struct("offer_date", "hires"))
     )
     cases = cases.toDF("candidate_id", "department", "application_date", "quarter", "hires", "hire_days")
+    cases = materialize(cases, "hires")
 
-    # One row per candidate and day, so the calendar bounds the window below.
     known = stages.agg(F.collect_set("stage_name")).scalar()
-    days = events.dropna(subset=["candidate_id", "event_date"]).groupBy("candidate_id", "event_date")
-    days = days.agg(F.max_by("stage_name", "event_id").alias("stage"))
-    phase = F.when(F.array_contains(known, F.col("stage")), F.col("stage")).otherwise(OTHER_STAGE).alias("phase")
-    openings = cases.select("candidate_id", F.lit(BEFORE_CONTACT).alias("phase")).distinct()
-    changes = days.join(openings, "candidate_id", "left_semi").select("candidate_id", "event_date", phase)
-    until = F.lead("event_date").over(Window.partitionBy("candidate_id").orderBy(F.asc_nulls_first("event_date")))
-    spells = stack([changes, openings]).withColumn("until", until).join(cases, "candidate_id")
-
-    def add_overlap(so_far: Column, hire: Column) -> Column:
-        overlap = F.datediff(F.least("until", hire.offer_date), F.greatest("event_date", "application_date"))
-        return so_far + hire.hires * F.greatest(overlap, F.lit(0))
-
-    group = ["department", "quarter"]
-    spent = spells.select(*group, "phase", F.aggregate("hire_days", F.lit(0).cast("long"), add_overlap).alias("days"))
+    logs = timelines(events, "stage_name", distinct=False).lookup(cases.select("candidate_id").distinct(), "left_semi")
+    # Only a day's last event begins a spell, so the calendar bounds a candidate's rows in the join.
+    spells = logs.scan(until=following("event_date")).rows().where(~F.col("until").eqNullSafe(F.col("event_date")))
+    spells = spells.join(cases, "candidate_id")
+
+    def days_between(start: Column, end: Column) -> Column:
+        def add_overlap(so_far: Column, hire: Column) -> Column:
+            overlap = F.datediff(F.least(end, hire.offer_date), F.greatest(start, "application_date"))
+            return so_far + hire.hires * F.greatest(overlap, F.lit(0))
+
+        return F.aggregate("hire_days", F.lit(0).cast("long"), add_overlap).alias("days")
+
+    # All days of a hire start out before contact, and each spell moves its own days from there to its phase.
+    group, stage, days = ["department", "quarter"], F.col("stage_name"), F.col("days")
+    opening, unbounded = F.lit(BEFORE_CONTACT), F.lit(None).cast("date")
+    phase = F.when(F.array_contains(known, stage), stage).otherwise(OTHER_STAGE).alias("phase")
+    moved = spells.select(*group, phase, days_between(F.col("event_date"), F.col("until")))
+    moved = moved.select(*group, F.stack(F.lit(2), "phase", days, opening, -days).alias("phase", "days"))
+    spent = stack([cases.select(*group, opening.alias("phase"), days_between(unbounded, unbounded)), moved])
     phases = F.array_union(known, F.lit([BEFORE_CONTACT, OTHER_STAGE]))
     sizes = cases.groupBy(*group).agg(F.sum("hires").alias("hires")).withColumn("phases", phases)
     means = (

@@ -6,6 +6,7 @@ import pytest
 
 from funnelwright.analysis.cleaning import clean_funnel_tables
 from funnelwright.analysis.funnel import source_quality, stage_transitions
+from funnelwright.analysis.hires import time_to_hire_breakdown
 from funnelwright.analysis.recruiters import recruiter_cycle_time
 from funnelwright.analysis.waits import time_in_stage
 from funnelwright.operators.statistics import two_sample_ttest
@@ -103,6 +104,17 @@ def test_a_long_bucketed_log_needs_no_shuffle_by_candidate(spark, small_tasks, h
     assert "hashpartitioning(candidate_id" not in capsys.readouterr().out
 
 
+def test_the_breakdown_sorts_the_log_only_in_bounded_tasks(spark, small_dir, small_tasks, hot_keys_everywhere, capsys):
+    clean = clean_funnel_tables(Tables.from_parquet(spark, small_dir))
+    time_to_hire_breakdown(clean.candidates, event_log(spark, 30_000), clean.offers, clean.funnel_stages).explain()
+    text = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(candidate_id#\w+, 300\)", text) and "SortAggregate" not in text
+
+
+def test_the_size_of_the_tasks_changes_no_breakdown(spark, awkward_dir, small_tasks):
+    assert_matches_sql(QUERIES["time_to_hire_breakdown"](spark, awkward_dir), "time_to_hire_breakdown", awkward_dir)
+
+
 def test_a_table_with_a_hot_candidate_is_not_bucketed(spark, awkward_dir, tmp_path, hot_keys_everywhere, caplog):
     load_catalog(spark, clean_funnel_tables(Tables.from_parquet(spark, awkward_dir)), "skewed", str(tmp_path), 4)
     layouts = {name: spark.sql(f"SHOW CREATE TABLE skewed.{name}").first()[0] for name in LOAD_ORDER}
