@@ -3,6 +3,8 @@
 A first pass estimates how many values each column has. Columns with few are counted together, before the shuffle. One
 with many would fill a task's memory that way, so it is shuffled first, into as many tasks as its rows call for. The
 estimates only choose the plan. As the table is read several times, it should be stored in a columnar format.
+
+`count_columns` needs no value's own count, so it gets by with one pass, and suits any format.
 """
 
 from __future__ import annotations
@@ -12,17 +14,25 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StringType, StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType, StructField, TimestampNTZType, TimestampType
 
 from funnelwright.functions.numbers import total
 from funnelwright.functions.text import fold
 from funnelwright.operators.reshape import add_up, column_called, named, stack
 from funnelwright.operators.skew import COPIES, count_hot_copies, hot_keys, in_bounded_tasks, task_rows
+from funnelwright.session import session_settings
+from funnelwright.workspace import materialize
 
 COUNTS = ("row_count", "null_count", "distinct_count")
 
 _LOAD_FIGURES = ("min_date", "max_date", "total_length", "multiline_rows", "multiline_length")
 
+# A hash table can take ten times the compressed bytes that it is filled from.
+_WHILE_COUNTING = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
+_TIMES = (TimestampType(), TimestampNTZType())
+_MICROS_PER_SECOND = 1_000_000
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Per `column_name`, the `COUNTS`, and these figures over the values that aren't null:
@@ -36,8 +46,22 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
 
 def count_columns(rows: DataFrame) -> DataFrame:
-    """Per `column_name`, just the `COUNTS`."""
-    return _all_figures(rows).select("column_name", *COUNTS)
+    """Per `column_name`, just the `COUNTS`. They are exact, and are computed at once, in one pass over `rows`.
+
+    Integers, dates and times cross the shuffle as bitmaps of 64 neighbours, and other values once per task that holds
+    them. A larger table takes more tasks on both sides of the shuffle, not larger ones.
+    """
+    spark, cells = rows.sparkSession, _bitmap_cells(rows)
+    merged = named(copies=F.count("*"), nulls=F.count_if(F.isnull("bit")), distinct=F.bit_count(F.bit_or("bit")))
+    bitmaps = cells.groupBy(cells.drop("bit").columns).agg(*merged)
+    every_column = spark.range(len(rows.columns), numPartitions=1).select(F.col("id").cast("int").alias("place"))
+    sums = named(row_count=total("copies"), null_count=total("nulls"), distinct_count=total("distinct"))
+    counts = stack([bitmaps, every_column]).groupBy("place").agg(*sums)
+    report = counts.select(F.lit(rows.columns)[F.col("place")].alias("column_name"), *COUNTS)
+    with session_settings(spark, _WHILE_COUNTING):
+        tasks = max(cells.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            return materialize(report, "column-counts")
 
 
 def control_totals(rows: DataFrame) -> DataFrame:
@@ -51,6 +75,46 @@ def control_totals(rows: DataFrame) -> DataFrame:
     return _all_figures(rows).select("column_name", *layout, *COUNTS, *_LOAD_FIGURES)
 
 
+def _bitmap_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell: the `place` of its column, the key of its bitmap, and its `bit` there, null for a null.
+
+    The key is a `word` for integers, dates and times. Any other value has a bitmap of its own, in the slot of its type.
+    """
+    kinds = [field.dataType for field in rows.schema]
+    names = [f"value_{place}" for place in range(len(kinds))]
+    values = rows.toDF(*names).select([_as_integer(F.col(name), kind).alias(name) for name, kind in zip(names, kinds)])
+    others = dict.fromkeys(field.dataType for field in values.schema if not isinstance(field.dataType, IntegralType))
+    # Spark hashes keys without nulls faster.
+    blanks = {kind: F.lit("" if kind == StringType() else None).cast(kind) for kind in others}
+    cells = []
+    for place, (value, kind) in enumerate(zip(map(F.col, names), kinds)):
+        if kind in others:
+            word, bit = F.lit(0), F.when(value.isNotNull(), 1)
+        else:
+            word, bit = _word_and_bit(value, _MICROS_PER_SECOND if kind in _TIMES else 1)
+        slots = {f"slot_{slot}": value if own == kind else blanks[own] for slot, own in enumerate(others)}
+        cells.append(F.struct(*named(place=F.lit(place), word=word.cast("long"), **slots, bit=bit.cast("long"))))
+    return values.select(F.inline(F.array(*cells)))
+
+
+def _as_integer(value: Column, kind: DataType) -> Column:
+    """A date in days and a time in microseconds, whatever the session's time zone. Other values stay as they are."""
+    if kind == TimestampNTZType():
+        seconds = (value - F.lit("1970-01-01").cast(kind)).cast("decimal(20, 6)")
+        return (seconds * _MICROS_PER_SECOND).cast("long")
+    if kind == TimestampType():
+        return F.unix_micros(value)
+    return F.unix_date(value) if kind == DateType() else value
+
+
+def _word_and_bit(number: Column, step: int) -> tuple[Column, Column]:
+    """A pair that no other number has. Up to 64 numbers that lie whole steps apart share a word."""
+    steps = F.call_function("div", number, F.lit(step))
+    # The remainder has the sign of the number, so it needs room for two steps.
+    word = F.shiftright(steps, 6) * (2 * step) + number % step
+    return word, F.call_function("shiftleft", F.lit(1).cast("long"), steps.bitwiseAND(63).cast("int"))
+
+
 def _all_figures(rows: DataFrame, by_folded: bool = False) -> DataFrame:
     """Spark computes only those of them that the caller selects. One who selects `folded_count` sets `by_folded`."""
     estimates = (F.approx_count_distinct(column_called(name), 0.1) for name in rows.columns)
@@ -102,7 +166,7 @@ def _count_apart(rows: DataFrame, field: StructField, size: int, by_folded: bool
 def _figures(counted: DataFrame, fields: Sequence[StructField]) -> DataFrame:
     slots, types = zip(*_slots(fields).items())
     spellings = [F.col(slot).cast("string") for slot in slots]
-    is_time = [kind in (TimestampType(), TimestampNTZType()) for kind in types]
+    is_time = [kind in _TIMES for kind in types]
     text = F.coalesce(*(F.substring_index(own, ".", 1) if cut else own for own, cut in zip(spellings, is_time)))
     count, string, day = F.col("count"), F.col(slots[0]), F.col(slots[1])
     length, is_multiline = count * F.length(string), string.contains("\n") | string.contains("\r")

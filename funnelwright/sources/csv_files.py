@@ -148,7 +148,9 @@ def _first_lines(spark: SparkSession, path: str) -> dict[str, str]:
     asked = {file: spark.read.text(exact_path(file)).first().value for (file,) in large.collect()}
     openings = spark.read.text(path).where(~is_large).where("_metadata.file_block_start = 0")
     lines = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-    return asked | dict(lines.groupBy("file_path").agg(F.min_by("value", "position")).collect())
+    # For `min_by` of a text alone, Spark would sort and spill every line. Beside a set, it keeps one line per file.
+    firsts = lines.groupBy("file_path").agg(F.min_by("value", "position"), F.collect_set(F.lit(True)))
+    return asked | {file: line for file, line, _ in firsts.collect()}
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

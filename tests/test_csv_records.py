@@ -195,6 +195,19 @@ def test_the_header_of_a_large_file_is_found_without_reading_on(spark, tmp_path,
     assert list(csv_files._files_by_header(spark, str(tmp_path))) == [("id", "note")]
 
 
+def test_the_headers_of_small_files_are_found_without_sorting_their_lines(spark, tmp_path, monkeypatch, capsys):
+    headers = {"a.csv": "id,note", "b.csv": "note,id"}
+    for name, header in headers.items():
+        (tmp_path / name).write_text(f"{header}\n" + "1,2\n" * 1_000)
+    frames = type(spark.range(0))
+    collect = frames.collect
+    monkeypatch.setattr(frames, "collect", lambda rows: rows.explain() or collect(rows))
+    found = csv_files._first_lines(spark, str(tmp_path))
+    assert {file.rpartition("/")[2]: line for file, line in found.items()} == headers
+    plans = capsys.readouterr().out
+    assert "FileScan text" in plans and "Sort" not in plans
+
+
 def test_large_and_small_files_keep_their_own_layouts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "_BYTES_PER_JOB_START", 70 / spark.sparkContext.defaultParallelism)
     (tmp_path / "empty.csv").touch()
