full_refresh_with_restart: reuse earlier steps' counts in the tests

Symptom: The tests step read the loaded tables again for figures that the load and reports steps had already worked out.
Evidence: On 0.09 GB the job read 92,223,812 rows in 126 scans and 217 stages. The tests step recounted four tables, and regrouped all events for the counts that the rejection mix holds.
Fix: Each finished step records the row counts of its outputs. The tests step takes the load's counts and the written rejection mix, and counts for itself only where one of them is missing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2975 -> 2467 s, shuffle 5.25 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 8.55 -> 8.17 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 14183 -> 9931 s, shuffle 43.25 -> 42.46 GB, spill 4.27 -> 4.74 GB, read 58.06 -> 56.12 GB, longest task 41 -> 29 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 2402 -> 2248 s, shuffle 5.32 -> 5.21 GB, spill 0.00 -> 0.00 GB, read 9.01 -> 8.64 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelwright.analysis.forecasts import QUARTER_TARGET
 from funnelwright.plans.cleaning import clean_csv_folders, export_csv_folders
@@ -16,7 +18,9 @@ from funnelwright.plans.loading import database_for, load_catalog
 from funnelwright.plans.reports import write_reports
 from funnelwright.plans.significance import write_test_report
 from funnelwright.sources.catalog import attach_tables
+from funnelwright.sources.csv_files import read_csv_typed
 from funnelwright.sources.ledger import Ledger
+from funnelwright.sources.paths import exists
 from funnelwright.sources.schemas import CLEAN_SCHEMAS, LOAD_ORDER
 from funnelwright.sources.tables import Tables
 from funnelwright.workspace import output_folder, scratch_scope
@@ -25,12 +29,15 @@ logger = logging.getLogger(__name__)
 
 STEPS = ("clean", "load", "reports", "tests", "forecast")
 
+_REJECTION_MIX = "recruiter_name string, reject_reason string, rejections bigint, pct_of_recruiter_rejections double"
+
 
 @dataclass(frozen=True)
 class _Steps:
-    """One method per step. Steps share only what they write, and each returns the number of rows it left written."""
+    """One method per step. Steps share only what they write, and each returns the row counts of its outputs."""
 
     spark: SparkSession
+    finished: Ledger
     raw_folder: str
     files: Mapping[str, str] | None
     null_values: Sequence[str]
@@ -39,24 +46,34 @@ class _Steps:
     target: float
     compressed: bool
 
-    def clean(self) -> int:
+    def clean(self) -> dict[str, int]:
         folders = self.raw_folder, f"{self.output}/clean"
         summary = clean_csv_folders(self.spark, *folders, self.files, self.null_values, self.compressed)
-        return summary.where(F.col("metric").isin(*LOAD_ORDER)).agg(F.sum("value")).first()[0]
+        return dict(summary.where(F.col("metric").isin(*LOAD_ORDER)).collect())
 
-    def load(self) -> int:
+    def load(self) -> dict[str, int]:
         clean = Tables.from_csv(self.spark, f"{self.output}/clean")
         loaded = load_catalog(self.spark, clean, self.database, f"{self.output}/tables")
-        return loaded.agg(F.sum("row_count")).first()[0]
+        return dict(loaded.select("table_name", "row_count").collect())
+
+    def reports(self) -> dict[str, int]:
+        return dict(write_reports(self._loaded(), f"{self.output}/reports").collect())
 
-    def reports(self) -> int:
-        return write_reports(self._loaded(), f"{self.output}/reports").agg(F.sum("row_count")).first()[0]
+    def tests(self) -> dict[str, int]:
+        table_rows, rejections = self.finished.read("load").get("outputs"), self._reported_rejections()
+        tests = write_test_report(self.spark, self._loaded(), f"{self.output}/tests", table_rows, rejections)
+        return {"tests": tests.count()}
 
-    def tests(self) -> int:
-        return write_test_report(self.spark, self._loaded(), f"{self.output}/tests").count()
+    def forecast(self) -> dict[str, int]:
+        return {"forecast": write_forecast(self._loaded(), f"{self.output}/forecast", self.target).count()}
 
-    def forecast(self) -> int:
-        return write_forecast(self._loaded(), f"{self.output}/forecast", self.target).count()
+    def _reported_rejections(self) -> DataFrame | None:
+        """The counts in the rejection mix, unless that report has been moved away since it was written."""
+        report = f"{self.output}/reports/rejection_mix"
+        if not exists(self.spark, report):
+            return None
+        mix = read_csv_typed(self.spark, report, StructType.fromDDL(_REJECTION_MIX))
+        return mix.drop("pct_of_recruiter_rejections")
 
     def _loaded(self) -> Tables:
         attach_tables(self.spark, CLEAN_SCHEMAS, self.database, f"{self.output}/tables")
@@ -86,25 +103,26 @@ def full_refresh(
     runs.record(str(run), application_id=spark.sparkContext.applicationId)
 
     database = database or database_for(spark, output)
-    steps = _Steps(spark, raw_folder, files, null_values, output, database, target, compressed)
+    steps = _Steps(spark, finished, raw_folder, files, null_values, output, database, target, compressed)
     for name in wanted:
         if finished.has(name):
             logger.info("Run %d: step %s is finished already", run, name)
         else:
             logger.info("Run %d: starting step %s", run, name)
             with scratch_scope(spark):
-                finished.record(name, finished_in_run=run, row_count=getattr(steps, name)())
+                outputs = getattr(steps, name)()
+                finished.record(name, finished_in_run=run, row_count=sum(outputs.values()), outputs=outputs)
 
-    entries = [_entry(name, **finished.read(name)) for name in STEPS if finished.has(name)]
+    entries = [_entry(name, finished.read(name)) for name in STEPS if finished.has(name)]
     return spark.tvf.inline(F.array(*entries))
 
 
-def _entry(step: str, finished_in_run: int, row_count: int) -> Column:
+def _entry(step: str, record: Mapping[str, Any]) -> Column:
     return F.struct(
         F.lit(step).alias("step_name"),
         F.lit(STEPS.index(step) + 1).alias("step_no"),
-        F.lit(finished_in_run).alias("finished_in_run"),
-        F.lit(row_count).cast("long").alias("row_count"),
+        F.lit(record["finished_in_run"]).alias("finished_in_run"),
+        F.lit(record["row_count"]).cast("long").alias("row_count"),
     )
 
 

@@ -2,26 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from funnelwright.analysis import hires, significance
 from funnelwright.analysis.cleaning import applicants, clean_for_analyses
 from funnelwright.analysis.events import explained_rejections
 from funnelwright.analysis.recruiters import recruiter_scorecard, rejections_by_name
 from funnelwright.analysis.vocabulary import SEED
-from funnelwright.operators.reshape import row_counts
+from funnelwright.operators.reshape import named, row_counts
 from funnelwright.session import run_together
 from funnelwright.sources.csv_files import write_csv
 from funnelwright.sources.tables import Tables
 from funnelwright.workspace import materialize, output_folder
 
 
-def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFrame:
+def write_test_report(
+    spark: SparkSession,
+    clean: Tables,
+    output: str,
+    table_rows: Mapping[str, int] | None = None,
+    rejections: DataFrame | None = None,
+) -> DataFrame:
     """Run the three company-wide tests on the clean tables, and write them with their evidence as CSV folders.
 
     Beside `tests`, which is returned, these are `row_counts`, `channel_groups`, `rejection_table`, `rejection_test`,
     `recruiter_summary` and `speed_correlation`. The rejection table lists the pairs of recruiter and reason that occur;
     with hand-typed reasons, its zeros could outnumber the events.
+
+    A caller who has counted these same tables can pass the `table_rows` by name, and the result of `rejections_by_name`
+    as `rejections`. The tables are then not read for those figures again.
     """
     events, recruiters, offers = clean.stage_events, clean.recruiters, clean.offers
 
@@ -34,13 +46,20 @@ def write_test_report(spark: SparkSession, clean: Tables, output: str) -> DataFr
         report(name, stored)
         return stored
 
+    def count_inputs() -> DataFrame:
+        inputs = ("candidates", "stage_events", "offers", "recruiters")
+        if table_rows is None:
+            return row_counts({name: clean[name] for name in inputs}, "table_name")
+        counts = [named(table_name=F.lit(name), row_count=F.lit(table_rows[name]).cast("long")) for name in inputs]
+        return spark.tvf.inline(F.array(*map(F.struct, counts)))
+
     def compare_channels() -> DataFrame:
-        inputs = {name: clean[name] for name in ("candidates", "stage_events", "offers", "recruiters")}
-        report("row_counts", row_counts(inputs, "table_name"))
+        report("row_counts", count_inputs())
         return report("channel_groups", significance.channel_ttest(clean.candidates, offers))
 
     def cross_tabulate() -> DataFrame:
-        cells = rejections_by_name(events, recruiters).dropna(subset=["recruiter_name"])
+        counts = rejections_by_name(events, recruiters) if rejections is None else rejections
+        cells = counts.dropna(subset=["recruiter_name"])
         return report("rejection_test", significance.rejection_chi_square(evidence("rejection_table", cells)))
 
     def correlate() -> DataFrame:

@@ -13,10 +13,11 @@ from funnelwright.operators.constraints import check_constraints
 from funnelwright.plans import cleaning, forecasts, ingestion, loading, refresh, reports, significance
 from funnelwright.sources.csv_files import read_csv_typed
 from funnelwright.sources.jdbc import SqlDatabase, read_jdbc
+from funnelwright.sources.ledger import Ledger
 from funnelwright.sources.schemas import CLEAN_SCHEMAS, FEED_SCHEMAS, LOAD_ORDER
 from funnelwright.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_rows, rows_of
-from tests.datasets import day
+from tests.datasets import awkward_tables, day
 
 
 def csv_records(folder) -> list[dict[str, str]]:
@@ -206,3 +207,49 @@ def test_a_refresh_goes_on_after_a_crash_within_a_step(spark, awkward_dir, clean
     for report in Path(planned, "reports").iterdir():
         assert csv_records(Path(crashed, "reports", report.name)) == csv_records(report)
     assert csv_records(f"{crashed}/forecast/forecast") == csv_records(f"{planned}/forecast/forecast")
+
+
+def with_odd_rejections(tables):
+    """`tables` and repeated rejections under made-up names and reasons that a CSV file could lose or confuse."""
+    texts = [None, "", " ", "NA", "#1", "\ufeffKim", 'a "b",\r\nc\\', "d\re\n"]
+    recruiters = [(9_000 + number, name) for number, name in enumerate(texts * 2)]
+    rejections = [
+        {"event_id": 100 * recruiter + number, "recruiter_id": recruiter, "outcome": "fail", "reject_reason": reason}
+        for recruiter, _ in recruiters
+        for number, reason in enumerate(texts)
+    ]
+    added = {"recruiters": recruiters, "stage_events": rejections * 2}
+    return {name: [*rows, *added.get(name, [])] for name, rows in tables.items()}
+
+
+@pytest.mark.parametrize("tables", [with_odd_rejections(awkward_tables(seed=1)), {}], ids=["awkward", "empty"])
+def test_a_refresh_takes_evidence_from_its_earlier_steps(spark, dataset, tmp_path, monkeypatch, tables):
+    write, store, sources = significance.write_csv, significance.materialize, {}
+
+    def traced(rows, name):
+        sources.setdefault(name, []).extend(rows.inputFiles())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(significance, "write_csv", lambda rows, path: write(traced(rows, Path(path).name), path))
+        patch.setattr(significance, "materialize", lambda rows, name: store(traced(rows, name), name))
+        refresh.full_refresh_with_restart(spark, dataset(**tables), str(tmp_path))
+    assert not [file for file in sources["row_counts"] + sources["rejection_table"] if "/tables/" in file]
+
+    loaded = Tables.from_catalog(spark, loading.database_for(spark, str(tmp_path)))
+    alone = significance.write_test_report(spark, loaded, f"{tmp_path}/alone")
+    assert_rows(read_csv_typed(spark, f"{tmp_path}/tests/tests", alone.schema), rows_of(alone))
+    assert csv_records(tmp_path / "tests/row_counts") == csv_records(tmp_path / "alone/row_counts")
+    reused, counted = (csv_records(tmp_path / folder / "rejection_table") for folder in ("tests", "alone"))
+    assert sorted(reused, key=repr) == sorted(counted, key=repr)
+
+
+def test_a_refresh_counts_again_what_its_earlier_steps_no_longer_tell(spark, dataset, tmp_path):
+    rejection = {"event_id": 1, "recruiter_id": 1, "outcome": "fail", "reject_reason": "Pay"}
+    data_dir = dataset(recruiters=[(1, "Kim")], stage_events=[rejection] * 2)
+    loading.load_clean_tables(spark, data_dir, f"{tmp_path}/tables", "resumed")
+    for step in ("clean", "load", "reports"):
+        Ledger(spark, f"{tmp_path}/progress/steps").record(step, finished_in_run=1, row_count=3)
+    refresh.full_refresh(spark, f"{tmp_path}/gone", str(tmp_path), "resumed", stop_after="tests")
+    assert [record["row_count"] for record in csv_records(tmp_path / "tests/row_counts")] == ["0", "2", "0", "1"]
+    assert [record["rejections"] for record in csv_records(tmp_path / "tests/rejection_table")] == ["2"]
