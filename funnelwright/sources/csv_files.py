@@ -5,6 +5,8 @@ from __future__ import annotations
 import csv
 import uuid
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,9 @@ _MAX_BLOCKS_PER_TASK = 2
 # About what one core scans in the time that it takes to start a Spark job.
 _BYTES_PER_JOB_START = 4 << 20
 
+# Opening a file in a remote store is mostly waiting.
+_FILES_OPEN_AT_ONCE = 16
+
 # The fastest level already shrinks a table to about a fifth. No task can share a gzip file, so those are kept smaller.
 _GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": MAX_RECORDS_PER_FILE // 2}
 _GZIP_RATIO = 5
@@ -139,13 +144,13 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
 def _first_lines(spark: SparkSession, path: str) -> dict[str, str]:
     """The first line of each file that has one.
 
-    A scan can skip files, but not the blocks of a file. So only small files share one. A file that would keep all cores
-    busy for longer than a job takes to start gets a job of its own, which stops after one line.
+    A scan can skip files, but not the rest of a file. So only small files share one. A file that would keep a core busy
+    for longer than the scan takes to start is opened for just that line, however many cores there are.
     """
     expansion = F.when(F.col("_metadata.file_name").endswith(".gz"), _GZIP_RATIO).otherwise(1)
-    is_large = F.col("_metadata.file_size") * expansion > _BYTES_PER_JOB_START * spark.sparkContext.defaultParallelism
+    is_large = F.col("_metadata.file_size") * expansion > _BYTES_PER_JOB_START
     large = spark.read.format("binaryFile").load(path).where(is_large).select("_metadata.file_path")
-    asked = {file: spark.read.text(exact_path(file)).first().value for (file,) in large.collect()}
+    asked = _open_for_first_lines(spark, [file for (file,) in large.collect()])
     openings = spark.read.text(path).where(~is_large).where("_metadata.file_block_start = 0")
     lines = openings.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
     # For `min_by` of a text alone, Spark would sort and spill every line. Beside a set, it keeps one line per file.
@@ -153,6 +158,20 @@ def _first_lines(spark: SparkSession, path: str) -> dict[str, str]:
     return asked | {file: line for file, line, _ in firsts.collect()}
 
 
+def _open_for_first_lines(spark: SparkSession, files: Sequence[str]) -> dict[str, str]:
+    """Like `_first_lines`, without a job. The files are unpacked by the codecs that Spark's readers use."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = jvm.org.apache.spark.sql.execution.datasources.CodecStreams
+    path, uri, io = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI, jvm.java.io
+
+    def first_line(file: str) -> str | None:
+        with closing(codecs.createInputStream(settings, path(uri(file)))) as stream:
+            return io.BufferedReader(io.InputStreamReader(stream, "UTF-8")).readLine()
+
+    with ThreadPoolExecutor(_FILES_OPEN_AT_ONCE) as pool:
+        return {file: line for file, line in zip(files, pool.map(first_line, files)) if line is not None}
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV of unknown layout, at the price of an extra pass that infers the types."""
     return spark.read.options(**_DIALECT, multiLine=True, inferSchema=True).csv(path)

@@ -1,5 +1,6 @@
 """Sharing CSV files with line breaks in their values among tasks. All records, sound or damaged, are made up."""
 
+import bz2
 import csv
 import gzip
 import io
@@ -195,6 +196,45 @@ def test_the_header_of_a_large_file_is_found_without_reading_on(spark, tmp_path,
     assert list(csv_files._files_by_header(spark, str(tmp_path))) == [("id", "note")]
 
 
+def test_files_of_a_few_megabytes_take_no_scan_and_no_job_each_for_their_headers(spark, tmp_path, monkeypatch):
+    context, rng = spark.sparkContext, random.Random(1)
+    monkeypatch.setattr(type(context), "defaultParallelism", 1_000)
+    text = "id,note\n" + "".join(f"1,{rng.randbytes(50).hex()}\n" for _ in range(20_000))
+    # The archive is cut short, so whoever reads to its end fails.
+    archive, jobs = gzip.compress(text.encode())[:-100], []
+    for files in (1, 20):
+        for number in range(files):
+            (tmp_path / f"{number}.csv.gz").write_bytes(archive)
+        context.setLocalProperty("spark.jobGroup.id", group := f"headers-of-{files}")
+        try:
+            assert len(csv_files._files_by_header(spark, str(tmp_path))["id", "note"]) == files
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_odd_files_have_the_same_headers_whether_scanned_or_opened(spark, tmp_path, monkeypatch):
+    contents = {
+        "empty.csv": b"",
+        "empty.csv.gz": gzip.compress(b""),
+        "unterminated.csv": b"id,note",
+        "100% [odd] +#1.csv": b"\xef\xbb\xbfid,note\r\n,\r\n,\r\n",
+        "bare.csv": b"id,note\r1,a\r1,a\r",
+        "blank.csv": b"\nid,note\n",
+        "packed.csv.bz2": bz2.compress(b"note,id\na,1\n"),
+        "quoted.csv.gz": gzip.compress(b'"a,""b""",c\\n, \xc3\xa9,\xff,\n1,2,3,4,5\n'),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    scanned = csv_files._files_by_header(spark, str(tmp_path))
+    quoted = ('a,"b"', "c\\n", " \u00e9", "\ufffd", "")
+    assert dict(zip(scanned, map(len, scanned.values()))) == {("id", "note"): 3, (): 1, ("note", "id"): 1, quoted: 1}
+    monkeypatch.setattr(csv_files, "_BYTES_PER_JOB_START", 0)
+    assert csv_files._files_by_header(spark, str(tmp_path)) == scanned
+
+
 def test_the_headers_of_small_files_are_found_without_sorting_their_lines(spark, tmp_path, monkeypatch, capsys):
     headers = {"a.csv": "id,note", "b.csv": "note,id"}
     for name, header in headers.items():
