merge_candidate_imports: rewrite the table once for waiting batches

Symptom: Every import batch read the stored table three times, shuffled it and wrote it twice, however few rows it changed.
Evidence: Six batches with 122,789 rows, merged into 1.5 million candidates, read 34,873,436 rows in 71 scans and 101 stages and shuffled 690 MB.
Fix: Batches are still merged and committed one by one, but each stores only the rows that it changes. Up to 32 share one lookup of stored rows and one rewrite; after a stop, reads apply the committed changes.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1171 -> 488 s, shuffle 6.93 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 5.82 -> 1.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5479 -> 2535 s, shuffle 41.59 -> 22.00 GB, spill 19.71 -> 2.92 GB, read 34.90 -> 9.61 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1175 -> 668 s, shuffle 6.87 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 5.81 -> 1.60 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,7 +6,7 @@ rows compete with that, so the outcome doesn't depend on how they are batched, o
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,13 +60,13 @@ class CandidateStore(_Store):
         """Merge each batch date whose rows differ from what was merged under it before, in order or all at once."""
         merged = self._resume()["merged"]
         pending = _changed_days(imports, F.col("batch_date"), merged)
-        for days in [[day] for day in pending] if one_by_one or not pending else [list(pending)]:
-            merged |= {day: pending[day] for day in days}
-            self._merge_batch(imports.where(F.col("batch_date").isin(days)), merged)
+        if one_by_one:
+            self._table.merge_in_turn(_as_stored(imports), "batch_date", _day_by_day(merged, pending))
+        elif pending:
+            self._merge_batch(imports.where(F.col("batch_date").isin(list(pending))), merged | pending)
 
     def _merge_batch(self, rows: DataFrame, merged: Mapping[str, str]) -> None:
-        clean = with_standard_channel(rows.withColumn("entered_channel", F.col("source_channel")))
-        self._table.merge(clean, merged=merged)
+        self._table.merge(_as_stored(rows), merged=merged)
 
 
 class OfferStore(_Store):
@@ -101,6 +101,17 @@ class OfferStore(_Store):
             self._table.merge(clean_offers(part), merged=merged, plan=plan, step=step)
 
 
+def _as_stored(candidates: DataFrame) -> DataFrame:
+    return with_standard_channel(candidates.withColumn("entered_channel", F.col("source_channel")))
+
+
+def _day_by_day(merged: dict[str, str], pending: Mapping[str, str]) -> Iterator[tuple[str, dict[str, Any]]]:
+    """Each pending day, with the notes that hold once it is merged."""
+    for day, digest in pending.items():
+        merged = merged | {day: digest}
+        yield day, {"merged": merged}
+
+
 def _changed_days(rows: DataFrame, day: Column, merged: Mapping[str, str]) -> dict[str, str]:
     """The days, in order, whose digest differs from the `merged` one, each with its new digest."""
     arrived = {when.isoformat(): digest for when, digest in sorted(digests(rows, day).items())}

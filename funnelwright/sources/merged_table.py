@@ -7,14 +7,18 @@ first batch would be far too wide later on, so they are chosen anew whenever the
 Spark replaces partitions one after the other, and a stop in between would lose rows. So the new partitions are first
 written beside the table, and a marker commits the batch before they are copied in. A copy that was stopped is read
 around until the next merge repeats it. Only then does a staged folder stay behind, and it can be removed after that.
+
+Batches that wait together would rewrite the same ranges again and again. So each of them commits only the rows that it
+changes, as a log beside the table, and the ranges are rewritten once after the last. Until then, reads apply the logs.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -24,6 +28,7 @@ from pyspark.sql.types import StructType
 from funnelwright.operators.cleaning import first_per_key
 from funnelwright.operators.reshape import no_rows, stack
 from funnelwright.sources.ledger import Ledger
+from funnelwright.sources.parquet import write_parquet
 from funnelwright.sources.paths import resolve
 from funnelwright.workspace import materialize, scratch_scope
 
@@ -37,13 +42,17 @@ _GROWTH_PER_LAYOUT = 4
 # Ranges wrap around after the number that this growth calls for, or the minimum, however later ids are scattered.
 _MIN_RANGES = 1024
 
+# A batch reads the logs of those before it, so their number is bounded.
+_BATCHES_PER_REWRITE = 32
+
 
 @dataclass(frozen=True)
 class Marker:
     """What a batch leaves behind. A row lies in range `(id >> shift) mod ranges`; an empty table has no ranges yet.
 
     The table holds `rows`, and keeps its ranges up to `max_rows`. `revision` counts the batches that changed a row.
-    `staged` names the folder of this batch's new partitions, which replace all others if it `is_whole`.
+    `staged` names the folder of this batch's new partitions, which replace all others if it `is_whole`. `logs` names
+    the folders of changed rows that are committed, but not yet in the partitions.
     """
 
     batch: int = -1
@@ -54,6 +63,7 @@ class Marker:
     max_rows: int = 0
     staged: str | None = None
     is_whole: bool = False
+    logs: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
@@ -74,7 +84,7 @@ class MergedTable:
         self._copied = Ledger(spark, f"{folder}/_copied")
 
     def marker(self) -> Marker:
-        """The marker of the last batch. Batches count from 0."""
+        """The marker of the last batch. Batches count from 0, and the rewrite after logged ones counts as one."""
         last = self._markers.last_number()
         return Marker() if last is None else Marker(**self._markers.read(str(last)))
 
@@ -83,6 +93,8 @@ class MergedTable:
         last = self.marker()
         if not last.ranges:
             return no_rows(self._spark, self._schema)
+        if last.logs:
+            return self._with_changes(self._scan("rows"), self._logged_rows(last)).select(self._schema.names)
         if not self._awaits_copy(last):
             return self._scan("rows").drop(ID_RANGE)
         rows = self._scan(last.staged)
@@ -93,17 +105,33 @@ class MergedTable:
     def merge(self, rows: DataFrame, **notes: Any) -> None:
         """Merge `rows` in as the next batch, and keep `notes`, such as how far the source was read, in its marker."""
         self.recover()
-        last, rows = self.marker(), rows.to(self._schema)
-        marker = replace(last, batch=last.batch + 1, staged=None, is_whole=False, notes=notes)
-        if last.ranges:
+        marker, rows = self._next_marker(notes), rows.to(self._schema)
+        if marker.ranges:
             self._update(rows, marker)
         else:
             self._fill(rows, replace(marker, **self._choose_ranges(rows)))
 
+    def merge_in_turn(self, rows: DataFrame, by: str, batches: Iterable[tuple[Any, dict[str, Any]]]) -> None:
+        """Merge and commit `batches` one by one, each given as its value in the column `by` of `rows`, and its notes.
+
+        The table goes through the same states as with a `merge` for each, but they share the rewriting of its ranges.
+        """
+        waiting = iter(batches)
+        while series := dict(islice(waiting, _BATCHES_PER_REWRITE if self.marker().ranges else 1)):
+            if len(series) > 1:
+                self._merge_series(rows, F.col(by), series)
+            else:
+                value, notes = series.popitem()
+                self.merge(rows.where(F.col(by) == value), **notes)
+
     def recover(self) -> None:
-        """Copy the last batch's partitions into the table, if a stop kept that from finishing."""
+        """Bring what is committed, but still lies beside the table, into its partitions."""
         last = self.marker()
-        if self._awaits_copy(last):
+        if last.logs:
+            with scratch_scope(self._spark):
+                changed = materialize(self._logged_rows(last), "changed-rows")
+                self._rewrite(changed, replace(self._next_marker(last.notes), logs=[]))
+        elif self._awaits_copy(last):
             self._write(self._scan(last.staged), "rows", "static" if last.is_whole else "dynamic")
             self._copied.record(str(last.batch))
 
@@ -115,24 +143,58 @@ class MergedTable:
         self._commit(marker)
 
     def _update(self, rows: DataFrame, marker: Marker) -> None:
-        key, table = self._key, self._scan("rows")
         with scratch_scope(self._spark):
-            changed = materialize(self._changed_rows(rows, table, marker), "changed-rows")
-            changes, inserts = changed.agg(F.count("*"), F.count_if("_is_insert")).first()
-            changed, marker = changed.drop("_is_insert"), replace(marker, rows=marker.rows + inserts)
-            if not changes:
-                self._commit(marker)
-            elif marker.rows <= marker.max_rows:
-                unchanged = table.where(_in_ranges_of(changed)).join(changed.select(key), key, "left_anti")
-                self._replace_ranges(unchanged.unionByName(changed), marker)
+            changed = materialize(self._changed_rows(rows, self._scan("rows"), marker), "changed-rows")
+            if revised := _revised(marker, changed):
+                self._rewrite(changed.drop("_is_insert"), revised)
             else:
-                self._divide_anew(table.join(changed.select(key), key, "left_anti").unionByName(changed), marker)
+                self._commit(marker)
+
+    def _merge_series(self, rows: DataFrame, batch: Column, series: Mapping[Any, dict[str, Any]]) -> None:
+        """Look up the stored rows of all the batches' ids in one scan, log each batch, and rewrite the ranges once."""
+        self.recover()
+        ids = self._with_range(rows.where(batch.isin(list(series))).select(self._key).distinct(), self.marker())
+        own_logs = {value: f"log-{uuid.uuid4().hex}" for value in series}
+        try:
+            with scratch_scope(self._spark):
+                rivals = materialize(_by_range(self._rivals(ids, self._scan("rows"))), "rival-rows")
+                for value, notes in series.items():
+                    self._log(rows.where(batch == value).to(self._schema), rivals, own_logs[value], notes)
+            self.recover()
+        finally:
+            for log in set(own_logs.values()).difference(self.marker().logs):
+                files, own_folder = resolve(self._spark, f"{self._folder}/{log}")
+                files.delete(own_folder, True)
+
+    def _log(self, rows: DataFrame, rivals: DataFrame, log: str, notes: dict[str, Any]) -> None:
+        """Commit, as the folder `log`, the rows that beat both their stored `rivals` and the earlier logs."""
+        marker = self._next_marker(notes)
+        known = rivals.unionByName(self._scan(*marker.logs)) if marker.logs else rivals
+        with scratch_scope(self._spark):
+            changed = write_parquet(_by_range(self._changed_rows(rows, known, marker)), f"{self._folder}/{log}")
+        revised = _revised(marker, changed)
+        self._commit(replace(revised, logs=[*marker.logs, log]) if revised else marker)
+
+    def _logged_rows(self, marker: Marker) -> DataFrame:
+        return first_per_key(self._scan(*marker.logs), [self._key], self._order)
+
+    def _rewrite(self, changed: DataFrame, marker: Marker) -> None:
+        table = self._scan("rows")
+        if marker.rows <= marker.max_rows:
+            self._replace_ranges(self._with_changes(table.where(_in_ranges_of(changed)), changed), marker)
+        else:
+            self._divide_anew(self._with_changes(table, changed), marker)
+
+    def _with_changes(self, table: DataFrame, changed: DataFrame) -> DataFrame:
+        return table.join(changed.select(self._key), self._key, "left_anti").unionByName(changed)
+
+    def _rivals(self, arrived: DataFrame, table: DataFrame) -> DataFrame:
+        return table.where(_in_ranges_of(arrived)).join(arrived.select(self._key), self._key, "left_semi")
 
     def _changed_rows(self, rows: DataFrame, table: DataFrame, marker: Marker) -> DataFrame:
         """The rows that beat the stored row of their id, or have none and are marked `_is_insert`."""
         key, arrived = self._key, materialize(self._winners(rows, marker), "arrived-rows")
-        rivals = table.where(_in_ranges_of(arrived)).join(arrived.select(key), key, "left_semi")
-        contest = stack([rivals, arrived.withColumn("_is_new", F.lit(True))])
+        contest = stack([self._rivals(arrived, table), arrived.withColumn("_is_new", F.lit(True))])
         contest = contest.withColumn("_is_insert", F.count("*").over(Window.partitionBy(key)) == 1)
         winners = first_per_key(contest, [key], [*self._order, F.asc_nulls_first("_is_new")])
         return winners.where("_is_new").drop("_is_new")
@@ -145,7 +207,7 @@ class MergedTable:
         staged = f"staged-{uuid.uuid4().hex}"
         try:
             self._write(rows.hint("rebalance", ID_RANGE), staged, "static")
-            self._commit(replace(marker, revision=marker.revision + 1, staged=staged))
+            self._commit(replace(marker, staged=staged))
             self.recover()
         finally:
             if not self._awaits_copy(self.marker()):
@@ -181,17 +243,33 @@ class MergedTable:
     def _awaits_copy(self, marker: Marker) -> bool:
         return marker.staged is not None and not self._copied.has(str(marker.batch))
 
+    def _next_marker(self, notes: dict[str, Any]) -> Marker:
+        last = self.marker()
+        return replace(last, batch=last.batch + 1, staged=None, is_whole=False, notes=notes)
+
     def _commit(self, marker: Marker) -> None:
         self._markers.record(str(marker.batch), **asdict(marker))
 
-    def _scan(self, name: str) -> DataFrame:
-        return self._spark.read.schema(f"{self._schema.toDDL()}, {ID_RANGE} int").parquet(f"{self._folder}/{name}")
+    def _scan(self, *names: str) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema.toDDL()}, {ID_RANGE} int")
+        return reader.parquet(*(f"{self._folder}/{name}" for name in names))
 
     def _write(self, rows: DataFrame, name: str, overwrite_mode: str) -> None:
         writer = rows.sortWithinPartitions(ID_RANGE, self._key).write.option("partitionOverwriteMode", overwrite_mode)
         writer.parquet(f"{self._folder}/{name}", mode="overwrite", partitionBy=ID_RANGE)
 
 
+def _revised(marker: Marker, changed: DataFrame) -> Marker | None:
+    """The marker of the table with the `changed` rows in it, or None if there are none."""
+    changes, inserts = changed.agg(F.count("*"), F.count_if("_is_insert")).first()
+    return replace(marker, revision=marker.revision + 1, rows=marker.rows + inserts) if changes else None
+
+
+def _by_range(rows: DataFrame) -> DataFrame:
+    """Written like this, `rows` take few files, and a later batch can skip the ranges that it misses."""
+    return rows.hint("rebalance", ID_RANGE).sortWithinPartitions(ID_RANGE)
+
+
 def _in_ranges_of(rows: DataFrame) -> Column:
     """A filter that Spark prunes partitions by. The table's number of ranges bounds its list."""
     return F.col(ID_RANGE).isin([number for (number,) in rows.select(ID_RANGE).distinct().collect()])

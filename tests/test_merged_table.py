@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from funnelwright.session import session_settings
+from funnelwright.sources import merged_table
 from funnelwright.sources.ledger import Ledger
 from funnelwright.sources.merged_table import PART_ROWS_SETTING, MergedTable
 from tests.compare import assert_rows
@@ -135,3 +136,59 @@ def test_a_stop_while_the_table_is_divided_anew_loses_nothing(spark, open_table,
     open_table().merge(frame(spark, SCHEMA, [(2**50, 2)]))
     assert spark.read.parquet(f"{tmp_path}/rows").count() == 20_482
     assert_rows(revised(open_table()), [(0, 2), (2**50, 2)])
+
+
+# Repeated ids, null versions, ids that several batches change, a batch that only loses or ties, and an empty one.
+BATCHES = {
+    "a": [(1, 2), (1, 3), (1, 3), (5_000, None), (20_000, None)],
+    "b": [(1, 2), (9_000, 2), (20_000, 4)],
+    "c": [(1, 3), (7_000, 1), (20_000, 2)],
+    "d": [],
+    "e": [(1, 5), (20_001, 2)],
+}
+AFTER_BATCHES = [(1, 5), (9_000, 2), (20_000, 4), (20_001, 2)]
+
+
+def merge_in_turn(spark, table, batches):
+    rows = frame(spark, f"{SCHEMA}, batch string", [(*row, name) for name, own in batches.items() for row in own])
+    table.merge_in_turn(rows, "batch", [(name, {"source": name}) for name in batches])
+
+
+def test_batches_in_turn_share_one_lookup_and_one_rewrite(spark, table, tmp_path, monkeypatch):
+    before, scan, scanned = files_by_range(tmp_path), MergedTable._scan, []
+    monkeypatch.setattr(MergedTable, "_scan", lambda self, *names: scanned.extend(names) or scan(self, *names))
+    merge_in_turn(spark, table, BATCHES)
+    assert [name.partition("-")[0] for name in scanned if not name.startswith("log-")] == ["rows", "rows", "staged"]
+
+    after = files_by_range(tmp_path)
+    assert {number for number in after if after[number] != before.get(number)} == {0, 8, 19}
+    assert_rows(revised(table), AFTER_BATCHES)
+    assert spark.read.parquet(*map(str, tmp_path.rglob("*.parquet"))).count() == table.marker().rows == 10_242
+    assert (table.marker().revision, table.marker().notes) == (4, {"source": "e"})
+
+
+def test_a_stop_among_batches_in_turn_leaves_the_table_of_the_last_finished_one(spark, table, open_table, monkeypatch):
+    record = Ledger.record
+
+    def stop_in_last(ledger, name, **facts):
+        assert facts["notes"] != {"source": "e"}, "connection lost"
+        record(ledger, name, **facts)
+
+    with monkeypatch.context() as patch, pytest.raises(AssertionError, match="connection lost"):
+        patch.setattr(Ledger, "record", stop_in_last)
+        merge_in_turn(spark, table, BATCHES)
+    assert_rows(revised(open_table()), [(1, 3), (9_000, 2), (20_000, 4)])
+    assert open_table().read().count() == 10_241 and open_table().marker().notes == {"source": "d"}
+
+    merge_in_turn(spark, open_table(), {"e": BATCHES["e"]})
+    assert_rows(revised(open_table()), AFTER_BATCHES)
+    assert all("/rows/" in file for file in open_table().read().inputFiles())
+
+
+def test_batches_in_turn_fill_an_empty_table_and_outgrow_its_ranges(spark, open_table, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged_table, "_BATCHES_PER_REWRITE", 2)
+    growth = {"none": [], "far": [(0, 1), (2**40, 1), (2**50, 1)], "many": [(key, 1) for key in range(10_240)]}
+    merge_in_turn(spark, open_table(), growth | BATCHES)
+    assert_rows(revised(open_table()), AFTER_BATCHES)
+    assert spark.read.parquet(f"{tmp_path}/rows").count() == open_table().marker().rows == 10_244
+    assert len(files_by_range(tmp_path)) > 4 and not list(tmp_path.glob("log-*"))
